@@ -151,7 +151,7 @@ def _pair_blocks(points: DataFrame, pieces: DataFrame, search: Search) -> DataFr
         *BOX,
         "reach",
         f"int(ceil(points / {search.rows_per_shard})) AS point_shards",
-        f"int(ceil(sum(targets) OVER ({block}) / {search.rows_per_shard})) AS target_shards",
+        f"int(ceil(coalesce(sum(targets) OVER ({block}), 1) / {search.rows_per_shard})) AS target_shards",
         f"row_number() OVER ({block} ORDER BY _farthest) = 1 AS is_first",
     )
 

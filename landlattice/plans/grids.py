@@ -44,11 +44,7 @@ def footprints_of(files: DataFrame) -> DataFrame:
 
 def raster_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent of every file of ``raster_files``, from its header alone."""
-    listed = footprints_of(list_files(spark, _raster_folder(spark, data_dir))).drop("problem")
-
-    # Spark does not list empty files.
-    empty = read_dataset(spark, data_dir, "raster_files").where("coalesce(octet_length(content), 0) = 0")
-    return listed.unionByName(empty.selectExpr("file_path", "false AS placed"), allowMissingColumns=True)
+    return footprints_of(list_files(spark, _raster_folder(spark, data_dir))).drop("problem")
 
 
 def read_geotiff_folder(spark: SparkSession, folder: str, tile_size: int = TILE_SIZE, namespace: str = DEFAULT_NAMESPACE):

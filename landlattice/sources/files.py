@@ -11,14 +11,20 @@ import io
 import os
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import derive, fan_out, parallelism
+from landlattice.execution import derive, fan_out
+from landlattice.functions.sql import text
+from landlattice.kernels.batches import flat_map_rows
+
+_FILE_SCHEMA = "name string, path string, length bigint"
 
 # Names that could leave their folder, or that Spark would skip as hidden, are stored encoded below this one.
 _ESCAPED = "escaped-names"
@@ -103,19 +109,32 @@ def safe_name(name: str) -> str:
     return "/".join([_ESCAPED, *(encoded[at : at + 200] for at in range(0, len(encoded), 200)), "content"])
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "") -> DataFrame:
-    """The file table of everything below ``folder`` whose name matches a regular expression.
+def _original_name(stored: str) -> str:
+    escaped = re.fullmatch(f"{_ESCAPED}/((?:[0-9a-f]{{2}}|/)*)content", stored)
+    return bytes.fromhex(escaped[1].replace("/", "")).decode(errors="replace") if escaped else stored
+
 
-    Spark leaves out empty and hidden files.
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The file table of all files below ``folder`` whose name matches a glob pattern, except hidden ones.
+
+    Tasks list the subfolders. Unlike Spark's own listing, this keeps empty files, which readers have to report.
     """
     folder = qualified(spark, folder)
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    depth = len([segment for segment in folder.split("/") if segment])
-    relative = f"regexp_replace(path, '^(?:[^/]+/+){{{depth}}}', '')"
-    encoded = f"replace(regexp_extract(name, '^{_ESCAPED}/([0-9a-f/]*)content$', 1), '/')"
-    files = found.selectExpr(f"{relative} AS name", "path", "length").coalesce(parallelism(spark))
-    files = derive(files, name=f"IF(startswith(name, '{_ESCAPED}/'), string(unhex({encoded})), name)")
-    return files.where(files["name"].rlike(pattern)) if pattern else files
+
+    def entries(recursive: bool, entry: dict) -> Iterator[dict]:
+        if entry["length"] is not None:
+            yield entry
+            return
+        filesystem, inner = locate(entry["path"])
+        for child in filesystem.get_file_info(fs.FileSelector(inner, recursive=recursive)):
+            path = entry["path"] + child.path.removeprefix(inner)
+            stored = path.removeprefix(f"{folder}/")
+            is_wanted = fnmatchcase(_original_name(stored), pattern) if child.is_file else not recursive
+            if is_wanted and not re.search("(^|/)[._]", stored):
+                yield {"name": _original_name(stored), "path": path, "length": child.size if child.is_file else None}
+
+    root = spark.sql(f"SELECT {text(folder)} AS path, bigint(NULL) AS length")
+    return flat_map_rows(fan_out(flat_map_rows(root, partial(entries, False), _FILE_SCHEMA)), partial(entries, True), _FILE_SCHEMA)
 
 
 def split_files(files: DataFrame, split_bytes: int) -> DataFrame:
