@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,11 @@ def derive_once(df: DataFrame, **expressions: str) -> DataFrame:
     return derive(df, **expressions).selectExpr(*others, f"inline(array(struct({names})))")
 
 
+def with_column_once(df: DataFrame, name: str, column: Column) -> DataFrame:
+    """``derive_once`` for a Column, such as a call of a user-defined function."""
+    return df.withColumn(name, F.explode(F.array(column)))
+
+
 def summarise(df: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
     """Group by ``keys`` and compute aggregates given as SQL expressions."""
     return df.groupBy(*keys).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items()))

@@ -46,6 +46,11 @@ def rectangle(west: str, south: str, east: str, north: str, srid: str | int | No
     return geometry("'POLYGON'", srid, f"array(array(array({ring})))", present)
 
 
+def polygons_from_parts(parts: str, srid: int) -> str:
+    """A polygon, or a multipolygon if there are several parts."""
+    return geometry(f"IF(size({parts}) = 1, 'POLYGON', 'MULTIPOLYGON')", srid, parts, f"{parts} IS NOT NULL")
+
+
 def vertices(geom: str) -> str:
     """All vertices in stored order, closing ones included."""
     return f"flatten(flatten({geom}.parts))"

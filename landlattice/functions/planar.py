@@ -1,18 +1,17 @@
-"""Plane geometry on plain columns: square grid cells, distances to edges, and winding numbers.
-
-An "edge list" is an array of ``(x1, y1, x2, y2, sign)`` with ``y1 <= y2``. ``sign`` is 1 if the
-interior lies east of the edge and -1 if it lies west, so the signs of the edges due west of a
-point add up to its winding number.
-"""
+"""Plane geometry on plain columns: square grid cells, boxes, edges and the trapezoids of the polygon index."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from landlattice.functions.sql import let
+from landlattice.functions.sql import double, let
+
+# Each size of grid cell is this many times the one before.
+SIZE_FACTOR = 8
 
-# Added to a winding number for each edge that the point lies on. No real winding number comes near it.
-_ON_EDGE = 1 << 32
+# A trapezoid spans `low` <= y < `high`, strictly between a west and an east edge, which both run upward.
+EDGE = ("x1", "y1", "x2", "y2")
+TRAPEZOID = ("low", "high", *(side + name for side in ("west_", "east_") for name in EDGE))
 
 
 def grid_index(coordinate: str, cell_size: str) -> str:
@@ -25,10 +24,10 @@ def grid_range(low: str, high: str, cell_size: str) -> str:
     return f"sequence({grid_index(low, cell_size)}, {grid_index(high, cell_size)})"
 
 
-def fitting_cell_size(extent: str, finest: float, cells_across: int, factor: int = 8) -> str:
-    """The first of ``finest`` times 1, ``factor``, ``factor``², ... of which ``cells_across`` span an extent."""
-    steps = f"ceil(log({factor}D, greatest(({extent}) / {finest * cells_across!r}D, 1D)))"
-    return f"({float(finest)!r}D * pow({factor}D, {steps}))"
+def fitting_cell_size(extent: str, finest: float, cells_across: int) -> str:
+    """The smallest size of cell, from ``finest`` up, of which ``cells_across`` span an extent."""
+    steps = f"ceil(log({SIZE_FACTOR}D, greatest(({extent}) / {double(finest * cells_across)}, 1D)))"
+    return f"({double(finest)} * pow({SIZE_FACTOR}D, {steps}))"
 
 
 def box_gap_squared(a: Sequence[str], b: Sequence[str]) -> str:
@@ -43,67 +42,39 @@ def box_span_squared(a: Sequence[str], b: Sequence[str]) -> str:
     return "(" + " + ".join(f"{span} * {span}" for span in spans) + ")"
 
 
-def edge(x1: str, y1: str, x2: str, y2: str, sign: str) -> str:
-    return f"named_struct('x1', {x1}, 'y1', {y1}, 'x2', {x2}, 'y2', {y2}, 'sign', int({sign}))"
-
-
 def x_at(y: str, of: str = "") -> str:
-    """Where an edge that is not level passes a height. ``of`` is the prefix of the edge's fields."""
+    """Where an edge that is not level passes a height. ``of`` is the prefix of the edge's columns."""
     return f"({of}x1 + ({y} - {of}y1) * ({of}x2 - {of}x1) / ({of}y2 - {of}y1))"
 
 
+def left_of_edge(x: str, y: str, of: str = "") -> str:
+    """Positive if a point lies to the left of an edge's line, and exactly 0 if it lies on it."""
+    return f"(({of}x2 - {of}x1) * ({y} - {of}y1) - ({of}y2 - {of}y1) * ({x} - {of}x1))"
+
+
+def is_on_edge(x: str, y: str, of: str = "") -> str:
+    between = (f"{at} >= least({of}{a}1, {of}{a}2) AND {at} <= greatest({of}{a}1, {of}{a}2)" for at, a in ((y, "y"), (x, "x")))
+    return f"({' AND '.join(between)} AND {left_of_edge(x, y, of)} = 0)"
+
+
 def distance_to_edge(x: str, y: str) -> str:
     """From a point to the edge ``x1, y1, x2, y2``; exactly 0 at its ends."""
     return f"""CASE
         WHEN ({x} - x1) * (x2 - x1) + ({y} - y1) * (y2 - y1) <= 0 THEN hypot({x} - x1, {y} - y1)
         WHEN ({x} - x2) * (x2 - x1) + ({y} - y2) * (y2 - y1) >= 0 THEN hypot({x} - x2, {y} - y2)
-        ELSE abs(({x} - x1) * (y2 - y1) - ({y} - y1) * (x2 - x1)) / hypot(x2 - x1, y2 - y1) END"""
-
-
-def winding(edges: str, x: str, y: str) -> str:
-    """A point's position against an edge list, for ``is_inside`` and ``is_on_border``. It is 0 outside."""
-    side = f"(_e.x2 - _e.x1) * ({y} - _e.y1) - (_e.y2 - _e.y1) * ({x} - _e.x1)"
-    return f"""abs(aggregate({edges}, 0L, (_turns, _e) -> CASE
-        WHEN {y} < _e.y1 OR {y} > _e.y2 OR {side} > 0 THEN _turns
-        WHEN {side} < 0 THEN IF({y} < _e.y2, _turns + _e.sign, _turns)
-        WHEN {x} >= least(_e.x1, _e.x2) AND {x} <= greatest(_e.x1, _e.x2) THEN _turns + {_ON_EDGE}L
-        ELSE _turns END))"""
-
-
-def is_inside(position: str) -> str:
-    """Whether a result of ``winding`` means strictly inside. The argument is evaluated once."""
-    return f"(shiftright({position} - 1, 31) = 0)"
-
-
-def is_on_border(position: str) -> str:
-    return f"({position} > {_ON_EDGE // 2}L)"
-
-
-def inside_intervals(edges: str, y: str, east_limit: str) -> str:
-    """The open intervals ``(low, high)`` of x that are strictly inside, at one height."""
-
-    def stop(x: str, change: str) -> str:
-        return f"named_struct('x', {x}, 'change', bigint({change}))"
-
-    stops = f"""IF(_e.y1 = _e.y2,
-        array({stop('least(_e.x1, _e.x2)', f'{_ON_EDGE}L')}, {stop('greatest(_e.x1, _e.x2)', f'-{_ON_EDGE}L')}),
-        array(IF({y} < _e.y2, {stop(x_at(y, '_e.'), '_e.sign')}, {stop('_e.x2', '0')})))"""
-    in_order = f"sort_array(flatten(transform(filter({edges}, _e -> _e.y1 <= {y} AND {y} <= _e.y2), _e -> {stops})))"
-    after_each = f"""transform(_stops, (_stop, _at) -> named_struct(
-        'low', _stop.x,
-        'high', coalesce(get(_stops, _at + 1).x, {east_limit}),
-        'turns', abs(aggregate(slice(_stops, 1, _at + 1), 0L, (_turns, _s) -> _turns + _s.change))))"""
-    return let("_stops", in_order, f"filter({after_each}, _s -> {is_inside('_s.turns')} AND _s.low < _s.high)")
+        ELSE abs({left_of_edge(x, y)}) / hypot(x2 - x1, y2 - y1) END"""
 
 
-def polygon_edges(geom: str) -> str:
-    """The edge list of a whole polygon geometry, with signs that make crossings count by parity alone."""
-    a, b = "_ring[_at - 1]", "_ring[_at]"
-    upward, downward = (edge(f"{p}.x", f"{p}.y", f"{q}.x", f"{q}.y", "1") for p, q in ((a, b), (b, a)))
-    of_ring = f"transform(sequence(1, size(_ring) - 1), _at -> IF({a}.y <= {b}.y, {upward}, {downward}))"
-    return f"flatten(transform(filter(flatten({geom}.parts), _ring -> size(_ring) > 1), _ring -> {of_ring}))"
+def is_in_trapezoid(x: str, y: str, trapezoid: str) -> str:
+    sides = f"{left_of_edge(x, y, f'{trapezoid}.west_')} < 0 AND {left_of_edge(x, y, f'{trapezoid}.east_')} > 0"
+    return f"({y} >= {trapezoid}.low AND {y} < {trapezoid}.high AND {sides})"
 
 
 def contains_point(polygon: str, x: str, y: str) -> str:
-    """Whether a point is strictly inside a polygon geometry: not on a ring and not in a hole."""
-    return let("_turns", winding(polygon_edges(polygon), x, y), f"{is_inside('_turns')} AND _turns % 2 = 1")
+    """Whether a point is strictly inside a whole polygon geometry: not on a ring and not in a hole."""
+    ends = "named_struct('x1', _ring[_at - 1].x, 'y1', _ring[_at - 1].y, 'x2', _ring[_at].x, 'y2', _ring[_at].y)"
+    of_ring = f"transform(sequence(1, size(_ring) - 1), _at -> {ends})"
+    edges = f"flatten(transform(filter(flatten({polygon}.parts), _ring -> size(_ring) > 1), _ring -> {of_ring}))"
+    is_crossed = f"(_e.y1 > {y}) != (_e.y2 > {y}) AND ({left_of_edge(x, y, '_e.')} > 0) = (_e.y2 > {y})"
+    is_inside = f"array_size(filter(_edges, _e -> {is_crossed})) % 2 = 1 AND NOT exists(_edges, _e -> {is_on_edge(x, y, '_e.')})"
+    return f"IF({x} + {y} IS NULL, NULL, {let('_edges', edges, is_inside)})"

@@ -58,10 +58,10 @@ def _lambert_conic(parallels: tuple[float, float], origin: tuple[float, float],
     scale = parallel_radius(first) * math.exp(cone * isometric(first)) / cone
     apex_x, apex_y = double(offset[0]), double(offset[1] + scale * math.exp(-cone * isometric(math.radians(origin[1]))))
 
-    from_apex = (f"(({{x}} - {apex_x}) * {double(1 / scale)})", f"(({apex_y} - {{y}}) * {double(1 / scale)})")
+    east, south = (f"({{x}} - {apex_x})", f"({apex_y} - {{y}})") if cone > 0 else (f"({apex_x} - {{x}})", f"({{y}} - {apex_y})")
     to_conformal = (
-        f"({double(origin[0])} + degrees(atan2({{x}}, {{y}})) * {double(1 / cone)})",
-        f"({double(math.pi / 2)} - 2D * atan(pow({{x}} * {{x}} + {{y}} * {{y}}, {double(0.5 / cone)})))",
+        f"({double(origin[0])} + atan2({east}, {south}) * {double(math.degrees(1 / cone))})",
+        f"({double(math.pi / 2)} - 2D * atan(pow(hypot({east}, {south}) * {double(1 / abs(scale))}, {double(1 / cone)})))",
     )
     isometric_sql = f"asinh(tan(radians({{y}}))) - {double(e)} * atanh({double(e)} * sin(radians({{y}})))"
     to_polar = (
@@ -69,7 +69,7 @@ def _lambert_conic(parallels: tuple[float, float], origin: tuple[float, float],
         f"({double(scale)} * exp({double(-cone)} * ({isometric_sql})))",
     )
     to_plane = (f"({apex_x} + {{y}} * sin({{x}}))", f"({apex_y} - {{y}} * cos({{x}}))")
-    return _System([from_apex, to_conformal, ("{x}", _geodetic_latitude())], [to_polar, to_plane])
+    return _System([to_conformal, ("{x}", _geodetic_latitude())], [to_polar, to_plane])
 
 
 _RADIUS = double(SEMI_MAJOR_AXIS_M)
@@ -92,14 +92,18 @@ def conversion_steps(source: int, target: int) -> list[Step]:
     return [] if source == target else _SYSTEMS[source].to_lon_lat + _SYSTEMS[target].from_lon_lat
 
 
-def convert_xy(x: str, y: str, source: int, target: int) -> tuple[str, str]:
-    """One position in another system."""
+def apply_steps(x: str, y: str, steps: list[Step]) -> tuple[str, str]:
     x, y = f"({x})", f"({y})"
-    for new_x, new_y in conversion_steps(source, target):
+    for new_x, new_y in steps:
         x, y = new_x.format(x=x, y=y), new_y.format(x=x, y=y)
     return x, y
 
 
+def convert_xy(x: str, y: str, source: int, target: int) -> tuple[str, str]:
+    """One position in another system."""
+    return apply_steps(x, y, conversion_steps(source, target))
+
+
 def convert_geometry(geom: str, target: int, sources: tuple[int, ...] = KNOWN_SRIDS) -> str:
     """A geometry with every vertex moved to ``target``. It fails on an srid outside ``sources``."""
 

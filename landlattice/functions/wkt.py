@@ -1,78 +1,14 @@
-"""Reading and writing two-dimensional well-known text (WKT) and GeoJSON geometry."""
+"""Geometry as well-known text (WKT) and GeoJSON, and points from WKT."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from landlattice.functions.geometry import LINES, POLYGONS, vertex
-from landlattice.functions.sql import is_finite, let, one_of
-
-# All repeats are possessive: the regex engine then loops instead of recursing once per vertex.
-NUMBER = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+"
-_PAIR = rf"{NUMBER}\s++{NUMBER}"
-
-
-def _list_of(item: str) -> str:
-    return rf"\((?:\s*+{item}\s*+(?:,(?!\s*+\))|(?=\))))++\)"
-
-
-_POINT_BODY = rf"\(\s*+{_PAIR}\s*+\)"
-_BODIES = {
-    "POINT": _POINT_BODY,
-    "LINESTRING": _list_of(_PAIR),
-    "POLYGON": _list_of(_list_of(_PAIR)),
-    "MULTIPOINT": _list_of(f"(?:{_POINT_BODY}|{_PAIR})"),
-    "MULTILINESTRING": _list_of(_list_of(_PAIR)),
-    "MULTIPOLYGON": _list_of(_list_of(_list_of(_PAIR))),
-}
-_ANY_MEMBER = "|".join(rf"{kind}(?:\s++EMPTY|\s*+{body})" for kind, body in _BODIES.items())
-_BODIES["GEOMETRYCOLLECTION"] = _list_of(f"(?:{_ANY_MEMBER})")
+NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 
 _GEOJSON_TYPES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon")
 
 
-def wkt_kind(wkt: str, kinds: Sequence[str] = tuple(_BODIES)) -> str:
-    """The upper-case keyword if the text is well-formed, not empty and of one of ``kinds``, else null."""
-    cases = " ".join(rf"WHEN {wkt} RLIKE r'(?i)^\s*+{kind}\s*+{_BODIES[kind]}\s*+\z' THEN '{kind}'" for kind in kinds)
-    return f"CASE {cases} END"
-
-
-def wkt_parts(wkt: str, kind: str) -> str:
-    """The nested vertices of a text whose ``kind`` came from ``wkt_kind``."""
-    between_parts = rf"CASE {kind} WHEN 'MULTIPOINT' THEN ',' WHEN 'MULTILINESTRING' THEN r'\)\s*,' ELSE r'\)\s*\)\s*,' END"
-    parts = f"IF(startswith({kind}, 'MULTI'), split({wkt}, {between_parts}), array({wkt}))"
-    rings = rf"IF(endswith({kind}, 'POLYGON'), split(_part, r'\)\s*,'), array(_part))"
-    numbers = r"CAST(regexp_extract_all(_ring, r'[-+.0-9][-+.0-9eE]*+', 0) AS ARRAY<DOUBLE>)"
-    ring = let("_xy", numbers, f"transform(sequence(1, size(_xy), 2), _at -> {vertex('_xy[_at - 1]', '_xy[_at]')})")
-    return f"IF({kind} IS NULL, NULL, transform({parts}, _part -> transform({rings}, _ring -> {ring})))"
-
-
-def has_finite_vertices(parts: str) -> str:
-    """False if a number such as 1e999 overflowed while it was read."""
-    everything = f"flatten(flatten({parts}))"
-    return f"forall({everything}, _v -> {is_finite('_v.x')} AND {is_finite('_v.y')})"
-
-
-def is_degenerate(kind: str, parts: str) -> str:
-    """Whether a line has under two vertices, or a ring is open or has under four."""
-    is_open = "_ring[0].x != element_at(_ring, -1).x OR _ring[0].y != element_at(_ring, -1).y"
-    return f"""CASE WHEN {one_of(kind, LINES)} THEN exists(flatten({parts}), _line -> size(_line) < 2)
-        WHEN {one_of(kind, POLYGONS)} THEN exists(flatten({parts}), _ring -> size(_ring) < 4 OR {is_open})
-        ELSE false END"""
-
-
-def wkt_fault(wkt: str, kinds: Sequence[str]) -> str:
-    """Why a text gave no geometry: missing, empty, malformed, wrong_kind or degenerate."""
-    overflows = f"exists(regexp_extract_all({wkt}, r'{NUMBER}', 0), _number -> NOT {is_finite('double(_number)')})"
-    by_kind = f"""CASE WHEN _kind IS NULL OR {overflows} THEN 'malformed'
-        WHEN {one_of('_kind', kinds)} THEN 'degenerate' ELSE 'wrong_kind' END"""
-    return rf"""CASE WHEN {wkt} IS NULL THEN 'missing'
-        WHEN {wkt} RLIKE r'(?i)^\s*(?:{'|'.join(_BODIES)})\s+EMPTY\s*\z' THEN 'empty'
-        ELSE {let('_kind', wkt_kind(wkt), by_kind)} END"""
-
-
 def point_ordinates(wkt: str) -> tuple[str, str]:
-    """The x and y of a POINT, or nulls. Unlike ``wkt_parts``, this compiles to generated code."""
+    """The x and y of a POINT, or nulls."""
     pair = rf"regexp_extract({wkt}, r'(?i)^\s*+POINT\s*+\(\s*+([-+.0-9e]++\s++[-+.0-9e]++)\s*+\)\s*+\z', 1)"
     spaced = rf"IF(contains({pair}, ' '), {pair}, regexp_replace({pair}, r'\s', ' '))"
     x, y = (f"try_cast(substring_index({spaced}, ' ', {end}) AS DOUBLE)" for end in (1, -1))

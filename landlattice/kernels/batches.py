@@ -41,6 +41,12 @@ def rank_in_runs(starts: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(positions * starts)
 
 
+def slices_of(work: np.ndarray, at_once: int = 20_000) -> list[slice]:
+    """Runs of rows with about ``at_once`` units of work each, which bounds memory and keeps arrays in cache."""
+    starts = np.flatnonzero(run_starts((np.cumsum(work) - work) // at_once)).tolist()
+    return [slice(start, stop) for start, stop in pairwise([*starts, len(work)]) if work[start:stop].any()]
+
+
 class FlatParts(NamedTuple):
     """The ``parts`` of many geometries as one array of vertices, with offsets for each level of nesting."""
 
@@ -76,11 +82,16 @@ class FlatParts(NamedTuple):
             nested = [nested[start:end] for start, end in pairwise(offsets.tolist())]
         return nested
 
+    def vertex_offsets(self) -> np.ndarray:
+        return self.ring_offsets[self.part_offsets[self.row_offsets]]
+
+    def row_of(self, vertices: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.vertex_offsets(), vertices, side="right") - 1
+
     def edges(self) -> tuple[np.ndarray, np.ndarray]:
         """For each edge, the number of its geometry and of its first vertex; the next vertex ends it."""
         _, first = expand_ranges(self.ring_offsets[:-1], np.maximum(np.diff(self.ring_offsets) - 1, 0))
-        row_starts = self.ring_offsets[self.part_offsets[self.row_offsets]]
-        return np.searchsorted(row_starts, first, side="right") - 1, first
+        return self.row_of(first), first
 
 
 def geometry_array(kinds: Sequence[str | None], rows: Sequence[list[Part]], srid: int | None) -> pa.Array:

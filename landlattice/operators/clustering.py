@@ -77,7 +77,7 @@ def _neighbours(listed: DataFrame, others: DataFrame, radius: float) -> DataFram
     cells = explode_box_cells(derive(listed, cell_size=double(2 * radius)), disc)
     others = others.withColumnsRenamed({"x": "other_x", "y": "other_y"})
     is_near = _is_within("x", "y", "other_x", "other_y", radius)
-    return GridIndex(cells.hint("merge"), [2 * radius]).join_points(others, ("other_x", "other_y"), is_near)
+    return GridIndex.unmeasured(cells, 2 * radius).join_points(others, ("other_x", "other_y"), is_near)
 
 
 def _link_crowds(sites: DataFrame, radius: float, cell_size: str) -> DataFrame:

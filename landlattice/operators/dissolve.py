@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, fan_out, measure, summarise
-from landlattice.functions.geometry import GEOMETRY_TYPE
-from landlattice.kernels import wkb
-from landlattice.kernels.batches import expand_batches, expand_ranges, geometry_array, offsets_of, run_starts
-from landlattice.kernels.rings import cycles, nest_rings, signed_area
-from landlattice.operators.grid import METRE_CELL
-from landlattice.operators.polygon_index import polygon_cells
-
-_EDGE_FIELDS = ["x1", "y1", "x2", "y2", "sign"]
-_EDGE_LIST = "array<struct<x1:double,y1:double,x2:double,y2:double,sign:int>>"
+from landlattice.execution import derive, fan_out, materialize, measure, summarise
+from landlattice.functions.geometry import PARTS_TYPE, polygons_from_parts
+from landlattice.kernels.batches import FlatParts, Part, expand_batches, expand_ranges, offsets_of, run_starts
+from landlattice.kernels.rings import cycles, keep_left, nest_rings, oriented_rings, signed_area
 
 # Gaps and slivers below this share of the tile's size are rounding noise.
 _NOISE = 1e-11
@@ -30,7 +23,7 @@ def dissolve(
     polygons: DataFrame,
     by: list[str],
     srid: int,
-    tile_size: float = 8 * METRE_CELL,
+    tile_size: float = 2048.0,
     shapes_per_task: int = 256,
     geom: str = "geom",
 ) -> DataFrame:
@@ -40,58 +33,73 @@ def dissolve(
     shapes is first merged in salted batches.
     """
     tile = [*by, "cell_x", "cell_y"]
-    shapes = measure(polygon_cells(polygons, tile_size, geom).select(*tile, "edges").distinct())
-
-    def each_tile(lists: pa.Array, columns: pa.Array, rows: pa.Array):
-        edge_lists = lists.flatten()
-        edges = np.array([field.to_numpy() for field in edge_lists.flatten().flatten()], float)
-        bounds = offsets_of(pc.list_value_length(edge_lists))
-        corners = np.column_stack([columns, rows]) * tile_size
-        for corner, (first, stop) in zip(corners, pairwise(offsets_of(pc.list_value_length(lists)))):
-            origin = np.array([*corner, *corner, 0])[:, None]
-            yield origin, _merge([edges[:, a:b] - origin for a, b in pairwise(bounds[first : stop + 1])], tile_size)
-
-    def to_edges(*columns: pa.Array):
-        merged = [edges + origin for origin, edges in each_tile(*columns)]
-        *ends, sign = np.concatenate(merged, axis=1)
-        flat = pa.StructArray.from_arrays([*ends, sign.astype(np.int32)], _EDGE_FIELDS)
-        yield range(len(merged)), pa.ListArray.from_arrays(offsets_of([edges.shape[1] for edges in merged]), flat)
-
-    def to_polygons(*columns: pa.Array):
-        areas, outlines = [], []
-        for origin, edges in each_tile(*columns):
-            x1, y1, x2, y2, sign = edges
-            areas.append(-float((sign * (x1 + x2) * (y2 - y1)).sum()) / 2)
-            outlines.append([[ring + origin[:2, 0] for ring in part] for part in _polygons(edges, tile_size)])
-        rows = [row for row, outline in enumerate(outlines) if outline]
-        kinds = [wkb.kind_for("POLYGON", outlines[row]) for row in rows]
-        yield rows, geometry_array(kinds, [outlines[row] for row in rows], srid), [areas[row] for row in rows]
-
-    def merge(rows: DataFrame, keys: list[str], kernel, schema: str) -> DataFrame:
-        grouped = derive(summarise(fan_out(rows, *keys), keys, _shapes="collect_list(edges)"), _x="cell_x", _y="cell_y")
-        return expand_batches(grouped, ["_shapes", "_x", "_y"], kernel, schema)
+    parts = polygons.selectExpr(*by, f"{geom}.parts AS parts")
+    cut = expand_batches(parts, ["parts"], partial(_cut_into_tiles, tile_size), f"cell_x bigint, cell_y bigint, piece {PARTS_TYPE}")
+    pieces, tile_key = materialize(cut.distinct()), f"struct({', '.join(tile)})"
 
-    while True:
-        counts = summarise(shapes.df, tile, _salts=f"ceil(count(1) / {shapes_per_task})")
-        crowded = measure(counts.where("_salts > 1").selectExpr(f"struct({', '.join(tile)}) AS _tile", "_salts"))
-        if not crowded.rows:
-            return merge(shapes.df, tile, to_polygons, f"{geom} {GEOMETRY_TYPE}, area double")
-        marked = derive(shapes.df, _tile=f"struct({', '.join(tile)})").join(crowded.for_join(), "_tile", "left")
-        salted = derive(marked.where("_salts IS NOT NULL"), _salt="pmod(xxhash64(edges), _salts)")
-        thinned = merge(salted, [*tile, "_salt"], to_edges, f"edges {_EDGE_LIST}").drop("_salt")
-        shapes = measure(marked.where("_salts IS NULL").select(*tile, "edges").unionByName(thinned))
+    def merge(rows: DataFrame, keys: list[str]) -> DataFrame:
+        grouped = summarise(fan_out(rows, *keys), keys, _pieces="collect_list(piece)", _x="cell_x", _y="cell_y")
+        return expand_batches(grouped, ["_pieces", "_x", "_y"], partial(_merge_tiles, tile_size), f"piece {PARTS_TYPE}, area double")
 
-
-def _merge(shapes: list[np.ndarray], size: float) -> np.ndarray:
     while True:
-        batches = (shapes[at : at + _SHAPES_AT_ONCE] for at in range(0, len(shapes), _SHAPES_AT_ONCE))
-        shapes = [_union(np.concatenate(batch, axis=1), size) for batch in batches]
-        if len(shapes) == 1:
-            return shapes[0]
+        counts = summarise(derive(pieces, _tile=tile_key), ["_tile"], _salts=f"ceil(count(1) / {shapes_per_task})")
+        crowded = measure(counts.where("_salts > 1"))
+        if not crowded.rows:
+            return merge(pieces, tile).selectExpr(*tile, f"{polygons_from_parts('piece', srid)} AS {geom}", "area")
+        marked = derive(pieces, _tile=tile_key).join(crowded.for_join(), "_tile", "left")
+        salted = derive(marked.where("_salts IS NOT NULL"), _salt="pmod(xxhash64(piece), _salts)")
+        thinned = merge(salted, [*tile, "_salt"]).select(*pieces.columns)
+        pieces = materialize(marked.where("_salts IS NULL").select(*pieces.columns).union(thinned))
+
+
+def _cut_into_tiles(size: float, parts: pa.Array):
+    """Halve polygons along tile borders until each piece, one part of loose oriented rings, lies in one tile."""
+    everywhere = np.array([[-np.inf] * 2, [np.inf] * 2])
+    pending = [(row, oriented_rings(shape), everywhere) for row, shape in enumerate(FlatParts.from_arrow(parts).to_lists()) if shape]
+    done = []
+    while pending:
+        row, rings, limits = pending.pop()
+        xy = np.concatenate(rings) / size
+        first, last = limits = np.clip(np.floor([xy.min(axis=0), xy.max(axis=0)]), *limits)
+        if (first == last).all():
+            done.append((row, *first.astype(np.int64), [rings]))
+        else:
+            axis, border = (last - first).argmax(), (first + last + 1) // 2
+            for bound, outward in ((1, 1), (0, -1)):
+                half = limits.copy()
+                half[bound, axis] = border[axis] - bound
+                if kept := keep_left(rings, border * size, outward * np.array([[0, 1], [-1, 0]])[axis]):
+                    pending.append((row, kept, half))
+        if len(done) == 1024 or (done and not pending):
+            *columns, pieces = zip(*done)
+            yield *columns, FlatParts.from_lists(pieces).to_arrow()
+            done = []
+
+
+def _merge_tiles(size: float, groups: pa.Array, cell_x: pa.Array, cell_y: pa.Array):
+    pieces, bounds = FlatParts.from_arrow(groups.flatten()).to_lists(), offsets_of(groups.value_lengths())
+    merged = []
+    for row, corner in enumerate(np.column_stack([cell_x, cell_y]) * size):
+        shapes = [[ring - corner for part in piece for ring in part] for piece in pieces[bounds[row] : bounds[row + 1]]]
+        while len(shapes) > 1:
+            batches = (sum(shapes[at : at + _SHAPES_AT_ONCE], []) for at in range(0, len(shapes), _SHAPES_AT_ONCE))
+            shapes = [_rings(_union(_rising_edges(batch), size), size) if batch else [] for batch in batches]
+        if shapes[0]:
+            merged.append((row, nest_rings([ring + corner for ring in shapes[0]]), sum(map(signed_area, shapes[0]))))
+    if merged:
+        rows, polygons, areas = zip(*merged)
+        yield rows, FlatParts.from_lists(polygons).to_arrow(), areas
+
+
+def _rising_edges(rings: Part) -> np.ndarray:
+    """x1, y1, x2, y2 with y1 <= y2, and a sign that is 1 if the interior lies to the east and else -1."""
+    a, b = (np.concatenate([ring[ends] for ring in rings]) for ends in (slice(-1), slice(1, None)))
+    falls = a[:, 1:] > b[:, 1:]
+    return np.hstack([np.where(falls, b, a), np.where(falls, a, b), np.where(falls, 1, -1)]).T
 
 
 def _union(edges: np.ndarray, size: float) -> np.ndarray:
-    """The edge list of where, in the square from 0 to ``size``, the winding number of ``edges`` is positive.
+    """The rising edges around where, in the square from 0 to ``size``, the winding number of ``edges`` is positive.
 
     The square is cut into level slabs within which no edges cross. There they have one order from
     west to east, and a running sum of their signs shows which ones bound the union.
@@ -138,7 +146,7 @@ def _union(edges: np.ndarray, size: float) -> np.ndarray:
     return np.array([low[bottom], levels[slab[bottom]], high[top], levels[slab[top] + 1], change[bottom]])
 
 
-def _polygons(edges: np.ndarray, size: float) -> list[list[np.ndarray]]:
+def _rings(edges: np.ndarray, size: float) -> Part:
     """Rings from a result of ``_union``. At each height, edges that end and that start pair up from west to east."""
     lower, upper, runs_down = edges[:2].T, edges[2:4].T, edges[4, :, None] > 0
     start, end = np.where(runs_down, upper, lower), np.where(runs_down, lower, upper)
@@ -150,4 +158,4 @@ def _polygons(edges: np.ndarray, size: float) -> list[list[np.ndarray]]:
         ring = np.concatenate([ring, ring[:1]])
         if abs(signed_area(ring)) > size * _NOISE:
             rings.append(ring)
-    return nest_rings(rings) if rings else []
+    return rings

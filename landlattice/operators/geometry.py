@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlattice.execution import derive, derive_once
+from landlattice.execution import derive, derive_once, with_column_once
 from landlattice.functions import geometry as G
-from landlattice.functions import wkt
 from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT, convert_geometry, convert_xy
 from landlattice.functions.sql import double, is_finite, quoted
-from landlattice.kernels import wkb
+from landlattice.functions.wkt import point_ordinates, to_wkt
+from landlattice.kernels import wkb, wkt
 from landlattice.kernels.batches import FlatParts, geometry_array
 
 
@@ -28,16 +28,27 @@ def geometry_from_wkt(
     Usable means well-formed, not empty, of one of ``kinds``, with finite numbers, lines of two or
     more vertices and closed rings of four or more.
     """
-    typed = derive(df, _kind=wkt.wkt_kind(column, kinds))
-    parsed = derive(typed, _parts=wkt.wkt_parts(column, "_kind"))
-    usable = f"{wkt.has_finite_vertices('_parts')} AND NOT {wkt.is_degenerate('_kind', '_parts')}"
-    return derive_once(parsed, **{output: G.geometry("_kind", srid, "_parts", usable)}).drop("_kind", "_parts")
+    return with_column_once(df, output, wkt_reader(srid, kinds)(column))
+
+
+def wkt_reader(srid: int | None = None, kinds: Sequence[str] = G.ALL_KINDS):
+    """A function from a WKT column to a geometry column."""
+
+    @F.arrow_udf(G.GEOMETRY_TYPE)
+    def read_wkt(texts: pa.Array) -> pa.Array:
+        return wkt.read(texts, kinds, srid)[0]
+
+    return read_wkt
 
 
 def validate_wkt(df: DataFrame, column: str, kinds: Sequence[str] = G.ALL_KINDS) -> DataFrame:
-    """Add ``geom`` and a ``status`` that is 'ok' or says why the text is not usable."""
-    parsed = geometry_from_wkt(df, column, kinds=kinds)
-    return derive(parsed, status=f"IF(geom IS NOT NULL, 'ok', {wkt.wkt_fault(column, kinds)})")
+    """Add ``geom`` and a ``status``: 'ok', or the first of missing, empty, malformed, wrong_kind and degenerate."""
+
+    @F.arrow_udf(f"struct<geom: {G.GEOMETRY_TYPE}, status: string>")
+    def check_wkt(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(wkt.read(texts, kinds, None), ["geom", "status"])
+
+    return with_column_once(df, "_checked", check_wkt(column)).select("*", "_checked.*").drop("_checked")
 
 
 def points_from_wkt(df: DataFrame, column: str, srid: int, to_srid: int, names: tuple[str, str] = ("x", "y")):
@@ -45,7 +56,7 @@ def points_from_wkt(df: DataFrame, column: str, srid: int, to_srid: int, names:
 
     Point layers are the largest ones, and plain columns keep them in generated code.
     """
-    x, y = wkt.point_ordinates(column)
+    x, y = point_ordinates(column)
     usable = f"{is_finite('_x')} AND {is_finite('_y')}"
     finite = derive(derive(df, _x=x, _y=y), _x=f"IF({usable}, _x, NULL)", _y=f"IF({usable}, _y, NULL)")
     return derive_once(finite, **dict(zip(names, convert_xy("_x", "_y", srid, to_srid)))).drop("_x", "_y")
@@ -76,7 +87,7 @@ def wkb_writer():
 
 def geometry_from_wkb(df: DataFrame, column: str, srid: int | None = None, output: str = "geom") -> DataFrame:
     """Decode WKB of either byte order."""
-    return derive_once(df.withColumn(output, wkb_reader(srid)(column)), **{output: quoted(output)})
+    return with_column_once(df, output, wkb_reader(srid)(column))
 
 
 def geometry_to_wkb(df: DataFrame, output: str, geom: str = "geom") -> DataFrame:
@@ -85,7 +96,7 @@ def geometry_to_wkb(df: DataFrame, output: str, geom: str = "geom") -> DataFrame
 
 def geometry_to_wkt(df: DataFrame, output: str, geom: str = "geom", digits: int | None = None) -> DataFrame:
     """Export as text, exactly or rounded to ``digits`` decimals."""
-    return derive(df, **{output: wkt.to_wkt(geom, digits)})
+    return derive(df, **{output: to_wkt(geom, digits)})
 
 
 def assign_srid(df: DataFrame, srid: int, geom: str = "geom") -> DataFrame:
@@ -136,12 +147,8 @@ def explode_vertices(df: DataFrame, geom: str = "geom") -> DataFrame:
 def explode_edges(df: DataFrame, geom: str = "geom") -> DataFrame:
     """One row per edge of every line or ring: ``line_no``, ``edge_no`` and its ends ``x1, y1, x2, y2``."""
     others = [quoted(name) for name in df.columns if name != geom]
-    return edges_of_lines(df.selectExpr(*others, f"posexplode(flatten({geom}.parts)) AS (line_no, _line)"), "_line")
-
-
-def edges_of_lines(df: DataFrame, line: str) -> DataFrame:
-    """One row per pair of consecutive vertices in an array column."""
-    others = [quoted(name) for name in df.columns if name != line]
-    ends = ", ".join(f"slice({line}, {start}, greatest(size({line}) - 1, 0))" for start in (1, 2))
-    pairs = df.selectExpr(*others, f"posexplode(arrays_zip({ends})) AS (edge_no, _ends)")
-    return pairs.selectExpr(*others, "edge_no", *(f"_ends.`{n}`.{axis} AS {axis}{n + 1}" for n in (0, 1) for axis in "xy"))
+    lines = df.selectExpr(*others, f"posexplode(flatten({geom}.parts)) AS (line_no, _line)")
+    ends = ", ".join(f"slice(_line, {start}, greatest(size(_line) - 1, 0))" for start in (1, 2))
+    pairs = lines.selectExpr(*others, "line_no", f"posexplode(arrays_zip({ends})) AS (edge_no, _ends)")
+    coordinates = (f"_ends.`{end}`.{axis} AS {axis}{end + 1}" for end in (0, 1) for axis in "xy")
+    return pairs.selectExpr(*others, "line_no", "edge_no", *coordinates)

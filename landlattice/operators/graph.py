@@ -95,7 +95,7 @@ def distances_to_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     tasks = _task_count(stored, links_per_task)
 
     def settle(shares: DataFrame, starts: DataFrame) -> DataFrame:
-        sides = (derive(side, _share="share + 0") for side in (shares, starts))
+        sides = (side.withColumnRenamed("share", "_share") for side in (shares, starts))
         left, right = ((fan_out(side, "_share") if tasks > 1 else side).groupBy("_share") for side in sides)
         return left.cogroup(right).applyInArrow(_settle, "node bigint, distance double")
 

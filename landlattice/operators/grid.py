@@ -36,11 +36,16 @@ class GridIndex(NamedTuple):
         stored = measure(cells, sizes="collect_set(cell_size)")
         return cls(stored.for_join(), sorted(stored.figures["sizes"]))
 
+    @classmethod
+    def unmeasured(cls, cells: DataFrame, cell_size: float) -> GridIndex:
+        """Rows of one cell size that may be as many as those of the other side. They are never broadcast."""
+        return cls(cells.hint("merge"), [cell_size])
+
     def at_cell_sizes(self, df: DataFrame) -> DataFrame:
         """Repeat each row for every ``cell_size`` of the index. Usually there is just one."""
         return df.selectExpr("*", f"explode({_size_array(self.cell_sizes or [1.0])}) AS cell_size")
 
-    def join_points(self, points: DataFrame, xy: Sequence[str], test: str, how: str = "inner") -> DataFrame:
+    def join_points(self, points: DataFrame, xy: Sequence[str], test: str = "true", how: str = "inner") -> DataFrame:
         """Join points with the index rows of their cell for which ``test`` holds."""
         x, y = (grid_index(axis, "cell_size") for axis in xy)
         located = derive(self.at_cell_sizes(points), _x=x, _y=y).withColumnRenamed("cell_size", "_size")

@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlattice.execution import derive, derive_once
+from landlattice.execution import derive, with_column_once
 from landlattice.functions.cells import cell_label, cell_parent
 from landlattice.functions.geometry import GEOMETRY_TYPE
 from landlattice.functions.projection import LON_LAT
-from landlattice.functions.sql import quoted
 from landlattice.kernels import hexagons
 from landlattice.kernels.batches import geometry_array, offsets_of
 from landlattice.kernels.icosahedron import check_resolution
@@ -43,7 +42,7 @@ def index_points(df: DataFrame, resolution: int, lon: str = "lon", lat: str = "l
     def cell_at(lons: pa.Array, lats: pa.Array) -> pa.Array:
         return cells_of_positions(lons, lats, resolution)
 
-    return derive_once(df.withColumn(output, cell_at(lon, lat)), **{output: quoted(output)})
+    return with_column_once(df, output, cell_at(lon, lat))
 
 
 def coarsen_cells(df: DataFrame, resolution: int, cell: str = "h3", output: str = "parent") -> DataFrame:
@@ -58,8 +57,7 @@ def label_cells(df: DataFrame, cell: str = "h3", output: str = "label") -> DataF
 
 def cell_polygons(df: DataFrame, cell: str = "h3", output: str = "geom") -> DataFrame:
     """Add each cell's outline as a closed lon/lat polygon. Reduce to distinct cells first."""
-    outlined = df.withColumn(output, F.arrow_udf(outlines_of_cells, GEOMETRY_TYPE)(cell))
-    return derive_once(outlined, **{output: quoted(output)})
+    return with_column_once(df, output, F.arrow_udf(outlines_of_cells, GEOMETRY_TYPE)(cell))
 
 
 def explode_neighbourhoods(df: DataFrame, cell: str = "h3", output: str = "neighbour") -> DataFrame:

@@ -10,37 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landlattice.execution import derive, lookup_side
-from landlattice.functions.planar import is_inside, winding
+from landlattice.functions.planar import is_in_trapezoid, is_on_edge
 from landlattice.functions.projection import LON_LAT
-from landlattice.operators.geometry import geometry_from_wkb
-from landlattice.operators.grid import DEGREE_CELL, GridIndex
-from landlattice.operators.polygon_index import INDEX_COLUMNS, index_polygons
+from landlattice.functions.sql import double, quoted
+from landlattice.operators.geometry import explode_edges, geometry_from_wkb
+from landlattice.operators.grid import CELL_KEY, DEGREE_CELL, GridIndex, explode_edge_cells
+from landlattice.operators.polygon_index import index_polygons
 
 LON_LAT_COLUMNS = ("lon", "lat")
 
 
 def join_points_in_polygons(points: DataFrame, index: GridIndex, xy: tuple[str, str] = LON_LAT_COLUMNS) -> DataFrame:
-    """One row per point and polygon that has it strictly inside. ``points`` may be a stream.
-
-    Points in core cells need no test; the others are tested against their cell's few edges.
-    """
-    return index.join_points(points, xy, f"core OR {is_inside(winding('edges', *xy))}").drop(*INDEX_COLUMNS)
+    """One row per point and polygon that has it strictly inside. ``points`` may be a stream."""
+    near = index.join_points(points, xy).selectExpr("*", "explode(trapezoids) AS _trapezoid")
+    return near.where(is_in_trapezoid(*xy, "_trapezoid")).drop("trapezoids", "_trapezoid")
 
 
 def probe_polygons(points: DataFrame, index: GridIndex, xy: tuple[str, str] = LON_LAT_COLUMNS) -> DataFrame:
     """``join_points_in_polygons`` that loses no point, as the input of an aggregate by point.
 
-    A point has a row with null polygon columns for each cell size at which it found nothing.
+    Besides its matches, a point may have a few rows with null polygon columns. It has at least one row.
     """
-    return index.join_points(points, xy, f"core OR {is_inside(winding('edges', *xy))}", "left").drop(*INDEX_COLUMNS)
-
-
-def relate_points(points: DataFrame, index: GridIndex, xy: tuple[str, str] = LON_LAT_COLUMNS) -> DataFrame:
-    """``probe_polygons`` that also finds polygons a point is on; ``relation`` is 'inside', 'border' or 'none'."""
-    position = winding("edges", *xy)
-    related = index.join_points(points, xy, f"core OR {position} != 0", "left")
-    relation = f"CASE WHEN edges IS NULL THEN 'none' WHEN {is_inside(position)} THEN 'inside' ELSE 'border' END"
-    return derive(related, relation=relation).drop(*INDEX_COLUMNS)
+    near = index.join_points(points, xy, how="left").selectExpr("*", "posexplode_outer(trapezoids) AS (_no, _trapezoid)")
+    is_inside = is_in_trapezoid(*xy, "_trapezoid")
+    labels = (quoted(name) for name in index.cells.columns if name not in (*CELL_KEY, "trapezoids"))
+    kept = derive(near.where(f"coalesce(_no, 0) = 0 OR {is_inside}"), _is_inside=is_inside)
+    return kept.selectExpr(*map(quoted, points.columns), *(f"IF(_is_inside, {name}, NULL) AS {name}" for name in labels))
+
+
+def join_points_on_rings(
+    points: DataFrame, polygons: DataFrame, cell_size: float, xy: tuple[str, str] = LON_LAT_COLUMNS, geom: str = "geom"
+) -> DataFrame:
+    """One row per point and edge of a polygon that the point lies exactly on, with the columns of both sides."""
+    cells = explode_edge_cells(derive(explode_edges(polygons, geom), cell_size=double(cell_size)))
+    touching = GridIndex.unmeasured(cells, cell_size).join_points(points, xy, is_on_edge(*xy))
+    return touching.select(*(name for name in points.columns + polygons.columns if name != geom))
 
 
 def join_points_along_lines(points: DataFrame, line_chips: DataFrame, cell: str = "h3") -> DataFrame:

@@ -1,89 +1,160 @@
 """A square-grid index of polygons, on which every exact polygon join and overlay is an equi-join.
 
-The index has one row per polygon and grid cell that it touches. Each row carries a short edge list
-that gives the right winding number for any point of that cell: the polygon's own edges near the
-cell, unclipped, plus a few upright stand-ins west of the cell for everything farther west. Because
-no coordinate is ever cut or rounded, results are those of a test against the whole polygon.
+The index has one row per polygon and grid cell that it touches. The row lists the polygon's
+interior within that cell as disjoint trapezoids; a cell that lies wholly inside has just one. A
+trapezoid's sides are the polygon's own edges, unclipped and unrounded, so a test against it gives
+the same answer as one against the whole polygon.
 
-Building it is one shuffle by polygon and grid row, so a long or detailed outline is shared among
-many tasks.
+Only the polygons pass through Python, and without a shuffle. Points, lines and pixels meet the
+trapezoids in generated code, by the formulas of ``functions.planar``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, summarise
-from landlattice.functions.geometry import signed_area
-from landlattice.functions.planar import edge, fitting_cell_size, grid_index
-from landlattice.functions.sql import double, quoted
-from landlattice.operators.geometry import edges_of_lines
-from landlattice.operators.grid import CELL_KEY, GridIndex, explode_edge_cells
+from landlattice.execution import derive
+from landlattice.functions.planar import SIZE_FACTOR, TRAPEZOID
+from landlattice.kernels.batches import FlatParts, expand_batches, expand_ranges, offsets_of, run_starts, slices_of
+from landlattice.operators.grid import GridIndex
 
-INDEX_COLUMNS = [*CELL_KEY, "core", "edges"]
+_CELL_SCHEMA = (
+    "cell_size double, cell_x bigint, cell_y bigint, "
+    f"trapezoids array<struct<{', '.join(f'{name}: double' for name in TRAPEZOID)}>>"
+)
 
 # A polygon that would be more cells across than this gets coarser cells, which bounds its index rows.
 _MOST_CELLS_ACROSS = 512
+# Weighs more than any number of crossings, and is even.
+_ON_RING = 1 << 32
 
 
-def polygon_cells(polygons: DataFrame, cell_size: float | str, geom: str = "geom") -> DataFrame:
-    """The index rows of polygons, with their other columns, which must identify them and should be short.
+def index_polygons(polygons: DataFrame, cell_size: float, geom: str = "geom") -> GridIndex:
+    """Build and store the index, with the polygons' other columns on every row."""
+    return GridIndex.store(polygon_cells(polygons, cell_size, geom, _MOST_CELLS_ACROSS))
 
-    ``cell_size`` is a number or a SQL expression. ``core`` marks cells that lie wholly inside.
-    """
-    keys = [name for name in polygons.columns if name != geom]
-    row_key = [*map(quoted, keys), "cell_size", "cell_y"]
-    sized = derive(polygons, cell_size=cell_size if isinstance(cell_size, str) else double(cell_size))
-    located = explode_edge_cells(_rising_edges(sized, geom))
-
-    def stand_in(top: str, sign: str) -> str:
-        west = "(cell_x - 1D) * cell_size"
-        return edge(west, "(cell_y - 1D) * cell_size", west, top, sign)
-
-    def is_west_of_cell(end: int) -> str:
-        return f"{grid_index(f'y{end}', 'cell_size')} = cell_y AND {grid_index(f'x{end}', 'cell_size')} < cell_x"
-
-    # The edges wholly west of a cell form chains. Each chain ends above the row, below it, or at a
-    # vertex of one of the cell's own edges, and only those ends decide what it adds to a winding number.
-    leaves_row = f"cell_x = last_x AND {grid_index('y2', 'cell_size')} > cell_y"
-    border = summarise(
-        located.repartition(*row_key),
-        [*row_key, "cell_x"],
-        edges=f"""concat(
-            collect_list({edge('x1', 'y1', 'x2', 'y2', 'sign')}),
-            collect_list(IF({is_west_of_cell(1)}, {stand_in('y1', 'sign')}, NULL)),
-            collect_list(IF({is_west_of_cell(2)}, {stand_in('y2', '-sign')}, NULL)))""",
-        _rise=f"sum(IF({leaves_row}, sign, 0))",
-    )
-    eastward = f"OVER (PARTITION BY {', '.join(row_key)} ORDER BY cell_x)"
-    swept = derive(border, _after=f"sum(_rise) {eastward}", _next_x=f"lead(cell_x) {eastward}")
-    filled = swept.selectExpr("*", "explode(sequence(0L, IF(_after = 0, 0L, _next_x - cell_x - 1))) AS _step")
-    carried = derive(filled, core="_step > 0", _carried="IF(_step > 0, _after, _after - _rise)")
-    backdrop = f"IF(_carried = 0, array(), array({stand_in('(cell_y + 2D) * cell_size', '_carried')}))"
-    edges = f"concat(IF(core, array(), edges), {backdrop}) AS edges"
-    return carried.selectExpr(*map(quoted, keys), "cell_size", "cell_x + _step AS cell_x", "cell_y", "core", edges)
-
-
-def _rising_edges(polygons: DataFrame, geom: str) -> DataFrame:
-    """The edges of all rings in the form of an edge list, whichever way each ring runs."""
-    others = [quoted(name) for name in polygons.columns if name != geom]
-    interior_is_right = f"({signed_area('_ring')} < 0) = (_no = 0)"
-    signed = f"transform(_part, (_ring, _no) -> named_struct('_line', _ring, '_right', IF({interior_is_right}, 1, -1)))"
-    rings = polygons.selectExpr(*others, f"inline(flatten(transform({geom}.parts, _part -> {signed})))")
-    swaps = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
-    ends = (f"IF(y1 <= y2, {name}, {other}) AS {name}" for name, other in swaps.items())
-    return edges_of_lines(rings, "_line").selectExpr(*others, *ends, "IF(y1 <= y2, _right, -_right) AS sign")
-
-
-def index_polygons(polygons: DataFrame, cell_size: float, geom: str = "geom", labels: DataFrame | None = None):
-    """Build and store the index. It is broadcast in joins only if it turns out to be small.
-
-    ``labels`` holds long attributes by the polygons' key. They are attached once per cell instead of
-    travelling with every edge.
+
+def polygon_cells(polygons: DataFrame, cell_size: float, geom: str = "geom", most_across: float = np.inf) -> DataFrame:
+    """The index rows, lazily. By default all have the same ``cell_size``."""
+    parts = derive(polygons, **{geom: f"{geom}.parts"})
+    return expand_batches(parts, [geom], partial(_index_rows, cell_size, most_across), _CELL_SCHEMA)
+
+
+def _index_rows(finest: float, most_across: float, parts: pa.Array):
+    polygons = FlatParts.from_arrow(parts)
+    if not len(polygons.xy):
+        return
+    starts = polygons.ring_offsets[:-1]
+    across = (np.maximum.reduceat(polygons.xy, starts) - np.minimum.reduceat(polygons.xy, starts)).max(axis=1) / finest
+    owner, coarsening = polygons.row_of(starts), np.ones(len(parts))
+    np.maximum.at(coarsening, owner, SIZE_FACTOR ** np.ceil(np.emath.logn(SIZE_FACTOR, np.maximum(across / most_across, 1))))
+    work = np.bincount(owner, np.diff(polygons.ring_offsets) + (across / coarsening[owner]) ** 2, len(parts))
+
+    for rows in slices_of(work):
+        sizes = finest * coarsening[rows]
+        (row, cell_x, cell_y), walls = _walls(FlatParts.from_arrow(parts[rows]), sizes)
+        cell, fields = _trapezoids(walls, cell_x, cell_y, sizes[row])
+        lists = offsets_of(np.bincount(cell, minlength=len(row)))
+        yield rows.start + row, sizes[row], cell_x, cell_y, pa.ListArray.from_arrays(lists, pa.StructArray.from_arrays(fields, TRAPEZOID))
+
+
+def _x_at(edges: np.ndarray, y: np.ndarray, if_level: float = 0.0) -> np.ndarray:
+    x1, y1, x2, y2 = edges
+    return x1 + (x2 - x1) * np.divide(y - y1, y2 - y1, out=np.full(len(y), if_level), where=y1 != y2)
+
+
+def _walls(polygons: FlatParts, sizes: np.ndarray):
+    """The cells that polygons touch, as row, cell_x and cell_y, and the "walls" that decide what is inside each.
+
+    A wall is cell number, weight, x1, y1, x2, y2, with y1 < y2. A point of the cell is strictly inside
+    if the weights of the walls due west of it add up to a small odd number. The walls are the edges
+    near the cell, plus a few upright stand-ins for all edges farther west.
     """
-    extent = "greatest(array_max(_r.x) - array_min(_r.x), array_max(_r.y) - array_min(_r.y))"
-    widest = f"array_max(transform(flatten({geom}.parts), _r -> {extent}))"
-    cells = polygon_cells(polygons, fitting_cell_size(widest, cell_size, _MOST_CELLS_ACROSS), geom)
-    if labels is not None:
-        cells = cells.join(labels.hint("merge"), [name for name in labels.columns if name in polygons.columns])
-    return GridIndex.store(cells)
+    row, first = polygons.edges()
+    a, b = polygons.xy[first], polygons.xy[first + 1]
+    rises = a[:, 1] < b[:, 1]
+
+    # A wall includes its foot but not its top, so a peak enters as a level edge of no length.
+    is_peak = rises & ~(np.roll(rises, -1) & (np.roll(first, -1) == first + 1))
+    edges = np.vstack([np.where(rises[:, None], np.hstack([a, b]), np.hstack([b, a])), np.tile(b[is_peak], 2)]).T
+    row = np.append(row, row[is_peak])
+
+    def spanned(low: np.ndarray, high: np.ndarray):
+        low, high = (np.floor(end / sizes[row]).astype(np.int64) for end in (low, high))
+        return expand_ranges(low, high - low + 1)
+
+    at, cell_y = spanned(edges[1], edges[3])
+    row, edges = row[at], edges[:, at]
+    ends = [_x_at(edges, np.clip((cell_y + up) * sizes[row], edges[1], edges[3]), up) for up in (0.0, 1.0)]
+    at, cell_x = spanned(np.minimum(*ends) - 1e-6 * sizes[row], np.maximum(*ends) + 1e-6 * sizes[row])
+    is_easternmost = np.roll(run_starts(at), -1)
+    order = np.lexsort((cell_x, cell_y[at], row[at]))
+    at, cell_x, is_easternmost = at[order], cell_x[order], is_easternmost[order]
+    row, cell_y, edges = row[at], cell_y[at], edges[:, at]
+    end_cells = np.floor(edges / sizes[row])
+
+    # The edges wholly west of a cell form chains. Each ends above the row of cells, below it, or at a
+    # vertex of one of the cell's own edges, and only those ends decide how often a ray crosses it.
+    is_new = run_starts(row, cell_y, cell_x)
+    touched = np.cumsum(is_new) - 1
+    leaving = np.bincount(touched[is_easternmost & (end_cells[3] > cell_y)], minlength=is_new.sum())
+    is_odd_after = np.cumsum(leaving) % 2 == 1
+    run_lengths = np.where(is_odd_after, np.roll(cell_x[is_new], -1) - cell_x[is_new], 1)
+    run, step = expand_ranges(np.zeros_like(run_lengths), run_lengths)
+    cells = row[is_new][run], cell_x[is_new][run] + step, cell_y[is_new][run]
+    cell, size = offsets_of(run_lengths)[touched], sizes[cells[0]]
+    far_west, far_east, below, above = ((index + away) * size for index in cells[1:] for away in (-1, 2))
+
+    def upright(cell: np.ndarray, weight: int, x: np.ndarray, foot: np.ndarray, top: np.ndarray) -> np.ndarray:
+        return np.array([cell, np.full(len(cell), weight), x, foot, x, top])
+
+    is_level = edges[1] == edges[3]
+    backed = np.flatnonzero((step > 0) | (is_odd_after ^ (leaving % 2 == 1))[run])
+    walls = [
+        np.vstack([cell, np.ones(len(cell)), edges])[:, ~is_level],
+        upright(backed, 1, far_west[backed], below[backed], above[backed]),
+        upright(np.arange(len(size)), 0, far_east, below, above),
+    ]
+    for end, weight, extreme in ((0, _ON_RING, np.minimum), (2, -_ON_RING, np.maximum)):
+        is_west = (end_cells[end] < cell_x) & (end_cells[end + 1] == cell_y)
+        walls.append(upright(cell, 1, far_west[cell], below[cell], edges[end + 1])[:, is_west])
+        x1, y, x2, _ = edges[:, is_level]
+        walls.append(upright(cell[is_level], weight, extreme(x1, x2), y, np.nextafter(y, np.inf)))
+    return cells, np.hstack(walls)
+
+
+def _trapezoids(walls: np.ndarray, cell_x: np.ndarray, cell_y: np.ndarray, size: np.ndarray):
+    """Cut each cell into level slabs at the ends of its walls, and keep the gaps between walls that are inside."""
+    cell, weight, edges = walls[0].astype(np.int64), walls[1].astype(np.int64), walls[2:]
+    heights = np.clip(edges[1::2], (cell_y * size)[cell], ((cell_y + 1) * size)[cell])
+    levels, (foot, top) = np.unique(cell + 1j * heights, return_inverse=True)
+    wall, slab = expand_ranges(foot, top - foot)
+
+    # Positions in cell widths. Walls that pass the cell on one side are all alike to points within it.
+    low, high = (_x_at(edges[:, wall], levels.imag[slab + up]) / size[cell[wall]] - cell_x[cell[wall]] for up in (0, 1))
+    is_west, is_east = np.maximum(low, high) < -1e-6, np.minimum(low, high) > 1 + 1e-6
+    order = np.argsort(slab + 1j * np.select([is_west, is_east], [-1e300, 1e300], low + high))
+    wall, slab, is_west, is_east = wall[order], slab[order], is_west[order], is_east[order]
+
+    is_first = run_starts(slab)
+    crossed = np.cumsum(weight[wall])
+    crossed -= (crossed - weight[wall])[is_first][np.cumsum(is_first) - 1]
+    is_inside = (crossed % 2 == 1) & (np.abs(crossed) < _ON_RING // 2)
+    gap = np.flatnonzero(is_inside & ~is_east & ~np.roll(is_west | is_first, -1))
+
+    # Gaps between the same two walls in consecutive slabs are one trapezoid.
+    owner, slab = cell[wall[gap]], slab[gap]
+    sides = np.where(is_west[gap], -1, wall[gap]), np.where(is_east[gap + 1], -1, wall[gap + 1])
+    order = np.lexsort((*sides, owner))
+    starts = run_starts(owner[order], sides[0][order], sides[1][order], slab[order] - np.arange(len(order)))
+    bottom, last = order[starts], order[np.roll(starts, -1)]
+    owner, fields = owner[bottom], [levels.imag[slab[bottom]], levels.imag[slab[last] + 1]]
+    for side, away in zip(sides, (-1, 2)):
+        x1, _, x2, _ = chosen = edges[:, side[bottom]]
+        x = np.where(side[bottom] < 0, ((cell_x + away) * size)[owner], x1)
+        fields += list(np.where((side[bottom] < 0) | (x1 == x2), [x, 0 * x, x, 0 * x + 1], chosen))
+    return owner, fields

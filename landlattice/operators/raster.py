@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, lookup_side, summarise
+from landlattice.execution import derive, derive_once, lookup_side, summarise
 from landlattice.functions.sql import double, one_of, quoted, text
 
 TILE_SIZE = 32
@@ -120,21 +120,30 @@ def alignment_report(tiles: DataFrame, bands: Sequence[str]) -> DataFrame:
 def overviews(tiles: DataFrame, factors: Sequence[int]) -> DataFrame:
     """Per band, factor and block of factor by factor pixels: the number and mean of the values above 0.
 
-    The smallest blocks are summed inside each tile, and all factors add up those exact sums.
+    Small blocks are summed inside each tile, without a shuffle. Larger ones add up those exact sums.
     """
     side = next(size for size in (4, 2, 1) if all(factor % size == 0 for factor in factors))
     rows = tiles.selectExpr("*", f"explode(sequence(0, height - 1, {side})) AS _row")
-    blocks = rows.selectExpr("*", f"explode(sequence(0, width - 1, {side})) AS _col")
-    values = [
-        f"IF(_col + {right} < width, coalesce(get(pixels, (_row + {down}) * width + _col + {right}), 0), 0)"
+    corners = derive(rows.selectExpr("*", f"explode(sequence(0, width - 1, {side})) AS _col"), _at="_row * width + _col")
+    values = {
+        f"_value_{down}_{right}": f"coalesce(get(pixels, IF(width - _col > {right}, _at + {down} * width + {right}, -1)), 0)"
         for down in range(side)
         for right in range(side)
-    ]
-    summed = derive(blocks, total=" + ".join(values), filled=" + ".join(f"int({value} > 0)" for value in values))
-    levels = summed.selectExpr("*", f"explode(array({', '.join(map(str, factors))})) AS factor")
-    placed = derive(levels, **{f"block_{axis}": f"int(({TILE_SIZE} * tile_{axis} + _{axis}) DIV factor)" for axis in ("row", "col")})
+    }
+    small = derive_once(
+        derive(corners, **values),
+        total=" + ".join(f"double({name})" for name in values),
+        filled=f"bigint({' + '.join(f'sign({name})' for name in values)})",
+    ).where("filled > 0")
+
+    def blocks(wanted: list[int]) -> DataFrame:
+        levels = small.selectExpr("*", f"explode(CAST(array({', '.join(map(str, wanted))}) AS ARRAY<INT>)) AS factor")
+        return derive(levels, **{f"block_{axis}": f"int(({TILE_SIZE} * tile_{axis} + _{axis}) DIV factor)" for axis in ("row", "col")})
+
     block = ["scene_id", "band", "factor", "block_row", "block_col"]
-    return summarise(placed, block, pixels="sum(filled)", mean_value="try_divide(sum(total), sum(filled))").where("pixels > 0")
+    finest = blocks([side] * (side in factors)).selectExpr(*block, "filled AS pixels", "total / filled AS mean_value")
+    larger = blocks([factor for factor in factors if factor != side])
+    return finest.union(summarise(larger, block, pixels="sum(filled)", mean_value="sum(total) / sum(filled)"))
 
 
 def band_percentiles(tiles: DataFrame, quantiles: dict[str, float], rank_error: float) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ from landlattice.execution import derive, fan_out
 from landlattice.functions.geometry import PARTS_TYPE
 from landlattice.functions.projection import LON_LAT
 from landlattice.kernels import hexagons, wkb
-from landlattice.kernels.batches import FlatParts, expand_batches, expand_ranges, offsets_of, run_starts
+from landlattice.kernels.batches import FlatParts, expand_batches, expand_ranges, offsets_of, run_starts, slices_of
 from landlattice.kernels.icosahedron import check_resolution
 from landlattice.kernels.rings import area_centroid, cross, keep_left, nest_rings, oriented_rings, side_of_ring
 
@@ -30,7 +29,6 @@ CHIP_SCHEMA = "cellid bigint, core boolean, chip binary, chip_lon double, chip_l
 _BLOCK_SIDES = 24
 # Stretches below this many degrees, a tenth of a micrometre, are rounding noise.
 _NOISE = 1e-12
-_VERTICES_AT_ONCE = 20_000
 
 
 def tessellate_lines(df: DataFrame, resolution: int, geom: str = "geom") -> DataFrame:
@@ -130,10 +128,8 @@ def _spans(start: np.ndarray, end: np.ndarray, resolution: int, along_sides: boo
 
 def _chunks(parts: pa.Array, extra_per_row: int = 0) -> Iterator[tuple[int, FlatParts]]:
     """Slices of a batch, with their first row number, that are small enough to stay in cache."""
-    flat = FlatParts.from_arrow(parts)
-    before = flat.ring_offsets[flat.part_offsets[flat.row_offsets[:-1]]] + extra_per_row * np.arange(len(parts))
-    for first, stop in pairwise([*np.flatnonzero(run_starts(before // _VERTICES_AT_ONCE)).tolist(), len(parts)]):
-        yield first, FlatParts.from_arrow(parts[first:stop])
+    for rows in slices_of(np.diff(FlatParts.from_arrow(parts).vertex_offsets()) + extra_per_row):
+        yield rows.start, FlatParts.from_arrow(parts[rows])
 
 
 def line_chips(resolution: int, parts: pa.Array):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 
 from landlattice.execution import derive, derive_once, fan_out, summarise
 from landlattice.functions import geometry as G
-from landlattice.functions.projection import LON_LAT, WEB_MERCATOR, convert_xy
+from landlattice.functions.projection import LON_LAT, WEB_MERCATOR, apply_steps, conversion_steps
 from landlattice.functions.webmap import TILE_PIXELS, tile_position, tile_x, tile_y
 from landlattice.operators.geometry import bounds_to_polygons, reproject
 from landlattice.operators.raster import TILE_BOX
@@ -35,12 +37,19 @@ def warp_to_map_tiles(tiles: DataFrame, srid: int, zoom: int) -> DataFrame:
         reach = reach.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS tile_{axis}")
 
     map_tile = ["scene_id", "tile_x", "tile_y"]
-    pixels = fan_out(reach, *map_tile)
-    for axis in "yx":
-        first, last = (f"int({end}_{axis} - {TILE_PIXELS}L * tile_{axis})" for end in ("first", "last"))
-        pixels = pixels.selectExpr("*", f"explode(sequence(greatest({first}, 0), least({last}, {TILE_PIXELS - 1}))) AS p{axis}")
+
+    # The first steps of the conversion treat x and y apart, so their y is worked out once per row.
+    steps = conversion_steps(WEB_MERCATOR, srid)
+    apart = list(takewhile(lambda step: "{y}" not in step[0] and "{x}" not in step[1], steps))
     middle = tile_position(*(f"{TILE_PIXELS}D * tile_{axis} + p{axis} + 0.5D" for axis in "xy"), pixel_zoom)
-    x, y = convert_xy(*middle, WEB_MERCATOR, srid)
+    of_column, of_row = apply_steps(*middle, apart)
+    x, y = apply_steps(of_column, "of_row", steps[len(apart) :])
+
+    def explode_pixels(rows: DataFrame, axis: str) -> DataFrame:
+        first, last = (f"int({end}_{axis} - {TILE_PIXELS}L * tile_{axis})" for end in ("first", "last"))
+        return rows.selectExpr("*", f"explode(sequence(greatest({first}, 0), least({last}, {TILE_PIXELS - 1}))) AS p{axis}")
+
+    pixels = explode_pixels(derive_once(explode_pixels(fan_out(reach, *map_tile), "y"), of_row=of_row), "x")
     placed = derive_once(pixels, col=f"floor(({x} - x0) / dx)", row=f"floor(({y} - y0) / dy)")
     within = placed.where("col >= 0 AND col < width AND row >= 0 AND row < height")
     values = derive(within, value="get(pixels, int(row * width + col))").where("value > 0")

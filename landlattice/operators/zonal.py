@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landlattice.execution import derive, fan_out
-from landlattice.functions.planar import grid_index, inside_intervals
+from landlattice.functions.planar import x_at
 from landlattice.functions.sql import double, quoted
 from landlattice.operators.grid import CELL_KEY, METRE_CELL, GridIndex, explode_box_cells
-from landlattice.operators.polygon_index import INDEX_COLUMNS, polygon_cells
+from landlattice.operators.polygon_index import polygon_cells
 from landlattice.operators.raster import TILE_BOX, pixel_at
 
 _RASTERIZED_CELLS_ACROSS = 16
@@ -19,31 +19,34 @@ _RASTERIZED_CELLS_ACROSS = 16
 def _explode_centres_inside(frames: DataFrame) -> DataFrame:
     """For rows that are both a north-up frame and a polygon's index row, the ``_row`` and ``_col`` of each centre inside.
 
-    The edges are consulted once per row of pixels, which gives runs of columns.
+    Each trapezoid gives a range of rows, and each of those a run of columns. No single pixel is tested.
     """
 
     def column_at(x: str) -> str:
         return f"(({x}) - x0) / dx - 0.5D"
 
-    def row_at(y: str, rounding: str) -> str:
-        return f"int(least(greatest({rounding}((({y}) - y0) / dy - 0.5D), 0), height - 1))"
+    def row_at(y: str) -> str:
+        return f"({y} - y0) / dy - 0.5D"
 
-    y, east = "(y0 + (_row + 0.5D) * dy)", "(cell_x + 1D) * cell_size"
-    near_rows = f"sequence({row_at('(cell_y + 1D) * cell_size', 'floor')}, {row_at('cell_y * cell_size', 'ceil')})"
-    heights = f"transform({near_rows}, _row -> named_struct('row', _row, 'y', {y}))"
-    own_rows = f"filter({heights}, _line -> {grid_index('_line.y', 'cell_size')} = cell_y)"
-    run = f"""named_struct('_row', _line.row,
-        '_first', greatest(floor({column_at('_span.low')}) + 1, ceil({column_at('cell_x * cell_size')}), 0),
-        '_stop', least(ceil({column_at(f'least(_span.high, {east})')}), width))"""
-    runs = f"flatten(transform({own_rows}, _line -> transform({inside_intervals('edges', '_line.y', east)}, _span -> {run})))"
-    found = derive(frames, _runs=runs).selectExpr("*", "inline_outer(_runs)").where("_first < _stop")
-    return found.selectExpr("*", "explode(sequence(int(_first), int(_stop) - 1)) AS _col").drop("_runs", "_first", "_stop")
+    bands = derive(
+        frames.selectExpr("*", "explode(trapezoids) AS _t"),
+        _first=f"greatest(ceil({row_at('_t.high')} - 1e-6D), 0)",
+        _last=f"least(floor({row_at('_t.low')} + 1e-6D), height - 1)",
+    )
+    rows = bands.where("_first <= _last").selectExpr("*", "explode(sequence(int(_first), int(_last))) AS _row")
+    runs = derive(
+        derive(rows, _y="y0 + (_row + 0.5D) * dy").where("_y >= _t.low AND _y < _t.high"),
+        _first=f"greatest(floor({column_at(x_at('_y', '_t.west_'))}) + 1, ceil({column_at('cell_x * cell_size')}), 0)",
+        _stop=f"least(ceil({column_at(x_at('_y', '_t.east_'))}), ceil({column_at('(cell_x + 1D) * cell_size')}), width)",
+    )
+    centres = runs.where("_first < _stop").selectExpr("*", "explode(sequence(int(_first), int(_stop) - 1)) AS _col")
+    return centres.drop("trapezoids", "_t", "_y", "_first", "_last", "_stop")
 
 
 def pixels_in_polygons(tiles: DataFrame, index: GridIndex, arrays: Sequence[str]) -> DataFrame:
     """One row per pixel and polygon that has its centre strictly inside. Tiles are joined; pixels never are."""
     framed = explode_box_cells(index.at_cell_sizes(tiles), TILE_BOX).join(index.cells, CELL_KEY)
-    return pixel_at(_explode_centres_inside(framed), arrays, "_row", "_col").drop("_row", "_col", *INDEX_COLUMNS)
+    return pixel_at(_explode_centres_inside(framed), arrays, "_row", "_col").drop("_row", "_col", *CELL_KEY)
 
 
 def pixels_at_points(points: DataFrame, tiles: DataFrame, arrays: Sequence[str], cell_size: float = 2 * METRE_CELL):
@@ -51,7 +54,7 @@ def pixels_at_points(points: DataFrame, tiles: DataFrame, arrays: Sequence[str],
     cells = explode_box_cells(derive(tiles, cell_size=double(cell_size)), TILE_BOX)
     col, row = "floor((x - x0) / dx)", "floor((y - y0) / dy)"
     is_in_tile = f"{col} >= 0 AND {col} < width AND {row} >= 0 AND {row} < height"
-    found = GridIndex(cells.hint("merge"), [cell_size]).join_points(points, ("x", "y"), is_in_tile)
+    found = GridIndex.unmeasured(cells, cell_size).join_points(points, ("x", "y"), is_in_tile)
     return pixel_at(found, arrays, f"int({row})", f"int({col})")
 
 

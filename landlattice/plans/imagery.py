@@ -136,8 +136,13 @@ def ndvi_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cloud_free_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """One image from all scenes: the median of each spot's clear views, and the vegetation index of those medians."""
-    medians = {"views": "int(count(1))", "red": "median(red)", "nir": "median(nir)"}
-    return raster.with_ndvi(summarise(_clear_views(spark, data_dir), list(XY), **medians))
+    spot = "PARTITION BY x, y"
+    medians = _clear_views(spark, data_dir).selectExpr(
+        *XY,
+        f"int(count(1) OVER ({spot})) AS views",
+        *(f"median({band}) OVER ({spot}) AS {band}" for band in ("red", "nir")),
+    )
+    return raster.with_ndvi(medians.distinct())
 
 
 def band_overviews(spark: SparkSession, data_dir: str, factors: Sequence[int] = (4, 16, 64)) -> DataFrame:

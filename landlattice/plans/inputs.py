@@ -50,8 +50,8 @@ def usable_shapes(spark: SparkSession, data_dir: str, layer: str, srid: int = LO
     return with_shape(read_for_parsing(spark, data_dir, layer), layer, srid).where("geom IS NOT NULL")
 
 
-def index_of(polygons: DataFrame, srid: int = LON_LAT, labels: DataFrame | None = None) -> GridIndex:
-    return index_polygons(polygons, DEGREE_CELL if srid == LON_LAT else METRE_CELL, labels=labels)
+def index_of(polygons: DataFrame, srid: int = LON_LAT) -> GridIndex:
+    return index_polygons(polygons, DEGREE_CELL if srid == LON_LAT else METRE_CELL)
 
 
 def locality_zones(spark: SparkSession, data_dir: str) -> GridIndex:

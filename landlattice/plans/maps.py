@@ -82,7 +82,7 @@ def _containment_layers(points: DataFrame, polygons: DataFrame, point_tooltip: s
         ["tooltip", "parts"],
         source_id="min(polygon_id)",
     )
-    shape = G.geometry("IF(size(parts) = 1, 'POLYGON', 'MULTIPOLYGON')", LON_LAT, "parts", "true")
+    shape = G.polygons_from_parts("parts", LON_LAT)
     return {
         "cells": geojson_features(cell_polygons(cells, "source_id"), CELL_STYLE),
         "polygons": geojson_features(different.selectExpr("source_id", "tooltip", f"{shape} AS geom"), POLYGON_STYLE),

@@ -14,8 +14,9 @@ from landlattice.functions.wkt import to_wkt
 from landlattice.operators.features import filter_equals, filter_name_like, stack
 from landlattice.operators.geometry import explode_vertices
 from landlattice.operators.graph import connected_components, distances_to_sources
+from landlattice.operators.grid import METRE_CELL
 from landlattice.operators.hexgrid import index_points
-from landlattice.operators.joins import join_points_along_lines, join_points_in_polygons, relate_points
+from landlattice.operators.joins import join_points_along_lines, join_points_in_polygons, join_points_on_rings, probe_polygons
 from landlattice.operators.nearest import Search, nearest_line
 from landlattice.operators.overlay import stretches_inside
 from landlattice.operators.proximity import join_points_near_lines
@@ -85,9 +86,10 @@ def infra_containing_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each infrastructure point with the localities that it is 'inside' or on the 'border' of, or 'none'."""
     localities = usable_shapes(spark, data_dir, "localities", STATE_GRID).selectExpr("ufi AS locality_ufi", "locality", "geom")
     points = usable_points(spark, data_dir, "road_infra", STATE_GRID).select("ufi", "ftype_code", *XY)
-    related = relate_points(points, index_of(localities, STATE_GRID), XY).drop(*XY).distinct()
-    matches = derive(related, _matches="count(locality_ufi) OVER (PARTITION BY ufi)")
-    return matches.where("locality_ufi IS NOT NULL OR _matches = 0").drop("_matches")
+    inside = derive(probe_polygons(points, index_of(localities, STATE_GRID), XY), relation="IF(locality_ufi IS NULL, 'none', 'inside')")
+    on_border = derive(join_points_on_rings(points, localities, METRE_CELL, XY), relation="'border'")
+    related = derive(stack([inside, on_border]).drop(*XY).distinct(), found="count(locality_ufi) OVER (PARTITION BY ufi)")
+    return related.where("relation != 'none' OR found = 0").drop("found")
 
 
 def infra_within_road_buffer(spark: SparkSession, data_dir: str, metres: float = 25.0) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 from functools import partial
 from typing import BinaryIO
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -95,11 +95,6 @@ def child_names(folder: str) -> list[str]:
     return [entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))]
 
 
-def stored_bytes(uris: Iterable[str]) -> int:
-    """The total size of a few files, named as ``DataFrame.inputFiles`` names them."""
-    return sum(filesystem.get_file_info(inner).size or 0 for filesystem, inner in map(locate, map(unquote, uris)))
-
-
 def safe_name(name: str) -> str:
     """A relative path for ``name`` that stays within its folder. ``list_files`` gives the name back."""
     segments = name.split("/")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,16 +22,13 @@ from landlattice.sources.stac import parse_scene_items, rejected_items
 from landlattice.sources.tables import Namespace
 from landlattice.streaming.feeds import append_to_table, checkpointed, read_appended, replay, run_until_drained, set_aside
 
-_FRAME = TILE_POSITION + TILE_FRAME
 _ITEM_SCHEMA = (
     "scene_id string, harvest_id bigint, collection string, sensed_at timestamp_ntz, cloud_cover double, "
     "west double, south double, east double, north double"
 )
 _PICK_SCHEMA = "place_id bigint, candidates bigint, scene_id string, sensed_at timestamp_ntz, cloud_cover double"
-_PAIR_SCHEMA = (
-    "scene_id string, tile_row int, tile_col int, width int, height int, x0 double, y0 double, "
-    "red array<int>, nir array<int>"
-)
+_FRAME_SCHEMA = "scene_id string, tile_row int, tile_col int, width int, height int, x0 double, y0 double"
+_STATE_BLOCK_TILES = 8
 
 
 def latest_scenes(tables: Namespace) -> KeyedTable:
@@ -78,28 +76,39 @@ def stream_latest_scene(
     return latest_scenes(tables).read().where("candidates > 0")
 
 
-def _pair_bands(key: tuple, arrivals, state: GroupState):
-    """Hold a tile until its partner comes. After that, only a marker stays, to recognise repeats."""
-    is_done, held_band, held_pixels = state.get if state.exists else (False, None, None)
-    if is_done:
-        return
-    bands = {held_band: np.frombuffer(held_pixels, np.int32)} if held_band else {}
+def _pair_bands(_, arrivals, state: GroupState):
+    """Hold each tile until its partner comes. After that, only a marker stays, to recognise repeats."""
+    held, pairs = json.loads(state.get[0]) if state.exists else {}, []
     for tiles in arrivals:
-        bands.update(zip(tiles["band"], tiles["pixels"]))
-    if len(bands) == 1:
-        ((band, pixels),) = bands.items()
-        state.update((False, band, np.asarray(pixels, np.int32).tobytes()))
-    else:
-        state.update((True, None, None))
-        yield pd.DataFrame([(*key, bands[BAND_CODES["red"]], bands[BAND_CODES["nir"]])], columns=[*_FRAME, "red", "nir"])
+        for frame, band, pixels in zip(tiles["frame"], tiles["band"], tiles["pixels"]):
+            bands = held.setdefault(frame, {})
+            if bands is not None:
+                bands[band] = pixels
+                if len(bands) == 2:
+                    pairs.append((frame, bands[BAND_CODES["red"]], bands[BAND_CODES["nir"]]))
+                    held[frame] = None
+    state.update((json.dumps(held),))
+    if pairs:
+        yield pd.DataFrame(pairs, columns=["frame", "red", "nir"])
 
 
 def ndvi_tile_writer(tiles: DataFrame, tables: Namespace) -> DataStreamWriter:
-    """Append each tile's ``ndvi`` array to ``ndvi_tiles`` as soon as its red and near-infrared bands are both there."""
-    arrivals = whole_tiles(select_bands(tiles, ["red", "nir"])).select(*_FRAME, "band", "pixels").groupBy(*_FRAME)
-    state = "is_done boolean, band string, pixels binary"
-    paired = arrivals.applyInPandasWithState(_pair_bands, _PAIR_SCHEMA, state, "append", GroupStateTimeout.NoTimeout)
-    finished = paired.selectExpr(*_FRAME, "zip_with(nir, red, (n, r) -> try_divide(n - r, n + r)) AS ndvi")
+    """Append each tile's ``ndvi`` array to ``ndvi_tiles`` as soon as its red and near-infrared bands are both there.
+
+    State is kept per small block of tiles. Python only pairs them, so frames and pixels pass through it as text.
+    """
+    arrivals = whole_tiles(select_bands(tiles, ["red", "nir"])).selectExpr(
+        f"xxhash64(scene_id, tile_row DIV {_STATE_BLOCK_TILES}, tile_col DIV {_STATE_BLOCK_TILES}) AS block",
+        f"to_json(struct({', '.join(TILE_POSITION + TILE_FRAME)})) AS frame",
+        "band",
+        "array_join(CAST(pixels AS ARRAY<STRING>), ',') AS pixels",
+    )
+    paired = arrivals.groupBy("block").applyInPandasWithState(
+        _pair_bands, "frame string, red string, nir string", "held string", "append", GroupStateTimeout.NoTimeout
+    )
+    nir, red = (f"CAST(split({band}, ',') AS ARRAY<INT>)" for band in ("nir", "red"))
+    ndvi = f"zip_with({nir}, {red}, (n, r) -> try_divide(n - r, n + r))"
+    finished = derive(paired, frame=f"from_json(frame, '{_FRAME_SCHEMA}')", ndvi=ndvi).select("frame.*", "ndvi")
     return append_to_table(finished, tables, "ndvi_tiles")
 
 
