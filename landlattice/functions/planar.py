@@ -75,6 +75,8 @@ def contains_point(polygon: str, x: str, y: str) -> str:
     ends = "named_struct('x1', _ring[_at - 1].x, 'y1', _ring[_at - 1].y, 'x2', _ring[_at].x, 'y2', _ring[_at].y)"
     of_ring = f"transform(sequence(1, size(_ring) - 1), _at -> {ends})"
     edges = f"flatten(transform(filter(flatten({polygon}.parts), _ring -> size(_ring) > 1), _ring -> {of_ring}))"
-    is_crossed = f"(_e.y1 > {y}) != (_e.y2 > {y}) AND ({left_of_edge(x, y, '_e.')} > 0) = (_e.y2 > {y})"
-    is_inside = f"array_size(filter(_edges, _e -> {is_crossed})) % 2 = 1 AND NOT exists(_edges, _e -> {is_on_edge(x, y, '_e.')})"
-    return f"IF({x} + {y} IS NULL, NULL, {let('_edges', edges, is_inside)})"
+    is_crossed = f"(_e.y1 > _p.y) != (_e.y2 > _p.y) AND ({left_of_edge('_p.x', '_p.y', '_e.')} > 0) = (_e.y2 > _p.y)"
+    is_inside = f"""array_size(filter(_p.edges, _e -> {is_crossed})) % 2 = 1
+        AND NOT exists(_p.edges, _e -> {is_on_edge('_p.x', '_p.y', '_e.')})"""
+    problem = f"named_struct('x', {x}, 'y', {y}, 'edges', {edges})"
+    return let("_p", problem, f"IF(_p.x + _p.y IS NULL, NULL, {is_inside})")

@@ -104,15 +104,21 @@ def convert_xy(x: str, y: str, source: int, target: int) -> tuple[str, str]:
     return apply_steps(x, y, conversion_steps(source, target))
 
 
-def convert_geometry(geom: str, target: int, sources: tuple[int, ...] = KNOWN_SRIDS) -> str:
-    """A geometry with every vertex moved to ``target``. It fails on an srid outside ``sources``."""
+def convert_geometry(geom: str, target: int | str, sources: tuple[int, ...] = KNOWN_SRIDS) -> str:
+    """A geometry with every vertex moved to ``target``, a number or an expression. An unknown system is an error."""
 
-    def parts_from(source: int) -> str:
+    def by_system(srid: str, choices: dict[int, str], direction: str) -> str:
+        cases = " ".join(f"WHEN {known} THEN {result}" for known, result in choices.items())
+        return f"CASE {srid} {cases} ELSE raise_error(format_string('cannot reproject {direction} srid %s', {srid})) END"
+
+    def moved(source: int, destination: int) -> str:
         ring = "_ring"
-        for step in conversion_steps(source, target):
-            ring = f"transform({ring}, _v -> {vertex(*(axis.format(x='_v.x', y='_v.y') for axis in step))})"
+        for step in conversion_steps(source, destination):
+            ring = f"transform({ring}, _v -> {vertex(*apply_steps('_v.x', '_v.y', [step]))})"
         return f"transform({geom}.parts, _part -> transform(_part, _ring -> {ring}))"
 
-    cases = " ".join(f"WHEN {source} THEN {parts_from(source)}" for source in sources)
-    refusal = f"raise_error(concat('cannot reproject from srid ', coalesce(string({geom}.srid), 'null')))"
-    return geometry(f"{geom}.kind", target, f"CASE {geom}.srid {cases} ELSE {refusal} END", f"{geom} IS NOT NULL")
+    def moved_to(destination: int) -> str:
+        return by_system(f"{geom}.srid", {source: moved(source, destination) for source in sources}, "from")
+
+    parts = moved_to(target) if isinstance(target, int) else by_system(target, {srid: moved_to(srid) for srid in KNOWN_SRIDS}, "to")
+    return geometry(f"{geom}.kind", target, parts, f"{geom} IS NOT NULL")

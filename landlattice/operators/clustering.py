@@ -1,7 +1,7 @@
 """Exact density clustering (DBSCAN) on a grid, after Gan and Tao, "DBSCAN Revisited" (2015).
 
 Grid cells are small enough that all points of one cell are neighbours. A cell with enough points
-is therefore core throughout and acts as one node, and neighbours are only ever listed for the few
+is therefore core throughout, the core points of a cell act as one node, and neighbours are only ever listed for the few
 positions of a thinly occupied cell. The work stays linear however crowded a place is.
 """
 
@@ -48,12 +48,15 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     marked = sites.join(dense_cells.for_join(), ["cell_x", "cell_y"], "left")
     dense = marked.where("cell_node IS NOT NULL").selectExpr("x", "y", "cell_node AS node", "is_crowded", "true AS is_core")
 
-    sparse = marked.where("cell_node IS NULL").selectExpr("x", "y", "first_key AS node", "false AS is_crowded")
-    counted = _neighbours(sparse, sites.select("x", "y", "weight"), radius)
-    judged = materialize(stack([dense, summarise(counted, sparse.columns, is_core=f"sum(weight) >= {min_points}")]))
+    sparse = marked.where("cell_node IS NULL").select("x", "y", "first_key")
+    counted = summarise(_neighbours(sparse, sites.select("x", "y", "weight"), radius), sparse.columns, is_core=f"sum(weight) >= {min_points}")
+    own_cell = ", ".join(grid_index(axis, cell_size) for axis in "xy")
+    node = f"IF(is_core, min(IF(is_core, first_key, NULL)) OVER (PARTITION BY {own_cell}), first_key)"
+    judged = materialize(stack([dense, derive(counted, node=node, is_crowded="false").drop("first_key")]))
 
-    cores = judged.where("is_core").selectExpr("x", "y", "node AS core_node")
-    reach = _neighbours(judged.where("NOT is_crowded"), cores, radius).select("node", "is_core", "core_node")
+    cores = judged.where("is_core").selectExpr("x", "y", "node AS core_node", "is_crowded AS is_crowded_core")
+    near = _neighbours(judged.where("NOT is_crowded"), cores, radius)
+    reach = near.where("NOT is_core OR is_crowded_core OR node <= core_node").select("node", "is_core", "core_node")
     if dense_cells.figures["has_crowds"]:
         reach = stack([reach, derive(_link_crowds(judged.where("is_crowded"), radius, cell_size), is_core="true")])
     reach = materialize(reach.distinct())

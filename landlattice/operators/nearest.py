@@ -21,7 +21,7 @@ from landlattice.execution import concurrently, derive, fan_out, materialize, me
 from landlattice.functions.geometry import BOX
 from landlattice.functions.planar import box_gap_squared, box_span_squared, grid_index
 from landlattice.functions.sql import double, quoted
-from landlattice.kernels.batches import rank_in_runs, run_starts
+from landlattice.kernels.batches import expand_ranges, offsets_of, rank_in_runs, run_starts
 from landlattice.operators.geometry import explode_edges
 from landlattice.operators.grid import explode_edge_cells
 
@@ -32,8 +32,8 @@ _TASK = ["_task_x", "_task_y", "_point_shard", "_target_shard"]
 
 # Block numbers are kept within this many bits, so the coarsest grid has one cell for everything.
 _BLOCK_BITS = 30
-# A task compares this many point and target pairs directly, and subdivides anything larger.
-_DIRECT_PAIRS = 16_384
+# A task stops subdividing its points once they have this many candidates on average.
+_FEW_TARGETS = 16
 
 
 class Search(NamedTuple):
@@ -185,42 +185,54 @@ def _match_shard(asked: pa.Table, candidates: pa.Table, search: Search, is_final
     return point[chosen], target[chosen], np.where(rank == 0, least[point], distance)[chosen], rank[chosen] + 1
 
 
-def _shortlist(xy: np.ndarray, ends: np.ndarray, targets: np.ndarray, search: Search):
-    """Every pair that is among a point's nearest or ties with them.
+def _distances(xy: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    x1, y1, x2, y2 = ends
+    east, north, run, rise = xy[0] - x1, xy[1] - y1, x2 - x1, y2 - y1
+    share = np.clip((east * run + north * rise) / np.maximum(run * run + rise * rise, np.finfo(float).tiny), 0, 1)
+    return np.sqrt(np.square(east - share * run) + np.square(north - share * rise))
 
-    The points are halved again and again. Each half keeps the targets that can still matter, judged
-    from its centre by the triangle inequality, until few enough pairs remain to measure them all.
+
+def _quadtree_codes(xy: np.ndarray) -> np.ndarray:
+    """Numbers whose pairs of bits, from the top, say in which quarter of ever smaller squares each point lies."""
+    steps = ((xy - xy.min(axis=1, keepdims=True)) / (np.ptp(xy, axis=1).max() or 1) * 0xFFFF).astype(np.int64)
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        steps = (steps | steps << shift) & mask
+    return steps[0] << 1 | steps[1]
+
+
+def _shortlist(xy: np.ndarray, ends: np.ndarray, target: np.ndarray, search: Search):
+    """Point, target and distance of every pair that is among a point's nearest or ties with them.
+
+    The points are split into quarters again and again. Each group keeps the targets that can still
+    matter, judged from its centre by the triangle inequality. The last groups are single positions.
     """
-    start, step = ends[:2], ends[2:] - ends[:2]
-    length_squared = np.maximum((step * step).sum(axis=0), np.finfo(float).tiny)
-    has_lines = step.any()
-
-    def distances(positions: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        east, north = (positions[axis, :, None] - start[axis, chosen] for axis in (0, 1))
-        if has_lines:
-            run, rise = step[:, chosen]
-            share = np.clip((east * run + north * rise) / length_squared[chosen], 0, 1)
-            east, north = east - share * run, north - share * rise
-        return np.sqrt(east * east + north * north)
-
-    def last_needed(measured: np.ndarray) -> np.ndarray:
-        place = min(search.count, measured.shape[1]) - 1
-        return search.tie + (np.partition(measured, place)[:, place] if place else measured.min(axis=1))
-
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    pending = [(np.arange(xy.shape[1]), targets)] if xy.size and len(targets) else []
-    while pending:
-        points, targets = pending.pop()
-        positions = xy[:, points]
-        low, high = positions.min(axis=1), positions.max(axis=1)
-        radius, from_centre = math.dist(low, high) / 2, distances((low + high)[:, None] / 2, targets)
-        bound = min(last_needed(from_centre)[0] + radius, search.max_distance) + radius
-        targets = targets[from_centre[0] <= bound * (1 + 1e-9)]
-        if len(points) > 1 and len(points) * len(targets) > _DIRECT_PAIRS:
-            order = np.argpartition(positions[(high - low).argmax()], len(points) // 2)
-            pending += [(half, targets) for half in np.split(points[order], [len(points) // 2])]
-        elif len(targets):
-            measured = distances(positions, targets)
-            rows, columns = np.nonzero(measured <= np.minimum(last_needed(measured), search.max_distance)[:, None])
-            found.append((points[rows], targets[columns], measured[rows, columns]))
-    return map(np.concatenate, zip(*found))
+    if not xy.size:
+        return target[:0], target[:0], np.empty(0)
+    codes = _quadtree_codes(xy)
+    order = np.lexsort((*xy, codes))
+    xy, codes = xy[:, order], codes[order]
+    positions = np.flatnonzero(run_starts(*xy))
+
+    starts, counts = positions[:1], np.array([len(target)])
+    for shift in range(30, -4, -2):
+        is_last = shift < 0 or counts @ np.diff(np.searchsorted(positions, starts), append=len(positions)) <= _FEW_TARGETS * len(positions)
+        children = positions if is_last else np.flatnonzero(run_starts(codes >> shift))
+        parent, starts = np.searchsorted(starts, children, side="right") - 1, children
+        group, inherited = expand_ranges(offsets_of(counts)[parent], counts[parent])
+        low, high = np.minimum.reduceat(xy, starts, axis=1), np.maximum.reduceat(xy, starts, axis=1)
+        target, radius = target[inherited], np.hypot(*(high - low)) * 0.500001
+        distance = _distances(np.repeat((low + high) / 2, counts[parent], axis=1), ends.take(target, axis=1))
+
+        needed = np.full(len(starts), -np.inf)
+        for _ in range(search.count):
+            is_beyond, following = distance > needed[group], np.full(len(starts), np.inf)
+            np.minimum.at(following, group, np.where(is_beyond, distance, np.inf))
+            needed = np.where(np.bincount(group[~is_beyond], minlength=len(starts)) < search.count, following, needed)
+        kept = np.flatnonzero(distance <= (np.minimum(needed + search.tie + radius, search.max_distance) + radius)[group])
+        target, distance, counts = target[kept], distance[kept], np.bincount(group[kept], minlength=len(starts))
+        if is_last:
+            break
+
+    sharing = np.diff(positions, append=len(order))
+    point, pair = expand_ranges(np.repeat(offsets_of(counts)[:-1], sharing), np.repeat(counts, sharing))
+    return order[point], target[pair], distance[pair]

@@ -147,8 +147,18 @@ def overviews(tiles: DataFrame, factors: Sequence[int]) -> DataFrame:
 
 
 def band_percentiles(tiles: DataFrame, quantiles: dict[str, float], rank_error: float) -> DataFrame:
-    """Per scene and band, the count, extremes and estimated quantiles of the values above 0."""
-    values = tiles.selectExpr("scene_id", "band", "explode(pixels) AS value").where("value > 0")
-    estimates = f"approx_percentile(value, array({', '.join(map(double, quantiles.values()))}), {round(4 / rank_error)})"
-    exact = {"pixels": "count(1)", "min_value": "min(value)", "max_value": "max(value)"}
-    return summarise(values, ["scene_id", "band"], **exact, **{name: f"{estimates}[{at}]" for at, name in enumerate(quantiles)})
+    """Per scene and band, the count, extremes and estimated quantiles of the values above 0.
+
+    Each tile is sorted and cut into runs of equal length, for which their middle value stands. That
+    misplaces at most ``rank_error`` of a tile's values, and leaves a scene's band a histogram with at
+    most one row per possible value.
+    """
+    ordered = derive_once(tiles.select("scene_id", "band", "pixels"), pixels="sort_array(array_remove(pixels, 0))")
+    sized = derive(ordered, run=f"greatest(int(size(pixels) * {double(2 * rank_error)}), 1)").where("size(pixels) > 0")
+    runs = sized.selectExpr("*", "explode(sequence(0, size(pixels) - 1, run)) AS start")
+    weighted = derive(derive(runs, weight="least(run, size(pixels) - start)"), value="pixels[start + shiftright(weight, 1)]")
+    band = ["scene_id", "band"]
+    histogram = summarise(weighted, [*band, "value"], weight="sum(weight)", least="min(pixels[0])", most="max(element_at(pixels, -1))")
+    share = "sum(weight) OVER (PARTITION BY scene_id, band ORDER BY value) / sum(weight) OVER (PARTITION BY scene_id, band)"
+    estimates = {name: f"min(IF(share >= {double(quantile)}, value, NULL))" for name, quantile in quantiles.items()}
+    return summarise(derive(histogram, share=share), band, pixels="sum(weight)", min_value="min(least)", max_value="max(most)", **estimates)

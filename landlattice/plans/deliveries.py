@@ -20,6 +20,7 @@ from landlattice.session import fresh_folder
 from landlattice.sources.archives import ingest_archives
 from landlattice.sources.datasets import read_for_parsing
 from landlattice.sources.files import list_files, save_as_files
+from landlattice.sources.geodatabase import read_feature_classes
 from landlattice.sources.layers import Loaded, ingest_layers, read_geojson_points
 from landlattice.sources.shapefile import Shapefiles
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
@@ -127,6 +128,14 @@ def find_flooded_addresses(spark: SparkSession, archive_dir: str, namespace: str
     return tables.overwrite_table("delivered_address_in_flood_zone", pairs)
 
 
+def load_address_register(
+    spark: SparkSession, geodatabase: str, layers: str = "*", namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Replace ``bronze_address`` with the matching point layers of a file geodatabase, and return it as read back."""
+    rows = derive(read_feature_classes(spark, geodatabase, layers), geometry=point_wkt(*XY)).drop("object_id", *XY)
+    return Namespace(spark, namespace).overwrite_table("bronze_address", rows.toDF(*map(str.lower, rows.columns)))
+
+
 def _attribute(features: DataFrame, name: str, sql_type: str) -> str:
     """An attribute that a delivery's header may not declare."""
     return f"try_cast({name if name in features.columns else 'NULL'} AS {sql_type})"

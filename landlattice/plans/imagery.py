@@ -152,7 +152,7 @@ def band_overviews(spark: SparkSession, data_dir: str, factors: Sequence[int] =
 
 def approx_band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low, middle and high values of each scene's bands, for a contrast stretch that outliers do not spoil."""
-    return raster.band_percentiles(_spectral_tiles(spark, data_dir), {"p02": 0.02, "p50": 0.5, "p98": 0.98}, rank_error=0.005)
+    return raster.band_percentiles(_spectral_tiles(spark, data_dir), {"p02": 0.02, "p50": 0.5, "p98": 0.98}, rank_error=0.0049)
 
 
 def warp_scenes_to_map_tiles(spark: SparkSession, data_dir: str, band: str = "red", zoom: int = 14) -> DataFrame:

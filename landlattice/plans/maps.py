@@ -37,12 +37,13 @@ from landlattice.plans.inputs import (
     FINE_RESOLUTION,
     ROAD_COLUMNS,
     index_of,
+    infra_points,
+    named_localities,
     usable_points,
     usable_shapes,
     with_position,
     with_shape,
 )
-from landlattice.plans.roads import infra_points, named_localities
 from landlattice.sources.datasets import read_dataset, read_for_parsing
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace, register_view, write_folder
 

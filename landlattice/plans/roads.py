@@ -11,17 +11,17 @@ from landlattice.functions.planar import grid_index
 from landlattice.functions.projection import LON_LAT, STATE_GRID, WEB_MERCATOR, convert_xy
 from landlattice.functions.sql import double
 from landlattice.functions.wkt import to_wkt
-from landlattice.operators.features import filter_equals, filter_name_like, stack
+from landlattice.operators.features import filter_equals, stack
 from landlattice.operators.geometry import explode_vertices
 from landlattice.operators.graph import connected_components, distances_to_sources
 from landlattice.operators.grid import METRE_CELL
 from landlattice.operators.hexgrid import index_points
-from landlattice.operators.joins import join_points_along_lines, join_points_in_polygons, join_points_on_rings, probe_polygons
+from landlattice.operators.joins import join_points_along_lines, join_points_in_chips, join_points_in_polygons, join_points_on_rings, probe_polygons
 from landlattice.operators.nearest import Search, nearest_line
 from landlattice.operators.overlay import stretches_inside
 from landlattice.operators.proximity import join_points_near_lines
 from landlattice.operators.zonal import rasterize
-from landlattice.plans.indexing import store_road_chips
+from landlattice.plans.indexing import build_named_locality_chips, build_silver_road_infra, store_road_chips
 from landlattice.plans.inputs import (
     DEFAULT_LOCALITY_PATTERN,
     DEFAULT_ROAD_NAME,
@@ -30,6 +30,8 @@ from landlattice.plans.inputs import (
     XY,
     flooded_land_index,
     index_of,
+    infra_points,
+    named_localities,
     usable_points,
     usable_shapes,
     with_position,
@@ -41,15 +43,6 @@ _IS_LINK = "from_ufi IS NOT NULL AND to_ufi IS NOT NULL"
 _IS_HIGHWAY = "ftype_code <=> 'highway'"
 
 
-def named_localities(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
-    localities = filter_name_like(usable_shapes(spark, data_dir, "localities"), "locality", pattern)
-    return localities.selectExpr("ufi AS locality_ufi", "locality", "geom")
-
-
-def infra_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_points(spark, data_dir, "road_infra").select("ufi", "pfi", "ftype_code", "lon", "lat")
-
-
 def infra_in_named_localities(
     spark: SparkSession, data_dir: str, pattern: str = DEFAULT_LOCALITY_PATTERN, view: str = "infra_in_named_localities"
 ) -> DataFrame:
@@ -63,6 +56,19 @@ def infra_in_named_localities(
     return pairs
 
 
+def infra_in_locality_chips(
+    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_LOCALITY_PATTERN, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Answer ``infra_in_named_localities`` from the stored hexagonal indexes, with each pair's cell and ``core`` flag."""
+    points, chips = concurrently(
+        spark,
+        lambda: build_silver_road_infra(spark, data_dir, namespace),
+        lambda: build_named_locality_chips(spark, data_dir, pattern, namespace=namespace),
+    )
+    chips = chips.selectExpr("ufi AS locality_ufi", "locality", "cellid", "core", "chip")
+    return join_points_in_chips(points, chips).drop("cellid")
+
+
 def infra_along_named_road(
     spark: SparkSession,
     data_dir: str,

@@ -78,7 +78,7 @@ def write_file(path: str, chunks: Iterable[bytes]) -> None:
     if needs_rename:
         filesystem.create_dir(folder)
     try:
-        with filesystem.open_output_stream(draft, compression=None) as stream:
+        with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
             for chunk in chunks:
                 stream.write(chunk)
     except Exception:

@@ -89,6 +89,11 @@ def test_infra_along_named_road(spark, data_dir):
     assert_same_rows(roads.infra_along_named_road(spark, data_dir), expected)
 
 
+def test_stored_chips_find_the_infrastructure_inside(spark, data_dir):
+    expected = [(point["ufi"], point["h3"], polygon["ufi"]) for point, polygon in contained(indexed(data_dir, "road_infra"), box_hill(data_dir))]
+    assert_same_rows(roads.infra_in_locality_chips(spark, data_dir).select("ufi", "h3", "locality_ufi"), expected)
+
+
 def test_flood_pairs_by_parent(spark, data_dir):
     children, expected = defaultdict(list), []
     for address in indexed(data_dir, "addresses"):
