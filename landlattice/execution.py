@@ -49,14 +49,18 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions if one was chosen, and at least one per core."""
+    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ahead of a step that does much work per input byte.
 
     Adaptive execution sizes tasks by bytes and would merge such work into a few of them; it leaves
     an explicit partition count alone.
     """
-    spark = df.sparkSession
-    return df.repartition(max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return df.repartition(shuffle_width(df.sparkSession), *keys)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -105,6 +105,7 @@ class Image:
         start, end = rows.start * width * sample_bytes, rows.stop * width * sample_bytes
         compression, predictor = self._number(_COMPRESSION, _PLAIN), self._number(_PREDICTOR, 1)
         if compression == _PLAIN:
+            read_range(self._stream, offset + size, 0)
             data = read_range(self._stream, offset + start, min(end, size) - start)
         elif compression in (_DEFLATE, _OLD_DEFLATE):
             data = zlib.decompress(read_range(self._stream, offset, size))[start:end]

@@ -106,15 +106,14 @@ def ndvi_at_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def ndvi_by_hex_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean vegetation index per fine hexagonal cell and month, ready to be joined with indexed vector layers."""
     lon, lat = convert_xy(*XY, STATE_GRID, LON_LAT)
-    pixels = _clear_views(spark, data_dir).selectExpr("scene_id", "sensed_at", "ndvi", f"{lon} AS lon", f"{lat} AS lat")
-    indexed = index_points(pixels, FINE_RESOLUTION, output="cellid")
-    by_scene = summarise(indexed, ["cellid", "scene_id", "sensed_at"], pixels="count(1)", total="sum(ndvi)")
+    tiles = derive(_aligned(spark, data_dir), month_start="trunc(date(sensed_at), 'MONTH')")
+    pixels = derive(_clear_ndvi(raster.raster_to_pixels(tiles, _CLEAR_BANDS)), lon=lon, lat=lat)
     return summarise(
-        derive(by_scene, month_start="trunc(date(sensed_at), 'MONTH')"),
+        index_points(pixels, FINE_RESOLUTION, output="cellid"),
         ["cellid", "month_start"],
-        scenes="int(count(1))",
-        pixels="sum(pixels)",
-        mean_ndvi="sum(total) / sum(pixels)",
+        scenes="int(count(DISTINCT scene_id))",
+        pixels="count(1)",
+        mean_ndvi="avg(ndvi)",
     )
 
 
@@ -157,7 +156,7 @@ def approx_band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warp_scenes_to_map_tiles(spark: SparkSession, data_dir: str, band: str = "red", zoom: int = 14) -> DataFrame:
     """One band of each scene resampled onto web map tiles, to be laid over the base map."""
-    tiles = raster.select_bands(_whole_tiles(spark, data_dir), [band])
+    tiles = raster.distinct_tiles(raster.select_bands(_whole_tiles(spark, data_dir), [band]))
     return warp_to_map_tiles(tiles, STATE_GRID, zoom).withColumnRenamed("value", band)
 
 

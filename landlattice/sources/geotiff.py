@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, fan_out, measure, summarise
+from landlattice.execution import derive, measure, summarise
 from landlattice.functions.projection import LON_LAT
 from landlattice.kernels import tiff
 from landlattice.kernels.batches import expand_batches, offsets_of
@@ -122,7 +122,7 @@ def export_rasters(tiles: DataFrame, folder: str, srid: int) -> DataFrame:
             x0 - {TILE_SIZE} * tile_col * dx AS grid_x, y0 - {TILE_SIZE} * tile_row * dy AS grid_y, scene_id, band)""",
     )
     members = "collect_set(struct(tile_row, tile_col, width, height, x0, y0, pixels))"
-    blocks = summarise(fan_out(keyed, "_block"), ["scene_id", "band", "_block"], _tiles=members)
+    blocks = summarise(keyed, ["scene_id", "band", "_block"], _tiles=members)
     manifest = "name string, path string, length bigint, min_x double, min_y double, max_x double, max_y double"
     return expand_batches(blocks, ["_block", "_tiles"], partial(_write_blocks, qualified(tiles.sparkSession, folder), srid), manifest)
 

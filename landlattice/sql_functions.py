@@ -32,9 +32,9 @@ from landlattice.operators.tessellation import line_chips, polygon_blocks, polyg
 _GEOM = f"geom {G.GEOMETRY_TYPE}"
 _CHIP = pa.struct([("cellid", pa.int64()), ("core", pa.bool_()), ("chip", pa.binary())])
 
-_CONTAINS = f"""IF(NOT {one_of('geom.kind', G.POLYGONS)} OR point.kind != 'POINT',
-    raise_error('st_contains takes a polygon and a point'),
-    {contains_point('geom', *(f"{G.first_vertex('point')}.{axis}" for axis in 'xy'))})"""
+# Containment is defined here for a point in a polygon. Other kinds give null.
+_POSITION = [f"{G.first_vertex('point')}.{axis}" for axis in "xy"]
+_CONTAINS = f"IF({one_of('geom.kind', G.POLYGONS)} AND point.kind = 'POINT', {contains_point('geom', *_POSITION)}, NULL)"
 
 # Signatures and bodies. Spark inlines them into the calling query.
 _FORMULAS = {
