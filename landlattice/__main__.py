@@ -16,11 +16,15 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--save-to", help="write the result to this new Parquet folder instead of showing its first rows")
+        command.add_argument(
+            "--save-to", help="write the result to this new Parquet folder instead of showing its first rows"
+        )
         for option in list(inspect.signature(job).parameters.values())[2:]:
             if option.default is None or isinstance(option.default, (str, int, float)):
                 kind = str if option.default is None else type(option.default)
-                command.add_argument(f"--{option.name.replace('_', '-')}", type=kind, default=option.default, help="default: %(default)s")
+                command.add_argument(
+                    f"--{option.name.replace('_', '-')}", type=kind, default=option.default, help="default: %(default)s"
+                )
     return parser
 
 

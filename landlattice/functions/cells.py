@@ -12,7 +12,8 @@ def cell_resolution(cell: str) -> str:
 def cell_parent(cell: str, resolution: int | str) -> str:
     """The ancestor of a cell. Hexagons do not nest exactly, so it need not cover the whole cell."""
     unused_digits = f"(shiftleft(1L, 3 * ({ico.MAX_RESOLUTION} - {resolution})) - 1)"
-    relabelled = f"({cell} & {~(15 << ico.RESOLUTION_SHIFT)}L) | shiftleft(bigint({resolution}), {ico.RESOLUTION_SHIFT})"
+    shift = ico.RESOLUTION_SHIFT
+    relabelled = f"({cell} & ~shiftleft(15L, {shift})) | shiftleft(bigint({resolution}), {shift})"
     is_wrong = f"{resolution} < 0 OR {resolution} > {cell_resolution(cell)}"
     return f"IF({is_wrong}, raise_error('a parent cannot be finer than its cell'), {relabelled} | {unused_digits})"
 

@@ -53,7 +53,9 @@ def left_of_edge(x: str, y: str, of: str = "") -> str:
 
 
 def is_on_edge(x: str, y: str, of: str = "") -> str:
-    between = (f"{at} >= least({of}{a}1, {of}{a}2) AND {at} <= greatest({of}{a}1, {of}{a}2)" for at, a in ((y, "y"), (x, "x")))
+    between = (
+        f"{at} >= least({of}{a}1, {of}{a}2) AND {at} <= greatest({of}{a}1, {of}{a}2)" for at, a in ((y, "y"), (x, "x"))
+    )
     return f"({' AND '.join(between)} AND {left_of_edge(x, y, of)} = 0)"
 
 

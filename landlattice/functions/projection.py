@@ -58,10 +58,13 @@ def _lambert_conic(parallels: tuple[float, float], origin: tuple[float, float],
     scale = parallel_radius(first) * math.exp(cone * isometric(first)) / cone
     apex_x, apex_y = double(offset[0]), double(offset[1] + scale * math.exp(-cone * isometric(math.radians(origin[1]))))
 
-    east, south = (f"({{x}} - {apex_x})", f"({apex_y} - {{y}})") if cone > 0 else (f"({apex_x} - {{x}})", f"({{y}} - {apex_y})")
+    east, south = (f"({{x}} - {apex_x})", f"({apex_y} - {{y}})") if cone > 0 else (
+        f"({apex_x} - {{x}})", f"({{y}} - {apex_y})"
+    )
+    tangent = f"pow(hypot({east}, {south}) * {double(1 / abs(scale))}, {double(1 / cone)})"
     to_conformal = (
         f"({double(origin[0])} + atan2({east}, {south}) * {double(math.degrees(1 / cone))})",
-        f"({double(math.pi / 2)} - 2D * atan(pow(hypot({east}, {south}) * {double(1 / abs(scale))}, {double(1 / cone)})))",
+        f"({double(math.pi / 2)} - 2D * atan({tangent}))",
     )
     isometric_sql = f"asinh(tan(radians({{y}}))) - {double(e)} * atanh({double(e)} * sin(radians({{y}})))"
     to_polar = (
@@ -109,7 +112,8 @@ def convert_geometry(geom: str, target: int | str, sources: tuple[int, ...] = KN
 
     def by_system(srid: str, choices: dict[int, str], direction: str) -> str:
         cases = " ".join(f"WHEN {known} THEN {result}" for known, result in choices.items())
-        return f"CASE {srid} {cases} ELSE raise_error(format_string('cannot reproject {direction} srid %s', {srid})) END"
+        refusal = f"raise_error(format_string('cannot reproject {direction} srid %s', {srid}))"
+        return f"CASE {srid} {cases} ELSE {refusal} END"
 
     def moved(source: int, destination: int) -> str:
         ring = "_ring"
@@ -120,5 +124,7 @@ def convert_geometry(geom: str, target: int | str, sources: tuple[int, ...] = KN
     def moved_to(destination: int) -> str:
         return by_system(f"{geom}.srid", {source: moved(source, destination) for source in sources}, "from")
 
-    parts = moved_to(target) if isinstance(target, int) else by_system(target, {srid: moved_to(srid) for srid in KNOWN_SRIDS}, "to")
+    parts = moved_to(target) if isinstance(target, int) else by_system(
+        target, {srid: moved_to(srid) for srid in KNOWN_SRIDS}, "to"
+    )
     return geometry(f"{geom}.kind", target, parts, f"{geom} IS NOT NULL")

@@ -41,7 +41,9 @@ def tile_box(x: str, y: str, zoom: int) -> dict[str, str]:
 def tile_url(template: str, zoom: str, x: str, y: str) -> str:
     """``template`` with ``{z}``, ``{x}`` and ``{y}`` filled in."""
     numbers = {"{z}": zoom, "{x}": x, "{y}": y}
-    pieces = (f"string({numbers[piece]})" if piece in numbers else text(piece) for piece in re.split("({[zxy]})", template))
+    pieces = (
+        f"string({numbers[piece]})" if piece in numbers else text(piece) for piece in re.split("({[zxy]})", template)
+    )
     return f"concat({', '.join(pieces)})"
 
 

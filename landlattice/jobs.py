@@ -4,7 +4,19 @@ from __future__ import annotations
 
 import inspect
 
-from landlattice.plans import addresses, deliveries, edits, floods, grids, imagery, indexing, maps, quality, roads, scenes
+from landlattice.plans import (
+    addresses,
+    deliveries,
+    edits,
+    floods,
+    grids,
+    imagery,
+    indexing,
+    maps,
+    quality,
+    roads,
+    scenes,
+)
 from landlattice.streaming import edits as edit_streams
 from landlattice.streaming import floods as flood_streams
 from landlattice.streaming import imagery as imagery_streams

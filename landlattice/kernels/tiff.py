@@ -22,7 +22,19 @@ _MODEL_TYPE, _RASTER_TYPE, _GEOGRAPHIC_SYSTEM, _PROJECTED_SYSTEM = 1024, 1025, 2
 
 # TIFF field types as NumPy types. Rationals are not interpreted.
 _FIELD_TYPES = {
-    1: "u1", 2: "S1", 3: "u2", 4: "u4", 5: "V8", 6: "i1", 7: "V1", 8: "i2", 9: "i4", 10: "V8", 11: "f4", 12: "f8", 16: "u8",
+    1: "u1",
+    2: "S1",
+    3: "u2",
+    4: "u4",
+    5: "V8",
+    6: "i1",
+    7: "V1",
+    8: "i2",
+    9: "i4",
+    10: "V8",
+    11: "f4",
+    12: "f8",
+    16: "u8",
 }
 _PLAIN, _DEFLATE, _OLD_DEFLATE = 1, 8, 32946
 
@@ -56,7 +68,9 @@ class Image:
         (directory,) = word.unpack_from(start, word.size)
         (entries,) = counter.unpack(read_range(stream, directory, counter.size))
         self._tags = {}
-        for tag, kind, count, inline in entry.iter_unpack(read_range(stream, directory + counter.size, entries * entry.size)):
+        for tag, kind, count, inline in entry.iter_unpack(
+            read_range(stream, directory + counter.size, entries * entry.size)
+        ):
             if kind in _FIELD_TYPES:
                 item = np.dtype(order + _FIELD_TYPES[kind])
                 size = count * item.itemsize
@@ -88,13 +102,17 @@ class Image:
         is_tiled = _TILE_OFFSETS in self._tags
         block_width = self._number(_TILE_WIDTH) if is_tiled else width
         block_height = self._number(_TILE_HEIGHT) if is_tiled else min(self._number(_STRIP_ROWS, height), height)
-        places = [self._tags[tag] for tag in ((_TILE_OFFSETS, _TILE_BYTES) if is_tiled else (_STRIP_OFFSETS, _STRIP_BYTES))]
+        places = [
+            self._tags[tag] for tag in ((_TILE_OFFSETS, _TILE_BYTES) if is_tiled else (_STRIP_OFFSETS, _STRIP_BYTES))
+        ]
         across, bands = -(-width // block_width), []
         for band in range(first // block_height, -(-stop // block_height)):
             top = band * block_height
             rows = range(max(first - top, 0), min(stop - top, block_height))
             numbers = range(band * across, (band + 1) * across)
-            bands.append(np.hstack([self._read_block(*(int(p[n]) for p in places), rows, block_width) for n in numbers]))
+            bands.append(
+                np.hstack([self._read_block(*(int(p[n]) for p in places), rows, block_width) for n in numbers])
+            )
         stored = np.vstack(bands)[:, :width]
         with np.errstate(invalid="ignore", over="ignore"):
             return np.where(stored == self._no_data(), np.nan, stored.astype(float))
@@ -113,7 +131,9 @@ class Image:
             raise ValueError(f"compression {compression} is not supported")
         if predictor == 3:
             planes = np.frombuffer(data, "u1").reshape(len(rows), -1).cumsum(axis=1, dtype="u1")
-            return planes.reshape(len(rows), sample_bytes, width).transpose(0, 2, 1).copy().view(sample.newbyteorder(">"))[..., 0]
+            return planes.reshape(
+                len(rows), sample_bytes, width
+            ).transpose(0, 2, 1).copy().view(sample.newbyteorder(">"))[..., 0]
         bits = np.frombuffer(data, f"{self._order}u{sample_bytes}").reshape(len(rows), width).astype(f"u{sample_bytes}")
         return (bits.cumsum(axis=1, dtype=bits.dtype) if predictor == 2 else bits).view(sample)
 

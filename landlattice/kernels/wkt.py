@@ -55,7 +55,9 @@ def read(texts: pa.Array, kinds: Sequence[str], srid: int | None) -> tuple[pa.Ar
     tokens, row = by_row.flatten(), pc.list_parent_indices(by_row).to_numpy()
     pairs = pc.ascii_trim(tokens, string.ascii_uppercase + string.whitespace + "()")
     xy = pc.ascii_split_whitespace(pairs).flatten().cast(pa.float64()).to_numpy().reshape(-1, 2)
-    opened, is_polygon = pc.count_substring(tokens, "(").to_numpy() + is_one_of(["MULTIPOINT"])[row], is_one_of(POLYGONS)
+    opened, is_polygon = pc.count_substring(tokens, "(").to_numpy() + is_one_of(
+        ["MULTIPOINT"]
+    )[row], is_one_of(POLYGONS)
     rings, parts = (np.append(np.flatnonzero(opened > least), len(xy)) for least in (0, is_polygon[row]))
     row_offsets = np.searchsorted(parts, offsets_of(np.bincount(row, minlength=len(texts))))
     flat = FlatParts(xy, rings, np.searchsorted(rings, parts), row_offsets)

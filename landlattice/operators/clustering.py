@@ -1,8 +1,8 @@
 """Exact density clustering (DBSCAN) on a grid, after Gan and Tao, "DBSCAN Revisited" (2015).
 
-Grid cells are small enough that all points of one cell are neighbours. A cell with enough points
-is therefore core throughout, the core points of a cell act as one node, and neighbours are only ever listed for the few
-positions of a thinly occupied cell. The work stays linear however crowded a place is.
+Grid cells are small enough that all points of one cell are neighbours. A cell with enough points is
+therefore core throughout, and the core points of a cell act as one node. Neighbours are listed only
+for the few positions of a thinly occupied cell, so the work stays linear however crowded a place is.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from landlattice.operators.graph import connected_components
 from landlattice.operators.grid import GridIndex, explode_box_cells
 
 # A cell with more distinct positions than this is "crowded", and is compared by its extremes.
-_MOST_LISTED_POSITIONS = 24
+_MOST_LISTED_POSITIONS = 48
 
 
 def density_clusters(points: DataFrame, key: str, radius: float, min_points: int) -> DataFrame:
@@ -31,42 +31,39 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     """
     cell_size = double(radius / math.sqrt(2) * (1 - 1e-9))
     points = materialize(points.select(key, "x", "y"))
-    sites = derive(
-        summarise(points, ["x", "y"], weight="count(1)", first_key=f"min({key})"),
-        cell_x=grid_index("x", cell_size),
-        cell_y=grid_index("y", cell_size),
-    )
-    sites = materialize(sites)
-    cells = summarise(
-        sites,
-        ["cell_x", "cell_y"],
-        total="sum(weight)",
-        cell_node="min(first_key)",
-        is_crowded=f"count(1) > {_MOST_LISTED_POSITIONS}",
-    )
-    dense_cells = measure(cells.where(f"total >= {min_points}").drop("total"), has_crowds="max(is_crowded)")
-    marked = sites.join(dense_cells.for_join(), ["cell_x", "cell_y"], "left")
-    dense = marked.where("cell_node IS NOT NULL").selectExpr("x", "y", "cell_node AS node", "is_crowded", "true AS is_core")
-
-    sparse = marked.where("cell_node IS NULL").select("x", "y", "first_key")
-    counted = summarise(_neighbours(sparse, sites.select("x", "y", "weight"), radius), sparse.columns, is_core=f"sum(weight) >= {min_points}")
-    own_cell = ", ".join(grid_index(axis, cell_size) for axis in "xy")
-    node = f"IF(is_core, min(IF(is_core, first_key, NULL)) OVER (PARTITION BY {own_cell}), first_key)"
-    judged = materialize(stack([dense, derive(counted, node=node, is_crowded="false").drop("first_key")]))
+    positions = summarise(points, ["x", "y"], weight="count(1)", first_key=f"min({key})")
+    sites = measure(_find_cores(positions, radius, cell_size, min_points), has_crowds="max(is_crowded)")
 
-    cores = judged.where("is_core").selectExpr("x", "y", "node AS core_node", "is_crowded AS is_crowded_core")
-    near = _neighbours(judged.where("NOT is_crowded"), cores, radius)
+    cores = sites.df.where("is_core").selectExpr("x", "y", "node AS core_node", "is_crowded AS is_crowded_core")
+    near = _neighbours(sites.df.where("NOT is_crowded"), cores, radius)
     reach = near.where("NOT is_core OR is_crowded_core OR node <= core_node").select("node", "is_core", "core_node")
-    if dense_cells.figures["has_crowds"]:
-        reach = stack([reach, derive(_link_crowds(judged.where("is_crowded"), radius, cell_size), is_core="true")])
+    if sites.figures["has_crowds"]:
+        reach = stack([reach, derive(_link_crowds(sites.df.where("is_crowded"), radius, cell_size), is_core="true")])
     reach = materialize(reach.distinct())
 
     clusters = connected_components(reach.where("is_core").selectExpr("node AS a", "core_node AS b"))
-    named = reach.join(clusters.for_join().withColumnRenamed("node", "core_node"), "core_node")
-    names = lookup_side(summarise(named, ["node"], cluster_id="min(component)"))
-    standing = "CASE WHEN is_core THEN 'core' WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END AS standing"
-    labelled = points.join(judged.hint("merge"), ["x", "y"]).join(names, "node", "left")
-    return labelled.selectExpr(key, standing, "cluster_id")
+    borders = reach.where("NOT is_core").join(clusters.for_join().withColumnRenamed("node", "core_node"), "core_node")
+    names = lookup_side(stack([clusters.df, summarise(borders, ["node"], component="min(component)")]))
+    standing = "CASE WHEN is_core THEN 'core' WHEN component IS NOT NULL THEN 'border' ELSE 'noise' END"
+    labelled = points.join(sites.for_join(), ["x", "y"]).join(names, "node", "left")
+    return labelled.selectExpr(key, f"{standing} AS standing", "component AS cluster_id")
+
+
+def _find_cores(positions: DataFrame, radius: float, cell_size: str, min_points: int) -> DataFrame:
+    """Each position with ``is_core``, ``is_crowded`` and its ``node``: its cell's lowest core key, or its own key."""
+    cell = ["cell_x", "cell_y"]
+    sites = materialize(derive(positions, cell_x=grid_index("x", cell_size), cell_y=grid_index("y", cell_size)))
+    is_crowded = f"count(1) > {_MOST_LISTED_POSITIONS}"
+    cells = summarise(sites, cell, is_core=f"sum(weight) >= {min_points}", node="min(first_key)", is_crowded=is_crowded)
+    marked = sites.join(lookup_side(cells.where("is_core")), cell, "left")
+
+    sparse = marked.where("node IS NULL").select("x", "y", "first_key")
+    around = _neighbours(sparse, sites.select("x", "y", "weight"), radius)
+    counted = summarise(around, sparse.columns, is_core=f"sum(weight) >= {min_points}")
+    own_cell = ", ".join(grid_index(axis, cell_size) for axis in "xy")
+    node = f"IF(is_core, min(IF(is_core, first_key, NULL)) OVER (PARTITION BY {own_cell}), first_key)"
+    judged = derive(counted, node=node, is_crowded="false").drop("first_key")
+    return stack([judged, marked.where("is_core").select(*judged.columns)])
 
 
 def _is_within(x: str, y: str, other_x: str, other_y: str, radius: float) -> str:
@@ -92,26 +89,35 @@ def _link_crowds(sites: DataFrame, radius: float, cell_size: str) -> DataFrame:
 
     def parts(level: int) -> DataFrame:
         located = derive(sites, **{f"part_{axis}": f"floor({axis} / {cell_size} * {4**level}D)" for axis in "xy"})
-        leanings = [f"{end}_by(struct(x, y), {lean})" for end in ("min", "max") for lean in ("x", "y", "x + y", "x - y")]
+        leanings = [
+            f"{end}_by(struct(x, y), {lean})" for end in ("min", "max") for lean in ("x", "y", "x + y", "x - y")
+        ]
         box = dict(zip(BOX, ("min(x)", "min(y)", "max(x)", "max(y)")))
         return summarise(located, ["node", "part_x", "part_y"], extremes=f"array({', '.join(leanings)})", **box)
 
     whole = materialize(parts(0))
-    nearby = ", ".join(f"struct(part_x + {i} AS x, part_y + {j} AS y)" for i in range(3) for j in range(-2 if i else 0, 3))
+    nearby = ", ".join(
+        f"struct(part_x + {i} AS x, part_y + {j} AS y)" for i in range(3) for j in range(-2 if i else 0, 3)
+    )
     pairs = whole.selectExpr("struct(*) AS a", f"explode(array({nearby})) AS at").join(
         whole.selectExpr("struct(*) AS b", "struct(part_x AS x, part_y AS y) AS at").hint("merge"), "at"
     )
-    may_touch = f"{box_gap_squared(*([f'{side}.{edge}' for edge in BOX] for side in 'ab'))} <= {double(radius * radius)}"
-    touches = f"exists(a.extremes, _p -> exists(b.extremes, _q -> {_is_within('_p.x', '_p.y', '_q.x', '_q.y', radius)}))"
+    gap_squared = box_gap_squared(*([f"{side}.{edge}" for edge in BOX] for side in "ab"))
+    may_touch = f"{gap_squared} <= {double(radius * radius)}"
+    is_near = _is_within("_p.x", "_p.y", "_q.x", "_q.y", radius)
+    touches = f"exists(a.extremes, _p -> exists(b.extremes, _q -> {is_near}))"
     linked = []
     for level in count(1):
         places = (f"struct({side}.part_x AS x, {side}.part_y AS y) AS {side}_at" for side in "ab")
-        tested = pairs.where(may_touch).selectExpr("a.node AS node", "b.node AS core_node", *places, f"{touches} AS touches")
+        tested = pairs.where(may_touch).selectExpr(
+            "a.node AS node", "b.node AS core_node", *places, f"{touches} AS touches"
+        )
         tested = measure(tested, all_decided="min(touches)")
         linked.append(tested.df.where("touches").select("node", "core_node"))
         if tested.figures["all_decided"] is not False:
             return stack(linked)
-        pairs, finer = tested.df.join(linked[-1], ["node", "core_node"], "left_anti").select("a_at", "b_at"), parts(level)
+        pairs = tested.df.join(linked[-1].hint("merge"), ["node", "core_node"], "left_anti").select("a_at", "b_at")
+        finer = parts(level)
         for side in "ab":
             parent = f"struct(shiftright(part_x, 2) AS x, shiftright(part_y, 2) AS y) AS {side}_at"
             pairs = pairs.join(finer.selectExpr(f"struct(*) AS {side}", parent).hint("merge"), f"{side}_at")

@@ -34,12 +34,16 @@ def dissolve(
     """
     tile = [*by, "cell_x", "cell_y"]
     parts = polygons.selectExpr(*by, f"{geom}.parts AS parts")
-    cut = expand_batches(parts, ["parts"], partial(_cut_into_tiles, tile_size), f"cell_x bigint, cell_y bigint, piece {PARTS_TYPE}")
+    cut = expand_batches(
+        parts, ["parts"], partial(_cut_into_tiles, tile_size), f"cell_x bigint, cell_y bigint, piece {PARTS_TYPE}"
+    )
     pieces, tile_key = materialize(cut.distinct()), f"struct({', '.join(tile)})"
 
     def merge(rows: DataFrame, keys: list[str]) -> DataFrame:
         grouped = summarise(fan_out(rows, *keys), keys, _pieces="collect_list(piece)", _x="cell_x", _y="cell_y")
-        return expand_batches(grouped, ["_pieces", "_x", "_y"], partial(_merge_tiles, tile_size), f"piece {PARTS_TYPE}, area double")
+        return expand_batches(
+            grouped, ["_pieces", "_x", "_y"], partial(_merge_tiles, tile_size), f"piece {PARTS_TYPE}, area double"
+        )
 
     while True:
         counts = summarise(derive(pieces, _tile=tile_key), ["_tile"], _salts=f"ceil(count(1) / {shapes_per_task})")
@@ -55,7 +59,11 @@ def dissolve(
 def _cut_into_tiles(size: float, parts: pa.Array):
     """Halve polygons along tile borders until each piece, one part of loose oriented rings, lies in one tile."""
     everywhere = np.array([[-np.inf] * 2, [np.inf] * 2])
-    pending = [(row, oriented_rings(shape), everywhere) for row, shape in enumerate(FlatParts.from_arrow(parts).to_lists()) if shape]
+    pending = [
+        (row, oriented_rings(shape), everywhere)
+        for row, shape in enumerate(FlatParts.from_arrow(parts).to_lists())
+        if shape
+    ]
     done = []
     while pending:
         row, rings, limits = pending.pop()

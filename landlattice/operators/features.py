@@ -40,7 +40,10 @@ def sample_features(df: DataFrame, rows: int, key: str, seed: int = 0) -> DataFr
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column, with the table's ``row_count`` and the number of rows in which it is ``filled``."""
-    each = (f"struct({text(name)} AS column_name, count(1) AS row_count, count({quoted(name)}) AS filled)" for name in df.columns)
+    each = (
+        f"struct({text(name)} AS column_name, count(1) AS row_count, count({quoted(name)}) AS filled)"
+        for name in df.columns
+    )
     return df.selectExpr(f"array({', '.join(each)}) AS profile").selectExpr("inline(profile)")
 
 

@@ -23,7 +23,7 @@ LINKS_PER_TASK = 500_000
 
 def _task_count(links: Measured, links_per_task: int) -> int:
     """Enough tasks to respect the bound, and up to one per core while each still gets a fair load."""
-    to_use_cores = min(parallelism(links.df.sparkSession), 10 * links.rows // links_per_task)
+    to_use_cores = min(parallelism(links.df.sparkSession), 5 * links.rows // links_per_task)
     return max(math.ceil(links.rows / links_per_task), to_use_cores, 1)
 
 
@@ -85,7 +85,7 @@ def _settle(links: pa.Table, starts: pa.Table) -> pa.Table:
 
 
 def distances_to_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """One row per ``node`` with the least ``distance`` to an end of a link that ``is_source``; null if there is no path.
+    """One row per ``node`` with the least ``distance`` to an end of a link that ``is_source``, or null.
 
     Links have a ``cost`` and a sortable ``place`` that keeps nearby links together. The number of
     passes is about the number of shares that a shortest path crosses, and a pass revisits only the
@@ -107,16 +107,16 @@ def distances_to_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     shares = materialize(derive(ranged, share="spark_partition_id()"))
     ends = shares.selectExpr("share", "explode(array(a, b)) AS node").distinct()
     common = derive(ends, _shares="count(1) OVER (PARTITION BY node)").where("_shares > 1")
-    border, active = measure(common.selectExpr("share", "node", "double(NULL) AS distance")), shares
+    border = measure(common.selectExpr("share", "node", "double(NULL) AS distance", "true AS is_active"))
+    active = shares
     while True:
-        reached = settle(active, border.df.where("distance IS NOT NULL AND " + ("true" if active is shares else "is_active")))
+        reached = settle(active, border.df.where("is_active AND distance IS NOT NULL"))
         at_border = reached.join(border.for_join().select("node"), "node", "left_semi")
-        offers = border.df.join(summarise(at_border, ["node"], offer="min(distance)"), "node", "left")
-        is_closer = "coalesce(offer < distance, offer IS NOT NULL)"
-        updated = offers.selectExpr(
-            "share", "node", "least(distance, offer) AS distance", f"max({is_closer}) OVER (PARTITION BY share) AS is_active"
-        )
+        offers = border.df.join(summarise(at_border, ["node"], offer="min(distance)").hint("merge"), "node", "left")
+        is_active = "max(coalesce(offer < distance, offer IS NOT NULL)) OVER (PARTITION BY share) AS is_active"
+        updated = offers.selectExpr("share", "node", "least(distance, offer) AS distance", is_active)
         border = measure(updated, has_changed="max(is_active)")
         if not border.figures["has_changed"]:
-            return summarise(settle(shares, border.df.where("distance IS NOT NULL")), ["node"], distance="min(distance)")
+            break
         active = shares.join(border.for_join().where("is_active").select("share"), "share", "left_semi")
+    return summarise(settle(shares, border.df.where("distance IS NOT NULL")), ["node"], distance="min(distance)")

@@ -31,11 +31,15 @@ def probe_polygons(points: DataFrame, index: GridIndex, xy: tuple[str, str] = LO
 
     Besides its matches, a point may have a few rows with null polygon columns. It has at least one row.
     """
-    near = index.join_points(points, xy, how="left").selectExpr("*", "posexplode_outer(trapezoids) AS (_no, _trapezoid)")
+    near = index.join_points(points, xy, how="left").selectExpr(
+        "*", "posexplode_outer(trapezoids) AS (_no, _trapezoid)"
+    )
     is_inside = is_in_trapezoid(*xy, "_trapezoid")
     labels = (quoted(name) for name in index.cells.columns if name not in (*CELL_KEY, "trapezoids"))
     kept = derive(near.where(f"coalesce(_no, 0) = 0 OR {is_inside}"), _is_inside=is_inside)
-    return kept.selectExpr(*map(quoted, points.columns), *(f"IF(_is_inside, {name}, NULL) AS {name}" for name in labels))
+    return kept.selectExpr(
+        *map(quoted, points.columns), *(f"IF(_is_inside, {name}, NULL) AS {name}" for name in labels)
+    )
 
 
 def join_points_on_rings(

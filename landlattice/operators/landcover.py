@@ -27,7 +27,9 @@ _LEAST_GAIN = 0.005
 def label_pixels(pixels: DataFrame, centres: Centres, bands: Sequence[str], output: str) -> DataFrame:
     """Add the id of the nearest centre; of equally near ones, the lowest."""
     scores = {
-        class_id: " + ".join([double(np.dot(centre, centre)), *(f"{double(-2 * c)} * {band}" for c, band in zip(centre, bands))])
+        class_id: " + ".join(
+            [double(np.dot(centre, centre)), *(f"{double(-2 * c)} * {band}" for c, band in zip(centre, bands))]
+        )
         for class_id, centre in sorted(centres.items())
     }
     if len(scores) < 2:
@@ -62,12 +64,17 @@ def cluster_centres(pixels: DataFrame, bands: Sequence[str], clusters: int, seed
     if not len(points):
         return {}
     random = np.random.default_rng(seed)
-    error, start = min((_cluster_bins(points, weights, clusters, random) for _ in range(_STARTS)), key=lambda run: run[0])
+    error, start = min(
+        (_cluster_bins(points, weights, clusters, random) for _ in range(_STARTS)), key=lambda run: run[0]
+    )
     centres = dict(enumerate(sorted(start.tolist())))
     for _ in range(_MOST_PASSES):
         classes = class_means(label_pixels(pixels, centres, bands, "_nearest"), "_nearest", bands).collect()
         moved = {row.class_id: [row[band] for band in bands] for row in sorted(classes)}
-        gain = sum(row.pixels * np.square(np.subtract(moved[row.class_id], centres[row.class_id])).sum() for row in sorted(classes))
+        gain = sum(
+            row.pixels * np.square(np.subtract(moved[row.class_id], centres[row.class_id])).sum()
+            for row in sorted(classes)
+        )
         centres |= moved
         if gain <= _LEAST_GAIN * error:
             break

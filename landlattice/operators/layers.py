@@ -29,7 +29,9 @@ def geojson_features(df: DataFrame, style: dict | None = None, geom: str = "geom
 def overlay_layers(layers: dict[str, DataFrame]) -> DataFrame:
     """Stack layers of features. ``draw_order`` follows their order here, from 1 at the bottom."""
     ordered = enumerate(layers.items(), 1)
-    return stack(df.selectExpr(f"{text(name)} AS layer", f"{order} AS draw_order", "*") for order, (name, df) in ordered)
+    return stack(
+        df.selectExpr(f"{text(name)} AS layer", f"{order} AS draw_order", "*") for order, (name, df) in ordered
+    )
 
 
 def map_tile_requests(points: DataFrame, template: str, min_zoom: int = 0, max_zoom: int = 20) -> DataFrame:
@@ -51,10 +53,14 @@ def covering_tiles(boxes: DataFrame, zoom: int) -> DataFrame:
     """The distinct tiles that lon/lat boxes reach into."""
 
     def between(first: str, last: str) -> str:
-        return "explode(sequence({}, {}))".format(*(f"int(least(greatest({n}, 0), {2**zoom - 1}))" for n in (first, last)))
+        return "explode(sequence({}, {}))".format(
+            *(f"int(least(greatest({n}, 0), {2**zoom - 1}))" for n in (first, last))
+        )
 
     rows = boxes.selectExpr("*", f"{between(webmap.tile_y('north', zoom), webmap.tile_y('south', zoom))} AS tile_y")
-    return rows.selectExpr(f"{between(webmap.tile_x('west', zoom), webmap.tile_x('east', zoom))} AS tile_x", "tile_y").distinct()
+    return rows.selectExpr(
+        f"{between(webmap.tile_x('west', zoom), webmap.tile_x('east', zoom))} AS tile_x", "tile_y"
+    ).distinct()
 
 
 def map_image_requests(tiles: DataFrame, zoom: int, service: str, layers: Sequence[str]) -> DataFrame:

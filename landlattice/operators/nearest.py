@@ -49,7 +49,9 @@ class Search(NamedTuple):
 
 def nearest_line(points: DataFrame, lines: DataFrame, search: Search, geom: str = "geom") -> DataFrame:
     """Each distinct ``x, y`` point row with its nearest line or polygon ring and ``distance_m``."""
-    return _nearest(points, explode_edges(lines, geom).drop("line_no", "edge_no"), search._replace(count=1)).drop("nearness")
+    return _nearest(
+        points, explode_edges(lines, geom).drop("line_no", "edge_no"), search._replace(count=1)
+    ).drop("nearness")
 
 
 def nearest_points(points: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
@@ -77,7 +79,9 @@ def _nearest(points: DataFrame, targets: DataFrame, search: Search) -> DataFrame
 
     shards = plan.for_join().where("is_first").select(*_BLOCK, "point_shards", "target_shards")
     edge_box = ["least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)"]
-    offered = pieces.join(plan.for_join(), ["cell_x", "cell_y"]).where(f"sqrt({box_gap_squared(BOX, edge_box)}) <= reach")
+    offered = pieces.join(plan.for_join(), ["cell_x", "cell_y"]).where(
+        f"sqrt({box_gap_squared(BOX, edge_box)}) <= reach"
+    )
 
     point_names, label_names = points.columns, [name for name in targets.columns if name not in _ENDS]
     fields = points.schema.fields + [targets.schema[name] for name in label_names]
@@ -89,7 +93,9 @@ def _nearest(points: DataFrame, targets: DataFrame, search: Search) -> DataFrame
         alone = np.flatnonzero(np.bincount(point, minlength=len(asked)) == 0)
         missing = np.arange(len(point) + len(alone)) >= len(point)
         target, distance, nearness = (pa.array(np.pad(values, (0, len(alone))), mask=missing) for values in answers)
-        own, labels = asked.select(point_names).take(np.append(point, alone)), candidates.select(label_names).take(target)
+        own, labels = asked.select(point_names).take(
+            np.append(point, alone)
+        ), candidates.select(label_names).take(target)
         return pa.table([*own.columns, *labels.columns, distance, nearness.cast(pa.int32())], names=schema.names)
 
     both = tasks(placed.join(shards, _BLOCK), "point", "target", point_names).cogroup(
@@ -160,7 +166,9 @@ def _merge_shards(found: DataFrame, point_names: list[str], search: Search) -> D
     """Choose among the few candidates that each shard of targets proposed for a point."""
     point = f"PARTITION BY {', '.join(map(quoted, point_names))}"
     levelled = derive(found, _order=f"greatest(distance_m, min(distance_m) OVER ({point}) + {double(search.tie)})")
-    ranked = derive(levelled, nearness=f"row_number() OVER ({point} ORDER BY distance_m IS NULL, _order, {quoted(search.key)})")
+    ranked = derive(
+        levelled, nearness=f"row_number() OVER ({point} ORDER BY distance_m IS NULL, _order, {quoted(search.key)})"
+    )
     least = derive(ranked, distance_m=f"IF(nearness = 1, min(distance_m) OVER ({point}), distance_m)")
     return least.where(f"nearness <= IF(distance_m IS NULL, 1, {search.count})").drop("_order")
 
@@ -172,7 +180,9 @@ def _match_shard(asked: pa.Table, candidates: pa.Table, search: Search, is_final
 
     # Of many targets with the same shape, only the first few can win.
     order = np.lexsort((keys, *ends))
-    point, target, distance = _shortlist(xy, ends, order[rank_in_runs(run_starts(*ends[:, order])) < search.count], search)
+    point, target, distance = _shortlist(
+        xy, ends, order[rank_in_runs(run_starts(*ends[:, order])) < search.count], search
+    )
 
     least = np.full(xy.shape[1], np.inf)
     np.minimum.at(least, point, distance)
@@ -215,7 +225,9 @@ def _shortlist(xy: np.ndarray, ends: np.ndarray, target: np.ndarray, search: Sea
 
     starts, counts = positions[:1], np.array([len(target)])
     for shift in range(30, -4, -2):
-        is_last = shift < 0 or counts @ np.diff(np.searchsorted(positions, starts), append=len(positions)) <= _FEW_TARGETS * len(positions)
+        is_last = shift < 0 or counts @ np.diff(
+            np.searchsorted(positions, starts), append=len(positions)
+        ) <= _FEW_TARGETS * len(positions)
         children = positions if is_last else np.flatnonzero(run_starts(codes >> shift))
         parent, starts = np.searchsorted(starts, children, side="right") - 1, children
         group, inherited = expand_ranges(offsets_of(counts)[parent], counts[parent])
@@ -228,7 +240,9 @@ def _shortlist(xy: np.ndarray, ends: np.ndarray, target: np.ndarray, search: Sea
             is_beyond, following = distance > needed[group], np.full(len(starts), np.inf)
             np.minimum.at(following, group, np.where(is_beyond, distance, np.inf))
             needed = np.where(np.bincount(group[~is_beyond], minlength=len(starts)) < search.count, following, needed)
-        kept = np.flatnonzero(distance <= (np.minimum(needed + search.tie + radius, search.max_distance) + radius)[group])
+        kept = np.flatnonzero(
+            distance <= (np.minimum(needed + search.tie + radius, search.max_distance) + radius)[group]
+        )
         target, distance, counts = target[kept], distance[kept], np.bincount(group[kept], minlength=len(starts))
         if is_last:
             break

@@ -26,7 +26,9 @@ def connected_patches(tiles: DataFrame, members: str) -> DataFrame:
     count. Each tile is labelled by itself, and only pieces on a tile's border enter the graph that
     joins them up.
     """
-    pieces = expand_batches(tiles.select(*TILE_POSITION, "width", members), [members, "width"], _tile_pieces, _PIECE_SCHEMA)
+    pieces = expand_batches(
+        tiles.select(*TILE_POSITION, "width", members), [members, "width"], _tile_pieces, _PIECE_SCHEMA
+    )
     pieces = materialize(derive(pieces, piece="monotonically_increasing_id()"))
 
     def borders(step: int, sides: tuple[str, str], name: str) -> DataFrame:
@@ -37,7 +39,9 @@ def connected_patches(tiles: DataFrame, members: str) -> DataFrame:
                 struct(1 AS axis, tile_row AS row, tile_col + {step} AS col, {sides[1]} AS {name}_bits)))""",
         ).where(f"{name}_bits != 0")
 
-    facing = borders(1, ("south", "east"), "a").join(borders(0, ("north", "west"), "b").hint("merge"), ["scene_id", "axis", "row", "col"])
+    facing = borders(1, ("south", "east"), "a").join(
+        borders(0, ("north", "west"), "b").hint("merge"), ["scene_id", "axis", "row", "col"]
+    )
     labels = connected_components(facing.where("a_bits & b_bits != 0"))
     labelled = pieces.join(labels.for_join(), F.expr("piece = node"), "left")
     top, left = f"{TILE_SIZE} * tile_row", f"{TILE_SIZE} * tile_col"
@@ -67,7 +71,9 @@ def _tile_pieces(members: pa.Array, widths: pa.Array):
     wanted = np.concatenate([place + 1, place + stride])
     found = np.minimum(np.searchsorted(place, wanted), len(place) - 1)
     links = np.flatnonzero(place[found] == wanted)
-    first, piece, sizes = np.unique(lowest_linked(len(place), links % len(place), found[links]), return_inverse=True, return_counts=True)
+    first, piece, sizes = np.unique(
+        lowest_linked(len(place), links % len(place), found[links]), return_inverse=True, return_counts=True
+    )
 
     def combine(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         result = values[first]

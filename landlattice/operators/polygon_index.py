@@ -51,7 +51,9 @@ def _index_rows(finest: float, most_across: float, parts: pa.Array):
     starts = polygons.ring_offsets[:-1]
     across = (np.maximum.reduceat(polygons.xy, starts) - np.minimum.reduceat(polygons.xy, starts)).max(axis=1) / finest
     owner, coarsening = polygons.row_of(starts), np.ones(len(parts))
-    np.maximum.at(coarsening, owner, SIZE_FACTOR ** np.ceil(np.emath.logn(SIZE_FACTOR, np.maximum(across / most_across, 1))))
+    np.maximum.at(
+        coarsening, owner, SIZE_FACTOR ** np.ceil(np.emath.logn(SIZE_FACTOR, np.maximum(across / most_across, 1)))
+    )
     work = np.bincount(owner, np.diff(polygons.ring_offsets) + (across / coarsening[owner]) ** 2, len(parts))
 
     for rows in slices_of(work):
@@ -59,7 +61,9 @@ def _index_rows(finest: float, most_across: float, parts: pa.Array):
         (row, cell_x, cell_y), walls = _walls(FlatParts.from_arrow(parts[rows]), sizes)
         cell, fields = _trapezoids(walls, cell_x, cell_y, sizes[row])
         lists = offsets_of(np.bincount(cell, minlength=len(row)))
-        yield rows.start + row, sizes[row], cell_x, cell_y, pa.ListArray.from_arrays(lists, pa.StructArray.from_arrays(fields, TRAPEZOID))
+        yield rows.start + row, sizes[row], cell_x, cell_y, pa.ListArray.from_arrays(
+            lists, pa.StructArray.from_arrays(fields, TRAPEZOID)
+        )
 
 
 def _x_at(edges: np.ndarray, y: np.ndarray, if_level: float = 0.0) -> np.ndarray:

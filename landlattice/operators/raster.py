@@ -9,6 +9,7 @@ arrays instead of single pixels.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -48,7 +49,8 @@ def join_bands(tiles: DataFrame, bands: Sequence[str], optional: Sequence[str] =
     One shuffle both aligns the bands and removes repeated tiles. Tiles on different grids never combine.
     """
     arrays = {
-        band: f"any_value(IF(band = {text(BAND_CODES.get(band, band))}, pixels, NULL), true)" for band in (*bands, *optional)
+        band: f"any_value(IF(band = {text(BAND_CODES.get(band, band))}, pixels, NULL), true)"
+        for band in (*bands, *optional)
     }
     shared = {name: f"min({name})" for name in ("sensed_at", "dx", "dy")}
     aligned = summarise(select_bands(tiles, arrays), TILE_POSITION + TILE_FRAME, **shared, **arrays)
@@ -58,7 +60,9 @@ def join_bands(tiles: DataFrame, bands: Sequence[str], optional: Sequence[str] =
 def pixel_at(tiles: DataFrame, arrays: Sequence[str], row: str, col: str) -> DataFrame:
     """Replace each array by its value at one row and column of the tile, and add ``pixel_row`` and ``pixel_col``."""
     values = {name: f"get({quoted(name)}, {row} * width + {col})" for name in arrays}
-    return derive(tiles, pixel_row=f"{TILE_SIZE} * tile_row + {row}", pixel_col=f"{TILE_SIZE} * tile_col + {col}", **values)
+    return derive(
+        tiles, pixel_row=f"{TILE_SIZE} * tile_row + {row}", pixel_col=f"{TILE_SIZE} * tile_col + {col}", **values
+    )
 
 
 def raster_to_pixels(tiles: DataFrame, arrays: Sequence[str]) -> DataFrame:
@@ -124,21 +128,28 @@ def overviews(tiles: DataFrame, factors: Sequence[int]) -> DataFrame:
     """
     side = next(size for size in (4, 2, 1) if all(factor % size == 0 for factor in factors))
     rows = tiles.selectExpr("*", f"explode(sequence(0, height - 1, {side})) AS _row")
-    corners = derive(rows.selectExpr("*", f"explode(sequence(0, width - 1, {side})) AS _col"), _at="_row * width + _col")
+    corners = derive(
+        rows.selectExpr("*", f"explode(sequence(0, width - 1, {side})) AS _col"), _at="_row * width + _col"
+    )
     values = {
-        f"_value_{down}_{right}": f"coalesce(get(pixels, IF(width - _col > {right}, _at + {down} * width + {right}, -1)), 0)"
-        for down in range(side)
-        for right in range(side)
+        f"_value_{down}_{right}": f"coalesce(get(pixels, _at + {down} * width + {right}), 0)"
+        for down, right in product(range(side), repeat=2)
     }
-    small = derive_once(
-        derive(corners, **values),
-        total=" + ".join(f"double({name})" for name in values),
-        filled=f"bigint({' + '.join(f'sign({name})' for name in values)})",
-    ).where("filled > 0")
+
+    def add_up(term: str) -> str:
+        columns = (" + ".join(f"{term}(_value_{down}_{right})" for down in range(side)) for right in range(side))
+        return " + ".join(f"IF(_col + {right} < width, {column}, 0D)" for right, column in enumerate(columns))
+
+    small = derive_once(derive(corners, **values), total=add_up("double"), filled=f"bigint({add_up('sign')})")
 
     def blocks(wanted: list[int]) -> DataFrame:
-        levels = small.selectExpr("*", f"explode(CAST(array({', '.join(map(str, wanted))}) AS ARRAY<INT>)) AS factor")
-        return derive(levels, **{f"block_{axis}": f"int(({TILE_SIZE} * tile_{axis} + _{axis}) DIV factor)" for axis in ("row", "col")})
+        levels = small.where("filled > 0").selectExpr(
+            "*", f"explode(CAST(array({', '.join(map(str, wanted))}) AS ARRAY<INT>)) AS factor"
+        )
+        return derive(
+            levels,
+            **{f"block_{axis}": f"int(({TILE_SIZE} * tile_{axis} + _{axis}) DIV factor)" for axis in ("row", "col")},
+        )
 
     block = ["scene_id", "band", "factor", "block_row", "block_col"]
     finest = blocks([side] * (side in factors)).selectExpr(*block, "filled AS pixels", "total / filled AS mean_value")
@@ -156,9 +167,21 @@ def band_percentiles(tiles: DataFrame, quantiles: dict[str, float], rank_error:
     ordered = derive_once(tiles.select("scene_id", "band", "pixels"), pixels="sort_array(array_remove(pixels, 0))")
     sized = derive(ordered, run=f"greatest(int(size(pixels) * {double(2 * rank_error)}), 1)").where("size(pixels) > 0")
     runs = sized.selectExpr("*", "explode(sequence(0, size(pixels) - 1, run)) AS start")
-    weighted = derive(derive(runs, weight="least(run, size(pixels) - start)"), value="pixels[start + shiftright(weight, 1)]")
+    weighted = derive(
+        derive(runs, weight="least(run, size(pixels) - start)"), value="pixels[start + shiftright(weight, 1)]"
+    )
     band = ["scene_id", "band"]
-    histogram = summarise(weighted, [*band, "value"], weight="sum(weight)", least="min(pixels[0])", most="max(element_at(pixels, -1))")
-    share = "sum(weight) OVER (PARTITION BY scene_id, band ORDER BY value) / sum(weight) OVER (PARTITION BY scene_id, band)"
+    histogram = summarise(
+        weighted, [*band, "value"], weight="sum(weight)", least="min(pixels[0])", most="max(element_at(pixels, -1))"
+    )
+    own_band = "PARTITION BY scene_id, band"
+    share = f"sum(weight) OVER ({own_band} ORDER BY value) / sum(weight) OVER ({own_band})"
     estimates = {name: f"min(IF(share >= {double(quantile)}, value, NULL))" for name, quantile in quantiles.items()}
-    return summarise(derive(histogram, share=share), band, pixels="sum(weight)", min_value="min(least)", max_value="max(most)", **estimates)
+    return summarise(
+        derive(histogram, share=share),
+        band,
+        pixels="sum(weight)",
+        min_value="min(least)",
+        max_value="max(most)",
+        **estimates,
+    )

@@ -56,7 +56,9 @@ def newest_with_counts(places: DataFrame, scenes: DataFrame) -> DataFrame:
     age = "timestampdiff(MICROSECOND, sensed_at, TIMESTAMP_NTZ '1970-01-01')"
     newest = f"min(struct({age} AS age, scene_id, sensed_at, cloud_cover))"
     footprints = summarise(scenes, list(BOX), candidates="count(1)", newest=newest)
-    picked = summarise(scenes_over_places(places, footprints), ["place_id"], candidates="sum(candidates)", newest="min(newest)")
+    picked = summarise(
+        scenes_over_places(places, footprints), ["place_id"], candidates="sum(candidates)", newest="min(newest)"
+    )
     return picked.select("place_id", "candidates", "newest.scene_id", "newest.sensed_at", "newest.cloud_cover")
 
 

@@ -47,7 +47,9 @@ def warp_to_map_tiles(tiles: DataFrame, srid: int, zoom: int) -> DataFrame:
 
     def explode_pixels(rows: DataFrame, axis: str) -> DataFrame:
         first, last = (f"int({end}_{axis} - {TILE_PIXELS}L * tile_{axis})" for end in ("first", "last"))
-        return rows.selectExpr("*", f"explode(sequence(greatest({first}, 0), least({last}, {TILE_PIXELS - 1}))) AS p{axis}")
+        return rows.selectExpr(
+            "*", f"explode(sequence(greatest({first}, 0), least({last}, {TILE_PIXELS - 1}))) AS p{axis}"
+        )
 
     pixels = explode_pixels(derive_once(explode_pixels(fan_out(reach, *map_tile), "y"), of_row=of_row), "x")
     placed = derive_once(pixels, col=f"floor(({x} - x0) / dx)", row=f"floor(({y} - y0) / dy)")

@@ -17,7 +17,7 @@ _RASTERIZED_CELLS_ACROSS = 16
 
 
 def _explode_centres_inside(frames: DataFrame) -> DataFrame:
-    """For rows that are both a north-up frame and a polygon's index row, the ``_row`` and ``_col`` of each centre inside.
+    """For tile frames joined with a polygon's index row, the ``_row`` and ``_col`` of each pixel centre inside.
 
     Each trapezoid gives a range of rows, and each of those a run of columns. No single pixel is tested.
     """
@@ -37,7 +37,7 @@ def _explode_centres_inside(frames: DataFrame) -> DataFrame:
     runs = derive(
         derive(rows, _y="y0 + (_row + 0.5D) * dy").where("_y >= _t.low AND _y < _t.high"),
         _first=f"greatest(floor({column_at(x_at('_y', '_t.west_'))}) + 1, ceil({column_at('cell_x * cell_size')}), 0)",
-        _stop=f"least(ceil({column_at(x_at('_y', '_t.east_'))}), ceil({column_at('(cell_x + 1D) * cell_size')}), width)",
+        _stop=f"ceil(least({column_at(x_at('_y', '_t.east_'))}, {column_at('(cell_x + 1D) * cell_size')}, width))",
     )
     centres = runs.where("_first < _stop").selectExpr("*", "explode(sequence(int(_first), int(_stop) - 1)) AS _col")
     return centres.drop("trapezoids", "_t", "_y", "_first", "_last", "_stop")

@@ -71,7 +71,9 @@ class Deliveries:
         """A layer's records: where each came from, its attributes, and WKT in ``geometry``."""
         if layer == "addresses":
             return derive(self.address_lines.records, geometry=point_wkt(*XY)).drop(*XY)
-        return geometry_to_wkt(self.shapefiles.read(layer, STATE_GRID), "geometry").drop("geom", *BRONZE_TABLES[layer][1])
+        return geometry_to_wkt(self.shapefiles.read(layer, STATE_GRID), "geometry").drop(
+            "geom", *BRONZE_TABLES[layer][1]
+        )
 
     def store(self, *layers: str) -> dict[str, DataFrame]:
         """Replace the raw tables of some layers, and ``delivery_problems`` with all that could not be read so far."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import concurrently, derive, materialize, measure, summarise
+from landlattice.execution import concurrently, derive, materialize, summarise
 from landlattice.operators.features import first_per_group, stack
 from landlattice.operators.grid import GridIndex
 from landlattice.operators.joins import join_points_in_polygons
@@ -13,6 +13,7 @@ from landlattice.sources.datasets import read_dataset, spread
 from landlattice.sources.keyed_table import KeyedTable
 from landlattice.sources.tables import Namespace
 
+_LATEST_EDIT_FIRST = "edited_at DESC NULLS LAST, edit_id DESC"
 _ADDRESS = ("pfi", "edit_id", "property_pfi", "ezi_address", "locality_name", "postcode", "lon", "lat")
 _ADDRESS_SCHEMA = (
     "pfi bigint, edit_id bigint, property_pfi bigint, ezi_address string, locality_name string, postcode string, "
@@ -26,14 +27,14 @@ def _latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deciding_edits(edits: DataFrame) -> DataFrame:
     """For each address, the edit that was made last."""
-    return first_per_group(edits, ["pfi"], "edited_at DESC, edit_id DESC")
+    return first_per_group(edits, ["pfi"], _LATEST_EDIT_FIRST)
 
 
 class AddressRegister:
     """The stored table ``current_address``. A deleted address leaves a marker, so that no older edit revives it."""
 
     def __init__(self, tables: Namespace):
-        self.table = KeyedTable(tables, "current_address", ["pfi"], _ADDRESS_SCHEMA)
+        self.table = KeyedTable(tables, "current_address", ["pfi"], _ADDRESS_SCHEMA, precedence=[_LATEST_EDIT_FIRST])
 
     def start_from(self, addresses: DataFrame) -> None:
         """Store one raw address row per ``pfi``, unless the register has been started before."""
@@ -41,25 +42,30 @@ class AddressRegister:
         self.table.upsert(unedited.selectExpr(*_ADDRESS, "edited_at", "false AS is_deleted"), version=0)
 
     def merge(self, edits: DataFrame) -> None:
-        """Apply the edits that are newer than what is stored. Any batches, in any order, give the same table."""
-        deciding = measure(deciding_edits(edits))
-        stored = self.table.read(matching=deciding.for_join()).selectExpr("pfi", "struct(edited_at, edit_id) AS applied")
-        newer = deciding.df.join(stored, "pfi", "left").where("applied.edit_id IS NULL OR struct(edited_at, edit_id) > applied")
-        self.table.upsert(with_position(newer).selectExpr(*_ADDRESS, "edited_at", "edit_kind = 'delete' AS is_deleted"))
+        """Store a batch of edits. The latest edit always decides, so any batches in any order give the same table."""
+        deciding = with_position(deciding_edits(edits))
+        self.table.upsert(deciding.selectExpr(*_ADDRESS, "edited_at", "edit_kind = 'delete' AS is_deleted"))
 
     def read(self) -> DataFrame:
         return self.table.read().where("NOT is_deleted").select(*_ADDRESS)
 
 
-def merge_address_edits(spark: SparkSession, data_dir: str, batches: int = 3, namespace: str | None = None) -> DataFrame:
+def merge_address_edits(
+    spark: SparkSession, data_dir: str, batches: int = 3, namespace: str | None = None
+) -> DataFrame:
     """Store the latest version of each address, merge the edits in order of arrival, and return the result.
 
     With the ``namespace`` of an earlier run, the edits are merged into that run's table.
     """
     register = AddressRegister(Namespace.named_or_new(spark, namespace))
-    edits = derive(read_dataset(spark, data_dir, "address_edits"), arrival="timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+    edits = derive(
+        read_dataset(spark, data_dir, "address_edits"),
+        arrival="timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)",
+    )
     _, (first, last) = concurrently(
-        spark, lambda: register.start_from(_latest_versions(spark, data_dir)), edits.selectExpr("min(arrival)", "max(arrival)").first
+        spark,
+        lambda: register.start_from(_latest_versions(spark, data_dir)),
+        edits.selectExpr("min(arrival)", "max(arrival)").first,
     )
     for batch in range(0 if first is None else batches):
         register.merge(edits.where(f"(arrival - {first}L) * {batches} DIV {last - first + 1} = {batch}"))
@@ -70,10 +76,14 @@ class FloodExposure:
     """The stored table ``flood_exposure``: for each address that is or was flooded, the floods that hold it."""
 
     def __init__(self, tables: Namespace, floods: GridIndex):
-        self.table, self._floods = KeyedTable(tables, "flood_exposure", ["pfi"], "pfi bigint, floods array<bigint>"), floods
+        self.table, self._floods = KeyedTable(
+            tables, "flood_exposure", ["pfi"], "pfi bigint, floods array<bigint>"
+        ), floods
 
     def _exposure(self, addresses: DataFrame) -> DataFrame:
-        return join_points_in_polygons(with_position(addresses.select("pfi", "geometry")), self._floods).select("pfi", "feature_id")
+        return join_points_in_polygons(
+            with_position(addresses.select("pfi", "geometry")), self._floods
+        ).select("pfi", "feature_id")
 
     def start_from(self, addresses: DataFrame) -> None:
         """Test one raw address row per ``pfi``, unless the table has been started before."""
@@ -91,7 +101,7 @@ class FloodExposure:
 
 
 def refresh_flood_exposure(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
-    """Store which addresses are flooded, apply the edits, and tell which 'entered', 'left' or 'stayed' in each flood."""
+    """Store the flooded addresses, apply the edits, and tell which 'entered', 'left' or 'stayed' in each flood."""
     exposure = FloodExposure(Namespace.named_or_new(spark, namespace), flood_index(spark, data_dir))
     exposure.start_from(_latest_versions(spark, data_dir))
     before = exposure.pairs()

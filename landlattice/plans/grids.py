@@ -47,14 +47,20 @@ def raster_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprints_of(list_files(spark, _raster_folder(spark, data_dir))).drop("problem")
 
 
-def read_geotiff_folder(spark: SparkSession, folder: str, tile_size: int = TILE_SIZE, namespace: str = DEFAULT_NAMESPACE):
+def read_geotiff_folder(
+    spark: SparkSession, folder: str, tile_size: int = TILE_SIZE, namespace: str = DEFAULT_NAMESPACE
+):
     """Decode a folder of GeoTIFF files into tiles, and list the others in ``unreadable_rasters``."""
-    tiles, unreadable = (df.withColumnRenamed("name", "file_path") for df in ingest_rasters(list_files(spark, folder), tile_size))
+    tiles, unreadable = (
+        df.withColumnRenamed("name", "file_path") for df in ingest_rasters(list_files(spark, folder), tile_size)
+    )
     Namespace(spark, namespace).overwrite_table("unreadable_rasters", unreadable)
     return tiles.drop("file_width", "file_height")
 
 
-def read_geotiff_tiles(spark: SparkSession, data_dir: str, tile_size: int = TILE_SIZE, namespace: str = DEFAULT_NAMESPACE):
+def read_geotiff_tiles(
+    spark: SparkSession, data_dir: str, tile_size: int = TILE_SIZE, namespace: str = DEFAULT_NAMESPACE
+):
     """``read_geotiff_folder`` for the files of ``raster_files``."""
     return read_geotiff_folder(spark, _raster_folder(spark, data_dir), tile_size, namespace)
 
@@ -68,7 +74,9 @@ def zonal_grid_stats(spark: SparkSession, data_dir: str, namespace: str = DEFAUL
     elsewhere = derive(elsewhere, problem=f"'not in EPSG:{STATE_GRID}'").select(*unreadable.columns)
     Namespace(spark, namespace).overwrite_table("rasters_left_out", unreadable.union(elsewhere))
 
-    cells = pixels_in_polygons(tiles.where(f"srid = {STATE_GRID}").withColumnRenamed("cells", "value"), zones, ["value"])
+    cells = pixels_in_polygons(
+        tiles.where(f"srid = {STATE_GRID}").withColumnRenamed("cells", "value"), zones, ["value"]
+    )
     return summarise(
         cells.where("value IS NOT NULL"),
         ["ufi", "locality", "theme"],
@@ -103,9 +111,13 @@ def combine_grid_layers(
     )
 
     arrays = {theme: f"any_value(IF(theme = {text(theme)}, cells, NULL), true)" for theme in weights}
-    aligned = summarise(tiles, ["sheet", "tile_row", "tile_col", "width", "height", *grid], **arrays).dropna(subset=list(weights))
+    aligned = summarise(
+        tiles, ["sheet", "tile_row", "tile_col", "width", "height", *grid], **arrays
+    ).dropna(subset=list(weights))
     scales = {theme: f"({quoted(theme)} - {double(low)}) / {double(high - low)}" for theme, low, high in ranges}
-    scaled = derive(raster_to_pixels(aligned, list(weights)), **{theme: scales.get(theme, "double(NULL)") for theme in weights})
+    scaled = derive(
+        raster_to_pixels(aligned, list(weights)), **{theme: scales.get(theme, "double(NULL)") for theme in weights}
+    )
     total = " + ".join(f"{double(weight)} * {quoted(theme)}" for theme, weight in weights.items())
     score = f"({total}) / {double(sum(weights.values()))} AS score"
     return scaled.selectExpr("sheet", "pixel_row AS cell_row", "pixel_col AS cell_col", *map(quoted, weights), score)

@@ -60,7 +60,9 @@ def true_colour_composite(spark: SparkSession, data_dir: str, view: str = "true_
 def ndvi_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vegetation index of every pixel, unmasked."""
     bands = ("red", "nir")
-    return raster.with_ndvi(raster.raster_to_pixels(_aligned(spark, data_dir, bands), bands)).select(*PIXEL, *XY, "ndvi")
+    return raster.with_ndvi(
+        raster.raster_to_pixels(_aligned(spark, data_dir, bands), bands)
+    ).select(*PIXEL, *XY, "ndvi")
 
 
 def mask_cloud_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +78,12 @@ def export_band_geotiffs(
     """Save the colour bands as GeoTIFF files, list them in ``geotiff_manifest``, and summarise them as read back."""
     tables = Namespace(spark, namespace)
     tiles = raster.select_bands(_whole_tiles(spark, data_dir), COLOUR_BANDS)
-    manifest = tables.overwrite_table("geotiff_manifest", export_rasters(tiles, output_dir or tables.folder("geotiffs"), STATE_GRID))
-    written = raster.raster_to_pixels(decode_tiles(manifest.select("scene_id", "band", "name", "path", "length")), ["cells"])
+    manifest = tables.overwrite_table(
+        "geotiff_manifest", export_rasters(tiles, output_dir or tables.folder("geotiffs"), STATE_GRID)
+    )
+    written = raster.raster_to_pixels(
+        decode_tiles(manifest.select("scene_id", "band", "name", "path", "length")), ["cells"]
+    )
     return summarise(
         written,
         ["scene_id", "band"],
@@ -151,7 +157,9 @@ def band_overviews(spark: SparkSession, data_dir: str, factors: Sequence[int] =
 
 def approx_band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low, middle and high values of each scene's bands, for a contrast stretch that outliers do not spoil."""
-    return raster.band_percentiles(_spectral_tiles(spark, data_dir), {"p02": 0.02, "p50": 0.5, "p98": 0.98}, rank_error=0.0049)
+    return raster.band_percentiles(
+        _spectral_tiles(spark, data_dir), {"p02": 0.02, "p50": 0.5, "p98": 0.98}, rank_error=0.0049
+    )
 
 
 def warp_scenes_to_map_tiles(spark: SparkSession, data_dir: str, band: str = "red", zoom: int = 14) -> DataFrame:
@@ -172,10 +180,12 @@ def _spectral_pixels(tiles: DataFrame) -> DataFrame:
 
 
 def land_cover_clusters(spark: SparkSession, data_dir: str, clusters: int = 5, namespace: str = DEFAULT_NAMESPACE):
-    """Group the clear pixels into kinds of land cover without labels, and store the centres in ``land_cover_centres``."""
+    """Group the clear pixels into kinds of land cover without labels. The centres go to ``land_cover_centres``."""
     pixels = _spectral_pixels(materialize(_aligned(spark, data_dir, _ALL_BANDS)))
     centres = landcover.cluster_centres(pixels, SPECTRAL_BANDS, clusters)
-    Namespace(spark, namespace).overwrite_table("land_cover_centres", landcover.model_table(spark, centres, SPECTRAL_BANDS))
+    Namespace(spark, namespace).overwrite_table(
+        "land_cover_centres", landcover.model_table(spark, centres, SPECTRAL_BANDS)
+    )
     return landcover.label_pixels(pixels, centres, SPECTRAL_BANDS, "cluster_id").select(*PIXEL, "cluster_id")
 
 
@@ -186,8 +196,12 @@ def classify_land_cover(spark: SparkSession, data_dir: str, namespace: str = DEF
     ``land_cover_confusion``.
     """
     tables, is_held_out = Namespace(spark, namespace), "(tile_row + tile_col) % 3 = 1"
-    training, held_out = (_aligned(spark, data_dir, _ALL_BANDS).where(side) for side in (f"NOT {is_held_out}", is_held_out))
-    model = tables.overwrite_table("land_cover_model", landcover.class_means(_spectral_pixels(training), "scl", SPECTRAL_BANDS))
+    training, held_out = (
+        _aligned(spark, data_dir, _ALL_BANDS).where(side) for side in (f"NOT {is_held_out}", is_held_out)
+    )
+    model = tables.overwrite_table(
+        "land_cover_model", landcover.class_means(_spectral_pixels(training), "scl", SPECTRAL_BANDS)
+    )
 
     # With nothing to learn from, every pixel gets the first class.
     centres = landcover.read_centres(model, SPECTRAL_BANDS) or {CLEAR_CLASSES[0]: ()}

@@ -153,7 +153,9 @@ def cities_and_footprints_map(spark: SparkSession, data_dir: str, namespace: str
     )
     unknown_system = f"IF(srid IN {KNOWN_SRIDS}, NULL, 'the coordinate system is absent or unknown')"
     footprints = derive(stored["raster_footprints"], problem=f"coalesce(problem, {unknown_system})")
-    tables.overwrite_table("undrawn_rasters", footprints.where("problem IS NOT NULL").select("file_path", "srid", "problem"))
+    tables.overwrite_table(
+        "undrawn_rasters", footprints.where("problem IS NOT NULL").select("file_path", "srid", "problem")
+    )
 
     frames = reproject(bounds_to_polygons(footprints.where("problem IS NULL"), G.PLANE_BOX, "srid"), LON_LAT)
     cities = with_shape(stored["cities"], "cities").where("geom IS NOT NULL")
@@ -166,7 +168,9 @@ def cities_and_footprints_map(spark: SparkSession, data_dir: str, namespace: str
 
 def occupied_cell_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label, outline and number of points of every fine hexagonal cell that holds road infrastructure."""
-    cells = summarise(index_points(infra_points(spark, data_dir), FINE_RESOLUTION), ["h3"], points="count(DISTINCT ufi)")
+    cells = summarise(
+        index_points(infra_points(spark, data_dir), FINE_RESOLUTION), ["h3"], points="count(DISTINCT ufi)"
+    )
     outlined = geometry_to_wkt(cell_polygons(label_cells(cells)), "outline")
     return derive(outlined, **G.bounds("geom")).select("label", "points", "outline", *G.BOX)
 
@@ -180,7 +184,11 @@ def base_map_tile_requests(
 
 
 def overlay_image_requests(
-    spark: SparkSession, data_dir: str, zoom: int = 13, service: str = IMAGE_SERVICE, layers: Sequence[str] = IMAGE_LAYERS
+    spark: SparkSession,
+    data_dir: str,
+    zoom: int = 13,
+    service: str = IMAGE_SERVICE,
+    layers: Sequence[str] = IMAGE_LAYERS,
 ) -> DataFrame:
     """The base-map and overlay images that cover the bounds of every flood. Nothing is fetched."""
     boxes = derive_once(usable_shapes(spark, data_dir, "flood_extents"), **G.bounds("geom"))

@@ -29,7 +29,9 @@ def preview_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with the lowest ids in each large layer, with their first vertex in lon/lat."""
 
     def first_rows(layer: str, label: str, rows: int) -> DataFrame:
-        first = preview(read_dataset(spark, data_dir, layer).selectExpr("ufi", f"{label} AS label", "geometry"), rows, ["ufi"])
+        first = preview(
+            read_dataset(spark, data_dir, layer).selectExpr("ufi", f"{label} AS label", "geometry"), rows, ["ufi"]
+        )
         return point_coordinates(with_shape(first, layer, STATE_GRID), names=XY).drop("geom")
 
     return _in_lon_lat(stack_named({layer: first_rows(layer, *settings) for layer, settings in _PREVIEWS.items()}))

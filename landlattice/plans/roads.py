@@ -16,7 +16,13 @@ from landlattice.operators.geometry import explode_vertices
 from landlattice.operators.graph import connected_components, distances_to_sources
 from landlattice.operators.grid import METRE_CELL
 from landlattice.operators.hexgrid import index_points
-from landlattice.operators.joins import join_points_along_lines, join_points_in_chips, join_points_in_polygons, join_points_on_rings, probe_polygons
+from landlattice.operators.joins import (
+    join_points_along_lines,
+    join_points_in_chips,
+    join_points_in_polygons,
+    join_points_on_rings,
+    probe_polygons,
+)
 from landlattice.operators.nearest import Search, nearest_line
 from landlattice.operators.overlay import stretches_inside
 from landlattice.operators.proximity import join_points_near_lines
@@ -52,14 +58,16 @@ def infra_in_named_localities(
     """
     localities = named_localities(spark, data_dir, pattern)
     pairs = join_points_in_polygons(infra_points(spark, data_dir), index_of(localities))
-    register_view(pairs.join(localities.selectExpr("locality_ufi", f"{to_wkt('geom')} AS geom_polygon"), "locality_ufi"), view)
+    register_view(
+        pairs.join(localities.selectExpr("locality_ufi", f"{to_wkt('geom')} AS geom_polygon"), "locality_ufi"), view
+    )
     return pairs
 
 
 def infra_in_locality_chips(
     spark: SparkSession, data_dir: str, pattern: str = DEFAULT_LOCALITY_PATTERN, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
-    """Answer ``infra_in_named_localities`` from the stored hexagonal indexes, with each pair's cell and ``core`` flag."""
+    """Answer ``infra_in_named_localities`` from the stored hexagonal indexes, with each cell and ``core`` flag."""
     points, chips = concurrently(
         spark,
         lambda: build_silver_road_infra(spark, data_dir, namespace),
@@ -90,11 +98,18 @@ def infra_along_named_road(
 
 def infra_containing_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each infrastructure point with the localities that it is 'inside' or on the 'border' of, or 'none'."""
-    localities = usable_shapes(spark, data_dir, "localities", STATE_GRID).selectExpr("ufi AS locality_ufi", "locality", "geom")
+    localities = usable_shapes(spark, data_dir, "localities", STATE_GRID).selectExpr(
+        "ufi AS locality_ufi", "locality", "geom"
+    )
     points = usable_points(spark, data_dir, "road_infra", STATE_GRID).select("ufi", "ftype_code", *XY)
-    inside = derive(probe_polygons(points, index_of(localities, STATE_GRID), XY), relation="IF(locality_ufi IS NULL, 'none', 'inside')")
+    inside = derive(
+        probe_polygons(points, index_of(localities, STATE_GRID), XY),
+        relation="IF(locality_ufi IS NULL, 'none', 'inside')",
+    )
     on_border = derive(join_points_on_rings(points, localities, METRE_CELL, XY), relation="'border'")
-    related = derive(stack([inside, on_border]).drop(*XY).distinct(), found="count(locality_ufi) OVER (PARTITION BY ufi)")
+    related = derive(
+        stack([inside, on_border]).drop(*XY).distinct(), found="count(locality_ufi) OVER (PARTITION BY ufi)"
+    )
     return related.where("relation != 'none' OR found = 0").drop("found")
 
 
@@ -176,9 +191,13 @@ def nodes_cut_off_by_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     roads = usable_shapes(spark, data_dir, "roads", STATE_GRID).where(_IS_LINK)
     roads = roads.selectExpr("ufi", "from_ufi AS a", "to_ufi AS b", f"{_IS_HIGHWAY} AS is_highway", "geom")
-    roads, floods = concurrently(spark, lambda: materialize(roads), lambda: flooded_land_index(spark, data_dir, STATE_GRID))
+    roads, floods = concurrently(
+        spark, lambda: materialize(roads), lambda: flooded_land_index(spark, data_dir, STATE_GRID)
+    )
     road = ["ufi", "a", "b"]
-    wet = summarise(stretches_inside(roads.select(*road, "geom"), floods), [*road, "outline"], wet_m="sum(to_m - from_m)")
+    wet = summarise(
+        stretches_inside(roads.select(*road, "geom"), floods), [*road, "outline"], wet_m="sum(to_m - from_m)"
+    )
     closed = lookup_side(wet.where(f"wet_m > {double(LEAST_FLOODED_M)}").select(*road).distinct())
 
     judged = roads.join(closed.selectExpr("ufi", "true AS is_closed"), "ufi", "left")
@@ -189,12 +208,18 @@ def nodes_cut_off_by_floods(spark: SparkSession, data_dir: str) -> DataFrame:
         named = islands.for_join().selectExpr(f"node AS {end}", f"component AS island_{end}")
         return rows.join(named, end)
 
-    highways = with_island(judged.where("is_highway"), "a").selectExpr("island_a AS island", "is_closed IS NULL AS is_open")
+    highways = with_island(judged.where("is_highway"), "a").selectExpr(
+        "island_a AS island", "is_closed IS NULL AS is_open"
+    )
     crossings = with_island(with_island(closed, "a"), "b").selectExpr("island_a AS a", "island_b AS b")
     served = materialize(summarise(highways, ["island"], is_open="max(is_open)"))
     before = connected_components(stack([crossings, served.selectExpr("island AS a", "island AS b")]).distinct())
     regions = before.df.selectExpr("node AS island", "component").join(served.hint("merge"), "island", "left")
     had_highway = regions.where("is_open IS NOT NULL").select("component").distinct()
-    statuses = regions.join(had_highway.hint("merge"), "component").selectExpr("island", "IF(is_open, 'connected', 'cut_off') AS status")
-    nodes = islands.df.selectExpr("node AS node_ufi", "component AS island").join(lookup_side(statuses), "island", "left")
+    statuses = regions.join(had_highway.hint("merge"), "component").selectExpr(
+        "island", "IF(is_open, 'connected', 'cut_off') AS status"
+    )
+    nodes = islands.df.selectExpr("node AS node_ufi", "component AS island").join(
+        lookup_side(statuses), "island", "left"
+    )
     return nodes.selectExpr("node_ufi", "coalesce(status, 'never_connected') AS status", "island")

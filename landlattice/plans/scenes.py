@@ -42,7 +42,9 @@ def load_scene_catalog(spark: SparkSession, data_dir: str, namespace: str = DEFA
     items = parse_scene_items(read_for_parsing(spark, data_dir, "scene_items"))
     items = materialize(derive(items, item_json="IF(problem IS NULL, NULL, item_json)"))
     scenes = geometry_to_wkt(bounds_to_polygons(current_scenes(items)), "footprint").drop("geom")
-    stored = Namespace(spark, namespace).overwrite_tables({"scenes": scenes, "rejected_scene_items": rejected_items(items)})
+    stored = Namespace(spark, namespace).overwrite_tables(
+        {"scenes": scenes, "rejected_scene_items": rejected_items(items)}
+    )
     bands = "coalesce(array_join(sort_array(array_distinct(map_keys(assets))), ','), '')"
     return derive(stored["scenes"], bands=bands).drop("assets", "footprint")
 
@@ -111,7 +113,9 @@ def place_to_pixel_table(
     misfits = alignment_report(tiles, COLOUR_BANDS).where("status != 'ok'")
     problems = stack(
         [
-            unserved.selectExpr("ucl_name11 AS subject", "IF(place_id IS NULL, 'unknown_place', 'no_scene') AS problem"),
+            unserved.selectExpr(
+                "ucl_name11 AS subject", "IF(place_id IS NULL, 'unknown_place', 'no_scene') AS problem"
+            ),
             misfits.selectExpr("concat_ws('/', scene_id, tile_row, tile_col) AS subject", "status AS problem"),
         ]
     )

@@ -6,14 +6,16 @@ _IS_WANTED = "cloud_cover < 10 AND date_trunc('month', sensed_at) = DATE '2023-0
 _IS_NEWEST = "row_number() OVER (PARTITION BY place_id ORDER BY sensed_at DESC, scene_id) = 1"
 
 LOAD_SCENE_CATALOG = f"""
-SELECT * EXCLUDE (assets), coalesce(array_to_string(list_sort(json_keys(assets)), ','), '') AS bands FROM {S.CURRENT_ITEMS}"""
+SELECT * EXCLUDE (assets), coalesce(array_to_string(list_sort(json_keys(assets)), ','), '') AS bands
+FROM {S.CURRENT_ITEMS}"""
 
 PLACE_BOUNDS = f"""
 SELECT ucl_code11, ucl_name11, place_id, west, south, east, north
 FROM cities LEFT JOIN {S.PLACE_BOXES} ON lower(trim(ucl_name11, ' ')) = lower(trim(place_name, ' '))
 QUALIFY row_number() OVER (PARTITION BY ucl_code11 ORDER BY importance DESC NULLS LAST, place_id) = 1"""
 
-SEARCH_SCENES = f"SELECT place_id, scene_id, sensed_at, cloud_cover FROM {S.scenes_over(S.PLACE_BOXES)} WHERE {_IS_WANTED}"
+SEARCH_SCENES = f"""
+SELECT place_id, scene_id, sensed_at, cloud_cover FROM {S.scenes_over(S.PLACE_BOXES)} WHERE {_IS_WANTED}"""
 
 
 def _first_assets(places: str) -> str:
@@ -24,7 +26,8 @@ def _first_assets(places: str) -> str:
 
 FIRST_SCENE_BAND_ASSETS = _first_assets(S.PLACE_BOXES)
 
-_PICKED_TILES = f"(SELECT * FROM {S.WHOLE_TILES} SEMI JOIN ({_first_assets(f'({PLACE_BOUNDS})')}) USING (scene_id, band, href))"
+_PICKED_FILES = _first_assets(f"({PLACE_BOUNDS})")
+_PICKED_TILES = f"(SELECT * FROM {S.WHOLE_TILES} SEMI JOIN ({_PICKED_FILES}) USING (scene_id, band, href))"
 PLACE_TO_PIXEL_TABLE = f"""
 SELECT scene_id, pixel_row, pixel_col, x, y, red, green, blue
 FROM {S.aligned_pixels(_PICKED_TILES)} WHERE red + green + blue IS NOT NULL"""
@@ -40,11 +43,14 @@ BAND_ALIGNMENT_REPORT = """
 SELECT scene_id, tile_row, tile_col, count(*)::INT AS bands,
     (count(*) FILTER (len(pixels) IS DISTINCT FROM width * height))::INT AS damaged,
     count(DISTINCT (width, height, x0, y0))::INT AS grids,
-    CASE WHEN bands < 4 THEN 'missing_band' WHEN damaged > 0 THEN 'damaged' WHEN grids > 1 THEN 'misaligned' ELSE 'ok' END AS status
-FROM (SELECT DISTINCT * FROM band_tiles WHERE band IN ('B02', 'B03', 'B04', 'B08')) GROUP BY scene_id, tile_row, tile_col"""
+    CASE WHEN bands < 4 THEN 'missing_band' WHEN damaged > 0 THEN 'damaged' WHEN grids > 1 THEN 'misaligned'
+        ELSE 'ok' END AS status
+FROM (SELECT DISTINCT * FROM band_tiles WHERE band IN ('B02', 'B03', 'B04', 'B08'))
+GROUP BY scene_id, tile_row, tile_col"""
 
 TRUE_COLOUR_COMPOSITE = f"""
-SELECT scene_id, pixel_row, pixel_col, (red - low) / spread AS red, (green - low) / spread AS green, (blue - low) / spread AS blue
+SELECT scene_id, pixel_row, pixel_col, (red - low) / spread AS red, (green - low) / spread AS green,
+    (blue - low) / spread AS blue
 FROM (SELECT *, min(least(red, green, blue)) OVER (PARTITION BY scene_id) AS low,
         nullif(max(greatest(red, green, blue)) OVER (PARTITION BY scene_id) - low, 0) AS spread
     FROM {S.aligned_pixels()} WHERE red + green + blue IS NOT NULL)"""
@@ -85,7 +91,8 @@ SELECT *, (nir - red) / (nir + red) AS ndvi FROM (
 BAND_OVERVIEWS = f"""
 SELECT scene_id, band, factor, pixel_row // factor AS block_row, pixel_col // factor AS block_col,
     count(*) AS pixels, avg(value) AS mean_value
-FROM (SELECT *, unnest([4, 16, 64]) AS factor FROM {S.pixels()} WHERE value > 0 AND band IN ('B02', 'B03', 'B04', 'B08'))
+FROM (SELECT *, unnest([4, 16, 64]) AS factor FROM {S.pixels()}
+    WHERE value > 0 AND band IN ('B02', 'B03', 'B04', 'B08'))
 GROUP BY ALL"""
 
 _TILE_MIDDLES = S.with_lon_lat(
@@ -103,5 +110,6 @@ WARP_SCENES_TO_MAP_TILES = f"""
 SELECT scene_id, (across // 256)::INT AS tile_x, (down // 256)::INT AS tile_y, (across % 256)::INT AS px,
     (down % 256)::INT AS py, max(value) AS red
 FROM {_MAP_PIXELS_AROUND} m JOIN {S.pixels()} p USING (x0, y0)
-WHERE band = 'B04' AND value > 0 AND pixel_col % 32 = floor((m.x - m.x0) / 10) AND pixel_row % 32 = floor((m.y0 - m.y) / 10)
+WHERE band = 'B04' AND value > 0
+    AND pixel_col % 32 = floor((m.x - m.x0) / 10) AND pixel_row % 32 = floor((m.y0 - m.y) / 10)
 GROUP BY ALL"""

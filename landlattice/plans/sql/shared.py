@@ -28,7 +28,8 @@ def with_x_y(rows: str) -> str:
 def located(table: str) -> str:
     """All rows of a point layer with x, y, lon and lat, which are null if the row is not usable."""
     pattern = rf"(?i)^\s*POINT\s*\(\s*({_NUMBER})\s+({_NUMBER})\s*\)\s*$"
-    return with_lon_lat(f"""(SELECT * EXCLUDE (a, b), IF(isfinite(a + b), a, NULL) AS x, IF(isfinite(a + b), b, NULL) AS y
+    return with_lon_lat(f"""(SELECT * EXCLUDE (a, b), IF(isfinite(a + b), a, NULL) AS x,
+        IF(isfinite(a + b), b, NULL) AS y
         FROM (SELECT *, try_cast(regexp_extract(geometry, '{pattern}', 1) AS DOUBLE) AS a,
             try_cast(regexp_extract(geometry, '{pattern}', 2) AS DOUBLE) AS b FROM {table}))""")
 
@@ -46,10 +47,12 @@ def vertices(table: str) -> str:
         shape, is_sound = f"LINESTRING{run}|MULTILINESTRING{runs}", "len(line) >= 2"
     else:
         shape, is_sound = rf"POLYGON{runs}|MULTIPOLYGON\({runs}(?:,{runs})*\)", "len(line) >= 4 AND line[1] = line[-1]"
-    return with_lon_lat(rf"""(SELECT id, line_no::INT AS line_no, vertex_no::INT AS vertex_no, xy[1] AS x, xy[2] AS y FROM (
+    return with_lon_lat(rf"""(SELECT id, line_no::INT AS line_no, vertex_no::INT AS vertex_no, xy[1] AS x, xy[2] AS y
+        FROM (
         SELECT id, line_no, unnest(line) AS xy, generate_subscripts(line, 1) AS vertex_no FROM (
             SELECT id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM (
-                SELECT {key} AS id, [[regexp_extract_all(pair, '{_NUMBER}')::DOUBLE[] FOR pair IN string_split(body, ',')]
+                SELECT {key} AS id, [[regexp_extract_all(pair, '{_NUMBER}')::DOUBLE[] FOR pair IN string_split(body,
+                    ',')]
                     FOR body IN regexp_extract_all(geometry, '\(([^()]*)\)', 1)] AS lines
                 FROM {table}
                 WHERE regexp_full_match(regexp_replace(
@@ -58,7 +61,8 @@ def vertices(table: str) -> str:
 
 
 def edges(table: str, x: str = "x", y: str = "y") -> str:
-    return f"""(SELECT id, line_no, vertex_no, {x} AS x1, {y} AS y1, lead({x}) OVER along AS x2, lead({y}) OVER along AS y2
+    return f"""(SELECT id, line_no, vertex_no, {x} AS x1, {y} AS y1, lead({x}) OVER along AS x2,
+        lead({y}) OVER along AS y2
         FROM {vertices(table)} WINDOW along AS (PARTITION BY id, line_no ORDER BY vertex_no) QUALIFY x2 IS NOT NULL)"""
 
 
@@ -75,7 +79,8 @@ def related(probes: str, polygons: str, x: str = "lon", y: str = "lat") -> str:
             FROM (SELECT *, (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) AS side FROM near JOIN ring USING (id)
                 WHERE py BETWEEN least(y1, y2) AND greatest(y1, y2))
             GROUP BY id, px, py)
-        SELECT probe.*, polygon_id, relation FROM probe JOIN tested ON {x} = px AND {y} = py WHERE relation IS NOT NULL)"""
+        SELECT probe.*, polygon_id, relation FROM probe JOIN tested ON {x} = px AND {y} = py
+        WHERE relation IS NOT NULL)"""
 
 
 def inside(probes: str, polygons: str, x: str = "lon", y: str = "lat") -> str:
@@ -91,7 +96,8 @@ def grid_centres(polygons: str, size: int) -> str:
             FROM {vertices(polygons)} GROUP BY id)))"""
 
 
-_SHARE = "least(greatest(((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / nullif((x2 - x1) ^ 2 + (y2 - y1) ^ 2, 0), 0), 1)"
+_ALONG = "((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / nullif((x2 - x1) ^ 2 + (y2 - y1) ^ 2, 0)"
+_SHARE = f"least(greatest({_ALONG}, 0), 1)"
 DISTANCE_TO_EDGE = f"sqrt((x - x1 - {_SHARE} * (x2 - x1)) ^ 2 + (y - y1 - {_SHARE} * (y2 - y1)) ^ 2)"
 
 
@@ -111,7 +117,8 @@ def nearest(probes: str, table: str, metres: int) -> str:
 ADDRESSES = f"(SELECT DISTINCT * FROM {points('addresses')})"
 INFRA = f"(SELECT DISTINCT * FROM {points('road_infra')})"
 FLOODED_ADDRESSES = f"""(SELECT a.*, feature_id, incident_n, flood_obs_, comments,
-        IF(regexp_full_match(flood_obs_, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), try_cast(flood_obs_ AS DATE), NULL) AS flood_day
+        IF(regexp_full_match(flood_obs_, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), try_cast(flood_obs_ AS DATE),
+            NULL) AS flood_day
     FROM {inside(points('addresses'), 'flood_extents')} a JOIN flood_extents ON feature_id = polygon_id)"""
 
 PLACE_BOXES = """(SELECT * FROM (
@@ -145,7 +152,8 @@ WHOLE_TILES = "(SELECT DISTINCT * FROM band_tiles WHERE len(pixels) = width * he
 
 
 def pixels(tiles: str = WHOLE_TILES) -> str:
-    return f"""(SELECT * EXCLUDE (place), 32 * tile_row + place // width AS pixel_row, 32 * tile_col + place % width AS pixel_col,
+    return f"""(SELECT * EXCLUDE (place), 32 * tile_row + place // width AS pixel_row,
+        32 * tile_col + place % width AS pixel_col,
         x0 + (place % width + 0.5e0) * dx AS x, y0 + (place // width + 0.5e0) * dy AS y
     FROM (SELECT * EXCLUDE (pixels, href), unnest(pixels) AS value, generate_subscripts(pixels, 1)::INT - 1 AS place
         FROM {tiles}))"""
@@ -155,7 +163,8 @@ def aligned_pixels(tiles: str = WHOLE_TILES) -> str:
     """One row per pixel of each tile frame, with a column per band that is null where the band is missing."""
     return f"""(SELECT * EXCLUDE (band, value), max(value) FILTER (band = 'B04') AS red,
         max(value) FILTER (band = 'B03') AS green, max(value) FILTER (band = 'B02') AS blue,
-        max(value) FILTER (band = 'B08') AS nir, max(value) FILTER (band = 'SCL') AS scl FROM {pixels(tiles)} GROUP BY ALL)"""
+        max(value) FILTER (band = 'B08') AS nir, max(value) FILTER (band = 'SCL') AS scl FROM {pixels(tiles)}
+        GROUP BY ALL)"""
 
 
 CLEAR_PIXELS = f"""(SELECT *, (nir - red) / (nir + red) AS ndvi FROM {aligned_pixels()}

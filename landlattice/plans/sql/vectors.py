@@ -6,9 +6,11 @@ _PLACES = "(SELECT * FROM gazetteer WHERE lat BETWEEN -85 AND 85 AND lon BETWEEN
 
 ADDRESS_LOCALITY_MISMATCH = f"""
 WITH holders AS (
-    SELECT a.ufi, polygon_id, locality FROM {S.inside(S.ADDRESSES, "localities")} a JOIN localities l ON l.ufi = polygon_id)
+    SELECT a.ufi, polygon_id, locality FROM {S.inside(S.ADDRESSES, "localities")} a JOIN localities l
+        ON l.ufi = polygon_id)
 SELECT ufi, locality_name,
-    CASE WHEN count(polygon_id) = 0 THEN 'outside' WHEN locality_name IS NULL THEN 'unnamed' ELSE 'other_name' END AS reason,
+    CASE WHEN count(polygon_id) = 0 THEN 'outside' WHEN locality_name IS NULL THEN 'unnamed'
+        ELSE 'other_name' END AS reason,
     min(polygon_id) AS found_ufi, first(locality ORDER BY polygon_id) AS found_locality
 FROM {S.ADDRESSES} LEFT JOIN holders USING (ufi)
 GROUP BY ufi, locality_name HAVING bool_or(lower(trim(locality, ' ')) = lower(trim(locality_name, ' '))) IS NOT TRUE"""
@@ -28,12 +30,14 @@ WITH near AS (
     SELECT place_id, ufi, property_pfi, 2 * 6371008.8 * asin(sqrt(sin(radians(a.lat - p.lat) / 2) ^ 2
         + cos(radians(a.lat)) * cos(radians(p.lat)) * sin(radians(a.lon - p.lon) / 2) ^ 2)) AS metres
     FROM {_PLACES} p JOIN {S.ADDRESSES} a ON a.lat BETWEEN p.lat - 0.01 AND p.lat + 0.01 WHERE metres <= 1000)
-SELECT place_id, place_name, count(ufi) AS addresses, count(DISTINCT property_pfi) AS properties, min(metres) AS nearest_m
+SELECT place_id, place_name, count(ufi) AS addresses, count(DISTINCT property_pfi) AS properties,
+    min(metres) AS nearest_m
 FROM {_PLACES} LEFT JOIN near USING (place_id) GROUP BY place_id, place_name"""
 
 ADDRESS_WINDOW_LOOKUP = f"""
 WITH held AS (
-    SELECT place_id, ufi FROM {S.PLACE_BOXES} JOIN {S.ADDRESSES} ON lon BETWEEN west AND east AND lat BETWEEN south AND north)
+    SELECT place_id, ufi FROM {S.PLACE_BOXES} JOIN {S.ADDRESSES}
+        ON lon BETWEEN west AND east AND lat BETWEEN south AND north)
 SELECT place_id, count(ufi) AS addresses, min(ufi) AS first_ufi, max(ufi) AS last_ufi
 FROM {S.PLACE_BOXES} LEFT JOIN held USING (place_id) GROUP BY place_id"""
 
@@ -69,9 +73,11 @@ FROM ends LEFT JOIN (SELECT DISTINCT * FROM {S.located("road_infra")}) node ON n
 WHERE gap_m IS NULL OR gap_m > 1"""
 
 DISTANCE_TO_MAJOR_ROADS = f"""
-WITH land AS (SELECT DISTINCT grid_x, grid_y, x, y FROM {S.inside(S.grid_centres("localities", 100), "localities", "x", "y")}),
+WITH land AS (SELECT DISTINCT grid_x, grid_y, x, y
+    FROM {S.inside(S.grid_centres("localities", 100), "localities", "x", "y")}),
 highway AS (SELECT e.* FROM {S.edges("roads")} e JOIN roads ON ufi = id WHERE ftype_code = 'highway')
-SELECT grid_x, grid_y, min({S.DISTANCE_TO_EDGE}) AS distance_m FROM land LEFT JOIN highway ON true GROUP BY grid_x, grid_y"""
+SELECT grid_x, grid_y, min({S.DISTANCE_TO_EDGE}) AS distance_m FROM land LEFT JOIN highway ON true
+GROUP BY grid_x, grid_y"""
 
 LOCALITY_ADJACENCY = f"""
 WITH sides AS (
@@ -82,7 +88,8 @@ SELECT a.id AS ufi_a, b.id AS ufi_b, a.locality AS locality_a, b.locality AS loc
 FROM sides a JOIN sides b USING (tail, head) WHERE a.id < b.id GROUP BY ALL"""
 
 DROP_EMPTY_COLUMNS = " UNION ALL ".join(
-    f"""SELECT '{layer}' AS layer, column_name, (SELECT count(*) FROM {layer}) AS row_count, filled, filled = 0 AS dropped
+    f"""SELECT '{layer}' AS layer, column_name, (SELECT count(*) FROM {layer}) AS row_count, filled,
+        filled = 0 AS dropped
     FROM (SELECT count(COLUMNS(*)) FROM {layer}) UNPIVOT (filled FOR column_name IN (COLUMNS(*)))"""
     for layer in ("roads", "road_infra", "localities", "addresses", "flood_extents")
 )

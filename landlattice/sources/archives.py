@@ -16,7 +16,9 @@ from landlattice.execution import measure
 from landlattice.kernels.batches import flat_map_rows
 from landlattice.sources.files import open_file, qualified, safe_name, share_of, split_files, write_file
 
-_MEMBER_SCHEMA = "archive_path string, member string, path string, length bigint, sha256 string, problem string, splits int"
+_MEMBER_SCHEMA = (
+    "archive_path string, member string, path string, length bigint, sha256 string, problem string, splits int"
+)
 _SPLIT_BYTES = 256 << 20
 _CHUNK_BYTES = 4 << 20
 
@@ -60,7 +62,9 @@ def _unpack(folder: str, file: dict) -> Iterator[dict]:
             entries = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}.values()
             if any(not 0 <= entry.header_offset < file["length"] for entry in entries):
                 raise zipfile.BadZipFile("a member lies outside the file")
-            digests = {entry: hashlib.sha256() for entry in entries if entry.header_offset in share_of(file["length"], file)}
+            digests = {
+                entry: hashlib.sha256() for entry in entries if entry.header_offset in share_of(file["length"], file)
+            }
             # Everything is read once before anything is written, so that a damaged archive leaves no files.
             for entry, digest in digests.items():
                 for chunk in _chunks(archive, entry):
@@ -71,4 +75,10 @@ def _unpack(folder: str, file: dict) -> Iterator[dict]:
         for entry, digest in digests.items():
             path = f"{folder}/{safe_name(file['name'])}/{safe_name(entry.filename)}"
             write_file(path, _chunks(archive, entry))
-            yield {**common, "member": entry.filename, "path": path, "length": entry.file_size, "sha256": digest.hexdigest()}
+            yield {
+                **common,
+                "member": entry.filename,
+                "path": path,
+                "length": entry.file_size,
+                "sha256": digest.hexdigest(),
+            }

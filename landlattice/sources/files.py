@@ -52,7 +52,9 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 def open_file(path: str) -> BinaryIO:
     """A seekable stream over a stored file."""
     filesystem, inner = locate(path)
-    return open(inner, "rb") if filesystem.type_name == "local" else io.BufferedReader(filesystem.open_input_file(inner))
+    return open(inner, "rb") if filesystem.type_name == "local" else io.BufferedReader(
+        filesystem.open_input_file(inner)
+    )
 
 
 def open_row(file: dict) -> BinaryIO:
@@ -129,7 +131,9 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
                 yield {"name": _original_name(stored), "path": path, "length": child.size if child.is_file else None}
 
     root = spark.sql(f"SELECT {text(folder)} AS path, bigint(NULL) AS length")
-    return flat_map_rows(fan_out(flat_map_rows(root, partial(entries, False), _FILE_SCHEMA)), partial(entries, True), _FILE_SCHEMA)
+    return flat_map_rows(
+        fan_out(flat_map_rows(root, partial(entries, False), _FILE_SCHEMA)), partial(entries, True), _FILE_SCHEMA
+    )
 
 
 def split_files(files: DataFrame, split_bytes: int) -> DataFrame:

@@ -31,7 +31,14 @@ _BATCH_ROWS = 8192
 # The format's field types. Those of fixed width have their layout and Spark type here.
 _TEXT, _DATE_TIME, _OBJECT_ID, _SHAPE, _BINARY, _GUID, _GLOBAL_ID, _XML = 4, 5, 6, 7, 8, 10, 11, 12
 _NUMBERS = {0: ("<h", "smallint"), 1: ("<i", "int"), 2: ("<f", "float"), 3: ("<d", "double"), 13: ("<q", "bigint")}
-_OTHERS = {_TEXT: "string", _XML: "string", _GUID: "string", _GLOBAL_ID: "string", _BINARY: "binary", _DATE_TIME: "timestamp_ntz"}
+_OTHERS = {
+    _TEXT: "string",
+    _XML: "string",
+    _GUID: "string",
+    _GLOBAL_ID: "string",
+    _BINARY: "binary",
+    _DATE_TIME: "timestamp_ntz",
+}
 _DAY_ZERO = datetime(1899, 12, 30)
 
 
@@ -121,7 +128,9 @@ class _Table:
             return data if kind == _BINARY else data.decode(self._encoding if kind == _TEXT else "utf-8", "replace")
         shape = _Cursor(data)
         steps = (shape.varint(), shape.varint()) if data and shape.varint() else (0, 0)
-        return tuple((step - 1) / self._scale + origin for step, origin in zip(steps, self._origin)) if all(steps) else None
+        return tuple(
+            (step - 1) / self._scale + origin for step, origin in zip(steps, self._origin)
+        ) if all(steps) else None
 
     def rows(self, slots: range) -> Iterator[tuple]:
         """The object id and the values of each row in a range of slots that is not deleted."""
@@ -180,6 +189,8 @@ def read_feature_classes(spark: SparkSession, folder: str, pattern: str = "*") -
 
     layers = spark.sql(f"SELECT explode(array({', '.join(map(str, numbers))})) AS number")
     schema = ", ".join(["object_id bigint", *(f"{quoted(field.name)} {field.sql_type}" for field in fields)])
-    rows = expand_batches(fan_out(flat_map_rows(layers, splits, "number int, first int")), ["number", "first"], read, schema)
+    rows = expand_batches(
+        fan_out(flat_map_rows(layers, splits, "number int, first int")), ["number", "first"], read, schema
+    )
     shapes = [field.name for field in fields if field.kind == _SHAPE]
     return rows.selectExpr("*", *(f"{quoted(shape)}.*" for shape in shapes)).drop(*shapes)

@@ -23,7 +23,9 @@ from landlattice.operators.raster import TILE_SIZE
 from landlattice.sources.files import open_row, qualified, safe_name, share_of, split_files, write_file
 
 _GRID_SCHEMA = "srid int, width int, height int, x0 double, y0 double, dx double, dy double"
-_TILE_SCHEMA = f"tile_row int, tile_col int, {_GRID_SCHEMA}, file_width int, file_height int, problem string, cells array<double>"
+_TILE_SCHEMA = (
+    f"tile_row int, tile_col int, {_GRID_SCHEMA}, file_width int, file_height int, problem string, cells array<double>"
+)
 _SOURCE_COLUMNS = ("path", "content", "length", "split", "splits")
 
 _SPLIT_BYTES = 16 << 20
@@ -73,7 +75,9 @@ def decode_tiles(files: DataFrame, tile_size: int = TILE_SIZE, split_bytes: int
 
 def ingest_rasters(files: DataFrame, tile_size: int = TILE_SIZE, split_bytes: int = _SPLIT_BYTES) -> Rasters:
     """Decode files once. A file that is damaged anywhere gives no tiles at all."""
-    stored = measure(decode_tiles(files, tile_size, split_bytes), partly_read="max(problem IS NOT NULL AND tile_row IS NOT NULL)")
+    stored = measure(
+        decode_tiles(files, tile_size, split_bytes), partly_read="max(problem IS NOT NULL AND tile_row IS NOT NULL)"
+    )
     kept = [name for name in files.columns if name not in _SOURCE_COLUMNS]
     unreadable = stored.df.where("problem IS NOT NULL").select(*kept, "problem")
     tiles = stored.df.where("problem IS NULL").drop("problem")
@@ -124,7 +128,9 @@ def export_rasters(tiles: DataFrame, folder: str, srid: int) -> DataFrame:
     members = "collect_set(struct(tile_row, tile_col, width, height, x0, y0, pixels))"
     blocks = summarise(keyed, ["scene_id", "band", "_block"], _tiles=members)
     manifest = "name string, path string, length bigint, min_x double, min_y double, max_x double, max_y double"
-    return expand_batches(blocks, ["_block", "_tiles"], partial(_write_blocks, qualified(tiles.sparkSession, folder), srid), manifest)
+    return expand_batches(
+        blocks, ["_block", "_tiles"], partial(_write_blocks, qualified(tiles.sparkSession, folder), srid), manifest
+    )
 
 
 def _write_blocks(folder: str, srid: int, blocks: pa.Array, members: pa.Array):
@@ -138,8 +144,11 @@ def _write_blocks(folder: str, srid: int, blocks: pa.Array, members: pa.Array):
         grid = tiff.Grid(srid, *cells.shape[::-1], x0.min(), y0.max(), block["dx"], block["dy"])
         data = tiff.encode(cells, grid, no_data=0, is_geographic=srid == LON_LAT)
         which_grid = hashlib.sha256(repr(block).encode()).hexdigest()[:16]
-        name = f"{safe_name(block['scene_id'])}/{safe_name(block['band'])}/r{block['row']}_c{block['col']}_{which_grid}.tif"
+        band_folder = f"{safe_name(block['scene_id'])}/{safe_name(block['band'])}"
+        name = f"{band_folder}/r{block['row']}_c{block['col']}_{which_grid}.tif"
         write_file(f"{folder}/{name}", [data])
-        return name, f"{folder}/{name}", len(data), grid.x0, grid.y0 + grid.height * grid.dy, grid.x0 + grid.width * grid.dx, grid.y0
+        return name, f"{folder}/{name}", len(
+            data
+        ), grid.x0, grid.y0 + grid.height * grid.dy, grid.x0 + grid.width * grid.dx, grid.y0
 
     yield range(len(blocks)), *zip(*(write(block.as_py(), tiles.values) for block, tiles in zip(blocks, members)))

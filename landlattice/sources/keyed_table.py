@@ -4,76 +4,60 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landlattice.execution import lookup_side
+from landlattice.execution import materialize
 from landlattice.operators.features import first_per_group, stack
 from landlattice.sources.files import child_names
 from landlattice.sources.tables import Namespace
 
-# After this many changes in a row, the next upsert writes the whole table again, which keeps reads quick.
-_CHANGES_PER_SNAPSHOT = 16
-
 
 class KeyedTable:
     """A table with one row per key, stored as numbered Parquet folders: a snapshot and the changes after it.
 
+    Of the rows with one key, the first in the SQL order ``precedence`` counts, and else the one
+    written last. After ``changes_per_snapshot`` changes, the next write is a new snapshot, which
+    keeps reads quick.
+
     A folder counts once Spark has marked it complete, so a stop in mid-write leaves the table as it
     was. Writing a version that exists does nothing, so a repeated batch is applied once.
     """
 
-    def __init__(self, tables: Namespace, name: str, keys: list[str], schema, changes_per_snapshot: int = _CHANGES_PER_SNAPSHOT):
-        self._spark, self._folder, self._keys = tables.spark, tables.folder(name), keys
-        self._schema, self._changes_per_snapshot = schema, changes_per_snapshot
-
-    def _versions(self, before: float = math.inf) -> dict[int, str]:
-        """The complete folders from the last snapshot on, oldest first."""
-        named = (re.fullmatch(r"(\d+)-(snapshot|change)", name) for name in child_names(self._folder))
-        versions = {}
-        for version, name in sorted(((int(match[1]), match[0]) for match in named if match), reverse=True):
-            if version < before and "_SUCCESS" in child_names(f"{self._folder}/{name}"):
-                versions[version] = f"{self._folder}/{name}"
-                if name.endswith("snapshot"):
-                    break
-        return dict(reversed(versions.items()))
+    def __init__(
+        self,
+        tables: Namespace,
+        name: str,
+        keys: list[str],
+        schema: str,
+        precedence: Sequence[str] = (),
+        changes_per_snapshot: int = 16,
+    ):
+        self._spark, self._folder = tables.spark, tables.folder(name)
+        self._keys, self._schema, self._precedence = keys, schema, precedence
+        self._changes_per_snapshot = changes_per_snapshot
 
     @property
     def version(self) -> int:
         """The last complete version; -1 if nothing is stored."""
-        return max(self._versions(), default=-1)
-
-    def _scan(self, *folders: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _newest(self, versions: dict[int, str], matching: DataFrame | None = None) -> DataFrame:
-        rows = stack(self._scan(folder).selectExpr("*", f"{version}L AS _version") for version, folder in versions.items())
-        if matching is not None:
-            rows = rows.join(matching.select(*self._keys), self._keys, "left_semi")
-        return (first_per_group(rows, self._keys, "_version DESC") if len(versions) > 1 else rows).drop("_version")
+        return max(self._folders(), default=-1)
 
     def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before some version. ``matching`` limits them to its keys."""
-        versions = self._versions(before)
-        if not versions:
-            return self._scan()
-        if matching is not None or len(versions) == 1:
-            return self._newest(versions, matching)
-        snapshot = self._scan(versions.pop(min(versions)))
-        changed_keys = self._scan(*versions.values()).select(*self._keys)
-        return snapshot.join(changed_keys, self._keys, "left_anti").unionByName(self._newest(versions))
+        layers = self._layers(before) or [self._scan()]
+        return self._merged(layers) if matching is None else self._deciding(layers, matching)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows, at most one per key, as the given or the next version."""
-        versions = self._versions()
-        last = max(versions, default=-1)
+        """Store rows, at most one per key, as the given or the next version."""
+        folders = self._folders()
+        last = max(folders, default=-1)
         version = last + 1 if version is None else version
         if version <= last:
             return
-        is_snapshot = not 0 < len(versions) <= self._changes_per_snapshot
-        if is_snapshot and versions:
-            rows = lookup_side(rows)
-            rows = self.read().join(rows.select(*self._keys), self._keys, "left_anti").unionByName(rows)
+        is_snapshot = not 0 < len(folders) <= self._changes_per_snapshot
+        if is_snapshot and folders:
+            rows = self._merged([*self._layers(), materialize(rows)])
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._folder}/{version:010d}-{'snapshot' if is_snapshot else 'change'}")
 
@@ -82,3 +66,37 @@ class KeyedTable:
         if batch_id <= self.version:
             batch.write.format("noop").mode("overwrite").save()
         self.upsert(batch, batch_id)
+
+    def _folders(self, before: float = math.inf) -> dict[int, str]:
+        """The complete folders from the last snapshot on, by version, oldest first."""
+        named = (re.fullmatch(r"(\d+)-(snapshot|change)", name) for name in child_names(self._folder))
+        folders = {}
+        for version, name in sorted(((int(match[1]), match[0]) for match in named if match), reverse=True):
+            if version < before and "_SUCCESS" in child_names(f"{self._folder}/{name}"):
+                folders[version] = f"{self._folder}/{name}"
+                if name.endswith("snapshot"):
+                    break
+        return dict(reversed(folders.items()))
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _layers(self, before: float = math.inf) -> list[DataFrame]:
+        return [self._scan(folder) for folder in self._folders(before).values()]
+
+    def _deciding(self, layers: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
+        rows = stack(layer.selectExpr("*", f"{number} AS _layer") for number, layer in enumerate(layers))
+        if matching is not None:
+            rows = rows.join(matching.select(*self._keys), self._keys, "left_semi")
+        if len(layers) > 1:
+            rows = first_per_group(rows, self._keys, ", ".join([*self._precedence, "_layer DESC"]))
+        return rows.drop("_layer")
+
+    def _merged(self, layers: list[DataFrame]) -> DataFrame:
+        """Only keys that have changed are ranked. The rest of the snapshot passes through."""
+        snapshot, *changes = layers
+        if not changes:
+            return snapshot
+        changed_keys = stack(changes).select(*self._keys)
+        changed = self._deciding(layers, changed_keys) if self._precedence else self._deciding(changes)
+        return snapshot.join(changed_keys, self._keys, "left_anti").unionByName(changed)

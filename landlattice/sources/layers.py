@@ -44,7 +44,9 @@ def ingest_layers(files: DataFrame, reader: Reader, schema: str, keep: tuple[str
     def numbered(paths: pa.Array) -> Iterator[tuple]:
         for at, path in enumerate(paths.to_pylist()):
             with open_file(path) as stream:
-                yield from ((at, number, record) for number, record in enumerate(reader(stream), 1) if record is not None)
+                yield from (
+                    (at, number, record) for number, record in enumerate(reader(stream), 1) if record is not None
+                )
 
     def read(paths: pa.Array):
         pending = numbered(paths)
@@ -52,7 +54,9 @@ def ingest_layers(files: DataFrame, reader: Reader, schema: str, keep: tuple[str
             sources, numbers, records = zip(*batch)
             rows = [{} if isinstance(record, BadRecord) else record for record in records]
             rejects = [record if isinstance(record, BadRecord) else None for record in records]
-            yield sources, numbers, *(_typed([row.get(field.name) for row in rows], field.type) for field in fields), rejects
+            yield sources, numbers, *(
+                _typed([row.get(field.name) for row in rows], field.type) for field in fields
+            ), rejects
 
     columns = f"line_no int, {schema}, _reject struct<text:string,problem:string>"
     stored = materialize(expand_batches(fan_out(files.select(*keep, "path"), "path"), ["path"], read, columns))

@@ -21,7 +21,9 @@ _FOLDERS = ("lat_degree", "lon_degree")
 
 def write_point_store(tables: Namespace, table: str, points: DataFrame) -> DataFrame:
     """Replace the store, and return it as read back."""
-    placed = derive(points, lat_degree="floor(lat)", lon_degree="floor(lon)", strip=f"floor(lat * {_STRIPS_PER_DEGREE})")
+    placed = derive(
+        points, lat_degree="floor(lat)", lon_degree="floor(lon)", strip=f"floor(lat * {_STRIPS_PER_DEGREE})"
+    )
     order = [*_FOLDERS, "strip", "lon", points.columns[0]]
     return tables.overwrite_table(table, placed.repartitionByRange(*order).sortWithinPartitions(*order), _FOLDERS)
 

@@ -63,7 +63,9 @@ class _Attributes(NamedTuple):
                 break
             number = "bigint" if not decimals and width <= 18 else "double"
             kind = {b"N": number, b"F": "double", b"D": "date", b"L": "boolean"}.get(code, "string")
-            fields.append(_Field(name.split(b"\0")[0].decode("latin-1").strip().upper(), kind, slice(offset, offset + width)))
+            fields.append(
+                _Field(name.split(b"\0")[0].decode("latin-1").strip().upper(), kind, slice(offset, offset + width))
+            )
             offset += width
         return cls(records, header_bytes, record_bytes, fields)
 
@@ -78,10 +80,14 @@ class Shapefiles:
         self._keep = keep
         parts = derive(files, name="left(name, length(name) - 4)", _suffix="right(name, 4)")
         paths = {part: f"max(IF(_suffix RLIKE '(?i)[.]{part}', path, NULL))" for part in _PARTS}
-        layers = summarise(fan_out(parts, "name"), [*keep, "name"], length="sum(length)", **paths).dropna("all", subset=_PARTS)
+        layers = summarise(
+            fan_out(parts, "name"), [*keep, "name"], length="sum(length)", **paths
+        ).dropna("all", subset=_PARTS)
         layers = derive(layers, layer="substring_index(name, '/', -1)", _paths=f"struct({', '.join(_PARTS)})")
         described = "records int, encoding string, fields array<struct<name:string,type:string>>, problem string"
-        stored = measure(expand_batches(layers, ["_paths"], _describe, described), headers="collect_set(struct(layer, fields))")
+        stored = measure(
+            expand_batches(layers, ["_paths"], _describe, described), headers="collect_set(struct(layer, fields))"
+        )
         self._layers, self._headers = stored.df, sorted(header for header in stored.figures["headers"] if header.fields)
 
     @property
@@ -100,9 +106,15 @@ class Shapefiles:
     def read(self, layer: str, srid: int, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
         """One row per record that is not deleted: ``record_no`` from 1, its attributes, and ``geom`` without Z or M."""
         types = self.attribute_types(layer)
-        splits = split_files(self._layers.where(f"layer = {text(layer)} AND problem IS NULL AND records > 0"), split_bytes)
+        splits = split_files(
+            self._layers.where(f"layer = {text(layer)} AND problem IS NULL AND records > 0"), split_bytes
+        )
         work = splits.selectExpr(*self._keep, "struct(shp, shx, dbf, encoding, records, split, splits) AS _split")
-        columns = ["record_no int", *(f"{quoted(name)} {kind}" for name, kind in types.items()), f"geom {GEOMETRY_TYPE}"]
+        columns = [
+            "record_no int",
+            *(f"{quoted(name)} {kind}" for name, kind in types.items()),
+            f"geom {GEOMETRY_TYPE}",
+        ]
         return expand_batches(work, ["_split"], partial(_features, types, srid), ", ".join(columns))
 
 

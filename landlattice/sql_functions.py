@@ -33,8 +33,8 @@ _GEOM = f"geom {G.GEOMETRY_TYPE}"
 _CHIP = pa.struct([("cellid", pa.int64()), ("core", pa.bool_()), ("chip", pa.binary())])
 
 # Containment is defined here for a point in a polygon. Other kinds give null.
-_POSITION = [f"{G.first_vertex('point')}.{axis}" for axis in "xy"]
-_CONTAINS = f"IF({one_of('geom.kind', G.POLYGONS)} AND point.kind = 'POINT', {contains_point('geom', *_POSITION)}, NULL)"
+_IS_INSIDE = contains_point("geom", *(f"{G.first_vertex('point')}.{axis}" for axis in "xy"))
+_CONTAINS = f"IF({one_of('geom.kind', G.POLYGONS)} AND point.kind = 'POINT', {_IS_INSIDE}, NULL)"
 
 # Signatures and bodies. Spark inlines them into the calling query.
 _FORMULAS = {
@@ -49,7 +49,9 @@ _FORMULAS = {
     f"st_length({_GEOM})": G.length("geom"),
     f"st_area({_GEOM})": G.area("geom"),
     f"st_contains({_GEOM}, point {G.GEOMETRY_TYPE})": _CONTAINS,
-    "h3_pointash3(point string, resolution int)": "h3_longlatash3({}, {}, resolution)".format(*point_ordinates("point")),
+    "h3_pointash3(point string, resolution int)": "h3_longlatash3({}, {}, resolution)".format(
+        *point_ordinates("point")
+    ),
     "h3_toparent(cell bigint, resolution int)": cells.cell_parent("cell", "resolution"),
     "h3_resolution(cell bigint)": cells.cell_resolution("cell"),
     "h3_h3tostring(cell bigint)": cells.cell_label("cell"),
@@ -100,8 +102,12 @@ def _cells_at(lon: pa.Array, lat: pa.Array, resolution: pa.Array) -> pa.Array:
 def _chips_of(texts: pa.Array, resolutions: pa.Array) -> pa.Array:
     resolution = _the_resolution(resolutions)
     kinds, _, parts = wkt.read(texts, G.LINES + G.POLYGONS, LON_LAT)[0].flatten()
-    lines, polygons = (pc.indices_nonzero(pc.is_in(kinds, pa.array(group))).to_numpy() for group in (G.LINES, G.POLYGONS))
-    chips = [chip for rows, *columns in line_chips(resolution, parts.take(lines)) for chip in zip(lines[rows], *columns)]
+    lines, polygons = (
+        pc.indices_nonzero(pc.is_in(kinds, pa.array(group))).to_numpy() for group in (G.LINES, G.POLYGONS)
+    )
+    chips = [
+        chip for rows, *columns in line_chips(resolution, parts.take(lines)) for chip in zip(lines[rows], *columns)
+    ]
     for owners, pieces, boxes in polygon_blocks(resolution, parts.take(polygons)):
         for rows, *columns in polygon_chips(resolution, pieces, pa.array(boxes)):
             chips += zip(polygons[np.take(owners, rows)], *columns)

@@ -28,7 +28,9 @@ def daily_count_writer(edits: DataFrame, tables: Namespace) -> DataStreamWriter:
         inserts="count_if(edit_kind = 'insert')",
         late_edits="count_if(received_at > edited_at + INTERVAL 24 HOURS)",
     )
-    return checkpointed(counts, tables, "daily_edit_counts").outputMode("update").foreachBatch(daily_edit_counts(tables).absorb)
+    return checkpointed(counts, tables, "daily_edit_counts").outputMode("update").foreachBatch(
+        daily_edit_counts(tables).absorb
+    )
 
 
 def stream_daily_edits_by_cell(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:

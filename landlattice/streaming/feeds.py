@@ -20,10 +20,14 @@ REPLAY_BATCHES = 3
 
 def read_feed(spark: SparkSession, folder: str, dataset: str, files_per_batch: int) -> DataFrame:
     """A folder as a stream with the declared schema of an input table."""
-    return spark.readStream.schema(DATASETS[dataset].schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(DATASETS[dataset].schema).option(
+        "maxFilesPerTrigger", files_per_batch
+    ).parquet(folder)
 
 
-def replay(tables: Namespace, data_dir: str, dataset: str, *arrival_order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    tables: Namespace, data_dir: str, dataset: str, *arrival_order: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of several batches, with each file holding one range of ``arrival_order``."""
     rows, folder = read_dataset(tables.spark, data_dir, dataset), tables.folder(f"{dataset}_feed")
     files_per_batch = max(rows.rdd.getNumPartitions(), 1)

@@ -15,7 +15,14 @@ from landlattice.operators.joins import join_points_in_polygons
 from landlattice.plans.inputs import flood_index, index_of, usable_points, with_position
 from landlattice.sources.keyed_table import KeyedTable
 from landlattice.sources.tables import Namespace
-from landlattice.streaming.feeds import append_to_table, checkpointed, read_appended, replay, run_until_drained, set_aside
+from landlattice.streaming.feeds import (
+    append_to_table,
+    checkpointed,
+    read_appended,
+    replay,
+    run_until_drained,
+    set_aside,
+)
 
 
 def alert_writer(edits: DataFrame, floods: GridIndex, tables: Namespace) -> DataStreamWriter:
@@ -63,7 +70,10 @@ def observation_writer(outlines: DataFrame, addresses: DataFrame, tables: Namesp
         pairs = join_points_in_polygons(addresses, index)
         added = lookup_side(summarise(pairs, ["ufi"], floods="count(1)", first_day="min(day)", last_day="max(day)"))
         both = added.unionByName(table.read(before=batch_id, matching=added))
-        table.upsert(summarise(both, ["ufi"], floods="sum(floods)", first_day="min(first_day)", last_day="max(last_day)"), batch_id)
+        table.upsert(
+            summarise(both, ["ufi"], floods="sum(floods)", first_day="min(first_day)", last_day="max(last_day)"),
+            batch_id,
+        )
 
     return checkpointed(outlines.dropDuplicates(["feature_id"]), tables, "flooded_addresses").foreachBatch(absorb)
 

@@ -20,7 +20,14 @@ from landlattice.sources.datasets import read_dataset
 from landlattice.sources.keyed_table import KeyedTable
 from landlattice.sources.stac import parse_scene_items, rejected_items
 from landlattice.sources.tables import Namespace
-from landlattice.streaming.feeds import append_to_table, checkpointed, read_appended, replay, run_until_drained, set_aside
+from landlattice.streaming.feeds import (
+    append_to_table,
+    checkpointed,
+    read_appended,
+    replay,
+    run_until_drained,
+    set_aside,
+)
 
 _ITEM_SCHEMA = (
     "scene_id string, harvest_id bigint, collection string, sensed_at timestamp_ntz, cloud_cover double, "
@@ -36,7 +43,9 @@ def latest_scenes(tables: Namespace) -> KeyedTable:
     return KeyedTable(tables, "latest_scenes", ["place_id"], _PICK_SCHEMA)
 
 
-def latest_scene_writer(harvests: DataFrame, places: DataFrame, wanted: SceneFilter, tables: Namespace) -> DataStreamWriter:
+def latest_scene_writer(
+    harvests: DataFrame, places: DataFrame, wanted: SceneFilter, tables: Namespace
+) -> DataStreamWriter:
     """Keep the current catalog items and ``latest_scenes`` up to date.
 
     A later harvest can withdraw a scene, so picks are not running maxima. They are worked out again
@@ -45,13 +54,17 @@ def latest_scene_writer(harvests: DataFrame, places: DataFrame, wanted: SceneFil
     catalog, picks = KeyedTable(tables, "current_items", ["scene_id"], _ITEM_SCHEMA), latest_scenes(tables)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        items = measure(derive(parse_scene_items(batch), item_json="IF(problem IS NULL, NULL, item_json)").drop("assets"))
+        items = measure(
+            derive(parse_scene_items(batch), item_json="IF(problem IS NULL, NULL, item_json)").drop("assets")
+        )
         earlier = catalog.read(before=batch_id, matching=items.for_join().where("problem IS NULL"))
         versions = stack([earlier, items.df.where("problem IS NULL").select(*earlier.columns)])
 
         def affected_places() -> DataFrame:
             changed = wanted.apply(versions).select(*BOX).distinct()
-            return materialize(scenes_over_places(derive(places, place="struct(*)"), changed).select("place.*").distinct())
+            return materialize(
+                scenes_over_places(derive(places, place="struct(*)"), changed).select("place.*").distinct()
+            )
 
         affected, *_ = concurrently(
             batch.sparkSession,
@@ -66,7 +79,10 @@ def latest_scene_writer(harvests: DataFrame, places: DataFrame, wanted: SceneFil
 
 
 def stream_latest_scene(
-    spark: SparkSession, data_dir: str, wanted: SceneFilter = SceneFilter(max_cloud=LOW_CLOUD_PERCENT), namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    wanted: SceneFilter = SceneFilter(max_cloud=LOW_CLOUD_PERCENT),
+    namespace: str | None = None,
 ) -> DataFrame:
     """Replay the catalog feed, and return the newest wanted scene of every place that has one."""
     tables = Namespace.named_or_new(spark, namespace)

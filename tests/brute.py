@@ -26,10 +26,16 @@ def parse_wkt(text: str | None, kinds=tuple(_DEPTHS)):
     kind, body = re.fullmatch(r"\s*([A-Za-z]*)\s*(.*?)\s*", text.upper(), re.S).groups()
     if kind in _DEPTHS and body == "EMPTY":
         return "empty", None, None
-    listed = re.sub(rf"({NUMBER.pattern})\s+({NUMBER.pattern})", lambda pair: f"[{float(pair[1])},{float(pair[2])}]", body)
+    listed = re.sub(
+        rf"({NUMBER.pattern})\s+({NUMBER.pattern})", lambda pair: f"[{float(pair[1])},{float(pair[2])}]", body
+    )
     try:
         nested = ast.literal_eval(listed.replace("(", "[").replace(")", "]"))
-        parts = {1: [[nested]], 2: [nested] if kind == "POLYGON" else [[line] for line in nested], 3: nested}[_DEPTHS[kind]]
+        parts = {
+            1: [[nested]],
+            2: [nested] if kind == "POLYGON" else [[line] for line in nested],
+            3: nested,
+        }[_DEPTHS[kind]]
         parts = [[np.array([(x, y) for x, y in ring], float) for ring in part] for part in parts]
     except (ValueError, SyntaxError, KeyError, TypeError):
         return "malformed", None, None
@@ -177,7 +183,9 @@ def area_covered(shapes, times: int) -> float:
     parts = [edge_ends(rings) for rings in shapes]
     starts, ends = (np.concatenate(side) for side in zip(*parts))
     owner = np.repeat(np.arange(len(shapes)), [len(first) for first, _ in parts])
-    cuts = [starts.real] + [a.real + (b - a).real * crossings(a, b, starts, ends) for a, b in zip(starts, ends) if a != b]
+    cuts = [starts.real] + [
+        a.real + (b - a).real * crossings(a, b, starts, ends) for a, b in zip(starts, ends) if a != b
+    ]
     total = 0.0
     for west, east in pairwise(np.unique(np.concatenate(cuts))):
         x = (west + east) / 2
@@ -223,7 +231,9 @@ def polygon_chips(parts, resolution: int) -> dict[int, tuple[bool, float, float,
     for cell in cells_around(sum(parts, []), resolution):
         window = cell_ring(cell)
         origin = window[0]
-        shared, *weighted = moments([[clip_to_convex(ring - origin, window - origin) for ring in part] for part in parts])
+        shared, *weighted = moments(
+            [[clip_to_convex(ring - origin, window - origin) for ring in part] for part in parts]
+        )
         share = shared / area([[window]])
         if share > 1e-11:
             chips[cell] = bool(share > 1 - 1e-11), float(shared), *(origin + np.array(weighted) / shared).tolist()
@@ -251,8 +261,12 @@ def components(links) -> dict:
 
 def shortest_distances(links) -> dict:
     """Bellman and Ford's relaxation over ``(a, b, cost, is_source)`` links."""
-    best = {node: math.inf for link in links for node in link[:2]} | {node: 0.0 for link in links if link[3] for node in link[:2]}
-    while shorter := [(q, best[p] + cost) for a, b, cost, _ in links for p, q in ((a, b), (b, a)) if best[p] + cost < best[q]]:
+    best = {node: math.inf for link in links for node in link[:2]} | {
+        node: 0.0 for link in links if link[3] for node in link[:2]
+    }
+    while shorter := [
+        (q, best[p] + cost) for a, b, cost, _ in links for p, q in ((a, b), (b, a)) if best[p] + cost < best[q]
+    ]:
         best |= dict(sorted(shorter, key=lambda offer: -offer[1]))
     return {node: None if math.isinf(distance) else distance for node, distance in best.items()}
 
@@ -268,4 +282,6 @@ def density_clusters(keys: list[int], xy: np.ndarray, radius: float, min_points:
     core = {key for key in near if len(near[key]) >= min_points}
     names = components((key, other) for key in core for other in near[key] if other in core)
     clusters = {key: min((names[other] for other in near[key] if other in core), default=None) for key in near}
-    return [(key, "core" if key in core else "noise" if name is None else "border", name) for key, name in clusters.items()]
+    return [
+        (key, "core" if key in core else "noise" if name is None else "border", name) for key, name in clusters.items()
+    ]

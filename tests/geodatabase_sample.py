@@ -45,7 +45,9 @@ def row_record(kinds, values, has_points: bool = True) -> bytes:
         if value is not None and kind in _LAYOUTS:
             record += struct.pack(_LAYOUTS[kind], value)
         elif value is not None:
-            data = value.encode() if kind else b"\1" + b"".join(_varint(round((v - _ORIGIN) * _SCALE) + 1) for v in value)
+            data = value.encode() if kind else b"\1" + b"".join(
+                _varint(round((v - _ORIGIN) * _SCALE) + 1) for v in value
+            )
             record += _varint(len(data)) + data
     return _sized(record)
 
@@ -53,7 +55,9 @@ def row_record(kinds, values, has_points: bool = True) -> bytes:
 def index_frame(slots: int) -> tuple[bytes, bytes]:
     """What comes before and after the row offsets in a .gdbtablx file."""
     blocks = -(-slots // 1024)
-    return struct.pack("<4i", 3, blocks, slots, OFFSET_BYTES), bytes(-slots % 1024 * OFFSET_BYTES) + struct.pack("<4i", 0, blocks, blocks, 0)
+    return struct.pack("<4i", 3, blocks, slots, OFFSET_BYTES), bytes(-slots % 1024 * OFFSET_BYTES) + struct.pack(
+        "<4i", 0, blocks, blocks, 0
+    )
 
 
 def table_files(number: int, fields: dict[str, int], rows: list, has_points: bool = True) -> dict[str, bytes]:
@@ -67,4 +71,6 @@ def table_files(number: int, fields: dict[str, int], rows: list, has_points: boo
 
 def catalog_files(*layers: str) -> dict[str, bytes]:
     """Table 1, which gives the layers the numbers from 2."""
-    return table_files(1, {"Name": TEXT, "FileFormat": INT}, [(name, 0) for name in ("GDB_SystemCatalog", *layers)], False)
+    return table_files(
+        1, {"Name": TEXT, "FileFormat": INT}, [(name, 0) for name in ("GDB_SystemCatalog", *layers)], False
+    )

@@ -80,7 +80,9 @@ def shapefile(stem: str, fields: list[tuple], records: list[tuple], encoding: st
     header = struct.pack(">i", 9994).ljust(100, b"\0")
     shp, shx = header, header
     dbf = struct.pack("<4xIHH20x", len(records), 33 + 32 * len(fields), 1 + sum(field[2] for field in fields))
-    dbf += b"".join(struct.pack("<11sc4xBB14x", name.encode(), kind.encode(), *size) for name, kind, *size in fields) + b"\r"
+    dbf += b"".join(
+        struct.pack("<11sc4xBB14x", name.encode(), kind.encode(), *size) for name, kind, *size in fields
+    ) + b"\r"
     for number, (is_deleted, shape, *values) in enumerate(records, 1):
         shx += struct.pack(">2i", len(shp) // 2, len(shape) // 2)
         shp += struct.pack(">2i", number, len(shape) // 2) + shape
@@ -88,7 +90,9 @@ def shapefile(stem: str, fields: list[tuple], records: list[tuple], encoding: st
     return {f"{stem}.shp": shp, f"{stem}.shx": shx, f"{stem}.dbf": dbf, f"{stem}.cpg": encoding.encode()}
 
 
-def geotiff(cells, order="<", block=(4, None), deflate=False, predictor=1, srid=7899, no_data=None, corner=(0, 0), big=False):
+def geotiff(
+    cells, order="<", block=(4, None), deflate=False, predictor=1, srid=7899, no_data=None, corner=(0, 0), big=False
+):
     """A file of 10 m cells. ``block`` is the rows and columns of a tile, or the rows of a strip and None."""
     (height, width), (block_height, tile_width) = cells.shape, block
     block_width, blocks = tile_width or width, []
@@ -106,7 +110,9 @@ def geotiff(cells, order="<", block=(4, None), deflate=False, predictor=1, srid=
     start, sizes = 4096, list(map(len, blocks))
     offsets = np.cumsum([start, *sizes[:-1]]).tolist()
     tags = {256: [width], 257: [height], 258: [8 * cells.itemsize], 259: [8 if deflate else 1], 317: [predictor]}
-    tags |= {322: [tile_width], 323: [block_height], 324: offsets, 325: sizes} if tile_width else {273: offsets, 278: [block_height], 279: sizes}
+    tags |= {322: [tile_width], 323: [block_height], 324: offsets, 325: sizes} if tile_width else {
+        273: offsets, 278: [block_height], 279: sizes
+    }
     tags |= {339: [" uif".index(cells.dtype.kind)]} | ({34735: [1, 1, 0, 1, 3072, 0, 1, srid]} if srid else {})
     fields = {tag: (4, "I", values) for tag, values in tags.items()}
     if corner:
@@ -116,7 +122,9 @@ def geotiff(cells, order="<", block=(4, None), deflate=False, predictor=1, srid=
 
     word = struct.Struct(order + ("Q" if big else "I"))
     head = (b"II" if order == "<" else b"MM") + (
-        struct.pack(order + "3H2Q", 43, 8, 0, 16, len(fields)) if big else struct.pack(order + "HIH", 42, 8, len(fields))
+        struct.pack(order + "3H2Q", 43, 8, 0, 16, len(fields))
+        if big
+        else struct.pack(order + "HIH", 42, 8, len(fields))
     )
     extra = b""
     for tag, (kind, code, values) in sorted(fields.items()):

@@ -87,7 +87,12 @@ def test_shapefile_features(spark, data_dir):
             turns = [((ring[1:, 0] - ring[:-1, 0]) * (ring[1:, 1] + ring[:-1, 1])).sum() for ring in rings]
             holes = sum(bool(turn < 0) for turn in turns) if layer in ("localities", "flood_extents") else 0
             attributes = (values.get("UFI") and int(values["UFI"]), values[label], values["FLOOD_OBS_"])
-            measures = (len(rings) - holes, holes, sum(map(len, rings)), *(brute.bounds(rings) if rings else [None] * 4))
+            measures = (
+                len(rings) - holes,
+                holes,
+                sum(map(len, rings)),
+                *(brute.bounds(rings) if rings else [None] * 4),
+            )
             expected.append((path, layer, number, *attributes, *measures))
     result = rows_of(deliveries.read_shapefile_features(spark, data_dir))
     assert_same_rows([row[:-1] for row in result], expected)
@@ -111,7 +116,10 @@ def test_bronze_tables_are_replaced(spark, data_dir, tables):
     }
     sizes = {layer: [sum(map(len, record[3])) for record in live_records(data_dir, layer)] for layer in LABELS}
     sizes["addresses"] = [int(line[-1] is not None) for line in address_lines(data_dir)]
-    expected = [(deliveries.BRONZE_TABLES[layer][0], len(n), n.count(0), sum(n), attributes[layer]) for layer, n in sizes.items()]
+    expected = [
+        (deliveries.BRONZE_TABLES[layer][0], len(n), n.count(0), sum(n), attributes[layer])
+        for layer, n in sizes.items()
+    ]
     tables.overwrite_table("bronze_road", spark.range(3))
     for _ in range(2):
         assert_same_rows(deliveries.load_bronze_layers(spark, data_dir, tables.name), expected)
@@ -149,7 +157,9 @@ def read_tiff(content):
         (across,), (down,) = tags.get(322, [width]), tags.get(323, tags.get(278, [height]))
         corners = [(top, left) for top in range(0, height, down) for left in range(0, width, across)]
         cells = np.zeros((height, width), sample)
-        for (top, left), place, size in zip(corners, tags.get(324) or tags[273], tags.get(325) or tags[279], strict=True):
+        for (top, left), place, size in zip(
+            corners, tags.get(324) or tags[273], tags.get(325) or tags[279], strict=True
+        ):
             (data,) = struct.unpack_from(f"{size}s", content, place)
             block = np.frombuffer(data if tags[259] == (1,) else zlib.decompress(data), sample).reshape(-1, across)
             block = block.cumsum(axis=1).astype(sample) if tags.get(317) == (2,) else block
@@ -173,7 +183,16 @@ def test_geotiff_tiles(spark, data_dir, tables):
         for row, col in np.ndindex(-(-height // 32), -(-width // 32)):
             tile = file["cells"][32 * row :, 32 * col :][:32, :32]
             frame = (*tile.shape[::-1], x0 + 32 * col * dx, y0 + 32 * row * dy, dx, dy)
-            expected.append((file["file_path"], row, col, file["srid"], *frame, np.where(np.isnan(tile), None, tile).ravel().tolist()))
+            expected.append(
+                (
+                    file["file_path"],
+                    row,
+                    col,
+                    file["srid"],
+                    *frame,
+                    np.where(np.isnan(tile), None, tile).ravel().tolist(),
+                )
+            )
     assert_same_rows(grids.read_geotiff_tiles(spark, data_dir, namespace=tables.name), expected)
     reported = {row.file_path for row in tables.scan_table("unreadable_rasters").collect() if row.problem}
     assert reported == {file["file_path"] for file in rasters(data_dir) if "cells" not in file}
@@ -181,12 +200,17 @@ def test_geotiff_tiles(spark, data_dir, tables):
 
 def test_raster_footprints(spark, data_dir):
     expected = [
-        (file["file_path"], *((True, file["srid"], *file["size"], *file["box"]) if "box" in file else (False, *[None] * 7)))
+        (
+            file["file_path"],
+            *((True, file["srid"], *file["size"], *file["box"]) if "box" in file else (False, *[None] * 7)),
+        )
         for file in rasters(data_dir)
     ]
     result = rows_of(grids.raster_footprints(spark, data_dir))
     assert_same_rows([row[:-1] for row in result], expected)
-    assert all(brute.bounds(brute.parse_wkt(row[-1])[2][0]) == row[5:9] if row[1] else row[-1] is None for row in result)
+    assert all(
+        brute.bounds(brute.parse_wkt(row[-1])[2][0]) == row[5:9] if row[1] else row[-1] is None for row in result
+    )
 
 
 def test_cities_and_footprints_map(spark, data_dir, tables):
@@ -196,7 +220,10 @@ def test_cities_and_footprints_map(spark, data_dir, tables):
         3857: lambda xy: np.degrees([xy[:, 0] / 6378137, 2 * np.arctan(np.exp(xy[:, 1] / 6378137)) - np.pi / 2]).T,
     }
     drawn = [file for file in rasters(data_dir, "box") if file["srid"] in to_degrees]
-    expected = [("cities", 1, str(c["ucl_code11"]), c["ucl_name11"], *brute.bounds(c["rings"])) for c in brute.usable(data_dir, "cities")]
+    expected = [
+        ("cities", 1, str(c["ucl_code11"]), c["ucl_name11"], *brute.bounds(c["rings"]))
+        for c in brute.usable(data_dir, "cities")
+    ]
     for file in drawn:
         corners = np.array([(x, y) for x in file["box"][::2] for y in file["box"][1::2]])
         expected.append(("footprints", 2, file["file_path"], None, *brute.bounds([to_degrees[file["srid"]](corners)])))

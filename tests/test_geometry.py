@@ -36,18 +36,41 @@ STATUSES = {
     "missing": [None],
     "empty": ["POINT EMPTY", " multipolygon  empty ", "GEOMETRYCOLLECTION EMPTY"],
     "malformed": [
-        *("", " ", "None", "POINT", "POINT ()", "POINT (1", "POINT (1 2", "POINT (1 2) x", "POINT (1 2 3)", "POINT Z (1 2 3)"),
-        *("POINT (NaN NaN)", "POINT (1e999 0)", "POINT (1d 2)", "POINT (1 2, 3 4)", "POINT (1-2 3)", "POINTEMPTY", "PÖINT (1 2)"),
+        *(
+            "",
+            " ",
+            "None",
+            "POINT",
+            "POINT ()",
+            "POINT (1",
+            "POINT (1 2",
+            "POINT (1 2) x",
+            "POINT (1 2 3)",
+            "POINT Z (1 2 3)",
+        ),
+        *(
+            "POINT (NaN NaN)",
+            "POINT (1e999 0)",
+            "POINT (1d 2)",
+            "POINT (1 2, 3 4)",
+            "POINT (1-2 3)",
+            "POINTEMPTY",
+            "PÖINT (1 2)",
+        ),
         *("LINESTRING (1 2, 3 4,)", "POLYGON (0 0, 1 0, 1 1, 0 0)", "MULTIPOLYGON ((0 0, 1 0, 1 1, 0 0))"),
     ],
     "wrong_kind": ["MULTIPOINT (1 2, 3 4)", "GEOMETRYCOLLECTION (POINT (1 2), LINESTRING (1 2, 3 4))"],
-    "degenerate": ["LINESTRING (1 2)", "POLYGON ((0 0, 1 0, 0 0))", "POLYGON ((0 0, 1 0, 1 1, 0 0), (0 0, 1 0, 1 1, 0 1))"],
+    "degenerate": [
+        "LINESTRING (1 2)", "POLYGON ((0 0, 1 0, 0 0))", "POLYGON ((0 0, 1 0, 1 1, 0 0), (0 0, 1 0, 1 1, 0 1))"
+    ],
 }
 
 
 @pytest.fixture(scope="module")
 def odd_texts(spark):
-    return frame(spark, [(status, text) for status, texts in STATUSES.items() for text in texts], "wanted string, text string")
+    return frame(
+        spark, [(status, text) for status, texts in STATUSES.items() for text in texts], "wanted string, text string"
+    )
 
 
 def test_every_text_gets_its_status(odd_texts):
@@ -68,7 +91,9 @@ def test_text_and_binary_round_trips(spark):
     *rows, absent = rows_of(decoded.selectExpr("text", "bytes", to_geojson("geom")))
     assert [row[0] for row in rows] == EVERY_KIND and absent == (None, None, None)
     for _, data, geojson in rows:
-        assert json.loads(geojson) == json.loads(duckdb.execute("SELECT st_asgeojson(st_geomfromwkb(?))", [data]).fetchone()[0])
+        assert json.loads(geojson) == json.loads(
+            duckdb.execute("SELECT st_asgeojson(st_geomfromwkb(?))", [data]).fetchone()[0]
+        )
 
 
 def test_odd_binary():
@@ -76,7 +101,15 @@ def test_odd_binary():
     assert wkb.decode(struct.pack("<BII", 1, 4, 1) + point)[1][0][0].tolist() == [[1, 2]]
     assert wkb.decode(struct.pack("<BI2d", 1, 1, np.nan, np.nan)) == ("POINT", [])
     assert wkb.decode(struct.pack("<BII", 1, 6, 0)) == ("MULTIPOLYGON", [])
-    invalid = [None, b"", point[:-1], point + b"\0", b"\7" + point[1:], struct.pack("<BII", 1, 6, 1) + point, struct.pack("<BII", 1, 2, 2**32 - 1)]
+    invalid = [
+        None,
+        b"",
+        point[:-1],
+        point + b"\0",
+        b"\7" + point[1:],
+        struct.pack("<BII", 1, 6, 1) + point,
+        struct.pack("<BII", 1, 2, 2**32 - 1),
+    ]
     assert {wkb.decode(data)[0] for data in invalid} == {None}
 
 
@@ -89,7 +122,9 @@ def test_reprojection_is_accurate_and_the_same_for_points_and_lines(spark):
     xy = np.vstack([(2_500_000, 2_500_000), (0, 0), np.random.default_rng(0).uniform(2e6, 3e6, (200, 2))])
     line = ops.assign_srid(shapes(spark, [line_text(xy)]), 7899)
     in_line = np.array(rows_of(ops.explode_vertices(ops.reproject(line, 4326)).select("x", "y")))
-    as_points = np.array(rows_of(ops.explode_vertices(line).selectExpr(*convert_xy("x", "y", 7899, 4326)).toDF("lon", "lat")))
+    as_points = np.array(
+        rows_of(ops.explode_vertices(line).selectExpr(*convert_xy("x", "y", 7899, 4326)).toDF("lon", "lat"))
+    )
     assert np.array_equal(in_line, as_points) and np.allclose(in_line, brute.to_lon_lat(xy), 0, 1e-11)
     assert in_line[0] == pytest.approx([145, -37], abs=1e-12)
     back = ops.explode_vertices(ops.reproject(ops.reproject(line, 3857), 7899)).select("x", "y")
@@ -106,13 +141,22 @@ def test_unknown_systems_are_refused(spark):
 
 
 def test_measures(spark):
-    measured = shapes(spark, EVERY_KIND[-1:]).selectExpr(*(f("geom") for f in (G.area, G.piece_count, G.hole_count, G.vertex_count)))
+    measured = shapes(spark, EVERY_KIND[-1:]).selectExpr(
+        *(f("geom") for f in (G.area, G.piece_count, G.hole_count, G.vertex_count))
+    )
     assert tuple(measured.first()) == (40.5 - 2 + 0.5, 2, 1, 12)
 
 
 def test_small_rings_keep_four_vertices(spark):
-    texts = ["POLYGON ((0 0, 1 0, 2 0, 2 1, 1 2, 0 0))", "POLYGON ((0 0, 0 0, 0 0, 0 0))", "LINESTRING (0 0, 1 1, 2 0)", None]
-    assert rows_of(simplify(shapes(spark, texts), 100).selectExpr(G.vertex_count("geom"))) == [(4,), (4,), (2,), (None,)]
+    texts = [
+        "POLYGON ((0 0, 1 0, 2 0, 2 1, 1 2, 0 0))",
+        "POLYGON ((0 0, 0 0, 0 0, 0 0))",
+        "LINESTRING (0 0, 1 1, 2 0)",
+        None,
+    ]
+    assert rows_of(
+        simplify(shapes(spark, texts), 100).selectExpr(G.vertex_count("geom"))
+    ) == [(4,), (4,), (2,), (None,)]
 
 
 def test_only_real_days_in_one_format_are_dates(spark):

@@ -22,7 +22,13 @@ def street_grid(random, side: int, share: float) -> np.ndarray:
 def test_components_of_long_paths_and_hubs(spark, links_per_task):
     random = np.random.default_rng(1)
     path, spokes = np.arange(2000, 3000), np.arange(3001, 4000)
-    links = np.vstack([street_grid(random, 30, 0.55), np.column_stack([path[:-1], path[1:]]), np.column_stack([0 * spokes + 3000, spokes])])
+    links = np.vstack(
+        [
+            street_grid(random, 30, 0.55),
+            np.column_stack([path[:-1], path[1:]]),
+            np.column_stack([0 * spokes + 3000, spokes]),
+        ]
+    )
     links = (random.permutation(4000) - 2000)[links].tolist() + [[9000, 9000], [9001, 9002], [9002, 9001]]
     labels = connected_components(frame(spark, links, "a bigint, b bigint"), links_per_task)
     assert_same_rows(labels.df, brute.components(links).items())
@@ -33,7 +39,9 @@ def test_shortest_paths(spark, links_per_task):
     random = np.random.default_rng(2)
     pairs = street_grid(random, 22, 0.75).tolist() + [[0, 1], [5, 5], [900, 901]]
     links = [(a, b, float(random.choice([0, 1, 2.5, 40])), number % 400 == 0) for number, (a, b) in enumerate(pairs)]
-    table = frame(spark, [(*link, link[0]) for link in links], "a bigint, b bigint, cost double, is_source boolean, place bigint")
+    table = frame(
+        spark, [(*link, link[0]) for link in links], "a bigint, b bigint, cost double, is_source boolean, place bigint"
+    )
     assert_same_rows(distances_to_sources(table, links_per_task), brute.shortest_distances(links).items())
 
 

@@ -16,11 +16,17 @@ from tests.compare import assert_same_rows, rows_of
 
 def indexed(data_dir, layer, resolution=9, distinct=False):
     rows = brute.usable(data_dir, layer, lon_lat=True, distinct=distinct)
-    return [row | {"h3": cell} for row, cell in zip(rows, hexagons.cells_at(brute.positions(rows), resolution).tolist())]
+    return [
+        row | {"h3": cell} for row, cell in zip(rows, hexagons.cells_at(brute.positions(rows), resolution).tolist())
+    ]
 
 
 def box_hill(data_dir):
-    return [row for row in brute.usable(data_dir, "localities", lon_lat=True) if "box hill" in (row["locality"] or "").lower()]
+    return [
+        row
+        for row in brute.usable(data_dir, "localities", lon_lat=True)
+        if "box hill" in (row["locality"] or "").lower()
+    ]
 
 
 def contained(points, polygons):
@@ -36,14 +42,20 @@ def along_elgar_road(data_dir):
 
 
 @pytest.mark.parametrize(
-    "job, layer, table", [(indexing.build_silver_address, "addresses", "silver_address"), (indexing.build_silver_road_infra, "road_infra", "silver_road_infra")]
+    "job, layer, table",
+    [
+        (indexing.build_silver_address, "addresses", "silver_address"),
+        (indexing.build_silver_road_infra, "road_infra", "silver_road_infra"),
+    ],
 )
 def test_silver_points_keep_every_row(spark, data_dir, tables, job, layer, table):
     job(spark, data_dir, tables.name)
     result = job(spark, data_dir, tables.name)
     placed = {row["ufi"]: (*row["at"].tolist(), row["h3"]) for row in indexed(data_dir, layer)}
     attributes = result.columns[:-3]
-    expected = [(*map(row.get, attributes), *placed.get(row["ufi"], [None] * 3)) for row in brute.table(data_dir, layer)]
+    expected = [
+        (*map(row.get, attributes), *placed.get(row["ufi"], [None] * 3)) for row in brute.table(data_dir, layer)
+    ]
     assert_same_rows(result, expected, 1e-10)
     for text, lon, lat in rows_of(tables.scan_table(table).select("geom_4326", "lon", "lat")):
         assert text is None if lon is None else brute.parse_wkt(text)[2][0][0].tolist() == [[lon, lat]]
@@ -73,24 +85,39 @@ def check_polygon_chips(result, polygons, resolution):
 
 
 def test_locality_chips(spark, data_dir, tables):
-    check_polygon_chips(indexing.build_named_locality_chips(spark, data_dir, namespace=tables.name), box_hill(data_dir), 9)
+    check_polygon_chips(
+        indexing.build_named_locality_chips(spark, data_dir, namespace=tables.name), box_hill(data_dir), 9
+    )
     assert tables.scan_table("box_hill_polygons_outlines").count() == len(box_hill(data_dir))
 
 
 def test_flood_chips(spark, data_dir):
-    check_polygon_chips(indexing.build_silver_flooding(spark, data_dir), brute.usable(data_dir, "flood_extents", lon_lat=True), 7)
+    check_polygon_chips(
+        indexing.build_silver_flooding(spark, data_dir), brute.usable(data_dir, "flood_extents", lon_lat=True), 7
+    )
 
 
 def test_infra_along_named_road(spark, data_dir):
     expected = [
-        (road["ufi"], road["ftype_code"], road["left_loc"], point["ufi"], point["ftype_code"], *point["at"].tolist(), point["h3"])
+        (
+            road["ufi"],
+            road["ftype_code"],
+            road["left_loc"],
+            point["ufi"],
+            point["ftype_code"],
+            *point["at"].tolist(),
+            point["h3"],
+        )
         for road, point in along_elgar_road(data_dir)
     ]
     assert_same_rows(roads.infra_along_named_road(spark, data_dir), expected)
 
 
 def test_stored_chips_find_the_infrastructure_inside(spark, data_dir):
-    expected = [(point["ufi"], point["h3"], polygon["ufi"]) for point, polygon in contained(indexed(data_dir, "road_infra"), box_hill(data_dir))]
+    expected = [
+        (point["ufi"], point["h3"], polygon["ufi"])
+        for point, polygon in contained(indexed(data_dir, "road_infra"), box_hill(data_dir))
+    ]
     assert_same_rows(roads.infra_in_locality_chips(spark, data_dir).select("ufi", "h3", "locality_ufi"), expected)
 
 
@@ -103,7 +130,9 @@ def test_flood_pairs_by_parent(spark, data_dir):
             xy = brute.positions(children[cell])
             in_both = np.intersect1d(brute.inside(xy, flood["rings"]), brute.inside(xy, [brute.cell_ring(cell)]))
             for row in children[cell] if core else [children[cell][at] for at in in_both]:
-                expected.append((row["ufi"], row["ezi_address"], row["h3"], cell, flood["feature_id"], flood["incident_n"], core))
+                expected.append(
+                    (row["ufi"], row["ezi_address"], row["h3"], cell, flood["feature_id"], flood["incident_n"], core)
+                )
     assert_same_rows(floods.addresses_in_flood_zones_by_parent(spark, data_dir), expected)
 
 
@@ -131,7 +160,10 @@ def test_property_estimates_are_close_and_combine(spark, data_dir, tables):
 
 def test_flood_hotspots(spark, data_dir):
     points = indexed(data_dir, "addresses", distinct=True)
-    flooded = {point["ufi"]: point["h3"] for point, _ in contained(points, brute.usable(data_dir, "flood_extents", lon_lat=True))}
+    flooded = {
+        point["ufi"]: point["h3"]
+        for point, _ in contained(points, brute.usable(data_dir, "flood_extents", lon_lat=True))
+    }
     total, wet, at_corner = Counter(point["h3"] for point in points), Counter(flooded.values()), defaultdict(set)
     corners = {cell: list(map(tuple, brute.cell_ring(cell))) for cell in total}
     for cell in total:
@@ -174,7 +206,10 @@ def containment_layers(pairs, key, polygon_label, point_label, cell_label):
     shapes = {(np.concatenate(polygon["rings"]).tobytes(), polygon[polygon_label]): polygon for _, polygon in occupied}
     return [
         *(("cells", 1, cell, label, *brute.bounds([brute.cell_ring(cell)])) for cell, label in cells),
-        *(("polygons", 2, shape[key], shape[polygon_label], *brute.bounds(shape["rings"])) for shape in shapes.values()),
+        *(
+            ("polygons", 2, shape[key], shape[polygon_label], *brute.bounds(shape["rings"]))
+            for shape in shapes.values()
+        ),
         *{("points", 3, point["ufi"], point[point_label], *brute.bounds(point["rings"])) for point, _ in pairs},
     ]
 
@@ -186,8 +221,12 @@ def test_locality_map_replaces_its_folder(spark, data_dir, tmp_path):
     maps.named_road_map(spark, data_dir, output_dir=str(tmp_path / "map"))
     result = maps.locality_infra_map(spark, data_dir, output_dir=str(tmp_path / "map"))
     pairs = contained(indexed(data_dir, "road_infra"), box_hill(data_dir))
-    assert_same_rows(checked_features(result, COLOURS), containment_layers(pairs, "ufi", "locality", "ftype_code", "ftype_code"))
-    assert {path.name for path in (tmp_path / "map").glob("layer=*")} == {"layer=cells", "layer=polygons", "layer=points"}
+    assert_same_rows(
+        checked_features(result, COLOURS), containment_layers(pairs, "ufi", "locality", "ftype_code", "ftype_code")
+    )
+    assert {path.name for path in (tmp_path / "map").glob("layer=*")} == {
+        "layer=cells", "layer=polygons", "layer=points"
+    }
 
 
 def test_flood_map(spark, data_dir):
@@ -217,7 +256,9 @@ def test_road_and_infra_layers(spark, data_dir):
 
 def test_overlay_image_requests(spark, data_dir):
     def tile(lon, lat):
-        return math.floor((lon + 180) / 360 * 8192), math.floor((1 - math.asinh(math.tan(math.radians(lat))) / math.pi) * 4096)
+        return math.floor((lon + 180) / 360 * 8192), math.floor(
+            (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) * 4096
+        )
 
     tiles = set()
     for flood in brute.usable(data_dir, "flood_extents", lon_lat=True):

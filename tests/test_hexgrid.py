@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landlattice.kernels import hexagons, icosahedron, wkb
-from landlattice.operators.hexgrid import cell_polygons, coarsen_cells, explode_neighbourhoods, index_points, label_cells
+from landlattice.operators.hexgrid import (
+    cell_polygons,
+    coarsen_cells,
+    explode_neighbourhoods,
+    index_points,
+    label_cells,
+)
 from landlattice.operators.tessellation import tessellate_lines, tessellate_polygons
 from tests import brute
 from tests.compare import rows_of
@@ -45,12 +51,17 @@ def test_cells_tile_the_sphere(resolution):
     assert len(cells) == 2 + 120 * 7**resolution
     assert np.array_equal(hexagons.cells_at(hexagons.centres(cells), resolution), cells)
 
-    pairs = {(cell, other) for cell, around in zip(cells.tolist(), hexagons.neighbours(cells).tolist()) for other in around}
+    pairs = {
+        (cell, other) for cell, around in zip(cells.tolist(), hexagons.neighbours(cells).tolist()) for other in around
+    }
     assert len(pairs) == 6 * len(cells) - 12 and pairs == {pair[::-1] for pair in pairs}
 
     corners, counts = hexagons.outlines(cells)
     following = np.concatenate([np.roll(ring, -1, axis=0) for ring in np.split(corners, np.cumsum(counts)[:-1])])
-    a, b, c = (icosahedron.unit_vectors(*np.radians(v).T) for v in (hexagons.centres(cells).repeat(counts, 0), corners, following))
+    a, b, c = (
+        icosahedron.unit_vectors(*np.radians(v).T)
+        for v in (hexagons.centres(cells).repeat(counts, 0), corners, following)
+    )
     areas = 2 * np.arctan2((a * np.cross(b, c)).sum(axis=1), 1 + (a * b + b * c + c * a).sum(axis=1))
     assert areas.min() > 0 and areas.sum() == pytest.approx(4 * np.pi, rel=1e-12)
 
@@ -60,11 +71,15 @@ def test_cells_tile_the_sphere(resolution):
 def test_a_point_lies_in_its_cell(lon, lat, resolution):
     ring = brute.cell_ring(hexagons.cells_at(np.array([[lon, lat]]), resolution)[0])
     point = np.array([[lon + 360 * round((ring[0, 0] - lon) / 360), lat]])
-    assert len(brute.inside(point, [ring])) or brute.distances(point, [ring])[0] < 0.01 * hexagons.side_range(resolution)[0]
+    assert len(
+        brute.inside(point, [ring])
+    ) or brute.distances(point, [ring])[0] < 0.01 * hexagons.side_range(resolution)[0]
 
 
 def test_cell_columns_pass_nulls_through(spark):
-    points = frame(spark, [(-122.418307270836, 37.7752702151959), (None, 1.0), (float("nan"), 1.0)], "lon double, lat double")
+    points = frame(
+        spark, [(-122.418307270836, 37.7752702151959), (None, 1.0), (float("nan"), 1.0)], "lon double, lat double"
+    )
     cells = index_points(points, 9)
     labelled = cell_polygons(label_cells(coarsen_cells(cells, 7), "parent")).select("label", "geom.kind")
     assert rows_of(labelled) == [("872830828ffffff", "POLYGON"), (None, None), (None, None)]
@@ -91,10 +106,14 @@ def chips_by_feature(chips):
 def test_polygon_chips_partition_the_polygon(spark, resolution):
     random, polygons = np.random.default_rng(resolution), []
     for place in PLACES:
-        polygons.append([[star(random, place, 0.06, 60), star(random, place, 0.008, 9)], [star(random, place, 0.002, 7)]])
+        polygons.append(
+            [[star(random, place, 0.06, 60), star(random, place, 0.008, 9)], [star(random, place, 0.002, 7)]]
+        )
         polygons.append([[star(random, place, 1e-4, 5)]])
         polygons.append([[square(*np.subtract(place, 0.02), 0.04), square(*place, 1e-5)]])
-    found = chips_by_feature(tessellate_polygons(shapes(spark, [polygon_text(*parts) for parts in polygons] + [None], srid=4326), resolution))
+    found = chips_by_feature(
+        tessellate_polygons(shapes(spark, [polygon_text(*parts) for parts in polygons] + [None], srid=4326), resolution)
+    )
     assert len(found) == len(polygons)
     for number, parts in enumerate(polygons):
         assert sum(brute.area(chip) for _, chip in found[number].values()) == pytest.approx(brute.area(parts), rel=1e-8)
@@ -113,11 +132,15 @@ def test_a_cell_outline_is_its_own_core_chip(spark):
 
 def test_line_chips_add_up_to_the_line(spark):
     random = np.random.default_rng(3)
-    lines = [[random.normal(place, spread, (12, 2)) for _ in range(2)] for place in PLACES for spread in (1e-4, 0.003, 0.1)]
+    lines = [
+        [random.normal(place, spread, (12, 2)) for _ in range(2)] for place in PLACES for spread in (1e-4, 0.003, 0.1)
+    ]
     lines += [[brute.cell_ring(0x89BE635630FFFFF)], [np.array([PLACES[0], PLACES[0], np.add(PLACES[0], 0.01)])]]
     found = chips_by_feature(tessellate_lines(shapes(spark, [line_text(*line) for line in lines], srid=4326), 9))
     for number, line in enumerate(lines):
-        assert sum(brute.length(sum(chip, [])) for _, chip in found[number].values()) == pytest.approx(brute.length(line), rel=1e-9)
+        assert sum(brute.length(sum(chip, [])) for _, chip in found[number].values()) == pytest.approx(
+            brute.length(line), rel=1e-9
+        )
 
 
 def test_tessellation_refuses_metres(spark):

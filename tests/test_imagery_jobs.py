@@ -34,7 +34,9 @@ def test_exported_files_hold_every_pixel_once(spark, data_dir, tables, tmp_path,
         result = rows_of(imagery.export_band_geotiffs(spark, data_dir, str(tmp_path), tables.name))
         assert_same_rows([row[:-1] for row in result], expected, 1e-5)
         assert sum(path.is_file() for path in tmp_path.rglob("*")) == sum(row[-1] for row in result)
-    assert_same_rows(tables.scan_table("geotiff_manifest").select("name"), list_files(spark, str(tmp_path)).select("name"))
+    assert_same_rows(
+        tables.scan_table("geotiff_manifest").select("name"), list_files(spark, str(tmp_path)).select("name")
+    )
 
 
 def test_ndvi_by_hex_cell(spark, data_dir, clear):
@@ -48,11 +50,16 @@ def test_ndvi_by_hex_cell(spark, data_dir, clear):
 
 def bodies_of(water: set[tuple]) -> list[tuple]:
     steps = ((0, 0), (0, 1), (1, 0))
-    links = [((scene, row, col), (scene, row + down, col + right)) for scene, row, col in water for down, right in steps]
+    links = [
+        ((scene, row, col), (scene, row + down, col + right)) for scene, row, col in water for down, right in steps
+    ]
     members = {}
     for pixel, first in brute.components(link for link in links if link[1] in water).items():
         members.setdefault(first, []).append(pixel[1:])
-    return [(*first, len(body), max(body)[0], min(col for _, col in body), max(col for _, col in body)) for first, body in members.items()]
+    return [
+        (*first, len(body), max(body)[0], min(col for _, col in body), max(col for _, col in body))
+        for first, body in members.items()
+    ]
 
 
 def test_water_bodies(spark, data_dir, clear):

@@ -14,7 +14,11 @@ _STATEMENTS = {
     for name, sql in vars(module).items()
     if isinstance(sql, str) and not name.startswith("_")
 }
-_JOBS = {name: job for module in (addresses, edits, floods, imagery, maps, quality, roads, scenes) for name, job in vars(module).items()}
+_JOBS = {
+    name: job
+    for module in (addresses, edits, floods, imagery, maps, quality, roads, scenes)
+    for name, job in vars(module).items()
+}
 
 
 @pytest.mark.parametrize("name", _STATEMENTS)

@@ -34,7 +34,18 @@ def folder_of(spark, path, files: dict[str, bytes]):
 
 
 def test_odd_names_stay_in_their_folder_and_come_back(spark, tmp_path):
-    names = ["a/b c.zip", "../up", "/root", "_hidden", "a/.b", "100%25", "é#?*", "x" * 300, "escaped-names/00/content", ""]
+    names = [
+        "a/b c.zip",
+        "../up",
+        "/root",
+        "_hidden",
+        "a/.b",
+        "100%25",
+        "é#?*",
+        "x" * 300,
+        "escaped-names/00/content",
+        "",
+    ]
     rows = frame(spark, [(name, name.encode() or None) for name in names], "name string, content binary")
     folder = save_as_files(rows, "name", "content", str(tmp_path / "some files"))
     assert_same_rows(list_files(spark, folder).select("name", "length"), [(name, len(name.encode())) for name in names])
@@ -46,9 +57,16 @@ def test_odd_names_stay_in_their_folder_and_come_back(spark, tmp_path):
 def test_archives(spark, tmp_path, split_bytes):
     members = {"notes/": b"", "notes/empty": b"", "../../escape": b"x" * 200, "last": b"payload" * 30}
     good = samples.zipped(members, zipfile.ZIP_STORED)
-    files = {"good.zip": good, "flipped.zip": good.replace(b"payload", b"PAYLOAD", 1), "cut.zip": good[:-30], "empty.zip": b""}
+    files = {
+        "good.zip": good,
+        "flipped.zip": good.replace(b"payload", b"PAYLOAD", 1),
+        "cut.zip": good[:-30],
+        "empty.zip": b"",
+    }
     unpacked = ingest_archives(folder_of(spark, tmp_path / "in", files), str(tmp_path / "out"), split_bytes)
-    stored = [(row.archive_path, row.member, open(locate(row.path)[1], "rb").read()) for row in unpacked.members.collect()]
+    stored = [
+        (row.archive_path, row.member, open(locate(row.path)[1], "rb").read()) for row in unpacked.members.collect()
+    ]
     assert_same_rows(stored, [("good.zip", *member) for member in list(members.items())[1:]])
     assert {row.name for row in unpacked.unreadable.collect()} == set(files) - {"good.zip"}
     assert sum(path.is_file() for path in (tmp_path / "out" / "good.zip").rglob("*")) == 3
@@ -67,7 +85,9 @@ def test_shapefiles(spark, tmp_path, split_bytes):
     ]
     files = samples.shapefile("a/things", fields, records, "ISO-8859-1") | samples.shapefile("a/nothing", fields, [])
     files |= samples.shapefile("b/things", [("size", "N", 8, 2)], [(False, struct.pack("<i", 5), "1.50")])
-    files |= {"c/things.shp": files["a/things.shp"]} | samples.shapefile("d/things", fields, records) | {"d/things.shp": files["a/things.shp"][:-8]}
+    files |= {"c/things.shp": files["a/things.shp"]} | samples.shapefile("d/things", fields, records) | {
+        "d/things.shp": files["a/things.shp"][:-8]
+    }
     found = Shapefiles(folder_of(spark, tmp_path, files))
     features = geometry_to_wkt(found.read("things", 7899, split_bytes), "text", digits=0).drop("geom")
     nested = "MULTIPOLYGON (((0 0, 0 20, 20 20, 20 0, 0 0), (2 2, 18 2, 18 18, 2 18, 2 2)), "
@@ -86,7 +106,9 @@ def test_shapefiles(spark, tmp_path, split_bytes):
 
 def test_layers_take_the_callers_reader(spark, tmp_path):
     def numbers(stream):
-        return ({"n": int(line)} if line.strip().isdigit() else BadRecord(line.decode(), "no number") for line in stream)
+        return (
+            {"n": int(line)} if line.strip().isdigit() else BadRecord(line.decode(), "no number") for line in stream
+        )
 
     loaded = ingest_layers(folder_of(spark, tmp_path, {"a.txt": b"1\nx\n3"}), numbers, "n int")
     assert_same_rows(loaded.records, [("a.txt", 1, 1), ("a.txt", 3, 3)])
@@ -94,7 +116,9 @@ def test_layers_take_the_callers_reader(spark, tmp_path):
 
 
 def test_bad_geojson_lines_do_not_affect_the_others(spark, tmp_path):
-    good = json.dumps({"properties": {"ID": 1, "NAME": "Zoë "}, "geometry": {"coordinates": [1, 2.5]}}, ensure_ascii=False)
+    good = json.dumps(
+        {"properties": {"ID": 1, "NAME": "Zoë "}, "geometry": {"coordinates": [1, 2.5]}}, ensure_ascii=False
+    )
     lines = [good, "", good[:30], "[1]", '{"properties": {"ID": "x"}, "geometry": null}\r', "{}"]
     files = folder_of(spark, tmp_path, {"a": "\n".join(lines).encode() + b"\n\xff"})
     loaded = ingest_layers(files, read_geojson_points, "id bigint, name string, x double, y double", keep=())
@@ -111,12 +135,22 @@ def test_every_tiff_layout_gives_the_same_cells(spark, tmp_path, split_bytes):
         for number, (kind, order, block, packing) in enumerate([*layouts, ("f4", "<", (16, 16), (True, 3))])
     }
     whole = samples.geotiff(values.astype("u2"), srid=None, corner=(100, 900))
-    damaged = {"cut.tif": whole[:-10], "header.tif": whole[:60], "text.tif": b"no image, just words", "loose.tif": samples.geotiff(values, corner=None)}
+    damaged = {
+        "cut.tif": whole[:-10],
+        "header.tif": whole[:60],
+        "text.tif": b"no image, just words",
+        "loose.tif": samples.geotiff(values, corner=None),
+    }
     table = folder_of(spark, tmp_path, files | damaged)
 
     tiles, unreadable = ingest_rasters(table, split_bytes=split_bytes)
-    expected = [(row, col, 10.0 * col + 5, -10.0 * row - 5, None if v == 7 else float(v), len(files)) for (row, col), v in np.ndenumerate(values)]
-    assert_same_rows(raster_to_pixels(tiles, ["cells"]).groupBy("pixel_row", "pixel_col", "x", "y", "cells").count(), expected)
+    expected = [
+        (row, col, 10.0 * col + 5, -10.0 * row - 5, None if v == 7 else float(v), len(files))
+        for (row, col), v in np.ndenumerate(values)
+    ]
+    assert_same_rows(
+        raster_to_pixels(tiles, ["cells"]).groupBy("pixel_row", "pixel_col", "x", "y", "cells").count(), expected
+    )
     assert_same_rows(unreadable.select("name"), zip(damaged))
     placed = read_headers(table.where(table["name"].isin(*damaged))).where("problem IS NULL")
     assert_same_rows(placed, [("cut.tif", None, 35, 70, 100.0, 900.0, 10.0, -10.0, None)])
@@ -124,9 +158,15 @@ def test_every_tiff_layout_gives_the_same_cells(spark, tmp_path, split_bytes):
 
 def test_geodatabase(spark, tmp_path, tables):
     kinds = {"UFI": geodatabase_sample.LONG, "LABEL": geodatabase_sample.TEXT, "MADE": geodatabase_sample.DATE_TIME}
-    rows = [(10**10 + n, "é" * (n % 99), 44848.5, (2.5e6 + n / 8, -3.0)) if n % 7 else None for n in range(1500)] + [(None,) * 4]
-    folder_of(spark, tmp_path, geodatabase_sample.catalog_files("ADDRESS") | geodatabase_sample.table_files(2, kinds, rows))
-    expected = [(n + 1, *row[:2], datetime(2022, 10, 14, 12), *row[3]) for n, row in enumerate(rows[:-1]) if row] + [(1501, *[None] * 5)]
+    rows = [
+        (10**10 + n, "é" * (n % 99), 44848.5, (2.5e6 + n / 8, -3.0)) if n % 7 else None for n in range(1500)
+    ] + [(None,) * 4]
+    folder_of(
+        spark, tmp_path, geodatabase_sample.catalog_files("ADDRESS") | geodatabase_sample.table_files(2, kinds, rows)
+    )
+    expected = [
+        (n + 1, *row[:2], datetime(2022, 10, 14, 12), *row[3]) for n, row in enumerate(rows[:-1]) if row
+    ] + [(1501, *[None] * 5)]
     assert_same_rows(read_feature_classes(spark, str(tmp_path)), expected)
     stored = load_address_register(spark, str(tmp_path), "ADDRESS", tables.name)
     assert stored.columns == ["ufi", "label", "made", "geometry"] and stored.count() == len(expected)
@@ -141,22 +181,34 @@ def test_scene_items(spark):
     problems = {
         None: [item(assets=[], geometry=7), item("2022-12-31t23:30:00.123456z"), item()],
         "no text": [None],
-        "not a JSON object": ["", "busy", "[]", "null", item()[:-1], item() + " x", f"[{item()}]", item().replace('"', "'")],
+        "not a JSON object": [
+            "", "busy", "[]", "null", item()[:-1], item() + " x", f"[{item()}]", item().replace('"', "'")
+        ],
         "no string id": [item(id=5), item(id=None)],
-        "no usable bbox": [item(bbox=[3, 2, 1, 4]), item(bbox=[1, 2, 3]), item(bbox=[1, 2, 3, 4, 5]), item(bbox=[1, "2", 3, 4])],
-        "no RFC 3339 datetime": [item("2023-01-01"), item("2023-02-30T00:00:00Z"), item("2023-01-01T00:00:00"), item(properties=3)],
+        "no usable bbox": [
+            item(bbox=[3, 2, 1, 4]), item(bbox=[1, 2, 3]), item(bbox=[1, 2, 3, 4, 5]), item(bbox=[1, "2", 3, 4])
+        ],
+        "no RFC 3339 datetime": [
+            item("2023-01-01"), item("2023-02-30T00:00:00Z"), item("2023-01-01T00:00:00"), item(properties=3)
+        ],
     }
     texts = [(problem, text) for problem in problems for text in problems[problem]]
-    items = parse_scene_items(frame(spark, [(n, *row) for n, row in enumerate(texts)], "harvest_id bigint, wanted string, item_json string"))
+    items = parse_scene_items(
+        frame(spark, [(n, *row) for n, row in enumerate(texts)], "harvest_id bigint, wanted string, item_json string")
+    )
     assert rows_of(items.where("NOT problem <=> wanted").select("item_json", "problem")) == []
-    assert rows_of(current_scenes(items).select("harvest_id", "sensed_at")) == [(2, datetime(2022, 12, 31, 23, 30, 0, 123456))]
+    assert rows_of(current_scenes(items).select("harvest_id", "sensed_at")) == [
+        (2, datetime(2022, 12, 31, 23, 30, 0, 123456))
+    ]
 
 
 def test_tables(spark, tables):
     tables.create_table("numbers", spark.range(3))
     with pytest.raises(Exception, match="ALREADY_EXISTS"):
         tables.create_table("numbers", spark.range(3))
-    doubled = tables.materialize_query("numbers", "SELECT 2 * id AS twice FROM IDENTIFIER(:old)", {"old": tables.identifier("numbers")})
+    doubled = tables.materialize_query(
+        "numbers", "SELECT 2 * id AS twice FROM IDENTIFIER(:old)", {"old": tables.identifier("numbers")}
+    )
     assert doubled.columns == ["twice"]
     assert_same_rows(doubled, [(0,), (2,), (4,)])
 
@@ -182,7 +234,9 @@ def test_keyed_table(spark, tables):
 
 def test_a_window_prunes_the_point_store(spark, tables, capsys):
     xy = np.random.default_rng(0).uniform((143, -39), (147, -36), (3000, 2))
-    store = write_point_store(tables, "store", frame(spark, [(n, *at) for n, at in enumerate(xy.tolist())], "id int, lon double, lat double"))
+    store = write_point_store(
+        tables, "store", frame(spark, [(n, *at) for n, at in enumerate(xy.tolist())], "id int, lon double, lat double")
+    )
     window = read_window(store, 144.9, -37.5, 145.2, -37.2)
     assert_same_rows(window.select("id"), zip(brute.within_bounds(xy, [square(144.9, -37.5, 0.3)]).tolist()))
     window.explain("formatted")

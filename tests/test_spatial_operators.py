@@ -31,7 +31,12 @@ def awkward_polygons(seed: int, count: int = 12):
     random = np.random.default_rng(seed)
     polygons = [
         [[square(-8, -8, 16), square(-4, -4, 8)], [square(-2, -2, 4)]],
-        [[np.array([(0, -12), (12, 0), (0, 12), (-12, 0), (0, -12)], float), np.array([(0, 4), (3, 1), (-3, 1), (0, 4)], float)]],
+        [
+            [
+                np.array([(0, -12), (12, 0), (0, 12), (-12, 0), (0, -12)], float),
+                np.array([(0, 4), (3, 1), (-3, 1), (0, 4)], float),
+            ]
+        ],
         [[square(8, -8, 16).repeat(2, axis=0)]],
         [[square(0, 0, 3)], [square(3, 3, 2)]],
     ]
@@ -52,7 +57,9 @@ def point_table(spark, xy, key="point"):
 def test_points_on_rings_are_outside(spark, cell_size):
     polygons, xy = awkward_polygons(1), np.mgrid[-26:26:0.5, -26:26:0.5].reshape(2, -1).T
     pairs = joins.join_points_in_polygons(point_table(spark, xy), index_polygons(layer(spark, polygons), cell_size), XY)
-    expected = [(at, number) for number, parts in enumerate(polygons) for at in brute.inside(xy, sum(parts, [])).tolist()]
+    expected = [
+        (at, number) for number, parts in enumerate(polygons) for at in brute.inside(xy, sum(parts, [])).tolist()
+    ]
     assert_same_rows(pairs.select("point", "id"), expected)
 
 
@@ -60,7 +67,9 @@ def test_border_and_whole_polygon_tests(spark):
     polygons, xy = awkward_polygons(2, count=2), np.mgrid[-14:14:1.0, -14:14:1.0].reshape(2, -1).T
     points, shapes_ = point_table(spark, xy), layer(spark, polygons)
     rings = dict(enumerate(sum(parts, []) for parts in polygons))
-    on_border = [(at, number) for number in rings for at in np.flatnonzero(brute.distances(xy, rings[number]) < 1e-12).tolist()]
+    on_border = [
+        (at, number) for number in rings for at in np.flatnonzero(brute.distances(xy, rings[number]) < 1e-12).tolist()
+    ]
     assert_same_rows(joins.join_points_on_rings(points, shapes_, 4.0, XY).select("point", "id").distinct(), on_border)
     inside = [(at, number) for number in rings for at in brute.inside(xy, rings[number]).tolist()]
     assert_same_rows(points.join(shapes_).where(contains_point("geom", *XY)).select("point", "id"), inside)
@@ -81,13 +90,19 @@ def test_huge_polygons_get_coarser_cells(spark, either_join):
 
 def test_centres_on_rings_are_not_rasterized(spark):
     polygons, cells = awkward_polygons(4), np.mgrid[-20:20, -20:20].reshape(2, -1).T
-    expected = [(n, *cell) for n, parts in enumerate(polygons) for cell in cells[brute.inside(2.0 * cells + 1, sum(parts, []))].tolist()]
+    expected = [
+        (n, *cell)
+        for n, parts in enumerate(polygons)
+        for cell in cells[brute.inside(2.0 * cells + 1, sum(parts, []))].tolist()
+    ]
     assert_same_rows(rasterize(layer(spark, polygons), 2.0), expected)
 
 
 def test_overlap_areas(spark):
     left, right = awkward_polygons(5, 5), awkward_polygons(6, 5)
-    areas = [(i, j, brute.area_covered([sum(a, []), sum(b, [])], 2)) for i, a in enumerate(left) for j, b in enumerate(right)]
+    areas = [
+        (i, j, brute.area_covered([sum(a, []), sum(b, [])], 2)) for i, a in enumerate(left) for j, b in enumerate(right)
+    ]
     found = overlap_areas(layer(spark, left, "i"), layer(spark, right, "j"), 8.0).where("abs(overlap) > 1e-9")
     assert_same_rows(found, [pair for pair in areas if pair[2] > 1e-9])
 
@@ -96,7 +111,11 @@ def test_overlap_areas(spark):
 def test_dissolve(spark, tile_size, shapes_per_task):
     polygons = awkward_polygons(7, 40)
     grouped = derive(layer(spark, polygons), name="IF(id < 4 OR id > 42, NULL, id % 2)")
-    merged = rows_of(geometry_to_wkt(dissolve(grouped, ["name"], 7899, tile_size, shapes_per_task), "text").select("name", "text", "area"))
+    merged = rows_of(
+        geometry_to_wkt(
+            dissolve(grouped, ["name"], 7899, tile_size, shapes_per_task), "text"
+        ).select("name", "text", "area")
+    )
     probes = np.random.default_rng(0).uniform(-30, 30, (3000, 2))
     for name, members in {None: polygons[:4] + polygons[43:], 0: polygons[4:43:2], 1: polygons[5:43:2]}.items():
         members = [sum(parts, []) for parts in members]
@@ -108,20 +127,33 @@ def test_dissolve(spark, tile_size, shapes_per_task):
 
 
 def wet_lengths(spark, lines, polygons):
-    stretches = stretches_inside(shapes(spark, [line_text(line) for line in lines], "line"), index_polygons(layer(spark, polygons), 4.0))
+    stretches = stretches_inside(
+        shapes(spark, [line_text(line) for line in lines], "line"), index_polygons(layer(spark, polygons), 4.0)
+    )
     return summarise(with_uncovered_length(stretches, "line"), ["line"], wet="sum(new_m)").where("wet > 1e-9")
 
 
 def test_lines_inside_polygons(spark, either_join):
     polygons, lines = awkward_polygons(8, 3), np.random.default_rng(8).uniform(-40, 40, (40, 3, 2))
     pieces = [brute.pieces_inside([line], [sum(parts, []) for parts in polygons]) for line in lines]
-    expected = [(number, float(lengths[held.any(axis=0)].sum())) for number, (lengths, _, held) in enumerate(pieces) if held.any()]
+    expected = [
+        (number, float(lengths[held.any(axis=0)].sum()))
+        for number, (lengths, _, held) in enumerate(pieces)
+        if held.any()
+    ]
     assert_same_rows(wet_lengths(spark, lines, polygons), expected)
 
 
 def test_lines_along_rings_are_dry_and_lines_along_cell_borders_count_once(spark):
     polygons = [[[square(-8, -8, 16), square(-2, -2, 4)]], [[np.array([(20, 0), (30, 10), (20, 10), (20, 0)], float)]]]
-    lines = [*polygons[0][0], *polygons[1][0], [(-20, 4), (10, 4)], [(4, 20), (4, -20)], [(-20, 2), (10, 2)], [(5, 5), (5, 5)]]
+    lines = [
+        *polygons[0][0],
+        *polygons[1][0],
+        [(-20, 4), (10, 4)],
+        [(4, 20), (4, -20)],
+        [(-20, 2), (10, 2)],
+        [(5, 5), (5, 5)],
+    ]
     assert_same_rows(wet_lengths(spark, lines, polygons), [(3, 16.0), (4, 16.0), (5, 12.0)])
 
 
@@ -130,7 +162,11 @@ def test_boxes_of_all_sizes(spark):
     corners = random.integers(-8, 8, (2, 120, 2)) / 16
     left, right = np.dstack([corners, corners + random.choice([0, 1 / 16, 1 / 8, 2, 150], (2, 120, 2))]).tolist()
     tables = [
-        frame(spark, [(number, *box) for number, box in enumerate(boxes)], f"{key} int, west double, south double, east double, north double")
+        frame(
+            spark,
+            [(number, *box) for number, box in enumerate(boxes)],
+            f"{key} int, west double, south double, east double, north double",
+        )
         for key, boxes in (("i", left), ("j", right))
     ]
     expected = [(i, j) for i, a in enumerate(left) for j, b in enumerate(right) if brute.boxes_meet(a, b)]
@@ -141,9 +177,15 @@ def test_boxes_of_all_sizes(spark):
 
 
 def test_circles_reach_over_the_antimeridian(spark):
-    points = frame(spark, [(1, -179.999, 60.0), (2, 179.98, 60.0), (3, 179.99, 60.0)], "point int, lon double, lat double")
+    points = frame(
+        spark, [(1, -179.999, 60.0), (2, 179.98, 60.0), (3, 179.99, 60.0)], "point int, lon double, lat double"
+    )
     places = frame(spark, [(179.999, 60.0)], "lon double, lat double")
-    assert_same_rows(join_points_around_places(points, places, 1000).select("point", "distance_m"), [(1, 111.195), (3, 500.378)], 1e-3)
+    assert_same_rows(
+        join_points_around_places(points, places, 1000).select("point", "distance_m"),
+        [(1, 111.195), (3, 500.378)],
+        1e-3,
+    )
 
 
 def scattered(seed: int, count: int) -> np.ndarray:
@@ -163,7 +205,9 @@ def test_nearest_points(spark, rows_per_shard, targets):
         for place, other in enumerate(np.argsort(gaps[at], kind="stable")[:3].tolist(), 1)
     ]
     search = Search("target", 3, block_size=128.0, rows_per_shard=rows_per_shard)
-    assert_same_rows(nearest_points(point_table(spark, xy), point_table(spark, others, "target"), search).drop(*XY), expected)
+    assert_same_rows(
+        nearest_points(point_table(spark, xy), point_table(spark, others, "target"), search).drop(*XY), expected
+    )
 
 
 @pytest.mark.parametrize("rows_per_shard, limit", [(50_000, 300.0), (25, 300.0), (50_000, np.inf)])
@@ -175,7 +219,9 @@ def test_nearest_line(spark, rows_per_shard, limit):
         for at, row in enumerate(gaps)
     ]
     search = Search("id", max_distance=limit, tie=1e-6, block_size=128.0, rows_per_shard=rows_per_shard)
-    assert_same_rows(nearest_line(point_table(spark, xy), shapes(spark, map(line_text, lines)), search).drop(*XY), expected)
+    assert_same_rows(
+        nearest_line(point_table(spark, xy), shapes(spark, map(line_text, lines)), search).drop(*XY), expected
+    )
 
 
 def test_points_stay_when_there_is_no_target(spark):

@@ -18,7 +18,9 @@ def notebook(spark, data_dir):
     tables = Namespace.named_or_new(session, None)
     session.catalog.setCurrentDatabase(tables.name)
     for layer in ("addresses", "flood_extents", "localities", "road_infra", "roads"):
-        tables.overwrite_table(layer, read_dataset(session, data_dir, layer).selectExpr("*", f"{LON_LAT_TEXT} AS shape"))
+        tables.overwrite_table(
+            layer, read_dataset(session, data_dir, layer).selectExpr("*", f"{LON_LAT_TEXT} AS shape")
+        )
     return session
 
 

@@ -57,9 +57,13 @@ def test_a_later_harvest_withdraws_a_scene(spark, tables, tmp_path):
     def picks_after(harvest_id, scene, day, cloud):
         properties = {"datetime": f"2023-01-{day}T00:00:00Z", "eo:cloud_cover": cloud}
         item = json.dumps({"id": scene, "collection": "optical", "bbox": [0, 0, 1, 1], "properties": properties})
-        frame(spark, [(harvest_id, datetime(2023, 2, 1), item)], DATASETS["scene_items"].schema).write.parquet(str(tmp_path), "append")
+        frame(
+            spark, [(harvest_id, datetime(2023, 2, 1), item)], DATASETS["scene_items"].schema
+        ).write.parquet(str(tmp_path), "append")
         feed = feeds.read_feed(spark, str(tmp_path), "scene_items", 10)
-        feeds.run_until_drained(imagery.latest_scene_writer(feed, places, SceneFilter(["optical"], max_cloud=10), tables))
+        feeds.run_until_drained(
+            imagery.latest_scene_writer(feed, places, SceneFilter(["optical"], max_cloud=10), tables)
+        )
         return rows_of(imagery.latest_scenes(tables).read().select("candidates", "scene_id"))
 
     places = place_boxes(frame(spark, [(1, ["1", "2", "1", "2"])], "place_id bigint, boundingbox array<string>"))
@@ -72,19 +76,33 @@ def test_a_later_harvest_withdraws_a_scene(spark, tables, tmp_path):
 
 def test_late_edits_undo_nothing(spark, tables):
     def merge(*changes):
-        rows = [(n, pfi, kind, datetime(2023, 1, day), datetime(2023, 3, 1), None, label, None, None, None) for n, pfi, kind, day, label in changes]
+        rows = [
+            (n, pfi, kind, datetime(2023, 1, day), datetime(2023, 3, 1), None, label, None, None, None)
+            for n, pfi, kind, day, label in changes
+        ]
         register.merge(frame(spark, rows, DATASETS["address_edits"].schema))
 
     register = edits.AddressRegister(tables)
-    register.start_from(frame(spark, [(n, n, None, "start", None, None, None) for n in range(1, 5)], DATASETS["addresses"].schema))
+    register.start_from(
+        frame(spark, [(n, n, None, "start", None, None, None) for n in range(1, 5)], DATASETS["addresses"].schema)
+    )
     merge((10, 1, "delete", 5, None), (11, 2, "update", 5, "newer"), (12, 3, "delete", 5, None))
     for _ in range(2):
-        merge((13, 1, "update", 4, "late"), (9, 2, "update", 5, "tied"), (14, 3, "update", 5, "again"), (15, 7, "update", 1, None))
-    assert_same_rows(register.read().select("pfi", "ezi_address"), [(2, "newer"), (3, "again"), (4, "start"), (7, None)])
+        merge(
+            (13, 1, "update", 4, "late"),
+            (9, 2, "update", 5, "tied"),
+            (14, 3, "update", 5, "again"),
+            (15, 7, "update", 1, None),
+        )
+    assert_same_rows(
+        register.read().select("pfi", "ezi_address"), [(2, "newer"), (3, "again"), (4, "start"), (7, None)]
+    )
 
 
 def test_refreshing_twice_leaves_the_same_exposure(spark, data_dir, tables):
-    remaining = rows_of(edits.refresh_flood_exposure(spark, data_dir, tables.name).where("outcome != 'left'").drop("outcome"))
+    remaining = rows_of(
+        edits.refresh_flood_exposure(spark, data_dir, tables.name).where("outcome != 'left'").drop("outcome")
+    )
     exposure = edits.FloodExposure(tables, flood_index(spark, data_dir))
     assert_same_rows(exposure.pairs(), remaining)
     exposure.apply(read_dataset(spark, data_dir, "address_edits"))

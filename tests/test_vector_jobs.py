@@ -37,7 +37,9 @@ def linking(rows):
 
 
 def test_flooded_road_length(spark, data_dir, wet_roads):
-    expected = [(road["ufi"], road["ezi_rdname"], brute.length(road["rings"]), wet, count) for road, wet, count in wet_roads]
+    expected = [
+        (road["ufi"], road["ezi_rdname"], brute.length(road["rings"]), wet, count) for road, wet, count in wet_roads
+    ]
     assert_same_rows(floods.flooded_road_length(spark, data_dir), [row for row in expected if row[3] > 0.001], 1e-5)
 
 
@@ -47,7 +49,9 @@ def test_locality_flood_overlap(spark, data_dir):
         west, south, east, north = brute.bounds(locality["rings"])
         frame = np.array([(west, south), (east, south), (east, north), (west, north), (west, south)])
         for flood in near:
-            shared = brute.area_covered([locality["rings"], [brute.clip_to_convex(ring, frame) for ring in flood["rings"]]], 2)
+            shared = brute.area_covered(
+                [locality["rings"], [brute.clip_to_convex(ring, frame) for ring in flood["rings"]]], 2
+            )
             if shared >= 1:
                 shares = (shared / brute.area(shape["parts"]) for shape in (locality, flood))
                 expected.append((locality["ufi"], locality["locality"], flood["feature_id"], shared, *shares))
@@ -59,7 +63,12 @@ def test_dissolved_extents_have_the_union_area(spark, data_dir, tables):
     for flood in brute.usable(data_dir, "flood_extents"):
         incidents[flood["incident_n"]].append(flood)
     expected = [
-        (name, len(group), sum(brute.area(f["parts"]) for f in group), brute.area_covered([f["rings"] for f in group], 1))
+        (
+            name,
+            len(group),
+            sum(brute.area(f["parts"]) for f in group),
+            brute.area_covered([f["rings"] for f in group], 1),
+        )
         for name, group in incidents.items()
     ]
     assert_same_rows(floods.dissolve_floods_by_incident(spark, data_dir, tables.name), expected, 1e-3)
@@ -67,7 +76,9 @@ def test_dissolved_extents_have_the_union_area(spark, data_dir, tables):
     stored = defaultdict(list)
     for name, text in rows_of(tables.scan_table("incident_extent").select("incident_n", "geometry")):
         stored[name] += brute.parse_wkt(text)[2]
-    assert_same_rows([(name, brute.area(parts)) for name, parts in stored.items()], [(row[0], row[3]) for row in expected], 1e-3)
+    assert_same_rows(
+        [(name, brute.area(parts)) for name, parts in stored.items()], [(row[0], row[3]) for row in expected], 1e-3
+    )
     xy = brute.positions(brute.usable(data_dir, "addresses")) + 0.0004
     for name, parts in stored.items():
         in_any_flood = np.unique(np.concatenate([brute.inside(xy, flood["rings"]) for flood in incidents[name]]))
@@ -104,9 +115,13 @@ def test_estimated_exposure_errs_only_near_outlines(spark, data_dir):
     xy = brute.positions(brute.usable(data_dir, "addresses", distinct=True))
     for flood in brute.usable(data_dir, "flood_extents"):
         near = brute.within_bounds(xy, flood["rings"], 25)
-        doubtful, inside = set(near[brute.distances(xy[near], flood["rings"]) <= 25]), set(brute.inside(xy, flood["rings"]))
+        doubtful, inside = set(near[brute.distances(xy[near], flood["rings"]) <= 25]), set(
+            brute.inside(xy, flood["rings"])
+        )
         row = result.pop(flood["feature_id"])
-        assert row.incident_n == flood["incident_n"] and len(inside - doubtful) <= row.addresses <= len(inside | doubtful)
+        assert row.incident_n == flood["incident_n"] and len(
+            inside - doubtful
+        ) <= row.addresses <= len(inside | doubtful)
     assert not result
 
 
@@ -134,7 +149,9 @@ def test_nodes_cut_off_by_floods(spark, data_dir, wet_roads):
 
     network, closed = linking(brute.usable(data_dir, "roads")), {road["ufi"] for road, _, count in wet_roads if count}
     (nodes, before), (islands, after) = reach(network), reach([road for road in network if road["ufi"] not in closed])
-    statuses = dict.fromkeys(nodes, "never_connected") | dict.fromkeys(before, "cut_off") | dict.fromkeys(after, "connected")
+    statuses = dict.fromkeys(
+        nodes, "never_connected"
+    ) | dict.fromkeys(before, "cut_off") | dict.fromkeys(after, "connected")
     expected = [(node, status, islands.get(node, node)) for node, status in statuses.items()]
     assert_same_rows(roads.nodes_cut_off_by_floods(spark, data_dir), expected)
 
@@ -196,7 +213,9 @@ def test_outlines_as_text_agree_with_another_decoder(spark, data_dir):
 def test_samples_are_fair(spark, data_dir):
     result = rows_of(quality.sample_features_for_map(spark, data_dir))
     for layer in ("roads", "road_infra", "addresses"):
-        everything = {row["ufi"]: (row["ufi"], *row["at"].tolist()) for row in brute.usable(data_dir, layer, lon_lat=True)}
+        everything = {
+            row["ufi"]: (row["ufi"], *row["at"].tolist()) for row in brute.usable(data_dir, layer, lon_lat=True)
+        }
         sample = [row[1:] for row in result if row[0] == layer]
         assert len(set(sample)) == len(sample) == min(len(everything), 5000)
         assert_same_rows(sample, [everything[row[0]] for row in sample])
