@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from landlattice.functions.sql import quoted
 from landlattice.session import shared_folder
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_SETTING = "spark.landlattice.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 
@@ -51,7 +52,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions if one was chosen, and at least one per core."""
-    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return max(parallelism(spark), int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING, "1")))
 
 
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:

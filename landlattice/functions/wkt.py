@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from landlattice.functions.geometry import first_vertex, vertex, vertices
+
 NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 
 _GEOJSON_TYPES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon")
 
+# Both formats are written by Spark's JSON writer and then repunctuated, which avoids a lambda call per vertex.
+_JSON_TO_WKT = (('{"x":', ""), (',"y":', " "), ("}", ""), ('"', ""), (",", ", "), ("[", "("), ("]", ")"))
+_JSON_TO_POSITIONS = (('{"x":', "["), ('"y":', ""), ("}", "]"))
+
 
 def point_ordinates(wkt: str) -> tuple[str, str]:
     """The x and y of a POINT, or nulls."""
@@ -15,26 +21,28 @@ def point_ordinates(wkt: str) -> tuple[str, str]:
     return x, y
 
 
-def number_text(number: str, digits: int | None = None) -> str:
-    """A number that reads back exactly, or rounded to ``digits`` without exponent or trailing zeros."""
-    if digits is None:
-        return f"string({number})"
-    pattern = ("0." + "#" * digits).rstrip(".")
-    return f"regexp_replace(format_number({number}, '{pattern}'), '^-0$', '0')"
+def point_wkt(x: str, y: str) -> str:
+    return f"concat('POINT (', string({x}), ' ', string({y}), ')')"
 
 
-def point_wkt(x: str, y: str) -> str:
-    return f"concat('POINT (', {number_text(x)}, ' ', {number_text(y)}, ')')"
+def _vertex_json(kind: str, parts: str) -> str:
+    """The vertices as JSON objects, in lists that nest as deeply as the brackets of their WKT."""
+    return f"""CASE WHEN {kind} IN ('POINT', 'LINESTRING') THEN to_json(flatten(flatten({parts})))
+        WHEN {kind} = 'MULTIPOLYGON' THEN to_json({parts}) ELSE to_json(flatten({parts})) END"""
 
 
-def to_wkt(geom: str, digits: int | None = None) -> str:
-    def listed(items: str, bracketed: str = "true") -> str:
-        return f"concat(IF({bracketed}, '(', ''), array_join({items}, ', '), IF({bracketed}, ')', ''))"
+def _rounded(parts: str, digits: int) -> str:
+    pattern = ("0." + "#" * digits).rstrip(".")
+    x, y = (f"regexp_replace(format_number(_v.{axis}, '{pattern}'), '^-0$', '0')" for axis in "xy")
+    return f"transform({parts}, _part -> transform(_part, _ring -> transform(_ring, _v -> {vertex(x, y)})))"
 
-    ring = listed(f"transform(_ring, _v -> concat({number_text('_v.x', digits)}, ' ', {number_text('_v.y', digits)}))")
-    part = listed(f"transform(_part, _ring -> {ring})", f"endswith({geom}.kind, 'POLYGON')")
-    body = listed(f"transform({geom}.parts, _part -> {part})", f"startswith({geom}.kind, 'MULTI')")
-    return f"concat({geom}.kind, ' ', IF(size({geom}.parts) = 0, 'EMPTY', {body}))"
+
+def to_wkt(geom: str, digits: int | None = None) -> str:
+    """Text whose numbers read back exactly, or are rounded to ``digits`` without exponent or trailing zeros."""
+    nested = _vertex_json(f"{geom}.kind", f"{geom}.parts" if digits is None else _rounded(f"{geom}.parts", digits))
+    for old, new in _JSON_TO_WKT:
+        nested = f"replace({nested}, '{old}', '{new}')"
+    return f"concat({geom}.kind, ' ', IF(size({geom}.parts) = 0, 'EMPTY', {nested}))"
 
 
 def geojson_type(geom: str) -> str:
@@ -44,11 +52,8 @@ def geojson_type(geom: str) -> str:
 
 def to_geojson(geom: str) -> str:
     """A GeoJSON geometry object with all vertices in stored order, unrounded."""
-    positions = "transform({}, _v -> array(_v.x, _v.y))".format
-    lines = f"transform({{}}, _ring -> {positions('_ring')})".format
-    everything = positions(f"flatten(flatten({geom}.parts))")
-    coordinates = f"""CASE WHEN {geom}.kind = 'POINT' THEN to_json(flatten({everything}))
-        WHEN {geom}.kind IN ('MULTIPOINT', 'LINESTRING') THEN to_json({everything})
-        WHEN {geom}.kind IN ('MULTILINESTRING', 'POLYGON') THEN to_json({lines(f'flatten({geom}.parts)')})
-        ELSE to_json(transform({geom}.parts, _part -> {lines('_part')})) END"""
-    return f"""concat('{{"type":"', {geojson_type(geom)}, '","coordinates":', {coordinates}, '}}')"""
+    nested = f"""CASE {geom}.kind WHEN 'POINT' THEN coalesce(to_json({first_vertex(geom)}), '[]')
+        WHEN 'MULTIPOINT' THEN to_json({vertices(geom)}) ELSE {_vertex_json(f'{geom}.kind', f'{geom}.parts')} END"""
+    for old, new in _JSON_TO_POSITIONS:
+        nested = f"replace({nested}, '{old}', '{new}')"
+    return f"""concat('{{"type":"', {geojson_type(geom)}, '","coordinates":', {nested}, '}}')"""

@@ -60,7 +60,9 @@ def join_points_in_chips(points: DataFrame, chips: DataFrame, cell: str = "h3")
     """Pair lon/lat points with the polygon chips of the cell they name, if the chip is core or has them inside.
 
     ``cell`` may be the ancestor of a finer cell, which lets tables indexed at two resolutions meet.
-    An ancestor does not always hold the point, so that join can differ from the exact one.
+    An ancestor does not always hold the point, so that join can differ from the exact one. With the
+    point's own cell it differs only within about a millimetre of a fine cell's side, which is straight
+    in a chip and curved on the sphere.
     """
     core = points.join(lookup_side(chips.where("core").drop("chip")), F.expr(f"{cell} = cellid"))
     shapes = geometry_from_wkb(chips.where("NOT core"), "chip", LON_LAT).drop("chip", "core")

@@ -60,7 +60,8 @@ class _Windows(NamedTuple):
     """
 
     cells: np.ndarray
-    outlines: list[np.ndarray]
+    outlines: np.ndarray
+    outline_offsets: np.ndarray
     offsets: np.ndarray
     rings: np.ndarray
 
@@ -76,7 +77,13 @@ class _Windows(NamedTuple):
         rings = closed[(starts[cell] + cell + side)[:, None] + np.minimum(np.arange(7), last)]
         fans = counts[cell] > 6
         rings[fans, 5], rings[fans, 6] = hexagons.centres(cells[cell[fans]]), rings[fans, 0]
-        return cls(cells, np.split(closed, offsets_of(counts + 1)[1:-1]), offsets_of(pieces), rings)
+        return cls(cells, closed, offsets_of(counts + 1), offsets_of(pieces), rings)
+
+    def outline(self, place: int) -> np.ndarray:
+        return self.outlines[self.outline_offsets[place] : self.outline_offsets[place + 1]]
+
+    def rings_of(self, place: int) -> np.ndarray:
+        return self.rings[self.offsets[place] : self.offsets[place + 1]]
 
 
 def _whole_turns(wanted: np.ndarray, given: np.ndarray) -> np.ndarray:
@@ -98,18 +105,29 @@ def _refuse_poles(xy: np.ndarray, resolution: int) -> None:
 def _spans(start: np.ndarray, end: np.ndarray, resolution: int, along_sides: bool):
     """The stretches of edges within cells: edge number, cell, and where on the edge each begins and ends.
 
-    Candidates are the cells of closely spaced probes and their neighbours. Each is then clipped
-    exactly (Cyrus and Beck, 1978). With ``along_sides``, an edge on a side counts for one of its cells.
+    Most edges lie wholly in the cell of their middle. For the others, the candidates are the cells of
+    closely spaced probes and their neighbours. With ``along_sides``, an edge on a side counts for one
+    of the two cells.
     """
     step, reach = end - start, np.hypot(*(end - start).T)
+    edges = np.flatnonzero(reach > _NOISE)
+    own = _clip_edges(start, step, edges, hexagons.cells_at((start + end)[edges] / 2, resolution), along_sides)
+    is_whole = (own[2] == 0) & (own[3] == 1)
+
     probes = np.ceil(reach / hexagons.side_range(resolution)[0]).astype(np.int64)
+    probes[own[0][is_whole]] = 0
     edge, number = expand_ranges(np.zeros_like(probes), probes)
     at = start[edge] + step[edge] * ((number + 0.5) / probes[edge])[:, None]
     probed, which = np.unique(hexagons.cells_at(at, resolution), return_inverse=True)
     around = np.column_stack([probed, hexagons.neighbours(probed)])
-    edge, cell = _distinct_pairs(np.repeat(edge, 7), around[which].ravel())
+    cut = _clip_edges(start, step, *_distinct_pairs(np.repeat(edge, 7), around[which].ravel()), along_sides)
+    has_length = (cut[3] - cut[2]) * reach[cut[0]] > _NOISE
+    return [np.concatenate([whole[is_whole], part[has_length]]) for whole, part in zip(own, cut)]
+
 
-    windows = _Windows.of(around)
+def _clip_edges(start: np.ndarray, step: np.ndarray, edge: np.ndarray, cell: np.ndarray, along_sides: bool):
+    """Clip pairs of an edge and a cell (Cyrus and Beck, 1978). A stretch that does not exist ends before it begins."""
+    windows = _Windows.of(cell)
     place = np.searchsorted(windows.cells, cell)
     pair, window = expand_ranges(windows.offsets[place], np.diff(windows.offsets)[place])
     edge, cell, rings = edge[pair], cell[pair], windows.rings[window]
@@ -121,9 +139,8 @@ def _spans(start: np.ndarray, end: np.ndarray, resolution: int, along_sides: boo
     finish = np.where(rate < 0, meeting, 1).min(axis=1, initial=1)
     heading = np.where(sides[..., 0] == 0, sides[..., 1], sides[..., 0])
     is_open = heading < 0 if along_sides else heading != 0
-    beside = ((rate == 0) & ((depth < 0) | (depth == 0) & is_open)).any(axis=1)
-    within = ~beside & ((finish - begin) * reach[edge] > _NOISE)
-    return edge[within], cell[within], begin[within], finish[within]
+    is_beside = ((rate == 0) & ((depth < 0) | (depth == 0) & is_open)).any(axis=1)
+    return edge, cell, begin, np.where(is_beside, -1, finish)
 
 
 def _chunks(parts: pa.Array, extra_per_row: int = 0) -> Iterator[tuple[int, FlatParts]]:
@@ -232,10 +249,9 @@ def polygon_chips(resolution: int, pieces: pa.Array, boxes: pa.Array):
         for at, place in zip(owned.tolist(), np.searchsorted(windows.cells, cell[owned]).tolist()):
             rings, is_core = rings_by_row[row[at]][0], (row[at], cell[at]) not in on_border
             if not is_core:
-                frames = windows.rings[windows.offsets[place] : windows.offsets[place + 1]] + shift[at]
-                chip = [ring for frame in frames for ring in _clip(rings, frame)]
+                chip = [ring for window in windows.rings_of(place) + shift[at] for ring in _clip(rings, window)]
             elif sum(side_of_ring(centre[at], ring) > 0 for ring in rings) % 2:
-                chip = [windows.outlines[place] + shift[at]]
+                chip = [windows.outline(place) + shift[at]]
             else:
                 continue
             if chip:
@@ -247,7 +263,8 @@ def polygon_chips(resolution: int, pieces: pa.Array, boxes: pa.Array):
 
 
 def _clip(rings: list[np.ndarray], window: np.ndarray) -> list[np.ndarray]:
-    for corner, side in zip(window, np.diff(window, axis=0)):
-        if side.any():
-            rings = keep_left(rings, corner, side)
+    corners, sides = window[:-1], np.diff(window, axis=0)
+    cuts = (cross(sides[:, None], np.concatenate(rings) - corners[:, None]) < 0).any(axis=1)
+    for corner, side in zip(corners[cuts], sides[cuts]):
+        rings = keep_left(rings, corner, side)
     return rings

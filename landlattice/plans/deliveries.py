@@ -190,6 +190,8 @@ def load_bronze_layers(spark: SparkSession, data_dir: str, namespace: str = DEFA
     return load_bronze_tables(spark, _archive_folder(spark, data_dir), namespace)
 
 
-def delivery_to_flood_exposure(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """``find_flooded_addresses`` for the deliveries in ``layer_archives``."""
-    return find_flooded_addresses(spark, _archive_folder(spark, data_dir), namespace)
+def delivery_to_flood_exposure(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """``find_flooded_addresses`` for the deliveries in ``layer_archives``, by default in a new namespace."""
+    return find_flooded_addresses(
+        spark, _archive_folder(spark, data_dir), Namespace.named_or_new(spark, namespace).name
+    )

@@ -65,13 +65,17 @@ def infra_in_named_localities(
 
 
 def infra_in_locality_chips(
-    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_LOCALITY_PATTERN, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_LOCALITY_PATTERN, namespace: str | None = None
 ) -> DataFrame:
-    """Answer ``infra_in_named_localities`` from the stored hexagonal indexes, with each cell and ``core`` flag."""
+    """Answer ``infra_in_named_localities`` from stored hexagonal indexes, with each cell and ``core`` flag.
+
+    Both indexed tables are rebuilt first, by default in a new namespace.
+    """
+    tables = Namespace.named_or_new(spark, namespace)
     points, chips = concurrently(
         spark,
-        lambda: build_silver_road_infra(spark, data_dir, namespace),
-        lambda: build_named_locality_chips(spark, data_dir, pattern, namespace=namespace),
+        lambda: build_silver_road_infra(spark, data_dir, tables.name),
+        lambda: build_named_locality_chips(spark, data_dir, pattern, namespace=tables.name),
     )
     chips = chips.selectExpr("ufi AS locality_ufi", "locality", "cellid", "core", "chip")
     return join_points_in_chips(points, chips).drop("cellid")

@@ -2,7 +2,7 @@
 
 from landlattice.plans.sql import shared as S
 
-_PLACES = "(SELECT * FROM gazetteer WHERE lat BETWEEN -85 AND 85 AND lon BETWEEN -180 AND 180)"
+_PLACES = "(SELECT * FROM gazetteer WHERE isfinite(lat + lon) AND lat BETWEEN -85 AND 85 AND lon BETWEEN -180 AND 180)"
 
 ADDRESS_LOCALITY_MISMATCH = f"""
 WITH holders AS (

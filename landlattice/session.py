@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _checkpoint_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="landlattice-"))
+        configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if configured and f"{urlsplit(configured).path.strip('./')}/" not in (current or ""):
+            context.setCheckpointDir(configured)
+        elif not current and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="landlattice-"))
+        elif not current:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         return context.getCheckpointDir()
 
 

@@ -17,12 +17,13 @@ from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.execution import derive, fan_out
 from landlattice.functions.sql import text
-from landlattice.kernels.batches import flat_map_rows
+from landlattice.kernels.batches import expand_batches, flat_map_rows
 
 _FILE_SCHEMA = "name string, path string, length bigint"
 
@@ -136,6 +137,16 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
+def files_at(df: DataFrame, column: str) -> DataFrame:
+    """Make a file table of rows that name their file's full path. A missing file has a null ``length``."""
+
+    def lengths(paths: pa.Array):
+        yield range(len(paths)), [system.get_file_info(inner).size for system, inner in map(locate, paths.to_pylist())]
+
+    named = derive(df.where(f"{column} IS NOT NULL"), name=column, path=column, _path=column)
+    return expand_batches(named, ["_path"], lengths, "length bigint")
+
+
 def split_files(files: DataFrame, split_bytes: int) -> DataFrame:
     """Repeat each file as ``split`` 0, 1, ... of ``splits``, one per ``split_bytes``, and spread them over tasks."""
     counted = derive(files, splits=f"int(greatest(ceil(length / {split_bytes}), 1))")

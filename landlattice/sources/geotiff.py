@@ -19,8 +19,8 @@ from landlattice.execution import derive, measure, summarise
 from landlattice.functions.projection import LON_LAT
 from landlattice.kernels import tiff
 from landlattice.kernels.batches import expand_batches, offsets_of
-from landlattice.operators.raster import TILE_SIZE
-from landlattice.sources.files import open_row, qualified, safe_name, share_of, split_files, write_file
+from landlattice.operators.raster import TILE_FRAME, TILE_SIZE
+from landlattice.sources.files import files_at, open_row, qualified, safe_name, share_of, split_files, write_file
 
 _GRID_SCHEMA = "srid int, width int, height int, x0 double, y0 double, dx double, dy double"
 _TILE_SCHEMA = (
@@ -87,6 +87,16 @@ def ingest_rasters(files: DataFrame, tile_size: int = TILE_SIZE, split_bytes: in
     return Rasters(tiles, unreadable)
 
 
+def ingest_bands(assets: DataFrame) -> Rasters:
+    """Decode the band files of ``scene_id, band, href, sensed_at`` rows into rows of the ``band_tiles`` table."""
+    files = files_at(assets.select("scene_id", "band", "href", "sensed_at").distinct(), "href")
+    tiles, unreadable = ingest_rasters(files.where("length IS NOT NULL"))
+    missing = derive(files.where("length IS NULL"), problem="'the file does not exist'").select(*unreadable.columns)
+    described = ("scene_id", "band", "tile_row", "tile_col", "href", "sensed_at", *TILE_FRAME, "dx", "dy")
+    pixels = "transform(cells, value -> int(coalesce(value, 0))) AS pixels"
+    return Rasters(tiles.selectExpr(*described, pixels), unreadable.union(missing))
+
+
 def _tiles(file: dict, size: int) -> Iterator[tuple]:
     """The tiles of one split. After damage comes a row with the problem, and with a ``tile_row`` if tiles got out."""
     got_out = file.get("splits", 1) > 1

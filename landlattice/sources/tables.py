@@ -32,7 +32,7 @@ class Namespace:
 
     @classmethod
     def named_or_new(cls, spark: SparkSession, name: str | None) -> Namespace:
-        """The given namespace, or an empty one for a job that is not to build on an earlier run."""
+        """The given namespace, or an empty one for a job that is neither to build on other runs nor to disturb them."""
         return cls(spark, name or f"{DEFAULT_NAMESPACE}_{uuid.uuid4().hex[:12]}")
 
     def identifier(self, table: str) -> str:

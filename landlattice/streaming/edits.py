@@ -36,5 +36,7 @@ def daily_count_writer(edits: DataFrame, tables: Namespace) -> DataStreamWriter:
 def stream_daily_edits_by_cell(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Replay the address edits, and return their counts per day and coarse hexagonal cell."""
     tables = Namespace.named_or_new(spark, namespace)
-    run_until_drained(daily_count_writer(replay(tables, data_dir, "address_edits", "received_at", "edit_id"), tables))
+    run_until_drained(
+        spark, daily_count_writer(replay(tables, data_dir, "address_edits", "received_at", "edit_id"), tables)
+    )
     return daily_edit_counts(tables).read()

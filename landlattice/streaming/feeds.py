@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from landlattice.execution import SHUFFLE_PARTITIONS_SETTING, parallelism
 from landlattice.sources.datasets import DATASETS, read_dataset
 from landlattice.sources.files import child_names
 from landlattice.sources.tables import Namespace
@@ -58,6 +59,18 @@ def set_aside(rows: DataFrame, tables: Namespace, name: str, batch_id: int) -> N
     rows.write.mode("overwrite").parquet(f"{tables.folder(name)}/batch={batch_id}")
 
 
-def run_until_drained(writer: DataStreamWriter) -> None:
-    """Process what has arrived so far, batch by batch, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run_until_drained(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process what has arrived so far, batch by batch, and stop.
+
+    A stream fixes its number of state partitions when it first starts, and adaptive execution never
+    merges them. If the session has not chosen a number, the stream gets one per core.
+    """
+    is_chosen = spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is not None
+    if not is_chosen:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, parallelism(spark))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if not is_chosen:
+            spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
+    query.awaitTermination()

@@ -44,7 +44,7 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str, namespace: str | Non
         lambda: replay(tables, data_dir, "address_edits", "received_at", "edit_id"),
         lambda: flood_index(spark, data_dir, "incident_n"),
     )
-    run_until_drained(alert_writer(edits, floods, tables))
+    run_until_drained(spark, alert_writer(edits, floods, tables))
     return read_appended(tables, "flood_alerts")
 
 
@@ -86,5 +86,5 @@ def stream_flood_observations(spark: SparkSession, data_dir: str, namespace: str
         lambda: replay(tables, data_dir, "flood_extents", "feature_id"),
         lambda: materialize(usable_points(spark, data_dir, "addresses").select("ufi", "lon", "lat").distinct()),
     )
-    run_until_drained(observation_writer(outlines, addresses, tables))
+    run_until_drained(spark, observation_writer(outlines, addresses, tables))
     return flooded_addresses(tables).read()

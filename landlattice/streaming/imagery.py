@@ -88,7 +88,7 @@ def stream_latest_scene(
     tables = Namespace.named_or_new(spark, namespace)
     places = materialize(place_boxes(read_dataset(spark, data_dir, "gazetteer")))
     harvests = replay(tables, data_dir, "scene_items", "harvested_at", "harvest_id")
-    run_until_drained(latest_scene_writer(harvests, places, wanted, tables))
+    run_until_drained(spark, latest_scene_writer(harvests, places, wanted, tables))
     return latest_scenes(tables).read().where("candidates > 0")
 
 
@@ -131,7 +131,7 @@ def ndvi_tile_writer(tiles: DataFrame, tables: Namespace) -> DataStreamWriter:
 def stream_ndvi_tiles(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Replay the band tiles one band after another, and return a summary of each finished vegetation index tile."""
     tables = Namespace.named_or_new(spark, namespace)
-    run_until_drained(ndvi_tile_writer(replay(tables, data_dir, "band_tiles", "band", *TILE_POSITION), tables))
+    run_until_drained(spark, ndvi_tile_writer(replay(tables, data_dir, "band_tiles", "band", *TILE_POSITION), tables))
     return derive(read_appended(tables, "ndvi_tiles"), known="array_compact(ndvi)").selectExpr(
         *TILE_POSITION,
         "size(known) AS pixels",

@@ -1,15 +1,20 @@
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from landlattice.execution import BROADCAST_LIMIT_SETTING
 from landlattice.session import build_session
 from landlattice.sources.tables import Namespace
+from tests.odd_rows import odd_rows
+from tests.samples import write_datasets
+
+DEFAULT_SCALE = "sf0.001"
 
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.01", help="the folder under TEST_DATA_DIR that jobs are checked on")
+    parser.addoption("--scale", default=DEFAULT_SCALE, help="the folder under TEST_DATA_DIR that jobs are checked on")
 
 
 @pytest.fixture(scope="session")
@@ -29,8 +34,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", "sf0.01"))
+def data_dir(request, tmp_path_factory):
+    """The input tables of the chosen scale, with the made-up odd rows added."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", DEFAULT_SCALE))
+    rows = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() + odd for name, odd in odd_rows().items()}
+    return write_datasets(tmp_path_factory.mktemp("tables"), **rows)
 
 
 @pytest.fixture

@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 
 from landlattice.operators.geometry import geometry_to_wkt
-from landlattice.operators.raster import raster_to_pixels
+from landlattice.operators.raster import join_bands, raster_to_pixels
 from landlattice.plans.deliveries import load_address_register
 from landlattice.sources.archives import ingest_archives
+from landlattice.sources.datasets import DATASETS
 from landlattice.sources.files import list_files, locate, save_as_files
 from landlattice.sources.geodatabase import read_feature_classes
-from landlattice.sources.geotiff import ingest_rasters, read_headers
+from landlattice.sources.geotiff import ingest_bands, ingest_rasters, read_headers
 from landlattice.sources.keyed_table import KeyedTable
 from landlattice.sources.layers import BadRecord, ingest_layers, read_geojson_points
 from landlattice.sources.point_store import read_window, write_point_store
@@ -156,6 +157,22 @@ def test_every_tiff_layout_gives_the_same_cells(spark, tmp_path, split_bytes):
     assert_same_rows(placed, [("cut.tif", None, 35, 70, 100.0, 900.0, 10.0, -10.0, None)])
 
 
+def test_band_files_become_band_tiles(spark, tmp_path):
+    red, nir = np.random.default_rng(1).integers(0, 65536, (2, 40, 33), "u2")
+    red[0, 0] = 0
+    folder_of(spark, tmp_path, {"B04": samples.geotiff(red, no_data="0"), "B08": samples.geotiff(nir)})
+    rows = [("scene", band, str(tmp_path / band), datetime(2023, 1, 1)) for band in ("B04", "B08", "B08", "B02")]
+    tiles, unreadable = ingest_bands(
+        frame(spark, rows, "scene_id string, band string, href string, sensed_at timestamp_ntz")
+    )
+    assert ", ".join(map(" ".join, tiles.dtypes)) == DATASETS["band_tiles"].schema
+    pixels = raster_to_pixels(join_bands(tiles, ["red", "nir"]), ["red", "nir"]).select(
+        "pixel_row", "pixel_col", "red", "nir"
+    )
+    assert_same_rows(pixels, [(*at, int(red[at]), int(nir[at])) for at in np.ndindex(red.shape)])
+    assert_same_rows(unreadable.select("band"), [("B02",)])
+
+
 def test_geodatabase(spark, tmp_path, tables):
     kinds = {"UFI": geodatabase_sample.LONG, "LABEL": geodatabase_sample.TEXT, "MADE": geodatabase_sample.DATE_TIME}
     rows = [

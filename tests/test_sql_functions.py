@@ -53,7 +53,8 @@ def test_points_in_named_localities_with_and_without_chips(spark, notebook, data
 
 def test_points_along_a_road(spark, notebook, data_dir):
     pairs = """SELECT r.ufi AS road, p.ufi FROM road_infra p
-        JOIN (SELECT ufi, inline(h3_tessellateaswkb(shape, 9)) FROM roads WHERE ezi_rdname = 'ELGAR ROAD') r
+        JOIN (SELECT ufi, inline(h3_tessellateaswkb(shape, 9)) FROM roads
+            WHERE ezi_rdname = 'ELGAR ROAD' AND shape LIKE '%LINESTRING%') r
         ON cellid = h3_pointash3(shape, 9)"""
     assert_same_rows(notebook.sql(pairs), roads.infra_along_named_road(spark, data_dir).select("road_ufi", "infra_ufi"))
 

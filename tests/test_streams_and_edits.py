@@ -62,7 +62,7 @@ def test_a_later_harvest_withdraws_a_scene(spark, tables, tmp_path):
         ).write.parquet(str(tmp_path), "append")
         feed = feeds.read_feed(spark, str(tmp_path), "scene_items", 10)
         feeds.run_until_drained(
-            imagery.latest_scene_writer(feed, places, SceneFilter(["optical"], max_cloud=10), tables)
+            spark, imagery.latest_scene_writer(feed, places, SceneFilter(["optical"], max_cloud=10), tables)
         )
         return rows_of(imagery.latest_scenes(tables).read().select("candidates", "scene_id"))
 
