@@ -122,7 +122,9 @@ def expand_batches(df: DataFrame, inputs: Sequence[str], expand: Callable, added
     return df.mapInArrow(run, schema)
 
 
-def flat_map_rows(df: DataFrame, produce: Callable[[dict], Iterable[dict]], schema: str, batch_rows: int = 4096):
+def flat_map_rows(
+    df: DataFrame, produce: Callable[[dict], Iterable[dict]], schema: str, batch_rows: int = 4096
+) -> DataFrame:
     """Run ``produce`` on each row, such as a file to read, and stream out the rows that it yields."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)

@@ -131,9 +131,8 @@ class Image:
             raise ValueError(f"compression {compression} is not supported")
         if predictor == 3:
             planes = np.frombuffer(data, "u1").reshape(len(rows), -1).cumsum(axis=1, dtype="u1")
-            return planes.reshape(
-                len(rows), sample_bytes, width
-            ).transpose(0, 2, 1).copy().view(sample.newbyteorder(">"))[..., 0]
+            interleaved = planes.reshape(len(rows), sample_bytes, width).transpose(0, 2, 1).copy()
+            return interleaved.view(sample.newbyteorder(">"))[..., 0]
         bits = np.frombuffer(data, f"{self._order}u{sample_bytes}").reshape(len(rows), width).astype(f"u{sample_bytes}")
         return (bits.cumsum(axis=1, dtype=bits.dtype) if predictor == 2 else bits).view(sample)
 

@@ -47,6 +47,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return df.selectExpr(f"array({', '.join(each)}) AS profile").selectExpr("inline(profile)")
 
 
+def without_empty_columns(df: DataFrame) -> DataFrame:
+    """Drop the columns that hold no value at all. Finding them takes one pass over the table."""
+    return df.drop(*(column.column_name for column in profile_columns(df).where("filled = 0").collect()))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)

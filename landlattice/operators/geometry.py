@@ -5,7 +5,7 @@ Each step adds columns and keeps all rows. Null or unusable input gives null out
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ def geometry_from_wkt(
     return with_column_once(df, output, wkt_reader(srid, kinds)(column))
 
 
-def wkt_reader(srid: int | None = None, kinds: Sequence[str] = G.ALL_KINDS):
+def wkt_reader(srid: int | None = None, kinds: Sequence[str] = G.ALL_KINDS) -> Callable:
     """A function from a WKT column to a geometry column."""
 
     @F.arrow_udf(G.GEOMETRY_TYPE)
@@ -51,7 +51,9 @@ def validate_wkt(df: DataFrame, column: str, kinds: Sequence[str] = G.ALL_KINDS)
     return with_column_once(df, "_checked", check_wkt(column)).select("*", "_checked.*").drop("_checked")
 
 
-def points_from_wkt(df: DataFrame, column: str, srid: int, to_srid: int, names: tuple[str, str] = ("x", "y")):
+def points_from_wkt(
+    df: DataFrame, column: str, srid: int, to_srid: int, names: tuple[str, str] = ("x", "y")
+) -> DataFrame:
     """Parse POINT text straight into two coordinate columns in ``to_srid``.
 
     Point layers are the largest ones, and plain columns keep them in generated code.
@@ -62,7 +64,7 @@ def points_from_wkt(df: DataFrame, column: str, srid: int, to_srid: int, names:
     return derive_once(finite, **dict(zip(names, convert_xy("_x", "_y", srid, to_srid)))).drop("_x", "_y")
 
 
-def wkb_reader(srid: int | None = None):
+def wkb_reader(srid: int | None = None) -> Callable:
     """A function from a WKB column to a geometry column."""
 
     @F.arrow_udf(G.GEOMETRY_TYPE)
@@ -73,7 +75,7 @@ def wkb_reader(srid: int | None = None):
     return read_wkb
 
 
-def wkb_writer():
+def wkb_writer() -> Callable:
     """A function from a geometry column to a WKB column."""
 
     @F.arrow_udf("binary")
@@ -122,12 +124,16 @@ def points_from_lonlat(df: DataFrame, lon: str = "lon", lat: str = "lat", output
     return derive(df, **{output: G.point(lon, lat, LON_LAT)})
 
 
-def bounds_to_polygons(df: DataFrame, box: Sequence[str] = G.BOX, srid: str | int = LON_LAT, output: str = "geom"):
+def bounds_to_polygons(
+    df: DataFrame, box: Sequence[str] = G.BOX, srid: str | int = LON_LAT, output: str = "geom"
+) -> DataFrame:
     """Closed rectangles from four columns of bounds. ``srid`` is a number or a column."""
     return derive(df, **{output: G.rectangle(*box, srid)})
 
 
-def radius_circles(df: DataFrame, metres: float, segments: int = 64, point: str = "geom", output: str = "circle"):
+def radius_circles(
+    df: DataFrame, metres: float, segments: int = 64, point: str = "geom", output: str = "circle"
+) -> DataFrame:
     """A polygon of true radius around each lon/lat point, starting north and running clockwise."""
     centre = G.first_vertex(point)
     bearing = f"(_step % {segments}) * 360D / {segments}"

@@ -65,7 +65,7 @@ def explode_box_cells(df: DataFrame, box: Sequence[str] = BOX) -> DataFrame:
 
 
 def explode_edge_cells(edges: DataFrame, margin: float = 0.0) -> DataFrame:
-    """Repeat each edge for the cells that it passes within ``margin`` of; ``last_x`` ends each row of them.
+    """Repeat each edge for the cells that it passes within ``margin`` of.
 
     The cells follow the edge, so a long diagonal one does not fill its bounding box.
     """
@@ -77,9 +77,8 @@ def explode_edge_cells(edges: DataFrame, margin: float = 0.0) -> DataFrame:
         _xb=f"IF(y1 = y2, x2, {x_at(f'least({high}, (cell_y + 1D) * cell_size + {pad})')})",
     )
     slack = f"({pad} + IF(x1 = x2, 0D, cell_size * 1e-6D))"
-    spans = derive(ends, last_x=grid_index(f"greatest(_xa, _xb) + {slack}", "cell_size"))
-    columns = f"sequence({grid_index(f'least(_xa, _xb) - {slack}', 'cell_size')}, last_x)"
-    return spans.selectExpr("*", f"explode({columns}) AS cell_x").drop("_xa", "_xb")
+    columns = grid_range(f"least(_xa, _xb) - {slack}", f"greatest(_xa, _xb) + {slack}", "cell_size")
+    return ends.selectExpr("*", f"explode({columns}) AS cell_x").drop("_xa", "_xb")
 
 
 def _with_fitting_size(boxes: DataFrame, finest: float, cells_across: int) -> DataFrame:

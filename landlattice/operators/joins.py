@@ -26,6 +26,11 @@ def join_points_in_polygons(points: DataFrame, index: GridIndex, xy: tuple[str,
     return near.where(is_in_trapezoid(*xy, "_trapezoid")).drop("trapezoids", "_trapezoid")
 
 
+def join_contains(points: DataFrame, polygons: DataFrame, geom: str = "geom") -> DataFrame:
+    """``join_points_in_polygons`` for lon/lat polygons that have no index yet and are joined only once."""
+    return join_points_in_polygons(points, index_polygons(polygons, DEGREE_CELL, geom))
+
+
 def probe_polygons(points: DataFrame, index: GridIndex, xy: tuple[str, str] = LON_LAT_COLUMNS) -> DataFrame:
     """``join_points_in_polygons`` that loses no point, as the input of an aggregate by point.
 

@@ -58,9 +58,8 @@ def covering_tiles(boxes: DataFrame, zoom: int) -> DataFrame:
         )
 
     rows = boxes.selectExpr("*", f"{between(webmap.tile_y('north', zoom), webmap.tile_y('south', zoom))} AS tile_y")
-    return rows.selectExpr(
-        f"{between(webmap.tile_x('west', zoom), webmap.tile_x('east', zoom))} AS tile_x", "tile_y"
-    ).distinct()
+    columns = between(webmap.tile_x("west", zoom), webmap.tile_x("east", zoom))
+    return rows.selectExpr(f"{columns} AS tile_x", "tile_y").distinct()
 
 
 def map_image_requests(tiles: DataFrame, zoom: int, service: str, layers: Sequence[str]) -> DataFrame:

@@ -9,31 +9,32 @@ A point without any target in reach stays, with nulls.
 from __future__ import annotations
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 from landlattice.execution import concurrently, derive, fan_out, materialize, measure, summarise
 from landlattice.functions.geometry import BOX
-from landlattice.functions.planar import box_gap_squared, box_span_squared, grid_index
+from landlattice.functions.planar import EDGE, box_gap_squared, box_span_squared, grid_index
 from landlattice.functions.sql import double, quoted
-from landlattice.kernels.batches import expand_ranges, offsets_of, rank_in_runs, run_starts
+from landlattice.kernels.batches import rank_in_runs, run_starts
+from landlattice.kernels.neighbours import shortlist
 from landlattice.operators.geometry import explode_edges
 from landlattice.operators.grid import explode_edge_cells
 
-_ENDS = ["x1", "y1", "x2", "y2"]
 _BLOCK = ["block_x", "block_y"]
-_TARGET_BOX = [f"target_{edge}" for edge in BOX]
+_COARSE_CELL = ["level", "coarse_x", "coarse_y"]
 _TASK = ["_task_x", "_task_y", "_point_shard", "_target_shard"]
+_TARGET_BOX = [f"target_{edge}" for edge in BOX]
+_FARTHEST_TARGET = f"sqrt({box_span_squared(BOX, _TARGET_BOX)})"
 
-# Block numbers are kept within this many bits, so the coarsest grid has one cell for everything.
-_BLOCK_BITS = 30
-# A task stops subdividing its points once they have this many candidates on average.
-_FEW_TARGETS = 16
+# Block numbers stop here, so that one cell of the top level holds everything.
+_FARTHEST_BLOCK = 1 << 30
+_TOP_LEVEL = 32
 
 
 class Search(NamedTuple):
@@ -49,9 +50,8 @@ class Search(NamedTuple):
 
 def nearest_line(points: DataFrame, lines: DataFrame, search: Search, geom: str = "geom") -> DataFrame:
     """Each distinct ``x, y`` point row with its nearest line or polygon ring and ``distance_m``."""
-    return _nearest(
-        points, explode_edges(lines, geom).drop("line_no", "edge_no"), search._replace(count=1)
-    ).drop("nearness")
+    edges = explode_edges(lines, geom).drop("line_no", "edge_no")
+    return _nearest(points, edges, search._replace(count=1)).drop("nearness")
 
 
 def nearest_points(points: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
@@ -60,49 +60,58 @@ def nearest_points(points: DataFrame, targets: DataFrame, search: Search) -> Dat
 
 
 def _nearest(points: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
-    def block(index: str) -> str:
-        return f"greatest(least({index}, {1 << _BLOCK_BITS}L), -{1 << _BLOCK_BITS}L)"
+    def bounded(index: str) -> str:
+        return f"greatest(least({index}, {_FARTHEST_BLOCK}L), -{_FARTHEST_BLOCK}L)"
 
     size = double(search.block_size)
-    placed = derive(points, block_x=block(grid_index("x", size)), block_y=block(grid_index("y", size)))
-    pieces = derive(explode_edge_cells(derive(targets, cell_size=size)), cell_x=block("cell_x"), cell_y=block("cell_y"))
-    pieces = pieces.drop("cell_size", "last_x")
-    placed, pieces = concurrently(points.sparkSession, lambda: materialize(placed), lambda: materialize(pieces))
-    plan = measure(_pair_blocks(placed, pieces, search), most_target_shards="max(target_shards)")
-
-    def tasks(rows: DataFrame, own: str, other: str, columns: list[str]):
-        names = list(map(quoted, columns))
-        shard = f"int(pmod(xxhash64({', '.join(names)}), {own}_shards)) AS _{own}_shard"
-        each_other = f"explode(sequence(0, {other}_shards - 1)) AS _{other}_shard"
-        keyed = rows.selectExpr(*names, "block_x AS _task_x", "block_y AS _task_y", shard, each_other)
-        return fan_out(keyed, *_TASK).groupBy(*_TASK)
-
-    shards = plan.for_join().where("is_first").select(*_BLOCK, "point_shards", "target_shards")
+    placed = derive(points, block_x=bounded(grid_index("x", size)), block_y=bounded(grid_index("y", size)))
+    pieces = explode_edge_cells(derive(targets, cell_size=size)).drop("cell_size")
+    pieces = derive(pieces, cell_x=bounded("cell_x"), cell_y=bounded("cell_y"))
+    placed, pieces = concurrently(points.sparkSession, partial(materialize, placed), partial(materialize, pieces))
+    pairing = measure(_pair_blocks(placed, pieces, search), has_target_shards="max(target_shards) > 1")
+
+    shard_counts = pairing.for_join().where("is_first").select(*_BLOCK, "point_shards", "target_shards")
     edge_box = ["least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)"]
-    offered = pieces.join(plan.for_join(), ["cell_x", "cell_y"]).where(
-        f"sqrt({box_gap_squared(BOX, edge_box)}) <= reach"
-    )
+    offered = pieces.join(pairing.for_join(), ["cell_x", "cell_y"]).where(_is_in_reach(edge_box))
+    point_groups = _grouped_by_task(placed.join(shard_counts, _BLOCK), points.columns, "point", "target")
+    target_groups = _grouped_by_task(offered, targets.columns, "target", "point")
 
-    point_names, label_names = points.columns, [name for name in targets.columns if name not in _ENDS]
-    fields = points.schema.fields + [targets.schema[name] for name in label_names]
-    schema = StructType(fields).add("distance_m", "double").add("nearness", "integer").toNullable()
-    is_final = (plan.figures["most_target_shards"] or 1) == 1
+    labels = targets.drop(*EDGE).schema
+    schema = StructType(points.schema.fields + labels.fields).add("distance_m", "double").add("nearness", "integer")
+    needs_merge = bool(pairing.figures["has_target_shards"])
 
     def match(asked: pa.Table, candidates: pa.Table) -> pa.Table:
-        point, *answers = _match_shard(asked, candidates, search, is_final)
-        alone = np.flatnonzero(np.bincount(point, minlength=len(asked)) == 0)
-        missing = np.arange(len(point) + len(alone)) >= len(point)
-        target, distance, nearness = (pa.array(np.pad(values, (0, len(alone))), mask=missing) for values in answers)
-        own, labels = asked.select(point_names).take(
-            np.append(point, alone)
-        ), candidates.select(label_names).take(target)
-        return pa.table([*own.columns, *labels.columns, distance, nearness.cast(pa.int32())], names=schema.names)
-
-    both = tasks(placed.join(shards, _BLOCK), "point", "target", point_names).cogroup(
-        tasks(offered, "target", "point", targets.columns)
-    )
-    found = both.applyInArrow(match, schema)
-    return found if is_final else _merge_shards(found, point_names, search)
+        return _match_shard(asked.drop_columns(_TASK), candidates.drop_columns(_TASK), search, keep_ties=needs_merge)
+
+    found = point_groups.cogroup(target_groups).applyInArrow(match, schema.toNullable())
+    return _merge_shards(found, points.columns, search) if needs_merge else found
+
+
+def _grouped_by_task(rows: DataFrame, columns: list[str], side: str, other_side: str) -> GroupedData:
+    """Put each row into one shard of its own side, and repeat it for every shard of the other side."""
+    names = list(map(quoted, columns))
+    own_shard = f"int(pmod(xxhash64({', '.join(names)}), {side}_shards)) AS _{side}_shard"
+    other_shards = f"explode(sequence(0, {other_side}_shards - 1)) AS _{other_side}_shard"
+    keyed = rows.selectExpr(*names, "block_x AS _task_x", "block_y AS _task_y", own_shard, other_shards)
+    return fan_out(keyed, *_TASK).groupBy(*_TASK)
+
+
+def _is_in_reach(box: list[str]) -> str:
+    return f"sqrt({box_gap_squared(BOX, box)}) <= reach"
+
+
+def _with_slack(distance: str, search: Search) -> str:
+    return f"{distance} + {double(search.tie + search.block_size * 1e-5)}"
+
+
+def _coarse(block: str) -> str:
+    """The cell of 2^``level`` blocks. Shifting each level by a third keeps the borders of successive ones apart."""
+    return f"shiftright({block} + shiftleft(1L, level) DIV 3, level)"
+
+
+def _on_all_levels(blocks: DataFrame, prefix: str) -> DataFrame:
+    levels = blocks.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
+    return derive(levels, coarse_x=_coarse(f"{prefix}_x"), coarse_y=_coarse(f"{prefix}_y"))
 
 
 def _pair_blocks(points: DataFrame, pieces: DataFrame, search: Search) -> DataFrame:
@@ -112,45 +121,14 @@ def _pair_blocks(points: DataFrame, pieces: DataFrame, search: Search) -> DataFr
     lows = [f"min(IF({a}1 = {a}2, {a}1, greatest(least({a}1, {a}2), cell_{a} * {size})))" for a in "xy"]
     highs = [f"max(IF({a}1 = {a}2, {a}1, least(greatest({a}1, {a}2), (cell_{a} + 1) * {size})))" for a in "xy"]
     holding = summarise(pieces, ["cell_x", "cell_y"], targets="count(1)", **dict(zip(_TARGET_BOX, lows + highs)))
+    pairs = _blocks_in_reach(_with_reach(asking, holding, search), holding, search)
 
-    # Grid `level` has cells of 2^level blocks. Shifting it by a third keeps the borders of successive levels apart.
-    def coarse(index: str) -> str:
-        return f"shiftright({index} + shiftleft(1L, level) DIV 3, level)"
-
-    def on_levels(blocks: DataFrame, prefix: str, top: int) -> DataFrame:
-        levels = blocks.selectExpr("*", f"explode(sequence(0, {top})) AS level")
-        return derive(levels, coarse_x=coarse(f"{prefix}_x"), coarse_y=coarse(f"{prefix}_y"))
-
-    slack = double(search.tie + search.block_size * 1e-5)
-    farthest = f"sqrt({box_span_squared(BOX, _TARGET_BOX)}) + {slack}"
-    grid, top = ["level", "coarse_x", "coarse_y"], _BLOCK_BITS + 2
-    if math.isfinite(search.max_distance):
-        top = min(top, math.ceil(math.log2(search.max_distance / search.block_size + 2)))
-        reaching = derive(asking, reach=f"{double(search.max_distance)} + {slack}")
-    else:
-        # Any cell around a block that holds enough targets bounds how far the block's answers can be.
-        extremes = {name: f"{end}({name})" for name, end in zip(_TARGET_BOX, ("min", "min", "max", "max"))}
-        stocked = summarise(on_levels(holding, "cell", top), grid, targets="sum(targets)", **extremes)
-        around = on_levels(asking, "block", top).join(stocked.where(f"targets >= {search.count}"), grid, "left")
-        reaching = summarise(around, asking.columns, reach=f"coalesce(min({farthest}), double('Infinity'))")
-
-    looking = derive(reaching, _blocks=f"ceil(least(reach / {size}, {2 << _BLOCK_BITS}D))")
-    looking = derive(looking, level=f"least(int(log2(_blocks)), {top})")
-    for axis in "xy":
-        cells = f"sequence({coarse(f'block_{axis} - _blocks')}, {coarse(f'block_{axis} + _blocks')})"
-        looking = looking.selectExpr("*", f"explode({cells}) AS coarse_{axis}")
-    is_in_reach = f"targets IS NULL OR sqrt({box_gap_squared(BOX, _TARGET_BOX)}) <= reach"
-
-    # Every block also looks up a cell that cannot exist, which leaves it a row even if it finds nothing.
-    is_own = f"coarse_x = {coarse('block_x')} AND coarse_y = {coarse('block_y')}"
-    looking = looking.withColumn("level", F.expr(f"explode(IF({is_own}, array(level, -1), array(level)))"))
-    found = looking.join(on_levels(holding, "cell", top), grid, "left").where("targets IS NOT NULL OR level < 0")
-    pairs = derive(found.where(is_in_reach), _farthest=farthest)
-
+    # The nearest blocks that together hold enough targets give a tighter reach.
     block = f"PARTITION BY {', '.join(_BLOCK)}"
-    counted = derive(pairs, _enough=f"sum(targets) OVER ({block} ORDER BY _farthest) >= {search.count}")
-    tightened = derive(counted, reach=f"least(reach, min(IF(_enough, _farthest, NULL)) OVER ({block}))")
-    return tightened.where(is_in_reach).selectExpr(
+    pairs = derive(pairs, farthest=_with_slack(_FARTHEST_TARGET, search))
+    pairs = derive(pairs, is_enough=f"sum(targets) OVER ({block} ORDER BY farthest) >= {search.count}")
+    pairs = derive(pairs, reach=f"least(reach, min(IF(is_enough, farthest, NULL)) OVER ({block}))")
+    return pairs.where(f"targets IS NULL OR {_is_in_reach(_TARGET_BOX)}").selectExpr(
         *_BLOCK,
         "cell_x",
         "cell_y",
@@ -158,95 +136,72 @@ def _pair_blocks(points: DataFrame, pieces: DataFrame, search: Search) -> DataFr
         "reach",
         f"int(ceil(points / {search.rows_per_shard})) AS point_shards",
         f"int(ceil(coalesce(sum(targets) OVER ({block}), 1) / {search.rows_per_shard})) AS target_shards",
-        f"row_number() OVER ({block} ORDER BY _farthest) = 1 AS is_first",
+        f"row_number() OVER ({block} ORDER BY farthest) = 1 AS is_first",
     )
 
 
-def _merge_shards(found: DataFrame, point_names: list[str], search: Search) -> DataFrame:
+def _with_reach(asking: DataFrame, holding: DataFrame, search: Search) -> DataFrame:
+    """Add how far a block's answers can be. Without a limit, any cell around it with enough targets gives one."""
+    if math.isfinite(search.max_distance):
+        return derive(asking, reach=_with_slack(double(search.max_distance), search))
+    extremes = {name: f"{end}({name})" for name, end in zip(_TARGET_BOX, ("min", "min", "max", "max"))}
+    stocked = summarise(_on_all_levels(holding, "cell"), _COARSE_CELL, targets="sum(targets)", **extremes)
+    stocked = stocked.where(f"targets >= {search.count}").hint("merge")
+    around = _on_all_levels(asking, "block").join(stocked, _COARSE_CELL, "left")
+    reach = f"coalesce(min({_with_slack(_FARTHEST_TARGET, search)}), {double(math.inf)})"
+    return summarise(around, asking.columns, reach=reach)
+
+
+def _blocks_in_reach(asking: DataFrame, holding: DataFrame, search: Search) -> DataFrame:
+    """Pair blocks on the level whose cells are about as wide as the reach. Each also keeps a row without targets."""
+    looking = derive(asking, blocks=f"ceil(least(reach / {double(search.block_size)}, {2 * _FARTHEST_BLOCK}D))")
+    looking = derive(looking, level="int(log2(blocks))")
+    for axis in "xy":
+        cells = f"sequence({_coarse(f'block_{axis} - blocks')}, {_coarse(f'block_{axis} + blocks')})"
+        looking = looking.selectExpr("*", f"explode({cells}) AS coarse_{axis}")
+    is_own_cell = f"coarse_x = {_coarse('block_x')} AND coarse_y = {_coarse('block_y')}"
+    looking = derive(looking, level=f"explode(IF({is_own_cell}, array(level, -1), array(level)))")
+    found = looking.join(_on_all_levels(holding, "cell").hint("merge"), _COARSE_CELL, "left")
+    return found.where(f"level = -1 OR targets IS NOT NULL AND {_is_in_reach(_TARGET_BOX)}")
+
+
+def _merge_shards(found: DataFrame, point_columns: list[str], search: Search) -> DataFrame:
     """Choose among the few candidates that each shard of targets proposed for a point."""
-    point = f"PARTITION BY {', '.join(map(quoted, point_names))}"
-    levelled = derive(found, _order=f"greatest(distance_m, min(distance_m) OVER ({point}) + {double(search.tie)})")
-    ranked = derive(
-        levelled, nearness=f"row_number() OVER ({point} ORDER BY distance_m IS NULL, _order, {quoted(search.key)})"
-    )
-    least = derive(ranked, distance_m=f"IF(nearness = 1, min(distance_m) OVER ({point}), distance_m)")
-    return least.where(f"nearness <= IF(distance_m IS NULL, 1, {search.count})").drop("_order")
+    point = f"PARTITION BY {', '.join(map(quoted, point_columns))}"
+    order = f"distance_m IS NULL, greatest(distance_m, _least + {double(search.tie)}), {quoted(search.key)}"
+    compared = derive(found, _least=f"min(distance_m) OVER ({point})")
+    ranked = derive(compared, nearness=f"row_number() OVER ({point} ORDER BY {order})")
+    chosen = ranked.where(f"nearness <= IF(distance_m IS NULL, 1, {search.count})")
+    return derive(chosen, distance_m="IF(nearness = 1, _least, distance_m)").drop("_least")
 
 
-def _match_shard(asked: pa.Table, candidates: pa.Table, search: Search, is_final: bool):
-    """Point rows, target rows, distances and ranks. Unless this shard is the only one, ties are all kept."""
-    xy = np.array([asked[axis].to_numpy() for axis in "xy"])
-    ends, keys = np.array([candidates[name].to_numpy() for name in _ENDS]), candidates[search.key].to_numpy()
+def _match_shard(points: pa.Table, targets: pa.Table, search: Search, keep_ties: bool) -> pa.Table:
+    xy, edges = (
+        np.array([rows[name].to_numpy() for name in names]) for rows, names in ((points, "xy"), (targets, EDGE))
+    )
+    keys = targets[search.key].to_numpy()
 
     # Of many targets with the same shape, only the first few can win.
-    order = np.lexsort((keys, *ends))
-    point, target, distance = _shortlist(
-        xy, ends, order[rank_in_runs(run_starts(*ends[:, order])) < search.count], search
-    )
+    by_shape = np.lexsort((keys, *edges))
+    contenders = by_shape[rank_in_runs(run_starts(*edges[:, by_shape])) < search.count]
+    point, found, distance = shortlist(xy, edges[:, contenders], search.count, search.max_distance, search.tie)
+    target = contenders[found]
 
-    least = np.full(xy.shape[1], np.inf)
+    least = np.full(len(points), np.inf)
     np.minimum.at(least, point, distance)
     order = np.lexsort((keys[target], np.maximum(distance, least[point] + search.tie), point))
-    point, target, distance = point[order], target[order], distance[order]
-    rank = rank_in_runs(run_starts(point))
-    if not is_final:
-        return point, target, distance, rank
-    chosen = rank < search.count
-    return point[chosen], target[chosen], np.where(rank == 0, least[point], distance)[chosen], rank[chosen] + 1
-
-
-def _distances(xy: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    x1, y1, x2, y2 = ends
-    east, north, run, rise = xy[0] - x1, xy[1] - y1, x2 - x1, y2 - y1
-    share = np.clip((east * run + north * rise) / np.maximum(run * run + rise * rise, np.finfo(float).tiny), 0, 1)
-    return np.sqrt(np.square(east - share * run) + np.square(north - share * rise))
-
-
-def _quadtree_codes(xy: np.ndarray) -> np.ndarray:
-    """Numbers whose pairs of bits, from the top, say in which quarter of ever smaller squares each point lies."""
-    steps = ((xy - xy.min(axis=1, keepdims=True)) / (np.ptp(xy, axis=1).max() or 1) * 0xFFFF).astype(np.int64)
-    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
-        steps = (steps | steps << shift) & mask
-    return steps[0] << 1 | steps[1]
-
-
-def _shortlist(xy: np.ndarray, ends: np.ndarray, target: np.ndarray, search: Search):
-    """Point, target and distance of every pair that is among a point's nearest or ties with them.
-
-    The points are split into quarters again and again. Each group keeps the targets that can still
-    matter, judged from its centre by the triangle inequality. The last groups are single positions.
-    """
-    if not xy.size:
-        return target[:0], target[:0], np.empty(0)
-    codes = _quadtree_codes(xy)
-    order = np.lexsort((*xy, codes))
-    xy, codes = xy[:, order], codes[order]
-    positions = np.flatnonzero(run_starts(*xy))
-
-    starts, counts = positions[:1], np.array([len(target)])
-    for shift in range(30, -4, -2):
-        is_last = shift < 0 or counts @ np.diff(
-            np.searchsorted(positions, starts), append=len(positions)
-        ) <= _FEW_TARGETS * len(positions)
-        children = positions if is_last else np.flatnonzero(run_starts(codes >> shift))
-        parent, starts = np.searchsorted(starts, children, side="right") - 1, children
-        group, inherited = expand_ranges(offsets_of(counts)[parent], counts[parent])
-        low, high = np.minimum.reduceat(xy, starts, axis=1), np.maximum.reduceat(xy, starts, axis=1)
-        target, radius = target[inherited], np.hypot(*(high - low)) * 0.500001
-        distance = _distances(np.repeat((low + high) / 2, counts[parent], axis=1), ends.take(target, axis=1))
-
-        needed = np.full(len(starts), -np.inf)
-        for _ in range(search.count):
-            is_beyond, following = distance > needed[group], np.full(len(starts), np.inf)
-            np.minimum.at(following, group, np.where(is_beyond, distance, np.inf))
-            needed = np.where(np.bincount(group[~is_beyond], minlength=len(starts)) < search.count, following, needed)
-        kept = np.flatnonzero(
-            distance <= (np.minimum(needed + search.tie + radius, search.max_distance) + radius)[group]
-        )
-        target, distance, counts = target[kept], distance[kept], np.bincount(group[kept], minlength=len(starts))
-        if is_last:
-            break
-
-    sharing = np.diff(positions, append=len(order))
-    point, pair = expand_ranges(np.repeat(offsets_of(counts)[:-1], sharing), np.repeat(counts, sharing))
-    return order[point], target[pair], distance[pair]
+    nearness = rank_in_runs(run_starts(point[order])).astype(np.int32) + 1
+    if not keep_ties:
+        distance[order[nearness == 1]] = least[point[order[nearness == 1]]]
+        order, nearness = order[nearness <= search.count], nearness[nearness <= search.count]
+
+    alone = np.flatnonzero(np.bincount(point, minlength=len(points)) == 0)
+
+    def with_nulls(values: np.ndarray) -> pa.Array:
+        known = pa.array(values)
+        return pa.concat_arrays([known, pa.nulls(len(alone), known.type)])
+
+    own = points.take(np.append(point[order], alone))
+    labels = targets.drop_columns(list(EDGE)).take(with_nulls(target[order]))
+    columns = [*own.columns, *labels.columns, with_nulls(distance[order]), with_nulls(nearness)]
+    return pa.table(columns, names=[*own.column_names, *labels.column_names, "distance_m", "nearness"])

@@ -149,7 +149,7 @@ def _chunks(parts: pa.Array, extra_per_row: int = 0) -> Iterator[tuple[int, Flat
         yield rows.start, FlatParts.from_arrow(parts[rows])
 
 
-def line_chips(resolution: int, parts: pa.Array):
+def line_chips(resolution: int, parts: pa.Array) -> Iterator[tuple]:
     """Yield source row numbers and chip columns for a batch of lines."""
     for first_row, lines in _chunks(parts):
         _refuse_poles(lines.xy, resolution)
@@ -184,7 +184,7 @@ def _cell_reach(low: np.ndarray, high: np.ndarray, resolution: int) -> np.ndarra
     return side * np.stack([1 / np.cos(np.radians(poleward)), np.ones_like(poleward)], axis=-1)
 
 
-def polygon_blocks(resolution: int, parts: pa.Array):
+def polygon_blocks(resolution: int, parts: pa.Array) -> Iterator[tuple]:
     """Halve polygons until they are small. Yield source row numbers, pieces, and the box of each.
 
     A piece answers for the cells whose centre lies in its box, and extends far enough beyond the
@@ -225,7 +225,7 @@ def _cells_near(low: np.ndarray, high: np.ndarray, resolution: int) -> tuple[np.
     return box, hexagons.cells_at(probes, resolution)
 
 
-def polygon_chips(resolution: int, pieces: pa.Array, boxes: pa.Array):
+def polygon_chips(resolution: int, pieces: pa.Array, boxes: pa.Array) -> Iterator[tuple]:
     """Yield source row numbers and chip columns for a batch from ``polygon_blocks``.
 
     Only cells that an edge passes through are clipped. Any other cell is inside or outside as its centre is.

@@ -49,7 +49,9 @@ def pixels_in_polygons(tiles: DataFrame, index: GridIndex, arrays: Sequence[str]
     return pixel_at(_explode_centres_inside(framed), arrays, "_row", "_col").drop("_row", "_col", *CELL_KEY)
 
 
-def pixels_at_points(points: DataFrame, tiles: DataFrame, arrays: Sequence[str], cell_size: float = 2 * METRE_CELL):
+def pixels_at_points(
+    points: DataFrame, tiles: DataFrame, arrays: Sequence[str], cell_size: float = 2 * METRE_CELL
+) -> DataFrame:
     """One row per ``x, y`` point and pixel in which it falls. A pixel owns its west and north edges."""
     cells = explode_box_cells(derive(tiles, cell_size=double(cell_size)), TILE_BOX)
     col, row = "floor((x - x0) / dx)", "floor((y - y0) / dy)"

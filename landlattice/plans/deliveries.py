@@ -39,6 +39,7 @@ _ADDRESS_SCHEMA = (
     "ufi bigint, pfi bigint, property_pfi bigint, ezi_address string, locality_name string, postcode string, "
     "x double, y double"
 )
+_LINE_SPLIT_BYTES = 16 << 20
 _NOT_ATTRIBUTES = ("archive_path", "record_no", "line_no", "geometry")
 
 
@@ -63,7 +64,7 @@ class Deliveries:
     @cached_property
     def address_lines(self) -> Loaded:
         files = self.unpacked.members.where(f"member = {text(_ADDRESS_MEMBER)}")
-        loaded = ingest_layers(files, read_geojson_points, _ADDRESS_SCHEMA, keep=("archive_path", "name"))
+        loaded = ingest_layers(files, read_geojson_points, _ADDRESS_SCHEMA, ("archive_path", "name"), _LINE_SPLIT_BYTES)
         self._problems.append(loaded.rejects.drop("archive_path"))
         return loaded._replace(records=loaded.records.drop("name"))
 

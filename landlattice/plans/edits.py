@@ -76,14 +76,12 @@ class FloodExposure:
     """The stored table ``flood_exposure``: for each address that is or was flooded, the floods that hold it."""
 
     def __init__(self, tables: Namespace, floods: GridIndex):
-        self.table, self._floods = KeyedTable(
-            tables, "flood_exposure", ["pfi"], "pfi bigint, floods array<bigint>"
-        ), floods
+        self.table = KeyedTable(tables, "flood_exposure", ["pfi"], "pfi bigint, floods array<bigint>")
+        self._floods = floods
 
     def _exposure(self, addresses: DataFrame) -> DataFrame:
-        return join_points_in_polygons(
-            with_position(addresses.select("pfi", "geometry")), self._floods
-        ).select("pfi", "feature_id")
+        points = with_position(addresses.select("pfi", "geometry"))
+        return join_points_in_polygons(points, self._floods).select("pfi", "feature_id")
 
     def start_from(self, addresses: DataFrame) -> None:
         """Test one raw address row per ``pfi``, unless the table has been started before."""

@@ -49,7 +49,7 @@ def raster_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_geotiff_folder(
     spark: SparkSession, folder: str, tile_size: int = TILE_SIZE, namespace: str = DEFAULT_NAMESPACE
-):
+) -> DataFrame:
     """Decode a folder of GeoTIFF files into tiles, and list the others in ``unreadable_rasters``."""
     tiles, unreadable = (
         df.withColumnRenamed("name", "file_path") for df in ingest_rasters(list_files(spark, folder), tile_size)
@@ -60,7 +60,7 @@ def read_geotiff_folder(
 
 def read_geotiff_tiles(
     spark: SparkSession, data_dir: str, tile_size: int = TILE_SIZE, namespace: str = DEFAULT_NAMESPACE
-):
+) -> DataFrame:
     """``read_geotiff_folder`` for the files of ``raster_files``."""
     return read_geotiff_folder(spark, _raster_folder(spark, data_dir), tile_size, namespace)
 
@@ -111,9 +111,8 @@ def combine_grid_layers(
     )
 
     arrays = {theme: f"any_value(IF(theme = {text(theme)}, cells, NULL), true)" for theme in weights}
-    aligned = summarise(
-        tiles, ["sheet", "tile_row", "tile_col", "width", "height", *grid], **arrays
-    ).dropna(subset=list(weights))
+    frame = ["sheet", "tile_row", "tile_col", "width", "height", *grid]
+    aligned = summarise(tiles, frame, **arrays).dropna(subset=list(weights))
     scales = {theme: f"({quoted(theme)} - {double(low)}) / {double(high - low)}" for theme, low, high in ranges}
     scaled = derive(
         raster_to_pixels(aligned, list(weights)), **{theme: scales.get(theme, "double(NULL)") for theme in weights}

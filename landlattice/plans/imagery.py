@@ -60,9 +60,8 @@ def true_colour_composite(spark: SparkSession, data_dir: str, view: str = "true_
 def ndvi_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vegetation index of every pixel, unmasked."""
     bands = ("red", "nir")
-    return raster.with_ndvi(
-        raster.raster_to_pixels(_aligned(spark, data_dir, bands), bands)
-    ).select(*PIXEL, *XY, "ndvi")
+    pixels = raster.raster_to_pixels(_aligned(spark, data_dir, bands), bands)
+    return raster.with_ndvi(pixels).select(*PIXEL, *XY, "ndvi")
 
 
 def mask_cloud_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,13 +140,16 @@ def ndvi_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cloud_free_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """One image from all scenes: the median of each spot's clear views, and the vegetation index of those medians."""
-    spot = "PARTITION BY x, y"
+    spot = "PARTITION BY x, y ORDER BY x"
+    all_views = f"OVER ({spot} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     medians = _clear_views(spark, data_dir).selectExpr(
         *XY,
-        f"int(count(1) OVER ({spot})) AS views",
-        *(f"median({band}) OVER ({spot}) AS {band}" for band in ("red", "nir")),
+        f"int(count(1) {all_views}) AS views",
+        f"percentile(red, 0.5D) {all_views} AS red",
+        f"percentile(nir, 0.5D) {all_views} AS nir",
+        f"row_number() OVER ({spot}) AS view_no",
     )
-    return raster.with_ndvi(medians.distinct())
+    return raster.with_ndvi(medians.where("view_no = 1").drop("view_no"))
 
 
 def band_overviews(spark: SparkSession, data_dir: str, factors: Sequence[int] = (4, 16, 64)) -> DataFrame:
@@ -179,7 +181,9 @@ def _spectral_pixels(tiles: DataFrame) -> DataFrame:
     return raster.clear_pixels(raster.raster_to_pixels(tiles, _ALL_BANDS)).where("blue > 0 AND green > 0")
 
 
-def land_cover_clusters(spark: SparkSession, data_dir: str, clusters: int = 5, namespace: str = DEFAULT_NAMESPACE):
+def land_cover_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 5, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
     """Group the clear pixels into kinds of land cover without labels. The centres go to ``land_cover_centres``."""
     pixels = _spectral_pixels(materialize(_aligned(spark, data_dir, _ALL_BANDS)))
     centres = landcover.cluster_centres(pixels, SPECTRAL_BANDS, clusters)

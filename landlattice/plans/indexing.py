@@ -47,7 +47,9 @@ def outlines_of(polygons: DataFrame, keys: list[str]) -> DataFrame:
     return geometry_to_wkt(polygons, "geom_4326").select(*keys, "geom_4326")
 
 
-def store_polygon_chips(tables: Namespace, table: str, polygons: DataFrame, keys: list[str], resolution: int):
+def store_polygon_chips(
+    tables: Namespace, table: str, polygons: DataFrame, keys: list[str], resolution: int
+) -> DataFrame:
     """Store lon/lat polygons as one row per cell, and their WKT once, by ``keys``, in ``<table>_outlines``.
 
     Repeating an outline on each of its chips would grow with the square of its size.

@@ -20,7 +20,7 @@ from landlattice.operators.geometry import (
     reproject,
 )
 from landlattice.operators.hexgrid import cell_polygons, index_points, label_cells
-from landlattice.operators.joins import join_points_along_lines, join_points_in_polygons
+from landlattice.operators.joins import join_contains, join_points_along_lines
 from landlattice.operators.layers import (
     covering_tiles,
     geojson_features,
@@ -36,7 +36,6 @@ from landlattice.plans.inputs import (
     DEFAULT_ROAD_NAME,
     FINE_RESOLUTION,
     ROAD_COLUMNS,
-    index_of,
     infra_points,
     named_localities,
     usable_points,
@@ -63,8 +62,10 @@ IMAGE_LAYERS = ("CARTO_WM_256", "overlay:flood_history")
 
 
 def _save_map(layers: dict[str, DataFrame], name: str, output_dir: str | None) -> DataFrame:
+    """Replace the folder ``name`` in ``output_dir``, or in the default namespace, with JSON lines by layer."""
     features = overlay_layers(layers)
-    return write_folder(features, output_dir or Namespace(features.sparkSession).folder(name), ["layer"], "json")
+    folder = f"{output_dir}/{name}" if output_dir else Namespace(features.sparkSession).folder(name)
+    return write_folder(features, folder, ["layer"], "json")
 
 
 def _point_layer(pairs: DataFrame, tooltip: str) -> DataFrame:
@@ -75,7 +76,7 @@ def _point_layer(pairs: DataFrame, tooltip: str) -> DataFrame:
 def _containment_layers(points: DataFrame, polygons: DataFrame, point_tooltip: str, cell_tooltip: str):
     """Layers for the points inside polygons, which are ``polygon_id``, ``polygon_tooltip`` and ``geom``."""
     polygons = materialize(polygons)
-    pairs = materialize(index_points(join_points_in_polygons(points, index_of(polygons)), FINE_RESOLUTION))
+    pairs = materialize(index_points(join_contains(points, polygons), FINE_RESOLUTION))
     cells = pairs.selectExpr("h3 AS source_id", f"{cell_tooltip} AS tooltip").distinct()
     occupied = polygons.join(pairs.select("polygon_id").distinct().hint("merge"), "polygon_id", "left_semi")
     different = summarise(

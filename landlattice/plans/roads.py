@@ -17,9 +17,9 @@ from landlattice.operators.graph import connected_components, distances_to_sourc
 from landlattice.operators.grid import METRE_CELL
 from landlattice.operators.hexgrid import index_points
 from landlattice.operators.joins import (
+    join_contains,
     join_points_along_lines,
     join_points_in_chips,
-    join_points_in_polygons,
     join_points_on_rings,
     probe_polygons,
 )
@@ -57,7 +57,7 @@ def infra_in_named_localities(
     ``view`` offers the same pairs with the locality's lon/lat WKT in ``geom_polygon``.
     """
     localities = named_localities(spark, data_dir, pattern)
-    pairs = join_points_in_polygons(infra_points(spark, data_dir), index_of(localities))
+    pairs = join_contains(infra_points(spark, data_dir), localities)
     register_view(
         pairs.join(localities.selectExpr("locality_ufi", f"{to_wkt('geom')} AS geom_polygon"), "locality_ufi"), view
     )
@@ -199,31 +199,29 @@ def nodes_cut_off_by_floods(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: materialize(roads), lambda: flooded_land_index(spark, data_dir, STATE_GRID)
     )
     road = ["ufi", "a", "b"]
-    wet = summarise(
-        stretches_inside(roads.select(*road, "geom"), floods), [*road, "outline"], wet_m="sum(to_m - from_m)"
-    )
+    stretches = stretches_inside(roads.select(*road, "geom"), floods)
+    wet = summarise(stretches, [*road, "outline"], wet_m="sum(to_m - from_m)")
     closed = lookup_side(wet.where(f"wet_m > {double(LEAST_FLOODED_M)}").select(*road).distinct())
 
+    # A closed road links nothing, but its ends are still nodes.
     judged = roads.join(closed.selectExpr("ufi", "true AS is_closed"), "ufi", "left")
-    loops = "array(struct(a, a AS b), struct(b AS a, b))"
-    islands = connected_components(judged.selectExpr(f"inline(IF(is_closed, {loops}, array(struct(a, b))))"))
+    links = "inline(IF(is_closed, array(struct(a, a AS b), struct(b AS a, b)), array(struct(a, b))))"
+    islands = connected_components(judged.selectExpr(links))
 
-    def with_island(rows: DataFrame, end: str) -> DataFrame:
-        named = islands.for_join().selectExpr(f"node AS {end}", f"component AS island_{end}")
-        return rows.join(named, end)
+    def to_island(rows: DataFrame, end: str) -> DataFrame:
+        return derive(rows.join(islands.for_join().toDF(end, "island"), end), **{end: "island"}).drop("island")
 
-    highways = with_island(judged.where("is_highway"), "a").selectExpr(
-        "island_a AS island", "is_closed IS NULL AS is_open"
-    )
-    crossings = with_island(with_island(closed, "a"), "b").selectExpr("island_a AS a", "island_b AS b")
-    served = materialize(summarise(highways, ["island"], is_open="max(is_open)"))
-    before = connected_components(stack([crossings, served.selectExpr("island AS a", "island AS b")]).distinct())
-    regions = before.df.selectExpr("node AS island", "component").join(served.hint("merge"), "island", "left")
-    had_highway = regions.where("is_open IS NOT NULL").select("component").distinct()
-    statuses = regions.join(had_highway.hint("merge"), "component").selectExpr(
-        "island", "IF(is_open, 'connected', 'cut_off') AS status"
-    )
-    nodes = islands.df.selectExpr("node AS node_ufi", "component AS island").join(
-        lookup_side(statuses), "island", "left"
-    )
+    highways = to_island(judged.where("is_highway"), "a").selectExpr("a AS island", "is_closed IS NULL AS is_open")
+    statuses = _island_statuses(to_island(to_island(closed, "a"), "b").select("a", "b"), highways)
+    nodes = islands.df.toDF("node_ufi", "island").join(lookup_side(statuses), "island", "left")
     return nodes.selectExpr("node_ufi", "coalesce(status, 'never_connected') AS status", "island")
+
+
+def _island_statuses(closed_links: DataFrame, highways: DataFrame) -> DataFrame:
+    """The islands that are 'connected' to an open highway, or 'cut_off' from a highway by closed roads."""
+    served = materialize(summarise(highways, ["island"], is_open="max(is_open)"))
+    before = connected_components(stack([closed_links, served.selectExpr("island AS a", "island AS b")]).distinct())
+    regions = before.df.toDF("island", "region").join(served.hint("merge"), "island", "left")
+    had_highway = regions.where("is_open IS NOT NULL").select("region")
+    reached = regions.join(had_highway.hint("merge"), "region", "left_semi")
+    return reached.selectExpr("island", "IF(is_open, 'connected', 'cut_off') AS status")

@@ -74,22 +74,17 @@ def read_range(stream: BinaryIO, offset: int, count: int) -> bytes:
 def write_file(path: str, chunks: Iterable[bytes]) -> None:
     """Write a file that appears whole or not at all, so that a task can be retried safely."""
     filesystem, inner = locate(path)
-    # Object stores publish an object only when its upload ends; other file systems need a rename.
-    needs_rename = filesystem.type_name in ("local", "hdfs")
     folder = inner.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.part" if needs_rename else inner
-    if needs_rename:
-        filesystem.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    filesystem.create_dir(folder)
+    stream = filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16)
     try:
-        with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
+        with stream:
+            stream.writelines(chunks)
     except Exception:
-        if filesystem.get_file_info(draft).is_file:
-            filesystem.delete_file(draft)
+        filesystem.delete_file(draft)
         raise
-    if needs_rename:
-        filesystem.move(draft, inner)
+    filesystem.move(draft, inner)
 
 
 def child_names(folder: str) -> list[str]:

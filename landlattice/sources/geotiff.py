@@ -157,8 +157,7 @@ def _write_blocks(folder: str, srid: int, blocks: pa.Array, members: pa.Array):
         band_folder = f"{safe_name(block['scene_id'])}/{safe_name(block['band'])}"
         name = f"{band_folder}/r{block['row']}_c{block['col']}_{which_grid}.tif"
         write_file(f"{folder}/{name}", [data])
-        return name, f"{folder}/{name}", len(
-            data
-        ), grid.x0, grid.y0 + grid.height * grid.dy, grid.x0 + grid.width * grid.dx, grid.y0
+        south, east = grid.y0 + grid.height * grid.dy, grid.x0 + grid.width * grid.dx
+        return name, f"{folder}/{name}", len(data), grid.x0, south, east, grid.y0
 
     yield range(len(blocks)), *zip(*(write(block.as_py(), tiles.values) for block, tiles in zip(blocks, members)))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import islice
 from typing import BinaryIO, NamedTuple
 
@@ -12,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landlattice.execution import fan_out, materialize
+from landlattice.execution import derive, lookup_side, measure, summarise
 from landlattice.kernels.batches import expand_batches
-from landlattice.sources.files import open_file
+from landlattice.sources.files import open_file, read_range, share_of, split_files
 
 _BATCH_RECORDS = 8192
 
@@ -37,31 +40,61 @@ class Loaded(NamedTuple):
     rejects: DataFrame
 
 
-def ingest_layers(files: DataFrame, reader: Reader, schema: str, keep: tuple[str, ...] = ("name",)) -> Loaded:
-    """Stream each file of a file table through ``reader`` in a task. A value that does not fit its column is null."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def numbered(paths: pa.Array) -> Iterator[tuple]:
-        for at, path in enumerate(paths.to_pylist()):
-            with open_file(path) as stream:
-                yield from (
-                    (at, number, record) for number, record in enumerate(reader(stream), 1) if record is not None
-                )
-
-    def read(paths: pa.Array):
-        pending = numbered(paths)
-        while batch := list(islice(pending, _BATCH_RECORDS)):
-            sources, numbers, records = zip(*batch)
-            rows = [{} if isinstance(record, BadRecord) else record for record in records]
-            rejects = [record if isinstance(record, BadRecord) else None for record in records]
-            yield sources, numbers, *(
-                _typed([row.get(field.name) for row in rows], field.type) for field in fields
-            ), rejects
-
-    columns = f"line_no int, {schema}, _reject struct<text:string,problem:string>"
-    stored = materialize(expand_batches(fan_out(files.select(*keep, "path"), "path"), ["path"], read, columns))
-    rejects = stored.where("_reject IS NOT NULL").select(*keep, "line_no", "_reject.*")
-    return Loaded(stored.where("_reject IS NULL").drop("_reject"), rejects)
+def ingest_layers(
+    files: DataFrame, reader: Reader, schema: str, keep: tuple[str, ...] = ("name",), split_bytes: int | None = None
+) -> Loaded:
+    """Stream each file of a file table through ``reader`` in a task. A value that does not fit its column is null.
+
+    For a format with one record per line, ``split_bytes`` shares larger files among tasks.
+    """
+    work = split_files(files, split_bytes or sys.maxsize).selectExpr(
+        *keep,
+        "IF(splits > 1, path, NULL) AS _shared",
+        "split AS _split",
+        "struct(path, length, split, splits) AS _file",
+    )
+    read = partial(_read_batches, reader, to_arrow_schema(StructType.fromDDL(schema)))
+    columns = f"line_no int, {schema}, _reject struct<text: string, problem: string>, _is_blank boolean"
+    stored = measure(expand_batches(work, ["_file"], read, columns), any_shared="count(_shared) > 0")
+    rows = _number_across_splits(stored.df) if stored.figures["any_shared"] else stored.df
+    rejects = rows.where("_reject IS NOT NULL").select(*keep, "line_no", "_reject.*")
+    records = rows.where("_reject IS NULL AND NOT _is_blank").drop("_reject", "_is_blank", "_shared", "_split")
+    return Loaded(records, rejects)
+
+
+def _number_across_splits(rows: DataFrame) -> DataFrame:
+    split = ["_shared", "_split"]
+    counts = summarise(rows.where("_shared IS NOT NULL"), split, _lines="count(1)")
+    offsets = derive(counts, _lines="int(sum(_lines) OVER (PARTITION BY _shared ORDER BY _split) - _lines)")
+    shifted = derive(rows.join(lookup_side(offsets), split, "left"), line_no="line_no + coalesce(_lines, 0)")
+    return shifted.drop("_lines")
+
+
+def _own_lines(stream: BinaryIO, share: range) -> BinaryIO:
+    """The lines that start within a range of bytes."""
+
+    def line_start(position: int) -> int:
+        return position and stream.seek(position - 1) + len(stream.readline())
+
+    start, stop = line_start(share.start), line_start(share.stop)
+    return io.BytesIO(read_range(stream, start, stop - start))
+
+
+def _numbered_records(reader: Reader, files: pa.Array) -> Iterator[tuple]:
+    for at, file in enumerate(files.to_pylist()):
+        with open_file(file["path"]) as stream:
+            records = reader(stream if file["splits"] == 1 else _own_lines(stream, share_of(file["length"], file)))
+            yield from ((at, number, record) for number, record in enumerate(records, 1))
+
+
+def _read_batches(reader: Reader, fields: pa.Schema, files: pa.Array):
+    pending = _numbered_records(reader, files)
+    while batch := list(islice(pending, _BATCH_RECORDS)):
+        sources, numbers, records = zip(*batch)
+        rows = [record if isinstance(record, dict) else {} for record in records]
+        values = (_typed([row.get(field.name) for row in rows], field.type) for field in fields)
+        rejects = [record if isinstance(record, BadRecord) else None for record in records]
+        yield sources, numbers, *values, rejects, [record is None for record in records]
 
 
 def _typed(values: list, arrow_type: pa.DataType) -> pa.Array:

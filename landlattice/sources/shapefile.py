@@ -80,9 +80,8 @@ class Shapefiles:
         self._keep = keep
         parts = derive(files, name="left(name, length(name) - 4)", _suffix="right(name, 4)")
         paths = {part: f"max(IF(_suffix RLIKE '(?i)[.]{part}', path, NULL))" for part in _PARTS}
-        layers = summarise(
-            fan_out(parts, "name"), [*keep, "name"], length="sum(length)", **paths
-        ).dropna("all", subset=_PARTS)
+        grouped = summarise(fan_out(parts, "name"), [*keep, "name"], length="sum(length)", **paths)
+        layers = grouped.dropna("all", subset=_PARTS)
         layers = derive(layers, layer="substring_index(name, '/', -1)", _paths=f"struct({', '.join(_PARTS)})")
         described = "records int, encoding string, fields array<struct<name:string,type:string>>, problem string"
         stored = measure(

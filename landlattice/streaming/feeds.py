@@ -21,9 +21,8 @@ REPLAY_BATCHES = 3
 
 def read_feed(spark: SparkSession, folder: str, dataset: str, files_per_batch: int) -> DataFrame:
     """A folder as a stream with the declared schema of an input table."""
-    return spark.readStream.schema(DATASETS[dataset].schema).option(
-        "maxFilesPerTrigger", files_per_batch
-    ).parquet(folder)
+    reader = spark.readStream.schema(DATASETS[dataset].schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(

@@ -218,13 +218,14 @@ COLOURS = {"cells": "orange", "polygons": "blue", "points": "red", "lines": "gre
 
 
 def test_locality_map_replaces_its_folder(spark, data_dir, tmp_path):
-    maps.named_road_map(spark, data_dir, output_dir=str(tmp_path / "map"))
-    result = maps.locality_infra_map(spark, data_dir, output_dir=str(tmp_path / "map"))
+    folder = tmp_path / "locality_infra_map"
+    (folder / "layer=earlier").mkdir(parents=True)
+    result = maps.locality_infra_map(spark, data_dir, output_dir=str(tmp_path))
     pairs = contained(indexed(data_dir, "road_infra"), box_hill(data_dir))
     assert_same_rows(
         checked_features(result, COLOURS), containment_layers(pairs, "ufi", "locality", "ftype_code", "ftype_code")
     )
-    assert {path.name for path in (tmp_path / "map").glob("layer=*")} == {
+    assert {path.name for path in folder.glob("layer=*")} == {
         "layer=cells", "layer=polygons", "layer=points"
     }
 

@@ -9,6 +9,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from landlattice.operators.features import without_empty_columns
 from landlattice.operators.geometry import geometry_to_wkt
 from landlattice.operators.raster import join_bands, raster_to_pixels
 from landlattice.plans.deliveries import load_address_register
@@ -116,13 +117,14 @@ def test_layers_take_the_callers_reader(spark, tmp_path):
     assert_same_rows(loaded.rejects, [("a.txt", 2, "x\n", "no number")])
 
 
-def test_bad_geojson_lines_do_not_affect_the_others(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [None, 1, 50])
+def test_bad_geojson_lines_do_not_affect_the_others(spark, tmp_path, split_bytes):
     good = json.dumps(
         {"properties": {"ID": 1, "NAME": "Zoë "}, "geometry": {"coordinates": [1, 2.5]}}, ensure_ascii=False
     )
     lines = [good, "", good[:30], "[1]", '{"properties": {"ID": "x"}, "geometry": null}\r', "{}"]
     files = folder_of(spark, tmp_path, {"a": "\n".join(lines).encode() + b"\n\xff"})
-    loaded = ingest_layers(files, read_geojson_points, "id bigint, name string, x double, y double", keep=())
+    loaded = ingest_layers(files, read_geojson_points, "id bigint, name string, x double, y double", (), split_bytes)
     assert_same_rows(loaded.records, [(1, 1, "Zoë ", 1.0, 2.5), (5, *[None] * 4), (6, *[None] * 4)])
     assert_same_rows(loaded.rejects.select("line_no"), [(3,), (4,), (7,)])
 
@@ -234,6 +236,11 @@ def test_tables(spark, tables):
     assert tables.overwrite_table("numbers", spark.range(2)).count() == 2
 
 
+def test_only_columns_without_any_value_are_dropped(spark):
+    rows = frame(spark, [(None, "", None), (None, None, 0)], "unused string, blank string, `a.b` int")
+    assert without_empty_columns(rows).columns == ["blank", "a.b"]
+
+
 def test_keyed_table(spark, tables):
     table, expected = KeyedTable(tables, "pairs", ["id"], "id bigint, value int", changes_per_snapshot=2), {}
     assert table.read().isEmpty()
