@@ -25,16 +25,30 @@ CELL_KEY = ["cell_size", "cell_x", "cell_y"]
 
 
 class GridIndex(NamedTuple):
-    """Rows by cell that are ready to be joined, and the cell sizes that occur among them."""
+    """Rows by cell that are ready to be joined, and the cell sizes that occur among them.
+
+    An index that is too large to broadcast also has ``occupied``, the blocks of 2^``block_bits``
+    cells each way that hold any of its rows. The blocks are made large enough for that list to be
+    broadcast, so points that are near nothing are dropped before the shuffle.
+    """
 
     cells: DataFrame
     cell_sizes: list[float]
+    occupied: DataFrame | None = None
+    block_bits: int = 0
 
     @classmethod
     def store(cls, cells: DataFrame) -> GridIndex:
         """Materialize index rows. Joins broadcast them only if they turn out to be small."""
         stored = measure(cells, sizes="collect_set(cell_size)")
-        return cls(stored.for_join(), sorted(stored.figures["sizes"]))
+        index = cls(stored.for_join(), sorted(stored.figures["sizes"]))
+        blocks, bits = stored, 0
+        for step in () if stored.is_small else (0, 4, 4):
+            coarser = (f"shiftright({axis}, {step}) AS {axis}" for axis in ("cell_x", "cell_y"))
+            blocks, bits = measure(blocks.df.selectExpr("cell_size", *coarser).distinct()), bits + step
+            if blocks.is_small:
+                return index._replace(occupied=blocks.for_join(), block_bits=bits)
+        return index
 
     @classmethod
     def unmeasured(cls, cells: DataFrame, cell_size: float) -> GridIndex:
@@ -49,6 +63,9 @@ class GridIndex(NamedTuple):
         """Join points with the index rows of their cell for which ``test`` holds."""
         x, y = (grid_index(axis, "cell_size") for axis in xy)
         located = derive(self.at_cell_sizes(points), _x=x, _y=y).withColumnRenamed("cell_size", "_size")
+        if self.occupied is not None and how == "inner":
+            in_block = (f"cell_{axis} = shiftright(_{axis}, {self.block_bits})" for axis in "xy")
+            located = located.join(self.occupied, F.expr(" AND ".join(["cell_size = _size", *in_block])), "left_semi")
         condition = F.expr(f"cell_size = _size AND cell_x = _x AND cell_y = _y AND ({test})")
         return located.join(self.cells, condition, how).drop("_size", "_x", "_y", *CELL_KEY)
 

@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from landlattice.execution import measure
+from landlattice.execution import BROADCAST_LIMIT_SETTING, measure
 from landlattice.operators.joins import join_points_in_polygons
 from landlattice.plans import imagery
 from landlattice.plans.inputs import flood_index, with_position
 from landlattice.session import shared_folder
 from landlattice.sources.datasets import read_dataset
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -36,6 +37,20 @@ def test_points_meet_polygons_in_one_equi_join_without_python(spark, data_dir, p
     assert "lambdafunction" not in plan and plan.count("ATAN2") == 1
 
 
+@pytest.mark.parametrize("limit", [30_000, 1000])
+def test_points_near_nothing_are_dropped_before_the_shuffle(spark, data_dir, plan_of, limit):
+    def flooded(session):
+        points = with_position(read_dataset(session, data_dir, "addresses"))
+        return join_points_in_polygons(points, flood_index(session, data_dir))
+
+    limited = spark.newSession()
+    limited.conf.set(BROADCAST_LIMIT_SETTING, limit)
+    pairs = flooded(limited)
+    steps = operators(plan_of(pairs))
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange") < steps.index("SortMergeJoin")
+    assert_same_rows(pairs, flooded(spark))
+
+
 def test_bands_are_filtered_in_the_scan_and_shuffled_once_as_tiles(spark, data_dir, plan_of):
     plan = plan_of(imagery.ndvi_pixels(spark, data_dir))
     steps = operators(plan)
