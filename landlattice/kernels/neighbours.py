@@ -39,7 +39,7 @@ def shortlist(xy: np.ndarray, edges: np.ndarray, count: int, max_distance: float
     """Point, edge and distance of every pair that is among a point's ``count`` nearest or within ``tie`` of them.
 
     The points are split into quarters again and again. Each group keeps the edges that can still
-    matter, judged from its centre by the triangle inequality. The last groups are single positions.
+    matter, as seen from its centre by the triangle inequality. The last groups are single positions.
     """
     edge = np.arange(edges.shape[1])
     if not xy.size:

@@ -92,7 +92,10 @@ class Image:
         listed = self._tags.get(_GEO_KEYS, np.empty(0))[4:].reshape(-1, 4).tolist()
         keys = {key: value for key, location, _, value in listed if location == 0}
         srid = keys.get(_PROJECTED_SYSTEM, keys.get(_GEOGRAPHIC_SYSTEM))
-        return Grid(srid, self._number(_WIDTH), self._number(_HEIGHT), x - col * dx, y + row * dy, dx, -dy)
+        width, height = self._number(_WIDTH), self._number(_HEIGHT)
+        if min(width, height) < 1 or max(width, height, srid or 0) >= 1 << 31:
+            raise ValueError("impossible size or coordinate system")
+        return Grid(srid and int(srid), width, height, x - col * dx, y + row * dy, dx, -dy)
 
     def read_rows(self, first: int, stop: int) -> np.ndarray:
         """Whole rows of cells as doubles, with NaN for no-data. Only the strips or tiles that hold them are read."""

@@ -62,8 +62,8 @@ def _find_cores(positions: DataFrame, radius: float, cell_size: str, min_points:
     counted = summarise(around, sparse.columns, is_core=f"sum(weight) >= {min_points}")
     own_cell = ", ".join(grid_index(axis, cell_size) for axis in "xy")
     node = f"IF(is_core, min(IF(is_core, first_key, NULL)) OVER (PARTITION BY {own_cell}), first_key)"
-    judged = derive(counted, node=node, is_crowded="false").drop("first_key")
-    return stack([judged, marked.where("is_core").select(*judged.columns)])
+    tested = derive(counted, node=node, is_crowded="false").drop("first_key")
+    return stack([tested, marked.where("is_core").select(*tested.columns)])
 
 
 def _is_within(x: str, y: str, other_x: str, other_y: str, radius: float) -> str:

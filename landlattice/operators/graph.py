@@ -33,7 +33,7 @@ def _numbered(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, *np.split(ends, 2)
 
 
-def _contract(batches):
+def _local_components(batches):
     if held := list(batches):
         ids, a, b = _numbered(pa.Table.from_batches(held))
         yield pa.RecordBatch.from_arrays([ids, ids[lowest_linked(len(ids), a, b)]], ["node", "component"])
@@ -48,13 +48,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     passes, remaining = [], measure(links.select("a", "b"))
     while (tasks := _task_count(remaining, links_per_task)) > 1:
         both_ways = remaining.df.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        local = both_ways.repartitionByRange(tasks, "a", "b").mapInArrow(_contract, "node bigint, component bigint")
+        local = both_ways.repartitionByRange(tasks, "a", "b").mapInArrow(
+            _local_components, "node bigint, component bigint"
+        )
         answers = materialize(summarise(local, ["node"], roots="sort_array(collect_set(component))"))
         passes.append(answers.selectExpr("node", "roots[0] AS root"))
         disputed = answers.where("size(roots) > 1").selectExpr("roots[0] AS a", "explode(roots) AS b")
         remaining = measure(disputed.where("a != b").distinct())
 
-    labels = measure(remaining.df.coalesce(1).mapInArrow(_contract, "node bigint, component bigint"))
+    # What is left has been counted, and is less than one task's share.
+    labels = measure(remaining.df.coalesce(1).mapInArrow(_local_components, "node bigint, component bigint"))
     for roots in reversed(passes):
         joined = roots.join(labels.for_join().withColumnRenamed("node", "root"), "root", "left")
         labels = measure(joined.selectExpr("node", "coalesce(component, root) AS component"))

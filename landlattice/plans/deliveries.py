@@ -1,4 +1,4 @@
-"""Jobs that take zipped survey deliveries to raw tables, and on to the flooded addresses."""
+"""Jobs that take zipped data deliveries to raw tables, and on to the flooded addresses."""
 
 from __future__ import annotations
 

@@ -19,12 +19,18 @@ _ADDRESS_SCHEMA = (
     "pfi bigint, edit_id bigint, property_pfi bigint, ezi_address string, locality_name string, postcode string, "
     "lon double, lat double, edited_at timestamp_ntz, is_deleted boolean"
 )
+_VERSION = ["pfi", "edited_at", "edit_id"]
+_EXPOSURE_SCHEMA = "pfi bigint, edited_at timestamp_ntz, edit_id bigint, floods array<bigint>"
 
 
 def _latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_group(spread(read_dataset(spark, data_dir, "addresses"), "pfi"), ["pfi"], "ufi DESC")
 
 
+def _as_unedited(addresses: DataFrame) -> DataFrame:
+    return derive(addresses, edit_id="bigint(NULL)", edited_at="CAST(NULL AS TIMESTAMP_NTZ)")
+
+
 def deciding_edits(edits: DataFrame) -> DataFrame:
     """For each address, the edit that was made last."""
     return first_per_group(edits, ["pfi"], _LATEST_EDIT_FIRST)
@@ -38,7 +44,7 @@ class AddressRegister:
 
     def start_from(self, addresses: DataFrame) -> None:
         """Store one raw address row per ``pfi``, unless the register has been started before."""
-        unedited = derive(with_position(addresses), edit_id="bigint(NULL)", edited_at="CAST(NULL AS TIMESTAMP_NTZ)")
+        unedited = with_position(_as_unedited(addresses))
         self.table.upsert(unedited.selectExpr(*_ADDRESS, "edited_at", "false AS is_deleted"), version=0)
 
     def merge(self, edits: DataFrame) -> None:
@@ -76,23 +82,24 @@ class FloodExposure:
     """The stored table ``flood_exposure``: for each address that is or was flooded, the floods that hold it."""
 
     def __init__(self, tables: Namespace, floods: GridIndex):
-        self.table = KeyedTable(tables, "flood_exposure", ["pfi"], "pfi bigint, floods array<bigint>")
+        self.table = KeyedTable(tables, "flood_exposure", ["pfi"], _EXPOSURE_SCHEMA, precedence=[_LATEST_EDIT_FIRST])
         self._floods = floods
 
-    def _exposure(self, addresses: DataFrame) -> DataFrame:
-        points = with_position(addresses.select("pfi", "geometry"))
-        return join_points_in_polygons(points, self._floods).select("pfi", "feature_id")
-
     def start_from(self, addresses: DataFrame) -> None:
         """Test one raw address row per ``pfi``, unless the table has been started before."""
-        self.table.upsert(summarise(self._exposure(addresses), ["pfi"], floods="collect_list(feature_id)"), version=0)
+        self._store(self._tested(_as_unedited(addresses)), version=0)
 
     def apply(self, edits: DataFrame) -> None:
-        """Test the edited addresses again, and only those. ``edits`` holds all edits of the addresses that it names."""
+        """Test the edited addresses again, and only those. An edit older than one applied before changes nothing."""
         deciding = materialize(deciding_edits(edits))
-        cleared = deciding.selectExpr("pfi", "bigint(NULL) AS feature_id")
-        retested = stack([self._exposure(deciding.where("edit_kind != 'delete'")), cleared])
-        self.table.upsert(summarise(retested, ["pfi"], floods="collect_list(feature_id)"))
+        cleared = deciding.selectExpr(*_VERSION, "bigint(NULL) AS feature_id")
+        self._store(stack([self._tested(deciding.where("edit_kind != 'delete'")), cleared]))
+
+    def _tested(self, addresses: DataFrame) -> DataFrame:
+        return join_points_in_polygons(with_position(addresses), self._floods).select(*_VERSION, "feature_id")
+
+    def _store(self, pairs: DataFrame, version: int | None = None) -> None:
+        self.table.upsert(summarise(pairs, _VERSION, floods="collect_list(feature_id)"), version)
 
     def pairs(self) -> DataFrame:
         return self.table.read().selectExpr("pfi", "explode(floods) AS feature_id")

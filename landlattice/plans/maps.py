@@ -152,13 +152,14 @@ def cities_and_footprints_map(spark: SparkSession, data_dir: str, namespace: str
     stored = tables.overwrite_tables(
         {"cities": read_dataset(spark, data_dir, "cities"), "raster_footprints": footprints_of(files)}
     )
-    unknown_system = f"IF(srid IN {KNOWN_SRIDS}, NULL, 'the coordinate system is absent or unknown')"
-    footprints = derive(stored["raster_footprints"], problem=f"coalesce(problem, {unknown_system})")
-    tables.overwrite_table(
-        "undrawn_rasters", footprints.where("problem IS NOT NULL").select("file_path", "srid", "problem")
+    is_drawn = f"(srid IN {KNOWN_SRIDS}) IS TRUE"
+    tables.materialize_query(
+        "undrawn_rasters",
+        f"""SELECT file_path, srid, coalesce(problem, 'the coordinate system is absent or unknown') AS problem
+        FROM {tables.identifier('raster_footprints')} WHERE NOT {is_drawn}""",
     )
 
-    frames = reproject(bounds_to_polygons(footprints.where("problem IS NULL"), G.PLANE_BOX, "srid"), LON_LAT)
+    frames = reproject(bounds_to_polygons(stored["raster_footprints"].where(is_drawn), G.PLANE_BOX, "srid"), LON_LAT)
     cities = with_shape(stored["cities"], "cities").where("geom IS NOT NULL")
     layers = {
         "cities": cities.selectExpr("string(ucl_code11) AS source", "ucl_name11 AS tooltip", "geom"),

@@ -204,14 +204,14 @@ def nodes_cut_off_by_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     closed = lookup_side(wet.where(f"wet_m > {double(LEAST_FLOODED_M)}").select(*road).distinct())
 
     # A closed road links nothing, but its ends are still nodes.
-    judged = roads.join(closed.selectExpr("ufi", "true AS is_closed"), "ufi", "left")
+    flagged = roads.join(closed.selectExpr("ufi", "true AS is_closed"), "ufi", "left")
     links = "inline(IF(is_closed, array(struct(a, a AS b), struct(b AS a, b)), array(struct(a, b))))"
-    islands = connected_components(judged.selectExpr(links))
+    islands = connected_components(flagged.selectExpr(links))
 
     def to_island(rows: DataFrame, end: str) -> DataFrame:
         return derive(rows.join(islands.for_join().toDF(end, "island"), end), **{end: "island"}).drop("island")
 
-    highways = to_island(judged.where("is_highway"), "a").selectExpr("a AS island", "is_closed IS NULL AS is_open")
+    highways = to_island(flagged.where("is_highway"), "a").selectExpr("a AS island", "is_closed IS NULL AS is_open")
     statuses = _island_statuses(to_island(to_island(closed, "a"), "b").select("a", "b"), highways)
     nodes = islands.df.toDF("node_ufi", "island").join(lookup_side(statuses), "island", "left")
     return nodes.selectExpr("node_ufi", "coalesce(status, 'never_connected') AS status", "island")

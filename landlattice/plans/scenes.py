@@ -106,8 +106,12 @@ def place_to_pixel_table(
     file_key = ["scene_id", "band", "href"]
     files = scene_band_assets(picks, [BAND_CODES[band] for band in COLOUR_BANDS]).select(*file_key).distinct()
     tiles = read_dataset(spark, data_dir, "band_tiles").join(lookup_side(files), file_key, "left_semi")
-    pixels = raster_to_pixels(join_bands(whole_tiles(tiles), COLOUR_BANDS), COLOUR_BANDS)
-    pixels = pixels.select("scene_id", "pixel_row", "pixel_col", "x", "y", *COLOUR_BANDS)
+
+    # Without this, every task would write a small file for every scene. A large scene is still split.
+    by_scene = join_bands(whole_tiles(tiles), COLOUR_BANDS).hint("rebalance", "scene_id")
+    pixels = raster_to_pixels(by_scene, COLOUR_BANDS).select(
+        "scene_id", "pixel_row", "pixel_col", "x", "y", *COLOUR_BANDS
+    )
 
     unserved = cities.join(picks.select("place_id").hint("merge"), "place_id", "left_anti")
     misfits = alignment_report(tiles, COLOUR_BANDS).where("status != 'ok'")

@@ -51,7 +51,13 @@ def ingest_archives(archives: DataFrame, folder: str, split_bytes: int = _SPLIT_
 
 def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
     with archive.open(entry) as member:
-        yield from iter(partial(member.read, _CHUNK_BYTES), b"")
+        try:
+            yield from iter(partial(member.read, _CHUNK_BYTES), b"")
+        except OSError as error:
+            # The bzip2 decoder reports damage like a storage error, but without an error number.
+            if entry.compress_type == zipfile.ZIP_BZIP2 and error.errno is None:
+                raise zipfile.BadZipFile(error) from error
+            raise
 
 
 def _unpack(folder: str, file: dict) -> Iterator[dict]:

@@ -87,6 +87,11 @@ def write_file(path: str, chunks: Iterable[bytes]) -> None:
     filesystem.move(draft, inner)
 
 
+def make_folder(folder: str) -> None:
+    filesystem, inner = locate(folder)
+    filesystem.create_dir(inner)
+
+
 def child_names(folder: str) -> list[str]:
     """The names directly in a folder; none if it does not exist."""
     filesystem, inner = locate(folder)
@@ -157,7 +162,7 @@ def share_of(count: int, file: dict) -> range:
 def save_as_files(df: DataFrame, name: str, content: str, folder: str) -> str:
     """Write a table of file names and contents out as a folder, and return that folder."""
     folder = qualified(df.sparkSession, folder)
-    write_file(f"{folder}/_started", [])
+    make_folder(folder)
 
     def write(batches):
         for batch in batches:

@@ -31,7 +31,7 @@ _SOURCE_COLUMNS = ("path", "content", "length", "split", "splits")
 _SPLIT_BYTES = 16 << 20
 _CELLS_AT_ONCE = 1 << 22
 # An exported file holds up to this many tiles each way.
-_FILE_TILES = 32
+_FILE_TILES = 16
 
 
 class Rasters(NamedTuple):

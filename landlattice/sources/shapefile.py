@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import io
 import struct
 from collections.abc import Iterator
 from datetime import date
@@ -127,7 +128,8 @@ def _describe(layers: pa.Array):
                 if not all(read_range(stream, 0, _HEADER_BYTES).startswith(_FILE_CODE) for stream in (shp, shx)):
                     raise ValueError("not a shapefile")
                 read_range(dbf, table.header_bytes + table.records * table.record_bytes, 0)
-                _shape_records(shp, shx, range(table.records)[-1:])
+                if not all(_shape_records(shp, shx, range(table.records)[-1:])):
+                    raise ValueError("the shapes are cut off")
             except (ValueError, struct.error) as error:
                 return None, None, None, f"damaged layer: {error}"
         return table.records, _encoding(paths["cpg"]), [field[:2] for field in table.fields], None
@@ -148,14 +150,16 @@ def _encoding(code_page_path: str | None) -> str:
 
 
 def _shape_records(shp: BinaryIO, shx: BinaryIO, numbers: range) -> list[bytes]:
-    """The content of consecutive records, fetched in one read."""
-    if not numbers:
-        return []
-    index = np.frombuffer(read_range(shx, _HEADER_BYTES + 8 * numbers[0], 8 * len(numbers)), ">u4").astype(np.int64)
+    """The content of consecutive records, fetched in one read. One that does not lie within the file is empty."""
+    index = np.frombuffer(read_range(shx, _HEADER_BYTES + 8 * numbers.start, 8 * len(numbers)), ">u4").astype(np.int64)
     starts = 2 * index[::2] + 8
-    ends, base = starts + 2 * index[1::2], int(starts.min())
-    data = read_range(shp, base, int(ends.max()) - base)
-    return [data[start - base : end - base] for start, end in zip(starts.tolist(), ends.tolist())]
+    ends = starts + 2 * index[1::2]
+    is_sound = ends <= shp.seek(0, io.SEEK_END)
+    if not is_sound.any():
+        return [b""] * len(numbers)
+    base = int(starts[is_sound].min())
+    data = read_range(shp, base, int(ends[is_sound].max()) - base)
+    return [data[start:end] for start, end in ((np.array([starts, ends]) - base) * is_sound).T.tolist()]
 
 
 def _shape(record: bytes) -> tuple[str | None, list[Part]]:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from landlattice.execution import SHUFFLE_PARTITIONS_SETTING, parallelism
 from landlattice.sources.datasets import DATASETS, read_dataset
-from landlattice.sources.files import child_names
+from landlattice.sources.files import child_names, make_folder
 from landlattice.sources.tables import Namespace
 
 REPLAY_BATCHES = 3
@@ -43,6 +43,7 @@ def checkpointed(stream: DataFrame, tables: Namespace, name: str) -> DataStreamW
 def append_to_table(stream: DataFrame, tables: Namespace, table: str) -> DataStreamWriter:
     """A writer that appends each row to a table exactly once, and creates that table now if need be."""
     if not tables.spark.catalog.tableExists(tables.identifier(table)):
+        make_folder(tables.folder(table))
         tables.spark.catalog.createTable(tables.identifier(table), tables.folder(table), "parquet", stream.schema)
     return checkpointed(stream, tables, table).format("parquet").option("path", tables.folder(table))
 

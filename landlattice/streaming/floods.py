@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from landlattice.execution import concurrently, derive, lookup_side, materialize, summarise
-from landlattice.functions.geometry import POLYGONS
+from landlattice.execution import concurrently, derive, lookup_side, measure, summarise
+from landlattice.functions.geometry import POLYGONS, bounds
 from landlattice.functions.projection import LON_LAT, STATE_GRID
 from landlattice.functions.sql import strict_date
 from landlattice.operators.geometry import assign_srid, reproject, validate_wkt
@@ -14,6 +14,7 @@ from landlattice.operators.grid import GridIndex
 from landlattice.operators.joins import join_points_in_polygons
 from landlattice.plans.inputs import flood_index, index_of, usable_points, with_position
 from landlattice.sources.keyed_table import KeyedTable
+from landlattice.sources.point_store import read_window, write_point_store
 from landlattice.sources.tables import Namespace
 from landlattice.streaming.feeds import (
     append_to_table,
@@ -53,27 +54,31 @@ def flooded_addresses(tables: Namespace) -> KeyedTable:
 
 
 def observation_writer(outlines: DataFrame, addresses: DataFrame, tables: Namespace) -> DataStreamWriter:
-    """Keep ``flooded_addresses`` current for distinct ``ufi, lon, lat`` rows while flood outlines arrive.
+    """Keep ``flooded_addresses`` current for a point store of distinct addresses while flood outlines arrive.
 
-    A batch rewrites only the addresses that it floods. Unusable outlines go to ``rejected_outlines``.
+    A batch reads only the part of the store within its bounds, and rewrites only the addresses that
+    it floods. Unusable outlines go to ``rejected_outlines``.
     """
     table = flooded_addresses(tables)
+    extremes = ("min", "min", "max", "max")
+    overall_bounds = {edge: f"{extreme}({sql})" for (edge, sql), extreme in zip(bounds("geom").items(), extremes)}
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(validate_wkt(batch, "geometry", POLYGONS))
-        floods = reproject(assign_srid(checked.where("status = 'ok'"), STATE_GRID), LON_LAT, from_srid=STATE_GRID)
+        labelled = assign_srid(validate_wkt(batch, "geometry", POLYGONS), STATE_GRID)
+        checked = measure(reproject(labelled, LON_LAT, from_srid=STATE_GRID), **overall_bounds)
+        floods = derive(checked.df.where("status = 'ok'"), day=strict_date("flood_obs_"))
         index, _ = concurrently(
             batch.sparkSession,
-            lambda: index_of(derive(floods, day=strict_date("flood_obs_")).select("feature_id", "day", "geom")),
-            lambda: set_aside(checked.where("status != 'ok'").drop("geom"), tables, "rejected_outlines", batch_id),
+            lambda: index_of(floods.select("feature_id", "day", "geom")),
+            lambda: set_aside(checked.df.where("status != 'ok'").drop("geom"), tables, "rejected_outlines", batch_id),
         )
-        pairs = join_points_in_polygons(addresses, index)
+        if checked.figures["west"] is None:
+            return
+        pairs = join_points_in_polygons(read_window(addresses, **checked.figures), index)
         added = lookup_side(summarise(pairs, ["ufi"], floods="count(1)", first_day="min(day)", last_day="max(day)"))
         both = added.unionByName(table.read(before=batch_id, matching=added))
-        table.upsert(
-            summarise(both, ["ufi"], floods="sum(floods)", first_day="min(first_day)", last_day="max(last_day)"),
-            batch_id,
-        )
+        totals = summarise(both, ["ufi"], floods="sum(floods)", first_day="min(first_day)", last_day="max(last_day)")
+        table.upsert(totals, batch_id)
 
     return checkpointed(outlines.dropDuplicates(["feature_id"]), tables, "flooded_addresses").foreachBatch(absorb)
 
@@ -81,10 +86,11 @@ def observation_writer(outlines: DataFrame, addresses: DataFrame, tables: Namesp
 def stream_flood_observations(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Replay the flood outlines against the addresses, and return how often and when each was flooded."""
     tables = Namespace.named_or_new(spark, namespace)
-    outlines, addresses = concurrently(
+    addresses = usable_points(spark, data_dir, "addresses").select("ufi", "lon", "lat").distinct()
+    outlines, store = concurrently(
         spark,
         lambda: replay(tables, data_dir, "flood_extents", "feature_id"),
-        lambda: materialize(usable_points(spark, data_dir, "addresses").select("ufi", "lon", "lat").distinct()),
+        lambda: write_point_store(tables, "address_store", addresses),
     )
-    run_until_drained(spark, observation_writer(outlines, addresses, tables))
+    run_until_drained(spark, observation_writer(outlines, store, tables))
     return flooded_addresses(tables).read()

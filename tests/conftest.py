@@ -1,10 +1,13 @@
+import inspect
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from landlattice.execution import BROADCAST_LIMIT_SETTING
+from landlattice.jobs import JOBS
 from landlattice.session import build_session
 from landlattice.sources.tables import Namespace
 from tests.odd_rows import odd_rows
@@ -46,6 +49,29 @@ def tables(spark):
     return Namespace(spark, f"test_{uuid.uuid4().hex[:8]}")
 
 
+@pytest.fixture(scope="session")
+def run_jobs(spark):
+    """Runs jobs side by side, each in a namespace of its own, and gives a finished future of each one's rows."""
+
+    def run(name: str, folder: str):
+        takes_namespace = "namespace" in inspect.signature(JOBS[name]).parameters
+        options = {"namespace": f"test_{uuid.uuid4().hex[:8]}"} if takes_namespace else {}
+        return JOBS[name](spark, folder, **options).toArrow()
+
+    def run_all(names, folder: str) -> dict:
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name, folder) for name in names}
+
+    return run_all
+
+
+@pytest.fixture(scope="module")
+def selected_jobs(request):
+    """The ``name`` parameters of those tests of a module that are going to run."""
+    cases = (item for item in request.session.items if item.module is request.module and "name" in item.fixturenames)
+    return [case.callspec.params["name"] for case in cases]
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, spark):
     """Runs a test twice: with small lookup sides broadcast, and with every one of them too large for that."""

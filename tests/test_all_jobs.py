@@ -11,13 +11,13 @@ ROWS_WITHOUT_INPUT = {"load_bronze_layers": 5, "drop_empty_columns": 37, "flood_
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_datasets(tmp_path_factory.mktemp("empty"))
+def results(run_jobs, selected_jobs, tmp_path_factory):
+    return run_jobs(selected_jobs, write_datasets(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_on_empty_tables(results, name):
+    assert results[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_command_line(spark, tmp_path):

@@ -2,7 +2,6 @@
 
 import pytest
 
-from landlattice.plans import addresses, edits, floods, imagery, maps, quality, roads, scenes
 from landlattice.plans.sql import floods as flood_sql
 from landlattice.plans.sql import imagery as imagery_sql
 from landlattice.plans.sql import vectors as vector_sql
@@ -14,15 +13,15 @@ _STATEMENTS = {
     for name, sql in vars(module).items()
     if isinstance(sql, str) and not name.startswith("_")
 }
-_JOBS = {
-    name: job
-    for module in (addresses, edits, floods, imagery, maps, quality, roads, scenes)
-    for name, job in vars(module).items()
-}
+
+
+@pytest.fixture(scope="module")
+def results(run_jobs, selected_jobs, data_dir):
+    return run_jobs(selected_jobs, data_dir)
 
 
 @pytest.mark.parametrize("name", _STATEMENTS)
-def test_job_equals_its_sql(spark, data_dir, name):
-    actual, expected = _JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, _STATEMENTS[name])
+def test_job_equals_its_sql(results, data_dir, name):
+    actual, expected = results[name].result(), run_sql(data_dir, _STATEMENTS[name])
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)

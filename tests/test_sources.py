@@ -159,6 +159,38 @@ def test_every_tiff_layout_gives_the_same_cells(spark, tmp_path, split_bytes):
     assert_same_rows(placed, [("cut.tif", None, 35, 70, 100.0, 900.0, 10.0, -10.0, None)])
 
 
+def test_random_damage_never_fails_a_reader(spark, tmp_path):
+    random = np.random.default_rng(2)
+
+    def damaged(content: bytes) -> bytes:
+        data = np.frombuffer(content, "u1").copy()
+        data[random.integers(min(len(data), 400), size=3)] = random.choice([0, 12, 128, 255], 3)
+        return data.tobytes()
+
+    records = 2 * [(False, samples.ring_record(5, [square(0, 0, 1)]), "1")]
+    layer = samples.shapefile("things", [("SIZE", "N", 4, 0)], records)
+    originals = {
+        "a.zip": samples.zipped({"member": b"text" * 50}),
+        "b.zip": samples.zipped({"member": b"text" * 50}, zipfile.ZIP_BZIP2),
+        "c.tif": samples.geotiff(np.ones((5, 5), "u2"), deflate=True),
+        **{name: layer[name] for name in ("things.shp", "things.shx")},
+    }
+    copies = [originals] + [{name: damaged(content) for name, content in originals.items()} for _ in range(150)]
+    files = folder_of(
+        spark,
+        tmp_path / "in",
+        {f"{n}/{name}": data for n, copy in enumerate(copies) for name, data in (layer | copy).items()},
+    )
+
+    unpacked = ingest_archives(files.where("name LIKE '%.zip'"), str(tmp_path / "out"))
+    assert unpacked.members.where("archive_path LIKE '0/%'").count() == 2 and not unpacked.unreadable.isEmpty()
+    images = files.where("name LIKE '%.tif'")
+    assert sum(part.select("name").distinct().count() for part in ingest_rasters(images)) == len(copies)
+    assert len(rows_of(read_headers(images))) == len(copies)
+    found = Shapefiles(files)
+    assert len(rows_of(found.read("things", 7899))) == len(records) * (len(copies) - found.incomplete.count())
+
+
 def test_band_files_become_band_tiles(spark, tmp_path):
     red, nir = np.random.default_rng(1).integers(0, 65536, (2, 40, 33), "u2")
     red[0, 0] = 0

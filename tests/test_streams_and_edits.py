@@ -99,11 +99,13 @@ def test_late_edits_undo_nothing(spark, tables):
     )
 
 
-def test_refreshing_twice_leaves_the_same_exposure(spark, data_dir, tables):
+def test_repeated_and_outdated_edits_leave_the_same_exposure(spark, data_dir, tables):
     remaining = rows_of(
         edits.refresh_flood_exposure(spark, data_dir, tables.name).where("outcome != 'left'").drop("outcome")
     )
     exposure = edits.FloodExposure(tables, flood_index(spark, data_dir))
     assert_same_rows(exposure.pairs(), remaining)
-    exposure.apply(read_dataset(spark, data_dir, "address_edits"))
+    feed = read_dataset(spark, data_dir, "address_edits")
+    exposure.apply(feed)
+    exposure.apply(feed.subtract(edits.deciding_edits(feed)))
     assert_same_rows(exposure.pairs(), remaining)
