@@ -20,6 +20,11 @@ from landlattice.kernels.components import lowest_linked
 
 LINKS_PER_TASK = 500_000
 
+# Passes alternate between these ways to place links, after Kiveris et al., "Connected Components in MapReduce
+# and Beyond" (2014). The first never adds links, and the second halves long paths.
+_AT_HIGHER_END = "inline(array(struct(greatest(a, b) AS a, least(a, b) AS b)))"
+_AT_BOTH_ENDS = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
+
 
 def _task_count(links: Measured, links_per_task: int) -> int:
     """Enough tasks to respect the bound, and up to one per core while each still gets a fair load."""
@@ -47,10 +52,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     passes, remaining = [], measure(links.select("a", "b"))
     while (tasks := _task_count(remaining, links_per_task)) > 1:
-        both_ways = remaining.df.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        local = both_ways.repartitionByRange(tasks, "a", "b").mapInArrow(
-            _local_components, "node bigint, component bigint"
-        )
+        placed = remaining.df.selectExpr(_AT_BOTH_ENDS if len(passes) % 2 else _AT_HIGHER_END)
+        shares = placed.repartitionByRange(tasks, "a", "b")
+        local = shares.mapInArrow(_local_components, "node bigint, component bigint")
         answers = materialize(summarise(local, ["node"], roots="sort_array(collect_set(component))"))
         passes.append(answers.selectExpr("node", "roots[0] AS root"))
         disputed = answers.where("size(roots) > 1").selectExpr("roots[0] AS a", "explode(roots) AS b")

@@ -21,7 +21,7 @@ from landlattice.functions.sql import double
 DEGREE_CELL = 1 / 512
 METRE_CELL = 256.0
 
-CELL_KEY = ["cell_size", "cell_x", "cell_y"]
+CELL_KEY = ["cell_x", "cell_y", "cell_size"]
 
 
 class GridIndex(NamedTuple):
@@ -62,12 +62,23 @@ class GridIndex(NamedTuple):
     def join_points(self, points: DataFrame, xy: Sequence[str], test: str = "true", how: str = "inner") -> DataFrame:
         """Join points with the index rows of their cell for which ``test`` holds."""
         x, y = (grid_index(axis, "cell_size") for axis in xy)
-        located = derive(self.at_cell_sizes(points), _x=x, _y=y).withColumnRenamed("cell_size", "_size")
+        return self.join_cells(derive(self.at_cell_sizes(points), cell_x=x, cell_y=y), test, how).drop(*CELL_KEY)
+
+    def join_cells(self, rows: DataFrame, test: str = "true", how: str = "inner") -> DataFrame:
+        """Join rows that name their cell with the index rows of that cell for which ``test`` holds."""
+        located = rows.withColumnsRenamed({"cell_size": "_size", "cell_x": "_x", "cell_y": "_y"})
         if self.occupied is not None and how == "inner":
-            in_block = (f"cell_{axis} = shiftright(_{axis}, {self.block_bits})" for axis in "xy")
-            located = located.join(self.occupied, F.expr(" AND ".join(["cell_size = _size", *in_block])), "left_semi")
-        condition = F.expr(f"cell_size = _size AND cell_x = _x AND cell_y = _y AND ({test})")
-        return located.join(self.cells, condition, how).drop("_size", "_x", "_y", *CELL_KEY)
+            in_block = _is_same_cell(*(f"shiftright({axis}, {self.block_bits})" for axis in ("_x", "_y")))
+            located = located.join(self.occupied, F.expr(in_block), "left_semi")
+        return located.join(
+            self.cells, F.expr(f"{_is_same_cell('_x', '_y')} AND ({test})"), how
+        ).drop("_size", "_x", "_y")
+
+
+def _is_same_cell(x: str, y: str) -> str:
+    """Equality with a single 64-bit join key, which Spark sorts and hashes fastest. The rest rules out collisions."""
+    same_hash = f"xxhash64(cell_size, cell_x, cell_y) = xxhash64(_size, {x}, {y})"
+    return f"{same_hash} AND (cell_x ^ {x}) = 0 AND (cell_y ^ {y}) = 0 AND NOT (cell_size < _size OR cell_size > _size)"
 
 
 def _size_array(sizes: Sequence[float]) -> str:

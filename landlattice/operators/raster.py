@@ -14,6 +14,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from landlattice.execution import derive, derive_once, lookup_side, summarise
+from landlattice.functions.planar import grid_index, grid_range
 from landlattice.functions.sql import double, one_of, quoted, text
 
 TILE_SIZE = 32
@@ -27,6 +28,10 @@ SPECTRAL_BANDS = ("blue", "green", "red", "nir")
 COLOUR_BANDS = ("red", "green", "blue")
 CLEAR_CLASSES = (4, 5, 6)
 
+# What identifies a pixel centre in ``pixels_by_spot``. The hash comes first because it makes sorting cheap.
+SPOT = ["spot", "x", "y", "strip"]
+_STRIP_WIDTH = 4096.0
+
 IS_WHOLE = "array_size(pixels) <=> width * height"
 
 
@@ -73,6 +78,28 @@ def raster_to_pixels(tiles: DataFrame, arrays: Sequence[str]) -> DataFrame:
     return pixel_at(placed, arrays, "_row", "_col").drop("_row", "_col")
 
 
+def pixels_by_spot(tiles: DataFrame, arrays: Sequence[str]) -> DataFrame:
+    """``raster_to_pixels`` for comparing scenes: grouping the result by ``SPOT`` needs no further shuffle.
+
+    Whole rows of tiles are shuffled to the strip of ground that they lie on, and flattened there.
+    ``view_no`` orders the views of a spot by time, scene and position in the scene.
+    """
+    x, strip_width = "x0 + ({} + 0.5D) * dx".format, double(_STRIP_WIDTH)
+    rows = derive(tiles, _row="explode(sequence(0, height - 1, 1))")
+    own_values = {name: f"slice({quoted(name)}, _row * width + 1, width)" for name in arrays}
+    lines = derive(rows, y="y0 + (_row + 0.5D) * dy", pixel_row=f"{TILE_SIZE} * tile_row + _row", **own_values)
+    placed = derive(lines, _across=f"explode({grid_range(x(0), x('width - 1'), strip_width)})")
+    in_order = "PARTITION BY strip ORDER BY sensed_at, scene_id, pixel_row, tile_col"
+    moved = derive(
+        derive(placed, strip="xxhash64(y, _across)").repartition("strip"), view_no=f"rank() OVER ({in_order})"
+    )
+
+    cells = derive(derive(moved, _col="explode(sequence(0, width - 1, 1))"), x=x("_col"))
+    values = {name: f"get({quoted(name)}, _col)" for name in arrays}
+    pixels = derive(cells, pixel_col=f"{TILE_SIZE} * tile_col + _col", spot="xxhash64(x, y)", **values)
+    return pixels.where(f"{grid_index('x', strip_width)} = _across").drop("_row", "_col", "_across")
+
+
 def stack_bands(pixels: DataFrame, bands: Sequence[str], output: str) -> DataFrame:
     """Add each pixel's values as one array, in the given order."""
     return derive(pixels, **{output: f"array({', '.join(map(quoted, bands))})"})

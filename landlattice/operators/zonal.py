@@ -45,7 +45,7 @@ def _explode_centres_inside(frames: DataFrame) -> DataFrame:
 
 def pixels_in_polygons(tiles: DataFrame, index: GridIndex, arrays: Sequence[str]) -> DataFrame:
     """One row per pixel and polygon that has its centre strictly inside. Tiles are joined; pixels never are."""
-    framed = explode_box_cells(index.at_cell_sizes(tiles), TILE_BOX).join(index.cells, CELL_KEY)
+    framed = index.join_cells(explode_box_cells(index.at_cell_sizes(tiles), TILE_BOX))
     return pixel_at(_explode_centres_inside(framed), arrays, "_row", "_col").drop("_row", "_col", *CELL_KEY)
 
 

@@ -21,6 +21,7 @@ from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace, register_vi
 
 PIXEL = ("scene_id", "pixel_row", "pixel_col")
 
+_SAME_SPOT = f"PARTITION BY {', '.join(raster.SPOT)}"
 _CLEAR_BANDS = ("red", "nir", "scl")
 _ALL_BANDS = (*SPECTRAL_BANDS, "scl")
 
@@ -38,7 +39,7 @@ def _clear_ndvi(pixels: DataFrame) -> DataFrame:
 
 
 def _clear_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clear_ndvi(raster.raster_to_pixels(_aligned(spark, data_dir), _CLEAR_BANDS))
+    return _clear_ndvi(raster.pixels_by_spot(_aligned(spark, data_dir), _CLEAR_BANDS))
 
 
 def _spectral_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,32 +125,31 @@ def ndvi_by_hex_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ndvi_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the vegetation index changed between the first and the last clear view of each spot."""
-    in_order = "OVER (PARTITION BY x, y ORDER BY sensed_at, scene_id, pixel_row, pixel_col)"
-    views = derive(_clear_views(spark, data_dir), previous_at=f"lag(sensed_at) {in_order}")
+    one_per_time = summarise(_clear_views(spark, data_dir), [*raster.SPOT, "sensed_at"], ndvi="min_by(ndvi, view_no)")
     spots = summarise(
-        views.where("NOT previous_at <=> sensed_at"),
-        list(XY),
+        one_per_time,
+        raster.SPOT,
         views="int(count(1))",
         first_at="min(sensed_at)",
         last_at="max(sensed_at)",
         first_ndvi="min_by(ndvi, sensed_at)",
         last_ndvi="max_by(ndvi, sensed_at)",
     )
-    return derive(spots.where("views > 1"), ndvi_change="last_ndvi - first_ndvi")
+    return derive(spots.where("views > 1"), ndvi_change="last_ndvi - first_ndvi").drop("spot", "strip")
 
 
 def cloud_free_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """One image from all scenes: the median of each spot's clear views, and the vegetation index of those medians."""
-    spot = "PARTITION BY x, y ORDER BY x"
+    spot = f"{_SAME_SPOT} ORDER BY spot"
     all_views = f"OVER ({spot} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     medians = _clear_views(spark, data_dir).selectExpr(
         *XY,
         f"int(count(1) {all_views}) AS views",
         f"percentile(red, 0.5D) {all_views} AS red",
         f"percentile(nir, 0.5D) {all_views} AS nir",
-        f"row_number() OVER ({spot}) AS view_no",
+        f"row_number() OVER ({spot}) AS place",
     )
-    return raster.with_ndvi(medians.where("view_no = 1").drop("view_no"))
+    return raster.with_ndvi(medians.where("place = 1").drop("place"))
 
 
 def band_overviews(spark: SparkSession, data_dir: str, factors: Sequence[int] = (4, 16, 64)) -> DataFrame:
