@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlattice.execution import concurrently, derive, measure
+from landlattice.execution import Measured, concurrently, derive, measure
 from landlattice.functions.geometry import BOX
 from landlattice.functions.planar import fitting_cell_size, grid_index, grid_range, x_at
 from landlattice.functions.sql import double
@@ -119,17 +119,23 @@ def join_points_in_boxes(points: DataFrame, boxes: DataFrame, finest: float = 4
     return index.join_points(points, ("lon", "lat"), "lon BETWEEN west AND east AND lat BETWEEN south AND north")
 
 
-def join_overlapping_boxes(left: DataFrame, right: DataFrame, finest: float = 8 * DEGREE_CELL) -> DataFrame:
-    """One row per pair of boxes that overlap or touch, with the other columns of both. Boxes may be of any size.
+def store_boxes(boxes: DataFrame) -> Measured:
+    """Materialize lon/lat boxes with the cell size that suits each, for one or many ``join_stored_boxes``."""
+    return measure(_with_fitting_size(boxes, 8 * DEGREE_CELL, cells_across=8), sizes="collect_set(cell_size)")
+
+
+def join_overlapping_boxes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row per pair of boxes that overlap or touch, with the other columns of both. Boxes may be of any size."""
+    return join_stored_boxes(*concurrently(left.sparkSession, lambda: store_boxes(left), lambda: store_boxes(right)))
+
+
+def join_stored_boxes(left: Measured, right: Measured) -> DataFrame:
+    """``join_overlapping_boxes`` for two results of ``store_boxes``.
 
     A pair meets on the grid of its larger box, the "host", and there only in the cell that holds the
     south-west corner of their overlap. So it appears once without a ``distinct``.
     """
-
-    def prepare(boxes: DataFrame):
-        return lambda: measure(_with_fitting_size(boxes, finest, cells_across=8), sizes="collect_set(cell_size)")
-
-    sides = concurrently(left.sparkSession, prepare(left), prepare(right))
+    sides = (left, right)
 
     def offers(number: int) -> DataFrame:
         theirs = _size_array(sides[1 - number].figures["sizes"])

@@ -8,11 +8,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, summarise
+from landlattice.execution import Measured, derive, summarise
 from landlattice.functions.geometry import BOX
 from landlattice.functions.sql import double, one_of, text
 from landlattice.operators.features import first_per_group
-from landlattice.operators.grid import join_overlapping_boxes
+from landlattice.operators.grid import join_overlapping_boxes, join_stored_boxes, store_boxes
 
 NEWEST_FIRST = "sensed_at DESC, scene_id"
 
@@ -51,14 +51,13 @@ def first_scenes(places: DataFrame, scenes: DataFrame, count: int = 1) -> DataFr
     return first_per_group(scenes_over_places(places, contenders), ["place_id"], NEWEST_FIRST, count)
 
 
-def newest_with_counts(places: DataFrame, scenes: DataFrame) -> DataFrame:
-    """For each place with a scene over it, the number of ``candidates`` and the newest of them."""
+def newest_with_counts(places: Measured, scenes: DataFrame) -> DataFrame:
+    """For each place from ``store_boxes`` with a scene over it, the number of ``candidates`` and the newest of them."""
     age = "timestampdiff(MICROSECOND, sensed_at, TIMESTAMP_NTZ '1970-01-01')"
     newest = f"min(struct({age} AS age, scene_id, sensed_at, cloud_cover))"
     footprints = summarise(scenes, list(BOX), candidates="count(1)", newest=newest)
-    picked = summarise(
-        scenes_over_places(places, footprints), ["place_id"], candidates="sum(candidates)", newest="min(newest)"
-    )
+    pairs = join_stored_boxes(places, store_boxes(footprints))
+    picked = summarise(pairs, ["place_id"], candidates="sum(candidates)", newest="min(newest)")
     return picked.select("place_id", "candidates", "newest.scene_id", "newest.sensed_at", "newest.cloud_cover")
 
 

@@ -44,7 +44,8 @@ from landlattice.plans.inputs import (
     with_shape,
 )
 from landlattice.sources.datasets import read_dataset, read_for_parsing
-from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace, register_view, write_folder
+from landlattice.sources.geojson import write_layers
+from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace, register_view
 
 # Path options as web map libraries take them.
 CELL_STYLE = {"color": "orange", "fillColor": "orange", "weight": 1, "fillOpacity": 0.5}
@@ -62,10 +63,10 @@ IMAGE_LAYERS = ("CARTO_WM_256", "overlay:flood_history")
 
 
 def _save_map(layers: dict[str, DataFrame], name: str, output_dir: str | None) -> DataFrame:
-    """Replace the folder ``name`` in ``output_dir``, or in the default namespace, with JSON lines by layer."""
+    """Replace the folder ``name`` in ``output_dir``, or in the default namespace, with GeoJSON by layer."""
     features = overlay_layers(layers)
     folder = f"{output_dir}/{name}" if output_dir else Namespace(features.sparkSession).folder(name)
-    return write_folder(features, folder, ["layer"], "json")
+    return write_layers(features, folder)
 
 
 def _point_layer(pairs: DataFrame, tooltip: str) -> DataFrame:

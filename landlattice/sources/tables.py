@@ -82,11 +82,3 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Name a lazy result for SQL in this session."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def write_folder(
-    df: DataFrame, folder: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> DataFrame:
-    """Replace a folder of files, and return its rows as read back."""
-    df.write.format(file_format).mode("overwrite").partitionBy(*partition_by).save(folder)
-    return df.sparkSession.read.format(file_format).schema(df.schema).load(folder).select(*df.columns)

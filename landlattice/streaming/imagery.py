@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from landlattice.execution import concurrently, derive, materialize, measure
+from landlattice.execution import Measured, concurrently, derive, measure
 from landlattice.functions.geometry import BOX
 from landlattice.operators.features import first_per_group, stack
+from landlattice.operators.grid import join_stored_boxes, store_boxes
 from landlattice.operators.places import place_boxes
 from landlattice.operators.raster import BAND_CODES, TILE_FRAME, TILE_POSITION, select_bands, whole_tiles
-from landlattice.operators.scenes import SceneFilter, newest_with_counts, scenes_over_places
+from landlattice.operators.scenes import SceneFilter, newest_with_counts
 from landlattice.plans.scenes import LOW_CLOUD_PERCENT
 from landlattice.sources.datasets import read_dataset
 from landlattice.sources.keyed_table import KeyedTable
@@ -52,19 +53,17 @@ def latest_scene_writer(
     for the places under the old or the new version of any item in the batch.
     """
     catalog, picks = KeyedTable(tables, "current_items", ["scene_id"], _ITEM_SCHEMA), latest_scenes(tables)
+    all_places = store_boxes(derive(places, place="struct(*)"))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        items = measure(
-            derive(parse_scene_items(batch), item_json="IF(problem IS NULL, NULL, item_json)").drop("assets")
-        )
+        parsed = parse_scene_items(batch).drop("assets")
+        items = measure(derive(parsed, item_json="IF(problem IS NULL, NULL, item_json)"))
         earlier = catalog.read(before=batch_id, matching=items.for_join().where("problem IS NULL"))
         versions = stack([earlier, items.df.where("problem IS NULL").select(*earlier.columns)])
 
-        def affected_places() -> DataFrame:
-            changed = wanted.apply(versions).select(*BOX).distinct()
-            return materialize(
-                scenes_over_places(derive(places, place="struct(*)"), changed).select("place.*").distinct()
-            )
+        def affected_places() -> Measured:
+            changed = store_boxes(wanted.apply(versions).select(*BOX).distinct())
+            return store_boxes(join_stored_boxes(all_places, changed).select("place.*").distinct())
 
         affected, *_ = concurrently(
             batch.sparkSession,
@@ -72,8 +71,10 @@ def latest_scene_writer(
             lambda: catalog.upsert(first_per_group(versions, ["scene_id"], "harvest_id DESC"), batch_id),
             lambda: set_aside(rejected_items(items.df), tables, "rejected_items", batch_id),
         )
-        found = newest_with_counts(affected, wanted.apply(catalog.read()))
-        picks.upsert(affected.select("place_id").join(found, "place_id", "left").fillna(0, ["candidates"]), batch_id)
+        if affected.rows:
+            found = newest_with_counts(affected, wanted.apply(catalog.read()))
+            renewed = affected.df.select("place_id").join(found.hint("merge"), "place_id", "left")
+            picks.upsert(renewed.fillna(0, ["candidates"]), batch_id)
 
     return checkpointed(harvests, tables, "latest_scenes").foreachBatch(absorb)
 
@@ -86,7 +87,7 @@ def stream_latest_scene(
 ) -> DataFrame:
     """Replay the catalog feed, and return the newest wanted scene of every place that has one."""
     tables = Namespace.named_or_new(spark, namespace)
-    places = materialize(place_boxes(read_dataset(spark, data_dir, "gazetteer")))
+    places = place_boxes(read_dataset(spark, data_dir, "gazetteer"))
     harvests = replay(tables, data_dir, "scene_items", "harvested_at", "harvest_id")
     run_until_drained(spark, latest_scene_writer(harvests, places, wanted, tables))
     return latest_scenes(tables).read().where("candidates > 0")
