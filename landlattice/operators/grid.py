@@ -70,13 +70,15 @@ class GridIndex(NamedTuple):
         if self.occupied is not None and how == "inner":
             in_block = _is_same_cell(*(f"shiftright({axis}, {self.block_bits})" for axis in ("_x", "_y")))
             located = located.join(self.occupied, F.expr(in_block), "left_semi")
-        return located.join(
-            self.cells, F.expr(f"{_is_same_cell('_x', '_y')} AND ({test})"), how
-        ).drop("_size", "_x", "_y")
+        condition = F.expr(f"{_is_same_cell('_x', '_y')} AND ({test})")
+        return located.join(self.cells, condition, how).drop("_size", "_x", "_y")
 
 
 def _is_same_cell(x: str, y: str) -> str:
-    """Equality with a single 64-bit join key, which Spark sorts and hashes fastest. The rest rules out collisions."""
+    """Equality with a single 64-bit join key, which Spark sorts and hashes fastest.
+
+    The other terms rule out hash collisions, and are worded so that they do not become join keys too.
+    """
     same_hash = f"xxhash64(cell_size, cell_x, cell_y) = xxhash64(_size, {x}, {y})"
     return f"{same_hash} AND (cell_x ^ {x}) = 0 AND (cell_y ^ {y}) = 0 AND NOT (cell_size < _size OR cell_size > _size)"
 

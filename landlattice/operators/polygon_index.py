@@ -27,43 +27,53 @@ _CELL_SCHEMA = (
     f"trapezoids array<struct<{', '.join(f'{name}: double' for name in TRAPEZOID)}>>"
 )
 
-# A polygon that would be more cells across than this gets coarser cells, which bounds its index rows.
+# A polygon gets coarser cells if it would be too many across, which bounds its index rows. Otherwise it
+# gets finer ones if a cell would hold too many of its vertices, which bounds the work per point.
 _MOST_CELLS_ACROSS = 512
+_MOST_VERTICES_PER_CELL = 1024
+
 # Weighs more than any number of crossings, and is even.
 _ON_RING = 1 << 32
 
 
 def index_polygons(polygons: DataFrame, cell_size: float, geom: str = "geom") -> GridIndex:
     """Build and store the index, with the polygons' other columns on every row."""
-    return GridIndex.store(polygon_cells(polygons, cell_size, geom, _MOST_CELLS_ACROSS))
+    return GridIndex.store(polygon_cells(polygons, cell_size, geom, fit_sizes=True))
 
 
-def polygon_cells(polygons: DataFrame, cell_size: float, geom: str = "geom", most_across: float = np.inf) -> DataFrame:
-    """The index rows, lazily. By default all have the same ``cell_size``."""
+def polygon_cells(polygons: DataFrame, cell_size: float, geom: str = "geom", fit_sizes: bool = False) -> DataFrame:
+    """The index rows, lazily. With ``fit_sizes``, unusually large or detailed polygons get cells of other sizes."""
     parts = derive(polygons, **{geom: f"{geom}.parts"})
-    return expand_batches(parts, [geom], partial(_index_rows, cell_size, most_across), _CELL_SCHEMA)
+    return expand_batches(parts, [geom], partial(_index_rows, cell_size, fit_sizes), _CELL_SCHEMA)
 
 
-def _index_rows(finest: float, most_across: float, parts: pa.Array):
+def _index_rows(usual_size: float, fit_sizes: bool, parts: pa.Array):
     polygons = FlatParts.from_arrow(parts)
     if not len(polygons.xy):
         return
-    starts = polygons.ring_offsets[:-1]
-    across = (np.maximum.reduceat(polygons.xy, starts) - np.minimum.reduceat(polygons.xy, starts)).max(axis=1) / finest
-    owner, coarsening = polygons.row_of(starts), np.ones(len(parts))
-    np.maximum.at(
-        coarsening, owner, SIZE_FACTOR ** np.ceil(np.emath.logn(SIZE_FACTOR, np.maximum(across / most_across, 1)))
-    )
-    work = np.bincount(owner, np.diff(polygons.ring_offsets) + (across / coarsening[owner]) ** 2, len(parts))
-
-    for rows in slices_of(work):
-        sizes = finest * coarsening[rows]
+    starts, vertices = polygons.ring_offsets[:-1], np.diff(polygons.ring_offsets)
+    extents = (np.maximum.reduceat(polygons.xy, starts) - np.minimum.reduceat(polygons.xy, starts)).max(axis=1)
+    owner, all_sizes = polygons.row_of(starts), np.full(len(parts), float(usual_size))
+    if fit_sizes:
+        all_sizes *= SIZE_FACTOR ** _size_steps(owner, extents / usual_size, vertices, len(parts))
+
+    for rows in slices_of(np.bincount(owner, vertices + (extents / all_sizes[owner]) ** 2, len(parts))):
+        sizes = all_sizes[rows]
         (row, cell_x, cell_y), walls = _walls(FlatParts.from_arrow(parts[rows]), sizes)
         cell, fields = _trapezoids(walls, cell_x, cell_y, sizes[row])
-        lists = offsets_of(np.bincount(cell, minlength=len(row)))
-        yield rows.start + row, sizes[row], cell_x, cell_y, pa.ListArray.from_arrays(
-            lists, pa.StructArray.from_arrays(fields, TRAPEZOID)
-        )
+        offsets = offsets_of(np.bincount(cell, minlength=len(row)))
+        trapezoids = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, TRAPEZOID))
+        yield rows.start + row, sizes[row], cell_x, cell_y, trapezoids
+
+
+def _size_steps(owner: np.ndarray, cells_across: np.ndarray, vertices: np.ndarray, polygons: int) -> np.ndarray:
+    """From figures per ring, how many sizes each polygon's cells lie above the usual one, or below if negative."""
+    widest, densest = np.full(polygons, 1e-3), np.full(polygons, float(_MOST_VERTICES_PER_CELL))
+    np.maximum.at(widest, owner, cells_across)
+    np.maximum.at(densest, owner, vertices / (2 * cells_across + 1))
+    for_extent = np.ceil(np.emath.logn(SIZE_FACTOR, widest / _MOST_CELLS_ACROSS))
+    for_detail = np.floor(np.emath.logn(SIZE_FACTOR, _MOST_VERTICES_PER_CELL / densest))
+    return np.maximum(for_extent, for_detail)
 
 
 def _x_at(edges: np.ndarray, y: np.ndarray, if_level: float = 0.0) -> np.ndarray:
@@ -71,34 +81,46 @@ def _x_at(edges: np.ndarray, y: np.ndarray, if_level: float = 0.0) -> np.ndarray
     return x1 + (x2 - x1) * np.divide(y - y1, y2 - y1, out=np.full(len(y), if_level), where=y1 != y2)
 
 
-def _walls(polygons: FlatParts, sizes: np.ndarray):
-    """The cells that polygons touch, as row, cell_x and cell_y, and the "walls" that decide what is inside each.
+def _rising_edges(polygons: FlatParts) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each edge, and x1, y1, x2, y2 with y1 <= y2.
 
-    A wall is cell number, weight, x1, y1, x2, y2, with y1 < y2. A point of the cell is strictly inside
-    if the weights of the walls due west of it add up to a small odd number. The walls are the edges
-    near the cell, plus a few upright stand-ins for all edges farther west.
+    An edge includes its foot but not its top, so each peak is added as a level edge of no length.
     """
     row, first = polygons.edges()
     a, b = polygons.xy[first], polygons.xy[first + 1]
     rises = a[:, 1] < b[:, 1]
-
-    # A wall includes its foot but not its top, so a peak enters as a level edge of no length.
     is_peak = rises & ~(np.roll(rises, -1) & (np.roll(first, -1) == first + 1))
-    edges = np.vstack([np.where(rises[:, None], np.hstack([a, b]), np.hstack([b, a])), np.tile(b[is_peak], 2)]).T
-    row = np.append(row, row[is_peak])
+    edges = np.where(rises[:, None], np.hstack([a, b]), np.hstack([b, a]))
+    return np.append(row, row[is_peak]), np.vstack([edges, np.tile(b[is_peak], 2)]).T
+
+
+def _cells_of_edges(edges: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Edge number, cell_x and cell_y for every cell that an edge passes through or all but touches."""
 
     def spanned(low: np.ndarray, high: np.ndarray):
-        low, high = (np.floor(end / sizes[row]).astype(np.int64) for end in (low, high))
+        low, high = np.floor([low, high]).astype(np.int64)
         return expand_ranges(low, high - low + 1)
 
-    at, cell_y = spanned(edges[1], edges[3])
-    row, edges = row[at], edges[:, at]
-    ends = [_x_at(edges, np.clip((cell_y + up) * sizes[row], edges[1], edges[3]), up) for up in (0.0, 1.0)]
-    at, cell_x = spanned(np.minimum(*ends) - 1e-6 * sizes[row], np.maximum(*ends) + 1e-6 * sizes[row])
-    is_easternmost = np.roll(run_starts(at), -1)
-    order = np.lexsort((cell_x, cell_y[at], row[at]))
-    at, cell_x, is_easternmost = at[order], cell_x[order], is_easternmost[order]
-    row, cell_y, edges = row[at], cell_y[at], edges[:, at]
+    edge, cell_y = spanned(edges[1] / size, edges[3] / size)
+    edges, size = edges[:, edge], size[edge]
+    ends = [_x_at(edges, np.clip((cell_y + up) * size, edges[1], edges[3]), up) / size for up in (0.0, 1.0)]
+    crossing, cell_x = spanned(np.minimum(*ends) - 1e-6, np.maximum(*ends) + 1e-6)
+    return edge[crossing], cell_x, cell_y[crossing]
+
+
+def _walls(polygons: FlatParts, sizes: np.ndarray):
+    """The cells that polygons touch, as row, cell_x and cell_y, and the "walls" that decide what is inside each.
+
+    A wall is cell number, weight, x1, y1, x2, y2, with y1 < y2. A point of the cell is strictly inside
+    if the weights of the walls due west of it add up to a small odd number. The walls are the edges
+    near the cell, plus a few upright stand-ins for all edges farther west. A level edge becomes two
+    heavy walls of the least possible height, which shut out the points on it.
+    """
+    row, edges = _rising_edges(polygons)
+    edge, cell_x, cell_y = _cells_of_edges(edges, sizes[row])
+    order = np.lexsort((cell_x, cell_y, row[edge]))
+    is_easternmost = np.roll(run_starts(edge, cell_y), -1)[order]
+    row, edges, cell_x, cell_y = row[edge[order]], edges[:, edge[order]], cell_x[order], cell_y[order]
     end_cells = np.floor(edges / sizes[row])
 
     # The edges wholly west of a cell form chains. Each ends above the row of cells, below it, or at a

@@ -88,6 +88,17 @@ def test_huge_polygons_get_coarser_cells(spark, either_join):
     assert_same_rows(probed, [(at, counts[at]) for at in range(len(xy))])
 
 
+def test_detailed_polygons_get_finer_cells(spark):
+    random = np.random.default_rng(3)
+    turn = np.linspace(0, 2 * np.pi, 9000)[[*range(8999), 0]]
+    ring = np.column_stack([np.cos(turn), np.sin(turn)]) * (3 + np.sin(300 * turn) / 10)[:, None]
+    xy = np.vstack([random.uniform(-4, 4, (2000, 2)), ring[::50]])
+    index = index_polygons(layer(spark, [[[ring]]]), 4.0)
+    assert index.cell_sizes == [0.5]
+    pairs = joins.join_points_in_polygons(point_table(spark, xy), index, XY)
+    assert_same_rows(pairs.select("point"), zip(brute.inside(xy, [ring]).tolist()))
+
+
 def test_centres_on_rings_are_not_rasterized(spark):
     polygons, cells = awkward_polygons(4), np.mgrid[-20:20, -20:20].reshape(2, -1).T
     expected = [
