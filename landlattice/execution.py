@@ -55,6 +55,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(parallelism(spark), int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING, "1")))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a measured join side may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ahead of a step that does much work per input byte.
 
@@ -80,8 +85,7 @@ class Measured(NamedTuple):
 
     @property
     def is_small(self) -> bool:
-        limit = self.df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= broadcast_limit(self.df.sparkSession)
 
     def for_join(self) -> DataFrame:
         """The rows as a join side: broadcast if measured small, else for a sort-merge join.
@@ -94,8 +98,7 @@ class Measured(NamedTuple):
 
 def measure(df: DataFrame, **aggregates: str) -> Measured:
     """Materialize ``df`` and, in the same pass, take its size and any further aggregates."""
-    row_bytes = " + ".join(_size_of(quoted(field.name), field.dataType) for field in df.schema)
-    wanted = {"_rows": "count(1)", "_bytes": f"sum(16L + {row_bytes})", **aggregates}
+    wanted = {"_rows": "count(1)", "_bytes": f"sum({row_bytes(df)})", **aggregates}
     observation = Observation()
     stored = materialize(df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items())))
     figures = observation.get
@@ -107,6 +110,11 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return measure(df).for_join()
 
 
+def row_bytes(df: DataFrame) -> str:
+    """SQL for the bytes that a row of ``df`` takes in memory."""
+    return " + ".join(["16L", *(_size_of(quoted(field.name), field.dataType) for field in df.schema)])
+
+
 def _size_of(value: str, data_type: T.DataType, depth: int = 0) -> str:
     """SQL for the bytes that one value takes in a Spark row."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):

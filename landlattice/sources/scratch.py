@@ -1,0 +1,38 @@
+"""Working folders that a job makes for itself."""
+
+from __future__ import annotations
+
+import uuid
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
+
+from landlattice.session import fresh_folder
+from landlattice.sources.files import locate
+
+
+class Scratch:
+    """A new folder under the shared folder. As a context manager, it is removed at the end of the block.
+
+    It takes no path, so it can only ever remove what it has made itself.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.folder = fresh_folder(spark, purpose)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as Parquet and read it back. Unlike a checkpoint, this lets later scans skip columns."""
+        path = f"{self.folder}/table-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        filesystem, inner = locate(self.folder)
+        with suppress(FileNotFoundError):
+            filesystem.delete_dir(inner)
