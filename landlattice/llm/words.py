@@ -61,10 +61,11 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
         """Split texts, with A-Z lower-cased on request. Eight spaces after each text make 64-bit reads safe."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-        nothing, gap = (pa.scalar(text, pa.large_string()) for text in ("", " " * 8))
-        spaced = pc.binary_join_element_wise(pc.ascii_lower(texts) if lower else texts, nothing, gap)
+        texts = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).fill_null("")
+        nothing, gap = (pa.scalar(text, texts.type) for text in ("", " " * 8))
+        spaced = pc.binary_join_element_wise(texts, nothing, gap)
+        # Lower-casing comes second, because PyArrow 23 gets it wrong for a slice of large strings.
+        spaced = pc.ascii_lower(spaced) if lower else spaced
         bounds = offsets_of(pc.binary_length(spaced).to_numpy())
         data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8, bounds[-1])
         starts, ends = np.flatnonzero(np.diff((data != 32) & (data - 9 > 4), prepend=False)).reshape(-1, 2).T.copy()
