@@ -8,7 +8,8 @@ boundary is the size at which the estimated cost of both is least.
 
 Either way a set is posted on lists, and is compared with others on a list only if the shingles that follow could
 still make up the overlap. A list may hold a huge family of near copies, so its pairs are never all formed: each
-set first tries its most promising partner, and only sets still in different components are then paired.
+set first tries its most promising partner. Only lists that then still span several components are worked through,
+in tiles of bounded size that give back just enough links to connect what they found.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from landlattice.execution import Measured, derive, fan_out, lookup_side, materialize, measure, summarise
 from landlattice.kernels.batches import offsets_of, rank_in_runs, run_starts
+from landlattice.kernels.components import lowest_linked
 from landlattice.llm.corpus import read_table, short_lived_shuffles, with_tickets
 from landlattice.llm.exchange import GROUP_BYTES, TextGroups, read_messages
 from landlattice.llm.words import Words, bounded_batches, positions_in, shingle_sets
@@ -31,9 +34,13 @@ from landlattice.operators.graph import connected_components
 
 _SETS = "node bigint, size bigint, skipped bigint, prefix array<bigint>, scan_cost double"
 _POSTING = ["list", "node", "size", "reach", "scans"]
+_LINKS = "a bigint, b bigint"
 
-# The most sets on each side of one join key, when what remains of a list is paired.
-_TILE = 512
+# A task compares two tiles, each with at most about this many sets and shingles.
+_TILE_SETS, _TILE_SHINGLES = 1024, 1 << 19
+
+# Within a task, the lists of shingles with more holders than this are scanned as columns of a matrix.
+_SHORT_LIST, _COLUMNS_AT_ONCE = 16, 2048
 
 
 def _shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,45 +126,70 @@ def _open_lists(postings: DataFrame, components: Measured) -> Measured:
     """The postings of lists that still span several components. A list's largest component is its host."""
     joined = postings.select(*_POSTING).join(components.for_join(), "node", "left")
     labelled = derive(joined, component="coalesce(component, node)")
-    parts = summarise(labelled, ["list", "component"], members="count(1)", most="max(reach)", least="min(size)")
-    lists = summarise(
-        parts,
-        ["list"],
-        members="sum(members)",
-        host="max(struct(members, component))",
-        most="max(most)",
-        least="min(least)",
-    )
-    mixed = labelled.join(lookup_side(lists.where("members > host.members AND most >= least")), "list")
-    flagged = mixed.where("reach >= least AND size <= most").selectExpr(
-        *_POSTING, "component", "members", "members - host.members AS guests", "component = host.component AS is_host"
+    extremes = {"reach": "max(reach)", "size": "min(size)", "node": "min(node)", "scans": "max(scans)"}
+    parts = summarise(labelled, ["list", "component"], members="count(1)", **extremes)
+    lists = summarise(parts, ["list"], members="sum(members)", host="max(struct(members, component))", **extremes)
+    # Two sets alone on a list have already tried each other.
+    mixed = lists.where("members > greatest(host.members, 2) AND reach >= size AND scans").selectExpr(
+        "list", "members", "host.component AS host", "reach AS most", "size AS least", "node AS block"
     )
+    feasible = labelled.join(lookup_side(mixed), "list").where("reach >= least AND size <= most")
+    flagged = feasible.selectExpr(*_POSTING, "component", "members", "block", "component = host AS is_host")
     return measure(flagged, pairs="coalesce(sum(IF(is_host, 0D, members)), 0)")
 
 
-def _remaining_pairs(postings: DataFrame) -> DataFrame:
-    """All feasible pairs of different components on each list, in tiles that spread a long list over tasks."""
+def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The number of shingles that each two of some sets share, from their inverted lists."""
+    order = np.argsort(shingles)
+    owner, is_new = np.repeat(np.arange(len(sizes)), sizes)[order], run_starts(shingles[order])
+    listed, common = np.cumsum(is_new) - 1, np.zeros((len(sizes), len(sizes)))
+    is_long, earlier = np.bincount(listed)[listed] > _SHORT_LIST, rank_in_runs(is_new)
+    entries = np.flatnonzero(~is_long)
+    for step in range(1, earlier[entries].max(initial=0) + 1):
+        entries = entries[earlier[entries] >= step]
+        np.add.at(common.ravel(), owner[entries] * len(sizes) + owner[entries - step], 1.0)
+    common = common + common.T
 
-    def tiles(count: str) -> str:
-        return f"int(({count} - 1) div {_TILE} + 1)"
+    owner, column = owner[is_long], np.cumsum(is_new[is_long]) - 1
+    for first, end in pairwise([*np.flatnonzero(run_starts(column // _COLUMNS_AT_ONCE)), len(column)]):
+        holds = np.zeros((len(sizes), column[end - 1] - column[first] + 1), np.float32)
+        holds[owner[first:end], column[first:end] - column[first]] = 1
+        common += holds @ holds.T
+    return common
 
-    guests = postings.where("NOT is_host").selectExpr(
-        "list",
-        "struct(node, size, reach, scans, component) AS a",
-        f"pmod(hash(node), {tiles('guests')}) AS tile_row",
-        f"explode(sequence(0, {tiles('members')} - 1)) AS tile_column",
-    )
-    members = postings.selectExpr(
-        "list",
-        "struct(node, size, reach, scans, component, is_host) AS b",
-        f"pmod(hash(node), {tiles('members')}) AS tile_column",
-        f"explode(sequence(0, {tiles('guests')} - 1)) AS tile_row",
+
+def _tile_links(width: int, threshold: Fraction, rows: pa.Table) -> pa.Table:
+    shingles, offsets = _shingles(rows["text"], width)
+    sizes, (num, den) = np.diff(offsets), threshold.as_integer_ratio()
+    is_linked = _overlaps(shingles, sizes) * (num + den) >= num * np.add.outer(sizes, sizes)
+    components = rows["component"].to_numpy()
+    roots = components[lowest_linked(len(rows), *np.nonzero(np.triu(is_linked, 1)))]
+    return pa.table({"a": components[components != roots], "b": roots[components != roots]})
+
+
+def _remaining_links(postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Compare the guests of all open lists with the other members, and link the components that turn out to meet.
+
+    A family fills many lists with nearly the same sets, so lists with the same lowest node are merged into a block.
+    A block is cut into tiles of guests and tiles of hosts, and two tiles of hosts never need to meet.
+    """
+    members = summarise(postings, ["block", "node", "component", "size"], is_host="min(is_host)")
+    per_tile = f"least(ceil({_TILE_SHINGLES} / avg(size)), {_TILE_SETS})"
+    blocks = summarise(
+        members,
+        ["block"],
+        guest_tiles=f"ceil(count_if(NOT is_host) / {per_tile})",
+        host_tiles=f"greatest(ceil(count_if(is_host) / {per_tile}), 1)",
     )
-    feasible = guests.join(members.hint("merge"), ["list", "tile_row", "tile_column"]).where(
-        "a.component != b.component AND (b.is_host OR a.node < b.node) AND (a.scans OR b.scans) "
-        "AND a.reach >= b.size AND b.reach >= a.size"
+    tile = "IF(is_host, guest_tiles + pmod(hash(node), host_tiles), pmod(hash(node), guest_tiles))"
+    tiled = derive(members.join(lookup_side(blocks.where("guest_tiles > 0")), "block"), tile=tile)
+    with_texts = tiled.join(texts.withColumnRenamed("ticket", "node").hint("merge"), "node")
+    offered = derive(with_texts, other="explode(sequence(0, guest_tiles + IF(is_host, 0, host_tiles) - 1))")
+    meetings = offered.where("other != tile").selectExpr(
+        "xxhash64(block, least(tile, other), greatest(tile, other)) AS meeting", "component", "text"
     )
-    return feasible.selectExpr("a.node AS a", "b.node AS b")
+    groups = fan_out(meetings, "meeting").groupBy("meeting")
+    return groups.applyInArrow(lambda rows: _tile_links(width, threshold, rows), _LINKS).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -177,7 +209,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fractio
     joined = pairs.distinct()
     for side in "ab":
         joined = joined.join(texts.selectExpr(f"ticket AS {side}", f"text AS text_{side}").hint("merge"), side)
-    return materialize(joined.mapInArrow(verify, "a bigint, b bigint"))
+    return materialize(joined.mapInArrow(verify, _LINKS))
 
 
 def _link_sets(sets: DataFrame, texts: DataFrame, width: int, threshold: Fraction, boundary: int) -> Measured:
@@ -193,8 +225,8 @@ def _link_sets(sets: DataFrame, texts: DataFrame, width: int, threshold: Fractio
         postings, pairs = remaining.df, remaining.figures["pairs"]
         if not pairs:
             return components
-        if pairs <= 16 * remaining.rows or pairs > 0.9 * before:
-            return connected_components(links.union(_verified(_remaining_pairs(postings), texts, width, threshold)))
+        if pairs <= _TILE_SETS * remaining.rows or pairs > 0.9 * before:
+            return connected_components(links.union(_remaining_links(postings, texts, width, threshold)))
         tried = _best_partners(postings.where("NOT is_host"), postings.where("is_host"))
         links, before = links.union(_verified(tried, texts, width, threshold)), pairs
 

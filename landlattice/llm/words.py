@@ -110,7 +110,8 @@ def shingle_sets(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
     text, start = expand_ranges(offsets[:-1], counts)
     shingles, bounds = run_hashes(np.pad(hashes, (0, width)), width)[start], offsets_of(counts)
     for short in np.flatnonzero((words > 0) & (words < width)):
-        shingles[bounds[short]] = mix(run_hashes(hashes[offsets[short] : offsets[short + 1]], words[short]))[0]
+        whole = run_hashes(hashes[offsets[short] : offsets[short + 1]], words[short])
+        shingles[bounds[short]] = chain(whole, np.uint64(words[short]))[0]
     for first, end in pairwise(bounds.tolist()):
         shingles[first:end].sort()
     is_new = run_starts(text, shingles)
