@@ -53,8 +53,8 @@ class Pool(NamedTuple):
         fills = self.fills(bins)
         return len(fills), -float(np.mean(fills**2))
 
-    def best_fit(self, bins: np.ndarray, priority: np.ndarray) -> np.ndarray:
-        """Put the unplaced pieces, highest priority first, each into the fullest bin that has room for it."""
+    def best_fit(self, bins: np.ndarray, jitter: float, random: np.random.Generator) -> np.ndarray:
+        """Put each unplaced piece into the fullest bin with room: longest first, up to a random share ``jitter``."""
         is_placed = bins != _UNPLACED
         loads = np.bincount(bins[is_placed], self.lengths[is_placed]).astype(np.int64)
         packing = np.full(len(bins), _UNPLACED, np.int32)
@@ -62,7 +62,8 @@ class Pool(NamedTuple):
         rooms = (self.capacity - loads[loads > 0]).tolist()
         gaps, count = sorted((room, number) for number, room in enumerate(rooms) if room), len(rooms)
         waiting = np.flatnonzero(~is_placed)
-        waiting = waiting[np.argsort(-priority[waiting], kind="stable")]
+        priority = self.lengths[waiting] * random.uniform(1 - jitter, 1, len(waiting))
+        waiting = waiting[np.argsort(-priority, kind="stable")]
         for piece, length in zip(waiting.tolist(), self.lengths[waiting].tolist()):
             if (at := bisect_left(gaps, (length, 0))) < len(gaps):
                 room, number = gaps.pop(at)
@@ -74,9 +75,7 @@ class Pool(NamedTuple):
         return packing
 
     def founder(self, jitter: float, random: np.random.Generator) -> np.ndarray:
-        """Best-fit decreasing, with the order of the pieces disturbed by up to the share ``jitter``."""
-        priority = self.lengths * random.uniform(1 - jitter, 1, len(self.lengths))
-        return self.best_fit(np.full(len(self.lengths), _UNPLACED), priority)
+        return self.best_fit(np.full(len(self.lengths), _UNPLACED), jitter, random)
 
     def child(self, mother: np.ndarray, father: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Cross two packings, and mutate the result by opening the mother's emptiest bin and a few with room."""
@@ -84,14 +83,14 @@ class Pool(NamedTuple):
         injected = random.choice(np.flatnonzero(fills >= np.median(fills)), random.integers(1, 9))
         rooms = 1 + 1e-9 - self.fills(mother)
         opened = np.append(random.choice(len(rooms), 3, p=rooms / rooms.sum()), rooms.argmax())
-        return self.cross(mother, father, injected, opened)
-
-    def cross(self, mother: np.ndarray, father: np.ndarray, injected: np.ndarray, opened: np.ndarray) -> np.ndarray:
-        """Inject whole bins of the father, dissolve the mother's bins that duplicate a piece, and refit the rest."""
-        is_injected = np.isin(father, injected, kind="table")
-        is_displaced = np.isin(mother, np.append(mother[is_injected], opened), kind="table")
-        bins = np.where(is_injected, father + len(mother), np.where(is_displaced, _UNPLACED, mother))
-        return self.best_fit(bins, self.lengths)
+        return self.best_fit(inject_bins(mother, father, injected, opened), random.random(), random)
+
+
+def inject_bins(mother: np.ndarray, father: np.ndarray, injected: np.ndarray, opened: np.ndarray) -> np.ndarray:
+    """Add whole bins of the father. The mother's bins that duplicate a piece, and those opened, lose their pieces."""
+    is_injected = np.isin(father, injected, kind="table")
+    is_displaced = np.isin(mother, np.append(mother[is_injected], opened), kind="table")
+    return np.where(is_injected, father + len(mother), np.where(is_displaced, _UNPLACED, mother))
 
 
 def _run_epoch(capacity: int, evolution: Evolution, epoch: int, rows: pa.Table) -> pa.Table:
