@@ -5,11 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import asdict, fields
+from datetime import date
 
 from landlattice.jobs import JOBS
+from landlattice.operators.scenes import SceneFilter
 from landlattice.session import build_session
 
 
+def _add_scene_filter(command: argparse.ArgumentParser, default: SceneFilter) -> None:
+    command.add_argument("--collections", nargs="+", help="default: %(default)s")
+    command.add_argument("--first-day", type=date.fromisoformat, help="yyyy-mm-dd in UTC; default: %(default)s")
+    command.add_argument("--last-day", type=date.fromisoformat, help="included; default: %(default)s")
+    command.add_argument("--max-cloud", type=float, help="percent, not included; default: %(default)s")
+    command.set_defaults(**asdict(default))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m landlattice", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -20,7 +31,9 @@ def _parser() -> argparse.ArgumentParser:
             "--save-to", help="write the result to this new Parquet folder instead of showing its first rows"
         )
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            if option.default is None or isinstance(option.default, (str, int, float)):
+            if isinstance(option.default, SceneFilter):
+                _add_scene_filter(command, option.default)
+            elif option.default is None or isinstance(option.default, (str, int, float)):
                 kind = str if option.default is None else type(option.default)
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}", type=kind, default=option.default, help="default: %(default)s"
@@ -31,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark=None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, folder = JOBS[options.pop("job")], options.pop("save_to")
+    if "collections" in options:
+        options["wanted"] = SceneFilter(**{field.name: options.pop(field.name) for field in fields(SceneFilter)})
     result = job(spark or build_session(), **options)
     if folder:
         result.write.parquet(folder)

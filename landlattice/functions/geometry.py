@@ -99,6 +99,12 @@ def length(geom: str) -> str:
     return f"aggregate(flatten({geom}.parts), 0D, (_total, _line) -> _total + {of_line})"
 
 
+def spherical_length(geom: str) -> str:
+    """The metres of all lon/lat lines or rings, with each edge as a great circle."""
+    of_line = _sum_over_edges("_line", great_circle_distance("{a}.x", "{a}.y", "{b}.x", "{b}.y"))
+    return f"aggregate(flatten({geom}.parts), 0D, (_total, _line) -> _total + {of_line})"
+
+
 def signed_area(ring: str) -> str:
     """Positive for a counter-clockwise ring. Measuring from the first vertex keeps the digits that matter."""
     return _sum_over_edges(ring, f"(({{a}}.x - {ring}[0].x) + ({{b}}.x - {ring}[0].x)) * ({{b}}.y - {{a}}.y) * 0.5D")

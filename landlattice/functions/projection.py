@@ -1,100 +1,156 @@
 """Conversions between coordinate systems, after Snyder, "Map Projections: A Working Manual" (1987).
 
-A conversion is a list of steps. Each step is a pair of SQL templates over ``{x}`` and ``{y}``, so
-the same formulas serve plain columns and the vertices of a geometry, and give the same bits in
-both. A point on a polygon's vertex therefore stays exactly on it.
+A conversion is a list of steps. A step is a formula over x and y, written once for any ``maths``: NumPy, or SQL
+text. As a pair of SQL templates over ``{x}`` and ``{y}`` it serves plain columns and the vertices of a geometry,
+and gives the same bits in both. A point on a polygon's vertex therefore stays exactly on it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
+
 from landlattice.functions.geometry import geometry, vertex
-from landlattice.functions.sql import double
+from landlattice.functions.sql import Formula, SqlMaths
 
 LON_LAT = 4326
 WEB_MERCATOR = 3857
 STATE_GRID = 7899
+NATIONAL_GRID = 3577
 
 # The GRS80 ellipsoid. Web Mercator uses a sphere of the same radius.
 SEMI_MAJOR_AXIS_M = 6378137.0
 _FLATTENING = 1 / 298.257222101
+_E = math.sqrt(_FLATTENING * (2 - _FLATTENING))
+_N = _FLATTENING / (2 - _FLATTENING)
+
+# Sine series in the third flattening, from the conformal and from the authalic latitude to the geodetic one.
+_FROM_CONFORMAL = (
+    2 * _N - 2 / 3 * _N**2 - 2 * _N**3 + 116 / 45 * _N**4 + 26 / 45 * _N**5,
+    7 / 3 * _N**2 - 8 / 5 * _N**3 - 227 / 45 * _N**4 + 2704 / 315 * _N**5,
+    56 / 15 * _N**3 - 136 / 35 * _N**4 - 1262 / 105 * _N**5,
+    4279 / 630 * _N**4 - 332 / 35 * _N**5,
+    4174 / 315 * _N**5,
+)
+_FROM_AUTHALIC = (
+    4 / 3 * _N + 4 / 45 * _N**2 - 16 / 35 * _N**3 - 2582 / 14175 * _N**4,
+    46 / 45 * _N**2 + 152 / 945 * _N**3 - 11966 / 14175 * _N**4,
+    3044 / 2835 * _N**3 + 3802 / 14175 * _N**4,
+    6059 / 4725 * _N**4,
+)
 
 Step = tuple[str, str]
 
 
 class _System(NamedTuple):
-    to_lon_lat: list[Step]
-    from_lon_lat: list[Step]
-
-
-def _geodetic_latitude() -> str:
-    """From conformal latitude ``{y}`` in radians, by a series in the third flattening."""
-    n = _FLATTENING / (2 - _FLATTENING)
-    coefficients = (
-        2 * n - 2 / 3 * n**2 - 2 * n**3 + 116 / 45 * n**4 + 26 / 45 * n**5,
-        7 / 3 * n**2 - 8 / 5 * n**3 - 227 / 45 * n**4 + 2704 / 315 * n**5,
-        56 / 15 * n**3 - 136 / 35 * n**4 - 1262 / 105 * n**5,
-        4279 / 630 * n**4 - 332 / 35 * n**5,
-        4174 / 315 * n**5,
-    )
-    series = " + ".join(f"{double(c)} * sin({2 * k}D * {{y}})" for k, c in enumerate(coefficients, 1))
-    return f"degrees({{y}} + ({series}))"
+    to_lon_lat: list[Callable]
+    from_lon_lat: list[Callable]
+
+
+def _to_geodetic(coefficients: tuple[float, ...]) -> Callable:
+    def step(maths, lon, latitude):
+        first, *others = (c * maths.sin(2 * k * latitude) for k, c in enumerate(coefficients, 1))
+        return lon, maths.degrees(latitude + sum(others, first))
+
+    return step
+
+
+def _parallel_radius(lat: float) -> float:
+    return SEMI_MAJOR_AXIS_M * math.cos(lat) / math.sqrt(1 - (_E * math.sin(lat)) ** 2)
+
+
+def _conic(cone: float, origin, offset, radius_at: Callable, latitude_at: Callable, series) -> _System:
+    """A cone on which a latitude is a radius about the apex; ``origin`` (lon, lat) maps to ``offset``."""
+    apex_x, apex_y = offset[0], offset[1] + radius_at(math, math.radians(origin[1]))
+
+    def from_plane(maths, x, y):
+        east, south = (x - apex_x, apex_y - y) if cone > 0 else (apex_x - x, y - apex_y)
+        lon = origin[0] + maths.atan2(east, south) * math.degrees(1 / cone)
+        return lon, latitude_at(maths, maths.hypot(east, south))
+
+    def to_polar(maths, lon, lat):
+        return maths.radians(lon - origin[0]) * cone, radius_at(maths, maths.radians(lat))
+
+    def to_plane(maths, angle, radius):
+        return apex_x + radius * maths.sin(angle), apex_y - radius * maths.cos(angle)
+
+    return _System([from_plane, _to_geodetic(series)], [to_polar, to_plane])
 
 
 def _lambert_conic(parallels: tuple[float, float], origin: tuple[float, float], offset: tuple[float, float]) -> _System:
-    """A Lambert conformal conic with two standard parallels; ``origin`` (lon, lat) maps to ``offset``."""
-    e = math.sqrt(_FLATTENING * (2 - _FLATTENING))
+    def isometric(maths, lat):
+        return maths.asinh(maths.tan(lat)) - _E * maths.atanh(_E * maths.sin(lat))
+
+    first, second = map(math.radians, parallels)
+    cone = math.log(_parallel_radius(first) / _parallel_radius(second)) / (isometric(math, second) - isometric(math, first))
+    scale = _parallel_radius(first) * math.exp(cone * isometric(math, first)) / cone
+
+    def radius_at(maths, lat):
+        return scale * maths.exp(-cone * isometric(maths, lat))
+
+    def conformal_at(maths, radius):
+        return math.pi / 2 - 2 * maths.atan(maths.pow(radius * (1 / abs(scale)), 1 / cone))
 
-    def parallel_radius(lat: float) -> float:
-        return SEMI_MAJOR_AXIS_M * math.cos(lat) / math.sqrt(1 - (e * math.sin(lat)) ** 2)
+    return _conic(cone, origin, offset, radius_at, conformal_at, _FROM_CONFORMAL)
 
-    def isometric(lat: float) -> float:
-        return math.asinh(math.tan(lat)) - e * math.atanh(e * math.sin(lat))
+
+def _albers_conic(parallels: tuple[float, float], origin: tuple[float, float], offset: tuple[float, float]) -> _System:
+    def area_to(maths, lat):
+        sine = maths.sin(lat)
+        return SEMI_MAJOR_AXIS_M**2 * (1 - _E**2) * (sine / (1 - _E**2 * sine * sine) + maths.atanh(_E * sine) / _E)
 
     first, second = map(math.radians, parallels)
-    cone = math.log(parallel_radius(first) / parallel_radius(second)) / (isometric(second) - isometric(first))
-    scale = parallel_radius(first) * math.exp(cone * isometric(first)) / cone
-    apex_x, apex_y = double(offset[0]), double(offset[1] + scale * math.exp(-cone * isometric(math.radians(origin[1]))))
+    cone = (_parallel_radius(first) ** 2 - _parallel_radius(second) ** 2) / (area_to(math, second) - area_to(math, first))
+    at_equator = _parallel_radius(first) ** 2 + cone * area_to(math, first)
 
-    east, south = (f"({{x}} - {apex_x})", f"({apex_y} - {{y}})") if cone > 0 else (
-        f"({apex_x} - {{x}})", f"({{y}} - {apex_y})"
-    )
-    tangent = f"pow(hypot({east}, {south}) * {double(1 / abs(scale))}, {double(1 / cone)})"
-    to_conformal = (
-        f"({double(origin[0])} + atan2({east}, {south}) * {double(math.degrees(1 / cone))})",
-        f"({double(math.pi / 2)} - 2D * atan({tangent}))",
-    )
-    isometric_sql = f"asinh(tan(radians({{y}}))) - {double(e)} * atanh({double(e)} * sin(radians({{y}})))"
-    to_polar = (
-        f"(radians({{x}} - {double(origin[0])}) * {double(cone)})",
-        f"({double(scale)} * exp({double(-cone)} * ({isometric_sql})))",
-    )
-    to_plane = (f"({apex_x} + {{y}} * sin({{x}}))", f"({apex_y} - {{y}} * cos({{x}}))")
-    return _System([to_conformal, ("{x}", _geodetic_latitude())], [to_polar, to_plane])
+    def radius_at(maths, lat):
+        return maths.sqrt(at_equator - cone * area_to(maths, lat)) / cone
+
+    def authalic_at(maths, radius):
+        return maths.asin((at_equator / cone - cone * radius * radius) / area_to(math, math.pi / 2))
+
+    return _conic(cone, origin, offset, radius_at, authalic_at, _FROM_AUTHALIC)
+
+
+def _from_mercator(maths, x, y):
+    return maths.degrees(x / SEMI_MAJOR_AXIS_M), maths.degrees(maths.atan(maths.sinh(y / SEMI_MAJOR_AXIS_M)))
+
+
+def _to_mercator(maths, lon, lat):
+    return SEMI_MAJOR_AXIS_M * maths.radians(lon), SEMI_MAJOR_AXIS_M * maths.asinh(maths.tan(maths.radians(lat)))
 
 
-_RADIUS = double(SEMI_MAJOR_AXIS_M)
 _SYSTEMS = {
     LON_LAT: _System([], []),
-    WEB_MERCATOR: _System(
-        [(f"degrees({{x}} / {_RADIUS})", f"degrees(atan(sinh({{y}} / {_RADIUS})))")],
-        [(f"({_RADIUS} * radians({{x}}))", f"({_RADIUS} * asinh(tan(radians({{y}}))))")],
-    ),
-    # The defining parameters of EPSG:7899. Its datum shift to EPSG:4326 is taken as zero.
+    WEB_MERCATOR: _System([_from_mercator], [_to_mercator]),
+    # The defining parameters of EPSG:7899 and EPSG:3577. Their datum shifts to EPSG:4326 are taken as zero.
     STATE_GRID: _lambert_conic(parallels=(-36, -38), origin=(145, -37), offset=(2_500_000, 2_500_000)),
+    NATIONAL_GRID: _albers_conic(parallels=(-18, -36), origin=(132, 0), offset=(0, 0)),
 }
 KNOWN_SRIDS = tuple(_SYSTEMS)
 
 
-def conversion_steps(source: int, target: int) -> list[Step]:
+def _formulas(source: int, target: int) -> list[Callable]:
     for srid in (source, target):
         if srid not in _SYSTEMS:
             raise ValueError(f"unknown coordinate system EPSG:{srid}; known ones are {sorted(_SYSTEMS)}")
     return [] if source == target else _SYSTEMS[source].to_lon_lat + _SYSTEMS[target].from_lon_lat
 
 
+def conversion_steps(source: int, target: int) -> list[Step]:
+    return [tuple(map(str, step(SqlMaths(), Formula("{x}"), Formula("{y}")))) for step in _formulas(source, target)]
+
+
+def convert_array(xy: np.ndarray, source: int, target: int) -> np.ndarray:
+    """Rows of positions in another system. They agree with the SQL form but for the last bit or two."""
+    for step in _formulas(source, target):
+        xy = np.column_stack(step(np, *xy.T))
+    return xy
+
+
 def apply_steps(x: str, y: str, steps: list[Step]) -> tuple[str, str]:
     x, y = f"({x})", f"({y})"
     for new_x, new_y in steps:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partialmethod
 
 
 def quoted(name: str) -> str:
@@ -44,3 +45,29 @@ def strict_date(day: str) -> str:
 def name_key(name: str) -> str:
     """The form in which place names are compared: lower case, without outer spaces."""
     return f"lower(trim({name}))"
+
+
+class Formula:
+    """SQL for a double, which Python's arithmetic combines with numbers and other formulas."""
+
+    def __init__(self, value: str | float | Formula):
+        self._sql = str(value) if isinstance(value, (str, Formula)) else double(value)
+
+    def __str__(self) -> str:
+        return self._sql
+
+    def _combine(self, symbol: str, is_reflected: bool, other: float | Formula) -> Formula:
+        left, right = (Formula(other), self) if is_reflected else (self, Formula(other))
+        return Formula(f"({left} {symbol} {right})")
+
+    __add__, __radd__ = partialmethod(_combine, "+", False), partialmethod(_combine, "+", True)
+    __sub__, __rsub__ = partialmethod(_combine, "-", False), partialmethod(_combine, "-", True)
+    __mul__, __rmul__ = partialmethod(_combine, "*", False), partialmethod(_combine, "*", True)
+    __truediv__, __rtruediv__ = partialmethod(_combine, "/", False), partialmethod(_combine, "/", True)
+
+
+class SqlMaths:
+    """Stands in for ``math`` or NumPy: each function makes a call of the SQL function of that name."""
+
+    def __getattr__(self, name: str) -> Callable[..., Formula]:
+        return lambda *arguments: Formula(f"{name}({', '.join(str(Formula(value)) for value in arguments)})")

@@ -16,12 +16,13 @@ from landlattice.plans import (
     quality,
     roads,
     scenes,
+    stored,
 )
 from landlattice.streaming import edits as edit_streams
 from landlattice.streaming import floods as flood_streams
 from landlattice.streaming import imagery as imagery_streams
 
-_BATCH = (deliveries, quality, indexing, floods, addresses, roads, edits, maps, scenes, imagery, grids)
+_BATCH = (deliveries, quality, indexing, stored, floods, addresses, roads, edits, maps, scenes, imagery, grids)
 
 JOBS = {
     name: function

@@ -116,7 +116,7 @@ def expand_batches(df: DataFrame, inputs: Sequence[str], expand: Callable, added
             for rows, *columns in expand(*(batch.column(name) for name in inputs)):
                 repeated = [batch.column(name).take(pa.array(rows, pa.int64())) for name in kept_names]
                 types = arrow_schema.types[len(repeated) :]
-                new = [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)]
+                new = [c.cast(t) if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)]
                 yield pa.RecordBatch.from_arrays(repeated + new, arrow_schema.names)
 
     return df.mapInArrow(run, schema)

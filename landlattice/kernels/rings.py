@@ -38,6 +38,14 @@ def side_of_ring(point: np.ndarray, ring: np.ndarray) -> int:
     return 1 if np.count_nonzero(((a[:, 1] > 0) != rising) & ((turn > 0) == rising)) % 2 else -1
 
 
+def are_enclosed(points: np.ndarray, rings: Sequence[np.ndarray]) -> np.ndarray:
+    """Whether each of some points, none of them on a ring, lies within an odd number of the rings."""
+    a, b = (np.concatenate([ring[ends] for ring in rings]) for ends in (slice(-1), slice(1, None)))
+    point, edge = np.nonzero((a[:, 1] > points[:, 1:]) != (b[:, 1] > points[:, 1:]))
+    is_east = (cross(a[edge] - points[point], b[edge] - points[point]) > 0) == (b[edge, 1] > a[edge, 1])
+    return np.bincount(point[is_east], minlength=len(points)) % 2 == 1
+
+
 def nest_rings(rings: Sequence[np.ndarray], shell_turn: int = 1) -> list[Part]:
     """Polygons from loose rings: each hole goes under the smallest shell around it, or becomes a shell.
 

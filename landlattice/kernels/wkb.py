@@ -24,6 +24,13 @@ def encode(kind: str, parts: list[Part]) -> bytes:
     return head + b"".join(struct.pack("<I", len(ring)) + ring.tobytes() for ring in rings)
 
 
+def encode_equal_rings(rings: np.ndarray) -> np.ndarray:
+    """A polygon for each of some rings with the same number of vertices."""
+    head = np.frombuffer(struct.pack("<BIII", 1, _CODES["POLYGON"], 1, rings.shape[1]), np.uint8)
+    data = np.hstack([np.tile(head, (len(rings), 1)), rings.astype("<f8").reshape(len(rings), -1).view(np.uint8)])
+    return data.view(f"V{data.shape[1]}").ravel().astype(object)
+
+
 def kind_for(single_kind: str, parts: list[Part]) -> str:
     """The single or the multi form, whichever ``parts`` needs."""
     return single_kind if len(parts) == 1 else "MULTI" + single_kind

@@ -77,3 +77,23 @@ def read(texts: pa.Array, kinds: Sequence[str], srid: int | None) -> tuple[pa.Ar
     fields = [kind.cast(pa.string()), pa.repeat(pa.scalar(srid, pa.int32()), len(texts)), flat.to_arrow()]
     geometry = pa.StructArray.from_arrays(fields, ["kind", "srid", "parts"], mask=pa.array(first_fault > 0))
     return geometry, pa.array(["ok", *faults]).take(first_fault)
+
+
+def write(geom: pa.Array) -> pa.Array:
+    """The text of each geometry, with numbers that read back exactly."""
+
+    def joined(items: pa.Array, offsets: np.ndarray) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, items), ", ")
+
+    def bracketed(items: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise("(", items, ")", "")
+
+    kind, _, parts = geom.flatten()
+    flat = FlatParts.from_arrow(parts)
+    x, y = (pc.replace_substring_regex(pa.array(axis).cast(pa.string()), r"^-?\d+$", r"\0.0") for axis in flat.xy.T)
+    rings = joined(bracketed(joined(pc.binary_join_element_wise(x, y, " "), flat.ring_offsets)), flat.part_offsets)
+    nested, plain = (joined(items, flat.row_offsets) for items in (bracketed(rings), rings))
+    listed = bracketed(pc.if_else(pc.equal(kind, "MULTIPOLYGON"), nested, plain))
+    body = pc.if_else(pc.is_in(kind, pa.array(["POINT", "LINESTRING"])), plain, listed)
+    body = pc.if_else(np.diff(flat.row_offsets) == 0, "EMPTY", body)
+    return pc.binary_join_element_wise(kind.cast(pa.string()), body, " ")

@@ -7,15 +7,14 @@ checkpointed, so a lost executor costs one pass at most. Links are undirected, f
 
 from __future__ import annotations
 
-import heapq
 import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landlattice.execution import Measured, derive, fan_out, materialize, measure, parallelism, summarise
-from landlattice.kernels.batches import offsets_of
+from landlattice.execution import Measured, derive, lookup_side, materialize, measure, parallelism, summarise
+from landlattice.kernels.batches import expand_ranges, offsets_of
 from landlattice.kernels.components import lowest_linked
 
 LINKS_PER_TASK = 500_000
@@ -25,11 +24,14 @@ LINKS_PER_TASK = 500_000
 _AT_HIGHER_END = "inline(array(struct(greatest(a, b) AS a, least(a, b) AS b)))"
 _AT_BOTH_ENDS = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
 
+_SHARE = "nodes array<bigint>, offsets array<bigint>, heads array<bigint>, costs array<double>, sources array<bigint>"
+_RELAXED = "share int, distances array<double>, node array<bigint>, distance array<double>"
+
 
 def _task_count(links: Measured, links_per_task: int) -> int:
-    """Enough tasks to respect the bound, and up to one per core while each still gets a fair load."""
+    """At least two tasks, enough to respect the bound, and up to one per core while each still gets a fair load."""
     to_use_cores = min(parallelism(links.df.sparkSession), 5 * links.rows // links_per_task)
-    return max(math.ceil(links.rows / links_per_task), to_use_cores, 1)
+    return max(math.ceil(links.rows / links_per_task), to_use_cores, 2)
 
 
 def _numbered(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,9 +53,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     a node, their answers become the links of the next, much smaller pass.
     """
     passes, remaining = [], measure(links.select("a", "b"))
-    while (tasks := _task_count(remaining, links_per_task)) > 1:
+    while not passes or remaining.rows > links_per_task:
         placed = remaining.df.selectExpr(_AT_BOTH_ENDS if len(passes) % 2 else _AT_HIGHER_END)
-        shares = placed.repartitionByRange(tasks, "a", "b")
+        shares = placed.repartitionByRange(_task_count(remaining, links_per_task), "a", "b")
         local = shares.mapInArrow(_local_components, "node bigint, component bigint")
         answers = materialize(summarise(local, ["node"], roots="sort_array(collect_set(component))"))
         passes.append(answers.selectExpr("node", "roots[0] AS root"))
@@ -68,62 +70,76 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return labels
 
 
-def _settle(links: pa.Table, starts: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm within one share of the links, from nodes whose distance so far is known."""
-    ids, a, b = _numbered(links)
-    tails = np.concatenate([a, b])
-    order = np.argsort(tails, kind="stable")
-    heads, costs = np.concatenate([b, a])[order].tolist(), np.tile(links["cost"].to_numpy(), 2)[order].tolist()
-    offsets = offsets_of(np.bincount(tails, minlength=len(ids))).tolist()
-
-    sources = np.unique(tails[np.tile(links["is_source"].to_numpy(), 2)]).tolist()
-    known = zip(starts["distance"].to_pylist(), np.searchsorted(ids, starts["node"].to_numpy()).tolist())
-    queue, best = sorted([(0.0, node) for node in sources] + list(known)), [math.inf] * len(ids)
-    for distance, node in reversed(queue):
-        best[node] = distance
-    while queue:
-        distance, node = heapq.heappop(queue)
-        if distance == best[node]:
-            for link in range(offsets[node], offsets[node + 1]):
-                if (further := distance + costs[link]) < best[heads[link]]:
-                    best[heads[link]] = further
-                    heapq.heappush(queue, (further, heads[link]))
-    return pa.table({"node": ids, "distance": pa.array(np.array(best), pa.float64(), mask=np.isinf(best))})
+def _one_row(**arrays: np.ndarray) -> dict[str, pa.Array]:
+    return {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+
+
+def _pack_share(batches):
+    """A task's links as one row: its ``nodes``, and from ``offsets`` on each one's neighbours and their costs."""
+    if held := list(batches):
+        links = pa.Table.from_batches(held)
+        ids, a, b = _numbered(links)
+        tails = np.concatenate([a, b])
+        order = np.argsort(tails, kind="stable")
+        yield pa.record_batch(
+            _one_row(
+                nodes=ids,
+                offsets=offsets_of(np.bincount(tails)),
+                heads=np.concatenate([b, a])[order],
+                costs=np.tile(links["cost"].to_numpy(), 2)[order],
+                sources=np.unique(tails[np.tile(links["is_source"].to_numpy(), 2)]),
+            )
+        )
+
+
+def _relax(batches):
+    """Spread the offers that beat a share's distances through it, one frontier of improved nodes at a time."""
+    for share in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        nodes, offsets, heads, costs, border, before = (
+            share[name].flatten().to_numpy() for name in ("nodes", "offsets", "heads", "costs", "border", "distances")
+        )
+        reached, offers = (field.to_numpy() for field in share["offers"].flatten().flatten())
+        distances, offered = before.copy(), before.copy()
+        np.minimum.at(offered, reached, offers)
+        while (is_shorter := offers < distances[reached]).any():
+            np.minimum.at(distances, reached[is_shorter], offers[is_shorter])
+            frontier = np.unique(reached[is_shorter])
+            tail, link = expand_ranges(offsets[frontier], offsets[frontier + 1] - offsets[frontier])
+            reached, offers = heads[link], distances[frontier][tail] + costs[link]
+        news = border[distances[border] < offered[border]]
+        row = _one_row(distances=distances, node=nodes[news], distance=distances[news])
+        yield pa.record_batch({"share": share["share"]} | row)
 
 
 def distances_to_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """One row per ``node`` with the least ``distance`` to an end of a link that ``is_source``, or null.
 
-    Links have a ``cost`` and a sortable ``place`` that keeps nearby links together. The number of
-    passes is about the number of shares that a shortest path crosses, and a pass revisits only the
-    shares in which a common node has come closer.
+    Links have a ``cost`` and a sortable ``place`` that keeps nearby links together. The number of passes is about the
+    number of shares that a shortest path crosses. Distances are kept between passes, and a pass works only outwards
+    from the common nodes that another share has brought closer.
     """
     stored = measure(links.select("a", "b", "cost", "is_source", "place"))
-    tasks = _task_count(stored, links_per_task)
-
-    def settle(shares: DataFrame, starts: DataFrame) -> DataFrame:
-        sides = (side.withColumnRenamed("share", "_share") for side in (shares, starts))
-        left, right = ((fan_out(side, "_share") if tasks > 1 else side).groupBy("_share") for side in sides)
-        return left.cogroup(right).applyInArrow(_settle, "node bigint, distance double")
-
-    if tasks == 1:
-        everything = derive(stored.df.drop("place"), share="0")
-        return settle(everything, everything.where("is_source").selectExpr("share", "a AS node", "0D AS distance"))
-
-    ranged = stored.df.repartitionByRange(tasks, "place", "a", "b").drop("place")
-    shares = materialize(derive(ranged, share="spark_partition_id()"))
-    ends = shares.selectExpr("share", "explode(array(a, b)) AS node").distinct()
-    common = derive(ends, _shares="count(1) OVER (PARTITION BY node)").where("_shares > 1")
-    border = measure(common.selectExpr("share", "node", "double(NULL) AS distance", "true AS is_active"))
-    active = shares
-    while True:
-        reached = settle(active, border.df.where("is_active AND distance IS NOT NULL"))
-        at_border = reached.join(border.for_join().select("node"), "node", "left_semi")
-        offers = border.df.join(summarise(at_border, ["node"], offer="min(distance)").hint("merge"), "node", "left")
-        is_active = "max(coalesce(offer < distance, offer IS NOT NULL)) OVER (PARTITION BY share) AS is_active"
-        updated = offers.selectExpr("share", "node", "least(distance, offer) AS distance", is_active)
-        border = measure(updated, has_changed="max(is_active)")
-        if not border.figures["has_changed"]:
-            break
-        active = shares.join(border.for_join().where("is_active").select("share"), "share", "left_semi")
-    return summarise(settle(shares, border.df.where("distance IS NOT NULL")), ["node"], distance="min(distance)")
+    ranged = stored.df.repartitionByRange(_task_count(stored, links_per_task), "place", "a", "b").drop("place")
+    shares = materialize(derive(ranged.mapInArrow(_pack_share, _SHARE), share="spark_partition_id()"))
+    ends = shares.selectExpr("share", "posexplode(nodes) AS (at, node)")
+    common = measure(derive(ends, _shares="count(1) OVER (PARTITION BY node)").where("_shares > 1"))
+    borders = summarise(common.df, ["share"], border="collect_list(at)")
+    graphs = derive(shares.join(lookup_side(borders), "share", "left"), border="coalesce(border, array())")
+
+    state = shares.selectExpr("share", "array_repeat(double('Infinity'), size(nodes)) AS distances")
+    starts = "transform(sources, at -> struct(int(at) AS at, 0D AS distance)) AS offers"
+    offers = measure(shares.where("size(sources) > 0").selectExpr("share", starts))
+    while offers.rows:
+        # One number per share is few enough to broadcast for any graph.
+        is_active = offers.df.select("share").hint("broadcast")
+        active = state.join(offers.for_join(), "share").join(graphs.join(is_active, "share").hint("merge"), "share")
+        resting = state.join(is_active, "share", "left_anti")
+        relaxed = materialize(active.mapInArrow(_relax, _RELAXED).unionByName(resting, allowMissingColumns=True))
+        state = relaxed.select("share", "distances")
+        news = relaxed.selectExpr("share AS sender", "inline(arrays_zip(node, distance))")
+        best = summarise(news, ["node"], best="min(struct(distance, sender))").join(common.for_join(), "node")
+        told = best.where("share != best.sender")
+        offers = measure(summarise(told, ["share"], offers="collect_list(struct(at, best.distance))"))
+
+    found = shares.join(state.hint("merge"), "share").selectExpr("inline(arrays_zip(nodes, distances)) AS (node, found)")
+    return summarise(found, ["node"], distance="nullif(min(found), double('Infinity'))")

@@ -29,7 +29,7 @@ class GridIndex(NamedTuple):
 
     An index that is too large to broadcast also has ``occupied``, the blocks of 2^``block_bits``
     cells each way that hold any of its rows. The blocks are made large enough for that list to be
-    broadcast, so points that are near nothing are dropped before the shuffle.
+    broadcast, so points that are near nothing are dropped before the shuffle. A small index is its own list.
     """
 
     cells: DataFrame
@@ -42,8 +42,10 @@ class GridIndex(NamedTuple):
         """Materialize index rows. Joins broadcast them only if they turn out to be small."""
         stored = measure(cells, sizes="collect_set(cell_size)")
         index = cls(stored.for_join(), sorted(stored.figures["sizes"]))
+        if stored.is_small:
+            return index._replace(occupied=index.cells)
         blocks, bits = stored, 0
-        for step in () if stored.is_small else (0, 4, 4):
+        for step in (0, 4, 4):
             coarser = (f"shiftright({axis}, {step}) AS {axis}" for axis in ("cell_x", "cell_y"))
             blocks, bits = measure(blocks.df.selectExpr("cell_size", *coarser).distinct()), bits + step
             if blocks.is_small:
@@ -64,10 +66,18 @@ class GridIndex(NamedTuple):
         x, y = (grid_index(axis, "cell_size") for axis in xy)
         return self.join_cells(derive(self.at_cell_sizes(points), cell_x=x, cell_y=y), test, how).drop(*CELL_KEY)
 
+    def near_points(self, points: DataFrame, xy: Sequence[str]) -> DataFrame:
+        """Drop points that are far from all index rows, without a shuffle. One may stay once for each cell size."""
+        if self.occupied is None:
+            return points
+        x, y = (f"shiftright({grid_index(axis, '_size')}, {self.block_bits})" for axis in xy)
+        sized = self.at_cell_sizes(points).withColumnRenamed("cell_size", "_size")
+        return sized.join(self.occupied, F.expr(_is_same_cell(x, y)), "left_semi").drop("_size")
+
     def join_cells(self, rows: DataFrame, test: str = "true", how: str = "inner") -> DataFrame:
         """Join rows that name their cell with the index rows of that cell for which ``test`` holds."""
         located = rows.withColumnsRenamed({"cell_size": "_size", "cell_x": "_x", "cell_y": "_y"})
-        if self.occupied is not None and how == "inner":
+        if self.occupied is not None and self.occupied is not self.cells and how == "inner":
             in_block = _is_same_cell(*(f"shiftright({axis}, {self.block_bits})" for axis in ("_x", "_y")))
             located = located.join(self.occupied, F.expr(in_block), "left_semi")
         condition = F.expr(f"{_is_same_cell('_x', '_y')} AND ({test})")

@@ -18,6 +18,9 @@ from landlattice.kernels.icosahedron import check_resolution
 # Stands in for null cells while a batch is computed: the first cell of resolution 0.
 _ANY_CELL = 0x8001FFFFFFFFFFF
 
+# A cell has at most this many straight sides, if faces of the icosahedron bend them.
+_MOST_SIDES = 10
+
 
 def cells_of_positions(lon: pa.Array, lat: pa.Array, resolution: int) -> pa.Array:
     positions = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in (lon, lat)])
@@ -60,6 +63,33 @@ def cell_polygons(df: DataFrame, cell: str = "h3", output: str = "geom") -> Data
     return with_column_once(df, output, F.arrow_udf(outlines_of_cells, GEOMETRY_TYPE)(cell))
 
 
+def with_inner_sides(df: DataFrame, cell: str, output: str) -> DataFrame:
+    """Add each cell's sides for ``is_well_inside``, moved inwards by many times what a true side can bulge."""
+
+    @F.arrow_udf("array<double>")
+    def inner_sides(cells: pa.Array) -> pa.Array:
+        corners, counts = hexagons.outlines(cells.fill_null(_ANY_CELL).to_numpy())
+        offsets, following = offsets_of(counts), np.arange(1, len(corners) + 1)
+        following[offsets[1:] - 1] = offsets[:-1]
+        steps = corners[following] - corners
+        lengths = np.hypot(*steps.T)
+        inwards = steps[:, ::-1] * [-1, 1] / lengths[:, None]
+        margins = 1e-9 + np.radians(lengths) * lengths / np.cos(np.radians(corners[:, 1]))
+        limits = np.column_stack([inwards, (inwards * corners).sum(axis=1) + margins])
+        return pa.ListArray.from_arrays(3 * offsets, limits.ravel())
+
+    return df.withColumn(output, inner_sides(cell))
+
+
+def is_well_inside(sides: str, lon: str, lat: str) -> str:
+    """SQL for whether a position is so far inside a cell that it does not matter if the sides are straight."""
+    tests = (
+        f"(get({sides}, {at}) * {lon} + get({sides}, {at + 1}) * {lat} > get({sides}, {at + 2})) IS NOT FALSE"
+        for at in range(0, 3 * _MOST_SIDES, 3)
+    )
+    return f"({' AND '.join(tests)})"
+
+
 def explode_neighbourhoods(df: DataFrame, cell: str = "h3", output: str = "neighbour") -> DataFrame:
     """Repeat each row for its own cell and for every cell that shares a side with it."""
 

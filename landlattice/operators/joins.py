@@ -6,16 +6,20 @@ repeated rows, and a point inside several polygons appears once for each.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlattice.execution import derive, lookup_side
-from landlattice.functions.planar import is_in_trapezoid, is_on_edge
+from landlattice.execution import concurrently, derive, lookup_side
+from landlattice.functions.planar import contains_point, is_in_trapezoid, is_on_edge
 from landlattice.functions.projection import LON_LAT
 from landlattice.functions.sql import double, quoted
-from landlattice.operators.geometry import explode_edges, geometry_from_wkb
+from landlattice.kernels import wkb
+from landlattice.kernels.batches import FlatParts
+from landlattice.operators.geometry import explode_edges, geometry_from_wkt
 from landlattice.operators.grid import CELL_KEY, DEGREE_CELL, GridIndex, explode_edge_cells
-from landlattice.operators.polygon_index import index_polygons
+from landlattice.operators.hexgrid import explode_neighbourhoods, is_well_inside, with_inner_sides
+from landlattice.operators.polygon_index import DEGREE_TRAPEZOIDS, index_polygons, trapezoids_by_degree
 
 LON_LAT_COLUMNS = ("lon", "lat")
 
@@ -61,15 +65,49 @@ def join_points_along_lines(points: DataFrame, line_chips: DataFrame, cell: str
     return points.join(lookup_side(line_chips), F.expr(f"{cell} = cellid"))
 
 
+def _with_trapezoids(chips: DataFrame) -> DataFrame:
+    """Replace ``chip`` by its ``_trapezoids``, of which a core chip needs none."""
+
+    @F.arrow_udf(DEGREE_TRAPEZOIDS)
+    def decompose(encoded: pa.Array) -> pa.Array:
+        return trapezoids_by_degree(FlatParts.from_lists([wkb.decode(c)[1] if c else [] for c in encoded.to_pylist()]))
+
+    return chips.withColumn("_trapezoids", decompose(F.expr("IF(core, NULL, chip)"))).drop("chip")
+
+
+def _inside_chip_unless(pairs: DataFrame, is_exempt: str) -> DataFrame:
+    each = pairs.selectExpr("*", f"explode_outer(IF({is_exempt}, NULL, _trapezoids)) AS _t")
+    is_inside = f"{is_in_trapezoid(*LON_LAT_COLUMNS, '_t')} AND floor(lon) = _t.degree"
+    return each.where(f"{is_exempt} OR {is_inside}").drop("_trapezoids", "_t")
+
+
 def join_points_in_chips(points: DataFrame, chips: DataFrame, cell: str = "h3") -> DataFrame:
     """Pair lon/lat points with the polygon chips of the cell they name, if the chip is core or has them inside.
 
-    ``cell`` may be the ancestor of a finer cell, which lets tables indexed at two resolutions meet.
-    An ancestor does not always hold the point, so that join can differ from the exact one. With the
-    point's own cell it differs only within about a millimetre of a fine cell's side, which is straight
-    in a chip and curved on the sphere.
+    ``cell`` may be the ancestor of a finer cell, which lets tables indexed at two resolutions meet. An ancestor does
+    not always hold the point, so this can differ from the exact join, ``join_points_in_chipped_polygons``.
+    """
+    return _inside_chip_unless(points.join(lookup_side(_with_trapezoids(chips)), F.expr(f"{cell} = cellid")), "core")
+
+
+def join_points_in_chipped_polygons(
+    points: DataFrame, chips: DataFrame, key: str, outline: str = "geom_4326", cell: str = "h3"
+) -> DataFrame:
+    """One row per indexed point and polygon that has it strictly inside, with ``core``, by an equi-join on the cell.
+
+    ``chips`` are those of ``tessellate_polygons``, at the points' resolution, with each polygon's ``key`` and outline.
+    Only points in chips that are not core are tested. But a cell's side is straight in a chip and curved on the
+    sphere, so the few points next to a side are tested against the whole outline instead, also just beyond the chips.
     """
-    core = points.join(lookup_side(chips.where("core").drop("chip")), F.expr(f"{cell} = cellid"))
-    shapes = geometry_from_wkb(chips.where("NOT core"), "chip", LON_LAT).drop("chip", "core")
-    border = join_points_in_polygons(points, index_polygons(shapes, DEGREE_CELL)).where(f"{cell} = cellid")
-    return core.unionByName(derive(border, core="false"))
+    reached = explode_neighbourhoods(chips.select(key, "cellid"), "cellid", "cellid").distinct()
+    tests = _with_trapezoids(chips.select(key, "cellid", "core", "chip")).hint("merge")
+    cells = with_inner_sides(reached.join(tests, [key, "cellid"], "left").fillna(False, ["core"]), "cellid", "_sides")
+    polygons = chips.where(f"{outline} IS NOT NULL").drop("cellid", "core", "chip", "chip_lon", "chip_lat")
+    polygons = geometry_from_wkt(polygons, outline, LON_LAT, output="_whole").drop(outline)
+    cells, polygons = concurrently(points.sparkSession, lambda: lookup_side(cells), lambda: lookup_side(polygons))
+
+    pairs = points.join(cells.withColumnRenamed(key, "_key"), F.expr(f"{cell} = cellid"))
+    pairs = derive(pairs, _is_at_side=f"NOT {is_well_inside('_sides', *LON_LAT_COLUMNS)}")
+    is_confirmed = f"_key = {quoted(key)} AND (NOT _is_at_side OR {contains_point('_whole', *LON_LAT_COLUMNS)})"
+    confirmed = _inside_chip_unless(pairs, "core OR _is_at_side").join(polygons, F.expr(is_confirmed))
+    return confirmed.select(*points.columns, *polygons.drop("_whole").columns, "core")

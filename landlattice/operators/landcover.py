@@ -19,7 +19,6 @@ Centres = dict[int, Sequence[float]]
 # The histogram from which clustering starts has between these many bins, unless the pixels are all but alike.
 _FEWEST_BINS, _MOST_BINS = 128, 4096
 _STARTS = 24
-_MOST_PASSES = 20
 # Clustering stops when a pass removes less than this share of the squared error.
 _LEAST_GAIN = 0.005
 
@@ -68,7 +67,7 @@ def cluster_centres(pixels: DataFrame, bands: Sequence[str], clusters: int, seed
         (_cluster_bins(points, weights, clusters, random) for _ in range(_STARTS)), key=lambda run: run[0]
     )
     centres = dict(enumerate(sorted(start.tolist())))
-    for _ in range(_MOST_PASSES):
+    while True:
         classes = class_means(label_pixels(pixels, centres, bands, "_nearest"), "_nearest", bands).collect()
         moved = {row.class_id: [row[band] for band in bands] for row in sorted(classes)}
         gain = sum(
@@ -77,8 +76,7 @@ def cluster_centres(pixels: DataFrame, bands: Sequence[str], clusters: int, seed
         )
         centres |= moved
         if gain <= _LEAST_GAIN * error:
-            break
-    return centres
+            return centres
 
 
 def _histogram(pixels: DataFrame, bands: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,8 @@ interior within that cell as disjoint trapezoids; a cell that lies wholly inside
 trapezoid's sides are the polygon's own edges, unclipped and unrounded, so a test against it gives
 the same answer as one against the whole polygon.
 
-Only the polygons pass through Python, and without a shuffle. Points, lines and pixels meet the
-trapezoids in generated code, by the formulas of ``functions.planar``.
+Only the polygons pass through Python. Points, lines and pixels meet the trapezoids in generated
+code, by the formulas of ``functions.planar``.
 """
 
 from __future__ import annotations
@@ -17,15 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive
+from landlattice.execution import derive, fan_out
 from landlattice.functions.planar import SIZE_FACTOR, TRAPEZOID
 from landlattice.kernels.batches import FlatParts, expand_batches, expand_ranges, offsets_of, run_starts, slices_of
 from landlattice.operators.grid import GridIndex
 
-_CELL_SCHEMA = (
-    "cell_size double, cell_x bigint, cell_y bigint, "
-    f"trapezoids array<struct<{', '.join(f'{name}: double' for name in TRAPEZOID)}>>"
-)
+_TRAPEZOID_FIELDS = ", ".join(f"{name}: double" for name in TRAPEZOID)
+_CELL_SCHEMA = f"cell_size double, cell_x bigint, cell_y bigint, trapezoids array<struct<{_TRAPEZOID_FIELDS}>>"
+DEGREE_TRAPEZOIDS = f"array<struct<{_TRAPEZOID_FIELDS}, degree: bigint>>"
+
+# On a grid of a given size, a polygon is shared out in bands of rows with about this many cells.
+_CELLS_PER_BAND = 16_384
 
 # A polygon gets coarser cells if it would be too many across, which bounds its index rows. Otherwise it
 # gets finer ones if a cell would hold too many of its vertices, which bounds the work per point.
@@ -37,33 +39,85 @@ _ON_RING = 1 << 32
 
 
 def index_polygons(polygons: DataFrame, cell_size: float, geom: str = "geom") -> GridIndex:
-    """Build and store the index, with the polygons' other columns on every row."""
-    return GridIndex.store(polygon_cells(polygons, cell_size, geom, fit_sizes=True))
+    """Build and store the index, with the polygons' other columns on every row.
+
+    Unusually large or detailed polygons get cells of other sizes, so none has many rows and nothing is shuffled.
+    """
+    parts = derive(polygons, **{geom: f"{geom}.parts"})
+    return GridIndex.store(expand_batches(parts, [geom], partial(_fitted_rows, cell_size), _CELL_SCHEMA))
+
 
+def polygon_cells(polygons: DataFrame, cell_size: float, geom: str = "geom") -> DataFrame:
+    """The index rows on a grid of one size, lazily.
 
-def polygon_cells(polygons: DataFrame, cell_size: float, geom: str = "geom", fit_sizes: bool = False) -> DataFrame:
-    """The index rows, lazily. With ``fit_sizes``, unusually large or detailed polygons get cells of other sizes."""
+    Each band of a polygon is shuffled with the edges that reach into it, so a huge one is indexed by many tasks.
+    """
     parts = derive(polygons, **{geom: f"{geom}.parts"})
-    return expand_batches(parts, [geom], partial(_index_rows, cell_size, fit_sizes), _CELL_SCHEMA)
+    band = {"_edges": "array<double>", "_first": "bigint", "_last": "bigint", "_work": "bigint"}
+    bands = expand_batches(parts, [geom], partial(_bands, cell_size), ", ".join(map(" ".join, band.items())))
+    return expand_batches(fan_out(bands), list(band), partial(_band_rows, cell_size), _CELL_SCHEMA)
 
 
-def _index_rows(usual_size: float, fit_sizes: bool, parts: pa.Array):
+def trapezoids_by_degree(polygons: FlatParts) -> pa.Array:
+    """Small lon/lat polygons as one list of trapezoids each. A trapezoid holds within one ``degree`` of longitude."""
+    count = len(polygons.row_offsets) - 1
+    row, _, degree, _, lists = _index_rows(*_rising_edges(polygons), np.ones(count))
+    fields = [*lists.values.flatten(), np.repeat(degree, np.diff(lists.offsets))]
+    offsets = lists.offsets.take(np.searchsorted(row, np.arange(count + 1)))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, [*TRAPEZOID, "degree"]))
+
+
+def _index_rows(row: np.ndarray, edges: np.ndarray, sizes: np.ndarray, limits=(-np.inf, np.inf)) -> tuple:
+    (row, cell_x, cell_y), walls = _walls(row, edges, sizes, limits)
+    cell, fields = _trapezoids(walls, cell_x, cell_y, sizes[row])
+    offsets = offsets_of(np.bincount(cell, minlength=len(row)))
+    trapezoids = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, TRAPEZOID))
+    return row, sizes[row], cell_x, cell_y, trapezoids
+
+
+def _fitted_rows(usual_size: float, parts: pa.Array):
     polygons = FlatParts.from_arrow(parts)
     if not len(polygons.xy):
         return
     starts, vertices = polygons.ring_offsets[:-1], np.diff(polygons.ring_offsets)
     extents = (np.maximum.reduceat(polygons.xy, starts) - np.minimum.reduceat(polygons.xy, starts)).max(axis=1)
-    owner, all_sizes = polygons.row_of(starts), np.full(len(parts), float(usual_size))
-    if fit_sizes:
-        all_sizes *= SIZE_FACTOR ** _size_steps(owner, extents / usual_size, vertices, len(parts))
+    owner = polygons.row_of(starts)
+    sizes = usual_size * SIZE_FACTOR ** _size_steps(owner, extents / usual_size, vertices, len(parts))
+    for rows in slices_of(np.bincount(owner, vertices + (extents / sizes[owner]) ** 2, len(parts))):
+        row, *columns = _index_rows(*_rising_edges(FlatParts.from_arrow(parts[rows])), sizes[rows])
+        yield rows.start + row, *columns
+
 
-    for rows in slices_of(np.bincount(owner, vertices + (extents / all_sizes[owner]) ** 2, len(parts))):
-        sizes = all_sizes[rows]
-        (row, cell_x, cell_y), walls = _walls(FlatParts.from_arrow(parts[rows]), sizes)
-        cell, fields = _trapezoids(walls, cell_x, cell_y, sizes[row])
-        offsets = offsets_of(np.bincount(cell, minlength=len(row)))
-        trapezoids = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, TRAPEZOID))
-        yield rows.start + row, sizes[row], cell_x, cell_y, trapezoids
+def _bands(size: float, parts: pa.Array):
+    row, edges = _rising_edges(FlatParts.from_arrow(parts))
+    if not len(row):
+        return
+    (west, south), east = np.full((2, len(parts)), np.inf), np.full(len(parts), -np.inf)
+    np.minimum.at(west, row, edges[::2].min(axis=0))
+    np.maximum.at(east, row, edges[::2].max(axis=0))
+    np.minimum.at(south, row, edges[1])
+    across, bottom, foot, top = np.floor(np.array([(east - west)[row], south[row], *edges[1::2]]) / size).astype(int)
+    height = np.maximum(_CELLS_PER_BAND // (across + 2), 1)
+
+    lowest = (foot - bottom) // height
+    edge, band = expand_ranges(lowest, (top - bottom) // height - lowest + 1)
+    order = np.lexsort((band, row[edge]))
+    edge, band = edge[order], band[order]
+    starts = np.flatnonzero(run_starts(row[edge], band))
+    head, offsets = edge[starts], np.append(starts, len(edge))
+    first = bottom[head] + band[starts] * height[head]
+    last = np.minimum(first + height[head] - 1, np.maximum.reduceat(top[edge], starts))
+    work = np.diff(offsets) + (last - first + 1) * across[head]
+    yield row[head], pa.ListArray.from_arrays(4 * offsets, edges[:, edge].T.ravel()), first, last, work
+
+
+def _band_rows(size: float, edges: pa.Array, first: pa.Array, last: pa.Array, work: pa.Array):
+    for rows in slices_of(work.to_numpy()):
+        band = np.repeat(np.arange(rows.stop - rows.start), edges[rows].value_lengths().to_numpy() // 4)
+        limits = [ends[rows].to_numpy()[band] for ends in (first, last)]
+        held = edges[rows].flatten().to_numpy().reshape(-1, 4).T
+        row, *columns = _index_rows(band, held, np.full(band[-1] + 1, float(size)), limits)
+        yield rows.start + row, *columns
 
 
 def _size_steps(owner: np.ndarray, cells_across: np.ndarray, vertices: np.ndarray, polygons: int) -> np.ndarray:
@@ -94,21 +148,21 @@ def _rising_edges(polygons: FlatParts) -> tuple[np.ndarray, np.ndarray]:
     return np.append(row, row[is_peak]), np.vstack([edges, np.tile(b[is_peak], 2)]).T
 
 
-def _cells_of_edges(edges: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Edge number, cell_x and cell_y for every cell that an edge passes through or all but touches."""
+def _cells_of_edges(edges: np.ndarray, size: np.ndarray, limits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Edge number, cell_x and cell_y, within ``limits``, for every cell that an edge crosses or all but touches."""
 
     def spanned(low: np.ndarray, high: np.ndarray):
         low, high = np.floor([low, high]).astype(np.int64)
         return expand_ranges(low, high - low + 1)
 
-    edge, cell_y = spanned(edges[1] / size, edges[3] / size)
+    edge, cell_y = spanned(np.maximum(edges[1] / size, limits[0]), np.minimum(edges[3] / size, limits[1]))
     edges, size = edges[:, edge], size[edge]
     ends = [_x_at(edges, np.clip((cell_y + up) * size, edges[1], edges[3]), up) / size for up in (0.0, 1.0)]
     crossing, cell_x = spanned(np.minimum(*ends) - 1e-6, np.maximum(*ends) + 1e-6)
     return edge[crossing], cell_x, cell_y[crossing]
 
 
-def _walls(polygons: FlatParts, sizes: np.ndarray):
+def _walls(row: np.ndarray, edges: np.ndarray, sizes: np.ndarray, limits):
     """The cells that polygons touch, as row, cell_x and cell_y, and the "walls" that decide what is inside each.
 
     A wall is cell number, weight, x1, y1, x2, y2, with y1 < y2. A point of the cell is strictly inside
@@ -116,8 +170,7 @@ def _walls(polygons: FlatParts, sizes: np.ndarray):
     near the cell, plus a few upright stand-ins for all edges farther west. A level edge becomes two
     heavy walls of the least possible height, which shut out the points on it.
     """
-    row, edges = _rising_edges(polygons)
-    edge, cell_x, cell_y = _cells_of_edges(edges, sizes[row])
+    edge, cell_x, cell_y = _cells_of_edges(edges, sizes[row], limits)
     order = np.lexsort((cell_x, cell_y, row[edge]))
     is_easternmost = np.roll(run_starts(edge, cell_y), -1)[order]
     row, edges, cell_x, cell_y = row[edge[order]], edges[:, edge[order]], cell_x[order], cell_y[order]

@@ -30,7 +30,7 @@ CLEAR_CLASSES = (4, 5, 6)
 
 # What identifies a pixel centre in ``pixels_by_spot``. The hash comes first because it makes sorting cheap.
 SPOT = ["spot", "x", "y", "strip"]
-_STRIP_WIDTH = 4096.0
+_STRIP_WIDTH = 512.0
 
 IS_WHOLE = "array_size(pixels) <=> width * height"
 
@@ -48,18 +48,23 @@ def distinct_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.dropDuplicates([*TILE_POSITION, "band"])
 
 
+def _grid_of(tiles: DataFrame) -> list[str]:
+    return [name for name in (*TILE_FRAME, "dx", "dy", "srid") if name in tiles.columns]
+
+
 def join_bands(tiles: DataFrame, bands: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """One row per position and frame at which all ``bands`` have a tile, with an array column for each band.
 
-    One shuffle both aligns the bands and removes repeated tiles. Tiles on different grids never combine.
+    One shuffle both aligns the bands and removes repeated tiles. Tiles on different grids never combine, and nor
+    do those with different values of ``srid``, if they have that column.
     """
     arrays = {
         band: f"any_value(IF(band = {text(BAND_CODES.get(band, band))}, pixels, NULL), true)"
         for band in (*bands, *optional)
     }
-    shared = {name: f"min({name})" for name in ("sensed_at", "dx", "dy")}
-    aligned = summarise(select_bands(tiles, arrays), TILE_POSITION + TILE_FRAME, **shared, **arrays)
-    return aligned.where(" AND ".join(f"{quoted(band)} IS NOT NULL" for band in bands))
+    keys = TILE_POSITION + _grid_of(tiles)
+    aligned = summarise(select_bands(tiles, arrays), keys, sensed_at="min(sensed_at)", **arrays)
+    return aligned.where(" AND ".join(["true", *(f"{quoted(band)} IS NOT NULL" for band in bands)]))
 
 
 def pixel_at(tiles: DataFrame, arrays: Sequence[str], row: str, col: str) -> DataFrame:
@@ -141,7 +146,7 @@ def alignment_report(tiles: DataFrame, bands: Sequence[str]) -> DataFrame:
         TILE_POSITION,
         bands="size(collect_set(band))",
         damaged=f"size(collect_set(IF({IS_WHOLE}, NULL, band)))",
-        grids="size(collect_set(struct(width, height, x0 + 0D, y0 + 0D)))",
+        grids=f"size(collect_set(struct({', '.join(f'{name} + 0D' for name in _grid_of(tiles))})))",
     )
     status = f"""CASE WHEN bands < {len(bands)} THEN 'missing_band' WHEN damaged > 0 THEN 'damaged'
         WHEN grids > 1 THEN 'misaligned' ELSE 'ok' END"""

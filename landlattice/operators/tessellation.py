@@ -2,13 +2,15 @@
 
 A chip row repeats the feature's other columns and adds ``cellid``; ``core``, true if the feature
 covers the entire cell; ``chip``, the WKB of what lies in the cell; and that chip's centroid.
-Edges and cell sides are straight in the lon/lat plane.
+Edges and cell sides are straight in the lon/lat plane. That breaks down within two cells of a pole,
+so shapes that reach there give no chips; ``is_polar`` tells which they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from landlattice.execution import derive, fan_out
-from landlattice.functions.geometry import PARTS_TYPE
+from landlattice.functions.geometry import PARTS_TYPE, vertices
 from landlattice.functions.projection import LON_LAT
+from landlattice.functions.sql import double
+from landlattice.functions.wkt import to_wkt
 from landlattice.kernels import hexagons, wkb
 from landlattice.kernels.batches import FlatParts, expand_batches, expand_ranges, offsets_of, run_starts, slices_of
 from landlattice.kernels.icosahedron import check_resolution
-from landlattice.kernels.rings import area_centroid, cross, keep_left, nest_rings, oriented_rings, side_of_ring
+from landlattice.kernels.rings import are_enclosed, area_centroid, cross, keep_left, nest_rings, oriented_rings
 
 CHIP_SCHEMA = "cellid bigint, core boolean, chip binary, chip_lon double, chip_lat double"
 
@@ -36,21 +40,56 @@ def tessellate_lines(df: DataFrame, resolution: int, geom: str = "geom") -> Data
     return expand_batches(_parts(df, geom, resolution), [geom], partial(line_chips, resolution), CHIP_SCHEMA)
 
 
-def tessellate_polygons(df: DataFrame, resolution: int, geom: str = "geom") -> DataFrame:
+def tessellate_polygons(df: DataFrame, resolution: int, geom: str = "geom", outline: str | None = None) -> DataFrame:
     """One chip row per polygon feature and cell with which it shares a positive area.
 
     Large polygons are first cut into blocks, which are shuffled, so no task depends on the size of
     one feature and no task receives more of a polygon than it needs.
+
+    A column named ``outline`` gets the whole polygon's WKT on exactly one of its chips. Repeating it
+    on each would grow with the square of the polygon's size.
     """
-    schema = f"_piece {PARTS_TYPE}, _block array<double>"
-    blocks = expand_batches(_parts(df, geom, resolution), [geom], partial(polygon_blocks, resolution), schema)
-    return expand_batches(fan_out(blocks), ["_piece", "_block"], partial(polygon_chips, resolution), CHIP_SCHEMA)
+    polygons = _parts(derive(df, _outline=to_wkt(geom) if outline else "string(NULL)"), geom, resolution)
+    block = {"_piece": PARTS_TYPE, "_block": "array<double>", "_outline": "string"}
+    cut, clip = partial(_blocks_with_outlines, resolution), partial(_chips_with_outlines, resolution)
+    blocks = expand_batches(polygons, [geom, "_outline"], cut, ", ".join(map(" ".join, block.items())))
+    chips = expand_batches(fan_out(blocks), list(block), clip, f"{CHIP_SCHEMA}, _outline string")
+    return chips.withColumnRenamed("_outline", outline) if outline else chips.drop("_outline")
+
+
+def polar_latitude(resolution: int) -> float:
+    return 90 - 2 * hexagons.side_range(resolution)[1]
+
+
+def is_polar(geom: str, resolution: int) -> str:
+    """SQL for whether a shape comes too close to a pole to be tessellated."""
+    latitudes = f"{vertices(geom)}.y"
+    return f"greatest(array_max({latitudes}), -array_min({latitudes})) > {double(polar_latitude(resolution))}"
 
 
 def _parts(df: DataFrame, geom: str, resolution: int) -> DataFrame:
     check_resolution(resolution)
-    refusal = "raise_error('only lon/lat geometry can be tessellated')"
-    return derive(df, **{geom: f"IF({geom}.srid != {LON_LAT}, {refusal}, {geom}.parts)"})
+    parts = f"""CASE WHEN {geom}.srid != {LON_LAT} THEN raise_error('only lon/lat geometry can be tessellated')
+        WHEN NOT {is_polar(geom, resolution)} THEN {geom}.parts END"""
+    return derive(df, **{geom: parts})
+
+
+def _blocks_with_outlines(resolution: int, parts: pa.Array, outlines: pa.Array) -> Iterator[tuple]:
+    """``polygon_blocks``, with each outline on the polygon's only block, or on the first that is seen to give a chip."""
+    waiting = outlines.is_valid().to_pylist()
+    for rows, pieces, boxes in polygon_blocks(resolution, parts):
+        carried = [None] * len(rows)
+        for at, (row, box) in enumerate(zip(rows, boxes)):
+            if waiting[row] and (
+                np.isinf(box).all() or any(polygon_chips(resolution, pieces[at : at + 1], pa.array([box])))
+            ):
+                carried[at], waiting[row] = row, False
+        yield rows, pieces, boxes, outlines.take(pa.array(carried, pa.int64()))
+
+
+def _chips_with_outlines(resolution: int, pieces: pa.Array, boxes: pa.Array, outlines: pa.Array) -> Iterator[tuple]:
+    for rows, *columns in polygon_chips(resolution, pieces, boxes):
+        yield rows, *columns, outlines.take(pa.array(rows, mask=~run_starts(rows)))
 
 
 class _Windows(NamedTuple):
@@ -79,8 +118,18 @@ class _Windows(NamedTuple):
         rings[fans, 5], rings[fans, 6] = hexagons.centres(cells[cell[fans]]), rings[fans, 0]
         return cls(cells, closed, offsets_of(counts + 1), offsets_of(pieces), rings)
 
-    def outline(self, place: int) -> np.ndarray:
-        return self.outlines[self.outline_offsets[place] : self.outline_offsets[place + 1]]
+    def whole_chips(self, places: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The WKB and the centroid of entire cells, each moved by its shift."""
+        chips, centroids = np.empty(len(places), object), np.empty((len(places), 2))
+        counts = np.diff(self.outline_offsets)[places]
+        for count in np.unique(counts):
+            alike = np.flatnonzero(counts == count)
+            rings = self.outlines[self.outline_offsets[places[alike], None] + np.arange(count)] + shifts[alike, None]
+            a, b = rings[:, :-1] - rings[:, :1], rings[:, 1:] - rings[:, :1]
+            weights = cross(a, b)[..., None]
+            centroids[alike] = rings[:, 0] + (weights * (a + b)).sum(axis=1) / (3 * weights.sum(axis=1))
+            chips[alike] = wkb.encode_equal_rings(rings)
+        return chips, centroids
 
     def rings_of(self, place: int) -> np.ndarray:
         return self.rings[self.offsets[place] : self.offsets[place + 1]]
@@ -97,11 +146,6 @@ def _distinct_pairs(owner: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, n
     return owner[order], cells[order]
 
 
-def _refuse_poles(xy: np.ndarray, resolution: int) -> None:
-    if np.abs(xy[:, 1]).max(initial=0) > 90 - 2 * hexagons.side_range(resolution)[1]:
-        raise ValueError("shapes this close to a pole cannot be tessellated in the lon/lat plane")
-
-
 def _spans(start: np.ndarray, end: np.ndarray, resolution: int, along_sides: bool):
     """The stretches of edges within cells: edge number, cell, and where on the edge each begins and ends.
 
@@ -152,7 +196,6 @@ def _chunks(parts: pa.Array, extra_per_row: int = 0) -> Iterator[tuple[int, Flat
 def line_chips(resolution: int, parts: pa.Array) -> Iterator[tuple]:
     """Yield source row numbers and chip columns for a batch of lines."""
     for first_row, lines in _chunks(parts):
-        _refuse_poles(lines.xy, resolution)
         row, vertex = lines.edges()
         edge, cell, begin, finish = _spans(lines.xy[vertex], lines.xy[vertex + 1], resolution, along_sides=True)
         if not len(edge):
@@ -191,7 +234,6 @@ def polygon_blocks(resolution: int, parts: pa.Array) -> Iterator[tuple]:
     box to cover them. It is one part made of loose, oriented rings.
     """
     polygons = FlatParts.from_arrow(parts)
-    _refuse_poles(polygons.xy, resolution)
     everywhere = np.array([[-np.inf, -np.inf], [np.inf, np.inf]])
     pending = [(row, oriented_rings(polygon), everywhere) for row, polygon in enumerate(polygons.to_lists()) if polygon]
     done = []
@@ -234,32 +276,37 @@ def polygon_chips(resolution: int, pieces: pa.Array, boxes: pa.Array) -> Iterato
     for first_row, flat in _chunks(pieces, extra_per_row=100):
         row, vertex = flat.edges()
         edge, crossed, _, _ = _spans(flat.xy[vertex], flat.xy[vertex + 1], resolution, along_sides=False)
-        on_border = set(zip(row[edge].tolist(), crossed.tolist()))
+        crossed_row, crossed = _distinct_pairs(row[edge], crossed)
 
         starts = flat.ring_offsets[flat.part_offsets[:-1]]
         low, high = np.minimum.reduceat(flat.xy, starts), np.maximum.reduceat(flat.xy, starts)
         near_row, near_cell = _cells_near(low, high, resolution)
-        row, cell = _distinct_pairs(np.concatenate([row[edge], near_row]), np.concatenate([crossed, near_cell]))
+        row, cell = _distinct_pairs(np.concatenate([crossed_row, near_row]), np.concatenate([crossed, near_cell]))
         centre = hexagons.centres(cell)
         shift, box = _whole_turns((low + high)[row] / 2, centre), boxes[first_row + row]
         centre += shift
-        owned = np.flatnonzero(((centre >= box[:, 0]) & (centre < box[:, 1])).all(axis=1))
-
-        windows, rings_by_row, chips = _Windows.of(cell[owned]), flat.to_lists(), []
-        for at, place in zip(owned.tolist(), np.searchsorted(windows.cells, cell[owned]).tolist()):
-            rings, is_core = rings_by_row[row[at]][0], (row[at], cell[at]) not in on_border
-            if not is_core:
-                chip = [ring for window in windows.rings_of(place) + shift[at] for ring in _clip(rings, window)]
-            elif sum(side_of_ring(centre[at], ring) > 0 for ring in rings) % 2:
-                chip = [windows.outline(place) + shift[at]]
-            else:
-                continue
-            if chip:
+        is_owned = ((centre >= box[:, 0]) & (centre < box[:, 1])).all(axis=1)
+
+        rings = [piece[0] for piece in flat.to_lists()]
+        is_border, is_core = np.zeros((2, len(row)), bool)
+        ranges = (pairwise(np.searchsorted(rows, np.arange(len(rings) + 1))) for rows in (row, crossed_row))
+        for own_rings, (first, end), on_border in zip(rings, *ranges):
+            is_border[first + np.searchsorted(cell[first:end], crossed[slice(*on_border)])] = True
+            if len(others := first + np.flatnonzero(is_owned[first:end] & ~is_border[first:end])):
+                is_core[others] = are_enclosed(centre[others], own_rings)
+
+        kept = is_core | is_border & is_owned
+        row, cell, shift, is_core = row[kept], cell[kept], shift[kept], is_core[kept]
+        windows, chips, centroids = _Windows.of(cell), np.empty(len(row), object), np.empty((len(row), 2))
+        place = np.searchsorted(windows.cells, cell)
+        chips[is_core], centroids[is_core] = windows.whole_chips(place[is_core], shift[is_core])
+        for at in np.flatnonzero(~is_core):
+            own_windows = windows.rings_of(place[at]) + shift[at]
+            if chip := [ring for window in own_windows for ring in _clip(rings[row[at]], window)]:
                 polygons = nest_rings(chip)
-                encoded = wkb.encode(wkb.kind_for("POLYGON", polygons), polygons)
-                chips.append((first_row + row[at], cell[at], is_core, encoded, *area_centroid(chip)))
-        if chips:
-            yield tuple(zip(*chips))
+                chips[at], centroids[at] = wkb.encode(wkb.kind_for("POLYGON", polygons), polygons), area_centroid(chip)
+        if len(made := np.flatnonzero(chips)):
+            yield first_row + row[made], cell[made], is_core[made], chips[made].tolist(), *centroids[made].T
 
 
 def _clip(rings: list[np.ndarray], window: np.ndarray) -> list[np.ndarray]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, fan_out
+from landlattice.execution import derive
 from landlattice.functions.planar import x_at
 from landlattice.functions.sql import double, quoted
 from landlattice.operators.grid import CELL_KEY, METRE_CELL, GridIndex, explode_box_cells
@@ -64,7 +64,7 @@ def rasterize(polygons: DataFrame, pixel_size: float, geom: str = "geom") -> Dat
     """One row per polygon and cell ``grid_x, grid_y`` of a square grid whose centre is strictly inside it."""
     across = _RASTERIZED_CELLS_ACROSS
     frames = derive(
-        fan_out(polygon_cells(polygons, across * pixel_size, geom)),
+        polygon_cells(polygons, across * pixel_size, geom),
         x0="cell_x * cell_size",
         y0="(cell_y + 1D) * cell_size",
         dx=double(pixel_size),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import concurrently, derive
+from landlattice.execution import concurrently, derive, summarise
 from landlattice.functions import geometry as G
 from landlattice.functions.projection import LON_LAT, STATE_GRID
 from landlattice.functions.sql import text
@@ -14,14 +16,14 @@ from landlattice.functions.wkt import point_wkt, to_wkt
 from landlattice.operators.features import stack, stack_named
 from landlattice.operators.geometry import geometry_from_wkt, geometry_to_wkt
 from landlattice.operators.joins import join_points_in_polygons
-from landlattice.plans.indexing import outline_table, store_indexed_points, store_polygon_chips
+from landlattice.plans.indexing import store_indexed_points, store_polygon_chips, stored_outlines
 from landlattice.plans.inputs import COARSE_RESOLUTION, XY, index_of, with_shape
-from landlattice.session import fresh_folder
 from landlattice.sources.archives import ingest_archives
-from landlattice.sources.datasets import read_for_parsing
+from landlattice.sources.datasets import read_dataset
 from landlattice.sources.files import list_files, save_as_files
-from landlattice.sources.geodatabase import read_feature_classes
-from landlattice.sources.layers import Loaded, ingest_layers, read_geojson_points
+from landlattice.sources.folders import Scratch
+from landlattice.sources.geodatabase import ingest_geodatabases, read_feature_classes
+from landlattice.sources.layers import Reader, ingest_geojson_points, ingest_layers, read_geojson_points
 from landlattice.sources.shapefile import Shapefiles
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
@@ -36,8 +38,7 @@ BRONZE_TABLES = {
 _LABELS = {"road_infra": "FTYPE_CODE", "roads": "EZI_RDNAME", "localities": "LOCALITY", "flood_extents": "INCIDENT_N"}
 _ADDRESS_MEMBER = "layers/addresses.geojsonl"
 _ADDRESS_SCHEMA = (
-    "ufi bigint, pfi bigint, property_pfi bigint, ezi_address string, locality_name string, postcode string, "
-    "x double, y double"
+    "ufi bigint, pfi bigint, property_pfi bigint, ezi_address string, locality_name string, postcode string"
 )
 _LINE_SPLIT_BYTES = 16 << 20
 _NOT_ATTRIBUTES = ("archive_path", "record_no", "line_no", "geometry")
@@ -53,7 +54,8 @@ class Deliveries:
 
     @classmethod
     def from_table(cls, spark: SparkSession, data_dir: str, namespace: str) -> Deliveries:
-        return cls(Namespace(spark, namespace), _archive_folder(spark, data_dir))
+        with _archive_folder(spark, data_dir) as folder:
+            return cls(Namespace(spark, namespace), folder)
 
     @cached_property
     def shapefiles(self) -> Shapefiles:
@@ -61,33 +63,36 @@ class Deliveries:
         self._problems.append(found.incomplete.selectExpr("*", "int(NULL) AS line_no", "string(NULL) AS text"))
         return found
 
-    @cached_property
-    def address_lines(self) -> Loaded:
-        files = self.unpacked.members.where(f"member = {text(_ADDRESS_MEMBER)}")
-        loaded = ingest_layers(files, read_geojson_points, _ADDRESS_SCHEMA, ("archive_path", "name"), _LINE_SPLIT_BYTES)
+    def addresses(self, reader: Reader | None = None) -> DataFrame:
+        """The address lines with their ``x`` and ``y``, parsed in the JVM unless the caller brings a reader."""
+        files, keep = self.unpacked.members.where(f"member = {text(_ADDRESS_MEMBER)}"), ("archive_path", "name")
+        if reader:
+            loaded = ingest_layers(files, reader, f"{_ADDRESS_SCHEMA}, x double, y double", keep, _LINE_SPLIT_BYTES)
+        else:
+            loaded = ingest_geojson_points(files, _ADDRESS_SCHEMA, keep, _LINE_SPLIT_BYTES)
         self._problems.append(loaded.rejects.drop("archive_path"))
-        return loaded._replace(records=loaded.records.drop("name"))
+        return loaded.records.drop("name")
 
     def raw_layer(self, layer: str) -> DataFrame:
         """A layer's records: where each came from, its attributes, and WKT in ``geometry``."""
         if layer == "addresses":
-            return derive(self.address_lines.records, geometry=point_wkt(*XY)).drop(*XY)
+            return derive(self.addresses(), geometry=point_wkt(*XY)).drop(*XY)
         return geometry_to_wkt(self.shapefiles.read(layer, STATE_GRID), "geometry").drop(
             "geom", *BRONZE_TABLES[layer][1]
         )
 
     def store(self, *layers: str) -> dict[str, DataFrame]:
         """Replace the raw tables of some layers, and ``delivery_problems`` with all that could not be read so far."""
-        if layers:
-            concurrently(self.tables.spark, lambda: self.shapefiles, lambda: self.address_lines)
         raw = {BRONZE_TABLES[layer][0]: self.raw_layer(layer) for layer in layers}
         stored = self.tables.overwrite_tables({**raw, "delivery_problems": stack(self._problems)})
         return {table: stored[table] for table in raw}
 
 
-def _archive_folder(spark: SparkSession, data_dir: str) -> str:
-    archives = read_for_parsing(spark, data_dir, "layer_archives")
-    return save_as_files(archives, "archive_path", "content", fresh_folder(spark, "archives"))
+@contextmanager
+def _archive_folder(spark: SparkSession, data_dir: str, dataset: str = "layer_archives") -> Iterator[str]:
+    """The archives of a table as a folder, for as long as the block lasts."""
+    with Scratch(spark, "archives") as staged:
+        yield save_as_files(read_dataset(spark, data_dir, dataset), "archive_path", "content", staged.path)
 
 
 def load_bronze_tables(spark: SparkSession, archive_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -116,14 +121,13 @@ def find_flooded_addresses(spark: SparkSession, archive_dir: str, namespace: str
     raw = Deliveries(tables, archive_dir).store("addresses", "flood_extents")
     floods = raw["bronze_flooding"]
     floods = derive(with_shape(floods, "flood_extents"), observed_on=_attribute(floods, "FLOOD_OBS_", "date"))
-    flood_key = ["archive_path", "record_no", "observed_on"]
     addresses, _ = concurrently(
         spark,
         lambda: store_indexed_points(tables, "silver_address", raw["bronze_address"]),
-        lambda: store_polygon_chips(tables, "silver_flooding", floods, flood_key, COARSE_RESOLUTION),
+        lambda: store_polygon_chips(tables, "silver_flooding", floods, COARSE_RESOLUTION),
     )
 
-    outlines = geometry_from_wkt(tables.scan_table(outline_table("silver_flooding")), "geom_4326", LON_LAT, G.POLYGONS)
+    outlines = geometry_from_wkt(stored_outlines(tables, "silver_flooding"), "geom_4326", LON_LAT, G.POLYGONS)
     pairs = join_points_in_polygons(
         addresses.selectExpr("archive_path AS address_archive", "line_no", "ufi", "ezi_address", "lon", "lat"),
         index_of(outlines.selectExpr("archive_path AS flood_archive", "record_no", "observed_on", "geom")),
@@ -139,6 +143,27 @@ def load_address_register(
     return Namespace(spark, namespace).overwrite_table("bronze_address", rows.toDF(*map(str.lower, rows.columns)))
 
 
+def load_zipped_registers(spark: SparkSession, archive_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Replace ``bronze_address`` with the ADDRESS layers of a folder of zipped file geodatabases, and read it back.
+
+    Each record has its ``archive_path`` and ``object_id``. Archives that do not unpack, or that hold no whole layer
+    of that name, are listed in ``register_problems``.
+    """
+    with Scratch(spark, "registers") as scratch:
+        members, unreadable = ingest_archives(list_files(spark, archive_dir), scratch.path)
+        found = derive(members, folder=r"nullif(regexp_extract(path, r'^(.*[.]gdb)/[^/]+$'), '')")
+        folders = summarise(found, ["archive_path"], folders="collect_set(folder)").selectExpr(
+            "archive_path", "explode_outer(folders) AS folder"
+        )
+        records, rejects = ingest_geodatabases(folders.where("folder IS NOT NULL"), "ADDRESS", _ADDRESS_SCHEMA)
+        others = folders.where("folder IS NULL").selectExpr("archive_path", "'no geodatabase' AS problem")
+        tables = {
+            "bronze_address": derive(records, geometry=point_wkt(*XY)).drop(*XY),
+            "register_problems": stack([unreadable.toDF(*rejects.columns), rejects, others]),
+        }
+        return Namespace(spark, namespace).overwrite_tables(tables)["bronze_address"]
+
+
 def _attribute(features: DataFrame, name: str, sql_type: str) -> str:
     """An attribute that a delivery's header may not declare."""
     return f"try_cast({name if name in features.columns else 'NULL'} AS {sql_type})"
@@ -178,21 +203,29 @@ def read_shapefile_features(spark: SparkSession, data_dir: str, namespace: str =
     ).drop("geom")
 
 
-def read_address_layers(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def read_address_layers(
+    spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE, reader: Reader = read_geojson_points
+) -> DataFrame:
     """Every address line of the deliveries. Bad lines go to ``delivery_problems`` with their file and number."""
     deliveries = Deliveries.from_table(spark, data_dir, namespace)
-    addresses = deliveries.address_lines.records
+    addresses = deliveries.addresses(reader)
     deliveries.store()
     return addresses
 
 
+def read_file_geodatabase(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """``load_zipped_registers`` for the archives in ``register_archives``, by default in a new namespace."""
+    with _archive_folder(spark, data_dir, "register_archives") as folder:
+        return load_zipped_registers(spark, folder, Namespace.named_or_new(spark, namespace).name)
+
+
 def load_bronze_layers(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """``load_bronze_tables`` for the deliveries in ``layer_archives``."""
-    return load_bronze_tables(spark, _archive_folder(spark, data_dir), namespace)
+    with _archive_folder(spark, data_dir) as folder:
+        return load_bronze_tables(spark, folder, namespace)
 
 
 def delivery_to_flood_exposure(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """``find_flooded_addresses`` for the deliveries in ``layer_archives``, by default in a new namespace."""
-    return find_flooded_addresses(
-        spark, _archive_folder(spark, data_dir), Namespace.named_or_new(spark, namespace).name
-    )
+    with _archive_folder(spark, data_dir) as folder:
+        return find_flooded_addresses(spark, folder, Namespace.named_or_new(spark, namespace).name)

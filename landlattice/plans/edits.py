@@ -9,7 +9,7 @@ from landlattice.operators.features import first_per_group, stack
 from landlattice.operators.grid import GridIndex
 from landlattice.operators.joins import join_points_in_polygons
 from landlattice.plans.inputs import flood_index, with_position
-from landlattice.sources.datasets import read_dataset, spread
+from landlattice.sources.datasets import read_dataset
 from landlattice.sources.keyed_table import KeyedTable
 from landlattice.sources.tables import Namespace
 
@@ -24,7 +24,7 @@ _EXPOSURE_SCHEMA = "pfi bigint, edited_at timestamp_ntz, edit_id bigint, floods
 
 
 def _latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_per_group(spread(read_dataset(spark, data_dir, "addresses"), "pfi"), ["pfi"], "ufi DESC")
+    return first_per_group(read_dataset(spark, data_dir, "addresses"), ["pfi"], "ufi DESC")
 
 
 def _as_unedited(addresses: DataFrame) -> DataFrame:
@@ -104,12 +104,15 @@ class FloodExposure:
     def pairs(self) -> DataFrame:
         return self.table.read().selectExpr("pfi", "explode(floods) AS feature_id")
 
+    def pairs_before_edits(self) -> DataFrame:
+        return self.table.read(before=1).selectExpr("pfi", "explode(floods) AS feature_id")
+
 
 def refresh_flood_exposure(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store the flooded addresses, apply the edits, and tell which 'entered', 'left' or 'stayed' in each flood."""
     exposure = FloodExposure(Namespace.named_or_new(spark, namespace), flood_index(spark, data_dir))
     exposure.start_from(_latest_versions(spark, data_dir))
-    before = exposure.pairs()
+    before = exposure.pairs_before_edits()
     exposure.apply(read_dataset(spark, data_dir, "address_edits"))
     both = stack([derive(before, is_after="false"), derive(exposure.pairs(), is_after="true")])
     outcome = "CASE WHEN min(is_after) THEN 'entered' WHEN max(is_after) THEN 'stayed' ELSE 'left' END"

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import concurrently, derive, summarise
+from landlattice.execution import concurrently, derive, fan_out, materialize, summarise
 from landlattice.functions.geometry import PLANE_BOX
-from landlattice.functions.projection import STATE_GRID
+from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT, STATE_GRID, convert_xy
 from landlattice.functions.sql import double, one_of, quoted, text
 from landlattice.operators.geometry import bounds_to_polygons, geometry_to_wkt
+from landlattice.operators.hexgrid import index_points
 from landlattice.operators.raster import TILE_BOX, TILE_SIZE, raster_to_pixels
 from landlattice.operators.zonal import pixels_in_polygons
-from landlattice.plans.inputs import locality_zones
-from landlattice.session import fresh_folder
-from landlattice.sources.datasets import read_for_parsing
+from landlattice.plans.inputs import FINE_RESOLUTION, XY, locality_zones
+from landlattice.sources.datasets import read_dataset
 from landlattice.sources.files import list_files, save_as_files
+from landlattice.sources.folders import Scratch
 from landlattice.sources.geotiff import ingest_rasters, read_headers
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
@@ -26,13 +28,16 @@ EQUAL_WEIGHTS = MappingProxyType({"elevation": 1.0, "rainfall": 1.0, "soil_depth
 _IS_FIRST_TILE = "tile_row = 0 AND tile_col = 0"
 
 
-def _raster_folder(spark: SparkSession, data_dir: str) -> str:
-    files = read_for_parsing(spark, data_dir, "raster_files")
-    return save_as_files(files, "file_path", "content", fresh_folder(spark, "rasters"))
+@contextmanager
+def _raster_folder(spark: SparkSession, data_dir: str, name: str = "file_path") -> Iterator[str]:
+    """The files of ``raster_files`` as a folder, for as long as the block lasts."""
+    with Scratch(spark, "rasters") as staged:
+        files = derive(read_dataset(spark, data_dir, "raster_files"), name=name)
+        yield save_as_files(files, "name", "content", staged.path)
 
 
 def _raster_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "raster_files").withColumnRenamed("file_path", "name")
+    return fan_out(read_dataset(spark, data_dir, "raster_files").withColumnRenamed("file_path", "name"), "name")
 
 
 def footprints_of(files: DataFrame) -> DataFrame:
@@ -44,7 +49,8 @@ def footprints_of(files: DataFrame) -> DataFrame:
 
 def raster_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent of every file of ``raster_files``, from its header alone."""
-    return footprints_of(list_files(spark, _raster_folder(spark, data_dir))).drop("problem")
+    with _raster_folder(spark, data_dir) as folder:
+        return materialize(footprints_of(list_files(spark, folder)).drop("problem"))
 
 
 def read_geotiff_folder(
@@ -55,28 +61,68 @@ def read_geotiff_folder(
         df.withColumnRenamed("name", "file_path") for df in ingest_rasters(list_files(spark, folder), tile_size)
     )
     Namespace(spark, namespace).overwrite_table("unreadable_rasters", unreadable)
-    return tiles.drop("file_width", "file_height")
+    return tiles.drop("file_width", "file_height", "low", "high")
 
 
 def read_geotiff_tiles(
     spark: SparkSession, data_dir: str, tile_size: int = TILE_SIZE, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """``read_geotiff_folder`` for the files of ``raster_files``."""
-    return read_geotiff_folder(spark, _raster_folder(spark, data_dir), tile_size, namespace)
+    with _raster_folder(spark, data_dir) as folder:
+        return read_geotiff_folder(spark, folder, tile_size, namespace)
+
+
+def raster_folder_to_hex_grid(
+    spark: SparkSession, folder: str, resolution: int = FINE_RESOLUTION, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Summarise a folder of GeoTIFF files, with a subfolder per theme, by hexagonal cell in ``hex_grid_themes``.
+
+    Each raster cell counts once, for the hexagon that holds its middle, whatever its file's coordinate system.
+    Files that are damaged or in no known system are listed in ``rasters_off_the_grid``.
+    """
+    tables = Namespace(spark, namespace)
+    tiles, unreadable = ingest_rasters(list_files(spark, folder), srids=KNOWN_SRIDS)
+    positions = {srid: convert_xy(*XY, srid, LON_LAT) for srid in KNOWN_SRIDS}
+    lon, lat = (" ".join(f"WHEN {srid} THEN {sql[axis]}" for srid, sql in positions.items()) for axis in (0, 1))
+    samples = raster_to_pixels(tiles, ["cells"]).where("cells IS NOT NULL")
+    located = samples.selectExpr("name", "cells AS value", f"CASE srid {lon} END AS lon", f"CASE srid {lat} END AS lat")
+    by_file = summarise(
+        index_points(located, resolution, output="cellid").where("cellid IS NOT NULL"),
+        ["cellid", "name"],
+        samples="count(1)",
+        low="min(value)",
+        high="max(value)",
+        total="sum(value)",
+    )
+    cells = summarise(
+        derive(by_file, theme="replace(substring_index(name, '/', 1), '%2F', '/')"),
+        ["cellid", "theme"],
+        files="count(1)",
+        samples="sum(samples)",
+        min_value="min(low)",
+        max_value="max(high)",
+        mean_value="sum(total) / sum(samples)",
+    )
+    return tables.overwrite_tables({"hex_grid_themes": cells, "rasters_off_the_grid": unreadable})["hex_grid_themes"]
+
+
+def data_pack_to_hex_grid(
+    spark: SparkSession, data_dir: str, resolution: int = FINE_RESOLUTION, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """``raster_folder_to_hex_grid`` for the files of ``raster_files``."""
+    with _raster_folder(spark, data_dir, "concat(replace(theme, '/', '%2F'), '/', file_path)") as folder:
+        return raster_folder_to_hex_grid(spark, folder, resolution, namespace)
 
 
 def zonal_grid_stats(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Each theme's cells summarised per locality. Files that take no part are listed in ``rasters_left_out``."""
     (tiles, unreadable), zones = concurrently(
-        spark, lambda: ingest_rasters(_raster_contents(spark, data_dir)), lambda: locality_zones(spark, data_dir)
-    )
-    elsewhere = tiles.where(f"{_IS_FIRST_TILE} AND NOT srid <=> {STATE_GRID}")
-    elsewhere = derive(elsewhere, problem=f"'not in EPSG:{STATE_GRID}'").select(*unreadable.columns)
-    Namespace(spark, namespace).overwrite_table("rasters_left_out", unreadable.union(elsewhere))
-
-    cells = pixels_in_polygons(
-        tiles.where(f"srid = {STATE_GRID}").withColumnRenamed("cells", "value"), zones, ["value"]
+        spark,
+        lambda: ingest_rasters(_raster_contents(spark, data_dir), srids=[STATE_GRID]),
+        lambda: locality_zones(spark, data_dir),
     )
+    Namespace(spark, namespace).overwrite_table("rasters_left_out", unreadable)
+    cells = pixels_in_polygons(tiles.withColumnRenamed("cells", "value"), zones, ["value"])
     return summarise(
         cells.where("value IS NOT NULL"),
         ["ufi", "locality", "theme"],
@@ -103,7 +149,7 @@ def combine_grid_layers(
         problem=f"""CASE WHEN count(grid) < {len(weights)} THEN 'a file is missing or unreadable'
             WHEN min(grid) != max(grid) THEN 'the files are on different grids' END""",
     )
-    ranges = summarise(tiles, ["theme"], low="min(array_min(cells))", high="max(array_max(cells))").where("low < high")
+    ranges = summarise(tiles, ["theme"], low="min(low)", high="max(high)").where("low < high")
     ranges, _ = concurrently(
         spark,
         ranges.collect,

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
 
-from landlattice.execution import derive
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from landlattice.execution import concurrently, derive
 from landlattice.functions.wkt import point_wkt
-from landlattice.operators.features import filter_name_like
+from landlattice.operators.features import filter_name_like, stack_named
 from landlattice.operators.geometry import geometry_to_wkt
 from landlattice.operators.hexgrid import index_points
-from landlattice.operators.tessellation import tessellate_lines, tessellate_polygons
+from landlattice.operators.tessellation import is_polar, tessellate_lines, tessellate_polygons
 from landlattice.plans.inputs import (
     COARSE_RESOLUTION,
     DEFAULT_LOCALITY_PATTERN,
@@ -18,7 +22,7 @@ from landlattice.plans.inputs import (
     usable_shapes,
     with_position,
 )
-from landlattice.sources.datasets import read_for_parsing
+from landlattice.sources.datasets import read_dataset
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
 CHIP_COLUMNS = ("cellid", "core", "chip", "chip_lon", "chip_lat")
@@ -35,38 +39,52 @@ def store_indexed_points(tables: Namespace, table: str, raw_points: DataFrame) -
 
 def store_road_chips(tables: Namespace, table: str, roads: DataFrame) -> DataFrame:
     """Store lon/lat roads as one row per fine cell. Segments are short, so each row has the whole line too."""
-    with_text = geometry_to_wkt(roads.select(*ROAD_COLUMNS, "geom"), "geom_4326")
-    return tables.overwrite_table(table, tessellate_lines(with_text, FINE_RESOLUTION))
 
+    def tessellate(lines: DataFrame, resolution: int) -> DataFrame:
+        return tessellate_lines(geometry_to_wkt(lines, "geom_4326"), resolution)
 
-def outline_table(table: str) -> str:
-    return f"{table}_outlines"
+    return _store_chips(tables, table, roads.select(*ROAD_COLUMNS, "geom"), FINE_RESOLUTION, tessellate)
 
 
-def outlines_of(polygons: DataFrame, keys: list[str]) -> DataFrame:
-    return geometry_to_wkt(polygons, "geom_4326").select(*keys, "geom_4326")
+def store_polygon_chips(tables: Namespace, table: str, polygons: DataFrame, resolution: int) -> DataFrame:
+    """Store lon/lat polygons as one row per cell. One row of each polygon has its whole WKT in ``geom_4326``."""
+    return _store_chips(tables, table, polygons, resolution, partial(tessellate_polygons, outline="geom_4326"))
 
 
-def store_polygon_chips(
-    tables: Namespace, table: str, polygons: DataFrame, keys: list[str], resolution: int
-) -> DataFrame:
-    """Store lon/lat polygons as one row per cell, and their WKT once, by ``keys``, in ``<table>_outlines``.
+def reject_table(table: str) -> str:
+    """Where the shapes are listed that could not be indexed. The table exists once there has been any."""
+    return f"{table}_rejects"
 
-    Repeating an outline on each of its chips would grow with the square of its size.
-    """
-    parts = {table: tessellate_polygons(polygons, resolution), outline_table(table): outlines_of(polygons, keys)}
-    return tables.overwrite_tables(parts)[table]
+
+def stored_outlines(tables: Namespace, table: str) -> DataFrame:
+    """Each polygon that was given to ``store_polygon_chips`` once, with ``geom_4326``, whether indexed or rejected."""
+    outlines = tables.scan_table(table).where("geom_4326 IS NOT NULL").drop(*CHIP_COLUMNS)
+    if not tables.has_table(reject_table(table)):
+        return outlines
+    return outlines.unionByName(tables.scan_table(reject_table(table)).drop("problem"))
+
+
+def _store_chips(
+    tables: Namespace, table: str, shapes: DataFrame, resolution: int, tessellate: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    is_rejected, seen = is_polar("geom", resolution), Observation()
+    watched = shapes.observe(seen, F.expr(f"count_if({is_rejected}) AS rejected"))
+    chips = tables.overwrite_table(table, tessellate(watched, resolution))
+    if chips.isEmpty() or seen.get["rejected"] or tables.has_table(reject_table(table)):
+        rejects = geometry_to_wkt(shapes.where(is_rejected), "geom_4326").drop("geom")
+        tables.overwrite_table(reject_table(table), derive(rejects, problem="'too close to a pole'"))
+    return chips
 
 
 def build_silver_road_infra(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Store every road infrastructure row with its lon/lat position and hexagonal cell."""
-    raw = read_for_parsing(spark, data_dir, "road_infra").select("ufi", "pfi", "ftype_code", "geometry")
+    raw = read_dataset(spark, data_dir, "road_infra").select("ufi", "pfi", "ftype_code", "geometry")
     return store_indexed_points(Namespace(spark, namespace), "silver_road_infra", raw).drop("geom_4326")
 
 
 def build_silver_address(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Store every address row with its lon/lat position and hexagonal cell."""
-    raw = read_for_parsing(spark, data_dir, "addresses")
+    raw = read_dataset(spark, data_dir, "addresses")
     return store_indexed_points(Namespace(spark, namespace), "silver_address", raw).drop("geom_4326")
 
 
@@ -85,13 +103,44 @@ def build_named_locality_chips(
 ) -> DataFrame:
     """Cut the localities whose name matches a LIKE pattern into hexagonal cells and store the pieces."""
     named = filter_name_like(usable_shapes(spark, data_dir, "localities"), "locality", pattern)
-    chips = store_polygon_chips(Namespace(spark, namespace), table, named, ["ufi"], FINE_RESOLUTION)
+    chips = store_polygon_chips(Namespace(spark, namespace), table, named, FINE_RESOLUTION)
     return chips.select("ufi", "locality", *CHIP_COLUMNS)
 
 
 def build_silver_flooding(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Cut every usable flood outline into coarse hexagonal cells and store the pieces."""
     floods = usable_shapes(spark, data_dir, "flood_extents")
-    tables = Namespace(spark, namespace)
-    chips = store_polygon_chips(tables, "silver_flooding", floods, ["feature_id"], COARSE_RESOLUTION)
+    chips = store_polygon_chips(Namespace(spark, namespace), "silver_flooding", floods, COARSE_RESOLUTION)
     return chips.select("feature_id", "incident_n", "flood_obs_", *CHIP_COLUMNS)
+
+
+def _build_silver_locality(spark: SparkSession, data_dir: str, namespace: str) -> DataFrame:
+    localities = usable_shapes(spark, data_dir, "localities")
+    return store_polygon_chips(Namespace(spark, namespace), "silver_locality", localities, FINE_RESOLUTION)
+
+
+_BUILDERS = {
+    "silver_road_infra": build_silver_road_infra,
+    "silver_road": build_silver_road,
+    "silver_locality": _build_silver_locality,
+    "silver_address": build_silver_address,
+    "silver_flooding": build_silver_flooding,
+}
+
+
+def build_missing_indexes(tables: Namespace, data_dir: str, *names: str) -> None:
+    """Build those of the named silver tables that the namespace does not have yet."""
+    if missing := [_BUILDERS[name] for name in dict.fromkeys(names) if not tables.has_table(name)]:
+        concurrently(tables.spark, *(partial(build, tables.spark, data_dir, tables.name) for build in missing))
+
+
+def build_stored_indexes(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Index all five vector layers anew, and give the rows and the different cells of each stored table."""
+    tables = Namespace.named_or_new(spark, namespace)
+    stored = concurrently(spark, *(partial(build, spark, data_dir, tables.name) for build in _BUILDERS.values()))
+
+    def summary(rows: DataFrame) -> DataFrame:
+        cell = "h3" if "h3" in rows.columns else "cellid"
+        return rows.selectExpr("count(1) AS row_count", f"count(DISTINCT {cell}) AS cells")
+
+    return stack_named(dict(zip(_BUILDERS, map(summary, stored))), "table_name")

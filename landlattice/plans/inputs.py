@@ -10,7 +10,7 @@ from landlattice.operators.features import filter_name_like
 from landlattice.operators.geometry import geometry_from_wkt, points_from_wkt, reproject
 from landlattice.operators.grid import DEGREE_CELL, METRE_CELL, GridIndex
 from landlattice.operators.polygon_index import index_polygons
-from landlattice.sources.datasets import DATASETS, read_dataset, read_for_parsing
+from landlattice.sources.datasets import DATASETS, read_dataset
 
 # H3 resolutions: about 350 m across for points, roads and suburbs, and 2.5 km for flood outlines.
 FINE_RESOLUTION = 9
@@ -43,12 +43,12 @@ def with_shape(rows: DataFrame, layer: str, srid: int = LON_LAT) -> DataFrame:
 
 
 def usable_points(spark: SparkSession, data_dir: str, layer: str, srid: int = LON_LAT) -> DataFrame:
-    located = with_position(read_for_parsing(spark, data_dir, layer), srid)
+    located = with_position(read_dataset(spark, data_dir, layer), srid)
     return located.where(f"{located.columns[-1]} IS NOT NULL")
 
 
 def usable_shapes(spark: SparkSession, data_dir: str, layer: str, srid: int = LON_LAT) -> DataFrame:
-    return with_shape(read_for_parsing(spark, data_dir, layer), layer, srid).where("geom IS NOT NULL")
+    return with_shape(read_dataset(spark, data_dir, layer), layer, srid).where("geom IS NOT NULL")
 
 
 def named_localities(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:

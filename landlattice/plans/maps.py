@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.execution import derive, derive_once, materialize, summarise
 from landlattice.functions import geometry as G
-from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT
+from landlattice.functions.projection import LON_LAT, STATE_GRID, WEB_MERCATOR
 from landlattice.functions.wkt import geojson_type, point_wkt, to_wkt
 from landlattice.operators.features import filter_equals, stack_named
 from landlattice.operators.geometry import (
@@ -30,6 +30,7 @@ from landlattice.operators.layers import (
 )
 from landlattice.operators.places import located_places
 from landlattice.operators.tessellation import tessellate_lines
+from landlattice.operators.vector_tiles import cut_into_tiles
 from landlattice.plans.grids import footprints_of
 from landlattice.plans.inputs import (
     DEFAULT_LOCALITY_PATTERN,
@@ -43,8 +44,8 @@ from landlattice.plans.inputs import (
     with_position,
     with_shape,
 )
-from landlattice.sources.datasets import read_dataset, read_for_parsing
-from landlattice.sources.geojson import write_layers
+from landlattice.sources.datasets import DATASETS, read_dataset
+from landlattice.sources.geojson import write_layers, write_tiles
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace, register_view
 
 # Path options as web map libraries take them.
@@ -61,12 +62,18 @@ TILE_URL = (
 IMAGE_SERVICE = "https://maps.example/wms"
 IMAGE_LAYERS = ("CARTO_WM_256", "overlay:flood_history")
 
+# The systems in which a footprint is drawn. Files on the national grid are reported instead.
+_DRAWN_SRIDS = (LON_LAT, WEB_MERCATOR, STATE_GRID)
+
+
+def _map_folder(spark: SparkSession, name: str, output_dir: str | None) -> str:
+    return f"{output_dir}/{name}" if output_dir else Namespace(spark).folder(name)
+
 
 def _save_map(layers: dict[str, DataFrame], name: str, output_dir: str | None) -> DataFrame:
     """Replace the folder ``name`` in ``output_dir``, or in the default namespace, with GeoJSON by layer."""
     features = overlay_layers(layers)
-    folder = f"{output_dir}/{name}" if output_dir else Namespace(features.sparkSession).folder(name)
-    return write_layers(features, folder)
+    return write_layers(features, _map_folder(features.sparkSession, name, output_dir))
 
 
 def _point_layer(pairs: DataFrame, tooltip: str) -> DataFrame:
@@ -129,8 +136,8 @@ def road_and_infra_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The views ``bronze_road_4326`` and ``bronze_road_infra_4326`` offer both layers with lon/lat WKT.
     """
-    roads = with_shape(read_for_parsing(spark, data_dir, "roads"), "roads")
-    points = with_position(read_for_parsing(spark, data_dir, "road_infra"))
+    roads = with_shape(read_dataset(spark, data_dir, "roads"), "roads")
+    points = with_position(read_dataset(spark, data_dir, "road_infra"))
     register_view(roads.selectExpr(*ROAD_COLUMNS, f"{to_wkt('geom')} AS geom_4326"), "bronze_road_4326")
     as_text = f"{point_wkt('lon', 'lat')} AS geom_4326"
     register_view(points.selectExpr("ufi", "pfi", "ftype_code", as_text), "bronze_road_infra_4326")
@@ -143,6 +150,27 @@ def road_and_infra_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return geojson_features(derive(stack_named(layers), geometry_type=geojson_type("geom")))
 
 
+def publish_vector_map_tiles(
+    spark: SparkSession, data_dir: str, min_zoom: int = 10, max_zoom: int = 13, output_dir: str | None = None
+) -> DataFrame:
+    """Cut all roads, localities and floods into web map tiles, as GeoJSON features with each piece's centroid.
+
+    They replace the folder ``vector_tiles`` in ``output_dir``, or in the default namespace. ``geojson.read_tile``
+    fetches one tile from it.
+    """
+    layers = {
+        layer: usable_shapes(spark, data_dir, layer, WEB_MERCATOR).selectExpr(
+            f"{DATASETS[layer].key} AS source_id", f"{tooltip} AS tooltip", "geom"
+        )
+        for layer, tooltip in {"roads": "ezi_rdname", "localities": "locality", "flood_extents": "flood_obs_"}.items()
+    }
+    pieces = cut_into_tiles(stack_named(layers), min_zoom, max_zoom)
+    features = geojson_features(reproject(pieces, LON_LAT, from_srid=WEB_MERCATOR)).select(
+        "zoom", "tile_x", "tile_y", "layer", "source_id", "tooltip", "part_x", "part_y", "feature"
+    )
+    return write_tiles(features, _map_folder(spark, "vector_tiles", output_dir))
+
+
 def cities_and_footprints_map(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Store the tables ``cities`` and ``raster_footprints``, and stack both as map layers.
 
@@ -153,7 +181,7 @@ def cities_and_footprints_map(spark: SparkSession, data_dir: str, namespace: str
     stored = tables.overwrite_tables(
         {"cities": read_dataset(spark, data_dir, "cities"), "raster_footprints": footprints_of(files)}
     )
-    is_drawn = f"(srid IN {KNOWN_SRIDS}) IS TRUE"
+    is_drawn = f"(srid IN {_DRAWN_SRIDS}) IS TRUE"
     tables.materialize_query(
         "undrawn_rasters",
         f"""SELECT file_path, srid, coalesce(problem, 'the coordinate system is absent or unknown') AS problem
@@ -203,7 +231,7 @@ def place_radius_circles(spark: SparkSession, data_dir: str, metres: float = 100
 
     The view ``place_circles`` offers each place as a ``point`` geometry and its ``circle`` as a polygon.
     """
-    places = located_places(read_for_parsing(spark, data_dir, "gazetteer"))
+    places = located_places(read_dataset(spark, data_dir, "gazetteer"))
     places = places.selectExpr("place_id", "place_name", "lon AS centre_lon", "lat AS centre_lat")
     points = points_from_lonlat(places, "centre_lon", "centre_lat", output="point")
     circles = register_view(radius_circles(points, metres, segments, point="point"), "place_circles")

@@ -11,7 +11,7 @@ from landlattice.functions.wkt import to_wkt
 from landlattice.operators.features import filter_name_like, preview, profile_columns, sample_features, stack_named
 from landlattice.operators.geometry import explode_edges, geometry_from_wkb, point_coordinates, validate_wkt
 from landlattice.plans.inputs import DEFAULT_LOCALITY_PATTERN, XY, usable_points, usable_shapes, with_shape
-from landlattice.sources.datasets import DATASETS, read_dataset, read_for_parsing
+from landlattice.sources.datasets import DATASETS, read_dataset
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace, register_view
 
 RAW_LAYERS = ("roads", "road_infra", "localities", "addresses", "flood_extents")
@@ -80,7 +80,7 @@ def validate_layer_geometry(spark: SparkSession, data_dir: str, namespace: str =
 
     def checked(layer: str) -> DataFrame:
         dataset = DATASETS[layer]
-        return validate_wkt(read_for_parsing(spark, data_dir, layer), "geometry", dataset.kinds).selectExpr(
+        return validate_wkt(read_dataset(spark, data_dir, layer), "geometry", dataset.kinds).selectExpr(
             f"{dataset.key} AS feature_id",
             "status",
             "geom.kind AS kind",
@@ -98,7 +98,7 @@ def validate_layer_geometry(spark: SparkSession, data_dir: str, namespace: str =
 
 def wkb_outlines_to_wkt(spark: SparkSession, data_dir: str, digits: int = 6) -> DataFrame:
     """The gazetteer's binary outlines as text. Invalid bytes give nulls."""
-    decoded = geometry_from_wkb(read_for_parsing(spark, data_dir, "gazetteer"), "outline", LON_LAT)
+    decoded = geometry_from_wkb(read_dataset(spark, data_dir, "gazetteer"), "outline", LON_LAT)
     described = ("geom.kind AS kind", f"{G.vertex_count('geom')} AS vertices", f"{to_wkt('geom', digits)} AS wkt")
     return decoded.selectExpr("place_id", *described)
 

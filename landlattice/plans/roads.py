@@ -16,18 +16,12 @@ from landlattice.operators.geometry import explode_vertices
 from landlattice.operators.graph import connected_components, distances_to_sources
 from landlattice.operators.grid import METRE_CELL
 from landlattice.operators.hexgrid import index_points
-from landlattice.operators.joins import (
-    join_contains,
-    join_points_along_lines,
-    join_points_in_chips,
-    join_points_on_rings,
-    probe_polygons,
-)
+from landlattice.operators.joins import join_contains, join_points_along_lines, join_points_on_rings, probe_polygons
 from landlattice.operators.nearest import Search, nearest_line
 from landlattice.operators.overlay import stretches_inside
 from landlattice.operators.proximity import join_points_near_lines
 from landlattice.operators.zonal import rasterize
-from landlattice.plans.indexing import build_named_locality_chips, build_silver_road_infra, store_road_chips
+from landlattice.plans.indexing import build_missing_indexes, build_named_locality_chips, store_road_chips
 from landlattice.plans.inputs import (
     DEFAULT_LOCALITY_PATTERN,
     DEFAULT_ROAD_NAME,
@@ -42,12 +36,27 @@ from landlattice.plans.inputs import (
     usable_shapes,
     with_position,
 )
-from landlattice.sources.datasets import read_dataset, read_for_parsing
+from landlattice.plans.stored import stored_infra_in_localities
+from landlattice.sources.datasets import read_dataset
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace, register_view
+from landlattice.sql_functions import register_functions
 
 _IS_LINK = "from_ufi IS NOT NULL AND to_ufi IS NOT NULL"
 _IS_HIGHWAY = "ftype_code <=> 'highway'"
 
+ROAD_CHIPS_STATEMENT = f"""
+    SELECT ufi, ezi_rdname, ftype_code, inline(h3_tessellateaswkb(
+        st_astext(st_transform(st_setsrid(st_geomfromwkt(geometry), {STATE_GRID}), {LON_LAT})), {FINE_RESOLUTION}))
+    FROM IDENTIFIER(:roads) WHERE geometry ILIKE '%LINESTRING%'"""
+
+ROAD_DENSITY_STATEMENT = """
+    SELECT cellid, h3_h3tostring(cellid) AS label, ftype_code, roads, length_m
+    FROM (
+        SELECT cellid, ftype_code, count(*) AS roads, sum(metres) AS length_m
+        FROM (SELECT *, st_lengthsphere(st_geomfromwkb(chip)) AS metres FROM IDENTIFIER(:chips))
+        GROUP BY cellid, ftype_code)
+    WHERE length_m >= 1"""
+
 
 def infra_in_named_localities(
     spark: SparkSession, data_dir: str, pattern: str = DEFAULT_LOCALITY_PATTERN, view: str = "infra_in_named_localities"
@@ -69,16 +78,19 @@ def infra_in_locality_chips(
 ) -> DataFrame:
     """Answer ``infra_in_named_localities`` from stored hexagonal indexes, with each cell and ``core`` flag.
 
-    Both indexed tables are rebuilt first, by default in a new namespace.
+    The namespace's ``silver_road_infra`` and ``silver_locality`` are used as they are. If it lacks them,
+    as the default new one does, the points and only the named localities are indexed first.
     """
     tables = Namespace.named_or_new(spark, namespace)
-    points, chips = concurrently(
-        spark,
-        lambda: build_silver_road_infra(spark, data_dir, tables.name),
-        lambda: build_named_locality_chips(spark, data_dir, pattern, namespace=tables.name),
-    )
-    chips = chips.selectExpr("ufi AS locality_ufi", "locality", "cellid", "core", "chip")
-    return join_points_in_chips(points, chips).drop("cellid")
+
+    def locality_table() -> str:
+        if tables.has_table("silver_locality"):
+            return "silver_locality"
+        build_named_locality_chips(spark, data_dir, pattern, "named_locality_chips", tables.name)
+        return "named_locality_chips"
+
+    table, _ = concurrently(spark, locality_table, lambda: build_missing_indexes(tables, data_dir, "silver_road_infra"))
+    return stored_infra_in_localities(tables, pattern, table)
 
 
 def infra_along_named_road(
@@ -142,7 +154,7 @@ def road_topology_check(spark: SparkSession, data_dir: str, tolerance_m: float =
         f"""inline(array(struct('from' AS road_end, from_ufi AS node_ufi, {G.first_vertex('geom')} AS vertex),
             struct('to' AS road_end, to_ufi AS node_ufi, {G.last_vertex('geom')} AS vertex)))""",
     )
-    nodes = with_position(read_for_parsing(spark, data_dir, "road_infra"), STATE_GRID)
+    nodes = with_position(read_dataset(spark, data_dir, "road_infra"), STATE_GRID)
     nodes = nodes.selectExpr("ufi AS known_ufi", *XY).distinct()
 
     # Ends without an id would all meet in one partition, so they look up their road's id instead.
@@ -163,6 +175,18 @@ def distance_to_major_roads(spark: SparkSession, data_dir: str, cell_metres: flo
     return found.select("grid_x", "grid_y", "distance_m")
 
 
+def road_density_in_sql(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The metres of each kind of road per hexagonal cell, in two SQL statements that an analyst could write.
+
+    The first turns the view ``raw_roads`` into the table ``road_chips``, and the second sums that up.
+    """
+    register_functions(spark)
+    register_view(read_dataset(spark, data_dir, "roads"), "raw_roads")
+    tables = Namespace(spark, namespace)
+    tables.materialize_query("road_chips", ROAD_CHIPS_STATEMENT, {"roads": "raw_roads"})
+    return spark.sql(ROAD_DENSITY_STATEMENT, {"chips": tables.identifier("road_chips")})
+
+
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road node with the connected piece of the network that it belongs to, and that piece's size."""
     links = read_dataset(spark, data_dir, "roads").where(_IS_LINK).selectExpr("from_ufi AS a", "to_ufi AS b")
@@ -222,6 +246,6 @@ def _island_statuses(closed_links: DataFrame, highways: DataFrame) -> DataFrame:
     served = materialize(summarise(highways, ["island"], is_open="max(is_open)"))
     before = connected_components(stack([closed_links, served.selectExpr("island AS a", "island AS b")]).distinct())
     regions = before.df.toDF("island", "region").join(served.hint("merge"), "island", "left")
-    had_highway = regions.where("is_open IS NOT NULL").select("region")
-    reached = regions.join(had_highway.hint("merge"), "region", "left_semi")
+    had_highway = regions.where("is_open IS NOT NULL").select("region").distinct()
+    reached = regions.join(lookup_side(had_highway), "region", "left_semi")
     return reached.selectExpr("island", "IF(is_open, 'connected', 'cut_off') AS status")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.execution import concurrently, derive, lookup_side, materialize, summarise
 from landlattice.functions.geometry import BOX
+from landlattice.functions.projection import STATE_GRID
 from landlattice.functions.sql import double
 from landlattice.operators.features import stack
 from landlattice.operators.geometry import bounds_to_polygons, geometry_to_wkt
@@ -18,19 +19,24 @@ from landlattice.operators.raster import (
     alignment_report,
     join_bands,
     raster_to_pixels,
+    select_bands,
     whole_tiles,
+    with_ndvi,
 )
 from landlattice.operators.scenes import SceneFilter, first_scenes, scene_band_assets, scenes_over_places
-from landlattice.sources.datasets import read_dataset, read_for_parsing
+from landlattice.sources.datasets import read_dataset
+from landlattice.sources.geotiff import export_rasters, ingest_bands
 from landlattice.sources.stac import current_scenes, parse_scene_items, rejected_items
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
 LOW_CLOUD_PERCENT = 10.0
 DEFAULT_SEARCH = SceneFilter(first_day=date(2023, 1, 1), last_day=date(2023, 1, 31), max_cloud=LOW_CLOUD_PERCENT)
 
+_FOUR_BANDS = (*COLOUR_BANDS, "nir")
+
 
 def _wanted_scenes(spark: SparkSession, data_dir: str, wanted: SceneFilter) -> DataFrame:
-    return wanted.apply(current_scenes(parse_scene_items(read_for_parsing(spark, data_dir, "scene_items"))))
+    return wanted.apply(current_scenes(parse_scene_items(read_dataset(spark, data_dir, "scene_items"))))
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +45,7 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_scene_catalog(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Store the latest usable version of each catalog item in ``scenes``, and the rest in ``rejected_scene_items``."""
-    items = parse_scene_items(read_for_parsing(spark, data_dir, "scene_items"))
+    items = parse_scene_items(read_dataset(spark, data_dir, "scene_items"))
     items = materialize(derive(items, item_json="IF(problem IS NULL, NULL, item_json)"))
     scenes = geometry_to_wkt(bounds_to_polygons(current_scenes(items)), "footprint").drop("geom")
     stored = Namespace(spark, namespace).overwrite_tables(
@@ -64,7 +70,7 @@ def search_scenes(spark: SparkSession, data_dir: str, wanted: SceneFilter = DEFA
 def first_scene_band_assets(spark: SparkSession, data_dir: str, wanted: SceneFilter = DEFAULT_SEARCH) -> DataFrame:
     """The newest wanted scene over each gazetteer entry, with the files of its colour and near-infrared bands."""
     scenes = _wanted_scenes(spark, data_dir, wanted).select("scene_id", "sensed_at", "assets", *BOX)
-    bands = [BAND_CODES[band] for band in (*COLOUR_BANDS, "nir")]
+    bands = [BAND_CODES[band] for band in _FOUR_BANDS]
     assets = scene_band_assets(first_scenes(_places(spark, data_dir), scenes), bands)
     return assets.select("place_id", "band", "scene_id", "sensed_at", "href")
 
@@ -129,3 +135,48 @@ def place_to_pixel_table(
         lambda: tables.overwrite_table("imagery_problems", problems),
     )
     return published.select(*pixels.columns)
+
+
+def publish_band_pixels(tables: Namespace, assets: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """Load the colour and near-infrared files that ``assets`` name, and store the pixels that have all four bands.
+
+    See ``ingest_bands`` for the arguments. Pixels go to ``scene_pixels``, with their files' ``srid`` and their
+    vegetation index. A scene with a missing asset, or a missing or unreadable file, gives none. Such scenes, and
+    tiles whose bands differ in grid or coordinate system, are listed in ``scene_band_problems``.
+    """
+    tiles, unreadable = ingest_bands(assets, manifest)
+    unnamed = derive(assets.where("href IS NULL"), problem="'the item has no such asset'")
+    failures = stack(rows.selectExpr("scene_id", "band AS part", "problem") for rows in (unnamed, unreadable)).distinct()
+    failures = lookup_side(failures)
+    tiles = tiles.join(failures, "scene_id", "left_anti")
+    misfits = alignment_report(tiles, _FOUR_BANDS).where("grids > 1").selectExpr(
+        "scene_id", "concat_ws('/', tile_row, tile_col) AS part", "'the bands differ in grid or system' AS problem"
+    )
+    pixels = raster_to_pixels(join_bands(tiles, _FOUR_BANDS), _FOUR_BANDS).where(f"least({', '.join(_FOUR_BANDS)}) > 0")
+    pixels = with_ndvi(pixels).select("scene_id", "pixel_row", "pixel_col", "srid", "x", "y", *_FOUR_BANDS, "ndvi")
+    stored = tables.overwrite_tables({"scene_pixels": pixels, "scene_band_problems": stack([failures, misfits])})
+    return stored["scene_pixels"]
+
+
+def scene_search_to_band_pixels(
+    spark: SparkSession, data_dir: str, wanted: SceneFilter = DEFAULT_SEARCH, namespace: str | None = None
+) -> DataFrame:
+    """Pick the newest wanted scene over every gazetteer entry, and publish its pixels from its GeoTIFF band files.
+
+    The files are first written from ``band_tiles`` and listed in ``band_files``. Only those of the picked scenes are
+    opened, by ``publish_band_pixels``. Entries whose search finds nothing are listed in ``places_without_scene``.
+    """
+    tables = Namespace.named_or_new(spark, namespace)
+    tiles = select_bands(whole_tiles(read_dataset(spark, data_dir, "band_tiles")), _FOUR_BANDS)
+    manifest, assets = concurrently(
+        spark,
+        lambda: tables.overwrite_table("band_files", export_rasters(tiles, tables.folder("bands"), STATE_GRID)),
+        lambda: materialize(first_scene_band_assets(spark, data_dir, wanted)),
+    )
+    unserved = _places(spark, data_dir).join(assets.hint("merge"), "place_id", "left_anti")
+    pixels, _ = concurrently(
+        spark,
+        lambda: publish_band_pixels(tables, assets, manifest),
+        lambda: tables.overwrite_table("places_without_scene", unserved),
+    )
+    return pixels

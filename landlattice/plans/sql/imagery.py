@@ -32,6 +32,11 @@ PLACE_TO_PIXEL_TABLE = f"""
 SELECT scene_id, pixel_row, pixel_col, x, y, red, green, blue
 FROM {S.aligned_pixels(_PICKED_TILES)} WHERE red + green + blue IS NOT NULL"""
 
+SCENE_SEARCH_TO_BAND_PIXELS = f"""
+WITH picked AS (SELECT * FROM {S.WHOLE_TILES} SEMI JOIN ({FIRST_SCENE_BAND_ASSETS}) USING (scene_id, band, href))
+SELECT scene_id, pixel_row, pixel_col, 7899 AS srid, x, y, red, green, blue, nir, (nir - red) / (nir + red) AS ndvi
+FROM {S.aligned_pixels("picked")} WHERE red > 0 AND green > 0 AND blue > 0 AND nir > 0"""
+
 SCENE_COVERAGE_BY_MONTH = f"""
 SELECT place_id, date_trunc('month', sensed_at)::DATE AS month_start, count(*) AS scenes,
     count(*) FILTER (cloud_cover < 10) AS low_cloud_scenes,

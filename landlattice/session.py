@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -9,6 +11,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+NAMESPACE_ROOT_SETTING = "spark.landlattice.namespaceRoot"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,7 +36,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``, which all executors can reach.
 
-    A single-machine session without the setting gets a temporary folder. A cluster has to name one.
+    A single-machine session without the setting gets a temporary folder, which goes when the process ends.
+    A cluster has to name one.
     """
     context = spark.sparkContext
     with _checkpoint_lock:
@@ -40,12 +45,19 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and f"{urlsplit(configured).path.strip('./')}/" not in (current or ""):
             context.setCheckpointDir(configured)
         elif not current and context.master.startswith("local"):
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="landlattice-"))
+            temporary = tempfile.mkdtemp(prefix="landlattice-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
         elif not current:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         return context.getCheckpointDir()
 
 
+def namespace_root(spark: SparkSession) -> str:
+    """Where new namespaces go. Unlike the shared folder, it is the same for all applications with these settings."""
+    return spark.conf.get(NAMESPACE_ROOT_SETTING, None) or f"{shared_folder(spark).rpartition('/')[0]}/namespaces"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

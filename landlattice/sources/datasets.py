@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import io
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import parallelism
 from landlattice.functions.geometry import LINES, POINT, POLYGONS
 from landlattice.functions.projection import LON_LAT, STATE_GRID
-from landlattice.sources.files import open_file
 
 
 class Dataset(NamedTuple):
@@ -63,28 +58,10 @@ DATASETS = {
     ),
     "raster_files": Dataset("file_path string, theme string, sheet string, content binary"),
     "layer_archives": Dataset("archive_path string, content binary"),
+    "register_archives": Dataset("archive_path string, content binary"),
 }
 
-# Spark does not split a scan into parts smaller than this, nor within a Parquet row group.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     return spark.read.schema(DATASETS[name].schema).parquet(f"{data_dir}/{name}.parquet")
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a small scan among all cores before costly row-by-row work. A large scan is left as it is."""
-    cores, files = parallelism(scan.sparkSession), scan.inputFiles()
-    return scan.repartition(cores, key) if len(files) < cores and sum(map(_most_splits, files)) < 0.7 * cores else scan
-
-
-def _most_splits(uri: str) -> float:
-    with open_file(unquote(uri)) as stream:
-        return min(pq.read_metadata(stream).num_row_groups, 1 + stream.seek(0, io.SEEK_END) / _SMALLEST_SPLIT_BYTES)
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose rows are about to be parsed or decoded."""
-    return spread(read_dataset(spark, data_dir, name), DATASETS[name].key)

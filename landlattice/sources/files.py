@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landlattice.execution import derive, fan_out
 from landlattice.functions.sql import text
 from landlattice.kernels.batches import expand_batches, flat_map_rows
+from landlattice.sources.folders import Folder
 
 _FILE_SCHEMA = "name string, path string, length bigint"
 
@@ -87,17 +88,6 @@ def write_file(path: str, chunks: Iterable[bytes]) -> None:
     filesystem.move(draft, inner)
 
 
-def make_folder(folder: str) -> None:
-    filesystem, inner = locate(folder)
-    filesystem.create_dir(inner)
-
-
-def child_names(folder: str) -> list[str]:
-    """The names directly in a folder; none if it does not exist."""
-    filesystem, inner = locate(folder)
-    return [entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))]
-
-
 def safe_name(name: str) -> str:
     """A relative path for ``name`` that stays within its folder. ``list_files`` gives the name back."""
     segments = name.split("/")
@@ -138,12 +128,16 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 
 def files_at(df: DataFrame, column: str) -> DataFrame:
-    """Make a file table of rows that name their file's full path. A missing file has a null ``length``."""
+    """Make a file table of rows that name their file's full path. A null or missing one has a null ``length``."""
+
+    def length(path: str) -> int | None:
+        filesystem, inner = locate(path)
+        return filesystem.get_file_info(inner).size
 
     def lengths(paths: pa.Array):
-        yield range(len(paths)), [system.get_file_info(inner).size for system, inner in map(locate, paths.to_pylist())]
+        yield range(len(paths)), [length(path) if path else None for path in paths.to_pylist()]
 
-    named = derive(df.where(f"{column} IS NOT NULL"), name=column, path=column, _path=column)
+    named = derive(df, name=column, path=column, _path=f"IF({column} RLIKE '^https?:', NULL, {column})")
     return expand_batches(named, ["_path"], lengths, "length bigint")
 
 
@@ -162,7 +156,7 @@ def share_of(count: int, file: dict) -> range:
 def save_as_files(df: DataFrame, name: str, content: str, folder: str) -> str:
     """Write a table of file names and contents out as a folder, and return that folder."""
     folder = qualified(df.sparkSession, folder)
-    make_folder(folder)
+    Folder(df.sparkSession, folder).make()
 
     def write(batches):
         for batch in batches:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import struct
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from fnmatch import fnmatchcase
@@ -19,15 +20,20 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from landlattice.execution import fan_out
+from landlattice.execution import derive, fan_out, materialize
 from landlattice.functions.sql import quoted
 from landlattice.kernels.batches import expand_batches, flat_map_rows
 from landlattice.sources.files import open_file, qualified, read_range
+from landlattice.sources.layers import Loaded
 
 _ROWS_PER_SPLIT = 100_000
 _BATCH_ROWS = 8192
 
+# What a damaged or incomplete geodatabase raises.
+_DAMAGE = (ValueError, LookupError, struct.error, FileNotFoundError)
+
 # The format's field types. Those of fixed width have their layout and Spark type here.
 _TEXT, _DATE_TIME, _OBJECT_ID, _SHAPE, _BINARY, _GUID, _GLOBAL_ID, _XML = 4, 5, 6, 7, 8, 10, 11, 12
 _NUMBERS = {0: ("<h", "smallint"), 1: ("<i", "int"), 2: ("<f", "float"), 3: ("<d", "double"), 13: ("<q", "bigint")}
@@ -79,7 +85,9 @@ class _Table:
             if version != 3:
                 raise ValueError(f"{self._stem}: table version {version} is not supported")
             self._blocks = self._stored_blocks(index, blocks)
-            (start,) = struct.unpack("<q", read_range(rows, 32, 8))
+            stated_size, start = struct.unpack("<2q", read_range(rows, 24, 16))
+            if stated_size != rows.seek(0, io.SEEK_END):
+                raise ValueError(f"{self._stem}: the table does not have its stated size")
             self.fields = list(self._read_fields(_Cursor(_sized_record(rows, start))))
 
     def _stored_blocks(self, index: BinaryIO, blocks: int) -> dict[int, int]:
@@ -103,8 +111,7 @@ class _Table:
             if kind == _SHAPE:
                 self._read_point_frame(header, has_z=bool(layer_flags >> 31), has_m=bool(layer_flags >> 30 & 1))
             elif kind in (*_NUMBERS, _TEXT, _DATE_TIME):
-                default_bytes = header.varint()
-                header.read(default_bytes if flags & 4 else 0)
+                header.read(header.varint())
             if kind != _OBJECT_ID:
                 yield _Field(name, kind, bool(flags & 1))
 
@@ -159,8 +166,61 @@ def _sized_record(stream: BinaryIO, offset: int) -> bytes:
 
 def feature_classes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The names and numbers of a geodatabase's own tables."""
-    catalog = _Table(qualified(spark, folder), 1)
-    return {name: number for number, name, *_ in catalog.rows(range(catalog.slots)) if not name.startswith("GDB_")}
+    return _catalog(qualified(spark, folder))
+
+
+def _catalog(folder: str) -> dict[str, int]:
+    catalog = _Table(folder, 1)
+    column = 1 + [field.name for field in catalog.fields].index("Name")
+    named = (row for row in catalog.rows(range(catalog.slots)) if row[column])
+    return {row[column]: row[0] for row in named if not row[column].startswith("GDB_")}
+
+
+def ingest_geodatabases(folders: DataFrame, layer: str, schema: str, rows_per_split: int = _ROWS_PER_SPLIT) -> Loaded:
+    """One point layer of many geodatabases, each a row with its ``folder``, whose other columns are repeated.
+
+    A record has its ``object_id``, the attributes of ``schema``, and ``x`` and ``y``. Attributes are found by name in
+    any case and order, and are null where absent or unfit for their type. A geodatabase without a whole layer of that
+    name is a reject with its ``problem``. Headers are read in tasks, and large layers are split by row range.
+    """
+    wanted = StructType.fromDDL(schema)
+
+    def survey(folder: str) -> tuple:
+        try:
+            if (number := _catalog(folder).get(layer)) is None:
+                return None, None, f"no layer {layer}"
+            return number, _Table(folder, number).slots, None
+        except _DAMAGE as error:
+            return None, None, f"unreadable geodatabase: {error}"
+
+    def describe(paths: pa.Array):
+        yield range(len(paths)), paths, *zip(*map(survey, paths.to_pylist()))
+
+    def read(*splits: pa.Array):
+        for at, (folder, number, first) in enumerate(zip(*(column.to_pylist() for column in splits))):
+            table = _Table(folder, number)
+            names = [None if field.kind == _SHAPE else field.name.lower() for field in table.fields]
+            rows = table.rows(range(table.slots)[first : first + rows_per_split])
+            while batch := list(islice(rows, _BATCH_ROWS)):
+                ids, *columns = zip(*batch)
+                found = defaultdict(lambda: [None] * len(ids), zip(names, columns))
+                yield [at] * len(ids), ids, *(list(map(_text, found[n.lower()])) for n in wanted.names), found[None]
+
+    described = "folder string, _table int, _slots int, problem string"
+    layers = materialize(expand_batches(fan_out(folders), ["folder"], describe, described))
+    kept = [quoted(name) for name in folders.columns if name != "folder"]
+    firsts = f"explode(sequence(0, _slots - 1, {rows_per_split})) AS _first"
+    work = fan_out(layers.where("_slots > 0").selectExpr(*kept, "folder", "_table", firsts), "folder", "_first")
+    texts = ", ".join(f"{quoted(name)} string" for name in wanted.names)
+    rows = expand_batches(work, work.columns[-3:], read, f"object_id bigint, {texts}, _at struct<x: double, y: double>")
+    typed = {field.name: f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()})" for field in wanted}
+    records = derive(rows, **typed).select("*", "_at.*").drop("_at")
+    return Loaded(records, layers.where("problem IS NOT NULL").selectExpr(*kept, "problem"))
+
+
+def _text(value) -> str | None:
+    """Ids are often stored as floating-point numbers, so whole ones are written without a fraction."""
+    return None if value is None else str(int(value) if isinstance(value, float) and value.is_integer() else value)
 
 
 def read_feature_classes(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

@@ -1,14 +1,19 @@
-"""Map layers as folders of newline-delimited GeoJSON, which map tools open directly."""
+"""Map layers as folders of newline-delimited GeoJSON, which map tools open directly, and as tiles of features."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import derive_once
+from landlattice.execution import derive, derive_once
 from landlattice.functions.geometry import BOX
+from landlattice.sources.folders import Folder
 
 _FEATURE_SCHEMA = "id string, layer string, draw_order int, bbox array<double>, properties struct<tooltip: string>"
 
+# A folder holds 32 by 32 tiles of one zoom.
+_TILES_PER_BLOCK = 32
+_BLOCK = ("zoom", "block_x", "block_y")
+
 
 def write_layers(features: DataFrame, folder: str) -> DataFrame:
     """Replace a folder with one subfolder of features per layer, and return the rows as read back.
@@ -27,3 +32,19 @@ def write_layers(features: DataFrame, folder: str) -> DataFrame:
         *(f"parsed.bbox[{at}] AS {edge}" for at, edge in enumerate(BOX)),
         "feature",
     )
+
+
+def write_tiles(features: DataFrame, folder: str) -> DataFrame:
+    """Replace a Parquet folder with features by ``zoom``, ``tile_x`` and ``tile_y``, and return them as read back."""
+    blocks = derive(features, **{f"block_{axis}": f"int(tile_{axis} div {_TILES_PER_BLOCK})" for axis in "xy"})
+    ordered = blocks.hint("rebalance", *_BLOCK).sortWithinPartitions(*_BLOCK, "tile_x", "tile_y")
+    ordered.write.parquet(folder, "overwrite", list(_BLOCK))
+    return features.sparkSession.read.schema(blocks.schema).parquet(folder).select(*features.columns)
+
+
+def read_tile(spark: SparkSession, folder: str, zoom: int, tile_x: int, tile_y: int) -> DataFrame:
+    """The ``layer`` and ``feature`` of everything in one tile. Only its block's subfolder is listed and read."""
+    block = f"zoom={zoom}/block_x={tile_x // _TILES_PER_BLOCK}/block_y={tile_y // _TILES_PER_BLOCK}"
+    paths = [f"{folder}/{block}"] if Folder(spark, folder).has(block) else []
+    stored = spark.read.schema("tile_x int, tile_y int, layer string, feature string").parquet(*paths)
+    return stored.where(f"tile_x = {tile_x} AND tile_y = {tile_y}").select("layer", "feature")

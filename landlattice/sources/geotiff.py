@@ -6,21 +6,23 @@ The readers take a file table, or a table of ``name`` and ``content``. Other col
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from landlattice.execution import derive, measure, summarise
+from landlattice.execution import derive, summarise
 from landlattice.functions.projection import LON_LAT
 from landlattice.kernels import tiff
 from landlattice.kernels.batches import expand_batches, offsets_of
 from landlattice.operators.raster import TILE_FRAME, TILE_SIZE
 from landlattice.sources.files import files_at, open_row, qualified, safe_name, share_of, split_files, write_file
+from landlattice.sources.folders import Scratch
 
 _GRID_SCHEMA = "srid int, width int, height int, x0 double, y0 double, dx double, dy double"
 _TILE_SCHEMA = (
@@ -62,48 +64,76 @@ def read_headers(files: DataFrame) -> DataFrame:
     return _expand_files(files, expand, f"{_GRID_SCHEMA}, problem string")
 
 
-def decode_tiles(files: DataFrame, tile_size: int = TILE_SIZE, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
+def decode_tiles(
+    files: DataFrame, tile_size: int = TILE_SIZE, split_bytes: int = _SPLIT_BYTES, srids: Collection[int] = ()
+) -> DataFrame:
     """Lazily cut files into tiles whose ``cells`` are null for no-data. Damage gives a row with a ``problem``.
 
-    A large stored file is shared among tasks by rows of tiles.
+    So does, from its header alone, a file that is in none of the ``srids``, if any are named. A large stored file
+    is shared among tasks by rows of tiles.
     """
     if tile_size < 1:
         raise ValueError(f"tile size must be positive, not {tile_size}")
     work = split_files(files, split_bytes) if "path" in files.columns else files
-    return _expand_files(work, partial(_tile_batches, tile_size), _TILE_SCHEMA)
+    return _expand_files(work, partial(_tile_batches, tile_size, srids), _TILE_SCHEMA)
 
 
-def ingest_rasters(files: DataFrame, tile_size: int = TILE_SIZE, split_bytes: int = _SPLIT_BYTES) -> Rasters:
-    """Decode files once. A file that is damaged anywhere gives no tiles at all."""
-    stored = measure(
-        decode_tiles(files, tile_size, split_bytes), partly_read="max(problem IS NOT NULL AND tile_row IS NOT NULL)"
-    )
+def ingest_rasters(
+    files: DataFrame, tile_size: int = TILE_SIZE, split_bytes: int = _SPLIT_BYTES, srids: Collection[int] = ()
+) -> Rasters:
+    """Decode files once, with each tile's ``low`` and ``high`` value. A file that is damaged anywhere gives no tiles.
+
+    The tiles are staged as Parquet, so whatever needs only their frames or ranges reads no cells.
+    """
+    decoded = derive(decode_tiles(files, tile_size, split_bytes, srids), low="array_min(cells)", high="array_max(cells)")
+    seen, is_partly_read = Observation(), "max(problem IS NOT NULL AND tile_row IS NOT NULL) AS is_partly_read"
+    stored = Scratch(files.sparkSession, "tiles").store(decoded.observe(seen, F.expr(is_partly_read)))
     kept = [name for name in files.columns if name not in _SOURCE_COLUMNS]
-    unreadable = stored.df.where("problem IS NOT NULL").select(*kept, "problem")
-    tiles = stored.df.where("problem IS NULL").drop("problem")
-    if stored.figures["partly_read"]:
+    unreadable = stored.where("problem IS NOT NULL").select(*kept, "problem")
+    tiles = stored.where("problem IS NULL").drop("problem")
+    if seen.get["is_partly_read"]:
         unreadable = summarise(unreadable, kept, problem="min(problem)")
         tiles = tiles.join(unreadable.select("name").hint("merge"), "name", "left_anti")
     return Rasters(tiles, unreadable)
 
 
-def ingest_bands(assets: DataFrame) -> Rasters:
-    """Decode the band files of ``scene_id, band, href, sensed_at`` rows into rows of the ``band_tiles`` table."""
-    files = files_at(assets.select("scene_id", "band", "href", "sensed_at").distinct(), "href")
-    tiles, unreadable = ingest_rasters(files.where("length IS NOT NULL"))
-    missing = derive(files.where("length IS NULL"), problem="'the file does not exist'").select(*unreadable.columns)
+def ingest_bands(assets: DataFrame, manifest: DataFrame | None = None) -> Rasters:
+    """Decode the band files of ``scene_id, band, href, sensed_at`` rows into ``band_tiles`` rows with their ``srid``.
+
+    An href is the path of its band's one file, unless a ``manifest`` from ``export_rasters`` lists the files that
+    stand for it. Bands stay in the system of their file, so combine them only by ``srid`` too.
+    """
+    wanted = assets.select("scene_id", "band", "href", "sensed_at").where("href IS NOT NULL").distinct()
+    if manifest is None:
+        places = derive(wanted, path="href", first_row="0", first_col="0")
+    else:
+        listed = manifest.select("scene_id", "band", "href", "path", "first_row", "first_col")
+        places = wanted.join(listed.hint("merge"), ["scene_id", "band", "href"], "left")
+    tiles, unreadable = ingest_rasters(files_at(places, "path"))
+    placed = derive(tiles, tile_row="first_row + tile_row", tile_col="first_col + tile_col")
     described = ("scene_id", "band", "tile_row", "tile_col", "href", "sensed_at", *TILE_FRAME, "dx", "dy")
     pixels = "transform(cells, value -> int(coalesce(value, 0))) AS pixels"
-    return Rasters(tiles.selectExpr(*described, pixels), unreadable.union(missing))
+    # A file may span gaps in which another file of the band has its tiles, so tiles without any data are left out.
+    filled = placed.where("high IS NOT NULL").selectExpr(*described, pixels, "srid")
+    return Rasters(filled, unreadable.drop("first_row", "first_col"))
 
 
-def _tiles(file: dict, size: int) -> Iterator[tuple]:
+def _problem_row(problem: str, may_repeat: bool) -> tuple:
+    return 0 if may_repeat else None, *[None] * 10, problem, np.empty(0)
+
+
+def _tiles(file: dict, size: int, srids: Collection[int]) -> Iterator[tuple]:
     """The tiles of one split. After damage comes a row with the problem, and with a ``tile_row`` if tiles got out."""
     got_out = file.get("splits", 1) > 1
+    if file.get("length", 0) is None:
+        yield _problem_row("the file does not exist", got_out)
+        return
     with open_row(file) as stream:
         try:
             image = tiff.Image(stream)
             srid, width, height, x0, y0, dx, dy = image.grid
+            if srids and srid not in srids:
+                raise ValueError(f"not in EPSG:{' or '.join(map(str, srids))}")
             rows, step = share_of(-(-height // size), file), max(_CELLS_AT_ONCE // (size * width), 1)
             for first in rows[::step]:
                 cells = image.read_rows(first * size, min(min(first + step, rows.stop) * size, height))
@@ -113,11 +143,11 @@ def _tiles(file: dict, size: int) -> Iterator[tuple]:
                     corner = x0 + col * size * dx, y0 + (first + row) * size * dy
                     yield first + row, col, srid, *tile.shape[::-1], *corner, dx, dy, width, height, None, tile.ravel()
         except tiff.DAMAGE as error:
-            yield 0 if got_out else None, *[None] * 10, str(error), np.empty(0)
+            yield _problem_row(str(error), got_out)
 
 
-def _tile_batches(size: int, files: pa.Array):
-    tiles = ((at, *tile) for at, file in enumerate(files) for tile in _tiles(file.as_py(), size))
+def _tile_batches(size: int, srids: Collection[int], files: pa.Array):
+    tiles = ((at, *tile) for at, file in enumerate(files) for tile in _tiles(file.as_py(), size, srids))
     while batch := list(islice(tiles, min(max(_CELLS_AT_ONCE // size**2, 1), 1024))):
         *columns, cells = zip(*batch)
         values = pa.array(np.concatenate(cells), from_pandas=True)
@@ -127,16 +157,26 @@ def _tile_batches(size: int, files: pa.Array):
 def export_rasters(tiles: DataFrame, folder: str, srid: int) -> DataFrame:
     """Write band tiles as unsigned 16-bit files with no-data 0, when the returned manifest is computed.
 
-    Neighbouring tiles on one grid share a file of bounded size. A file's name follows from its
-    place, and it appears whole or not at all, so retries and second runs leave the same files.
+    Neighbouring tiles of one size on one grid share a file of bounded size, from which ``ingest_bands`` gets the
+    same tiles back. A file's name follows from its place, and it appears whole or not at all, so retries and second
+    runs leave the same files.
     """
+    row, col = (
+        f"tile_{axis} - IF({side} = {TILE_SIZE}, tile_{axis} % {_FILE_TILES}, 0)"
+        for axis, side in (("row", "height"), ("col", "width"))
+    )
     keyed = derive(
         tiles,
-        _block=f"""struct(tile_row DIV {_FILE_TILES} AS row, tile_col DIV {_FILE_TILES} AS col, dx, dy,
-            x0 - {TILE_SIZE} * tile_col * dx AS grid_x, y0 - {TILE_SIZE} * tile_row * dy AS grid_y, scene_id, band)""",
+        _block=f"""struct({row} AS row, {col} AS col, width, height, dx, dy, scene_id, band, href,
+            x0 - {TILE_SIZE} * tile_col * dx AS grid_x, y0 - {TILE_SIZE} * tile_row * dy AS grid_y)""",
+    )
+    blocks = summarise(
+        keyed,
+        ["scene_id", "band", "href", "_block"],
+        first_row="min(tile_row)",
+        first_col="min(tile_col)",
+        _tiles="collect_set(struct(tile_row, tile_col, width, height, x0, y0, pixels))",
     )
-    members = "collect_set(struct(tile_row, tile_col, width, height, x0, y0, pixels))"
-    blocks = summarise(keyed, ["scene_id", "band", "_block"], _tiles=members)
     manifest = "name string, path string, length bigint, min_x double, min_y double, max_x double, max_y double"
     return expand_batches(
         blocks, ["_block", "_tiles"], partial(_write_blocks, qualified(tiles.sparkSession, folder), srid), manifest

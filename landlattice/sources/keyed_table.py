@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from landlattice.execution import materialize
 from landlattice.operators.features import first_per_group, stack
-from landlattice.sources.files import child_names
+from landlattice.sources.folders import Folder
 from landlattice.sources.tables import Namespace
 
 
@@ -19,7 +19,7 @@ class KeyedTable:
 
     Of the rows with one key, the first in the SQL order ``precedence`` counts, and else the one
     written last. After ``changes_per_snapshot`` changes, the next write is a new snapshot, which
-    keeps reads quick.
+    keeps reads quick. Files are sorted by key, so a filter on the first key skips most of them.
 
     A folder counts once Spark has marked it complete, so a stop in mid-write leaves the table as it
     was. Writing a version that exists does nothing, so a repeated batch is applied once.
@@ -34,7 +34,7 @@ class KeyedTable:
         precedence: Sequence[str] = (),
         changes_per_snapshot: int = 16,
     ):
-        self._spark, self._folder = tables.spark, tables.folder(name)
+        self._spark, self._folder = tables.spark, Folder(tables.spark, tables.folder(name))
         self._keys, self._schema, self._precedence = keys, schema, precedence
         self._changes_per_snapshot = changes_per_snapshot
 
@@ -43,9 +43,9 @@ class KeyedTable:
         """The last complete version; -1 if nothing is stored."""
         return max(self._folders(), default=-1)
 
-    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before some version. ``matching`` limits them to its keys."""
-        layers = self._layers(before) or [self._scan()]
+    def read(self, before: float = math.inf, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or those before some version, for the keys in ``matching`` that meet a condition."""
+        layers = [layer.where(where) for layer in self._layers(before) or [self._scan()]]
         return self._merged(layers) if matching is None else self._deciding(layers, matching)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -57,9 +57,14 @@ class KeyedTable:
             return
         is_snapshot = not 0 < len(folders) <= self._changes_per_snapshot
         if is_snapshot and folders:
-            rows = self._merged([*self._layers(), materialize(rows)])
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder}/{version:010d}-{'snapshot' if is_snapshot else 'change'}")
+            rows = self._merged([*self._layers(), materialize(rows)]).repartitionByRange(*self._keys)
+        target = (self._folder / f"{version:010d}-{'snapshot' if is_snapshot else 'change'}").make()
+        writer = rows.sortWithinPartitions(*self._keys).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target.path)
+        # A repeated batch reads the state before it, and version 0 is what later ones are compared with.
+        for name in self._folder.names() if is_snapshot and folders else ():
+            if 0 < int(name.partition("-")[0]) < min(folders):
+                (self._folder / name).remove_if_own()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """A ``foreachBatch`` sink. A batch that is already stored is still computed, so that its state is saved."""
@@ -69,11 +74,11 @@ class KeyedTable:
 
     def _folders(self, before: float = math.inf) -> dict[int, str]:
         """The complete folders from the last snapshot on, by version, oldest first."""
-        named = (re.fullmatch(r"(\d+)-(snapshot|change)", name) for name in child_names(self._folder))
+        named = (re.fullmatch(r"(\d+)-(snapshot|change)", name) for name in self._folder.names())
         folders = {}
         for version, name in sorted(((int(match[1]), match[0]) for match in named if match), reverse=True):
-            if version < before and "_SUCCESS" in child_names(f"{self._folder}/{name}"):
-                folders[version] = f"{self._folder}/{name}"
+            if version < before and self._folder.has(f"{name}/_SUCCESS"):
+                folders[version] = f"{self._folder.path}/{name}"
                 if name.endswith("snapshot"):
                     break
         return dict(reversed(folders.items()))

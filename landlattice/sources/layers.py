@@ -1,4 +1,4 @@
-"""Layers in any other file format, through a reader that the caller supplies."""
+"""Layers with a GeoJSON feature per line, and layers in any other format, through a reader that the caller supplies."""
 
 from __future__ import annotations
 
@@ -10,12 +10,16 @@ from functools import partial
 from itertools import islice
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landlattice.execution import derive, lookup_side, measure, summarise
+from landlattice.execution import derive, derive_once, fan_out, lookup_side, measure, summarise
+from landlattice.functions.json import from_json_object
+from landlattice.functions.sql import quoted
 from landlattice.kernels.batches import expand_batches
 from landlattice.sources.files import open_file, read_range, share_of, split_files
 
@@ -34,7 +38,7 @@ Reader = Callable[[BinaryIO], Iterable[dict | BadRecord | None]]
 
 
 class Loaded(NamedTuple):
-    """Both tables have the kept columns of the file table and ``line_no``, the record's position from 1."""
+    """What could be read and what could not. Both have the kept columns of the files; lines count from 1."""
 
     records: DataFrame
     rejects: DataFrame
@@ -62,6 +66,51 @@ def ingest_layers(
     return Loaded(records, rejects)
 
 
+def read_lines(files: DataFrame, keep: tuple[str, ...], split_bytes: int) -> DataFrame:
+    """Lazily, each ``line`` of a file table with its ``line_no``. Only files of several splits are counted first."""
+
+    def own_bytes(file: dict) -> bytes:
+        with open_file(file["path"]) as stream:
+            return _own_lines(stream, share_of(file["length"], file)).getvalue()
+
+    def count(batch: pa.Array):
+        splits = batch.to_pylist()
+        yield range(len(batch)), [own_bytes(s).count(b"\n") if s["split"] + 1 < s["splits"] else 0 for s in splits]
+
+    def split(batch: pa.Array, lines_before: pa.Array):
+        for at, (file, before) in enumerate(zip(batch.to_pylist(), lines_before.to_pylist())):
+            lines = pc.split_pattern(pa.array([own_bytes(file)]), b"\n").flatten()
+            lines = lines if lines[-1].as_py() else lines[:-1]
+            yield np.full(len(lines), at), before + 1 + np.arange(len(lines), dtype=np.int32), lines
+
+    work = derive(split_files(files, split_bytes), _file="struct(path, length, split, splits)")
+    counted = expand_batches(work.selectExpr(*keep, "_file", "_file AS _counted"), ["_counted"], count, "_lines int")
+    placed = derive(counted, _lines="int(sum(_lines) OVER (PARTITION BY _file.path ORDER BY _file.split) - _lines)")
+    lines = expand_batches(fan_out(placed, "_file"), ["_file", "_lines"], split, "line_no int, line binary")
+    return derive(lines, line="make_valid_utf8(string(line))")
+
+
+def ingest_geojson_points(files: DataFrame, properties: str, keep: tuple[str, ...], split_bytes: int) -> Loaded:
+    """Parse one GeoJSON Feature per line in the JVM, lazily: the ``properties`` of a schema, then ``x`` and ``y``.
+
+    The files spell the properties in upper case. A value that does not fit its column is null.
+    """
+    fields = StructType.fromDDL(properties)
+    members = ", ".join(f"{quoted(field.name.upper())}: {field.dataType.simpleString()}" for field in fields)
+    feature = f"struct<properties: struct<{members}>, geometry: struct<coordinates: array<double>>>"
+    lines = read_lines(files, keep, split_bytes).where(r"line RLIKE r'\S'")
+    position = "_json.value.geometry.coordinates"
+    records = derive_once(lines, _json=from_json_object("line", feature)).where("_json.is_object").selectExpr(
+        *keep,
+        "line_no",
+        *(f"_json.value.properties.{quoted(name.upper())} AS {quoted(name)}" for name in fields.names),
+        *(f"IF(array_size({position}) > 1, {position}[{at}], NULL) AS {axis}" for at, axis in enumerate("xy")),
+    )
+    rejects = derive_once(lines, _json=from_json_object("line", "struct<type: string>")).where("_json.is_object IS NULL")
+    reported = (r"trim(TRAILING '\r' FROM line) AS text", "'not a JSON object' AS problem")
+    return Loaded(records, rejects.selectExpr(*keep, "line_no", *reported))
+
+
 def _number_across_splits(rows: DataFrame) -> DataFrame:
     split = ["_shared", "_split"]
     counts = summarise(rows.where("_shared IS NOT NULL"), split, _lines="count(1)")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, fan_out, measure, summarise
+from landlattice.execution import derive, fan_out, materialize, summarise
 from landlattice.functions.geometry import GEOMETRY_TYPE
 from landlattice.functions.sql import quoted, text
 from landlattice.kernels import wkb
@@ -85,10 +85,7 @@ class Shapefiles:
         layers = grouped.dropna("all", subset=_PARTS)
         layers = derive(layers, layer="substring_index(name, '/', -1)", _paths=f"struct({', '.join(_PARTS)})")
         described = "records int, encoding string, fields array<struct<name:string,type:string>>, problem string"
-        stored = measure(
-            expand_batches(layers, ["_paths"], _describe, described), headers="collect_set(struct(layer, fields))"
-        )
-        self._layers, self._headers = stored.df, sorted(header for header in stored.figures["headers"] if header.fields)
+        self._layers = materialize(expand_batches(layers, ["_paths"], _describe, described))
 
     @property
     def incomplete(self) -> DataFrame:
@@ -97,8 +94,8 @@ class Shapefiles:
 
     def attribute_types(self, layer: str) -> dict[str, str]:
         """The attributes that a layer's headers declare. Where files disagree, the type is one that fits all."""
-        types = {}
-        for name, kind in (field for header in self._headers if header.layer == layer for field in header.fields):
+        types, headers = {}, self._layers.where(f"layer = {text(layer)}").selectExpr("collect_set(fields)").first()[0]
+        for name, kind in (field for header in sorted(headers) for field in header):
             both = {kind, types.get(name, kind)}
             types[name] = kind if len(both) == 1 else "double" if both == {"bigint", "double"} else "string"
         return types

@@ -6,42 +6,47 @@ from pyspark.sql import DataFrame
 
 from landlattice.execution import derive, derive_once
 from landlattice.functions.geometry import BOX
+from landlattice.functions.json import from_json_object
 from landlattice.functions.sql import is_finite
 from landlattice.operators.features import first_per_group
 
-# The id is read as a variant, because a string field would also accept numbers and objects.
+# The id is read as a variant, because a string field would also accept numbers and objects. The assets are too,
+# so that an odd one does not take the others with it.
 ITEM_SCHEMA = """struct<id: variant, collection: string, bbox: array<double>,
-    properties: struct<datetime: string, `eo:cloud_cover`: double>, assets: map<string, struct<href: string>>>"""
+    properties: struct<datetime: string, `eo:cloud_cover`: double>, assets: map<string, variant>>"""
 SCENE_COLUMNS = ("scene_id", "harvest_id", "collection", "sensed_at", "cloud_cover", *BOX, "assets")
 
-_RFC_3339 = r"^\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[-+]\d\d:\d\d)\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_RFC_3339 = rf"^\d{{4}}-\d\d-\d\d[Tt ]{_CLOCK}:(?:[0-5]\d|60)(?:\.\d+)?(?:[Zz]|[-+]{_CLOCK})\z"
+
+
+def _utc(written: str) -> str:
+    """An RFC 3339 time in UTC, or null. Spark's own parser knows no leap seconds and no offsets beyond 18 hours."""
+    minute = f"try_cast(concat(left({written}, 10), ' ', substr({written}, 12, 5)) AS TIMESTAMP_NTZ)"
+    micros = rf"bigint(concat(substr({written}, 18, 2), rpad(regexp_extract({written}, r'\.(\d+)'), 6, '0')))"
+    ahead = f"int(substr({written}, -6, 3)) * 60 + int(concat(substr({written}, -6, 1), right({written}, 2)))"
+    shift = f"{micros} - IF(right({written}, 1) IN ('Z', 'z'), 0, {ahead}) * 60000000L"
+    return f"IF({written} RLIKE r'{_RFC_3339}', timestampadd(MICROSECOND, {shift}, {minute}), NULL)"
 
 
 def parse_scene_items(harvests: DataFrame, column: str = "item_json") -> DataFrame:
     """Add the scene columns, with ``sensed_at`` in UTC, and a ``problem`` that is null for a usable item."""
-    # The parser stops after one value and keeps what it read before an error. Seeing a field that
-    # follows the item proves that the text was one complete value.
-    wrapped = f"""concat('{{"item":', {column}, ',"is_complete":true}}')"""
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = derive_once(harvests, _json=f"from_json({wrapped}, 'item {ITEM_SCHEMA}, is_complete boolean', {options})")
-
-    written = "_json.item.properties.datetime"
-    instant = f"IF({written} RLIKE r'{_RFC_3339}', try_cast(translate({written}, 'tz', 'TZ') AS TIMESTAMP_LTZ), NULL)"
     typed = derive_once(
-        parsed,
-        scene_id="IF(schema_of_variant(_json.item.id) = 'STRING', string(_json.item.id), NULL)",
-        collection="_json.item.collection",
-        sensed_at=f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')",
-        cloud_cover="_json.item.properties.`eo:cloud_cover`",
-        **{edge: f"get(_json.item.bbox, {at})" for at, edge in enumerate(BOX)},
+        derive_once(harvests, _json=from_json_object(column, ITEM_SCHEMA)),
+        scene_id="IF(schema_of_variant(_json.value.id) = 'STRING', string(_json.value.id), NULL)",
+        collection="_json.value.collection",
+        sensed_at=_utc("_json.value.properties.datetime"),
+        cloud_cover="_json.value.properties.`eo:cloud_cover`",
+        **{edge: f"get(_json.value.bbox, {at})" for at, edge in enumerate(BOX)},
     )
-    has_box = " AND ".join(["array_size(_json.item.bbox) = 4", "west <= east", "south <= north", *map(is_finite, BOX)])
+    has_box = " AND ".join(["array_size(_json.value.bbox) = 4", "west <= east", "south <= north", *map(is_finite, BOX)])
     problem = f"""CASE WHEN {column} IS NULL THEN 'no text'
-        WHEN _json.is_complete IS NULL OR _json.item IS NULL THEN 'not a JSON object'
+        WHEN _json.is_object IS NULL THEN 'not a JSON object'
         WHEN scene_id IS NULL THEN 'no string id'
         WHEN ({has_box}) IS NOT TRUE THEN 'no usable bbox'
         WHEN sensed_at IS NULL THEN 'no RFC 3339 datetime' END"""
-    return derive(typed, assets="_json.item.assets", problem=problem).drop("_json")
+    asset = "(band, asset) -> named_struct('href', try_variant_get(asset, '$.href', 'string'))"
+    return derive(typed, assets=f"transform_values(_json.value.assets, {asset})", problem=problem).drop("_json")
 
 
 def current_scenes(items: DataFrame) -> DataFrame:

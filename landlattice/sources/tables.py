@@ -2,64 +2,102 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import concurrently, materialize
+from landlattice.execution import concurrently
 from landlattice.functions.sql import quoted, text
-from landlattice.session import shared_folder
+from landlattice.session import namespace_root
+from landlattice.sources.folders import Folder, Scratch
 
 DEFAULT_NAMESPACE = "landlattice"
 
+# Written into a table's folder after its data: the columns and format, as CREATE TABLE takes them.
+_DEFINITION = "_definition.sql"
+
+_catalog_lock = threading.RLock()
+
 
 class Namespace:
     """A catalog database, ``schema`` or ``catalog.schema``, that holds Parquet tables.
 
-    An existing database keeps its location. A missing one is created in the application's shared
-    folder, so create it beforehand if its tables are to be kept for good.
+    An existing database keeps its location. A missing one is placed by its name under ``namespace_root``, so a later
+    process with the same settings finds its tables, checkpoints and state again, with or without a metastore.
     """
 
-    def __init__(self, spark: SparkSession, name: str = DEFAULT_NAMESPACE):
+    def __init__(self, spark: SparkSession, name: str = DEFAULT_NAMESPACE, root: str | None = None):
         self.spark, self.name = spark, name
         self._identifier = ".".join(map(quoted, name.split(".")))
         if not spark.catalog.databaseExists(self._identifier):
-            location = text(f"{shared_folder(spark)}/{name}.db")
+            location = text(f"{root or namespace_root(spark)}/{name.lower()}.db")
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._identifier} LOCATION {location}")
         self._location = spark.catalog.getDatabase(self._identifier).locationUri.rstrip("/")
 
     @classmethod
     def named_or_new(cls, spark: SparkSession, name: str | None) -> Namespace:
-        """The given namespace, or an empty one for a job that is neither to build on other runs nor to disturb them."""
-        return cls(spark, name or f"{DEFAULT_NAMESPACE}_{uuid.uuid4().hex[:12]}")
+        """The given namespace, or an empty one that lasts as long as this process and disturbs no other run."""
+        if name:
+            return cls(spark, name)
+        return cls(spark, f"{DEFAULT_NAMESPACE}_{uuid.uuid4().hex[:12]}", Scratch(spark, "namespace").path)
 
     def identifier(self, table: str) -> str:
         return f"{self._identifier}.{quoted(table)}"
 
     def folder(self, name: str) -> str:
-        """Where the table or file output of this name is stored."""
+        """Where the file output of this name is stored."""
         return f"{self._location}/{name}"
 
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists. One that an earlier process stored enters this one's catalog now."""
+        with _catalog_lock:
+            if self.spark.catalog.tableExists(self.identifier(table)):
+                return True
+            copies = self._copies(table)
+            newest = next((name for name in reversed(copies.names()) if copies.has(f"{name}/{_DEFINITION}")), None)
+            if newest:
+                self._point_at(table, copies / newest)
+            return newest is not None
+
     def scan_table(self, table: str) -> DataFrame:
-        return self.spark.table(self.identifier(table))
+        with _catalog_lock:
+            self.has_table(table)
+            return self.spark.table(self.identifier(table))
 
     def require_absent(self, table: str) -> None:
-        if self.spark.catalog.tableExists(self.identifier(table)):
+        if self.has_table(table):
             raise FileExistsError(f"table {self.name}.{table} already exists")
 
     def create_table(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet folder and create a table from it, failing if that exists. Return it as read back."""
-        return self._save(table, df, partition_by, "errorifexists")
+        self.require_absent(table)
+        return self.overwrite_table(table, df, partition_by)
 
     def overwrite_table(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table's rows and schema, and return it as read back.
+        """Replace a table's rows and schema, and return it as read back. ``df`` may read the old table.
 
-        The table enters the catalog only once all its files are committed. Its explicit path lets
-        a later run write over whatever a stopped one left behind.
+        The rows go to a new folder, and only then is the table pointed at it, so a failure leaves the old rows
+        readable. The superseded folder is removed if this process wrote it.
         """
-        return self._save(table, df, partition_by, "overwrite")
+        copies = self._copies(table)
+        earlier = copies.names()
+        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 0
+        copy = (copies / f"{number:06d}-{uuid.uuid4().hex[:8]}").make()
+        try:
+            df.write.parquet(copy.path, "append", list(partition_by) or None)
+        except Exception:
+            copy.remove_if_own()
+            raise
+        layout = f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+        copy.write_note(_DEFINITION, f"({df.schema.toNullable().toDDL()}) USING parquet{layout}")
+        self._point_at(table, copy)
+        for name in earlier:
+            if copies.has(f"{name}/{_DEFINITION}"):
+                (copies / name).remove_if_own()
+        return self.scan_table(table)
 
     def overwrite_tables(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -68,14 +106,18 @@ class Namespace:
 
     def materialize_query(self, table: str, sql: str, args: dict | None = None) -> DataFrame:
         """CREATE OR REPLACE TABLE ... AS SELECT. The query may read the table that it replaces."""
-        result = self.spark.sql(sql, args)
-        replaces = self.spark.catalog.tableExists(self.identifier(table))
-        return self.overwrite_table(table, materialize(result) if replaces else result)
-
-    def _save(self, table: str, df: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrame:
-        writer = df.write.format("parquet").mode(mode).option("path", self.folder(table))
-        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(self.identifier(table))
-        return self.scan_table(table)
+        return self.overwrite_table(table, self.spark.sql(sql, args))
+
+    def _copies(self, table: str) -> Folder:
+        return Folder(self.spark, self.folder(f"{table.lower()}.table"))
+
+    def _point_at(self, table: str, copy: Folder) -> None:
+        definition = copy.read_note(_DEFINITION)
+        with _catalog_lock:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+            self.spark.sql(f"CREATE TABLE {self.identifier(table)} {definition} LOCATION {text(copy.path)}")
+            if not definition.endswith("USING parquet"):
+                self.spark.catalog.recoverPartitions(self.identifier(table))
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The spatial functions under their customary SQL names, for notebooks and hand-written queries.
 
     register_functions(spark)
-    spark.sql("SELECT st_astext(st_transform(st_setsrid(st_geomfromwkt(geometry), 7899), 4326)) FROM roads")
+    spark.sql('''
+        SELECT ufi, inline(h3_tessellateaswkb(
+            st_astext(st_transform(st_setsrid(st_geomfromwkt(geometry), 7899), 4326)), 9))
+        FROM roads''')
 
-These work row by row. For joins and for very large polygons, the operators scale better. Spark does
-not allow a function that is defined in SQL inside a generator, so work out the text for
-``inline(h3_tessellateaswkb(text, 9))`` in a subquery or view.
+These work row by row. For joins and for very large polygons, the operators scale better. Spark does not allow a
+function that is defined in SQL inside a generator, so all those in the statement above work on Arrow batches.
 """
 
 from __future__ import annotations
@@ -19,15 +21,15 @@ from pyspark.sql import functions as F
 from landlattice.functions import cells
 from landlattice.functions import geometry as G
 from landlattice.functions.planar import contains_point
-from landlattice.functions.projection import LON_LAT, convert_geometry
+from landlattice.functions.projection import LON_LAT, convert_array
 from landlattice.functions.sql import one_of
-from landlattice.functions.wkt import point_ordinates, to_geojson, to_wkt
+from landlattice.functions.wkt import point_ordinates, to_geojson
 from landlattice.kernels import wkt
-from landlattice.kernels.batches import offsets_of
+from landlattice.kernels.batches import FlatParts, offsets_of
 from landlattice.kernels.icosahedron import check_resolution
 from landlattice.operators.geometry import wkb_reader, wkb_writer, wkt_reader
 from landlattice.operators.hexgrid import cells_of_positions, outlines_of_cells
-from landlattice.operators.tessellation import line_chips, polygon_blocks, polygon_chips
+from landlattice.operators.tessellation import line_chips, polar_latitude, polygon_blocks, polygon_chips
 
 _GEOM = f"geom {G.GEOMETRY_TYPE}"
 _CHIP = pa.struct([("cellid", pa.int64()), ("core", pa.bool_()), ("chip", pa.binary())])
@@ -40,13 +42,12 @@ _CONTAINS = f"IF({one_of('geom.kind', G.POLYGONS)} AND point.kind = 'POINT', {_I
 _FORMULAS = {
     "st_point(x double, y double)": G.point("x", "y", None),
     "st_makeenvelope(west double, south double, east double, north double)": G.rectangle(*G.BOX, None),
-    f"st_transform({_GEOM}, target int)": convert_geometry("geom", "target"),
-    f"st_astext({_GEOM})": to_wkt("geom"),
     f"st_asgeojson({_GEOM})": to_geojson("geom"),
     f"st_x({_GEOM})": f"{G.first_vertex('geom')}.x",
     f"st_y({_GEOM})": f"{G.first_vertex('geom')}.y",
     f"st_npoints({_GEOM})": G.vertex_count("geom"),
     f"st_length({_GEOM})": G.length("geom"),
+    f"st_lengthsphere({_GEOM})": G.spherical_length("geom"),
     f"st_area({_GEOM})": G.area("geom"),
     f"st_contains({_GEOM}, point {G.GEOMETRY_TYPE})": _CONTAINS,
     "h3_pointash3(point string, resolution int)": "h3_longlatash3({}, {}, resolution)".format(
@@ -65,6 +66,8 @@ def register_functions(spark: SparkSession) -> None:
         "st_geomfromtext": wkt_reader(),
         "st_geomfromwkb": wkb_reader(),
         "st_asbinary": wkb_writer(),
+        "st_astext": F.arrow_udf(wkt.write, "string"),
+        "st_transform": F.arrow_udf(_transformed, G.GEOMETRY_TYPE),
         "st_setsrid": F.arrow_udf(_with_srid, G.GEOMETRY_TYPE),
         "st_srid": F.arrow_udf(_srid_of, "int"),
         "h3_longlatash3": F.arrow_udf(_cells_at, "bigint"),
@@ -83,6 +86,16 @@ def _with_srid(geom: pa.Array, srid: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["kind", "srid", "parts"], mask=geom.is_null())
 
 
+def _transformed(geom: pa.Array, target: pa.Array) -> pa.Array:
+    (kind, source, parts), target = geom.flatten(), target.cast(pa.int32())
+    flat, is_null = FlatParts.from_arrow(parts), pc.or_(geom.is_null(), target.is_null())
+    systems = np.column_stack([srids.fill_null(0).to_numpy() for srids in (source, target)])
+    for pair in np.unique(systems[~is_null.to_numpy(zero_copy_only=False)], axis=0):
+        moves = np.repeat((systems == pair).all(axis=1), np.diff(flat.vertex_offsets()))
+        flat.xy[moves] = convert_array(flat.xy[moves], *pair.tolist())
+    return pa.StructArray.from_arrays([kind, target, flat.to_arrow()], ["kind", "srid", "parts"], mask=is_null)
+
+
 def _srid_of(geom: pa.Array) -> pa.Array:
     return pc.struct_field(geom, "srid")
 
@@ -102,8 +115,10 @@ def _cells_at(lon: pa.Array, lat: pa.Array, resolution: pa.Array) -> pa.Array:
 def _chips_of(texts: pa.Array, resolutions: pa.Array) -> pa.Array:
     resolution = _the_resolution(resolutions)
     kinds, _, parts = wkt.read(texts, G.LINES + G.POLYGONS, LON_LAT)[0].flatten()
+    flat = FlatParts.from_arrow(parts)
+    polar = flat.row_of(np.flatnonzero(np.abs(flat.xy[:, 1]) > polar_latitude(resolution)))
     lines, polygons = (
-        pc.indices_nonzero(pc.is_in(kinds, pa.array(group))).to_numpy() for group in (G.LINES, G.POLYGONS)
+        np.setdiff1d(pc.indices_nonzero(pc.is_in(kinds, pa.array(group))), polar) for group in (G.LINES, G.POLYGONS)
     )
     chips = [
         chip for rows, *columns in line_chips(resolution, parts.take(lines)) for chip in zip(lines[rows], *columns)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from landlattice.execution import SHUFFLE_PARTITIONS_SETTING, parallelism
+from landlattice.functions.sql import text
 from landlattice.sources.datasets import DATASETS, read_dataset
-from landlattice.sources.files import child_names, make_folder
+from landlattice.sources.folders import Folder
 from landlattice.sources.tables import Namespace
 
 REPLAY_BATCHES = 3
@@ -31,7 +32,7 @@ def replay(
     """A stored table as a stream of several batches, with each file holding one range of ``arrival_order``."""
     rows, folder = read_dataset(tables.spark, data_dir, dataset), tables.folder(f"{dataset}_feed")
     files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    if "_SUCCESS" not in child_names(folder):
+    if not Folder(tables.spark, folder).has("_SUCCESS"):
         rows.repartitionByRange(batches * files_per_batch, *arrival_order).write.mode("overwrite").parquet(folder)
     return read_feed(tables.spark, folder, dataset, files_per_batch)
 
@@ -43,7 +44,7 @@ def checkpointed(stream: DataFrame, tables: Namespace, name: str) -> DataStreamW
 def append_to_table(stream: DataFrame, tables: Namespace, table: str) -> DataStreamWriter:
     """A writer that appends each row to a table exactly once, and creates that table now if need be."""
     if not tables.spark.catalog.tableExists(tables.identifier(table)):
-        make_folder(tables.folder(table))
+        Folder(tables.spark, tables.folder(table)).make()
         tables.spark.catalog.createTable(tables.identifier(table), tables.folder(table), "parquet", stream.schema)
     return checkpointed(stream, tables, table).format("parquet").option("path", tables.folder(table))
 
@@ -54,9 +55,22 @@ def read_appended(tables: Namespace, table: str) -> DataFrame:
     return tables.scan_table(table)
 
 
-def set_aside(rows: DataFrame, tables: Namespace, name: str, batch_id: int) -> None:
-    """Store a batch's unusable rows. A repeated batch replaces its own."""
-    rows.write.mode("overwrite").parquet(f"{tables.folder(name)}/batch={batch_id}")
+def batch_folder(tables: Namespace, name: str, batch_id: int) -> Folder:
+    return Folder(tables.spark, f"{tables.folder(name)}/batch={batch_id}")
+
+
+def store_batch(rows: DataFrame, tables: Namespace, name: str, batch_id: int) -> None:
+    """Store some rows of a batch in a folder of their own. A repeated batch replaces them."""
+    rows.write.mode("overwrite").parquet(batch_folder(tables, name, batch_id).make().path)
+
+
+def read_batches(tables: Namespace, table: str, schema: str) -> DataFrame:
+    """All that ``store_batch`` has stored under a name so far, as a table."""
+    location = text(Folder(tables.spark, tables.folder(table)).make().path)
+    definition = f"({schema}, batch bigint) USING parquet PARTITIONED BY (batch) LOCATION {location}"
+    tables.spark.sql(f"CREATE TABLE IF NOT EXISTS {tables.identifier(table)} {definition}")
+    tables.spark.catalog.recoverPartitions(tables.identifier(table))
+    return tables.scan_table(table).drop("batch")
 
 
 def run_until_drained(spark: SparkSession, writer: DataStreamWriter) -> None:

@@ -22,7 +22,7 @@ from landlattice.streaming.feeds import (
     read_appended,
     replay,
     run_until_drained,
-    set_aside,
+    store_batch,
 )
 
 
@@ -70,7 +70,7 @@ def observation_writer(outlines: DataFrame, addresses: DataFrame, tables: Namesp
         index, _ = concurrently(
             batch.sparkSession,
             lambda: index_of(floods.select("feature_id", "day", "geom")),
-            lambda: set_aside(checked.df.where("status != 'ok'").drop("geom"), tables, "rejected_outlines", batch_id),
+            lambda: store_batch(checked.df.where("status != 'ok'").drop("geom"), tables, "rejected_outlines", batch_id),
         )
         if checked.figures["west"] is None:
             return

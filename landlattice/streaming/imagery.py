@@ -2,41 +2,74 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from landlattice.execution import Measured, concurrently, derive, measure
+from landlattice.execution import Measured, concurrently, derive, materialize, measure
 from landlattice.functions.geometry import BOX
 from landlattice.operators.features import first_per_group, stack
 from landlattice.operators.grid import join_stored_boxes, store_boxes
 from landlattice.operators.places import place_boxes
-from landlattice.operators.raster import BAND_CODES, TILE_FRAME, TILE_POSITION, select_bands, whole_tiles
+from landlattice.operators.raster import BAND_CODES, TILE_FRAME, TILE_POSITION, join_bands, select_bands, whole_tiles
 from landlattice.operators.scenes import SceneFilter, newest_with_counts
 from landlattice.plans.scenes import LOW_CLOUD_PERCENT
 from landlattice.sources.datasets import read_dataset
 from landlattice.sources.keyed_table import KeyedTable
 from landlattice.sources.stac import parse_scene_items, rejected_items
 from landlattice.sources.tables import Namespace
-from landlattice.streaming.feeds import (
-    append_to_table,
-    checkpointed,
-    read_appended,
-    replay,
-    run_until_drained,
-    set_aside,
-)
+from landlattice.streaming.feeds import batch_folder, checkpointed, read_batches, replay, run_until_drained, store_batch
 
-_ITEM_SCHEMA = (
-    "scene_id string, harvest_id bigint, collection string, sensed_at timestamp_ntz, cloud_cover double, "
-    "west double, south double, east double, north double"
+_SCENE_SCHEMA = (
+    "scene_id string, sensed_at timestamp_ntz, cloud_cover double, west double, south double, east double, north double"
 )
 _PICK_SCHEMA = "place_id bigint, candidates bigint, scene_id string, sensed_at timestamp_ntz, cloud_cover double"
-_FRAME_SCHEMA = "scene_id string, tile_row int, tile_col int, width int, height int, x0 double, y0 double"
-_STATE_BLOCK_TILES = 8
+_NDVI_SCHEMA = (
+    "scene_id string, tile_row int, tile_col int, width int, height int, x0 double, y0 double, ndvi array<double>"
+)
+
+# Items are stored by a hash of their id, and wanted ones also by the cell of their south-west corner. Those larger
+# than a cell share one number. Both kinds of number are few enough for a batch to list the ones that it needs.
+_ID_BUCKETS = 1024
+_CELL_DEGREES = 4
+_LARGE_SCENES = -1
+
+
+def _cell_index(degrees: str) -> str:
+    return f"int((least(greatest({degrees}, -180), 180) + 180) / {_CELL_DEGREES})"
+
+
+def _is_among(column: str, numbers: list[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false"
+
+
+class SceneCatalog:
+    """The current version of every item, laid out so that a batch reads only the part that it touches."""
+
+    def __init__(self, tables: Namespace):
+        item_schema = f"bucket int, harvest_id bigint, collection string, {_SCENE_SCHEMA}"
+        self.items = KeyedTable(tables, "current_items", ["bucket", "scene_id"], item_schema)
+        self.wanted = KeyedTable(tables, "wanted_items", ["cell", "scene_id"], f"cell int, is_current boolean, {_SCENE_SCHEMA}")
+
+    def update(self, versions: DataFrame, wanted: SceneFilter, batch_id: int) -> None:
+        """Store the latest of some items' versions, and withdraw the others from their cells."""
+        ranked = derive(versions, is_current="harvest_id = max(harvest_id) OVER (PARTITION BY scene_id)")
+        is_large = f"greatest(east - west, north - south) >= {_CELL_DEGREES}"
+        cell = f"IF({is_large}, {_LARGE_SCENES}, {_cell_index('south')} * 1000 + {_cell_index('west')})"
+        by_cell = first_per_group(derive(wanted.apply(ranked), cell=cell), ["scene_id", "cell"], "harvest_id DESC")
+        concurrently(
+            versions.sparkSession,
+            lambda: self.items.upsert(first_per_group(versions, ["scene_id"], "harvest_id DESC"), batch_id),
+            lambda: self.wanted.upsert(by_cell.drop("bucket", "harvest_id", "collection"), batch_id),
+        )
+
+    def wanted_near(self, places: DataFrame) -> DataFrame:
+        """The wanted items of the cells from which a scene could reach one of the places."""
+        rows, columns = (
+            f"explode(sequence({_cell_index(f'{low} - {_CELL_DEGREES}')}, {_cell_index(high)}))"
+            for low, high in (("south", "north"), ("west", "east"))
+        )
+        cells = derive(derive(places, row=rows), column=columns).selectExpr("collect_set(row * 1000 + column)").first()[0]
+        return self.wanted.read(where=_is_among("cell", [_LARGE_SCENES, *cells])).where("is_current")
 
 
 def latest_scenes(tables: Namespace) -> KeyedTable:
@@ -52,14 +85,20 @@ def latest_scene_writer(
     A later harvest can withdraw a scene, so picks are not running maxima. They are worked out again
     for the places under the old or the new version of any item in the batch.
     """
-    catalog, picks = KeyedTable(tables, "current_items", ["scene_id"], _ITEM_SCHEMA), latest_scenes(tables)
+    catalog, picks = SceneCatalog(tables), latest_scenes(tables)
     all_places = store_boxes(derive(places, place="struct(*)"))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_scene_items(batch).drop("assets")
-        items = measure(derive(parsed, item_json="IF(problem IS NULL, NULL, item_json)"))
-        earlier = catalog.read(before=batch_id, matching=items.for_join().where("problem IS NULL"))
-        versions = stack([earlier, items.df.where("problem IS NULL").select(*earlier.columns)])
+        parsed = derive(
+            parse_scene_items(batch).drop("assets"),
+            item_json="IF(problem IS NULL, NULL, item_json)",
+            bucket=f"IF(problem IS NULL, pmod(hash(scene_id), {_ID_BUCKETS}), NULL)",
+        )
+        items = measure(parsed, buckets="collect_set(bucket)")
+        usable = items.for_join().where("problem IS NULL")
+        earlier = catalog.items.read(batch_id, usable, _is_among("bucket", items.figures["buckets"]))
+        latest = first_per_group(items.df.where("problem IS NULL"), ["scene_id"], "harvest_id DESC")
+        versions = materialize(stack([earlier, latest.select(*earlier.columns)]))
 
         def affected_places() -> Measured:
             changed = store_boxes(wanted.apply(versions).select(*BOX).distinct())
@@ -68,11 +107,11 @@ def latest_scene_writer(
         affected, *_ = concurrently(
             batch.sparkSession,
             affected_places,
-            lambda: catalog.upsert(first_per_group(versions, ["scene_id"], "harvest_id DESC"), batch_id),
-            lambda: set_aside(rejected_items(items.df), tables, "rejected_items", batch_id),
+            lambda: catalog.update(versions, wanted, batch_id),
+            lambda: store_batch(rejected_items(items.df), tables, "rejected_items", batch_id),
         )
         if affected.rows:
-            found = newest_with_counts(affected, wanted.apply(catalog.read()))
+            found = newest_with_counts(affected, catalog.wanted_near(affected.df))
             renewed = affected.df.select("place_id").join(found.hint("merge"), "place_id", "left")
             picks.upsert(renewed.fillna(0, ["candidates"]), batch_id)
 
@@ -93,47 +132,47 @@ def stream_latest_scene(
     return latest_scenes(tables).read().where("candidates > 0")
 
 
-def _pair_bands(_, arrivals, state: GroupState):
-    """Hold each tile until its partner comes. After that, only a marker stays, to recognise repeats."""
-    held, pairs = json.loads(state.get[0]) if state.exists else {}, []
-    for tiles in arrivals:
-        for frame, band, pixels in zip(tiles["frame"], tiles["band"], tiles["pixels"]):
-            bands = held.setdefault(frame, {})
-            if bands is not None:
-                bands[band] = pixels
-                if len(bands) == 2:
-                    pairs.append((frame, bands[BAND_CODES["red"]], bands[BAND_CODES["nir"]]))
-                    held[frame] = None
-    state.update((json.dumps(held),))
-    if pairs:
-        yield pd.DataFrame(pairs, columns=["frame", "red", "nir"])
+def pair_bands(tiles: DataFrame) -> DataFrame:
+    """One row per tile frame: its ``ndvi`` if both bands are there, or else the ``band`` and ``pixels`` of the one."""
+    paired = join_bands(tiles, [], optional=["red", "nir"])
+    return derive(
+        paired,
+        ndvi="zip_with(nir, red, (n, r) -> try_divide(n - r, n + r))",
+        band=f"IF(red IS NULL, '{BAND_CODES['nir']}', '{BAND_CODES['red']}')",
+        pixels="IF(red IS NULL OR nir IS NULL, coalesce(red, nir), NULL)",
+    ).drop("red", "nir")
 
 
 def ndvi_tile_writer(tiles: DataFrame, tables: Namespace) -> DataStreamWriter:
     """Append each tile's ``ndvi`` array to ``ndvi_tiles`` as soon as its red and near-infrared bands are both there.
 
-    State is kept per small block of tiles. Python only pairs them, so frames and pixels pass through it as text.
+    The stream's state holds only the keys of the tiles seen, to drop repeats. A tile without its partner waits in
+    ``waiting_tiles`` for as long as it takes, and leaves it when paired. All of it stays in the JVM.
     """
-    arrivals = whole_tiles(select_bands(tiles, ["red", "nir"])).selectExpr(
-        f"xxhash64(scene_id, tile_row DIV {_STATE_BLOCK_TILES}, tile_col DIV {_STATE_BLOCK_TILES}) AS block",
-        f"to_json(struct({', '.join(TILE_POSITION + TILE_FRAME)})) AS frame",
-        "band",
-        "array_join(CAST(pixels AS ARRAY<STRING>), ',') AS pixels",
-    )
-    paired = arrivals.groupBy("block").applyInPandasWithState(
-        _pair_bands, "frame string, red string, nir string", "held string", "append", GroupStateTimeout.NoTimeout
-    )
-    nir, red = (f"CAST(split({band}, ',') AS ARRAY<INT>)" for band in ("nir", "red"))
-    ndvi = f"zip_with({nir}, {red}, (n, r) -> try_divide(n - r, n + r))"
-    finished = derive(paired, frame=f"from_json(frame, '{_FRAME_SCHEMA}')", ndvi=ndvi).select("frame.*", "ndvi")
-    return append_to_table(finished, tables, "ndvi_tiles")
+    wanted = whole_tiles(select_bands(tiles, ["red", "nir"])).drop("href")
+
+    def absorb(arrivals: DataFrame, batch_id: int) -> None:
+        before = [batch_folder(tables, "waiting_tiles", batch_id - 1).path] if batch_id else []
+        waiting = arrivals.sparkSession.read.schema(arrivals.schema).parquet(*before)
+        paired = materialize(pair_bands(stack([arrivals, waiting])))
+        finished = paired.where("ndvi IS NOT NULL").select(*TILE_POSITION, *TILE_FRAME, "ndvi")
+        unpaired = paired.where("ndvi IS NULL").select(*arrivals.columns)
+        concurrently(
+            arrivals.sparkSession,
+            lambda: store_batch(finished, tables, "ndvi_tiles", batch_id),
+            lambda: store_batch(unpaired, tables, "waiting_tiles", batch_id),
+        )
+        batch_folder(tables, "waiting_tiles", batch_id - 2).remove_if_own()
+
+    fresh = wanted.dropDuplicates([*TILE_POSITION, *TILE_FRAME, "band"])
+    return checkpointed(fresh, tables, "ndvi_tiles").foreachBatch(absorb)
 
 
 def stream_ndvi_tiles(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Replay the band tiles one band after another, and return a summary of each finished vegetation index tile."""
     tables = Namespace.named_or_new(spark, namespace)
     run_until_drained(spark, ndvi_tile_writer(replay(tables, data_dir, "band_tiles", "band", *TILE_POSITION), tables))
-    return derive(read_appended(tables, "ndvi_tiles"), known="array_compact(ndvi)").selectExpr(
+    return derive(read_batches(tables, "ndvi_tiles", _NDVI_SCHEMA), known="array_compact(ndvi)").selectExpr(
         *TILE_POSITION,
         "size(known) AS pixels",
         "try_divide(aggregate(known, 0D, (total, value) -> total + value), size(known)) AS mean_ndvi",

@@ -58,6 +58,32 @@ def to_lon_lat(xy: np.ndarray) -> np.ndarray:
     return np.column_stack([145 + np.degrees(np.arctan2(-east, -north) / n), np.degrees(lat)])
 
 
+def from_mercator(xy: np.ndarray) -> np.ndarray:
+    return np.degrees([xy[:, 0] / 6378137, 2 * np.arctan(np.exp(xy[:, 1] / 6378137)) - np.pi / 2]).T
+
+
+def to_mercator(lon_lat: np.ndarray) -> np.ndarray:
+    lon, lat = np.radians(lon_lat).T
+    return 6378137 * np.column_stack([lon, np.log(np.tan(np.pi / 4 + lat / 2))])
+
+
+def from_national_grid(xy: np.ndarray) -> np.ndarray:
+    """The Albers conic of EPSG:3577, inverted by iteration."""
+    e = 0.08181919104281579
+
+    def q(lat):
+        return (1 - e * e) * (np.sin(lat) / (1 - (e * np.sin(lat)) ** 2) + np.arctanh(e * np.sin(lat)) / e)
+
+    parallels = np.radians([-18, -36])
+    m = np.cos(parallels) ** 2 / (1 - (e * np.sin(parallels)) ** 2)
+    n = (m[0] - m[1]) / (q(parallels[1]) - q(parallels[0]))
+    c = m[0] + n * q(parallels[0])
+    east, north, lat = xy[:, 0] / 6378137, np.sqrt(c) / n - xy[:, 1] / 6378137, 0
+    for _ in range(20):
+        lat += ((c - (east**2 + north**2) * n * n) / n - q(lat)) / (2 * np.cos(lat))
+    return np.column_stack([132 + np.degrees(np.arctan2(-east, -north) / n), np.degrees(lat)])
+
+
 @cache
 def table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

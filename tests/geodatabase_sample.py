@@ -66,6 +66,7 @@ def table_files(number: int, fields: dict[str, int], rows: list, has_points: boo
     for row in rows:
         offsets += (len(content) if row else 0).to_bytes(OFFSET_BYTES, "little")
         content += row_record(fields.values(), row, has_points) if row else b""
+    content = content[:24] + struct.pack("<q", len(content)) + content[32:]
     return {f"a{number:08x}.gdbtable": content, f"a{number:08x}.gdbtablx": offsets.join(index_frame(len(rows)))}
 
 

@@ -190,4 +190,5 @@ def odd_rows() -> dict[str, list[dict]]:
         "band_tiles": _band_tiles(),
         "raster_files": _raster_files(),
         "layer_archives": _archives(),
+        "register_archives": [{"archive_path": "odd/notes.zip", "content": samples.zipped({"notes.txt": b"none"})}],
     }

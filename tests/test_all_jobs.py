@@ -7,7 +7,7 @@ from landlattice.jobs import JOBS
 from tests.samples import write_datasets
 
 # Summaries have rows even if there is nothing to summarise.
-ROWS_WITHOUT_INPUT = {"load_bronze_layers": 5, "drop_empty_columns": 37, "flood_exposure_rollup": 1}
+ROWS_WITHOUT_INPUT = {"load_bronze_layers": 5, "drop_empty_columns": 37, "flood_exposure_rollup": 1, "build_stored_indexes": 5}
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +24,17 @@ def test_command_line(spark, tmp_path):
     folder = write_datasets(tmp_path, gazetteer=[{"place_id": 1, "lat": -37.0, "lon": 145.0}])
     main(["place_radius_circles", folder, "--segments", "8", "--save-to", str(tmp_path / "out")], spark)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 9
+
+
+def test_search_settings_on_the_command_line(spark, data_dir, tmp_path):
+    options = ["--collections", "other", "sentinel-2-l2a", "--first-day", "2022-11-01", "--last-day", "2022-11-30"]
+    main(["search_scenes", data_dir, *options, "--max-cloud", "60", "--save-to", str(tmp_path / "out")], spark)
+    found = spark.read.parquet(str(tmp_path / "out")).selectExpr("collect_set(month(sensed_at))", "max(cloud_cover)")
+    assert found.first()[0] == [11] and 10 < found.first()[1] < 60
+
+
+def test_inputs_in_a_store_that_only_spark_reads(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.store.link./data", f"file://{data_dir}")
+    job = JOBS["base_map_tile_requests"]
+    assert job(session, "viewfs://store/data").count() == job(spark, data_dir).count() > 0

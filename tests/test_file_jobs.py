@@ -7,14 +7,15 @@ import struct
 import zipfile
 import zlib
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from functools import cache
 from itertools import pairwise
 
 import numpy as np
 
-from landlattice.plans import deliveries, grids, maps
-from tests import brute
+from landlattice.kernels import hexagons
+from landlattice.plans import deliveries, grids, maps, scenes
+from tests import brute, geodatabase_sample, samples
 from tests.compare import assert_same_rows, rows_of
 from tests.test_grid_jobs import checked_features
 
@@ -217,7 +218,7 @@ def test_cities_and_footprints_map(spark, data_dir, tables):
     to_degrees = {
         4326: lambda xy: xy,
         7899: brute.to_lon_lat,
-        3857: lambda xy: np.degrees([xy[:, 0] / 6378137, 2 * np.arctan(np.exp(xy[:, 1] / 6378137)) - np.pi / 2]).T,
+        3857: brute.from_mercator,
     }
     drawn = [file for file in rasters(data_dir, "box") if file["srid"] in to_degrees]
     expected = [
@@ -262,3 +263,75 @@ def test_combined_grid_layers(spark, data_dir, tables):
     assert_same_rows(grids.combine_grid_layers(spark, data_dir, weights, tables.name), expected)
     left_out = {file["sheet"] for file in rasters(data_dir)} - {row[0] for row in expected}
     assert {row.sheet for row in tables.scan_table("unmatched_sheets").collect()} == left_out
+
+
+def test_data_pack_on_the_hexagonal_grid(spark, data_dir, tables):
+    to_degrees = {4326: np.asarray, 7899: brute.to_lon_lat, 3857: brute.from_mercator, 3577: brute.from_national_grid}
+    found, used = defaultdict(list), [file for file in rasters(data_dir, "cells") if file["srid"] in to_degrees]
+    for file in used:
+        (x0, y0, dx, dy), (row, col) = file["frame"], np.nonzero(~np.isnan(file["cells"]))
+        middles = to_degrees[file["srid"]](np.column_stack([x0 + (col + 0.5) * dx, y0 + (row + 0.5) * dy]))
+        for cell, value in zip(hexagons.cells_at(middles, 9).tolist(), file["cells"][row, col].tolist()):
+            found[cell, file["theme"]].append((file["file_path"], value))
+    columns = {key: list(zip(*held)) for key, held in found.items()}
+    expected = [(*key, len(set(paths)), len(v), min(v), max(v), sum(v) / len(v)) for key, (paths, v) in columns.items()]
+    assert_same_rows(grids.data_pack_to_hex_grid(spark, data_dir, namespace=tables.name), expected)
+    assert tables.scan_table("rasters_off_the_grid").count() == len(rasters(data_dir)) - len(used)
+
+
+def test_band_files_keep_their_system_and_faults_are_reported(spark, tables, tmp_path):
+    def band_file(name, **options):
+        (tmp_path / name).write_bytes(samples.geotiff(np.array([[0, 7]], "u2"), **options))
+        return str(tmp_path / name)
+
+    utm = band_file("utm.tif", srid=32755)
+    last_bands = {
+        "utm": utm,
+        "two systems": band_file("state.tif"),
+        "two grids": band_file("moved.tif", srid=32755, corner=(5, 0)),
+        "unreadable": band_file("loose.tif", corner=None),
+        "no file": str(tmp_path / "absent.tif"),
+        "no asset": None,
+    }
+    rows = [
+        (scene, band, last if band == "B08" else utm, datetime(2023, 1, 1))
+        for scene, last in last_bands.items()
+        for band in ("B02", "B03", "B04", "B08")
+    ]
+    assets = samples.frame(spark, rows, "scene_id string, band string, href string, sensed_at timestamp_ntz")
+    assert rows_of(scenes.publish_band_pixels(tables, assets)) == [("utm", 0, 1, 32755, 15, -5, 7, 7, 7, 7, 0)]
+    assert_same_rows(tables.scan_table("scene_band_problems").select("scene_id"), zip(list(last_bands)[1:]))
+
+
+def test_zipped_registers(spark, tables, tmp_path):
+    def register(layer, fields, rows, cut=None):
+        files = geodatabase_sample.catalog_files("ROADS", layer) | geodatabase_sample.table_files(3, fields, rows)
+        files["a00000003.gdbtable"] = files["a00000003.gdbtable"][:cut]
+        return samples.zipped({f"register.gdb/{name}": content for name, content in files.items()})
+
+    # The registers, also the damaged ones, are made up for the test.
+    fields = {"PFI": geodatabase_sample.TEXT, "OTHER": geodatabase_sample.INT, "UFI": geodatabase_sample.LONG}
+    rows = [("12", 0, 10**10, (2.5, 3.0)), None, ("n/a", 0, 2, None)]
+    contents = {
+        "sound": register("ADDRESS", fields, rows),
+        "empty": register("ADDRESS", fields, []),
+        "other layer": register("ADDRESS_OLD", fields, rows),
+        "short table": register("ADDRESS", fields, rows, cut=-3),
+        "no register": samples.zipped({"notes": b""}),
+        "null": None,
+    }
+    archives = [{"archive_path": path, "content": content} for path, content in contents.items()]
+    loaded = deliveries.read_file_geodatabase(spark, samples.write_datasets(tmp_path, register_archives=archives), tables.name)
+    assert_same_rows(loaded, [("sound", 1, 10**10, 12, *[None] * 4, "POINT (2.5 3.0)"), ("sound", 3, 2, *[None] * 6)])
+    assert_same_rows(tables.scan_table("register_problems").select("archive_path"), zip(list(contents)[2:]))
+
+
+def test_every_register_gives_the_records_that_its_header_counts(spark, data_dir, tables):
+    loaded = deliveries.read_file_geodatabase(spark, data_dir, tables.name)
+    counts = dict(rows_of(loaded.where("ufi > 0 AND pfi > 0").groupBy("archive_path").count()))
+    assert sum(counts.values()) == loaded.count() > 0
+    for row in brute.table(data_dir, "register_archives"):
+        if row["archive_path"] in counts:
+            archive = zipfile.ZipFile(io.BytesIO(row["content"]))
+            headers = (archive.read(name)[4:8] for name in archive.namelist() if name.endswith(".gdbtable"))
+            assert struct.pack("<i", counts[row["archive_path"]]) in headers

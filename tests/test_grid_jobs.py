@@ -88,7 +88,12 @@ def test_locality_chips(spark, data_dir, tables):
     check_polygon_chips(
         indexing.build_named_locality_chips(spark, data_dir, namespace=tables.name), box_hill(data_dir), 9
     )
-    assert tables.scan_table("box_hill_polygons_outlines").count() == len(box_hill(data_dir))
+    outlines = rows_of(tables.scan_table("box_hill_polygons").where("geom_4326 IS NOT NULL").select("pfi", "geom_4326"))
+    assert_same_rows(
+        [(pfi, brute.area(brute.parse_wkt(text)[2])) for pfi, text in outlines],
+        [(row["pfi"], brute.area(row["parts"])) for row in box_hill(data_dir)],
+        1e-12,
+    )
 
 
 def test_flood_chips(spark, data_dir):

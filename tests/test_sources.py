@@ -19,7 +19,7 @@ from landlattice.sources.files import list_files, locate, save_as_files
 from landlattice.sources.geodatabase import read_feature_classes
 from landlattice.sources.geotiff import ingest_bands, ingest_rasters, read_headers
 from landlattice.sources.keyed_table import KeyedTable
-from landlattice.sources.layers import BadRecord, ingest_layers, read_geojson_points
+from landlattice.sources.layers import BadRecord, ingest_geojson_points, ingest_layers, read_geojson_points
 from landlattice.sources.point_store import read_window, write_point_store
 from landlattice.sources.shapefile import Shapefiles
 from landlattice.sources.stac import current_scenes, parse_scene_items
@@ -118,13 +118,17 @@ def test_layers_take_the_callers_reader(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [None, 1, 50])
-def test_bad_geojson_lines_do_not_affect_the_others(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize("in_the_jvm", [False, True])
+def test_bad_geojson_lines_do_not_affect_the_others(spark, tmp_path, split_bytes, in_the_jvm):
     good = json.dumps(
         {"properties": {"ID": 1, "NAME": "Zoë "}, "geometry": {"coordinates": [1, 2.5]}}, ensure_ascii=False
     )
     lines = [good, "", good[:30], "[1]", '{"properties": {"ID": "x"}, "geometry": null}\r', "{}"]
     files = folder_of(spark, tmp_path, {"a": "\n".join(lines).encode() + b"\n\xff"})
-    loaded = ingest_layers(files, read_geojson_points, "id bigint, name string, x double, y double", (), split_bytes)
+    if in_the_jvm:
+        loaded = ingest_geojson_points(files, "id bigint, name string", (), split_bytes or 1 << 20)
+    else:
+        loaded = ingest_layers(files, read_geojson_points, "id bigint, name string, x double, y double", (), split_bytes)
     assert_same_rows(loaded.records, [(1, 1, "Zoë ", 1.0, 2.5), (5, *[None] * 4), (6, *[None] * 4)])
     assert_same_rows(loaded.rejects.select("line_no"), [(3,), (4,), (7,)])
 
@@ -199,7 +203,7 @@ def test_band_files_become_band_tiles(spark, tmp_path):
     tiles, unreadable = ingest_bands(
         frame(spark, rows, "scene_id string, band string, href string, sensed_at timestamp_ntz")
     )
-    assert ", ".join(map(" ".join, tiles.dtypes)) == DATASETS["band_tiles"].schema
+    assert ", ".join(map(" ".join, tiles.dtypes)) == DATASETS["band_tiles"].schema + ", srid int"
     pixels = raster_to_pixels(join_bands(tiles, ["red", "nir"]), ["red", "nir"]).select(
         "pixel_row", "pixel_col", "red", "nir"
     )
@@ -253,9 +257,28 @@ def test_scene_items(spark):
     ]
 
 
+def test_rare_scene_items(spark):
+    def item(when, **members):
+        return json.dumps({"id": "a", "bbox": [1, 2, 3, 4], "properties": {"datetime": when}} | members)
+
+    plain, assets = item("2023-01-01T00:00:00Z"), {"note": "text", "B04": {"href": "red.tif"}, "B08": [1]}
+    texts = [plain + ending for ending in (',"x":1', "]", ',"is_object":true}')]
+    texts += [item("2016-12-31T23:59:60Z"), item("2023-01-02T00:00:00+20:00"), item("2023-01-01T00:00:00.5-00:30")]
+    texts += [item("2023-01-01T00:00:00Z", assets=assets), item("2023-01-01T24:00:00Z")]
+    items = parse_scene_items(frame(spark, enumerate(texts), "harvest_id bigint, item_json string"))
+    assert rows_of(items.orderBy("harvest_id").selectExpr("problem", "sensed_at", "assets.B04.href")) == [
+        *[("not a JSON object", None, None)] * 3,
+        (None, datetime(2017, 1, 1), None),
+        (None, datetime(2023, 1, 1, 4), None),
+        (None, datetime(2023, 1, 1, 0, 30, 0, 500_000), None),
+        (None, datetime(2023, 1, 1), "red.tif"),
+        ("no RFC 3339 datetime", None, None),
+    ]
+
+
 def test_tables(spark, tables):
     tables.create_table("numbers", spark.range(3))
-    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         tables.create_table("numbers", spark.range(3))
     doubled = tables.materialize_query(
         "numbers", "SELECT 2 * id AS twice FROM IDENTIFIER(:old)", {"old": tables.identifier("numbers")}

@@ -1,14 +1,20 @@
 """Hand-written spatial SQL gives the same answers as the jobs."""
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
 
-from landlattice.plans import floods, roads
+from landlattice.kernels import wkb
+from landlattice.plans import floods, indexing, roads
 from landlattice.sources.datasets import read_dataset
 from landlattice.sources.tables import Namespace
 from landlattice.sql_functions import register_functions
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 LON_LAT_TEXT = "st_astext(st_transform(st_setsrid(st_geomfromwkt(geometry), 7899), 4326))"
+RING = "(0.0 0.0, 1.5 0.0, 1.0 -1.0, 0.0 0.0)"
+TEXTS = [f"LINESTRING {RING}", f"MULTILINESTRING ({RING})", f"POLYGON ({RING}, {RING})", f"MULTIPOLYGON (({RING}))"]
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +33,7 @@ def notebook(spark, data_dir):
 def test_single_values(notebook):
     expected = {
         "st_astext(st_geomfromwkb(st_asbinary(st_point(1, 2))))": "POINT (1.0 2.0)",
+        **{f"st_astext(st_geomfromwkt('{text}'))": text for text in TEXTS},
         "st_srid(st_transform(st_setsrid(st_point(1, 2), 4326), 3857))": 3857,
         "st_area(st_makeenvelope(0, 0, 2, 3))": 6,
         "st_length(st_geomfromtext('LINESTRING (0 0, 3 4)'))": 5,
@@ -66,3 +73,22 @@ def test_flooded_addresses_by_parent(spark, notebook, data_dir):
         WHERE core OR st_contains(st_geomfromwkb(chip), st_geomfromwkt(shape))"""
     expected = floods.addresses_in_flood_zones_by_parent(spark, data_dir).select("ufi", "feature_id", "core")
     assert_same_rows(notebook.sql(pairs), expected)
+
+
+def test_road_density_from_one_nested_statement(spark, data_dir, tables):
+    def metres(chip: bytes) -> float:
+        lines = (np.radians(line).T for (line,) in wkb.decode(chip)[1])
+        units = (np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]) for lon, lat in lines)
+        return float(sum(2 * 6371008.8 * np.arcsin(np.linalg.norm(np.diff(u), axis=0) / 2).sum() for u in units))
+
+    result = roads.road_density_in_sql(spark.newSession(), data_dir, tables.name)
+    indexing.build_silver_road(spark, data_dir, tables.name)
+    ours, theirs = (
+        [(*row[:-1], metres(row[-1])) for row in rows_of(chips.select("cellid", "ftype_code", "ufi", "core", "chip"))]
+        for chips in map(tables.scan_table, ("road_chips", "silver_road"))
+    )
+    assert_same_rows(ours, theirs, 1e-5)
+    lengths = defaultdict(list)
+    for cell, kind, _, _, length in theirs:
+        lengths[cell, f"{cell:x}", kind].append(length)
+    assert_same_rows(result, [(*key, len(found), sum(found)) for key, found in lengths.items() if sum(found) >= 1], 1e-5)

@@ -1,6 +1,7 @@
 """Jobs that keep stored results current: any order of arrival, repeats, and stops in between."""
 
 import json
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -49,6 +50,10 @@ def test_a_stream_survives_a_stop_before_its_last_commit(spark, data_dir, tables
     assert last > 0
     for path in [commits / str(last), *commits.glob(f".{last}.crc")]:
         path.unlink()
+    # A new process starts with an empty catalog.
+    for table in spark.catalog.listTables(tables.name):
+        if not table.isTemporary:
+            spark.sql(f"DROP TABLE {tables.identifier(table.name)}")
     assert_same_rows(job(spark, data_dir, namespace=tables.name), expected)
     assert (commits / str(last)).exists()
 
@@ -74,6 +79,45 @@ def test_a_later_harvest_withdraws_a_scene(spark, tables, tmp_path):
     assert picks_after(6, "old", 10, 80) == [(0, None)]
 
 
+def test_one_item_reads_only_its_part_of_the_catalog(spark, tables, capsys):
+    catalog, wanted = imagery.SceneCatalog(tables), SceneFilter(["optical"])
+    scenes = [(f"{x}/{y}", x, y, x + 1.0, y + 1.0) for x in range(-170, 170, 5) for y in range(-60, 60, 5)]
+    box = "west double, south double, east double, north double"
+    versions = frame(spark, [*scenes, ("world", -180, -90, 180, 90)], f"scene_id string, {box}").selectExpr(
+        "*", "0 AS bucket", "1L AS harvest_id", "'optical' AS collection", "localtimestamp() sensed_at", "0D cloud_cover"
+    )
+    catalog.update(versions, wanted, 0)
+    near = catalog.wanted_near(frame(spark, [(146, -34, 146.1, -33.9)], box))
+    assert {"145/-35", "world"} <= {row.scene_id for row in near.collect()} and near.count() <= 5
+    near.explain("formatted")
+    assert "In(cell" in capsys.readouterr().out
+
+
+def test_a_tile_waits_for_its_partner_without_python(spark, tables, tmp_path, capsys):
+    def finished_after(*arrivals):
+        rows = [("s", band, 0, col, "", datetime(2023, 1, 1), 1, 1, 0.0, 0.0, 10.0, -10.0, [v]) for band, col, v in arrivals]
+        frame(spark, rows, DATASETS["band_tiles"].schema).write.parquet(str(tmp_path), "append")
+        writer = imagery.ndvi_tile_writer(feeds.read_feed(spark, str(tmp_path), "band_tiles", 10), tables)
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        query.explain()
+        return sorted(rows_of(spark.read.parquet(tables.folder("ndvi_tiles")).select("tile_col", "ndvi")))
+
+    assert finished_after(("B08", 0, 3), ("B04", 1, 1)) == []
+    assert finished_after(("B08", 1, 1), ("B08", 0, 3)) == [(1, [0])]
+    assert finished_after(("B04", 0, 1), ("B04", 1, 1), ("B08", 1, 1)) == [(0, [0.5]), (1, [0])]
+    assert [path.name for path in sorted(Path(locate(tables.folder("waiting_tiles"))[1]).iterdir())] == ["batch=1", "batch=2"]
+    imagery.pair_bands(spark.read.parquet(str(tmp_path))).explain()
+    plans = capsys.readouterr().out
+    assert "Deduplicate" in plans and not re.search("EvalPython|InPandas|InArrow", plans)
+
+
+def test_a_rerun_reports_the_same_changes_in_exposure(spark, data_dir, tables):
+    first = rows_of(edits.refresh_flood_exposure(spark, data_dir, tables.name))
+    assert {"entered", "left"} < {row[2] for row in first}
+    assert_same_rows(edits.refresh_flood_exposure(spark, data_dir, tables.name), first)
+
+
 def test_late_edits_undo_nothing(spark, tables):
     def merge(*changes):
         rows = [
