@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landlattice.execution import derive, lookup_side, row_bytes, shuffle_width, summarise
 from landlattice.functions.sql import let
 from landlattice.llm.corpus import read_table, unnested, with_tickets
-from landlattice.session import fresh_folder
+from landlattice.sources.folders import Scratch
 
 BUCKET_BYTES = 8 << 20
 
@@ -98,7 +98,7 @@ def write_shards(records: DataFrame, folder: str, shards: int, **options) -> Dat
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents into eight stored shards with equal row counts, and list what the shards hold."""
-    stored = write_shards(read_table(spark, data_dir, "documents"), fresh_folder(spark, "shards"), shards=8)
+    stored = write_shards(read_table(spark, data_dir, "documents"), f"{Scratch(spark, 'shuffle').path}/shards", 8)
     return stored.selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from landlattice.execution import derive, derive_once, fan_out, lookup_side, materialize, measure, summarise
 from landlattice.functions.sql import text
 from landlattice.llm.corpus import read_table, with_tickets
-from landlattice.session import fresh_folder
 from landlattice.sources.files import open_file, qualified, write_file
+from landlattice.sources.folders import Scratch
 
 SPLIT_BYTES = 8 << 20
 
@@ -251,7 +251,7 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing repeated payloads once, and list what reading the archives gives for each page."""
-    records = read_warc(write_warc(read_table(spark, data_dir, "pages"), fresh_folder(spark, "archives")))
+    records = read_warc(write_warc(read_table(spark, data_dir, "pages"), Scratch(spark, "archives").path))
     listed = materialize(
         records.selectExpr(
             f"IF(problem IS NULL, bigint({header_field('Page-ID')}), raise_error(path || ': ' || problem)) AS page_id",
