@@ -12,11 +12,29 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import Measured, broadcast_limit, derive, derive_once, lookup_side, measure, summarise
+from landlattice.execution import (
+    Measured,
+    broadcast_limit,
+    derive,
+    derive_once,
+    lookup_side,
+    materialize,
+    measure,
+    summarise,
+)
 from landlattice.llm.corpus import read_table, unnested, with_tickets
-from landlattice.llm.simhash import BITS, FEWEST_CELLS, LONGEST_CELL, MOST_CELLS, window_fingerprints, with_probes
+from landlattice.llm.simhash import (
+    BITS,
+    FEWEST_CELLS,
+    LONGEST_CELL,
+    MOST_CELLS,
+    window_fingerprints,
+    with_probes,
+    word_features,
+)
 
 _MATCHES = "array<struct<item_id bigint, first_word int, n_words int, similarity double>>"
+_SMALLEST_SLICE_BYTES = 1 << 18
 
 
 def _words(text: str) -> str:
@@ -35,16 +53,17 @@ def _items(benchmark: DataFrame, min_words: int, shingle_words: int) -> Measured
         split.where(f"size(words) >= {min_words}"),
         item="xxhash64(item_id, words)",
         shingles=_shingles("words", shingle_words),
-        length=f"array_max(filter(array(1, 2, 4, 8, {LONGEST_CELL}), n -> n * {FEWEST_CELLS + 1} <= size(words) + 1))",
+        length=f"array_max(filter(array(1, 2, 4, 8, {LONGEST_CELL}), n -> n * {FEWEST_CELLS + 1} <= size(words)))",
+        features=word_features("words"),
     )
-    shaped = derive(sized, count=f"int(least((size(words) + 1) div length - 1, {MOST_CELLS}))")
+    shaped = derive(sized, count=f"int(least(size(words) div length - 1, {MOST_CELLS}))")
     return measure(shaped, shapes="collect_set(array(length, count))")
 
 
 def _item_windows(items: Measured, shapes: list[tuple[int, int]]) -> DataFrame:
     """The fingerprint of each item's window at every ``shift``, so that one of them lines up with the corpus's."""
-    shifted = items.df.selectExpr("*", "explode(sequence(0, size(words) - length * count)) AS shift")
-    cut = shifted.selectExpr("item", "shift", "length * count AS size", "slice(words, shift + 1, length * count) AS words")
+    shifted = items.df.selectExpr("*", "explode(sequence(0, size(features) - length * count)) AS shift")
+    cut = derive(shifted, size="length * count", features="slice(features, shift + 1, length * count)")
     windows = window_fingerprints(cut, ["item", "shift", "size"], shapes).where("window_words = size")
     return windows.select("item", "shift", "window_words", "fingerprint").distinct()
 
@@ -57,12 +76,14 @@ def _candidates(texts: DataFrame, items: Measured, radius: int, blocks: int) ->
     shapes = sorted(map(tuple, items.figures["shapes"]))
     probes = with_probes(_item_windows(items, shapes), blocks, radius)
     index = measure(probes.selectExpr("probe", "item", "shift", "fingerprint AS wanted"))
-    slices = 1 if index.is_small else math.ceil(1.25 * index.size_bytes / max(broadcast_limit(texts.sparkSession), 1 << 18))
+    slice_bytes = 0.8 * max(broadcast_limit(texts.sparkSession), _SMALLEST_SLICE_BYTES)
+    slices = 1 if index.is_small else math.ceil(index.size_bytes / slice_bytes)
     windows, found = with_probes(window_fingerprints(texts, ["ticket"], shapes), blocks), []
     for number in range(slices):
         part = index.df.where(f"pmod(xxhash64(probe, item, shift), {slices}) = {number}").hint("broadcast")
         near = windows.join(part, "probe").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-        found.append(measure(near.selectExpr("ticket", "item", "greatest(first_word - shift, 0) AS start").distinct()).df)
+        placed = near.selectExpr("ticket", "item", "greatest(first_word - shift, 0) AS start")
+        found.append(materialize(placed.distinct()))
     return reduce(DataFrame.union, found)
 
 
@@ -96,12 +117,12 @@ def _with_matches(
     min_words: int = 8,
 ) -> DataFrame:
     """Each ``row`` with its ``matches``, or null."""
-    if min_words < FEWEST_CELLS or not 2 <= blocks <= BITS or radius < 0:
-        raise ValueError(f"min_words must be at least {FEWEST_CELLS}, blocks from 2 to {BITS}, and radius at least 0")
+    if min_words <= FEWEST_CELLS or not 2 <= blocks <= BITS or radius < 0:
+        raise ValueError(f"min_words must be above {FEWEST_CELLS}, blocks from 2 to {BITS}, and radius at least 0")
     rows, items = with_tickets(docs, ["doc_id"]), _items(benchmark, min_words, shingle_words)
     if not items.rows:
         return derive(rows, matches=f"CAST(NULL AS {_MATCHES})")
-    texts = derive_once(rows.select("ticket", "row.text"), words=_words("text")).drop("text")
+    texts = derive(rows.selectExpr("ticket", f"{_words('row.text')} AS words"), features=word_features("words"))
     candidates = _candidates(texts, items, radius, blocks)
 
     sized = candidates.join(items.for_join().selectExpr("item", "size(words) AS size"), "item")
@@ -113,7 +134,8 @@ def _with_matches(
     verified = _similarities(passages, items, shingle_words).where(f"similarity >= {threshold}")
     match = "struct(item_id, start AS first_word, n_words, similarity)"
     best = summarise(verified, ["ticket", "item"], match=f"max_by({match}, struct(similarity, -start))")
-    return rows.join(lookup_side(summarise(best, ["ticket"], matches="sort_array(collect_list(match))")), "ticket", "left")
+    matches = summarise(best, ["ticket"], matches="sort_array(collect_list(match))")
+    return rows.join(lookup_side(matches), "ticket", "left")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -17,6 +17,7 @@ from landlattice.execution import derive
 BITS = 63
 FEWEST_CELLS, MOST_CELLS, LONGEST_CELL = 3, 6, 16
 
+_SHORT_WORD_BYTES = 4
 _LANES = range(7)
 _ONES = sum(1 << 7 * counter for counter in range(9))
 
@@ -37,14 +38,24 @@ def _pairs(values: str, merged: str) -> str:
     return f"zip_with({firsts}, {seconds}, (a, b) -> {merged})"
 
 
+def word_features(words: str) -> str:
+    """SQL for a hash of each word but the last.
+
+    A short word is hashed together with the next one. Short words are the frequent ones, and their repeated votes
+    would pull the fingerprints of unrelated windows together.
+    """
+    feature = f"IF(octet_length(word) > {_SHORT_WORD_BYTES}, xxhash64(word), xxhash64(word, {words}[at + 1]))"
+    return f"transform(slice({words}, 1, greatest(size({words}) - 1, 0)), (word, at) -> {feature})"
+
+
 def window_fingerprints(texts: DataFrame, keys: list[str], shapes: Iterable[tuple[int, int]]) -> DataFrame:
-    """``keys``, ``window_words``, ``first_word`` and ``fingerprint`` for windows over arrays of ``words``.
+    """``keys``, ``window_words``, ``first_word`` and ``fingerprint`` for windows over arrays of ``features``.
 
     A shape is the length of a cell, a power of two, and the number of cells. A window starts at every cell.
     """
-    chunk = f"slice(words, start + 1, {_CHUNK_WORDS + MOST_CELLS * LONGEST_CELL})"
-    chunks = f"transform(sequence(0, size(words) - 1, {_CHUNK_WORDS}), start -> transform({chunk}, w -> xxhash64(w)))"
-    rows = texts.selectExpr(*keys, f"posexplode(IF(size(words) > 0, {chunks}, array())) AS (chunk, hashes)")
+    chunk = f"slice(features, start + 1, {_CHUNK_WORDS + MOST_CELLS * LONGEST_CELL})"
+    chunks = f"transform(sequence(0, size(features), {_CHUNK_WORDS}), start -> {chunk})"
+    rows = texts.selectExpr(*keys, f"posexplode({chunks}) AS (chunk, hashes)")
     rows = derive(
         rows,
         cells1=f"transform(hashes, a -> {_cell(_votes('a', lane) for lane in _LANES)})",
@@ -55,21 +66,24 @@ def window_fingerprints(texts: DataFrame, keys: list[str], shapes: Iterable[tupl
         merged = _cell(f"a.lane{lane} + b.lane{lane}" for lane in _LANES)
         rows = derive(rows, **{f"cells{length}": _pairs(f"cells{length // 2}", merged)})
 
-    wanted = ", ".join(f"struct({length} AS length, {count} AS count, cells{length} AS cells)" for length, count in shapes)
+    wanted = ", ".join(f"struct({n} AS length, {count} AS count, cells{n} AS cells)" for n, count in shapes)
     rows = rows.selectExpr(*keys, "chunk", "chunk_words", f"inline(array({wanted}))")
     last = f"int(least(chunk_words div length - count, {_CHUNK_WORDS} div length - 1))"
     rows = rows.selectExpr("*", f"explode(IF({last} >= 0, sequence(0, {last}), array())) AS at")
     nothing = _cell("0L" for _ in _LANES)
     parts = {
-        f"part{part}": f"cells[at + {part}]" if part < FEWEST_CELLS else f"IF(count > {part}, cells[at + {part}], {nothing})"
-        for part in range(MOST_CELLS)
+        f"part{n}": f"cells[at + {n}]" if n < FEWEST_CELLS else f"IF(count > {n}, cells[at + {n}], {nothing})"
+        for n in range(MOST_CELLS)
     }
     # The bias carries a counter into its top bit exactly when it has more than half of the votes.
     rows = derive(rows, bias=f"(63 - shiftright(length * count, 1)) * {_ONES}L", **parts)
     sums = (" + ".join(["bias", *(f"{part}.lane{lane}" for part in parts)]) for lane in _LANES)
     bits = " | ".join(f"shiftright(({total}) & {_ONES << 6}L, {6 - lane})" for lane, total in zip(_LANES, sums))
     return rows.selectExpr(
-        *keys, "length * count AS window_words", f"chunk * {_CHUNK_WORDS} + at * length AS first_word", f"{bits} AS fingerprint"
+        *keys,
+        "length * count AS window_words",
+        f"chunk * {_CHUNK_WORDS} + at * length AS first_word",
+        f"{bits} AS fingerprint",
     )
 
 
