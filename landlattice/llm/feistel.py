@@ -14,7 +14,8 @@ from landlattice.functions.sql import let
 _ROUNDS = 10
 
 # The ranges of characters within which a string's characters move.
-_ALPHABETS = (("0", "9"), ("a", "z"), ("A", "Z"), ("à", "ö"), ("À", "Ö"), ("ø", "þ"), ("Ø", "Þ"))
+LATIN = ("0-9", "a-z", "A-Z", "à-ö", "À-Ö", "ø-þ", "Ø-Þ")
+HEX_SAFE = ("0-9", "a-f", "g-z", "A-F", "G-Z")
 
 
 class Feistel(NamedTuple):
@@ -46,15 +47,15 @@ class Feistel(NamedTuple):
         permuted = self.number("_d", high, low, f"concat({tweak}, '/', length(_d))")
         return let("_d", digits, f"lpad(string({permuted}), length(_d), '0')")
 
-    def characters(self, value: str, tweak: str) -> str:
-        """Permute strings of up to 64 characters. Digits stay digits, Latin letters keep their case, others stay."""
+    def characters(self, value: str, tweak: str, alphabets: tuple[str, ...] = LATIN) -> str:
+        """Permute strings of up to 64 characters. Each stays within its alphabet, or as it is if it has none."""
 
         def moved(half: str, other: str) -> str:
             shift = "int(conv(substr(_shifts, 4 * _at + 1, 4), 16, 10))"
             cases = " ".join(
                 f"WHEN _c BETWEEN '{first}' AND '{last}' THEN "
                 f"chr({ord(first)} + pmod(ascii(_c) - {ord(first)} {self._sign} {shift}, {ord(last) - ord(first) + 1}))"
-                for first, last in _ALPHABETS
+                for first, _, last in alphabets
             )
             each = f"array_join(transform(split({half}, ''), (_c, _at) -> CASE {cases} ELSE _c END), '')"
             return let("_shifts", self._digest(tweak, f"lower({other})", 512), each)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landlattice.execution import derive, derive_once
 from landlattice.functions.sql import let, text
 from landlattice.llm.corpus import nested, read_table, unnested
-from landlattice.llm.feistel import Feistel
+from landlattice.llm.feistel import HEX_SAFE, Feistel
 
 SECRET_SETTING = "spark.landlattice.pseudonymSecret"
 _TRIAL_SECRET = "for trial runs only"
@@ -31,6 +31,9 @@ _FIRST_DAY, _DAY_FACTORS = "DATE'1900-01-01'", (17, 4297)
 # A candidate is not part of a longer word or dotted number.
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])(?<!\d\.)", r"(?![\p{L}\p{N}]|\.\d)"
 
+# A quick test that most texts fail, and that every text with a candidate passes.
+_MAY_HOLD_ANY = "row.text RLIKE '[0-9@]' OR contains(row.text, 'AKIA')"
+
 
 class _Format(NamedTuple):
     """A way to write one kind of value. ``pseudonym`` gives SQL over the match, ``_m``, that is null if invalid."""
@@ -80,7 +83,8 @@ def _social_security_number(cipher: Feistel) -> str:
     new_area = "_n div (99 * 9999) + IF(_n div (99 * 9999) >= 665, 2, 1)"
     written = f"format_string('%03d%02d%04d', {new_area}, _n div 9999 % 99 + 1, _n % 9999 + 1)"
     is_valid = f"{area} BETWEEN 1 AND 899 AND {area} != 666 AND {group} > 0 AND {serial} > 0"
-    return _over_symbols(f"IF({is_valid}, {let('_n', cipher.number(rank, 898 * 99, 9999, text('ssn')), written)}, NULL)")
+    permuted = let("_n", cipher.number(rank, 898 * 99, 9999, "'ssn'"), written)
+    return _over_symbols(f"IF({is_valid}, {permuted}, NULL)")
 
 
 def _phone(kept: str, tweak: str, cipher: Feistel) -> str:
@@ -99,6 +103,13 @@ def _email(cipher: Feistel) -> str:
     return f"concat({cipher.characters(name, f'lower({domain})')}, '@', {domain})"
 
 
+def _credential(cipher: Feistel) -> str:
+    """The label or key prefix stays."""
+    value = r"regexp_extract(_m, r'^(?:AKIA|.*\W)(\w+)$')"
+    permuted = let("_value", value, cipher.characters("_value", "'credential'", HEX_SAFE))
+    return let("_new", permuted, "concat(left(_m, length(_m) - length(_new)), _new)")
+
+
 def _date(order: str, layout: str, cipher: Feistel) -> str:
     """``order`` says where the year, month and day stand, such as "dmy"."""
     year, month, day = (f"split(_m, '[-/., ]+')[{order.index(part)}]" for part in "ymd")
@@ -113,11 +124,14 @@ def _date(order: str, layout: str, cipher: Feistel) -> str:
 def _formats(day_first: bool) -> list[_Format]:
     month = f"(?:{'|'.join(_MONTHS)})"
     slashed = ("dmy", "dd/MM/yyyy") if day_first else ("mdy", "MM/dd/yyyy")
+    assignment = r'(?:password|PASSWORD|token|TOKEN) ?= ?"?(?=[A-Za-z]{0,63}+\d)[A-Za-z\d]{8,64}'
     north_american = (
-        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+        r"|(?:1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
     )
     return [
         _Format("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,16}\p{L}{2,24}", _email),
+        _Format("credential", rf"(?:AKIA[A-Z\d]{{16}}|{assignment}){_CLOSES}", _credential),
         _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)" + _CLOSES, _iban),
         _Format("card", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})" + _CLOSES, _card),
         _Format("ssn", r"\d{3}-\d\d-\d{4}" + _CLOSES, _social_security_number),
@@ -138,10 +152,10 @@ def pseudonymize(
     """All rows and columns, with pseudonyms in ``text``, and in ``kinds_column`` the kind of each replaced value.
 
     Replaced are payment cards that pass the Luhn test, IBANs with right check digits, possible US social security
-    numbers, phone numbers, IPv4 addresses, real days of 1900 to 2099, and the names in e-mail addresses. Country
-    codes and mail domains stay. ``day_first`` says how to read 03/04/2020. The same secret gives the same
-    pseudonyms in every run, and with ``restore`` gives back the originals. A key derived from the secret stands
-    in the query plan, so guard Spark's event logs as you do the secret.
+    numbers, phone numbers, IPv4 addresses, real days of 1900 to 2099, the names in e-mail addresses, access key ids,
+    and assigned passwords and tokens. Country codes and mail domains stay. ``day_first`` says how to read 03/04/2020.
+    The same secret gives the same pseudonyms in every run, and with ``restore`` gives back the originals. A key
+    derived from the secret stands in the query plan, so guard Spark's event logs as you do the secret.
 
     Look-alikes that fail validation stay as they are. A null text stays null, with no kinds. Texts of any length
     are searched whole. Rows are independent, so repeated rows and null ids pass through. An input column with the
@@ -154,7 +168,7 @@ def pseudonymize(
         f"'{form.kind}' AS kind)"
         for form in formats
     )
-    matches = f"IF(row.text RLIKE '[0-9@]', regexp_extract_all(row.text, {candidate}, 0), array())"
+    matches = f"IF({_MAY_HOLD_ANY}, regexp_extract_all(row.text, {candidate}, 0), array())"
     found = derive_once(derive(nested(docs), matches=matches), found=f"transform(matches, _m -> CASE {cases} END)")
     pieces = f"zip_with(split(row.text, {candidate}), found, (gap, hit) -> concat_ws('', gap, nvl(hit.new, hit.old)))"
     rewritten = derive(found, text=f"IF(size(found) > 0, array_join({pieces}, ''), row.text)")

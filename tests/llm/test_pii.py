@@ -44,6 +44,7 @@ SAME_PHONE = ["+1 (202) 555-0143", "202-555-0143", "(202) 555-0143", "+120255501
 VALID = {
     "card": [*SAME_CARD, "3782 822463 10005", *cards(60)],
     "phone": [*SAME_PHONE, "+44 20 7946 0958", "+4930123456"],
+    "credential": ["AKIA" + "MADEUPFORTHETEST", "password=madeup123", 'token = "0123456789abcdef"'],
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "ssn": ["001-01-0001", "899-99-9999", *(f"{area}-45-6789" for area in range(600, 700) if area != 666)],
     "ipv4": ["0.0.0.0", "255.255.255.255", *(f"192.0.2.{host}" for host in range(60))],
@@ -53,7 +54,7 @@ VALID = {
 LOOK_ALIKES = [
     *["4111111111111112", "GB83 WEST 1234 5698 7654 32", "666-45-6789", "123-00-6789", "256.1.1.1", "01.2.3.4"],
     *["1.2.3.4.5", "2021-02-29", "1899-12-31", "13/13/2020", "version 4.0", "x4111111111111111", "3.4111111111111111"],
-    *["name@host", "555-0143", "100 200 3000"],
+    *["name@host", "555-0143", "100 200 3000", "token = something"],
 ]
 
 
@@ -117,7 +118,8 @@ def test_the_job_leaves_no_contact_details_and_nothing_else_changes(spark, corpu
     result, texts = pseudonymized_documents(spark, corpus_dir), dict(corpus_sql("SELECT doc_id, text FROM documents"))
     assert_native(result)
     assert "Exchange" not in plan_of(result)
-    contact, seen = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+|\b\d{16}\b"), 0
+    contact = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+|\b\d{16}\b|(?i:[\da-f]{40})")
+    seen = 0
     for row in result.collect():
         private = [value for value in contact.findall(texts[row.doc_id]) if not value.isdigit() or passes_luhn(value)]
         assert row.n_replaced == len(private) and not any(value in row.text for value in private)
