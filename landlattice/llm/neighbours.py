@@ -24,8 +24,6 @@ from landlattice.kernels.batches import expand_ranges, offsets_of, rank_in_runs,
 from landlattice.llm.corpus import read_table
 from landlattice.llm.words import mix
 
-TARGET_RECALL = 0.97
-CALIBRATION_QUERIES = 128
 _RELAXATIONS = (1.1, 1.25, 1.5, 2, 3, 4, 5, 6, 8, 12, 16, 24)
 
 _TREES = (
@@ -38,6 +36,13 @@ _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score",
 _SLACK = 1e-6
 
 
+class Calibration(NamedTuple):
+    """Take the largest relaxation that keeps this recall against brute force, on at most so many queries per task."""
+
+    recall: float = 0.97
+    queries: int = 128
+
+
 def _chord(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
@@ -93,7 +98,8 @@ class _Tree(NamedTuple):
             row, column = np.nonzero(scores >= best_scores[active, -1:])
             improved = active[row[run_starts(row)]]
             owner = np.append(np.repeat(improved, count), active[row])
-            score, point = np.append(best_scores[improved], scores[row, column]), np.append(best[improved], start + column)
+            score = np.append(best_scores[improved], scores[row, column])
+            point = np.append(best[improved], start + column)
             order = np.lexsort((self.ids[self.id_offsets[point]], -score, owner))
             kept = order[rank_in_runs(run_starts(owner[order])) < count].reshape(-1, count)
             best_scores[improved], best[improved] = score[kept], point[kept]
@@ -130,14 +136,17 @@ def _build_shard(leaf_size: int, rows: pa.Table) -> pa.Table:
     return pa.table({"dims": rows["dims"][:1], "shard": rows["shard"][:1]} | arrays)
 
 
-def _search_shard(k: int, relaxation: float | None, target_recall: float, trees: pa.Table, block: pa.Table) -> pa.Table:
+def _search_shard(k: int, relaxation: float | Calibration, trees: pa.Table, block: pa.Table) -> pa.Table:
     if not len(trees) or not len(block):
         return _FOUND.empty_table()
     query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"])
     points, *others = (trees[name][0].values.to_numpy() for name in _Tree._fields)
     tree = _Tree(points.reshape(-1, queries.shape[1]), *others)
-    count, sample = min(k + 1, len(tree.points)), np.argsort(mix(query_ids.view(np.uint64)))[:CALIBRATION_QUERIES]
-    best = tree.search(queries, count, relaxation or tree.calibrate(queries[sample], count, target_recall))
+    count = min(k + 1, len(tree.points))
+    if isinstance(relaxation, Calibration):
+        sample = np.argsort(mix(query_ids.view(np.uint64)))[: relaxation.queries]
+        relaxation = tree.calibrate(queries[sample], count, relaxation.recall)
+    best = tree.search(queries, count, relaxation)
     # Summing in index order gives equal vectors equal scores in every shard, which a matrix product does not.
     scores = np.column_stack([np.cumsum(queries * tree.points[column], axis=1)[:, -1].copy() for column in best.T])
     hit, at = expand_ranges(tree.id_offsets[best.ravel()], np.minimum(np.diff(tree.id_offsets)[best.ravel()], k + 1))
@@ -180,23 +189,15 @@ class VantageIndex(NamedTuple):
         return cls(materialize(groups.applyInArrow(lambda rows: _build_shard(leaf_size, rows), _TREES)), shards)
 
     def search(
-        self,
-        queries: DataFrame,
-        k: int,
-        relaxation: float | None = None,
-        target_recall: float = TARGET_RECALL,
-        block_bytes: int = 8 << 20,
+        self, queries: DataFrame, k: int, relaxation: float | Calibration = Calibration(), block_bytes: int = 8 << 20
     ) -> DataFrame:
         """Each query's ``k`` largest inner products found: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
-        Without a ``relaxation``, each task takes the largest that keeps ``target_recall`` against brute force on a
-        sample of at most ``CALIBRATION_QUERIES`` of its queries.
-
         Queries are rows like the indexed ones, and each block of them meets each shard in a task of its own. A query
         never finds its own id or a vector of another length, and gets fewer rows if there are fewer candidates. Ties
         go to the smaller id. Unusable queries, no queries or an empty index give no rows.
         """
-        if k < 1 or (relaxation is not None and relaxation < 1):
+        if k < 1 or (not isinstance(relaxation, Calibration) and relaxation < 1):
             raise ValueError("k and relaxation must be at least 1")
         dealt, blocks = _dealt(_usable(queries), "block", block_bytes)
         sides = (
@@ -204,14 +205,14 @@ class VantageIndex(NamedTuple):
             dealt.selectExpr("*", f"explode(sequence(0L, {self.shards - 1}L)) AS shard"),
         )
         trees, asked = (fan_out(side, "dims", "shard", "block").groupBy("dims", "shard", "block") for side in sides)
-        search = partial(_search_shard, k, relaxation, target_recall)
+        search = partial(_search_shard, k, relaxation)
         found = trees.cogroup(asked).applyInArrow(
             lambda tree, block: search(tree, block), "query_id bigint, vec_id bigint, score double"
         )
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
         return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
-    def recall(self, queries: DataFrame, k: int, relaxation: float | None = None) -> float:
+    def recall(self, queries: DataFrame, k: int, relaxation: float | Calibration = Calibration()) -> float:
         """The share of the exact neighbours of some queries that a relaxed search finds, for tuning the factor."""
         found = derive(self.search(queries, k, relaxation).select("query_id", "vec_id"), is_found="1")
         compared = self.search(queries, k, 1).join(found.hint("merge"), ["query_id", "vec_id"], "left")

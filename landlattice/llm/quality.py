@@ -26,7 +26,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     targets = summarise(known, ["doc_id"], label="avg(int(quality > 0))").orderBy(F.xxhash64("doc_id"))
     labelled = docs.select("doc_id", "text").join(targets.limit(max_examples).hint("broadcast"), "doc_id")
     examples = labelled.select("doc_id", "label", text_statistics(F.col("text")).alias("figures")).distinct()
-    sample = examples.orderBy(F.xxhash64("doc_id", "figures")).limit(max_examples).select("label", "figures.*").toArrow()
+    chosen = examples.orderBy(F.xxhash64("doc_id", "figures")).limit(max_examples)
+    sample = chosen.select("label", "figures.*").toArrow()
     features = np.column_stack([sample[name].to_numpy() for name in STATISTICS])
     return fit_rule_ensemble(features, sample["label"].to_numpy(), **options)
 

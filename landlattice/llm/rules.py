@@ -68,14 +68,15 @@ class _Trees:
         for is_above in (False, True) if split else ():
             condition = Condition(split[0], is_above, split[1])
             rule = tuple(sorted([*(earlier for earlier in path if earlier[:2] != condition[:2]), condition]))
-            yield from self.grow(rows[_holds((condition,), self._features[rows])], residuals, curvatures, depth - 1, rule)
+            own_rows = rows[_holds((condition,), self._features[rows])]
+            yield from self.grow(own_rows, residuals, curvatures, depth - 1, rule)
 
     def _best_split(self, rows, residuals, curvatures) -> tuple[int, float] | None:
         """The best of a random half of the features, with a bound midway between the rows on its two sides."""
         best_gain, best = 1e-6, None
         for feature in self._random.permutation(len(self._bins))[: (len(self._bins) + 1) // 2].tolist():
             bins = self._bins[feature][rows]
-            count, slope, curve = (np.cumsum(np.bincount(bins, by, minlength=1)) for by in (None, residuals, curvatures))
+            count, slope, curve = np.cumsum([np.bincount(bins, by, 1) for by in (None, residuals, curvatures)], axis=1)
             gains = slope**2 / (curve + 1) + (slope[-1] - slope) ** 2 / (curve[-1] - curve + 1)
             gains = np.where(np.minimum(count, len(rows) - count) >= _FEWEST_PER_LEAF, gains - gains[-1], 0)
             if gains.max() > best_gain:
@@ -142,5 +143,6 @@ def fit_rule_ensemble(
     met = np.column_stack([np.ones(len(labels), bool), *(np.frombuffer(column, bool) for column in distinct)])
     _, first, pattern, counts = np.unique(np.packbits(met, axis=1), True, True, True, axis=0)
     penalties = np.append(0, np.full(len(distinct), penalty))
-    intercept, *weights = lasso_logistic(met[first].astype(float), np.bincount(pattern, labels) / counts, counts, penalties)
+    mean_labels = np.bincount(pattern, labels) / counts
+    intercept, *weights = lasso_logistic(met[first].astype(float), mean_labels, counts, penalties)
     return RuleEnsemble(float(intercept), {rule: float(by) for rule, by in zip(distinct.values(), weights) if by})

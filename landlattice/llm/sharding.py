@@ -39,7 +39,8 @@ def fisher_yates(count: str, seed: str) -> str:
     # Sorted by place, the draws of each place are followed by a closing mark whose step is count + place.
     visits = f"sort_array(concat({draws}, transform({steps}, t -> struct(t AS place, {count} + t AS step))))"
     earlier = "IF(get(_visits, i - 1).place = v.place, get(_visits, i - 1).step, NULL)"
-    by_step = f"sort_array(transform(_visits, (v, i) -> struct(v.step AS step, v.place AS place, {earlier} AS earlier)))"
+    visit = f"struct(v.step AS step, v.place AS place, {earlier} AS earlier)"
+    by_step = f"sort_array(transform(_visits, (v, i) -> {visit}))"
     hops = f"transform({steps}, t -> IF(_steps[t].earlier IS NULL, _steps[t].place, t))"
     ends = f"aggregate(sequence(0, int(log2({count}))), {hops}, (hop, _) -> transform(hop, t -> hop[t]))"
     items = f"transform({ends}, (t, place) -> coalesce(_steps[{count} + place].earlier, _steps[t].earlier))"

@@ -35,6 +35,7 @@ _MAGIC, _GZIP_MAGIC = re.compile(rb"WARC/1\.[01]\r\n"), re.compile(rb"\x1f\x8b\x
 _BLANK_LINE = re.compile(rb"\r\n\r\n")
 _LENGTH = re.compile(rb"\r\n(?i:content-length):[ \t]*(\d{1,15})[ \t]*(?=\r\n)")
 _HOLDS_HTTP = re.compile(rb"\r\n(?i:content-type:[ \t]*application/http)")
+_HTML = "text/html; charset=utf-8"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_WINDOW, _READ_BYTES, _LONGEST_HEADER = 31, 1 << 14, 16 << 20
 
@@ -58,12 +59,13 @@ def _records_of(pages: DataFrame, min_revisit_bytes: int, captured_at: datetime)
     )
     rows = derive_once(rows, digest="sha2(payload, 256)")
     first = "min(struct(page_id IS NULL AS is_unnamed, page_id, record_id)).record_id"
-    groups = summarise(rows.where(f"length(payload) >= {min_revisit_bytes}"), ["digest"], first=first, copies="count(1)")
+    large = rows.where(f"length(payload) >= {min_revisit_bytes}")
+    groups = summarise(large, ["digest"], first=first, copies="count(1)")
     rows = rows.join(lookup_side(groups.where("copies > 1").drop("copies")), "digest", "left")
     rows = derive(
         rows,
         refers_to="nullif(first, record_id)",
-        http=_lines("'HTTP/1.1 200 OK'", "'Content-Type: text/html; charset=utf-8'", "'Content-Length: ' || length(payload)"),
+        http=_lines("'HTTP/1.1 200 OK'", f"'Content-Type: {_HTML}'", "'Content-Length: ' || length(payload)"),
     )
     rows = derive(rows, block="IF(refers_to IS NULL, concat(http, payload), http)")
     header = _lines(
@@ -237,7 +239,8 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     hops = materialize(ranges.mapInArrow(_scan_ranges, "file bigint, offset bigint, landing bigint"))
 
     landings = _reachable(hops, -(-archives.figures["longest"] // split_bytes)).selectExpr("file", "landing AS entry")
-    entries = landings.union(archives.df.selectExpr("file", "0L")).join(archives.for_join(), "file").where("entry < length")
+    located = landings.union(archives.df.selectExpr("file", "0L")).join(archives.for_join(), "file")
+    entries = located.where("entry < length")
     entries = derive(entries, end=f"least((entry div {split_bytes}L + 1) * {split_bytes}L, length)")
     schema = "path string, offset bigint, header string, payload binary, problem string"
     return derive(

@@ -25,7 +25,8 @@ def test_factor_one_is_exact_with_ties_copies_and_any_norms(spark, dims):
     matrix = random.normal(size=(900, dims)) * random.lognormal(0, 0.5, (900, 1))
     matrix[::3], matrix[1::6] = 3, random.integers(1, 4, (150, dims))
     vectors = dict(enumerate(matrix.tolist()))
-    odd = [None, [], [0.0] * dims, *([bad] + [1.0] * (dims - 1) for bad in (None, math.nan, math.inf)), [9.0] * (dims + 1)]
+    odd = [None, [], [0.0] * dims, [9.0] * (dims + 1)]
+    odd += [[bad] + [1.0] * (dims - 1) for bad in (None, math.nan, math.inf)]
     rows = table(spark, [*vectors.items(), *zip(range(1000, 2000, 10), odd), (None, [50.0] * dims), (10, vectors[10])])
     index = VantageIndex.build(rows, shard_bytes=40_000, leaf_size=4)
     found = index.search(rows.where("vec_id % 10 = 0"), 7, relaxation=1, block_bytes=6000).collect()

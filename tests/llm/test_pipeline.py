@@ -45,7 +45,8 @@ def test_each_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
         "pii": Counter(),
     }
     rows = docs.collect()
-    assert set(CLEAN) < {(row.doc_id, row.text) for row in rows} and not any(ADDRESS in (row.text or "") for row in rows)
+    assert set(CLEAN) < {(row.doc_id, row.text) for row in rows}
+    assert not any(ADDRESS in (row.text or "") for row in rows)
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert Counter(row.doc_id for row in pieces.where("piece = 0").collect()) == ids

@@ -83,4 +83,5 @@ def test_the_job_is_accurate_on_held_out_labels(spark, corpus_dir, corpus_sql):
     rows, labels = quality_scores(spark, corpus_dir).collect(), dict(corpus_sql("SELECT doc_id, quality FROM labels"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    judged = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.95

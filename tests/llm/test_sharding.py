@@ -1,5 +1,4 @@
 import zlib
-from collections import Counter
 
 import pyarrow.parquet as pq
 

@@ -24,7 +24,8 @@ def pages(spark, rows):
 def test_only_records_on_the_chain_count(spark, tmp_path, split_bytes):
     inner = record(b"inner") * 5
     # The second block's last inner record ends exactly where the next true record starts.
-    blocks = [b"", inner[:-4], record(inner), b"WARC/1.1\r\n" * 30, gzip.compress(inner) * 3, record(b"x" * 999)[:70]] * 2
+    unfinished = record(b"x" * 999)[:70]
+    blocks = [b"", inner[:-4], record(inner), b"WARC/1.1\r\n" * 30, gzip.compress(inner) * 3, unfinished] * 2
     plain = list(map(record, blocks))
     members = [gzip.compress(one, compresslevel=0) for one in plain]
     files = {
@@ -58,7 +59,7 @@ def test_round_trip_with_revisits(spark, tmp_path, compress):
     rows += [(None, "u", common), (30, None, None), (31, "", ""), (32, "a\r\nContent-Length: 0\r\n\r\n b", nested)]
     rows += [(33, "u", "x" * 99), (34, "u", "x" * 99), (35, "u" * 9000, "\r\n\r\nlong " * 20_000)]
     records = read_warc(write_warc(pages(spark, rows), str(tmp_path), compress), split_bytes=4096)
-    fields = (f"{header_field(name)} AS {alias}" for name, alias in [("Page-ID", "id"), ("WARC-Payload-Digest", "digest")])
+    fields = f"{header_field('Page-ID')} AS id", f"{header_field('WARC-Payload-Digest')} AS digest"
     found = {row.record_id: row for row in records.selectExpr("*", *fields).collect()}
 
     resolved = [(row, bytes(found[row.refers_to or row.record_id].payload)) for row in found.values()]
