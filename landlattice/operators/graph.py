@@ -24,7 +24,7 @@ LINKS_PER_TASK = 500_000
 _AT_HIGHER_END = "inline(array(struct(greatest(a, b) AS a, least(a, b) AS b)))"
 _AT_BOTH_ENDS = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
 
-_SHARE = "nodes array<bigint>, offsets array<bigint>, heads array<bigint>, costs array<double>, sources array<bigint>"
+_SHARE = "nodes array<bigint>, offsets array<bigint>, heads array<bigint>, costs array<double>"
 _RELAXED = "share int, distances array<double>, node array<bigint>, distance array<double>"
 
 
@@ -87,7 +87,6 @@ def _pack_share(batches):
                 offsets=offsets_of(np.bincount(tails)),
                 heads=np.concatenate([b, a])[order],
                 costs=np.tile(links["cost"].to_numpy(), 2)[order],
-                sources=np.unique(tails[np.tile(links["is_source"].to_numpy(), 2)]),
             )
         )
 
@@ -119,7 +118,8 @@ def distances_to_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     from the common nodes that another share has brought closer.
     """
     stored = measure(links.select("a", "b", "cost", "is_source", "place"))
-    ranged = stored.df.repartitionByRange(_task_count(stored, links_per_task), "place", "a", "b").drop("place")
+    tasks = _task_count(stored, links_per_task)
+    ranged = stored.df.repartitionByRange(tasks, "place", "a", "b").select("a", "b", "cost")
     shares = materialize(derive(ranged.mapInArrow(_pack_share, _SHARE), share="spark_partition_id()"))
     ends = shares.selectExpr("share", "posexplode(nodes) AS (at, node)")
     common = measure(derive(ends, _shares="count(1) OVER (PARTITION BY node)").where("_shares > 1"))
@@ -127,8 +127,9 @@ def distances_to_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     graphs = derive(shares.join(lookup_side(borders), "share", "left"), border="coalesce(border, array())")
 
     state = shares.selectExpr("share", "array_repeat(double('Infinity'), size(nodes)) AS distances")
-    starts = "transform(sources, at -> struct(int(at) AS at, 0D AS distance)) AS offers"
-    offers = measure(shares.where("size(sources) > 0").selectExpr("share", starts))
+    sources = stored.df.where("is_source").selectExpr("explode(array(a, b)) AS node").distinct()
+    starts = derive(ends.join(sources.hint("merge"), "node"), distance="0D")
+    offers = measure(summarise(starts, ["share"], offers="collect_list(struct(at, distance))"))
     while offers.rows:
         # One number per share is few enough to broadcast for any graph.
         is_active = offers.df.select("share").hint("broadcast")
@@ -141,5 +142,6 @@ def distances_to_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         told = best.where("share != best.sender")
         offers = measure(summarise(told, ["share"], offers="collect_list(struct(at, best.distance))"))
 
-    found = shares.join(state.hint("merge"), "share").selectExpr("inline(arrays_zip(nodes, distances)) AS (node, found)")
+    each_node = "inline(arrays_zip(nodes, distances)) AS (node, found)"
+    found = shares.join(state.hint("merge"), "share").selectExpr(each_node)
     return summarise(found, ["node"], distance="nullif(min(found), double('Infinity'))")

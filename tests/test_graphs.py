@@ -45,6 +45,12 @@ def test_shortest_paths(spark, links_per_task):
     assert_same_rows(distances_to_sources(table, links_per_task), brute.shortest_distances(links).items())
 
 
+def test_a_source_counts_in_every_share_that_has_its_node(spark):
+    links = [(0, spoke, 1.0, spoke == 1, spoke) for spoke in range(1, 40)]
+    table = frame(spark, links, "a bigint, b bigint, cost double, is_source boolean, place bigint")
+    assert_same_rows(distances_to_sources(table, 10), [(node, float(node > 1)) for node in range(40)])
+
+
 def test_density_clusters_with_crowds(spark, either_join):
     random = np.random.default_rng(3)
     along = np.linspace(0, 1, 150)[:, None] * (30, 12)
