@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, fields
 from datetime import date
 
@@ -21,10 +21,10 @@ def _add_scene_filter(command: argparse.ArgumentParser, default: SceneFilter) ->
     command.set_defaults(**asdict(default))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="python -m landlattice", description=__doc__)
+def _parser(jobs: Mapping[str, Callable], package: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=f"python -m {package}", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument(
@@ -41,9 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark=None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, folder = JOBS[options.pop("job")], options.pop("save_to")
+def main(
+    arguments: Sequence[str] | None = None, spark=None, jobs: Mapping[str, Callable] = JOBS, package: str = __package__
+) -> None:
+    options = vars(_parser(jobs, package).parse_args(arguments))
+    job, folder = jobs[options.pop("job")], options.pop("save_to")
     if "collections" in options:
         options["wanted"] = SceneFilter(**{field.name: options.pop(field.name) for field in fields(SceneFilter)})
     result = job(spark or build_session(), **options)

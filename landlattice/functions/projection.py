@@ -85,7 +85,8 @@ def _lambert_conic(parallels: tuple[float, float], origin: tuple[float, float],
         return maths.asinh(maths.tan(lat)) - _E * maths.atanh(_E * maths.sin(lat))
 
     first, second = map(math.radians, parallels)
-    cone = math.log(_parallel_radius(first) / _parallel_radius(second)) / (isometric(math, second) - isometric(math, first))
+    narrowing = math.log(_parallel_radius(first) / _parallel_radius(second))
+    cone = narrowing / (isometric(math, second) - isometric(math, first))
     scale = _parallel_radius(first) * math.exp(cone * isometric(math, first)) / cone
 
     def radius_at(maths, lat):
@@ -103,7 +104,8 @@ def _albers_conic(parallels: tuple[float, float], origin: tuple[float, float], o
         return SEMI_MAJOR_AXIS_M**2 * (1 - _E**2) * (sine / (1 - _E**2 * sine * sine) + maths.atanh(_E * sine) / _E)
 
     first, second = map(math.radians, parallels)
-    cone = (_parallel_radius(first) ** 2 - _parallel_radius(second) ** 2) / (area_to(math, second) - area_to(math, first))
+    narrowing = _parallel_radius(first) ** 2 - _parallel_radius(second) ** 2
+    cone = narrowing / (area_to(math, second) - area_to(math, first))
     at_equator = _parallel_radius(first) ** 2 + cone * area_to(math, first)
 
     def radius_at(maths, lat):

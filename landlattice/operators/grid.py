@@ -77,9 +77,14 @@ class GridIndex(NamedTuple):
     def join_cells(self, rows: DataFrame, test: str = "true", how: str = "inner") -> DataFrame:
         """Join rows that name their cell with the index rows of that cell for which ``test`` holds."""
         located = rows.withColumnsRenamed({"cell_size": "_size", "cell_x": "_x", "cell_y": "_y"})
-        if self.occupied is not None and self.occupied is not self.cells and how == "inner":
-            in_block = _is_same_cell(*(f"shiftright({axis}, {self.block_bits})" for axis in ("_x", "_y")))
-            located = located.join(self.occupied, F.expr(in_block), "left_semi")
+        if self.occupied is not None and self.occupied is not self.cells:
+            in_block = F.expr(_is_same_cell(*(f"shiftright({axis}, {self.block_bits})" for axis in ("_x", "_y"))))
+            if how == "inner":
+                located = located.join(self.occupied, in_block, "left_semi")
+            elif len(self.cell_sizes) > 1:
+                # A left join has to keep a row that is near nothing, but at one cell size only.
+                is_needed = f"cell_size IS NOT NULL OR _size = {double(self.cell_sizes[0])}"
+                located = located.join(self.occupied, in_block, "left").where(is_needed).drop(*CELL_KEY)
         condition = F.expr(f"{_is_same_cell('_x', '_y')} AND ({test})")
         return located.join(self.cells, condition, how).drop("_size", "_x", "_y")
 

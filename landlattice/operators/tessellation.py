@@ -75,7 +75,7 @@ def _parts(df: DataFrame, geom: str, resolution: int) -> DataFrame:
 
 
 def _blocks_with_outlines(resolution: int, parts: pa.Array, outlines: pa.Array) -> Iterator[tuple]:
-    """``polygon_blocks``, with each outline on the polygon's only block, or on the first that is seen to give a chip."""
+    """``polygon_blocks``, with each outline on the polygon's only block, or on the first that gives a chip."""
     waiting = outlines.is_valid().to_pylist()
     for rows, pieces, boxes in polygon_blocks(resolution, parts):
         carried = [None] * len(rows)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
@@ -62,7 +61,8 @@ def _pieces(parts: pa.Array, levels: pa.Array, are_areas: pa.Array) -> Iterator[
 
     is_whole = (low == high).all(axis=1)
     yield finished(rows[is_whole], low[is_whole], parts.take(rows[is_whole]))
-    others = zip(rows[~is_whole], FlatParts.from_arrow(parts.take(rows[~is_whole])).to_lists(), low[~is_whole], high[~is_whole])
+    rows, low, high = (values[~is_whole] for values in (rows, low, high))
+    others = zip(rows, FlatParts.from_arrow(parts.take(rows)).to_lists(), low, high)
     cut = ((row, *piece) for row, *shape in others for piece in _halve(*shape, counts[row], is_area[row]))
     while some := list(islice(cut, 4096)):
         owners, tiles, pieces = zip(*some)

@@ -146,8 +146,8 @@ def publish_band_pixels(tables: Namespace, assets: DataFrame, manifest: DataFram
     """
     tiles, unreadable = ingest_bands(assets, manifest)
     unnamed = derive(assets.where("href IS NULL"), problem="'the item has no such asset'")
-    failures = stack(rows.selectExpr("scene_id", "band AS part", "problem") for rows in (unnamed, unreadable)).distinct()
-    failures = lookup_side(failures)
+    failures = stack(rows.selectExpr("scene_id", "band AS part", "problem") for rows in (unnamed, unreadable))
+    failures = lookup_side(failures.distinct())
     tiles = tiles.join(failures, "scene_id", "left_anti")
     misfits = alignment_report(tiles, _FOUR_BANDS).where("grids > 1").selectExpr(
         "scene_id", "concat_ws('/', tile_row, tile_col) AS part", "'the bands differ in grid or system' AS problem"

@@ -26,7 +26,7 @@ def stored_infra_in_localities(
     tables: Namespace, pattern: str | None = None, table: str = "silver_locality"
 ) -> DataFrame:
     """The infrastructure strictly inside each locality, or inside those whose name matches a LIKE pattern."""
-    chips = tables.scan_table(table).selectExpr("ufi AS locality_ufi", "locality", "cellid", "core", "chip", "geom_4326")
+    chips = tables.scan_table(table).withColumnRenamed("ufi", "locality_ufi").drop("pfi")
     chips = chips if pattern is None else filter_name_like(chips, "locality", pattern)
     points = tables.scan_table("silver_road_infra").drop("geom_4326")
     return join_points_in_chipped_polygons(points, chips, "locality_ufi")
@@ -59,7 +59,8 @@ def _answer(tables: Namespace, locality_pattern: str | None, road_name: str | No
     # A point is in one cell, so figures per cell add up, and a crowded cell's pairs are never listed.
     cells = summarise(tables.scan_table("silver_road_infra"), ["h3"], **_POINT_FIGURES)
     totals = {name: f"{total}({name})" for name, total in zip(_POINT_FIGURES, ("sum", "sum", "min", "max"))}
-    return summarise(join_points_along_lines(cells, _road_cells(tables, road_name)), ["road_ufi", "ezi_rdname"], **totals)
+    pairs = join_points_along_lines(cells, _road_cells(tables, road_name))
+    return summarise(pairs, ["road_ufi", "ezi_rdname"], **totals)
 
 
 def answer_from_stored_indexes(
@@ -79,6 +80,7 @@ def answer_from_stored_indexes(
         raise ValueError(f"the questions are {', '.join(_TABLES_BY_QUESTION)}")
     tables, questions = Namespace.named_or_new(spark, namespace), [question] if question else list(_TABLES_BY_QUESTION)
     build_missing_indexes(tables, data_dir, *(table for asked in questions for table in _TABLES_BY_QUESTION[asked]))
-    answers = concurrently(spark, *(partial(_answer, tables, locality_pattern, road_name, asked) for asked in questions))
+    answer = partial(_answer, tables, locality_pattern, road_name)
+    answers = concurrently(spark, *(partial(answer, asked) for asked in questions))
     named = {asked: rows.toDF("feature_id", "label", *_POINT_FIGURES) for asked, rows in zip(questions, answers)}
     return stack_named(named, "question")

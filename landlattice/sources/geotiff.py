@@ -85,7 +85,8 @@ def ingest_rasters(
 
     The tiles are staged as Parquet, so whatever needs only their frames or ranges reads no cells.
     """
-    decoded = derive(decode_tiles(files, tile_size, split_bytes, srids), low="array_min(cells)", high="array_max(cells)")
+    extremes = {"low": "array_min(cells)", "high": "array_max(cells)"}
+    decoded = derive(decode_tiles(files, tile_size, split_bytes, srids), **extremes)
     seen, is_partly_read = Observation(), "max(problem IS NOT NULL AND tile_row IS NOT NULL) AS is_partly_read"
     stored = Scratch(files.sparkSession, "tiles").store(decoded.observe(seen, F.expr(is_partly_read)))
     kept = [name for name in files.columns if name not in _SOURCE_COLUMNS]

@@ -106,7 +106,8 @@ def ingest_geojson_points(files: DataFrame, properties: str, keep: tuple[str, ..
         *(f"_json.value.properties.{quoted(name.upper())} AS {quoted(name)}" for name in fields.names),
         *(f"IF(array_size({position}) > 1, {position}[{at}], NULL) AS {axis}" for at, axis in enumerate("xy")),
     )
-    rejects = derive_once(lines, _json=from_json_object("line", "struct<type: string>")).where("_json.is_object IS NULL")
+    skimmed = derive_once(lines, _json=from_json_object("line", "struct<type: string>"))
+    rejects = skimmed.where("_json.is_object IS NULL")
     reported = (r"trim(TRAILING '\r' FROM line) AS text", "'not a JSON object' AS problem")
     return Loaded(records, rejects.selectExpr(*keep, "line_no", *reported))
 

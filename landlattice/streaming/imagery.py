@@ -48,7 +48,8 @@ class SceneCatalog:
     def __init__(self, tables: Namespace):
         item_schema = f"bucket int, harvest_id bigint, collection string, {_SCENE_SCHEMA}"
         self.items = KeyedTable(tables, "current_items", ["bucket", "scene_id"], item_schema)
-        self.wanted = KeyedTable(tables, "wanted_items", ["cell", "scene_id"], f"cell int, is_current boolean, {_SCENE_SCHEMA}")
+        wanted_schema = f"cell int, is_current boolean, {_SCENE_SCHEMA}"
+        self.wanted = KeyedTable(tables, "wanted_items", ["cell", "scene_id"], wanted_schema)
 
     def update(self, versions: DataFrame, wanted: SceneFilter, batch_id: int) -> None:
         """Store the latest of some items' versions, and withdraw the others from their cells."""
@@ -68,7 +69,8 @@ class SceneCatalog:
             f"explode(sequence({_cell_index(f'{low} - {_CELL_DEGREES}')}, {_cell_index(high)}))"
             for low, high in (("south", "north"), ("west", "east"))
         )
-        cells = derive(derive(places, row=rows), column=columns).selectExpr("collect_set(row * 1000 + column)").first()[0]
+        reached = derive(derive(places, row=rows), column=columns)
+        cells = reached.selectExpr("collect_set(row * 1000 + column)").first()[0]
         return self.wanted.read(where=_is_among("cell", [_LARGE_SCENES, *cells])).where("is_current")
 
 

@@ -1,13 +1,22 @@
 """What holds for every job: it copes with empty tables, and it can be run from the command line."""
 
+from datetime import date
+
 import pytest
 
 from landlattice.__main__ import main
 from landlattice.jobs import JOBS
+from landlattice.operators.scenes import SceneFilter
+from tests.compare import assert_same_rows
 from tests.samples import write_datasets
 
 # Summaries have rows even if there is nothing to summarise.
-ROWS_WITHOUT_INPUT = {"load_bronze_layers": 5, "drop_empty_columns": 37, "flood_exposure_rollup": 1, "build_stored_indexes": 5}
+ROWS_WITHOUT_INPUT = {
+    "load_bronze_layers": 5,
+    "drop_empty_columns": 37,
+    "flood_exposure_rollup": 1,
+    "build_stored_indexes": 5,
+}
 
 
 @pytest.fixture(scope="module")
@@ -27,10 +36,12 @@ def test_command_line(spark, tmp_path):
 
 
 def test_search_settings_on_the_command_line(spark, data_dir, tmp_path):
-    options = ["--collections", "other", "sentinel-2-l2a", "--first-day", "2022-11-01", "--last-day", "2022-11-30"]
-    main(["search_scenes", data_dir, *options, "--max-cloud", "60", "--save-to", str(tmp_path / "out")], spark)
-    found = spark.read.parquet(str(tmp_path / "out")).selectExpr("collect_set(month(sensed_at))", "max(cloud_cover)")
-    assert found.first()[0] == [11] and 10 < found.first()[1] < 60
+    options = ["--collections", "other", "sentinel-2-l2a", "--first-day", "2022-10-05", "--last-day", "2023-02-20"]
+    main(["search_scenes", data_dir, *options, "--max-cloud", "95", "--save-to", str(tmp_path / "out")], spark)
+    search, found = JOBS["search_scenes"], spark.read.parquet(str(tmp_path / "out"))
+    wanted = SceneFilter(["other", "sentinel-2-l2a"], date(2022, 10, 5), date(2023, 2, 20), 95)
+    assert_same_rows(found, search(spark, data_dir, wanted))
+    assert found.where("cloud_cover > 10 AND month(sensed_at) != 1").count() > 0
 
 
 def test_inputs_in_a_store_that_only_spark_reads(spark, data_dir):

@@ -321,7 +321,8 @@ def test_zipped_registers(spark, tables, tmp_path):
         "null": None,
     }
     archives = [{"archive_path": path, "content": content} for path, content in contents.items()]
-    loaded = deliveries.read_file_geodatabase(spark, samples.write_datasets(tmp_path, register_archives=archives), tables.name)
+    folder = samples.write_datasets(tmp_path, register_archives=archives)
+    loaded = deliveries.read_file_geodatabase(spark, folder, tables.name)
     assert_same_rows(loaded, [("sound", 1, 10**10, 12, *[None] * 4, "POINT (2.5 3.0)"), ("sound", 3, 2, *[None] * 6)])
     assert_same_rows(tables.scan_table("register_problems").select("archive_path"), zip(list(contents)[2:]))
 

@@ -17,7 +17,7 @@ from landlattice.plans.maps import publish_vector_map_tiles
 from landlattice.sources.datasets import DATASETS
 from landlattice.sources.geojson import read_tile
 from tests import brute
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.samples import frame, line_text, polygon_text, shapes, square, star
 
 HALF = math.pi * 6378137
@@ -32,6 +32,12 @@ def test_a_state_sized_polygon_is_shared_among_tasks(spark):
     assert overlap_areas(land, everywhere, 2048.0).first().overlap == pytest.approx(brute.area([state]), rel=1e-9)
 
 
+def test_two_detailed_polygons_in_one_cell(spark):
+    outline = [star(np.random.default_rng(3), (200, 200), 150, 600)]
+    ours, theirs = (shapes(spark, [polygon_text(outline)], key) for key in ("id", "other"))
+    assert overlap_areas(ours, theirs).first().overlap == pytest.approx(brute.area([outline]), rel=1e-9)
+
+
 def test_a_polygon_of_many_blocks_has_its_outline_once(spark):
     random = np.random.default_rng(1)
     texts = [polygon_text([star(random, (145, -37), radius, 5)]) for radius in (1e-5, 0.01, 0.05, 0.06, 0.1)]
@@ -56,7 +62,8 @@ def tile_centroids(parts, is_area: bool, zoom: int):
     for x, y in product(columns, rows):
         window = square(x * size - HALF, HALF - (y + 1) * size, size)
         if is_area:
-            measure, *weighted = brute.moments([[brute.clip_to_convex(ring, window) for ring in part] for part in parts])
+            clipped = [[brute.clip_to_convex(ring, window) for ring in part] for part in parts]
+            measure, *weighted = brute.moments(clipped)
         else:
             lengths, middles, (held,) = brute.pieces_inside(sum(parts, []), [[window]])
             measure, weighted = lengths[held].sum(), lengths[held] @ middles[held]
@@ -68,7 +75,8 @@ def test_tiles_at_the_edges_of_the_world(spark):
     area = [[square(-1.2 * HALF, -0.3 * HALF, 1.5 * HALF), square(-0.8 * HALF, 0.1 * HALF, 0.6 * HALF)]]
     line = [[np.array([(-3, -0.9), (0.1, 0.2), (0.2, 5)]) * HALF], [np.array([(0.3, 0.3), (0.31, 0.3)]) * HALF]]
     texts = [polygon_text(*area), line_text(*sum(line, [])), "LINESTRING (0 1, 0 9)", "LINESTRING (1 1, 1 1)", None]
-    expected = [(n, z, *piece) for z in range(6) for n, s in enumerate([area, line]) for piece in tile_centroids(s, n == 0, z)]
+    expected = [(0, zoom, *piece) for zoom in range(6) for piece in tile_centroids(area, True, zoom)]
+    expected += [(1, zoom, *piece) for zoom in range(6) for piece in tile_centroids(line, False, zoom)]
     expected += [(2, z, 2**z // 2, (2**z - 1) // 2, 0.0, 5.0) for z in range(6)]
     assert_same_rows(cut_into_tiles(shapes(spark, texts, srid=3857), 0, 5).drop("geom"), expected, 1e-4)
 
@@ -80,7 +88,8 @@ def test_published_tiles_cover_every_feature_exactly(spark, data_dir, tmp_path):
         kind, nested = feature["geometry"]["type"], feature["geometry"]["coordinates"]
         members = nested if "Multi" in kind else [nested]
         parts = [list(map(brute.to_mercator, member if "Polygon" in kind else [member])) for member in members]
-        covered[row.layer, row.source_id, row.zoom] += brute.area(parts) if "Polygon" in kind else brute.length(sum(parts, []))
+        measure = brute.area(parts) if "Polygon" in kind else brute.length(sum(parts, []))
+        covered[row.layer, row.source_id, row.zoom] += measure
         assert feature["properties"]["tooltip"] == row.tooltip
         assert "Line" in kind or all(ring[0] == ring[-1] for member in members for ring in member)
 

@@ -128,7 +128,8 @@ def test_bad_geojson_lines_do_not_affect_the_others(spark, tmp_path, split_bytes
     if in_the_jvm:
         loaded = ingest_geojson_points(files, "id bigint, name string", (), split_bytes or 1 << 20)
     else:
-        loaded = ingest_layers(files, read_geojson_points, "id bigint, name string, x double, y double", (), split_bytes)
+        schema = "id bigint, name string, x double, y double"
+        loaded = ingest_layers(files, read_geojson_points, schema, (), split_bytes)
     assert_same_rows(loaded.records, [(1, 1, "Zoë ", 1.0, 2.5), (5, *[None] * 4), (6, *[None] * 4)])
     assert_same_rows(loaded.rejects.select("line_no"), [(3,), (4,), (7,)])
 

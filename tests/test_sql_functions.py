@@ -91,4 +91,5 @@ def test_road_density_from_one_nested_statement(spark, data_dir, tables):
     lengths = defaultdict(list)
     for cell, kind, _, _, length in theirs:
         lengths[cell, f"{cell:x}", kind].append(length)
-    assert_same_rows(result, [(*key, len(found), sum(found)) for key, found in lengths.items() if sum(found) >= 1], 1e-5)
+    expected = [(*key, len(found), sum(found)) for key, found in lengths.items() if sum(found) >= 1]
+    assert_same_rows(result, expected, 1e-5)

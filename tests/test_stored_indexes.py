@@ -24,7 +24,7 @@ def summary(question, pairs):
     points = defaultdict(list)
     for feature, label, ufi in pairs:
         points[feature, label].append(ufi)
-    return [(question, *feature, len(found), len(set(found)), min(found), max(found)) for feature, found in points.items()]
+    return [(question, *feature, len(ids), len(set(ids)), min(ids), max(ids)) for feature, ids in points.items()]
 
 
 def test_answers_come_from_the_stored_tables_alone(spark, data_dir, tables):
@@ -75,7 +75,8 @@ def test_points_on_cell_sides_are_found_in_one_scan(spark, tmp_path, capsys):
 )
 def test_a_polar_shape_is_reported_and_the_rest_is_stored(spark, tables, tmp_path, job, layer, key, table):
     rings = [square(2_500_000, north, 100) for north in (2_500_000, -5_960_000)]
-    rows = [{key: n, "geometry": line_text(r[:2]) if layer == "roads" else polygon_text([r])} for n, r in enumerate(rings)]
+    texts = [line_text(ring[:2]) if layer == "roads" else polygon_text([ring]) for ring in rings]
+    rows = [{key: number, "geometry": text} for number, text in enumerate(texts)]
     for kept, rejected in ((rows, [(1, "too close to a pole")]), (rows[:1], [])):
         chips = job(spark, write_datasets(tmp_path, **{layer: kept}), tables.name)
         assert rows_of(chips.select(key).distinct()) == [(0,)]
@@ -88,7 +89,8 @@ def test_a_failed_overwrite_leaves_the_old_rows_and_no_litter(spark, tables):
 
     tables.overwrite_table("numbers", spark.range(3))
     with pytest.raises(Exception, match="made-up failure"):
-        tables.overwrite_table("numbers", spark.range(9, numPartitions=1).where("assert_true(id < 7, 'made-up failure') IS NULL"))
+        failing = spark.range(9, numPartitions=1).where("assert_true(id < 7, 'made-up failure') IS NULL")
+        tables.overwrite_table("numbers", failing)
     assert (tables.scan_table("numbers").count(), copies()) == (3, 1)
     assert (tables.overwrite_table("numbers", spark.range(5)).count(), copies()) == (5, 1)
 

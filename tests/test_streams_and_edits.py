@@ -14,6 +14,7 @@ from landlattice.plans import edits
 from landlattice.plans.inputs import flood_index
 from landlattice.sources.datasets import DATASETS, read_dataset
 from landlattice.sources.files import locate
+from landlattice.sources.folders import Folder
 from landlattice.streaming import edits as edit_streams
 from landlattice.streaming import feeds, floods, imagery, sql
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -84,7 +85,7 @@ def test_one_item_reads_only_its_part_of_the_catalog(spark, tables, capsys):
     scenes = [(f"{x}/{y}", x, y, x + 1.0, y + 1.0) for x in range(-170, 170, 5) for y in range(-60, 60, 5)]
     box = "west double, south double, east double, north double"
     versions = frame(spark, [*scenes, ("world", -180, -90, 180, 90)], f"scene_id string, {box}").selectExpr(
-        "*", "0 AS bucket", "1L AS harvest_id", "'optical' AS collection", "localtimestamp() sensed_at", "0D cloud_cover"
+        "*", "0 bucket", "1L harvest_id", "'optical' collection", "localtimestamp() sensed_at", "0D cloud_cover"
     )
     catalog.update(versions, wanted, 0)
     near = catalog.wanted_near(frame(spark, [(146, -34, 146.1, -33.9)], box))
@@ -95,7 +96,8 @@ def test_one_item_reads_only_its_part_of_the_catalog(spark, tables, capsys):
 
 def test_a_tile_waits_for_its_partner_without_python(spark, tables, tmp_path, capsys):
     def finished_after(*arrivals):
-        rows = [("s", band, 0, col, "", datetime(2023, 1, 1), 1, 1, 0.0, 0.0, 10.0, -10.0, [v]) for band, col, v in arrivals]
+        place = (datetime(2023, 1, 1), 1, 1, 0.0, 0.0, 10.0, -10.0)
+        rows = [("scene", band, 0, col, "", *place, [value]) for band, col, value in arrivals]
         frame(spark, rows, DATASETS["band_tiles"].schema).write.parquet(str(tmp_path), "append")
         writer = imagery.ndvi_tile_writer(feeds.read_feed(spark, str(tmp_path), "band_tiles", 10), tables)
         query = writer.trigger(availableNow=True).start()
@@ -106,7 +108,7 @@ def test_a_tile_waits_for_its_partner_without_python(spark, tables, tmp_path, ca
     assert finished_after(("B08", 0, 3), ("B04", 1, 1)) == []
     assert finished_after(("B08", 1, 1), ("B08", 0, 3)) == [(1, [0])]
     assert finished_after(("B04", 0, 1), ("B04", 1, 1), ("B08", 1, 1)) == [(0, [0.5]), (1, [0])]
-    assert [path.name for path in sorted(Path(locate(tables.folder("waiting_tiles"))[1]).iterdir())] == ["batch=1", "batch=2"]
+    assert Folder(spark, tables.folder("waiting_tiles")).names() == ["batch=1", "batch=2"]
     imagery.pair_bands(spark.read.parquet(str(tmp_path))).explain()
     plans = capsys.readouterr().out
     assert "Deduplicate" in plans and not re.search("EvalPython|InPandas|InArrow", plans)
