@@ -167,7 +167,7 @@ def _on_islands(packings: DataFrame, run_epoch) -> DataFrame:
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, evolution: Evolution = Evolution()
 ) -> DataFrame:
-    """Tokenize documents and pack them into as few sequences as can be found: ``sequence_id``, ``token_ids``, ``pieces``.
+    """Tokenize documents and pack them into few sequences, each a row of ``sequence_id``, ``token_ids``, ``pieces``.
 
     ``token_ids`` holds little-endian unsigned 32-bit ids, and ``pieces`` says which ``doc_id`` and ``piece`` stands
     at which ``offset`` for which ``length``. Only documents longer than ``max_tokens`` are cut.

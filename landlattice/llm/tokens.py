@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -13,16 +14,18 @@ from tokenizers import Tokenizer
 
 from landlattice.kernels.batches import expand_ranges, offsets_of
 from landlattice.llm.corpus import ids_and_texts
-from landlattice.llm.words import Words, bounded_batches
+from landlattice.llm.words import bounded_batches
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-_BATCH_BYTES = 8 << 20
-_CACHE_BYTES = 32 << 20
-_WORDS_PER_CALL = 256
+_BATCH_BYTES = 4 << 20
+_CACHE_BYTES = 16 << 20
+_UNITS_PER_CALL = 256
 
-# Words, and the ways to space them, that show whether a tokenizer looks at each word alone.
-_PROBE_WORDS = ["Two", "plain", "wörds,", "it's", "42", "(7)", "~", "!?"]
-_PROBE_GAPS = [" ", "  ", "\n", "\t", "\r\n", "\v\f"]
+# Latin, Greek and Cyrillic letters that are still letters when normalized and lower-cased, which the dotted I is not.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]+$"
+
+# A text on which the shortcut of ``_Encoder`` gives other ids, unless it suits the tokenizer.
+_PROBE = " Two  PLAIN\twörds,\r\nit's 42\v\f(sure)!? End.\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,53 +34,78 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class _Encoder:
-    """Texts to lists of ids. If the tokenizer drops white space, a task tokenizes each distinct word only once."""
+    """Texts to lists of ids.
+
+    Some tokenizers drop white space and case, and end a token where letters end. For those, the ids of a word are
+    those of its letters and then of the punctuation after them, and a task tokenizes each distinct such unit only once.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._divider, alone = self._ids("~"), [token for word in _PROBE_WORDS for token in self._ids(word)]
-        self._is_wordwise = len(self._divider) == 1 and all(
-            self._ids(gap.join(["", *_PROBE_WORDS, ""])) == alone for gap in _PROBE_GAPS
-        )
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
+        probe = pa.array([_PROBE])
+        self._has_units = bool(suffix) and self._by_unit(probe).equals(self._one_by_one(probe))
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        if not self._is_wordwise:
-            return self._one_by_one(texts.to_pylist())
-        if self._words.nbytes > _CACHE_BYTES:
+        return self._by_unit(texts) if self._has_units else self._one_by_one(texts)
+
+    def _by_unit(self, texts: pa.Array) -> pa.LargeListArray:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.string())
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.match_substring_regex(stems, _PLAIN_LETTERS)
+        words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+        lengths, heads = (pc.binary_length(part).to_numpy() for part in (words, pc.if_else(is_plain, stems, words)))
+        bounds = offsets_of(np.column_stack([heads, lengths - heads]).ravel()).astype(np.int32)
+        by_unit = self._cached(pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), words.buffers()[2]))
+        by_word = pa.LargeListArray.from_arrays(by_unit.offsets.to_numpy()[::2], by_unit.values).take(coded.indices)
+        return pa.LargeListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+
+    def _cached(self, units: pa.Array) -> pa.LargeListArray:
+        if self._units.nbytes > _CACHE_BYTES:
             self._forget()
-        words = Words.of(texts)
-        coded = words.strings().dictionary_encode()
-        at = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = coded.dictionary.filter(at < 0)
-        at[at < 0] = len(self._words) + np.arange(len(new))
-        runs = (new[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(new), _WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._in_one_call, runs)])
-        by_word = self._word_ids.take(at).take(coded.indices)
-        return pa.LargeListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        coded = units.dictionary_encode()
+        # The batch's units are the fewer, so the hash table is built on them.
+        found = pc.index_in(self._units, coded.dictionary).fill_null(-1).to_numpy()
+        place = np.full(len(coded.dictionary), -1)
+        place[found[found >= 0]] = np.flatnonzero(found >= 0)
+
+        new = np.flatnonzero(place < 0)
+        is_plain = pc.match_substring_regex(coded.dictionary.take(new), _PLAIN_LETTERS).to_numpy(zero_copy_only=False)
+        place[np.append(new[is_plain], new[~is_plain])] = len(self._units) + np.arange(len(new))
+        plain, others = coded.dictionary.take(new[is_plain]), coded.dictionary.take(new[~is_plain])
+        calls = (self._in_one_call(plain[at : at + _UNITS_PER_CALL]) for at in range(0, len(plain), _UNITS_PER_CALL))
+        self._units = pa.concat_arrays([self._units, plain, others])
+        self._unit_ids = pa.concat_arrays([self._unit_ids, *calls, self._one_by_one(others)])
+        return self._unit_ids.take(place[coded.indices])
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), self._one_by_one([])
+        self._units = pa.array([], pa.string())
+        self._unit_ids = self._one_by_one(self._units)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _one_by_one(self, texts: list[str]) -> pa.LargeListArray:
-        lists = list(map(self._ids, texts))
+    def _one_by_one(self, texts: pa.Array) -> pa.LargeListArray:
+        lists = list(map(self._ids, texts.to_pylist()))
         ids = np.fromiter(chain.from_iterable(lists), np.uint32)
         return pa.LargeListArray.from_arrays(offsets_of(list(map(len, lists))), ids)
 
-    def _in_one_call(self, words: list[str]) -> pa.LargeListArray:
-        """A divider after each word marks its end, unless some word has the divider's id in it."""
-        ids = np.array(self._ids(" ~ ".join([*words, ""])), np.uint32)
-        ends = np.flatnonzero(ids == self._divider[0])
-        if len(ends) != len(words):
-            return self._one_by_one(words)
-        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+    def _in_one_call(self, units: pa.Array) -> pa.LargeListArray:
+        """Each run of letters has at least one token that ends a word. If none has more, those tokens divide them."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(units)], units), " ")[0].as_py()
+        ids = np.array(self._ids(joined), np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(units):
+            return self._one_by_one(units)
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -91,6 +119,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches):
+        # Workers are reused, and both allocators keep what earlier tasks have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         encoder = _Encoder(definition.value)
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             encoded = encoder.encode(batch["text"])

@@ -67,10 +67,17 @@ def test_tokenizing_by_word_gives_the_same_ids(both_tokenizers, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == wanted
 
 
+def test_any_letter_before_punctuation(both_tokenizers):
+    encoder, tokenizer = both_tokenizers
+    text = " ".join(f"A{chr(code)}." for code in range(0x2200))
+    assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 @pytest.mark.parametrize("vocabulary", [WORD_BPE, BYTE_BPE])
 def test_sequences_hold_exactly_the_documents(spark, vocabulary):
     evolution, found = Evolution(pool_pieces=100), Counter()
-    for row in pack_documents(documents(spark, odd_documents()), tokenizer_path(vocabulary), 256, 1, evolution).collect():
+    sequences = pack_documents(documents(spark, odd_documents()), tokenizer_path(vocabulary), 256, 1, evolution)
+    for row in sequences.collect():
         assert len(row.token_ids) == 4 * sum(piece.length for piece in row.pieces) <= 4 * 256
         found.update((p.doc_id, p.piece, bytes(row.token_ids[4 * p.offset :][: 4 * p.length])) for p in row.pieces)
     assert found == Counter(brute_pieces(odd_documents(), vocabulary, 256))
