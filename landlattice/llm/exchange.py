@@ -33,7 +33,7 @@ class KeyRanges(NamedTuple):
 
     def cuts(self, sorted_keys: np.ndarray) -> np.ndarray:
         """Where each range starts among some keys, and where the last one ends."""
-        firsts = np.arange(self.count, dtype=np.uint64) * np.uint64((self.space - 1) // self.count)
+        firsts = np.arange(self.count, dtype=np.uint64) * np.uint64(-(-self.space // max(self.count, 2)))
         return np.append(np.searchsorted(sorted_keys, firsts), len(sorted_keys))
 
 

@@ -1,11 +1,13 @@
-"""A read-only table from 64-bit hashes to rows of counts, kept as sorted arrays in files that tasks memory-map.
+"""A read-only table from hashes to rows of counts, kept as sorted arrays in files that tasks memory-map.
 
-Each range of the hashes is one Arrow file. Few distinct rows of counts occur, so a hash has only a short code into
-its file's list of them. The workers of a machine share the mapped pages, and the system evicts them as it needs to.
+The first bits of a hash name its shard, which is one Arrow file, and the next 48 or all the rest are stored there.
+Few distinct rows of counts occur, so a hash has only a short code into its shard's list of them. The workers of a
+machine share the mapped pages, and the system evicts them as it needs to.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -17,24 +19,49 @@ from landlattice.llm.exchange import KeyRanges
 from landlattice.llm.words import chain
 from landlattice.sources.files import locate, write_file
 
+# Well below the number of mappings that Linux allows a process.
+_MOST_OPEN_SHARDS = 8192
 
+
+@dataclass
 class HashArrays:
-    """The table in ``folder``, with ``width`` counts per hash. ``stored`` lists the ranges that have a file."""
+    """The table in ``folder``: 2 ** ``shard_bits`` shards, of which ``stored`` have a file, with ``width`` counts.
+
+    With ``is_compact`` only 48 bits are stored. An absent hash is then mistaken for one of a shard of two million
+    in fewer than one of a hundred million lookups.
+    """
 
-    def __init__(self, folder: str, ranges: KeyRanges, width: int, stored: frozenset[int] = frozenset()):
-        self.folder, self.ranges, self.width, self.stored = folder, ranges, width, stored
+    folder: str
+    shard_bits: int
+    width: int
+    is_compact: bool = False
+    stored: frozenset[int] = frozenset()
+    _open: dict[int, list[np.ndarray]] = field(default_factory=dict, init=False, repr=False)
+
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
+    @property
+    def ranges(self) -> KeyRanges:
+        return KeyRanges(1 << self.shard_bits)
+
+    def keys_of(self, hashes: np.ndarray) -> np.ndarray:
+        """64-bit hashes without the bits that are not stored."""
+        dropped = max(16 - self.shard_bits, 0) if self.is_compact else 0
+        return hashes >> dropped << dropped
 
     def write(self, shard: int, sorted_keys: np.ndarray, counts: np.ndarray) -> None:
-        """Store one range, with ``counts[column, key]``. The file appears whole, so the task can be retried."""
+        """Store one shard, with ``counts[column, key]``. The file appears whole, so the task can be retried."""
         signature = np.zeros(len(sorted_keys), np.uint64)
         for column in counts:
             signature = chain(signature, column.view(np.uint64))
         codes = pa.array(signature).dictionary_encode().indices.to_numpy()
         examples = np.empty(codes.max() + 1, np.int64)
         examples[codes] = np.arange(len(codes))
-        arrays = sorted_keys, codes.astype(np.min_scalar_type(len(examples))), counts[:, examples].T.ravel()
+        arrays = *self._halves(sorted_keys), codes.astype(np.min_scalar_type(len(examples))), counts.T[examples].ravel()
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
-        batch, sink = pa.record_batch(lists, ["keys", "codes", "counts"]), pa.BufferOutputStream()
+        batch, sink = pa.record_batch(lists, ["high", "low", "codes", "counts"]), pa.BufferOutputStream()
         with pa.ipc.new_file(sink, batch.schema) as writer:
             writer.write(batch)
         write_file(f"{self.folder}/{shard:06d}.arrow", [sink.getvalue()])
@@ -44,22 +71,41 @@ class HashArrays:
         if self.stored and not self._is_mounted:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
-    def look_up(self, sorted_keys: np.ndarray) -> np.ndarray:
-        """``counts[column, key]``, with zeros for absent keys. Sorted keys read each file once, front to back."""
-        found = np.zeros((len(sorted_keys), self.width), np.int64)
+    def look_up(self, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Some ``counts[column, row]``, and each key's row among them. Row 0, of zeros, is that of the absent keys.
+
+        Sorted keys read each file once, front to back.
+        """
+        lists, rows = [np.zeros(self.width, np.int64)], np.zeros(len(sorted_keys), np.int64)
+        listed = 1
         for shard, (first, end) in enumerate(pairwise(self.ranges.cuts(sorted_keys))):
             if first < end and shard in self.stored:
-                keys, codes, counts = self._map(shard)
-                at = np.minimum(np.searchsorted(keys, sorted_keys[first:end]), len(keys) - 1)
-                hits = np.flatnonzero(keys[at] == sorted_keys[first:end])
-                found[first + hits] = counts.reshape(-1, self.width).take(codes[at[hits]], axis=0)
-        return found.T
+                (highs, lows, codes, counts), (high, low) = self._map(shard), self._halves(sorted_keys[first:end])
+                at = np.searchsorted(highs[:-1], high)
+                while (is_early := (highs[at] == high) & (lows[at] < low) & (at < len(highs) - 1)).any():
+                    at += is_early
+                hits = np.flatnonzero((highs[at] == high) & (lows[at] == low))
+                is_used = np.bincount(codes[at[hits]]) > 0
+                rows[first + hits] = (listed - 1 + np.cumsum(is_used))[codes[at[hits]]]
+                lists.append(counts.reshape(-1, self.width)[np.flatnonzero(is_used)])
+                listed += len(lists[-1])
+        return np.vstack(lists).T, rows
 
     @property
     def _is_mounted(self) -> bool:
         return self.folder.startswith("file:")
 
+    def _halves(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = keys << self.shard_bits
+        low = (own >> 16).astype(np.uint16) if self.is_compact else own.astype(np.uint32)
+        return (own >> 32).astype(np.uint32), low
+
     def _map(self, shard: int) -> list[np.ndarray]:
-        folder = locate(self.folder)[1] if self._is_mounted else SparkFiles.get(self.folder.rpartition("/")[2])
-        with pa.memory_map(f"{folder}/{shard:06d}.arrow") as mapped:
-            return [column.values.to_numpy() for column in pa.ipc.open_file(mapped).get_batch(0).columns]
+        if shard not in self._open:
+            if len(self._open) == _MOST_OPEN_SHARDS:
+                self._open.popitem()
+            folder = locate(self.folder)[1] if self._is_mounted else SparkFiles.get(self.name)
+            with pa.memory_map(f"{folder}/{shard:06d}.arrow") as mapped:
+                columns = pa.ipc.open_file(mapped).get_batch(0).columns
+                self._open[shard] = [column.values.to_numpy() for column in columns]
+        return self._open[shard]

@@ -26,19 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from landlattice.execution import shuffle_width
 from landlattice.kernels.batches import expand_ranges, offsets_of
 from landlattice.llm.corpus import fold, ids_and_texts, read_table, short_lived_shuffles
-from landlattice.llm.exchange import (
-    GROUP_BYTES,
-    MESSAGES,
-    KeyRanges,
-    by_receiver,
-    distinct_keys,
-    read_messages,
-    write_messages,
-)
+from landlattice.llm.exchange import GROUP_BYTES, MESSAGES, by_receiver, distinct_keys, read_messages, write_messages
 from landlattice.llm.hash_arrays import HashArrays
 from landlattice.llm.words import Words, bounded_batches, chain
-from landlattice.session import fresh_folder
 from landlattice.sources.files import open_file, qualified, write_file
+from landlattice.sources.folders import Scratch
 
 # Stand-ins for the hashes of the start mark and the end token, which no word can spell.
 _START, _END = 1, 2
@@ -47,7 +39,7 @@ _START, _END = 1, 2
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SHARD_SUMS = ["tokens", "types", "adjusted", "n1", "n2", "n3", "n4"]
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_SCORES = {"doc_id": "bigint", "n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 
 
 class _Tokens(NamedTuple):
@@ -66,13 +58,25 @@ class _Tokens(NamedTuple):
         hashes[(place > 0) & (np.roll(place, -1) > 0)] = words.hashes()
         return cls(hashes, place, offsets)
 
-    def grams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where n-grams end, their distinct hashes in order, and which of those each one has."""
+    def grams(self, order: int, table: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where n-grams end, their distinct keys for a table in order, and which of those each one has."""
         hashes = self.hashes
         for _ in range(order - 1):
             hashes = chain(np.roll(hashes, 1), self.hashes)
         ends = np.flatnonzero(self.place >= order - 1)
-        return ends, *distinct_keys(hashes[ends])
+        return ends, *distinct_keys(table.keys_of(hashes[ends]))
+
+    def figures(self, order: int, table: HashArrays) -> tuple[np.ndarray, np.ndarray]:
+        """Some ``figures[column, row]``, and the row of the n-gram that ends at each token; row 0 if there is none."""
+        ends, keys, gram = self.grams(order, table)
+        (figures, row_of_key), rows = table.look_up(keys), np.zeros(len(self.place), np.int64)
+        rows[ends] = row_of_key[gram]
+        return figures, rows
+
+
+def _adjusted(figures: np.ndarray) -> np.ndarray:
+    """The adjusted counts. At the highest order they are the plain ones, and no other figure is kept."""
+    return figures[min(1, len(figures) - 1)]
 
 
 class _Level(NamedTuple):
@@ -111,14 +115,14 @@ class KneserNeyModel(NamedTuple):
         with open_file(f"{folder}/model.json") as stream:
             described = json.load(stream)
         levels = []
-        for name, ranges, width, stored, sums in described:
-            levels.append(_Level(HashArrays(f"{folder}/{name}", KeyRanges(ranges), width, frozenset(stored)), sums))
+        for name, *shape, stored, sums in described:
+            levels.append(_Level(HashArrays(f"{folder}/{name}", *shape, frozenset(stored)), sums))
             levels[-1].table.distribute(spark)
         return cls(levels)
 
     def _describe(self, folder: str) -> None:
         described = [
-            (table.folder.rpartition("/")[2], table.ranges.count, table.width, sorted(table.stored), sums)
+            (table.name, table.shard_bits, table.width, table.is_compact, sorted(table.stored), sums)
             for table, sums in self.levels
         ]
         write_file(f"{folder}/model.json", [json.dumps(described).encode()])
@@ -126,23 +130,18 @@ class KneserNeyModel(NamedTuple):
     def _probabilities(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in training, and its probability after the tokens before it."""
         unigrams, sums = self.levels[0], self.levels[0].sums
-        ends, keys, gram = tokens.grams(1)
-        figures = unigrams.table.look_up(keys)
-        counts = figures[0][gram]
+        figures, rows = tokens.figures(1, unigrams.table)
         spare = unigrams.discounts[1:] @ [sums["n1"], sums["n2"], sums["types"] - sums["n1"] - sums["n2"]]
         shares = unigrams.discounted(figures[1]) + spare / (sums["types"] + 1)
-        probability = (shares / sums["adjusted"])[gram] if sums["adjusted"] else np.ones(len(gram))
+        counts = figures[0][rows]
+        probability = (shares / sums["adjusted"])[rows] if sums["adjusted"] else np.ones(len(rows))
 
         for order, level in enumerate(self.levels[1:], 2):
-            total, spare = np.zeros((2, len(probability)))
-            total[ends] = figures[2][gram]
-            spare[ends] = sum(discount * n for discount, n in zip(level.discounts[1:], figures[3:]))[gram]
-            ends, keys, gram = tokens.grams(order)
-            figures = level.table.look_up(keys)
-            own = level.discounted(figures[0 if level is self.levels[-1] else 1])[gram]
-            is_seen = total[ends - 1] > 0
-            at = ends[is_seen]
-            probability[at] = (own[is_seen] + spare[at - 1] * probability[at]) / total[at - 1]
+            contexts, total = np.roll(rows, 1), np.maximum(figures[2], 1)
+            backoff = np.where(figures[2] > 0, level.discounts[1:] @ figures[3:] / total, 1)
+            figures, rows = tokens.figures(order, level.table)
+            own = level.discounted(_adjusted(figures))
+            probability = own[rows] / total[contexts] + backoff[contexts] * probability
         return counts, probability
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -161,34 +160,30 @@ class KneserNeyModel(NamedTuple):
                 counts, probability = self._probabilities(tokens)
                 terms = 1, counts.clip(0, 1), np.log10((counts + 1) / base_total), np.log10(probability)
                 sums = [np.add.reduceat(np.where(tokens.place > 0, term, 0), tokens.offsets[:-1]) for term in terms]
-                yield pa.record_batch([batch["doc_id"], *sums], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                yield pa.record_batch([batch["doc_id"], *sums], list(_SCORES))
 
-        scores = ids_and_texts(docs).mapInArrow(score, _SCORES)
+        scores = ids_and_texts(docs).mapInArrow(score, ", ".join(map(" ".join, _SCORES.items())))
         return scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
 
 
 def _neighbour_shares(tokens: _Tokens, order: int, above: _Level) -> Iterator[np.ndarray]:
     """What the n-gram that ends at each token adds to its adjusted count, then to its four figures as a context."""
-    ends, keys, gram = tokens.grams(order + 1)
-    figures = above.table.look_up(keys)
-    share, adjusted = 1 / figures[0], figures[min(1, above.table.width - 1)]
-    added = (tokens.place > 0).astype(float)
-    added[ends] = share[gram]
-    yield added
+    figures, rows = tokens.figures(order + 1, above.table)
+    share, adjusted, following = 1 / np.maximum(figures[0], 1), _adjusted(figures), np.roll(rows, -1)
+    # Nothing stands before an n-gram that begins with the start mark, so each of its occurrences adds one.
+    yield share[rows] * (tokens.place > 0)
     for weight in (adjusted, adjusted == 1, adjusted == 2, adjusted > 2):
-        added = np.zeros(len(added))
-        added[ends - 1] = (share * weight)[gram]
-        yield added
+        yield (share * weight)[following]
 
 
-def _count_grams(order: int, above: _Level | None, ranges: KeyRanges, batches):
+def _count_grams(order: int, above: _Level | None, table: HashArrays, batches):
     for batch in bounded_batches(batches, "text", GROUP_BYTES):
         tokens = _Tokens.of(batch["text"])
-        ends, keys, gram = tokens.grams(order)
+        ends, keys, gram = tokens.grams(order, table)
         columns = [keys, np.bincount(gram, tokens.place[ends] > 0).astype(np.uint32)]
         for added in _neighbour_shares(tokens, order, above) if above else ():
             columns.append(np.bincount(gram, added[ends]).astype(np.float32))
-        yield from write_messages(0, ranges.cuts(keys), columns).to_batches()
+        yield from write_messages(0, table.ranges.cuts(keys), columns).to_batches()
 
 
 def _store_shard(table: HashArrays, inbox: pa.Table) -> pa.Table:
@@ -197,14 +192,16 @@ def _store_shard(table: HashArrays, inbox: pa.Table) -> pa.Table:
     figures = np.array([np.bincount(gram, column).round().astype(np.int64) for column in columns])
     shard = inbox["receiver"][0].as_py()
     table.write(shard, keys, figures)
-    adjusted = figures[min(1, table.width - 1)]
-    sums = figures[0].sum(), np.count_nonzero(figures[0]), adjusted.sum(), *np.bincount(adjusted.clip(0, 5), minlength=5)[1:5]
+    adjusted = _adjusted(figures)
+    rare = np.bincount(adjusted.clip(0, 5), minlength=5)[1:5]
+    sums = figures[0].sum(), np.count_nonzero(figures[0]), adjusted.sum(), *rare
     return pa.table({"shard": [shard]} | {name: [int(value)] for name, value in zip(_SHARD_SUMS, sums)})
 
 
-def _train_level(texts: DataFrame, order: int, above: _Level | None, folder: str, ranges: KeyRanges) -> _Level:
-    table = HashArrays(f"{folder}/{order}-grams-{uuid.uuid4().hex[:12]}", ranges, 6 if above else 1)
-    counts = by_receiver(texts.mapInArrow(partial(_count_grams, order, above, ranges), MESSAGES), ranges.count)
+def _train_level(texts: DataFrame, order: int, above: _Level | None, folder: str, shard_bits: int) -> _Level:
+    name = f"{order}-grams-{uuid.uuid4().hex[:12]}"
+    table = HashArrays(f"{folder}/{name}", shard_bits, width=6 if above else 1, is_compact=order > 1)
+    counts = by_receiver(texts.mapInArrow(partial(_count_grams, order, above, table), MESSAGES), table.ranges.count)
     schema = ", ".join(f"{name} bigint" for name in ["shard", *_SHARD_SUMS])
     shards = counts.applyInArrow(lambda inbox: _store_shard(table, inbox), schema)
     stored, *sums = shards.selectExpr("collect_list(shard)", *(f"nvl(sum({name}), 0)" for name in _SHARD_SUMS)).first()
@@ -214,12 +211,12 @@ def _train_level(texts: DataFrame, order: int, above: _Level | None, folder: str
 
 
 def train_kneser_ney(
-    docs: DataFrame, order: int = 3, folder: str | None = None, shard_text_bytes: int = 2 * GROUP_BYTES
+    docs: DataFrame, order: int = 3, folder: str | None = None, shard_text_bytes: int = 16 << 20
 ) -> KneserNeyModel:
     """Count all n-grams of all texts, up to ``order``, and store the model in ``folder``. Nothing is pruned.
 
-    The folder must be one that all executors reach; the default is a new one under ``spark.checkpoint.dir``. Each
-    order gets one file per ``shard_text_bytes`` of training text, which bounds the memory of the task that makes it.
+    The folder must be one that all executors reach; the default is a working folder of this process. Each
+    order gets at least one file per ``shard_text_bytes`` of training text, which bounds the tasks that make them.
 
     A null or blank text adds only an end token. Repeated rows count each time, long texts count whole, and columns
     other than ``text`` are ignored. An empty table gives a model in which every token has probability one.
@@ -227,13 +224,13 @@ def train_kneser_ney(
     if order < 2:
         raise ValueError("order must be at least 2")
     spark, texts = docs.sparkSession, docs.selectExpr("coalesce(string(text), '') AS text")
-    folder = qualified(spark, folder or fresh_folder(spark, "language-model"))
+    folder = qualified(spark, folder or Scratch(spark, "language-model").path)
     size = texts.selectExpr("sum(octet_length(text) + 16L)").first()[0] or 0
-    ranges = KeyRanges(max(math.ceil(size / shard_text_bytes), shuffle_width(spark)))
+    shard_bits = math.ceil(math.log2(max(size / shard_text_bytes, shuffle_width(spark))))
     levels = []
     with short_lived_shuffles(spark):
         for level_order in range(order, 0, -1):
-            levels.insert(0, _train_level(texts, level_order, levels[0] if levels else None, folder, ranges))
+            levels.insert(0, _train_level(texts, level_order, levels[0] if levels else None, folder, shard_bits))
     model = KneserNeyModel(levels)
     model._describe(folder)
     return model

@@ -10,7 +10,7 @@ from landlattice.llm.corpus import with_tickets
 from landlattice.llm.exchange import KeyRanges, read_messages, write_messages
 from landlattice.llm.hash_arrays import HashArrays
 from landlattice.llm.words import Words, bounded_batches, shingle_sets
-from tests.llm.texts import bag, documents, words_of
+from tests.llm.texts import bag, documents, shingles_of, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAb \n\x0b\x00é😀", max_size=40), max_size=8)
 
@@ -44,7 +44,7 @@ def test_shingle_sets_overlap_as_the_shingles_do(texts, width):
     words = Words.of(pa.array(texts, pa.string()))
     hashes, offsets = shingle_sets(words.hashes(), words.offsets, width)
     ours = [set(hashes[a:b]) for a, b in zip(offsets, offsets[1:])]
-    theirs = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in map(words_of, texts)]
+    theirs = [shingles_of(words_of(text), width) for text in texts]
     assert [len(a & b) for a in ours for b in ours] == [len(a & b) for a in theirs for b in theirs]
     assert np.diff(offsets).tolist() == list(map(len, theirs))
 
@@ -65,16 +65,20 @@ def test_messages_round_trip(numbers, receivers):
     assert all(map(np.array_equal, read, columns))
 
 
-def test_hash_arrays_find_what_is_stored_and_nothing_else(tmp_path):
-    keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 3000, np.uint64))
-    counts, table = np.arange(2 * len(keys)).reshape(2, -1) % 700, HashArrays(f"file:{tmp_path}", KeyRanges(3), 2)
+@pytest.mark.parametrize("is_compact", [False, True])
+def test_hash_arrays_find_what_is_stored_and_nothing_else(tmp_path, is_compact):
+    table, random = HashArrays(f"file:{tmp_path}", 2, 2, is_compact), np.random.default_rng(0)
+    alike = random.integers(0, 2**64, (500, 1), np.uint64) ^ random.integers(0, 2**28, (500, 6), np.uint64)
+    keys = np.unique(table.keys_of(alike))
+    counts = np.arange(2 * len(keys)).reshape(2, -1) % 700
     cuts, wanted = table.ranges.cuts(keys), np.zeros_like(counts)
-    for shard in (0, 2):
+    for shard in (0, 2, 3):
         held = slice(cuts[shard], cuts[shard + 1], 2)
         table.write(shard, keys[held], counts[:, held].copy())
         wanted[:, held] = counts[:, held]
-    table.stored = frozenset({0, 2})
-    assert np.array_equal(table.look_up(keys), wanted)
+    table.stored = frozenset({0, 2, 3})
+    found, rows = table.look_up(keys)
+    assert np.array_equal(found[:, rows], wanted)
 
 
 def test_tickets_spread_a_hot_key_and_ignore_partitioning(spark):

@@ -29,6 +29,10 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_TO_LOWER if lower else {}))
 
 
+def shingles_of(words: list[str], width: int) -> set[tuple]:
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def odd_documents() -> list[tuple]:
     """Null, blank, tiny and very long texts, repeated rows, one id with two texts, and null ids."""
     repeated, long = " ".join(prose(70, 901)), " ".join(prose(30_000, 902))
