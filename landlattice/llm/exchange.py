@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, GroupedData
 from landlattice.execution import shuffle_width
 from landlattice.kernels.batches import offsets_of, run_starts
 
-MESSAGES = "sender bigint, receiver bigint, rows bigint, block binary"
-GROUP_BYTES = 8 << 20
+MESSAGES = "sender int, receiver int, rows bigint, block binary"
+GROUP_BYTES = 4 << 20
 
 Columns = Sequence[np.ndarray]
 
@@ -60,8 +60,8 @@ def write_messages(sender: int, cuts: np.ndarray, columns: Columns, receivers: n
     blocks = [_pack(*(column[cuts[at] : cuts[at + 1]] for column in columns)) for at in used]
     return pa.table(
         {
-            "sender": np.full(len(used), sender, np.int64),
-            "receiver": used if receivers is None else receivers[used],
+            "sender": np.full(len(used), sender, np.int32),
+            "receiver": used.astype(np.int32) if receivers is None else receivers[used],
             "rows": np.diff(cuts)[used],
             "block": pa.array(blocks, pa.binary()),
         }
@@ -87,8 +87,7 @@ def write_replies(inbox: pa.Table, is_answered: np.ndarray, columns: Columns) ->
 
 
 def by_receiver(messages: DataFrame, receivers: int) -> GroupedData:
-    """Shuffle messages. The partition count is explicit, as adaptive execution would size tasks by packed bytes."""
-    return messages.repartition(_partitions(messages, receivers), "receiver").groupBy("receiver")
+    return _dealt(messages, "receiver", receivers)
 
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +99,12 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_new], position
 
 
-def _partitions(df: DataFrame, units: int) -> int:
-    return max(shuffle_width(df.sparkSession), units // 4)
+def _dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below ``count``, with equally many groups in every partition.
+
+    Hashing so few keys would load the partitions unevenly, and adaptive execution would size them by packed bytes.
+    """
+    return rows.repartitionById(max(shuffle_width(rows.sparkSession), count // 4), rows[number]).groupBy(number)
 
 
 class TextGroups:
@@ -113,8 +116,8 @@ class TextGroups:
 
     def __init__(self, rows: DataFrame, text_bytes: int, group_bytes: int = GROUP_BYTES):
         self.count = max(math.ceil(text_bytes / group_bytes), shuffle_width(rows.sparkSession))
-        dealt = rows.selectExpr("*", f"pmod(ticket, {self.count}L) AS group")
-        self._groups = dealt.repartition(_partitions(rows, self.count), "group").groupBy("group")
+        numbered = rows.selectExpr("*", f"int(pmod(ticket, {self.count})) AS group")
+        self._groups = _dealt(numbered, "group", self.count)
 
     def apply(self, function: Callable[..., pa.Table], schema: str, messages: DataFrame | None = None) -> DataFrame:
         """Call ``function`` with each group's rows, always in the same order, and with its messages if given."""

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from landlattice.execution import Measured, derive, fan_out, lookup_side, materialize, measure, summarise
 from landlattice.kernels.batches import offsets_of, rank_in_runs, run_starts
 from landlattice.kernels.components import lowest_linked
+from landlattice.llm.batching import bounded_batches, in_small_batches
 from landlattice.llm.corpus import read_table, short_lived_shuffles, with_tickets
 from landlattice.llm.exchange import GROUP_BYTES, TextGroups, read_messages
-from landlattice.llm.words import Words, bounded_batches, positions_in, shingle_sets
+from landlattice.llm.words import Words, positions_in, shingle_sets
 from landlattice.operators.graph import connected_components
 
 _SETS = "node bigint, size bigint, skipped bigint, prefix array<bigint>, scan_cost double"
@@ -174,7 +175,8 @@ def _remaining_links(postings: DataFrame, texts: DataFrame, width: int, threshol
     A block is cut into tiles of guests and tiles of hosts, and two tiles of hosts never need to meet.
     """
     members = summarise(postings, ["block", "node", "component", "size"], is_host="min(is_host)")
-    per_tile = f"least(ceil({_TILE_SHINGLES} / avg(size)), {_TILE_SETS})"
+    # A few guests are cheap to repeat, so their hosts get small tiles, which spread better.
+    per_tile = f"least(ceil({_TILE_SHINGLES} / avg(size)), {_TILE_SETS}, count_if(NOT is_host) + {_TILE_SETS // 16})"
     blocks = summarise(
         members,
         ["block"],
@@ -200,7 +202,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fractio
             (left, at_left), (right, at_right) = (_shingles(batch[side], width) for side in ("text_a", "text_b"))
             common = np.empty(len(batch), np.int64)
             for pair in range(len(batch)):
-                both = np.concatenate([left[slice(*at_left[pair : pair + 2])], right[slice(*at_right[pair : pair + 2])]])
+                both = np.append(left[at_left[pair] : at_left[pair + 1]], right[at_right[pair] : at_right[pair + 1]])
                 both.sort()
                 common[pair] = np.count_nonzero(both[1:] == both[:-1])
             union = np.diff(at_left) + np.diff(at_right) - common
@@ -209,7 +211,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fractio
     joined = pairs.distinct()
     for side in "ab":
         joined = joined.join(texts.selectExpr(f"ticket AS {side}", f"text AS text_{side}").hint("merge"), side)
-    return materialize(joined.mapInArrow(verify, _LINKS))
+    return materialize(in_small_batches(joined).mapInArrow(verify, _LINKS))
 
 
 def _link_sets(sets: DataFrame, texts: DataFrame, width: int, threshold: Fraction, boundary: int) -> Measured:

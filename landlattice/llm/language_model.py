@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.execution import shuffle_width
 from landlattice.kernels.batches import expand_ranges, offsets_of
+from landlattice.llm.batching import BATCH_BYTES, bounded_batches, in_small_batches
 from landlattice.llm.corpus import fold, ids_and_texts, read_table, short_lived_shuffles
-from landlattice.llm.exchange import GROUP_BYTES, MESSAGES, by_receiver, distinct_keys, read_messages, write_messages
+from landlattice.llm.exchange import MESSAGES, by_receiver, distinct_keys, read_messages, write_messages
 from landlattice.llm.hash_arrays import HashArrays
-from landlattice.llm.words import Words, bounded_batches, chain
+from landlattice.llm.words import Words, chain
 from landlattice.sources.files import open_file, qualified, write_file
 from landlattice.sources.folders import Scratch
 
@@ -155,14 +156,14 @@ class KneserNeyModel(NamedTuple):
         base_total = self.train_tokens + self.levels[0].sums["types"] + 1
 
         def score(batches):
-            for batch in bounded_batches(batches, "text", GROUP_BYTES):
+            for batch in bounded_batches(batches, "text", BATCH_BYTES):
                 tokens = _Tokens.of(batch["text"])
                 counts, probability = self._probabilities(tokens)
                 terms = 1, counts.clip(0, 1), np.log10((counts + 1) / base_total), np.log10(probability)
                 sums = [np.add.reduceat(np.where(tokens.place > 0, term, 0), tokens.offsets[:-1]) for term in terms]
                 yield pa.record_batch([batch["doc_id"], *sums], list(_SCORES))
 
-        scores = ids_and_texts(docs).mapInArrow(score, ", ".join(map(" ".join, _SCORES.items())))
+        scores = in_small_batches(ids_and_texts(docs)).mapInArrow(score, ", ".join(map(" ".join, _SCORES.items())))
         return scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
 
 
@@ -177,7 +178,7 @@ def _neighbour_shares(tokens: _Tokens, order: int, above: _Level) -> Iterator[np
 
 
 def _count_grams(order: int, above: _Level | None, table: HashArrays, batches):
-    for batch in bounded_batches(batches, "text", GROUP_BYTES):
+    for batch in bounded_batches(batches, "text", BATCH_BYTES):
         tokens = _Tokens.of(batch["text"])
         ends, keys, gram = tokens.grams(order, table)
         columns = [keys, np.bincount(gram, tokens.place[ends] > 0).astype(np.uint32)]
@@ -223,7 +224,7 @@ def train_kneser_ney(
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    spark, texts = docs.sparkSession, docs.selectExpr("coalesce(string(text), '') AS text")
+    spark, texts = docs.sparkSession, in_small_batches(docs.selectExpr("coalesce(string(text), '') AS text"))
     folder = qualified(spark, folder or Scratch(spark, "language-model").path)
     size = texts.selectExpr("sum(octet_length(text) + 16L)").first()[0] or 0
     shard_bits = math.ceil(math.log2(max(size / shard_text_bytes, shuffle_width(spark))))

@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landlattice.kernels.batches import offsets_of, rank_in_runs
-from landlattice.llm.words import Words, bounded_batches, chain, shingle_sets
+from landlattice.llm.batching import bounded_batches
+from landlattice.llm.words import Words, chain, shingle_sets
 
 # The classes of bytes whose shares are measured.
 _BYTE_CLASSES = {

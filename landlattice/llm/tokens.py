@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from landlattice.kernels.batches import expand_ranges, offsets_of
+from landlattice.llm.batching import bounded_batches, in_small_batches
 from landlattice.llm.corpus import ids_and_texts
-from landlattice.llm.words import bounded_batches
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 _BATCH_BYTES = 4 << 20
@@ -134,4 +134,5 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
             columns = [batch["doc_id"].take(doc), piece.astype(np.int32), piece * max_tokens, lengths, token_ids]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
 
-    return ids_and_texts(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text").mapInArrow(cut, _PIECES)
+    texts = ids_and_texts(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
+    return in_small_batches(texts).mapInArrow(cut, _PIECES)

@@ -5,7 +5,6 @@ A word is a run of bytes other than ASCII white space (0x09 to 0x0D and 0x20). A
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -116,12 +115,3 @@ def shingle_sets(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
         shingles[first:end].sort()
     is_new = run_starts(text, shingles)
     return shingles[is_new], offsets_of(is_new)[bounds]
-
-
-def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, size_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``size_bytes`` of a column, which bounds the arrays made from it."""
-    for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-        share = starts[:-1] * -(-starts[-1] // size_bytes) // (starts[-1] + 1)
-        for first, end in pairwise([*np.flatnonzero(run_starts(share)), len(batch)]):
-            yield batch.slice(first, end - first)

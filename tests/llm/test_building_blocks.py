@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from landlattice.llm.batching import bounded_batches
 from landlattice.llm.corpus import with_tickets
 from landlattice.llm.exchange import KeyRanges, read_messages, write_messages
 from landlattice.llm.hash_arrays import HashArrays
-from landlattice.llm.words import Words, bounded_batches, shingle_sets
+from landlattice.llm.words import Words, shingle_sets
 from tests.llm.texts import bag, documents, shingles_of, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAb \n\x0b\x00é😀", max_size=40), max_size=8)

@@ -12,13 +12,12 @@ from landlattice.llm.jaccard import (
     jaccard_components,
     near_duplicate_groups,
 )
-from tests.llm.texts import bag, documents, edited, odd_documents, prose, words_of
+from tests.llm.texts import bag, documents, edited, odd_documents, prose, shingles_of, words_of
 
 
 def brute_groups(rows, width, threshold):
     """The rows' numbers of shingles, and the groups as lists of row numbers."""
-    texts = [words_of(text, lower=True) for _, text in rows]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in texts]
+    sets = [shingles_of(words_of(text, lower=True), width) for _, text in rows]
     label, least = list(range(len(rows))), Fraction(str(threshold))
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
