@@ -185,7 +185,7 @@ def ingest_geodatabases(folders: DataFrame, layer: str, schema: str, rows_per_sp
     """
     wanted = StructType.fromDDL(schema)
 
-    def survey(folder: str) -> tuple:
+    def find_layer(folder: str) -> tuple:
         try:
             if (number := _catalog(folder).get(layer)) is None:
                 return None, None, f"no layer {layer}"
@@ -194,7 +194,7 @@ def ingest_geodatabases(folders: DataFrame, layer: str, schema: str, rows_per_sp
             return None, None, f"unreadable geodatabase: {error}"
 
     def describe(paths: pa.Array):
-        yield range(len(paths)), paths, *zip(*map(survey, paths.to_pylist()))
+        yield range(len(paths)), paths, *zip(*map(find_layer, paths.to_pylist()))
 
     def read(*splits: pa.Array):
         for at, (folder, number, first) in enumerate(zip(*(column.to_pylist() for column in splits))):
