@@ -18,7 +18,7 @@ from landlattice.llm.corpus import ids_and_texts
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 _BATCH_BYTES = 4 << 20
-_CACHE_BYTES = 16 << 20
+_CACHE_BYTES = 6 << 20
 _UNITS_PER_CALL = 256
 
 # Latin, Greek and Cyrillic letters that are still letters when normalized and lower-cased, which the dotted I is not.
@@ -37,7 +37,7 @@ class _Encoder:
     """Texts to lists of ids.
 
     Some tokenizers drop white space and case, and end a token where letters end. For those, the ids of a word are
-    those of its letters and then of the punctuation after them, and a task tokenizes each distinct such unit only once.
+    those of its letters and then of the punctuation after them, and such units are cached.
     """
 
     def __init__(self, definition: str):
@@ -48,7 +48,8 @@ class _Encoder:
         suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._forget()
+        self._units = pa.array([], pa.string())
+        self._unit_ids = self._one_by_one(self._units)
         probe = pa.array([_PROBE])
         self._has_units = bool(suffix) and self._by_unit(probe).equals(self._one_by_one(probe))
 
@@ -70,7 +71,9 @@ class _Encoder:
 
     def _cached(self, units: pa.Array) -> pa.LargeListArray:
         if self._units.nbytes > _CACHE_BYTES:
-            self._forget()
+            # The units that were met first are the most frequent ones.
+            kept = len(self._units) * 7 // 8
+            self._units, self._unit_ids = self._units[:kept], self._unit_ids[:kept]
         coded = units.dictionary_encode()
         # The batch's units are the fewer, so the hash table is built on them.
         found = pc.index_in(self._units, coded.dictionary).fill_null(-1).to_numpy()
@@ -86,10 +89,6 @@ class _Encoder:
         self._unit_ids = pa.concat_arrays([self._unit_ids, *calls, self._one_by_one(others)])
         return self._unit_ids.take(place[coded.indices])
 
-    def _forget(self) -> None:
-        self._units = pa.array([], pa.string())
-        self._unit_ids = self._one_by_one(self._units)
-
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -108,6 +107,13 @@ class _Encoder:
         return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
 
 
+def _worker_encoder(shared: dict) -> _Encoder:
+    """A worker keeps a broadcast value from task to task, so the encoder and its cache are stored in that."""
+    if "encoder" not in shared:
+        shared["encoder"] = _Encoder(shared["definition"])
+    return shared["encoder"]
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
     """Each document's ids and then ``end_id``, cut into pieces of ``max_tokens``; only the last may be shorter.
 
@@ -116,13 +122,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
     this machine. A null or empty text is the end id alone.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def cut(batches):
-        # Workers are reused, and both allocators keep what earlier tasks have freed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
-        encoder = _Encoder(definition.value)
+        encoder = _worker_encoder(shared.value)
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             encoded = encoder.encode(batch["text"])
             bounds = encoded.offsets.to_numpy()

@@ -20,7 +20,7 @@ from landlattice.llm.packing import (
     packed_sequences,
 )
 from landlattice.llm.tokens import _Encoder, tokenizer_path
-from tests.llm.texts import documents, odd_documents
+from tests.llm.texts import documents, odd_documents, prose
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -73,6 +73,13 @@ def test_any_letter_before_punctuation(both_tokenizers):
     assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
 
 
+def test_a_full_cache_changes_no_ids(both_tokenizers, monkeypatch):
+    encoder, tokenizer = both_tokenizers
+    monkeypatch.setattr("landlattice.llm.tokens._CACHE_BYTES", 100)
+    for text in (" ".join(prose(300, seed)) for seed in range(30)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 @pytest.mark.parametrize("vocabulary", [WORD_BPE, BYTE_BPE])
 def test_sequences_hold_exactly_the_documents(spark, vocabulary):
     evolution, found = Evolution(pool_pieces=100), Counter()
