@@ -1,43 +1,31 @@
 """SimHash of sliding windows, and a multi-index for Hamming search, as Spark SQL expressions.
 
-Bit b of a fingerprint is the majority of bit b over the hashes of the window's words (Charikar, 2002). The 63 vote
-counters are packed nine to a long, seven bits each, so seven additions count them all. Votes are summed once per
-cell of 2, 4, 8 and 16 words, and a window is three to six cells, so its cost does not depend on its length.
+Bit b of a fingerprint is the majority of bit b over the window's features (Charikar, 2002). The 64 vote counters are
+bit-sliced: a long holds the same binary digit of them all, so a few bitwise operations add them at once. Votes are
+summed once per cell of 2, 4, 8 and 16 words, and a window is three to six cells, so all windows cost about the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import combinations, pairwise
+from collections.abc import Sequence
+from itertools import combinations, count, pairwise
 
 from pyspark.sql import DataFrame
 
 from landlattice.execution import derive
 
-BITS = 63
+BITS = 64
 FEWEST_CELLS, MOST_CELLS, LONGEST_CELL = 3, 6, 16
 
 _SHORT_WORD_BYTES = 4
-_LANES = range(7)
-_ONES = sum(1 << 7 * counter for counter in range(9))
+
+# Each window's votes are added to a bias, which carries them into this digit exactly where they are a majority.
+_MAJORITY_DIGIT = 6
 
 # Long texts are fingerprinted in overlapping chunks, which bounds a row's arrays. A multiple of every cell length.
 _CHUNK_WORDS = 2048
 
 
-def _votes(word_hash: str, lane: int) -> str:
-    return f"(shiftright({word_hash}, {lane}) & {_ONES}L)"
-
-
-def _cell(lanes: Iterable[str]) -> str:
-    return f"struct({', '.join(f'coalesce({sql}, 0L) AS lane{lane}' for lane, sql in zip(_LANES, lanes))})"
-
-
-def _pairs(values: str, merged: str) -> str:
-    firsts, seconds = (f"filter({values}, (value, at) -> at & 1 = {parity})" for parity in (0, 1))
-    return f"zip_with({firsts}, {seconds}, (a, b) -> {merged})"
-
-
 def word_features(words: str) -> str:
     """SQL for a hash of each word but the last.
 
@@ -48,43 +36,77 @@ def word_features(words: str) -> str:
     return f"transform(slice({words}, 1, greatest(size({words}) - 1, 0)), (word, at) -> {feature})"
 
 
-def window_fingerprints(texts: DataFrame, keys: list[str], shapes: Iterable[tuple[int, int]]) -> DataFrame:
+def _with_cells(chunks: DataFrame, digits: int) -> DataFrame:
+    """Add ``cells1``, ``cells2``, ``cells4`` and so on: the votes of ``hashes`` per cell, in so many digits."""
+
+    def cell(sums: list[str]) -> str:
+        padded = sums + ["0L"] * (digits - len(sums))
+        return f"struct({', '.join(f'coalesce({sql}, 0L) AS digit{at}' for at, sql in enumerate(padded))})"
+
+    rows, source, fields = derive(chunks, cells1=f"transform(hashes, a -> {cell(['a'])})"), "hashes", [""]
+    for level in range(1, digits):
+        sums, carry = [f"a{fields[0]} ^ b{fields[0]}"], f"(a{fields[0]} & b{fields[0]})"
+        for a, b in ((f"a{field}", f"b{field}") for field in fields[1:]):
+            sums.append(f"{a} ^ {b} ^ {carry}")
+            carry = f"(({a} & {b}) | ({carry} & ({a} ^ {b})))"
+        firsts, seconds = (f"filter({source}, (value, at) -> at & 1 = {parity})" for parity in (0, 1))
+        source, fields = f"cells{1 << level}", [f".digit{at}" for at in range(level + 1)]
+        rows = derive(rows, **{source: f"zip_with({firsts}, {seconds}, (a, b) -> {cell([*sums, carry])})"})
+    return rows
+
+
+def _with_top_digit(rows: DataFrame, terms: list[list[str]], output: str) -> DataFrame:
+    """Add up bit-sliced numbers with carry-save adders. ``terms[d]`` names the columns that have the weight 2 ** d."""
+    names = (f"_bits{number}" for number in count())
+    while any(len(waiting) > 1 for waiting in terms):
+        layer, results = {}, [[] for _ in range(len(terms) + 1)]
+        for digit, waiting in enumerate(terms):
+            # Two terms are only added on their own when no carry from below is still to come.
+            while len(waiting) > 2 or (len(waiting) == 2 and not layer):
+                a, b, c = (waiting.pop() if waiting else "0L" for _ in range(3))
+                for target, sql in ((digit, f"({a} ^ {b}) ^ {c}"), (digit + 1, f"({a} & {b}) | (({a} | {b}) & {c})")):
+                    results[target].append(name := next(names))
+                    layer[name] = sql
+        rows, terms = derive(rows, **layer), [waiting + made for waiting, made in zip(terms, results)]
+    return rows.withColumnRenamed(terms[-1][0], output)
+
+
+def _shape(length: int, cells: int) -> str:
+    """A struct of all that differs between shapes, so that one expression without branches serves them all."""
+    bias = (1 << _MAJORITY_DIGIT) - 1 - length * cells // 2
+    fields = {"length": length, "count": cells, "window_words": length * cells, "cells": f"cells{length}"}
+    fields |= {f"bias{digit}": f"{-(bias >> digit & 1)}L" for digit in range(_MAJORITY_DIGIT)}
+    for part in range(FEWEST_CELLS, MOST_CELLS):
+        fields |= {f"step{part}": min(part, cells - 1), f"mask{part}": f"{-(part < cells)}L"}
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
+def window_fingerprints(texts: DataFrame, keys: list[str], shapes: Sequence[tuple[int, int]]) -> DataFrame:
     """``keys``, ``window_words``, ``first_word`` and ``fingerprint`` for windows over arrays of ``features``.
 
     A shape is the length of a cell, a power of two, and the number of cells. A window starts at every cell.
     """
     chunk = f"slice(features, start + 1, {_CHUNK_WORDS + MOST_CELLS * LONGEST_CELL})"
     chunks = f"transform(sequence(0, size(features), {_CHUNK_WORDS}), start -> {chunk})"
-    rows = texts.selectExpr(*keys, f"posexplode({chunks}) AS (chunk, hashes)")
-    rows = derive(
-        rows,
-        cells1=f"transform(hashes, a -> {_cell(_votes('a', lane) for lane in _LANES)})",
-        cells2=_pairs("hashes", _cell(f"{_votes('a', lane)} + {_votes('b', lane)}" for lane in _LANES)),
-        chunk_words="size(hashes)",
-    )
-    for length in (4, 8, LONGEST_CELL):
-        merged = _cell(f"a.lane{lane} + b.lane{lane}" for lane in _LANES)
-        rows = derive(rows, **{f"cells{length}": _pairs(f"cells{length // 2}", merged)})
-
-    wanted = ", ".join(f"struct({n} AS length, {count} AS count, cells{n} AS cells)" for n, count in shapes)
-    rows = rows.selectExpr(*keys, "chunk", "chunk_words", f"inline(array({wanted}))")
+    digits = max(shapes)[0].bit_length()
+    rows = _with_cells(texts.selectExpr(*keys, f"posexplode({chunks}) AS (chunk, hashes)"), digits)
+    rows = derive(rows, chunk_words="size(hashes)")
+    rows = rows.selectExpr(*keys, "chunk", "chunk_words", f"inline(array({', '.join(_shape(*s) for s in shapes)}))")
     last = f"int(least(chunk_words div length - count, {_CHUNK_WORDS} div length - 1))"
     rows = rows.selectExpr("*", f"explode(IF({last} >= 0, sequence(0, {last}), array())) AS at")
-    nothing = _cell("0L" for _ in _LANES)
-    parts = {
-        f"part{n}": f"cells[at + {n}]" if n < FEWEST_CELLS else f"IF(count > {n}, cells[at + {n}], {nothing})"
-        for n in range(MOST_CELLS)
-    }
-    # The bias carries a counter into its top bit exactly when it has more than half of the votes.
-    rows = derive(rows, bias=f"(63 - shiftright(length * count, 1)) * {_ONES}L", **parts)
-    sums = (" + ".join(["bias", *(f"{part}.lane{lane}" for part in parts)]) for lane in _LANES)
-    bits = " | ".join(f"shiftright(({total}) & {_ONES << 6}L, {6 - lane})" for lane, total in zip(_LANES, sums))
-    return rows.selectExpr(
-        *keys,
-        "length * count AS window_words",
-        f"chunk * {_CHUNK_WORDS} + at * length AS first_word",
-        f"{bits} AS fingerprint",
-    )
+
+    # No cell is ever missing, but saying so spares the generated code a null test at every operation.
+    no_votes = f"struct({', '.join(f'0L AS digit{digit}' for digit in range(digits))})"
+    parts, votes = {}, {}
+    for part in range(MOST_CELLS):
+        step, mask = (part, "") if part < FEWEST_CELLS else (f"step{part}", f" & mask{part}")
+        parts[f"part{part}"] = f"coalesce(cells[at + {step}], {no_votes})"
+        votes |= {f"votes{digit}_{part}": f"part{part}.digit{digit}{mask}" for digit in range(digits)}
+    terms = [[f"bias{digit}"] for digit in range(_MAJORITY_DIGIT)] + [[]]
+    for digit in range(digits):
+        terms[digit] += [f"votes{digit}_{part}" for part in range(MOST_CELLS)]
+    rows = _with_top_digit(derive(derive(rows, **parts), **votes), terms, "fingerprint")
+    return rows.selectExpr(*keys, "window_words", f"chunk * {_CHUNK_WORDS} + at * length AS first_word", "fingerprint")
 
 
 def with_probes(windows: DataFrame, blocks: int, radius: int = 0) -> DataFrame:
@@ -96,7 +118,7 @@ def with_probes(windows: DataFrame, blocks: int, radius: int = 0) -> DataFrame:
     probes, flips = [], []
     for block, (low, high) in enumerate(pairwise(BITS * cut // blocks for cut in range(blocks + 1))):
         value = f"shiftright(fingerprint, {low}) & {(1 << high - low) - 1}L"
-        probes.append(f"shiftleft(window_words * {blocks}L + {block}, {-(-BITS // blocks)}) | ({value})")
+        probes.append(f"shiftleft(shiftleft(bigint(window_words), 6) | {block}, {-(-BITS // blocks)}) | ({value})")
         choices = (bits for count in range(radius // blocks + 1) for bits in combinations(range(high - low), count))
         flips.append(f"array({', '.join(f'{sum(1 << bit for bit in bits)}L' for bits in choices)})")
     if radius < blocks:

@@ -23,25 +23,28 @@ def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id bigint, text string").selectExpr("*", "1 AS words", "2 AS item")
 
 
-def test_fingerprints_are_majority_votes_also_across_chunks(spark):
+def test_fingerprints_are_majority_votes_also_across_chunks(spark, capsys):
     shapes = [(1, 3), (2, 6), (4, 5), (8, 4), (16, 6)]
     texts = spark.createDataFrame([(n, prose(n, n)) for n in (0, 2, 13, 97, 4200)], "n int, words array<string>")
     texts, wanted = texts.selectExpr("n", f"{word_features('words')} AS features"), Counter()
     for n, hashes in texts.collect():
-        bits = np.array(hashes, np.int64).reshape(-1, 1) >> np.arange(63) & 1
+        bits = np.array(hashes, np.int64).reshape(-1, 1) >> np.arange(64) & 1
         for length, count in shapes:
-            for start in range(0, n - length * count + 1, length):
+            for start in range(0, len(hashes) - length * count + 1, length):
                 is_set = 2 * bits[start : start + length * count].sum(axis=0) > length * count
-                wanted[n, length * count, start, int(is_set @ (1 << np.arange(63)))] += 1
+                wanted[n, length * count, start, int(is_set @ (1 << np.arange(64)))] += 1
     windows = window_fingerprints(texts, ["n"], shapes)
     assert_native(windows)
     assert bag(windows) == wanted
+    # The JVM never compiles a method of over 8,000 bytes.
+    with_probes(windows, 4).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 6500
 
 
 @pytest.mark.parametrize("blocks, radius", [(4, 7), (4, 3), (3, 5)])
 def test_the_index_misses_nothing_within_the_radius(spark, blocks, radius):
     chance = random.Random(0)
-    flips = [sum(1 << bit for bit in chance.sample(range(63), radius)) for _ in range(1500)]
+    flips = [int((1 << np.array(chance.sample(range(64), radius))).sum()) for _ in range(1500)]
     rows = [(at, chance.getrandbits(63), flip) for at, flip in enumerate(flips)]
     pairs = spark.createDataFrame(rows, ["at", "a", "b"])
     ours = with_probes(pairs.selectExpr("at", "12 AS window_words", "a AS fingerprint"), blocks, radius)
