@@ -25,7 +25,8 @@ def _parser(jobs: Mapping[str, Callable], package: str) -> argparse.ArgumentPars
     parser = argparse.ArgumentParser(prog=f"python -m {package}", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
-        command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
+        described = inspect.getdoc(job)
+        command = commands.add_parser(name, help=described.splitlines()[0].replace("%", "%%"), description=described)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument(
             "--save-to", help="write the result to this new Parquet folder instead of showing its first rows"
