@@ -10,6 +10,8 @@ Either way a set is posted on lists, and is compared with others on a list only
 still make up the overlap. A list may hold a huge family of near copies, so its pairs are never all formed: each
 set first tries its most promising partner. Only lists that then still span several components are worked through,
 in tiles of bounded size that give back just enough links to connect what they found.
+
+Where the links themselves are wanted, ``jaccard_join`` works through all lists in such tiles.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ import math
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from landlattice.execution import Measured, derive, fan_out, lookup_side, materialize, measure, summarise
@@ -159,17 +162,31 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return common
 
 
-def _tile_links(width: int, threshold: Fraction, rows: pa.Table) -> pa.Table:
+def _similar_rows(width: int, threshold: Fraction, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two row numbers of each similar pair, and the overlaps of all rows."""
     shingles, offsets = _shingles(rows["text"], width)
     sizes, (num, den) = np.diff(offsets), threshold.as_integer_ratio()
-    is_linked = _overlaps(shingles, sizes) * (num + den) >= num * np.add.outer(sizes, sizes)
+    common = _overlaps(shingles, sizes)
+    return *np.nonzero(np.triu(common * (num + den) >= num * np.add.outer(sizes, sizes), 1)), common
+
+
+def _tile_links(width: int, threshold: Fraction, rows: pa.Table) -> pa.Table:
+    """Just enough links to connect the components that meet in two tiles."""
     components = rows["component"].to_numpy()
-    roots = components[lowest_linked(len(rows), *np.nonzero(np.triu(is_linked, 1)))]
+    roots = components[lowest_linked(len(rows), *_similar_rows(width, threshold, rows)[:2])]
     return pa.table({"a": components[components != roots], "b": roots[components != roots]})
 
 
-def _remaining_links(postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Compare the guests of all open lists with the other members, and link the components that turn out to meet.
+def _tile_pairs(width: int, threshold: Fraction, rows: pa.Table) -> pa.Table:
+    """The links between two tiles, or within a tile that meets an empty one."""
+    left, right, common = _similar_rows(width, threshold, rows := rows.sort_by("component"))
+    nodes, tiles = rows["component"].to_numpy(), rows["tile"].to_numpy()
+    pairs = pa.table({"a": nodes[left], "b": nodes[right], "n_common": common[left, right].astype(np.int64)})
+    return pairs.filter((tiles[left] != tiles[right]) | (tiles.min() == tiles.max()))
+
+
+def _meetings(postings: DataFrame, texts: DataFrame) -> GroupedData:
+    """Groups of two tiles of texts, in which the guests of all lists meet the other members.
 
     A family fills many lists with nearly the same sets, so lists with the same lowest node are merged into a block.
     A block is cut into tiles of guests and tiles of hosts, and two tiles of hosts never need to meet.
@@ -188,10 +205,25 @@ def _remaining_links(postings: DataFrame, texts: DataFrame, width: int, threshol
     with_texts = tiled.join(texts.withColumnRenamed("ticket", "node").hint("merge"), "node")
     offered = derive(with_texts, other="explode(sequence(0, guest_tiles + IF(is_host, 0, host_tiles) - 1))")
     meetings = offered.where("other != tile").selectExpr(
-        "xxhash64(block, least(tile, other), greatest(tile, other)) AS meeting", "component", "text"
+        "xxhash64(block, least(tile, other), greatest(tile, other)) AS meeting", "tile", "component", "text"
     )
-    groups = fan_out(meetings, "meeting").groupBy("meeting")
-    return groups.applyInArrow(lambda rows: _tile_links(width, threshold, rows), _LINKS).distinct()
+    return fan_out(meetings, "meeting").groupBy("meeting")
+
+
+def _remaining_links(postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Work through the open lists, and link the components that turn out to meet."""
+    return _meetings(postings, texts).applyInArrow(lambda rows: _tile_links(width, threshold, rows), _LINKS).distinct()
+
+
+def _all_links(postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Every pair of similar sets once, with ``n_common``. Each set is a guest, and a component of its own."""
+    extremes = {"block": "min(node)", "most": "max(reach)", "least": "min(size)"}
+    lists = summarise(postings, ["list"], is_open="count(1) > 1 AND max(scans)", **extremes)
+    shared = lookup_side(lists.where("is_open AND most >= least").drop("is_open"))
+    feasible = postings.join(shared, "list").where("reach >= least AND size <= most")
+    guests = feasible.selectExpr("block", "node", "size", "node AS component", "false AS is_host")
+    meetings, schema = _meetings(guests, texts), f"{_LINKS}, n_common bigint"
+    return meetings.applyInArrow(lambda rows: _tile_pairs(width, threshold, rows), schema).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -214,11 +246,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fractio
     return materialize(in_small_batches(joined).mapInArrow(verify, _LINKS))
 
 
-def _link_sets(sets: DataFrame, texts: DataFrame, width: int, threshold: Fraction, boundary: int) -> Measured:
+def _link_sets(postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> Measured:
     """The ``component`` of each ``node`` that has a link."""
-    postings = _postings(sets, threshold, boundary)
-    posted = lookup_side(sets.where("size(prefix) > 0").selectExpr("node AS ticket"))
-    texts = materialize(fan_out(texts.join(posted, "ticket", "left_semi"), "ticket"))
     links = _verified(_best_partners(postings, postings), texts, width, threshold)
     before = math.inf
     while True:
@@ -233,8 +262,18 @@ def _link_sets(sets: DataFrame, texts: DataFrame, width: int, threshold: Fractio
         links, before = links.union(_verified(tried, texts, width, threshold)), pairs
 
 
-def _components(rows: DataFrame, width: int, similarity: float, boundary: int | None, group_bytes: int) -> DataFrame:
-    """For rows with tickets: ``ticket``, ``doc_id``, the ``size`` of the set, and a label of its ``component``."""
+class _Posted(NamedTuple):
+    """Each row's ``node``, which equal texts share; each node's set and postings; and the texts of posted nodes."""
+
+    members: DataFrame
+    sets: DataFrame
+    postings: DataFrame
+    texts: DataFrame
+    threshold: Fraction
+
+
+def _post(rows: DataFrame, width: int, similarity: float, boundary: int | None, group_bytes: int) -> _Posted:
+    """Put the sets of rows with tickets on their lists."""
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -258,7 +297,17 @@ def _components(rows: DataFrame, width: int, similarity: float, boundary: int |
         groups = TextGroups(distinct, stored.figures["text_bytes"], group_bytes)
         frequent = groups.repeated_cells(lambda group: _shingles(group["text"], width)[0] % np.uint64(cells), cells)
         sets = materialize(groups.apply(partial(_prefixes, width, threshold, cells), _SETS, frequent))
-        labels = _link_sets(sets, texts, width, threshold, choose_boundary(sets) if boundary is None else boundary)
+        postings = _postings(sets, threshold, choose_boundary(sets) if boundary is None else boundary)
+        posted = lookup_side(sets.where("size(prefix) > 0").selectExpr("node AS ticket"))
+        texts = materialize(fan_out(texts.join(posted, "ticket", "left_semi"), "ticket"))
+    return _Posted(members, sets, postings, texts, threshold)
+
+
+def _components(rows: DataFrame, width: int, similarity: float, boundary: int | None, group_bytes: int) -> DataFrame:
+    """For rows with tickets: ``ticket``, ``doc_id``, the ``size`` of the set, and a label of its ``component``."""
+    members, sets, postings, texts, threshold = _post(rows, width, similarity, boundary, group_bytes)
+    with short_lived_shuffles(rows.sparkSession):
+        labels = _link_sets(postings, texts, width, threshold)
     nodes = sets.select("node", "size").join(labels.for_join(), "node", "left")
     joined = members.join(nodes.hint("merge"), "node")
     return joined.selectExpr("ticket", "doc_id", "size", "coalesce(component, node) AS component")
@@ -297,6 +346,55 @@ def jaccard_components(
     )
 
 
+class JaccardJoin(NamedTuple):
+    """All links of a corpus. Equal texts share a ``text_id``, and are not expanded into pairs.
+
+    ``members`` has one row per input row: ``doc_id``, ``text_id``, ``n_shingles``, and ``n_links``, the number of other
+    rows that it links with, copies included. ``links`` has one row per pair of different, similar texts: their least
+    ids ``doc_a`` and ``doc_b``, in ascending order, ``text_a``, ``text_b``, ``n_common`` and ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    boundary: int | None = None,
+    group_bytes: int = GROUP_BYTES,
+) -> JaccardJoin:
+    """Every link behind ``jaccard_components``, which has the same arguments and treats odd rows the same way.
+
+    A family of n different near copies has up to n * (n - 1) / 2 links. They are found in tiles of bounded size, but
+    where only the groups matter, ``jaccard_components`` is much cheaper.
+    """
+    rows = with_tickets(docs.select("doc_id", "text"), ["doc_id"])
+    members, sets, postings, texts, exact = _post(rows, shingle_words, threshold, boundary, group_bytes)
+    counted = summarise(members, ["node"], doc_id="min(doc_id)", copies="count(1)")
+    nodes = materialize(counted.join(sets.select("node", "size").hint("merge"), "node"))
+    pairs = _all_links(postings, texts, shingle_words, exact)
+    for side in "ab":
+        ends = nodes.selectExpr(f"node AS {side}", f"struct(doc_id, node, size, copies) AS end_{side}")
+        pairs = pairs.join(ends.hint("merge"), side)
+    pairs = materialize(pairs.selectExpr("least(end_a, end_b) AS a", "greatest(end_a, end_b) AS b", "n_common"))
+    links = pairs.selectExpr(
+        *(f"{side}.doc_id AS doc_{side}" for side in "ab"),
+        *(f"{side}.node AS text_{side}" for side in "ab"),
+        "n_common",
+        "n_common / (a.size + b.size - n_common) AS similarity",
+    )
+
+    both_ways = pairs.selectExpr("inline(array(struct(a.node, b.copies), struct(b.node, a.copies)))")
+    partners = summarise(both_ways, ["node"], partners="sum(copies)")
+    linked = nodes.join(partners.hint("merge"), "node", "left").selectExpr(
+        "node", "size AS n_shingles", "copies - 1 + coalesce(partners, 0) AS n_links"
+    )
+    described = members.join(linked.hint("merge"), "node")
+    return JaccardJoin(described.selectExpr("doc_id", "node AS text_id", "n_shingles", "n_links"), links)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, exactly one row of each group of ``jaccard_components``: one with the least id."""
     rows = with_tickets(docs, ["doc_id"])

@@ -10,6 +10,7 @@ from landlattice.llm.jaccard import (
     choose_boundary,
     drop_near_duplicates,
     jaccard_components,
+    jaccard_join,
     near_duplicate_groups,
 )
 from tests.llm.texts import bag, documents, edited, odd_documents, prose, shingles_of, words_of
@@ -57,6 +58,30 @@ def test_a_large_family_of_near_copies_is_not_paired_out(spark, monkeypatch):
     assert sum(counted) < 10 * len(rows)
 
 
+def brute_join(rows, width, threshold):
+    """The members and the links of ``jaccard_join``, without the ids of the texts."""
+    copies, least = Counter(text for _, text in rows), Fraction(str(threshold))
+    sets = {text: shingles_of(words_of(text, lower=True), width) for text in copies}
+    first = {text: min((at for at, own in rows if own == text and at is not None), default=None) for text in copies}
+    partners, links = Counter({text: count - 1 for text, count in copies.items() if sets[text]}), Counter()
+    for a, b in combinations(copies, 2):
+        common = len(sets[a] & sets[b])
+        if common and common >= least * (union := len(sets[a]) + len(sets[b]) - common):
+            partners.update({a: copies[b], b: copies[a]})
+            links[(*sorted([first[a], first[b]]), common, common / union)] += 1
+    return Counter((at, len(sets[text]), partners[text]) for at, text in rows), links
+
+
+@pytest.mark.parametrize("width, threshold, boundary", [(5, 0.8, None), (2, 0.3, 30)])
+def test_the_join_gives_every_link_once_also_across_tiles(spark, monkeypatch, width, threshold, boundary):
+    rows = families() + [(1000 + at, " ".join(edited(prose(150, 5), 1 + at % 3, at % 70))) for at in range(100)]
+    monkeypatch.setattr(jaccard, "_TILE_SETS", 32)
+    members, links = jaccard_join(documents(spark, rows), width, threshold, boundary)
+    assert (bag(members.drop("text_id")), bag(links.drop("text_a", "text_b"))) == brute_join(rows, width, threshold)
+    ends = bag(links.select("doc_a", "text_a")) + bag(links.select("doc_b", "text_b"))
+    assert set(ends) <= set(bag(members.select("doc_id", "text_id")))
+
+
 def test_the_boundary_follows_the_costs(spark):
     def boundary(list_length):
         sets = [(size, [0] * (size // 10), float(size // 10 * list_length)) for size in (50, 200, 1000, 5000)]
@@ -75,6 +100,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
+    assert [result.count() for result in jaccard_join(documents(spark, []))] == [0, 0]
 
 
 def test_the_job_matches_its_sql(spark, corpus_dir, corpus_sql):
