@@ -1,9 +1,12 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 
+from landlattice.llm.hash_arrays import HashArrays
 from landlattice.llm.language_model import KneserNeyModel, language_model_scores, train_kneser_ney
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_documents, prose, words_of
@@ -71,6 +74,15 @@ def test_scores_equal_the_textbook_model(spark, order, tmp_path):
     assert_scores(found, scored, TextbookModel([text for _, text in training], order))
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_copied_to_the_executors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(HashArrays, "_is_mounted", False)
+    rows = [(at, " ".join(prose(at, at, vocabulary=40))) for at in range(60)]
+    model = train_kneser_ney(documents(spark, rows), 3, str(tmp_path))
+    assert_scores(model.score(documents(spark, rows)).collect(), rows, TextbookModel([text for _, text in rows], 3))
+    for table, _ in model.levels:
+        assert {int(copy.stem) for copy in Path(SparkFiles.get(table.name)).glob("*.arrow")} == table.stored
+
+
 def test_the_textbook_model_is_a_distribution():
     model = TextbookModel([" ".join(prose(at, at, vocabulary=30)) for at in range(60)], 3)
     tokens = [gram[0] for gram in model.counts if len(gram) == 1] + ["unseen"]
