@@ -5,8 +5,9 @@ from __future__ import annotations
 import struct
 
 import numpy as np
+import pyarrow as pa
 
-from landlattice.kernels.batches import Part
+from landlattice.kernels.batches import Part, offsets_of
 
 # The type codes of the format. A multi form's code is that of its members plus 3.
 _KINDS = {1: "POINT", 2: "LINESTRING", 3: "POLYGON", 4: "MULTIPOINT", 5: "MULTILINESTRING", 6: "MULTIPOLYGON"}
@@ -31,6 +32,22 @@ def encode_equal_rings(rings: np.ndarray) -> np.ndarray:
     return data.view(f"V{data.shape[1]}").ravel().astype(object)
 
 
+def encode_lines(xy: np.ndarray, line_offsets: np.ndarray, row_offsets: np.ndarray) -> pa.Array:
+    """A line, or a multi-line if it has several, for each row of one or more lines."""
+    sizes, counts = np.diff(line_offsets), np.diff(row_offsets)
+    # Each line gets two headers: its row's, which only the first line of several keeps, and its own.
+    headers = np.ones((len(sizes), 2), [("order", "u1"), ("code", "<u4"), ("count", "<u4")])
+    headers["code"] = _CODES["MULTILINESTRING"], _CODES["LINESTRING"]
+    headers["count"] = np.column_stack([np.repeat(counts, counts), sizes])
+    is_kept = np.tile([False, True], (len(sizes), 1))
+    is_kept[row_offsets[:-1], 0] = counts > 1
+    header_bytes = headers.itemsize * is_kept.sum(axis=1)
+    body = np.ascontiguousarray(xy, "<f8").view(np.uint8).ravel()
+    data = np.insert(body, np.repeat(16 * line_offsets[:-1], header_bytes), headers[is_kept].view(np.uint8))
+    offsets = offsets_of(header_bytes + 16 * sizes)[row_offsets]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def kind_for(single_kind: str, parts: list[Part]) -> str:
     """The single or the multi form, whichever ``parts`` needs."""
     return single_kind if len(parts) == 1 else "MULTI" + single_kind

@@ -81,6 +81,12 @@ def read(texts: pa.Array, kinds: Sequence[str], srid: int | None) -> tuple[pa.Ar
 
 def write(geom: pa.Array) -> pa.Array:
     """The text of each geometry, with numbers that read back exactly."""
+    kind, _, parts = geom.flatten()
+    return write_parts(kind, parts)
+
+
+def write_parts(kind: pa.Array, parts: pa.Array) -> pa.Array:
+    """``write`` for the two fields of a geometry that its text needs."""
 
     def joined(items: pa.Array, offsets: np.ndarray) -> pa.Array:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, items), ", ")
@@ -88,7 +94,6 @@ def write(geom: pa.Array) -> pa.Array:
     def bracketed(items: pa.Array) -> pa.Array:
         return pc.binary_join_element_wise("(", items, ")", "")
 
-    kind, _, parts = geom.flatten()
     flat = FlatParts.from_arrow(parts)
     x, y = (pc.replace_substring_regex(pa.array(axis).cast(pa.string()), r"^-?\d+$", r"\0.0") for axis in flat.xy.T)
     rings = joined(bracketed(joined(pc.binary_join_element_wise(x, y, " "), flat.ring_offsets)), flat.part_offsets)

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from landlattice.execution import derive, fan_out
 from landlattice.functions.geometry import PARTS_TYPE, vertices
 from landlattice.functions.projection import LON_LAT
-from landlattice.functions.sql import double
-from landlattice.functions.wkt import to_wkt
-from landlattice.kernels import hexagons, wkb
+from landlattice.functions.sql import double, quoted
+from landlattice.kernels import hexagons, wkb, wkt
 from landlattice.kernels.batches import FlatParts, expand_batches, expand_ranges, offsets_of, run_starts, slices_of
 from landlattice.kernels.icosahedron import check_resolution
 from landlattice.kernels.rings import are_enclosed, area_centroid, cross, keep_left, nest_rings, oriented_rings
@@ -35,9 +34,15 @@ _BLOCK_SIDES = 24
 _NOISE = 1e-12
 
 
-def tessellate_lines(df: DataFrame, resolution: int, geom: str = "geom") -> DataFrame:
-    """One chip row per line feature and cell that holds a positive length of it. Nothing is shuffled."""
-    return expand_batches(_parts(df, geom, resolution), [geom], partial(line_chips, resolution), CHIP_SCHEMA)
+def tessellate_lines(df: DataFrame, resolution: int, geom: str = "geom", outline: str | None = None) -> DataFrame:
+    """One chip row per line feature and cell that holds a positive length of it. Nothing is shuffled.
+
+    A column named ``outline`` gets the whole line's WKT on each of its chips.
+    """
+    if not outline:
+        return expand_batches(_parts(df, geom, resolution), [geom], partial(line_chips, resolution), CHIP_SCHEMA)
+    lines, cut = _parts(derive(df, _kind=f"{geom}.kind"), geom, resolution), partial(_chips_with_lines, resolution)
+    return expand_batches(lines, [geom, "_kind"], cut, f"{quoted(outline)} string, {CHIP_SCHEMA}")
 
 
 def tessellate_polygons(df: DataFrame, resolution: int, geom: str = "geom", outline: str | None = None) -> DataFrame:
@@ -49,10 +54,10 @@ def tessellate_polygons(df: DataFrame, resolution: int, geom: str = "geom", outl
     A column named ``outline`` gets the whole polygon's WKT on exactly one of its chips. Repeating it
     on each would grow with the square of the polygon's size.
     """
-    polygons = _parts(derive(df, _outline=to_wkt(geom) if outline else "string(NULL)"), geom, resolution)
+    polygons = _parts(derive(df, _kind=f"{geom}.kind" if outline else "string(NULL)"), geom, resolution)
     block = {"_piece": PARTS_TYPE, "_block": "array<double>", "_outline": "string"}
     cut, clip = partial(_blocks_with_outlines, resolution), partial(_chips_with_outlines, resolution)
-    blocks = expand_batches(polygons, [geom, "_outline"], cut, ", ".join(map(" ".join, block.items())))
+    blocks = expand_batches(polygons, [geom, "_kind"], cut, ", ".join(map(" ".join, block.items())))
     chips = expand_batches(fan_out(blocks), list(block), clip, f"{CHIP_SCHEMA}, _outline string")
     return chips.withColumnRenamed("_outline", outline) if outline else chips.drop("_outline")
 
@@ -74,8 +79,20 @@ def _parts(df: DataFrame, geom: str, resolution: int) -> DataFrame:
     return derive(df, **{geom: parts})
 
 
-def _blocks_with_outlines(resolution: int, parts: pa.Array, outlines: pa.Array) -> Iterator[tuple]:
+def _outlines(parts: pa.Array, kinds: pa.Array) -> pa.Array:
+    """The WKT of the shapes that have a kind. Their vertices are in the task already, so no text has to be sent in."""
+    return kinds if kinds.null_count == len(kinds) else wkt.write_parts(kinds, parts)
+
+
+def _chips_with_lines(resolution: int, parts: pa.Array, kinds: pa.Array) -> Iterator[tuple]:
+    outlines = _outlines(parts, kinds)
+    for rows, *columns in line_chips(resolution, parts):
+        yield rows, outlines.take(rows), *columns
+
+
+def _blocks_with_outlines(resolution: int, parts: pa.Array, kinds: pa.Array) -> Iterator[tuple]:
     """``polygon_blocks``, with each outline on the polygon's only block, or on the first that gives a chip."""
+    outlines = _outlines(parts, kinds)
     waiting = outlines.is_valid().to_pylist()
     for rows, pieces, boxes in polygon_blocks(resolution, parts):
         carried = [None] * len(rows)
@@ -212,12 +229,11 @@ def line_chips(resolution: int, parts: pa.Array) -> Iterator[tuple]:
         xy = np.insert(tail, piece_starts, head[piece_starts], axis=0)
         piece_offsets = np.append(piece_starts + np.arange(len(piece_starts)), len(xy))
         chip_offsets = np.append(np.flatnonzero(new_chip[piece_starts]), len(piece_starts))
-        chips = FlatParts(xy, piece_offsets, np.arange(len(piece_offsets)), chip_offsets).to_lists()
+        chips = wkb.encode_lines(xy, piece_offsets, chip_offsets)
 
         weight = np.hypot(*(tail - head).T)[:, None]
         centroid = np.add.reduceat(weight * (head + tail) / 2, chip_starts) / np.add.reduceat(weight, chip_starts)
-        encoded = [wkb.encode(wkb.kind_for("LINESTRING", chip), chip) for chip in chips]
-        yield first_row + row[new_chip], cell[new_chip], np.zeros(len(chips), bool), encoded, *centroid.T
+        yield first_row + row[new_chip], cell[new_chip], np.zeros(len(chips), bool), chips, *centroid.T
 
 
 def _cell_reach(low: np.ndarray, high: np.ndarray, resolution: int) -> np.ndarray:

@@ -39,10 +39,7 @@ def store_indexed_points(tables: Namespace, table: str, raw_points: DataFrame) -
 
 def store_road_chips(tables: Namespace, table: str, roads: DataFrame) -> DataFrame:
     """Store lon/lat roads as one row per fine cell. Segments are short, so each row has the whole line too."""
-
-    def tessellate(lines: DataFrame, resolution: int) -> DataFrame:
-        return tessellate_lines(geometry_to_wkt(lines, "geom_4326"), resolution)
-
+    tessellate = partial(tessellate_lines, outline="geom_4326")
     return _store_chips(tables, table, roads.select(*ROAD_COLUMNS, "geom"), FINE_RESOLUTION, tessellate)
 
 

@@ -120,9 +120,9 @@ def _chips_of(texts: pa.Array, resolutions: pa.Array) -> pa.Array:
     lines, polygons = (
         np.setdiff1d(pc.indices_nonzero(pc.is_in(kinds, pa.array(group))), polar) for group in (G.LINES, G.POLYGONS)
     )
-    chips = [
-        chip for rows, *columns in line_chips(resolution, parts.take(lines)) for chip in zip(lines[rows], *columns)
-    ]
+    chips = []
+    for rows, cells, cores, encoded, *_ in line_chips(resolution, parts.take(lines)):
+        chips += zip(lines[rows], cells, cores, encoded.to_pylist())
     for owners, pieces, boxes in polygon_blocks(resolution, parts.take(polygons)):
         for rows, *columns in polygon_chips(resolution, pieces, pa.array(boxes)):
             chips += zip(polygons[np.take(owners, rows)], *columns)

@@ -14,6 +14,7 @@ from landlattice.functions.sql import strict_date
 from landlattice.functions.webmap import tile_box
 from landlattice.functions.wkt import to_geojson
 from landlattice.kernels import wkb
+from landlattice.kernels.batches import FlatParts
 from landlattice.operators import geometry as ops
 from landlattice.operators.layers import geojson_features
 from landlattice.operators.simplify import simplify
@@ -168,3 +169,11 @@ def test_only_real_days_in_one_format_are_dates(spark):
 def test_a_known_tile_box(spark):
     box = spark.sql(f"SELECT {', '.join(tile_box('7390', '5006', 13).values())}").first()
     assert list(box) == pytest.approx([16114148.554968, -4456584.497139, 16119040.524778, -4451692.527329], abs=1e-5)
+
+
+def test_a_batch_of_lines_is_encoded_like_each_on_its_own():
+    random = np.random.default_rng(3)
+    rows = [[[random.normal(size=(size, 2))] for size in random.integers(2, 9, count)] for count in (1, 3, 2, 1, 1, 5)]
+    flat = FlatParts.from_lists(rows)
+    encoded = wkb.encode_lines(flat.xy, flat.ring_offsets, flat.row_offsets)
+    assert encoded.to_pylist() == [wkb.encode(wkb.kind_for("LINESTRING", row), row) for row in rows]
