@@ -105,13 +105,17 @@ def place_to_pixel_table(
     """
     tables = Namespace.named_or_new(spark, namespace)
     tables.require_absent("raster_data")
-    cities = materialize(place_bounds(spark, data_dir))
-    scenes = _wanted_scenes(spark, data_dir, wanted).select("scene_id", "sensed_at", "assets", *BOX)
+    cities, scenes = concurrently(
+        spark,
+        lambda: materialize(place_bounds(spark, data_dir)),
+        lambda: materialize(_wanted_scenes(spark, data_dir, wanted).select("scene_id", "sensed_at", "assets", *BOX)),
+    )
     picks = materialize(first_scenes(cities.where("place_id IS NOT NULL").select("place_id", *BOX).distinct(), scenes))
 
     file_key = ["scene_id", "band", "href"]
     files = scene_band_assets(picks, [BAND_CODES[band] for band in COLOUR_BANDS]).select(*file_key).distinct()
-    tiles = read_dataset(spark, data_dir, "band_tiles").join(lookup_side(files), file_key, "left_semi")
+    # The pixels and the report both need the picked tiles, which are a small part of all that are scanned.
+    tiles = materialize(read_dataset(spark, data_dir, "band_tiles").join(lookup_side(files), file_key, "left_semi"))
 
     # Without this, every task would write a small file for every scene. A large scene is still split.
     by_scene = join_bands(whole_tiles(tiles), COLOUR_BANDS).hint("rebalance", "scene_id")
