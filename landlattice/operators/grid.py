@@ -12,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlattice.execution import Measured, concurrently, derive, measure
+from landlattice.execution import Measured, concurrently, derive, measure, summarise
 from landlattice.functions.geometry import BOX
 from landlattice.functions.planar import fitting_cell_size, grid_index, grid_range, x_at
-from landlattice.functions.sql import double
+from landlattice.functions.sql import double, quoted
 
 # Cells of about 200 m. Powers of two divide coordinates without rounding.
 DEGREE_CELL = 1 / 512
@@ -57,6 +57,11 @@ class GridIndex(NamedTuple):
         """Rows of one cell size that may be as many as those of the other side. They are never broadcast."""
         return cls(cells.hint("merge"), [cell_size])
 
+    def where(self, condition: str) -> GridIndex:
+        """The index of only some of the rows."""
+        cells = self.cells.where(condition)
+        return self._replace(cells=cells, occupied=cells if self.occupied is self.cells else self.occupied)
+
     def at_cell_sizes(self, df: DataFrame) -> DataFrame:
         """Repeat each row for every ``cell_size`` of the index. Usually there is just one."""
         return df.selectExpr("*", f"explode({_size_array(self.cell_sizes or [1.0])}) AS cell_size")
@@ -136,6 +141,29 @@ def join_points_in_boxes(points: DataFrame, boxes: DataFrame, finest: float = 4
     return index.join_points(points, ("lon", "lat"), "lon BETWEEN west AND east AND lat BETWEEN south AND north")
 
 
+def summarise_points_in_boxes(points: DataFrame, boxes: DataFrame, /, **merges: str) -> DataFrame:
+    """One row per distinct box that holds any lon/lat point, edges included, with some point columns merged.
+
+    ``merges`` names each column's function: "sum", "min" or "max". A cell that lies wholly within a box gives it one
+    row, however many points it has, so only the points of the cells along a box's edges are paired with it.
+    """
+    merged = {name: f"{function}({quoted(name)})" for name, function in merges.items()}
+    cells = explode_box_cells(_with_fitting_size(boxes.select(*BOX).distinct(), DEGREE_CELL, cells_across=32))
+    west, south, east, north = (grid_index(edge, "cell_size") for edge in BOX)
+    is_inner = f"cell_x > {west} AND cell_x < {east} AND cell_y > {south} AND cell_y < {north}"
+    index = GridIndex.store(derive(cells, _is_inner=is_inner))
+
+    x, y = (grid_index(axis, "cell_size") for axis in ("lon", "lat"))
+    placed = derive(index.at_cell_sizes(points.select("lon", "lat", *map(quoted, merges))), cell_x=x, cell_y=y)
+    is_held = "lon BETWEEN west AND east AND lat BETWEEN south AND north"
+    parts = (
+        index.where("_is_inner").join_cells(summarise(placed, CELL_KEY, **merged)),
+        index.where("NOT _is_inner").join_cells(placed, is_held),
+    )
+    whole_cells, single_points = (part.select(*BOX, *map(quoted, merges)) for part in parts)
+    return summarise(whole_cells.union(single_points), list(BOX), **merged)
+
+
 def store_boxes(boxes: DataFrame) -> Measured:
     """Materialize lon/lat boxes with the cell size that suits each, for one or many ``join_stored_boxes``."""
     return measure(_with_fitting_size(boxes, 8 * DEGREE_CELL, cells_across=8), sizes="collect_set(cell_size)")

@@ -14,7 +14,7 @@ from landlattice.functions.planar import contains_point
 from landlattice.operators import joins
 from landlattice.operators.dissolve import dissolve
 from landlattice.operators.geometry import geometry_to_wkt
-from landlattice.operators.grid import join_overlapping_boxes, join_points_in_boxes
+from landlattice.operators.grid import join_overlapping_boxes, join_points_in_boxes, summarise_points_in_boxes
 from landlattice.operators.nearest import Search, nearest_line, nearest_points
 from landlattice.operators.overlay import overlap_areas, stretches_inside, with_uncovered_length
 from landlattice.operators.polygon_index import index_polygons
@@ -187,6 +187,24 @@ def test_boxes_of_all_sizes(spark):
     assert_same_rows(join_points_in_boxes(points, tables[1]).select("i", "j"), expected)
 
 
+def test_sums_over_whole_cells_and_edge_points_equal_those_over_all_pairs(spark, either_join):
+    random = np.random.default_rng(4)
+    spots = np.vstack([random.integers(-300, 300, (1500, 2)) / 1024, random.normal(0, 0.004, (1500, 2)), [[0, 0]] * 50])
+    corners = random.integers(-200, 10, (80, 2)) / 1024
+    boxes = np.hstack([corners, corners + random.choice([0, 1 / 512, 1 / 32, 0.2, 3, 100], (80, 2))]).tolist()
+    boxes += [boxes[0], [0.0, 0.0, 0.0, 0.0], [-0.01, -0.01, 0.01, 0.01]]
+    held = {tuple(box): np.flatnonzero(((spots >= box[:2]) & (spots <= box[2:])).all(axis=1)).tolist() for box in boxes}
+    points = frame(spark, [(at, *spot) for at, spot in enumerate(spots.tolist())], "id int, lon double, lat double")
+    found = summarise_points_in_boxes(
+        points.selectExpr("*", "1 AS points", "id AS last"),
+        frame(spark, list(map(tuple, boxes)), "west double, south double, east double, north double"),
+        points="sum",
+        id="min",
+        last="max",
+    )
+    assert_same_rows(found, [(*box, len(ids), ids[0], ids[-1]) for box, ids in held.items() if ids])
+
+
 def test_circles_reach_over_the_antimeridian(spark):
     points = frame(
         spark, [(1, -179.999, 60.0), (2, 179.98, 60.0), (3, 179.99, 60.0)], "point int, lon double, lat double"
