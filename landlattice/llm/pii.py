@@ -31,6 +31,9 @@ _FIRST_DAY, _DAY_FACTORS = "DATE'1900-01-01'", (17, 4297)
 # A candidate is not part of a longer word or dotted number.
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])(?<!\d\.)", r"(?![\p{L}\p{N}]|\.\d)"
 
+# Sixteen digits, the first of them one that the card networks use.
+_BANK_CARD = "^[2-6][0-9]{15}$"
+
 # A quick test that most texts fail, and that every text with a candidate passes.
 _MAY_HOLD_ANY = "row.text RLIKE '[0-9@]' OR contains(row.text, 'AKIA')"
 
@@ -50,18 +53,20 @@ def _over_symbols(new_symbols: str, symbols: str = "0-9") -> str:
     return let("_s", f"regexp_replace(_m, '[^{symbols}]', '')", refilled)
 
 
-def _luhn_digit(body: str) -> str:
+def _luhn_sum(body: str) -> str:
+    """The right check digit brings this to a multiple of ten."""
     doubled = "IF(_place % 2 = 0, int(substr('0246813579', int(_digit) + 1, 1)), int(_digit))"
     terms = f"transform(split(reverse({body}), ''), (_digit, _place) -> {doubled})"
-    return f"string(pmod(-aggregate({terms}, 0, (_sum, _term) -> _sum + _term), 10))"
+    return f"aggregate({terms}, 0, (_sum, _term) -> _sum + _term)"
 
 
-def _card(cipher: Feistel) -> str:
-    """The first digit, which names the kind of issuer, stays."""
+def _card(also_mistyped: bool, cipher: Feistel) -> str:
+    """The first digit, which names the kind of issuer, stays, and so does the error of the check digit."""
     body = f"concat(left(_s, 1), {cipher.digits('substr(_s, 2, length(_s) - 2)', text('card') + ' || left(_s, 1)')})"
-    is_valid = f"right(_s, 1) = {_luhn_digit('left(_s, length(_s) - 1)')}"
-    checked = let("_body", body, f"concat(_body, {_luhn_digit('_body')})")
-    return _over_symbols(f"IF({is_valid}, {checked}, NULL)")
+    error = f"({_luhn_sum('left(_s, length(_s) - 1)')} + int(right(_s, 1))) % 10"
+    is_valid = f"_error = 0 OR _s RLIKE '{_BANK_CARD}'" if also_mistyped else "_error = 0"
+    checked = let("_body", body, f"concat(_body, string(pmod(_error - {_luhn_sum('_body')}, 10)))")
+    return _over_symbols(let("_error", error, f"IF({is_valid}, {checked}, NULL)"))
 
 
 def _iban_check(account: str) -> str:
@@ -121,10 +126,11 @@ def _date(order: str, layout: str, cipher: Feistel) -> str:
     return let("_days", days, f"IF({is_valid}, date_format({moved}, '{layout}'), NULL)")
 
 
-def _formats(day_first: bool) -> list[_Format]:
+def _formats(day_first: bool, mistyped_cards: bool) -> list[_Format]:
     month = f"(?:{'|'.join(_MONTHS)})"
     slashed = ("dmy", "dd/MM/yyyy") if day_first else ("mdy", "MM/dd/yyyy")
     assignment = r'(?:password|PASSWORD|token|TOKEN) ?= ?"?(?=[A-Za-z]{0,63}+\d)[A-Za-z\d]{8,64}'
+    card = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
     north_american = (
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
         r"|(?:1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
@@ -133,7 +139,7 @@ def _formats(day_first: bool) -> list[_Format]:
         _Format("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,16}\p{L}{2,24}", _email),
         _Format("credential", rf"(?:AKIA[A-Z\d]{{16}}|{assignment}){_CLOSES}", _credential),
         _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)" + _CLOSES, _iban),
-        _Format("card", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})" + _CLOSES, _card),
+        _Format("card", f"(?:{card}){_CLOSES}", partial(_card, mistyped_cards)),
         _Format("ssn", r"\d{3}-\d\d-\d{4}" + _CLOSES, _social_security_number),
         _Format("phone", f"(?:{north_american}){_CLOSES}", partial(_phone, "length(_s) - 10", "'phone1'")),
         _Format("phone", r"\+[2-9](?:[ -]?\d){8,13}" + _CLOSES, partial(_phone, "2", "'phone' || left(_s, 2)")),
@@ -147,7 +153,12 @@ def _formats(day_first: bool) -> list[_Format]:
 
 
 def pseudonymize(
-    docs: DataFrame, secret: str, day_first: bool = False, restore: bool = False, kinds_column: str | None = "pii_kinds"
+    docs: DataFrame,
+    secret: str,
+    day_first: bool = False,
+    restore: bool = False,
+    kinds_column: str | None = "pii_kinds",
+    mistyped_cards: bool = False,
 ) -> DataFrame:
     """All rows and columns, with pseudonyms in ``text``, and in ``kinds_column`` the kind of each replaced value.
 
@@ -157,11 +168,14 @@ def pseudonymize(
     The same secret gives the same pseudonyms in every run, and with ``restore`` gives back the originals. A key
     derived from the secret stands in the query plan, so guard Spark's event logs as you do the secret.
 
+    A card number with one wrong digit still gives away the others. With ``mistyped_cards``, a number with a bank
+    card's length and first digit is replaced even if it fails the Luhn test, by one that fails it equally.
+
     Look-alikes that fail validation stay as they are. A null text stays null, with no kinds. Texts of any length
     are searched whole. Rows are independent, so repeated rows and null ids pass through. An input column with the
     name of ``kinds_column`` is replaced. An empty table gives no rows.
     """
-    cipher, formats = Feistel.from_secret(secret, restore), _formats(day_first)
+    cipher, formats = Feistel.from_secret(secret, restore), _formats(day_first, mistyped_cards)
     candidate = text(f"{_OPENS}(?:{'|'.join(form.pattern for form in formats)})")
     cases = " ".join(
         f"WHEN _m RLIKE {text(f'^{form.pattern}$')} THEN struct(_m AS old, {form.pseudonym(cipher)} AS new, "

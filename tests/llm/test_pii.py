@@ -92,6 +92,17 @@ def test_look_alikes_stay(replaced):
     assert [replaced[value] for value in LOOK_ALIKES] == [(value, []) for value in LOOK_ALIKES]
 
 
+def test_mistyped_cards_are_replaced_on_request_and_never_by_valid_ones(spark, replaced):
+    mistyped = [f"4111 1111 1111 111{digit}" for digit in "023456789"]
+    values = [*mistyped, *VALID["card"], "9111111111111111", "41111111111111112"]
+    docs, options = documents(spark, list(enumerate(values))), {"kinds_column": None, "mistyped_cards": True}
+    masked = pseudonymize(docs, SECRET, **options)
+    new = {values[row.doc_id]: row.text for row in masked.collect()}
+    assert all(new[old] != old and shape(new[old]) == shape(old) and not passes_luhn(new[old]) for old in mistyped)
+    assert all(new[old] == replaced[old][0] for old in VALID["card"]) and all(new[old] == old for old in values[-2:])
+    assert bag(pseudonymize(masked, SECRET, restore=True, **options)) == bag(docs)
+
+
 def test_only_the_right_secret_restores_the_texts(spark):
     crowded = "; ".join(value for group in VALID.values() for value in group[:6])
     rows = odd_documents() + [(1, crowded), (1, crowded), (2, "word " * 50_000 + SAME_CARD[0]), (3, SAME_PHONE[0])]

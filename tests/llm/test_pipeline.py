@@ -10,14 +10,14 @@ from tests.llm.texts import documents, edited, odd_documents, prose
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*pseudonyms")
 
-ITEM, ADDRESS = " ".join(prose(30, 77)), "someone.12@example.com"
+ITEM, ADDRESS, MISTYPED_CARD = " ".join(prose(30, 77)), "someone.12@example.com", "4111111111111112"
 CLEAN = [(at, " ".join(prose(150 + at, at))) for at in range(40)]
 JUNK = [(100 + at, "$$$ ".join(prose(150 + at, 100 + at))) for at in range(20)]
 PLANTED = [
     (200, CLEAN[0][1]),
     (201, " ".join(edited(prose(151, 1), 2, 0))),
     (202, " ".join([*prose(70, 202), ITEM, *prose(70, 203)])),
-    (204, " ".join([*prose(170, 204), ADDRESS])),
+    (204, " ".join([*prose(170, 204), ADDRESS, MISTYPED_CARD])),
 ]
 
 
@@ -46,7 +46,7 @@ def test_each_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
     }
     rows = docs.collect()
     assert set(CLEAN) < {(row.doc_id, row.text) for row in rows}
-    assert not any(ADDRESS in (row.text or "") for row in rows)
+    assert not any(value in (row.text or "") for row in rows for value in (ADDRESS, MISTYPED_CARD))
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert Counter(row.doc_id for row in pieces.where("piece = 0").collect()) == ids
