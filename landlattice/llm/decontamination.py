@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, in DataFrame operations only.
 
-Each item is looked for with windows of nearly its own size: the longest that still fit inside a copy of it wherever
-that starts. The corpus's windows are SimHashed and probed against a multi-index of the items' windows as they are
-made, so none is shuffled. A candidate is then verified exactly, on the words where the whole item would stand.
+The corpus's shingles are hashed and probed against an index of the items' shingles as they are made, so only hits
+are shuffled. A passage with the similarity t holds at least the share t of its item's weight, so a region whose hits
+weigh too little has no match. In all other regions, the passages are scored exactly.
 """
 
 from __future__ import annotations
@@ -22,20 +22,15 @@ from landlattice.execution import (
     measure,
     summarise,
 )
+from landlattice.functions.sql import double
 from landlattice.llm.corpus import read_table, unnested, with_tickets
-from landlattice.llm.simhash import (
-    BITS,
-    FEWEST_CELLS,
-    LONGEST_CELL,
-    MOST_CELLS,
-    window_fingerprints,
-    with_probes,
-    word_features,
-)
 
 _MATCHES = "array<struct<item_id bigint, first_word int, n_words int, similarity double>>"
 _SMALLEST_SLICE_BYTES = 1 << 18
 
+# Keeps the rounding of sums from ruling out a passage that is exactly at the threshold.
+_TOLERANCE = 1e-9
+
 
 def _words(text: str) -> str:
     return rf"regexp_extract_all(lower(coalesce(string({text}), '')), r'[\p{{L}}\p{{N}}\p{{M}}]+', 0)"
@@ -43,97 +38,114 @@ def _words(text: str) -> str:
 
 def _shingles(words: str, width: int) -> str:
     starts = f"sequence(1, greatest(size({words}) - {width - 1}, 1))"
-    return f"array_distinct(transform({starts}, start -> array_join(slice({words}, start, {width}), ' ')))"
+    return f"transform({starts}, start -> array_join(slice({words}, start, {width}), ' '))"
+
+
+def _runs(texts: DataFrame, width: int | str) -> DataFrame:
+    """Repeat texts with each place, ``at``, where so many ``words`` in a row start, and their hash, ``probe``."""
+    places = f"IF(size(words) >= {width}, sequence(0, size(words) - {width}), array())"
+    return derive(texts.selectExpr("*", f"explode({places}) AS at"), probe=f"xxhash64(slice(words, at + 1, {width}))")
 
 
-def _items(benchmark: DataFrame, min_words: int, shingle_words: int) -> Measured:
-    """Each distinct ``item`` with its words, its shingles, and the shape of its windows."""
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct ``item`` with its ``words`` and their number, ``size``."""
     split = benchmark.selectExpr("bigint(item_id) AS item_id", f"{_words('text')} AS words").distinct()
-    sized = derive(
-        split.where(f"size(words) >= {min_words}"),
-        item="xxhash64(item_id, words)",
-        shingles=_shingles("words", shingle_words),
-        length=f"array_max(filter(array(1, 2, 4, 8, {LONGEST_CELL}), n -> n * {FEWEST_CELLS + 1} <= size(words)))",
-        features=word_features("words"),
-    )
-    shaped = derive(sized, count=f"int(least(size(words) div length - 1, {MOST_CELLS}))")
-    return measure(shaped, shapes="collect_set(array(length, count))")
+    return derive(split, item="xxhash64(item_id, words)", size="size(words)")
 
 
-def _item_windows(items: Measured, shapes: list[tuple[int, int]]) -> DataFrame:
-    """The fingerprint of each item's window at every ``shift``, so that one of them lines up with the corpus's."""
-    shifted = items.df.selectExpr("*", "explode(sequence(0, size(features) - length * count)) AS shift")
-    cut = derive(shifted, size="length * count", features="slice(features, shift + 1, length * count)")
-    windows = window_fingerprints(cut, ["item", "shift", "size"], shapes).where("window_words = size")
-    return windows.select("item", "shift", "window_words", "fingerprint").distinct()
+def _index(held: DataFrame, threshold: float) -> Measured:
+    """The shingles to look for, each with the weight of hits that a match with its item has ``needed``.
 
+    Shingles that many items have, and then short ones, would hit everywhere. Up to half of the weight that a match
+    takes, they are assumed to be present instead of being looked for.
+    """
+    ranked = derive(
+        held,
+        least_shared=f"{double(threshold - _TOLERANCE)} * sum(weight) OVER (PARTITION BY item)",
+        so_far="sum(weight) OVER (PARTITION BY item ORDER BY weight, octet_length(shingle), shingle)",
+    )
+    needed = "least_shared - min(so_far - weight) OVER (PARTITION BY item) AS needed"
+    sought = ranked.where("so_far > least_shared / 2")
+    return measure(sought.selectExpr("xxhash64(split(shingle, ' ')) AS probe", "item", "size", "weight", needed))
 
-def _candidates(texts: DataFrame, items: Measured, radius: int, blocks: int) -> DataFrame:
-    """``ticket``, ``item`` and the ``start`` that the item would have, for all windows within the Hamming radius.
 
+def _candidates(texts: DataFrame, index: Measured, shingle_words: int) -> DataFrame:
+    """``ticket``, ``item``, ``size`` and ``start`` of all regions whose hits weigh enough for a match.
+
+    A region starts every ``size`` words and is twice as long, so it holds all passages that start in its first half.
     An index beyond the broadcast limit is used in slices below it, with one pass over the corpus for each.
     """
-    shapes = sorted(map(tuple, items.figures["shapes"]))
-    probes = with_probes(_item_windows(items, shapes), blocks, radius)
-    index = measure(probes.selectExpr("probe", "item", "shift", "fingerprint AS wanted"))
     slice_bytes = 0.8 * max(broadcast_limit(texts.sparkSession), _SMALLEST_SLICE_BYTES)
     slices = 1 if index.is_small else math.ceil(index.size_bytes / slice_bytes)
-    windows, found = with_probes(window_fingerprints(texts, ["ticket"], shapes), blocks), []
+    runs, found = _runs(texts, shingle_words).select("ticket", "at", "probe"), []
+    keys = ["ticket", "item", "size", "start"]
     for number in range(slices):
-        part = index.df.where(f"pmod(xxhash64(probe, item, shift), {slices}) = {number}").hint("broadcast")
-        near = windows.join(part, "probe").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-        placed = near.selectExpr("ticket", "item", "greatest(first_word - shift, 0) AS start")
-        found.append(materialize(placed.distinct()))
+        hits = runs.join(index.df.where(f"pmod(item, {slices}) = {number}").hint("broadcast"), "probe")
+        placed = hits.selectExpr("*", "explode(array(at - at % size, at - at % size - size)) AS start")
+        regions = summarise(placed.where("start >= 0"), keys, is_enough="sum(weight) >= min(needed)")
+        found.append(materialize(regions.where("is_enough").select(*keys)))
     return reduce(DataFrame.union, found)
 
 
-def _similarities(passages: DataFrame, items: Measured, shingle_words: int) -> DataFrame:
-    """Add the weighted Jaccard ``similarity`` of each ``passage`` with its ``item``."""
-    held = items.df.selectExpr("item", "xxhash64(words) AS wording", "explode(shingles) AS shingle")
+def _passages(shingle_words: int) -> str:
+    """SQL for the passages that start in the first half of a region, scored from its ``steps``, one per shingle.
+
+    A shingle counts once in a passage: where its ``previous`` occurrence lies before the passage's start.
+    """
+    gain = "IF(step.previous < head, step.weight, 0D)"
+    grown = f"""struct(sums.shared + IF(step.is_shared, {gain}, 0D) AS shared,
+        sums.total + IF(step.is_shared, 0D, {gain}) AS total)"""
+    passage = f"""struct(start + head AS first_word, least(size, size(steps) + {shingle_words - 1} - head) AS n_words,
+        round(sums.shared / sums.total, 12) AS similarity)"""
+    scored = f"""aggregate(slice(steps, head + 1, size - {shingle_words - 1}),
+        struct(0D AS shared, item_weight AS total), (sums, step) -> {grown}, sums -> {passage})"""
+    return f"transform(sequence(0, least(size, size(steps)) - 1), head -> {scored})"
+
+
+def _similar_passages(rows: DataFrame, items: Measured, threshold: float, shingle_words: int) -> DataFrame:
+    """Passages whose weighted Jaccard ``similarity`` with an ``item`` reaches the threshold, among them the best."""
+    held = items.df.selectExpr("item", "size", "xxhash64(words) AS wording", "explode(shingles) AS shingle")
     weights = lookup_side(summarise(held, ["shingle"], weight="1 / sqrt(count(DISTINCT wording))"))
-    totals = summarise(held.join(weights, "shingle"), ["item"], item_weight="sum(weight)")
+    held = held.join(weights, "shingle")
+    totals = summarise(held, ["item"], item_weight="sum(weight)")
     known = lookup_side(items.df.select("item", "item_id", "shingles").join(totals, "item"))
 
-    keys = ["ticket", "item", "item_id", "item_weight", "start", "n_words"]
-    described = derive(passages.join(known, "item"), n_words="size(passage)")
-    each = described.selectExpr(*keys, "shingles", f"explode({_shingles('passage', shingle_words)}) AS shingle")
-    weighed = each.selectExpr(*keys, "shingle", "array_contains(shingles, shingle) AS is_shared")
-    sums = summarise(
-        weighed.join(weights, "shingle", "left"),
-        keys,
-        shared="sum(IF(is_shared, weight, 0D))",
-        foreign="sum(IF(is_shared, 0D, coalesce(weight, 1D)))",
+    texts = rows.selectExpr("ticket", f"{_words('row.text')} AS words")
+    candidates = _candidates(texts, _index(held, threshold), shingle_words)
+    places = lookup_side(summarise(candidates, ["ticket"], places="collect_list(struct(item, size, start))"))
+    suspects = derive_once(rows.select("ticket", "row.text").join(places, "ticket"), words=_words("text"))
+    region = "struct(place.item, place.size, place.start, slice(words, place.start + 1, 2 * place.size))"
+    cut = f"inline(transform(places, place -> {region})) AS (item, size, start, region)"
+    regions = suspects.selectExpr("ticket", cut).join(known, "item")
+
+    keys = ["ticket", "item", "item_id", "item_weight", "size", "start"]
+    each = regions.selectExpr(*keys, "shingles", f"posexplode({_shingles('region', shingle_words)}) AS (at, shingle)")
+    marked = each.selectExpr(*keys, "at", "shingle", "array_contains(shingles, shingle) AS is_shared")
+    weighed = derive(
+        marked.join(weights, "shingle", "left").repartition("ticket", "item", "start"),
+        weight="coalesce(weight, 1D)",
+        previous="lag(at, 1, -1) OVER (PARTITION BY ticket, item, start, shingle ORDER BY at)",
     )
-    return derive(sums, similarity="round(shared / (item_weight + `foreign`), 12)")
+    steps = summarise(weighed, keys, steps="sort_array(collect_list(struct(at, previous, is_shared, weight)))")
+    passages = steps.selectExpr("ticket", "item", "item_id", f"inline({_passages(shingle_words)})")
+    return passages.where(f"similarity >= {double(threshold)}")
 
 
 def _with_matches(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    threshold: float = 0.5,
-    shingle_words: int = 3,
-    radius: int = 7,
-    blocks: int = 4,
-    min_words: int = 8,
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, shingle_words: int = 3, min_words: int = 8
 ) -> DataFrame:
     """Each ``row`` with its ``matches``, or null."""
-    if min_words <= FEWEST_CELLS or not 2 <= blocks <= BITS or radius < 0:
-        raise ValueError(f"min_words must be above {FEWEST_CELLS}, blocks from 2 to {BITS}, and radius at least 0")
-    rows, items = with_tickets(docs, ["doc_id"]), _items(benchmark, min_words, shingle_words)
-    if not items.rows:
+    if not 0 < threshold <= 1 or not 1 <= shingle_words <= min_words:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words from 1 to min_words")
+    rows, items = with_tickets(docs, ["doc_id"]), _items(benchmark)
+    shingles = f"array_distinct({_shingles('words', shingle_words)})"
+    long = measure(derive(items.where(f"size >= {min_words}"), shingles=shingles))
+    if not long.rows:
         return derive(rows, matches=f"CAST(NULL AS {_MATCHES})")
-    texts = derive(rows.selectExpr("ticket", f"{_words('row.text')} AS words"), features=word_features("words"))
-    candidates = _candidates(texts, items, radius, blocks)
-
-    sized = candidates.join(items.for_join().selectExpr("item", "size(words) AS size"), "item")
-    places = lookup_side(summarise(sized, ["ticket"], places="collect_set(struct(item, start, size))"))
-    suspects = derive_once(rows.select("ticket", "row.text").join(places, "ticket"), words=_words("text"))
-    passage = "struct(place.item AS item, place.start AS start, slice(words, place.start + 1, place.size) AS passage)"
-    passages = suspects.selectExpr("ticket", f"inline(transform(places, place -> {passage}))")
+    passages = _similar_passages(rows, long, threshold, shingle_words)
 
-    verified = _similarities(passages, items, shingle_words).where(f"similarity >= {threshold}")
-    match = "struct(item_id, start AS first_word, n_words, similarity)"
-    best = summarise(verified, ["ticket", "item"], match=f"max_by({match}, struct(similarity, -start))")
+    match = "struct(item_id, first_word, n_words, similarity)"
+    best = summarise(passages, ["ticket", "item"], match=f"max_by({match}, struct(similarity, -first_word))")
     matches = summarise(best, ["ticket"], matches="sort_array(collect_list(match))")
     return rows.join(lookup_side(matches), "ticket", "left")
 
@@ -146,8 +158,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
     - ``threshold`` (0.5): the least weighted Jaccard similarity over shingles of ``shingle_words`` (3) words. A
       shingle that n items have weighs 1 / sqrt(n), so that their shared instructions count for little.
-    - ``radius`` (7) and ``blocks`` (4): all windows within this Hamming distance are verified. That includes every
-      whole copy of an item, and most copies with a word or two changed.
+      Every item-sized passage that reaches the threshold is found, however it was edited.
     - ``min_words`` (8): shorter items, also null and empty ones, occur by chance and match nothing.
 
     Null and empty texts have no matches, and long ones are searched whole. Of equally good passages the first counts.

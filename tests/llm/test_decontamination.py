@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -23,6 +24,27 @@ def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id bigint, text string").selectExpr("*", "1 AS words", "2 AS item")
 
 
+def best_similarities(texts, items):
+    """By brute force, each text's highest similarity with each item, where that is at least a half."""
+    holders, best = Counter(shingle for item in items for shingle in shingles(item)), {}
+
+    def weight(some):
+        return math.fsum(1 / math.sqrt(holders[shingle] or 1) for shingle in some)
+
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        if (theirs := shingles(item)) & shingles(text):
+            passages = (shingles(text[first : first + len(item)]) for first in range(len(text)))
+            best[doc_id, item_id] = max(weight(ours & theirs) / weight(ours | theirs) for ours in passages)
+    return {pair: similarity for pair, similarity in best.items() if round(similarity, 12) >= 0.5}
+
+
+def matches_of(spark, texts, items, **options):
+    docs, wanted = (list(enumerate(map(" ".join, some))) for some in (texts, items))
+    found = find_benchmark_items(documents(spark, docs), benchmark(spark, wanted), **options)
+    assert_native(found)
+    return {(row.doc_id, match.item_id): match[1:] for row in found.collect() for match in row.benchmark_matches}
+
+
 def test_fingerprints_are_majority_votes_also_across_chunks(spark, capsys):
     shapes = [(1, 3), (2, 6), (4, 5), (8, 4), (16, 6)]
     texts = spark.createDataFrame([(n, prose(n, n)) for n in (0, 2, 13, 97, 4200)], "n int, words array<string>")
@@ -87,6 +109,19 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
     assert len(matches) >= 0.85 * len(rows)
 
 
+def test_edited_copies_are_found_exactly_as_by_brute_force(spark):
+    # The items and their corrupted copies are made up for the test.
+    items = [prose(5, 0) * (n % 5 == 4) + prose(n - 5 * (n % 5 == 4), 200 + n) for n in range(15, 60)]
+    items += [prose(40, 1, vocabulary=6), prose(7, 2) * 4]
+    copies = [edited(item, edits, at + 100 * edits) for at, item in enumerate(items) for edits in (1, 2, 3)]
+    copies += [copy for item in items[::3] for copy in (item[:7] + item[8:], [*item[:7], "put", "in", *item[7:]])]
+    texts = [prose(at % 37, -1000 - at) + copy + prose(at % 4, 2000 + at) for at, copy in enumerate(copies)]
+    found = {pair: similarity for pair, (_, _, similarity) in matches_of(spark, texts, items).items()}
+    wanted = best_similarities(texts, items)
+    assert len(found) == len(wanted) > 100
+    assert found == pytest.approx(wanted)
+
+
 def test_dropping_judges_each_row_and_handles_empty_tables(spark):
     docs = documents(spark, odd_documents())
     leaked = " ".join(prose(70, 901))
