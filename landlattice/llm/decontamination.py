@@ -88,18 +88,26 @@ def _candidates(texts: DataFrame, index: Measured, shingle_words: int) -> DataFr
 
 
 def _passages(shingle_words: int) -> str:
-    """SQL for the passages that start in the first half of a region, scored from its ``steps``, one per shingle.
+    """SQL for the best passage from each start in the first half of a region, by its ``steps``, one per shingle.
 
-    A shingle counts once in a passage: where its ``previous`` occurrence lies before the passage's start.
+    A shingle counts once in a passage: where its ``previous`` occurrence lies before the passage's start. A passage
+    loses nothing by dropping a foreign shingle at an end or by taking in a shared one. So the best one starts where
+    a run of shared shingles does, or else has the item's full length and ends in a shared shingle.
     """
     gain = "IF(step.previous < head, step.weight, 0D)"
-    grown = f"""struct(sums.shared + IF(step.is_shared, {gain}, 0D) AS shared,
-        sums.total + IF(step.is_shared, 0D, {gain}) AS total)"""
-    passage = f"""struct(start + head AS first_word, least(size, size(steps) + {shingle_words - 1} - head) AS n_words,
-        round(sums.shared / sums.total, 12) AS similarity)"""
+    score = f"(sums.shared + {gain}) / sums.total"
+    grown = f"""IF(step.is_shared,
+        struct(sums.shared + {gain} AS shared, sums.total AS total, greatest(sums.best, {score}) AS best,
+            IF({score} >= sums.best, step.at, sums.tail) AS tail),
+        struct(sums.shared AS shared, sums.total + {gain} AS total, sums.best AS best, sums.tail AS tail))"""
+    passage = f"""struct(start + head AS first_word, sums.tail - head + {shingle_words} AS n_words,
+        round(sums.best, 12) AS similarity)"""
     scored = f"""aggregate(slice(steps, head + 1, size - {shingle_words - 1}),
-        struct(0D AS shared, item_weight AS total), (sums, step) -> {grown}, sums -> {passage})"""
-    return f"transform(sequence(0, least(size, size(steps)) - 1), head -> {scored})"
+        struct(0D AS shared, item_weight AS total, 0D AS best, head AS tail),
+        (sums, step) -> {grown}, sums -> {passage})"""
+    may_be_best = f"""steps[head].is_shared AND (get(steps, head - 1).is_shared IS NOT TRUE
+        OR get(steps, head + size - {shingle_words}).is_shared IS TRUE)"""
+    return f"transform(filter(sequence(0, least(size, size(steps)) - 1), head -> {may_be_best}), head -> {scored})"
 
 
 def _similar_passages(rows: DataFrame, items: Measured, threshold: float, shingle_words: int) -> DataFrame:
@@ -158,9 +166,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
     - ``threshold`` (0.5): the least weighted Jaccard similarity over shingles of ``shingle_words`` (3) words. A
       shingle that n items have weighs 1 / sqrt(n), so that their shared instructions count for little.
-      Every item-sized passage that reaches the threshold is found, however it was edited.
     - ``min_words`` (8): shorter items, also null and empty ones, occur by chance and match nothing.
 
+    An item is found if any passage of at most its length reaches the threshold, however it was edited. A verbatim
+    quote thus has to hold that share of the item's shingle weight, whatever surrounds it: by default, and with equal
+    weights, half of the words and one more, such as 31 of 59. Shorter quotes take a lower ``threshold``.
+
     Null and empty texts have no matches, and long ones are searched whole. Of equally good passages the first counts.
     Repeated items count once; repeated documents and null ids are treated like any others. An input column named
     ``benchmark_matches`` is replaced. An empty benchmark matches nothing, and an empty corpus gives no rows.

@@ -32,8 +32,9 @@ def best_similarities(texts, items):
         return math.fsum(1 / math.sqrt(holders[shingle] or 1) for shingle in some)
 
     for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
-        if (theirs := shingles(item)) & shingles(text):
-            passages = (shingles(text[first : first + len(item)]) for first in range(len(text)))
+        if 3 * weight((theirs := shingles(item)) & shingles(text)) > weight(theirs):
+            spans = product(range(len(text)), range(3, len(item) + 1))
+            passages = (shingles(text[first : first + count]) for first, count in spans if first + count <= len(text))
             best[doc_id, item_id] = max(weight(ours & theirs) / weight(ours | theirs) for ours in passages)
     return {pair: similarity for pair, similarity in best.items() if round(similarity, 12) >= 0.5}
 
@@ -122,6 +123,19 @@ def test_edited_copies_are_found_exactly_as_by_brute_force(spark):
     assert found == pytest.approx(wanted)
 
 
+def test_a_quote_is_found_from_half_of_an_item_whatever_surrounds_it(spark):
+    least_words = {15: 9, 30: 16, 59: 31}
+    items, texts, wanted = [[f"item{n}word{at}" for at in range(n)] for n in least_words], [], {}
+    for (item_id, item), lead, skipped in product(enumerate(items), (0, 50), (0, 3)):
+        for count in range(3, len(item) - skipped + 1):
+            if count >= least_words[len(item)]:
+                wanted[len(texts), item_id] = (lead, count, pytest.approx((count - 2) / (len(item) - 2)))
+            texts.append(prose(lead, 1) + item[skipped : skipped + count] + prose(70, 2))
+    found = matches_of(spark, texts, items)
+    assert len(found) == len(wanted)
+    assert found == wanted
+
+
 def test_dropping_judges_each_row_and_handles_empty_tables(spark):
     docs = documents(spark, odd_documents())
     leaked = " ".join(prose(70, 901))
