@@ -139,18 +139,32 @@ def _similar_passages(rows: DataFrame, items: Measured, threshold: float, shingl
     return passages.where(f"similarity >= {double(threshold)}")
 
 
+def _equal_passages(rows: DataFrame, items: Measured) -> DataFrame:
+    """The passages that have exactly the words of an ``item``, with the columns of ``_similar_passages``."""
+    texts = rows.selectExpr("ticket", f"{_words('row.text')} AS words")
+    sized = texts.selectExpr("*", f"explode(array({', '.join(map(str, sorted(items.figures['sizes'])))})) AS n_words")
+    wanted = lookup_side(items.df.selectExpr("xxhash64(words) AS probe", "words AS run", "item", "item_id"))
+    runs = _runs(sized, "n_words").selectExpr("ticket", "at", "probe", "slice(words, at + 1, n_words) AS run")
+    return runs.join(wanted, ["probe", "run"]).selectExpr(
+        "ticket", "item", "item_id", "at AS first_word", "size(run) AS n_words", "1D AS similarity"
+    )
+
+
 def _with_matches(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, shingle_words: int = 3, min_words: int = 8
 ) -> DataFrame:
     """Each ``row`` with its ``matches``, or null."""
-    if not 0 < threshold <= 1 or not 1 <= shingle_words <= min_words:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words from 1 to min_words")
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     rows, items = with_tickets(docs, ["doc_id"]), _items(benchmark)
-    shingles = f"array_distinct({_shingles('words', shingle_words)})"
-    long = measure(derive(items.where(f"size >= {min_words}"), shingles=shingles))
-    if not long.rows:
+    is_long = f"size >= {max(min_words, shingle_words)}"
+    long = measure(derive(items.where(is_long), shingles=f"array_distinct({_shingles('words', shingle_words)})"))
+    short = measure(items.where(f"size > 0 AND NOT {is_long}"), sizes="collect_set(size)")
+    found = [_similar_passages(rows, long, threshold, shingle_words)] if long.rows else []
+    found += [_equal_passages(rows, short)] if short.rows else []
+    if not found:
         return derive(rows, matches=f"CAST(NULL AS {_MATCHES})")
-    passages = _similar_passages(rows, long, threshold, shingle_words)
+    passages = reduce(DataFrame.unionByName, found)
 
     match = "struct(item_id, first_word, n_words, similarity)"
     best = summarise(passages, ["ticket", "item"], match=f"max_by({match}, struct(similarity, -first_word))")
@@ -166,7 +180,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
     - ``threshold`` (0.5): the least weighted Jaccard similarity over shingles of ``shingle_words`` (3) words. A
       shingle that n items have weighs 1 / sqrt(n), so that their shared instructions count for little.
-    - ``min_words`` (8): shorter items, also null and empty ones, occur by chance and match nothing.
+    - ``min_words`` (8): shorter items, and those shorter than a shingle, match only where all their words stand in
+      a row. So an item of one common word matches every text with that word. Null and wordless items match nothing.
 
     An item is found if any passage of at most its length reaches the threshold, however it was edited. A verbatim
     quote thus has to hold that share of the item's shingle weight, whatever surrounds it: by default, and with equal

@@ -84,6 +84,7 @@ def test_copies_are_found_wherever_they_start(spark, either_join):
             rows.append((len(rows), " ".join([*prose(lead, -1000), ",\n".join(words).upper(), *prose(lead % 2, 7)])))
             planted.add((rows[-1][0], item_id, lead, len(words), 1.0))
         rows += [(len(rows), " ".join(words[::-1])), (len(rows) + 1, " ".join(instruction + prose(50, 500 + item_id)))]
+    planted |= {(9004, None, 0, 1, 1.0), (9005, None, 0, 1, 1.0), (9006, 3, 0, 2, 1.0), (-5, 3, 0, 2, 1.0)}
     texts = [(item_id, " ".join(words)) for item_id, words in items.items()]
     docs, odd_items = documents(spark, rows), [texts[0], (1, None), (2, ""), (3, "two words"), (None, "one")]
     found = find_benchmark_items(docs, benchmark(spark, texts + odd_items))
@@ -136,6 +137,19 @@ def test_a_quote_is_found_from_half_of_an_item_whatever_surrounds_it(spark):
     assert found == wanted
 
 
+def test_short_items_match_only_their_exact_words(spark, either_join):
+    # The questions are made up for the test.
+    short, unspaced = "Which river runs through the old town?".split(), ["小明有三个苹果，他吃了一个，还剩几个？"]
+    items = [short, unspaced, prose(20, 3), ["?!"]]
+    texts = [short, ["so", *map(str.upper, short), *short], ["问题：", *unspaced, *items[2]], short[:-1], short[::-1]]
+    assert matches_of(spark, texts, items) == {
+        (0, 0): (0, 7, 1.0),
+        (1, 0): (1, 7, 1.0),
+        (2, 1): (1, 3, 1.0),
+        (2, 2): (4, 20, 1.0),
+    }
+
+
 def test_dropping_judges_each_row_and_handles_empty_tables(spark):
     docs = documents(spark, odd_documents())
     leaked = " ".join(prose(70, 901))
