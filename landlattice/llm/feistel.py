@@ -13,6 +13,9 @@ from landlattice.functions.sql import let
 
 _ROUNDS = 10
 
+# A character's shift takes four of the 128 hexadecimal digits of a digest.
+_SHIFTS_PER_DIGEST = 32
+
 # The ranges of characters within which a string's characters move.
 LATIN = ("0-9", "a-z", "A-Z", "à-ö", "À-Ö", "ø-þ", "Ø-Þ")
 HEX_SAFE = ("0-9", "a-f", "g-z", "A-F", "G-Z")
@@ -48,17 +51,18 @@ class Feistel(NamedTuple):
         return let("_d", digits, f"lpad(string({permuted}), length(_d), '0')")
 
     def characters(self, value: str, tweak: str, alphabets: tuple[str, ...] = LATIN) -> str:
-        """Permute strings of up to 64 characters. Each stays within its alphabet, or as it is if it has none."""
+        """Permute strings of any length. Each stays within its alphabet, or as it is if it has none."""
 
         def moved(half: str, other: str) -> str:
-            shift = "int(conv(substr(_shifts, 4 * _at + 1, 4), 16, 10))"
+            digest = f"_shifts[int(_at div {_SHIFTS_PER_DIGEST})]"
+            shift = f"int(conv(substr({digest}, 4 * (_at % {_SHIFTS_PER_DIGEST}) + 1, 4), 16, 10))"
             cases = " ".join(
                 f"WHEN _c BETWEEN '{first}' AND '{last}' THEN "
                 f"chr({ord(first)} + pmod(ascii(_c) - {ord(first)} {self._sign} {shift}, {ord(last) - ord(first) + 1}))"
                 for first, _, last in alphabets
             )
             each = f"array_join(transform(split({half}, ''), (_c, _at) -> CASE {cases} ELSE _c END), '')"
-            return let("_shifts", self._digest(tweak, f"lower({other})", 512), each)
+            return let("_shifts", self._digests(tweak, f"lower({other})", f"length({half})"), each)
 
         halves = f"array(left({value}, length({value}) div 2), substr({value}, length({value}) div 2 + 1))"
         step = moved("_h[0]", "_h[1]"), moved("_h[1]", "_h[0]")
@@ -71,6 +75,13 @@ class Feistel(NamedTuple):
     def _digest(self, tweak: str, half: str, bits: int) -> str:
         return f"sha2(concat_ws('|', '{self.key}', {tweak}, string(_round), string({half})), {bits})"
 
+    def _digests(self, tweak: str, half: str, shifts: str) -> str:
+        """Enough digests for so many shifts: that of ``half``, and then keyed hashes of it with a counter."""
+        further = f"sha2(concat_ws('|', '{self.key}', _first, string(_count)), 512)"
+        counts = f"sequence(0, ({shifts} - 1) div {_SHIFTS_PER_DIGEST})"
+        each = f"transform({counts}, _count -> IF(_count = 0, _first, {further}))"
+        return let("_first", self._digest(tweak, half, 512), each)
+
     def _rounds(self, halves: str, new_first: str, new_second: str, finish: str) -> str:
         """Rounds change the first and the second half in turn, each by a hash of the other."""
         rounds = f"sequence({_ROUNDS - 1}, 0)" if self.is_inverse else f"sequence(0, {_ROUNDS - 1})"

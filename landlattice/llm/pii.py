@@ -129,7 +129,7 @@ def _date(order: str, layout: str, cipher: Feistel) -> str:
 def _formats(day_first: bool, mistyped_cards: bool) -> list[_Format]:
     month = f"(?:{'|'.join(_MONTHS)})"
     slashed = ("dmy", "dd/MM/yyyy") if day_first else ("mdy", "MM/dd/yyyy")
-    assignment = r'(?:password|PASSWORD|token|TOKEN) ?= ?"?(?=[A-Za-z]{0,63}+\d)[A-Za-z\d]{8,64}'
+    assignment = r'(?:password|PASSWORD|token|TOKEN) ?= ?"?(?=[A-Za-z]*+\d)[A-Za-z\d]{8,}+'
     card = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
     north_american = (
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"

@@ -103,6 +103,21 @@ def test_mistyped_cards_are_replaced_on_request_and_never_by_valid_ones(spark, r
     assert bag(pseudonymize(masked, SECRET, restore=True, **options)) == bag(docs)
 
 
+def test_credentials_of_any_length_are_replaced_throughout(spark):
+    # The tokens are made up for the test.
+    tokens = [("0123456789abcdef" * 400)[:length] for length in (64, 65, 128, 129, 5000)] + ["x" * 200 + "1"]
+    docs = documents(spark, [(at, f'token = "{token}" end') for at, token in enumerate(tokens)])
+    masked = pseudonymize(docs, SECRET)
+    rows = masked.collect()
+    assert sum(row.pii_kinds == ["credential"] for row in rows) == len(tokens)
+    for row in rows:
+        old, (before, new, after) = tokens[row.doc_id], row.text.split('"')
+        assert (before, shape(new), after) == ("token = ", shape(old), " end")
+        stretches = [new[at : at + 16] for at in range(len(new) - 15)]
+        assert len(set(stretches)) == len(stretches) and not any(stretch in old for stretch in stretches)
+    assert bag(pseudonymize(masked.drop("pii_kinds"), SECRET, restore=True, kinds_column=None)) == bag(docs)
+
+
 def test_only_the_right_secret_restores_the_texts(spark):
     crowded = "; ".join(value for group in VALID.values() for value in group[:6])
     rows = odd_documents() + [(1, crowded), (1, crowded), (2, "word " * 50_000 + SAME_CARD[0]), (3, SAME_PHONE[0])]
