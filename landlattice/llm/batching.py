@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from landlattice.kernels.batches import offsets_of, run_starts
 
@@ -16,14 +17,13 @@ BATCH_BYTES = 8 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def in_small_batches(texts: DataFrame) -> DataFrame:
-    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has chosen a limit.
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has chosen a limit. Only jobs call this.
 
     Spark's default is eight times that, and a task holds several copies of a batch outside the executor's heap.
     """
-    if texts.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        texts.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-    return texts
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, size_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -39,3 +39,15 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, size_bytes:
             yield batch.slice(first, end - first)
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+
+
+def text_function(
+    function: Callable[[pa.Array], pa.Array], result_type: str, size_bytes: int = 1 << 20
+) -> Callable[[Column], Column]:
+    """A column function that passes whole texts to ``function``, about ``size_bytes`` of them at a time."""
+
+    def apply(texts):
+        batches = bounded_batches([pa.record_batch([texts], ["text"])], "text", size_bytes)
+        return pa.concat_arrays([function(batch["text"]) for batch in batches])
+
+    return F.arrow_udf(apply, result_type)

@@ -72,7 +72,10 @@ def with_tickets(df: DataFrame, keys: Sequence[str], seed: int = 0) -> DataFrame
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete each action's shuffle files when it ends, for passes that store all that they produce."""
+    """Have Spark delete each action's shuffle files when it ends, for passes that store all that they produce.
+
+    It holds for everything that runs in the session meanwhile, so jobs use it and operators do not.
+    """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

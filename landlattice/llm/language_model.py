@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.execution import shuffle_width
 from landlattice.kernels.batches import expand_ranges, offsets_of
-from landlattice.llm.batching import BATCH_BYTES, bounded_batches, in_small_batches
+from landlattice.llm.batching import BATCH_BYTES, bounded_batches, limit_batches
 from landlattice.llm.corpus import fold, ids_and_texts, read_table, short_lived_shuffles
 from landlattice.llm.exchange import MESSAGES, by_receiver, distinct_keys, read_messages, write_messages
 from landlattice.llm.hash_arrays import HashArrays
@@ -163,7 +163,7 @@ class KneserNeyModel(NamedTuple):
                 sums = [np.add.reduceat(np.where(tokens.place > 0, term, 0), tokens.offsets[:-1]) for term in terms]
                 yield pa.record_batch([batch["doc_id"], *sums], list(_SCORES))
 
-        scores = in_small_batches(ids_and_texts(docs)).mapInArrow(score, ", ".join(map(" ".join, _SCORES.items())))
+        scores = ids_and_texts(docs).mapInArrow(score, ", ".join(map(" ".join, _SCORES.items())))
         return scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
 
 
@@ -224,14 +224,13 @@ def train_kneser_ney(
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    spark, texts = docs.sparkSession, in_small_batches(docs.selectExpr("coalesce(string(text), '') AS text"))
+    spark, texts = docs.sparkSession, docs.selectExpr("coalesce(string(text), '') AS text")
     folder = qualified(spark, folder or Scratch(spark, "language-model").path)
     size = texts.selectExpr("sum(octet_length(text) + 16L)").first()[0] or 0
     shard_bits = math.ceil(math.log2(max(size / shard_text_bytes, shuffle_width(spark))))
     levels = []
-    with short_lived_shuffles(spark):
-        for level_order in range(order, 0, -1):
-            levels.insert(0, _train_level(texts, level_order, levels[0] if levels else None, folder, shard_bits))
+    for level_order in range(order, 0, -1):
+        levels.insert(0, _train_level(texts, level_order, levels[0] if levels else None, folder, shard_bits))
     model = KneserNeyModel(levels)
     model._describe(folder)
     return model
@@ -240,7 +239,9 @@ def train_kneser_ney(
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that is trained on six sevenths of them."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), fold(7) == 2
-    model = train_kneser_ney(docs.where(~is_held_out), order=3)
+    limit_batches(spark)
+    with short_lived_shuffles(spark):
+        model = train_kneser_ney(docs.where(~is_held_out), order=3)
     scores = model.score(docs).withColumn("held_out", is_held_out)
     train_tokens = f"{model.train_tokens}L AS train_tokens"
     return scores.selectExpr(

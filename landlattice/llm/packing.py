@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.execution import derive, fan_out, measure, summarise
+from landlattice.llm.batching import limit_batches
 from landlattice.llm.corpus import nested, read_table, unnested, with_tickets
 from landlattice.llm.tokens import tokenize_pieces, tokenizer_path
 
@@ -184,6 +185,7 @@ def pack_documents(
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and give each piece's place and a checksum of its ids."""
+    limit_batches(spark)
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json", tokenizer_dir))
 
 

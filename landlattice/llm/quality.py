@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlattice.execution import summarise
-from landlattice.llm.batching import in_small_batches
+from landlattice.llm.batching import limit_batches
 from landlattice.llm.corpus import fold, read_table
 from landlattice.llm.rules import RuleEnsemble, fit_rule_ensemble
 from landlattice.llm.text_statistics import STATISTICS, text_statistics
@@ -25,8 +25,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
     targets = summarise(known, ["doc_id"], label="avg(int(quality > 0))").orderBy(F.xxhash64("doc_id"))
-    texts = in_small_batches(docs.select("doc_id", "text"))
-    labelled = texts.join(targets.limit(max_examples).hint("broadcast"), "doc_id")
+    labelled = docs.select("doc_id", "text").join(targets.limit(max_examples).hint("broadcast"), "doc_id")
     examples = labelled.select("doc_id", "label", text_statistics(F.col("text")).alias("figures")).distinct()
     chosen = examples.orderBy(F.xxhash64("doc_id", "figures")).limit(max_examples)
     sample = chosen.select("label", "figures.*").toArrow()
@@ -40,7 +39,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, column: str = "score") -
     A null text scores like an empty one, long texts are measured whole, and equal texts get equal scores. An input
     column of that name is replaced. An empty table gives no rows.
     """
-    measured = in_small_batches(docs).withColumn(column, text_statistics(F.col("text")))
+    measured = docs.withColumn(column, text_statistics(F.col("text")))
     return measured.withColumn(column, F.expr(model.to_sql([f"`{column}`.{name}" for name in STATISTICS])))
 
 
@@ -59,6 +58,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with rules that are learned from four fifths of the labels."""
+    limit_batches(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_quality(docs, fit_quality_rules(docs, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= PASS_SCORE).cast("int").alias("predicted")

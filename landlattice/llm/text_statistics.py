@@ -8,10 +8,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from landlattice.kernels.batches import offsets_of, rank_in_runs
-from landlattice.llm.batching import bounded_batches
+from landlattice.llm.batching import text_function
 from landlattice.llm.words import Words, chain, shingle_sets
 
 # The classes of bytes whose shares are measured.
@@ -85,10 +84,5 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 def text_statistics(text: Column) -> Column:
     """A struct of the ``STATISTICS`` as doubles. All are zero for a null or blank text."""
-
-    def measure(texts):
-        batches = bounded_batches([pa.record_batch([texts], ["text"])], "text", 2 << 20)
-        return pa.concat_arrays([_measure(batch["text"]) for batch in batches])
-
     schema = ", ".join(f"{name} double" for name in STATISTICS)
-    return F.arrow_udf(measure, schema)(text.cast("string"))
+    return text_function(_measure, schema, 2 << 20)(text.cast("string"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from landlattice.kernels.batches import expand_ranges, offsets_of
-from landlattice.llm.batching import bounded_batches, in_small_batches
+from landlattice.llm.batching import bounded_batches
 from landlattice.llm.corpus import ids_and_texts
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
@@ -138,4 +138,4 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
 
     texts = ids_and_texts(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
-    return in_small_batches(texts).mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(cut, _PIECES)
