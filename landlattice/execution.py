@@ -56,8 +56,12 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a measured join side may have to be broadcast."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    """The most bytes that a measured join side may have to be broadcast.
+
+    Spark builds a broadcast in several copies and keeps a few at once, so the default also follows the heap it has.
+    """
+    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(min(_DEFAULT_BROADCAST_LIMIT, heap_bytes // 32))))
 
 
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
@@ -110,6 +114,14 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return measure(df).for_join()
 
 
+def shuffled_side(df: DataFrame) -> DataFrame:
+    """Prepare an aggregate as a join side that is never broadcast.
+
+    Adaptive execution splits a hot key of the other side only if this one is stored, not aggregated on the spot.
+    """
+    return materialize(df).hint("merge")
+
+
 def row_bytes(df: DataFrame) -> str:
     """SQL for the bytes that a row of ``df`` takes in memory."""
     return " + ".join(["16L", *(_size_of(quoted(field.name), field.dataType) for field in df.schema)])
