@@ -6,57 +6,46 @@ short prefixes of both. Small sets enumerate the two-element subsets of their pr
 is equal. Large sets have too many subsets, and scan the inverted lists of their prefix shingles instead. The
 boundary is the size at which the estimated cost of both is least.
 
-Either way a set is posted on lists, and is compared with others on a list only if the shingles that follow could
-still make up the overlap. A list may hold a huge family of near copies, so its pairs are never all formed: each
-set first tries its most promising partner. Only lists that then still span several components are worked through,
-in tiles of bounded size that give back just enough links to connect what they found.
-
-Where the links themselves are wanted, ``jaccard_join`` works through all lists in such tiles.
+Either way a set is posted on lists, and stays on one only if the shingles that follow could still make up the overlap
+with another holder. A list may hold a huge family of near copies, so its pairs never become rows. Lists with the same
+lowest holder form a block, whose sets are compared inside tasks.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landlattice.execution import Measured, derive, fan_out, lookup_side, materialize, measure, summarise
+from landlattice.execution import Measured, derive, lookup_side, materialize, measure, shuffled_side, summarise
 from landlattice.kernels.batches import offsets_of, rank_in_runs, run_starts
-from landlattice.kernels.components import lowest_linked
-from landlattice.llm.batching import bounded_batches, limit_batches
+from landlattice.llm.batching import limit_batches
 from landlattice.llm.corpus import read_table, short_lived_shuffles, with_tickets
 from landlattice.llm.exchange import GROUP_BYTES, TextGroups, read_messages
-from landlattice.llm.words import Words, positions_in, shingle_sets
-from landlattice.operators.graph import connected_components
+from landlattice.llm.set_blocks import Similarity, link_blocks, list_links, merge_blocks
+from landlattice.llm.words import positions_in
 
-_SETS = "node bigint, size bigint, skipped bigint, prefix array<bigint>, scan_cost double"
+_SETS = "node bigint, size bigint, skipped bigint, prefix array<bigint>, list_entries double, subset_entries double"
 _POSTING = ["list", "node", "size", "reach", "scans"]
-_LINKS = "a bigint, b bigint"
-
-# A task compares two tiles, each with at most about this many sets and shingles.
-_TILE_SETS, _TILE_SHINGLES = 1024, 1 << 19
 
-# Within a task, the lists of shingles with more holders than this are scanned as columns of a matrix.
-_SHORT_LIST, _COLUMNS_AT_ONCE = 16, 2048
+# A posting is a row that is shuffled twice. In that time a task scans about this many list entries.
+_POSTING_COST = 500
 
 
-def _shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts, lower=True)
-    return shingle_sets(words.hashes(), words.offsets, width)
+def _prefixes(similarity: Similarity, cells: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
+    """Each set's rarest shingles. Those that no other set has come first, and are only counted, as ``skipped``.
 
-
-def _prefixes(width: int, threshold: Fraction, cells: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Each set's rarest shingles. Those that no other set has come first, and are only counted, as ``skipped``."""
-    shingles, offsets = _shingles(rows["text"], width)
-    sizes = np.diff(offsets)
-    lengths = np.minimum(sizes, sizes + (-sizes * threshold.numerator // threshold.denominator) + 2)
+    The entries are those that the set would scan as a large and as a small one. Shingles of about the same frequency
+    mostly come from one passage and have the same holders, so their subset is taken to have as long a list.
+    """
+    shingles, offsets = similarity.shingles(rows["text"])
+    sizes, (num, den) = np.diff(offsets), similarity.threshold.as_integer_ratio()
+    lengths = np.minimum(sizes, sizes + (-sizes * num // den) + 2)
     repeated, totals = read_messages(inbox, np.uint32)
     cell = positions_in(shingles % np.uint64(cells), repeated)
     skipped = np.diff(offsets_of(cell < 0)[offsets])
@@ -65,29 +54,35 @@ def _prefixes(width: int, threshold: Fraction, cells: int, rows: pa.Table, inbox
     shared = np.flatnonzero((cell >= 0) & (skipped < lengths)[text])
     shared = shared[np.argsort(text[shared] << 32 | totals[cell[shared]], kind="stable")]
     chosen = shared[rank_in_runs(run_starts(text[shared])) < (lengths - skipped)[text[shared]]]
-    bounds = np.searchsorted(text[chosen], np.arange(len(rows) + 1))
+    bounds, others = np.searchsorted(text[chosen], np.arange(len(rows) + 1)), totals[cell[chosen]] - 1
+    alike = rank_in_runs(run_starts(text[chosen], np.frexp(others)[1]))
     return pa.table(
         {
             "node": rows["ticket"],
             "size": sizes,
             "skipped": skipped,
             "prefix": pa.ListArray.from_arrays(bounds.astype(np.int32), shingles[chosen].view(np.int64)),
-            "scan_cost": np.diff(offsets_of(totals[cell[chosen]])[bounds]).astype(float),
+            "list_entries": np.diff(offsets_of(others)[bounds]).astype(float),
+            "subset_entries": np.diff(offsets_of(others * alike)[bounds]).astype(float),
         }
     )
 
 
 def choose_boundary(sets: DataFrame) -> int:
-    """The size from which sets count as large: the one with the fewest subsets made plus list entries scanned.
+    """The size from which sets count as large: the one at which postings and scanned list entries cost least.
 
     Costs are summed over all sets in size classes a quarter of an octave wide, so there are at most 256 sums.
     """
     classed = derive(sets.where("size(prefix) > 0"), size_class="floor(4 * log2(size))", shared="double(size(prefix))")
     costs = summarise(
-        classed, ["size_class"], end="max(size) + 1", subsets="sum(shared * (shared - 1) / 2)", scans="sum(scan_cost)"
+        classed,
+        ["size_class"],
+        end="max(size) + 1",
+        as_small=f"sum({_POSTING_COST} * shared * (shared - 1) / 2 + subset_entries)",
+        as_large=f"sum({_POSTING_COST} * shared + list_entries)",
     )
     classes = sorted(costs.collect())
-    change = np.cumsum([0, *(row.subsets - row.scans for row in classes)])
+    change = np.cumsum([0, *(row.as_small - row.as_large for row in classes)])
     return [0, *(row.end for row in classes)][np.argmin(change)]
 
 
@@ -112,171 +107,29 @@ def _postings(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     return postings.where(f"reach * {den} >= size * {num}")
 
 
-def _best_partners(guests: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Pair each guest with at most one host per list: of those within its reach, the one that reaches furthest.
-
-    The running maximum is over distinct sizes, so a list's length does not matter.
-    """
-    offers = hosts.selectExpr("list", "size AS bound", "struct(reach, node) AS host")
-    events = offers.unionByName(guests.selectExpr("list", "reach AS bound"), allowMissingColumns=True)
-    best = summarise(events, ["list", "bound"], host="max(host)").selectExpr(
-        "list", "bound AS reach", "max(host) OVER (PARTITION BY list ORDER BY bound ROWS UNBOUNDED PRECEDING) AS host"
-    )
-    matched = guests.join(best.where("host IS NOT NULL").hint("merge"), ["list", "reach"])
-    return matched.where("host.reach >= size AND host.node != node").selectExpr("node AS a", "host.node AS b")
-
-
-def _open_lists(postings: DataFrame, components: Measured) -> Measured:
-    """The postings of lists that still span several components. A list's largest component is its host."""
-    joined = postings.select(*_POSTING).join(components.for_join(), "node", "left")
-    labelled = derive(joined, component="coalesce(component, node)")
-    extremes = {"reach": "max(reach)", "size": "min(size)", "node": "min(node)", "scans": "max(scans)"}
-    parts = summarise(labelled, ["list", "component"], members="count(1)", **extremes)
-    lists = summarise(parts, ["list"], members="sum(members)", host="max(struct(members, component))", **extremes)
-    # Two sets alone on a list have already tried each other.
-    mixed = lists.where("members > greatest(host.members, 2) AND reach >= size AND scans").selectExpr(
-        "list", "members", "host.component AS host", "reach AS most", "size AS least", "node AS block"
-    )
-    feasible = labelled.join(lookup_side(mixed), "list").where("reach >= least AND size <= most")
-    flagged = feasible.selectExpr(*_POSTING, "component", "members", "block", "component = host AS is_host")
-    return measure(flagged, pairs="coalesce(sum(IF(is_host, 0D, members)), 0)")
-
-
-def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The number of shingles that each two of some sets share, from their inverted lists."""
-    order = np.argsort(shingles)
-    owner, is_new = np.repeat(np.arange(len(sizes)), sizes)[order], run_starts(shingles[order])
-    listed, common = np.cumsum(is_new) - 1, np.zeros((len(sizes), len(sizes)))
-    is_long, earlier = np.bincount(listed)[listed] > _SHORT_LIST, rank_in_runs(is_new)
-    entries = np.flatnonzero(~is_long)
-    for step in range(1, earlier[entries].max(initial=0) + 1):
-        entries = entries[earlier[entries] >= step]
-        np.add.at(common.ravel(), owner[entries] * len(sizes) + owner[entries - step], 1.0)
-    common = common + common.T
-
-    owner, column = owner[is_long], np.cumsum(is_new[is_long]) - 1
-    for first, end in pairwise([*np.flatnonzero(run_starts(column // _COLUMNS_AT_ONCE)), len(column)]):
-        holds = np.zeros((len(sizes), column[end - 1] - column[first] + 1), np.float32)
-        holds[owner[first:end], column[first:end] - column[first]] = 1
-        common += holds @ holds.T
-    return common
-
-
-def _similar_rows(width: int, threshold: Fraction, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two row numbers of each similar pair, and the overlaps of all rows."""
-    shingles, offsets = _shingles(rows["text"], width)
-    sizes, (num, den) = np.diff(offsets), threshold.as_integer_ratio()
-    common = _overlaps(shingles, sizes)
-    return *np.nonzero(np.triu(common * (num + den) >= num * np.add.outer(sizes, sizes), 1)), common
-
-
-def _tile_links(width: int, threshold: Fraction, rows: pa.Table) -> pa.Table:
-    """Just enough links to connect the components that meet in two tiles."""
-    components = rows["component"].to_numpy()
-    roots = components[lowest_linked(len(rows), *_similar_rows(width, threshold, rows)[:2])]
-    return pa.table({"a": components[components != roots], "b": roots[components != roots]})
-
-
-def _tile_pairs(width: int, threshold: Fraction, rows: pa.Table) -> pa.Table:
-    """The links between two tiles, or within a tile that meets an empty one."""
-    left, right, common = _similar_rows(width, threshold, rows := rows.sort_by("component"))
-    nodes, tiles = rows["component"].to_numpy(), rows["tile"].to_numpy()
-    pairs = pa.table({"a": nodes[left], "b": nodes[right], "n_common": common[left, right].astype(np.int64)})
-    return pairs.filter((tiles[left] != tiles[right]) | (tiles.min() == tiles.max()))
-
-
-def _meetings(postings: DataFrame, texts: DataFrame) -> GroupedData:
-    """Groups of two tiles of texts, in which the guests of all lists meet the other members.
-
-    A family fills many lists with nearly the same sets, so lists with the same lowest node are merged into a block.
-    A block is cut into tiles of guests and tiles of hosts, and two tiles of hosts never need to meet.
-    """
-    members = summarise(postings, ["block", "node", "component", "size"], is_host="min(is_host)")
-    # A few guests are cheap to repeat, so their hosts get small tiles, which spread better.
-    per_tile = f"least(ceil({_TILE_SHINGLES} / avg(size)), {_TILE_SETS}, count_if(NOT is_host) + {_TILE_SETS // 16})"
-    blocks = summarise(
-        members,
-        ["block"],
-        guest_tiles=f"ceil(count_if(NOT is_host) / {per_tile})",
-        host_tiles=f"greatest(ceil(count_if(is_host) / {per_tile}), 1)",
-    )
-    tile = "IF(is_host, guest_tiles + pmod(hash(node), host_tiles), pmod(hash(node), guest_tiles))"
-    tiled = derive(members.join(lookup_side(blocks.where("guest_tiles > 0")), "block"), tile=tile)
-    with_texts = tiled.join(texts.withColumnRenamed("ticket", "node").hint("merge"), "node")
-    offered = derive(with_texts, other="explode(sequence(0, guest_tiles + IF(is_host, 0, host_tiles) - 1))")
-    meetings = offered.where("other != tile").selectExpr(
-        "xxhash64(block, least(tile, other), greatest(tile, other)) AS meeting", "tile", "component", "text"
-    )
-    return fan_out(meetings, "meeting").groupBy("meeting")
-
-
-def _remaining_links(postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Work through the open lists, and link the components that turn out to meet."""
-    return _meetings(postings, texts).applyInArrow(lambda rows: _tile_links(width, threshold, rows), _LINKS).distinct()
-
-
-def _all_links(postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Every pair of similar sets once, with ``n_common``. Each set is a guest, and a component of its own."""
+def _candidates(postings: DataFrame) -> DataFrame:
+    """The sets that could have a partner on one of their lists, each with that list's ``block``."""
     extremes = {"block": "min(node)", "most": "max(reach)", "least": "min(size)"}
-    lists = summarise(postings, ["list"], is_open="count(1) > 1 AND max(scans)", **extremes)
-    shared = lookup_side(lists.where("is_open AND most >= least").drop("is_open"))
-    feasible = postings.join(shared, "list").where("reach >= least AND size <= most")
-    guests = feasible.selectExpr("block", "node", "size", "node AS component", "false AS is_host")
-    meetings, schema = _meetings(guests, texts), f"{_LINKS}, n_common bigint"
-    return meetings.applyInArrow(lambda rows: _tile_pairs(width, threshold, rows), schema).distinct()
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The candidate pairs whose whole sets are similar enough."""
-
-    def verify(batches):
-        for batch in bounded_batches(batches, "text_a", 1 << 20):
-            (left, at_left), (right, at_right) = (_shingles(batch[side], width) for side in ("text_a", "text_b"))
-            common = np.empty(len(batch), np.int64)
-            for pair in range(len(batch)):
-                both = np.append(left[at_left[pair] : at_left[pair + 1]], right[at_right[pair] : at_right[pair + 1]])
-                both.sort()
-                common[pair] = np.count_nonzero(both[1:] == both[:-1])
-            union = np.diff(at_left) + np.diff(at_right) - common
-            yield batch.select(["a", "b"]).filter(common * threshold.denominator >= union * threshold.numerator)
-
-    joined = pairs.distinct()
-    for side in "ab":
-        joined = joined.join(texts.selectExpr(f"ticket AS {side}", f"text AS text_{side}").hint("merge"), side)
-    return materialize(joined.mapInArrow(verify, _LINKS))
-
-
-def _link_sets(postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> Measured:
-    """The ``component`` of each ``node`` that has a link."""
-    links = _verified(_best_partners(postings, postings), texts, width, threshold)
-    before = math.inf
-    while True:
-        components = connected_components(links)
-        remaining = _open_lists(postings, components)
-        postings, pairs = remaining.df, remaining.figures["pairs"]
-        if not pairs:
-            return components
-        if pairs <= _TILE_SETS * remaining.rows or pairs > 0.9 * before:
-            return connected_components(links.union(_remaining_links(postings, texts, width, threshold)))
-        tried = _best_partners(postings.where("NOT is_host"), postings.where("is_host"))
-        links, before = links.union(_verified(tried, texts, width, threshold)), pairs
+    lists = summarise(postings, ["list"], is_shared="count(1) > 1 AND max(scans)", **extremes)
+    joined = postings.join(shuffled_side(lists.where("is_shared AND most >= least")), "list")
+    return joined.where("reach >= least AND size <= most").select("block", "node", "size").distinct()
 
 
 class _Posted(NamedTuple):
-    """Each row's ``node``, which equal texts share; each node's set and postings; and the texts of posted nodes."""
+    """Each row's ``node``, which equal texts share; each node's set; the blocks of candidates, and their texts."""
 
     members: DataFrame
     sets: DataFrame
-    postings: DataFrame
+    blocks: Measured
     texts: DataFrame
-    threshold: Fraction
+    similarity: Similarity
 
 
-def _post(rows: DataFrame, width: int, similarity: float, boundary: int | None, group_bytes: int) -> _Posted:
-    """Put the sets of rows with tickets on their lists."""
-    if width < 1 or not 0 < similarity <= 1:
+def _post(rows: DataFrame, width: int, threshold: float, boundary: int | None, group_bytes: int) -> _Posted:
+    """Put the sets of rows with tickets on their lists. Only lists of tickets are broadcast, to spare the texts."""
+    if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
+    similarity = Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
     texts = rows.selectExpr("ticket", "string(row.text) AS text")
     digests = rows.selectExpr(
         "ticket",
@@ -287,35 +140,34 @@ def _post(rows: DataFrame, width: int, similarity: float, boundary: int | None,
     # Equal texts become one node before any shingle is made.
     stored = measure(digests, text_bytes="coalesce(sum(size_bytes), 0)")
     copies = summarise(stored.df.where("digest IS NOT NULL"), ["digest"], node="min(ticket)", copies="count(1)")
-    matched = stored.df.join(lookup_side(copies.where("copies > 1").drop("copies")), "digest", "left")
-    members = matched.selectExpr("ticket", "doc_id", "coalesce(node, ticket) AS node")
+    matched = stored.df.join(shuffled_side(copies.where("copies > 1")), "digest", "left")
+    members = materialize(matched.selectExpr("ticket", "doc_id", "coalesce(node, ticket) AS node"))
     distinct = texts.join(lookup_side(members.where("ticket != node").select("ticket")), "ticket", "left_anti")
 
     # Shingles that share a counter seem more frequent than they are, which changes only their order.
     cells = 16 * stored.figures["text_bytes"] + 1
     groups = TextGroups(distinct, stored.figures["text_bytes"], group_bytes)
-    frequent = groups.repeated_cells(lambda group: _shingles(group["text"], width)[0] % np.uint64(cells), cells)
-    sets = materialize(groups.apply(partial(_prefixes, width, threshold, cells), _SETS, frequent))
-    postings = _postings(sets, threshold, choose_boundary(sets) if boundary is None else boundary)
-    posted = lookup_side(sets.where("size(prefix) > 0").selectExpr("node AS ticket"))
-    texts = materialize(fan_out(texts.join(posted, "ticket", "left_semi"), "ticket"))
-    return _Posted(members, sets, postings, texts, threshold)
+    frequent = groups.repeated_cells(lambda group: similarity.shingles(group["text"])[0] % np.uint64(cells), cells)
+    sets = materialize(groups.apply(partial(_prefixes, similarity, cells), _SETS, frequent))
+    postings = _postings(sets, similarity.threshold, choose_boundary(sets) if boundary is None else boundary)
+    blocks = merge_blocks(_candidates(postings))
+    texts = texts.toDF("node", "text").join(lookup_side(blocks.df.select("node")), "node", "left_semi")
+    return _Posted(members, sets, blocks, materialize(texts), similarity)
 
 
-def _components(rows: DataFrame, width: int, similarity: float, boundary: int | None, group_bytes: int) -> DataFrame:
+def _components(rows: DataFrame, width: int, threshold: float, boundary: int | None, group_bytes: int) -> DataFrame:
     """For rows with tickets: ``ticket``, ``doc_id``, the ``size`` of the set, and a label of its ``component``."""
-    members, sets, postings, texts, threshold = _post(rows, width, similarity, boundary, group_bytes)
-    labels = _link_sets(postings, texts, width, threshold)
-    nodes = sets.select("node", "size").join(labels.for_join(), "node", "left")
-    joined = members.join(nodes.hint("merge"), "node")
-    return joined.selectExpr("ticket", "doc_id", "size", "coalesce(component, node) AS component")
+    members, sets, *candidates = _post(rows, width, threshold, boundary, group_bytes)
+    nodes = sets.select("node", "size").join(link_blocks(*candidates).hint("merge"), "node", "left")
+    joined = members.join(shuffled_side(nodes), "node")
+    return materialize(joined.selectExpr("ticket", "doc_id", "size", "coalesce(component, node) AS component"))
 
 
 def _first_members(members: DataFrame) -> DataFrame:
     """Add the ``first`` row, by id, of each component of several rows."""
     first = "min(struct(doc_id IS NULL AS is_unnamed, doc_id, ticket))"
     groups = summarise(members, ["component"], first=first, members="count(1)").where("members > 1")
-    return members.join(lookup_side(groups), "component", "left")
+    return members.join(shuffled_side(groups), "component", "left")
 
 
 def jaccard_components(
@@ -369,10 +221,10 @@ def jaccard_join(
     where only the groups matter, ``jaccard_components`` is much cheaper.
     """
     rows = with_tickets(docs.select("doc_id", "text"), ["doc_id"])
-    members, sets, postings, texts, exact = _post(rows, shingle_words, threshold, boundary, group_bytes)
+    members, sets, *candidates = _post(rows, shingle_words, threshold, boundary, group_bytes)
     counted = summarise(members, ["node"], doc_id="min(doc_id)", copies="count(1)")
     nodes = materialize(counted.join(sets.select("node", "size").hint("merge"), "node"))
-    pairs = _all_links(postings, texts, shingle_words, exact)
+    pairs = list_links(*candidates)
     for side in "ab":
         ends = nodes.selectExpr(f"node AS {side}", f"struct(doc_id, node, size, copies) AS end_{side}")
         pairs = pairs.join(ends.hint("merge"), side)

@@ -1,10 +1,12 @@
+import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from landlattice.llm import jaccard
+from landlattice.llm import jaccard, set_blocks
 from landlattice.llm.jaccard import (
     NEAR_DUPLICATE_GROUPS_SQL,
     choose_boundary,
@@ -13,6 +15,7 @@ from landlattice.llm.jaccard import (
     jaccard_join,
     near_duplicate_groups,
 )
+from tests.brute import components
 from tests.llm.texts import bag, documents, edited, odd_documents, prose, shingles_of, words_of
 
 
@@ -49,13 +52,52 @@ def test_components_equal_brute_force_at_any_boundary(spark, width, threshold, b
     assert bag(found) == brute_components(families(), width, threshold)
 
 
-def test_a_large_family_of_near_copies_is_not_paired_out(spark, monkeypatch):
-    base, counted, verify = prose(150, 5), [], jaccard._verified
+@pytest.fixture
+def traffic(monkeypatch):
+    """Counts the postings that are made and the texts that are sent to be compared."""
+    counted, post, convene = Counter(), jaccard._candidates, set_blocks._convene
+
+    def count_postings(postings):
+        counted["postings"] += postings.count()
+        return post(postings)
+
+    def count_texts(seats, texts):
+        counted["texts"] += seats.selectExpr("sum(size(meetings))").first()[0]
+        return convene(seats, texts)
+
+    monkeypatch.setattr(jaccard, "_candidates", count_postings)
+    monkeypatch.setattr(set_blocks, "_convene", count_texts)
+    return counted
+
+
+def test_a_large_family_of_near_copies_is_not_paired_out(spark, monkeypatch, traffic):
+    base = prose(150, 5)
     rows = [(at, " ".join(edited(base, 1 + at % 3, at) + prose(at % 4, at))) for at in range(900)]
-    monkeypatch.setattr(jaccard, "_TILE_SETS", 64)
-    monkeypatch.setattr(jaccard, "_verified", lambda p, *rest: counted.append(p.distinct().count()) or verify(p, *rest))
+    monkeypatch.setattr(set_blocks, "_TASK_WEIGHT", 128 * 150)
     assert bag(jaccard_components(documents(spark, rows), 3, 0.9)) == brute_components(rows, 3, 0.9)
-    assert sum(counted) < 10 * len(rows)
+    assert traffic["texts"] < 10 * len(rows)
+
+
+def test_copies_that_are_close_to_their_original_only_are_linked_through_it(spark, monkeypatch, traffic):
+    base = prose(100, 6)
+    rows = [(at, " ".join(base + [f"own{at}x{word}" for word in range(20 * (at > 0))])) for at in range(1500)]
+    monkeypatch.setattr(set_blocks, "_TASK_WEIGHT", 64 * 128)
+    assert bag(jaccard_components(documents(spark, rows)).select("component_id")) == {(0,): len(rows)}
+    assert traffic["texts"] < 2.5 * len(rows)
+
+
+def test_a_template_with_few_choices_takes_linear_traffic(spark, traffic):
+    template, chance, seen = prose(200, 7), random.Random(0), []
+    for count in (800, 4000):
+        choices = np.array([[chance.randrange(4) for _ in range(20)] for _ in range(count)])
+        texts = ([word + str(own[at // 10]) * (at % 10 == 5) for at, word in enumerate(template)] for own in choices)
+        kept = drop_near_duplicates(documents(spark, list(enumerate(map(" ".join, texts)))))
+        # Each different choice costs five of 196 shingles, so up to four leave a similarity of 0.8.
+        links = [(at, other) for at in range(count) for other in np.flatnonzero((choices != choices[at]).sum(1) <= 4)]
+        assert {row.doc_id for row in kept.select("doc_id").collect()} == set(components(links).values())
+        seen.append(traffic.copy())
+        traffic.clear()
+    assert all(seen[1][kind] < 6 * seen[0][kind] for kind in ("postings", "texts")) and seen[1]["texts"] < 2 * 4000
 
 
 def brute_join(rows, width, threshold):
@@ -75,7 +117,7 @@ def brute_join(rows, width, threshold):
 @pytest.mark.parametrize("width, threshold, boundary", [(5, 0.8, None), (2, 0.3, 30)])
 def test_the_join_gives_every_link_once_also_across_tiles(spark, monkeypatch, width, threshold, boundary):
     rows = families() + [(1000 + at, " ".join(edited(prose(150, 5), 1 + at % 3, at % 70))) for at in range(100)]
-    monkeypatch.setattr(jaccard, "_TILE_SETS", 32)
+    monkeypatch.setattr(set_blocks, "_TASK_WEIGHT", 32 * 150)
     members, links = jaccard_join(documents(spark, rows), width, threshold, boundary)
     assert (bag(members.drop("text_id")), bag(links.drop("text_a", "text_b"))) == brute_join(rows, width, threshold)
     ends = bag(links.select("doc_a", "text_a")) + bag(links.select("doc_b", "text_b"))
@@ -83,11 +125,13 @@ def test_the_join_gives_every_link_once_also_across_tiles(spark, monkeypatch, wi
 
 
 def test_the_boundary_follows_the_costs(spark):
-    def boundary(list_length):
-        sets = [(size, [0] * (size // 10), float(size // 10 * list_length)) for size in (50, 200, 1000, 5000)]
-        return choose_boundary(spark.createDataFrame(sets, "size bigint, prefix array<bigint>, scan_cost double"))
+    def boundary(list_length, subset_length=0):
+        prefixes = {size: size // 10 for size in (50, 200, 1000, 5000)}
+        sets = [(size, [0] * n, 1.0 * n * list_length, n * (n - 1) / 2 * subset_length) for size, n in prefixes.items()]
+        return choose_boundary(spark.createDataFrame(sets, ["size", "prefix", "list_entries", "subset_entries"]))
 
-    assert [boundary(length) for length in (1, 20, 1000)] == [0, 201, 5001]
+    assert [boundary(length) for length in (1, 10_000, 500_000)] == [0, 201, 5001]
+    assert boundary(500_000, subset_length=500_000) == 0
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
