@@ -17,9 +17,25 @@ _ROUNDS = 10
 _SHIFTS_PER_DIGEST = 32
 
 # The ranges of characters within which a string's characters move.
-LATIN = ("0-9", "a-z", "A-Z", "à-ö", "À-Ö", "ø-þ", "Ø-Þ")
+LETTERS = ("0-9", "a-z", "A-Z", "à-ö", "À-Ö", "ø-þ", "Ø-Þ", "а-я", "А-Я")
 HEX_SAFE = ("0-9", "a-f", "g-z", "A-F", "G-Z")
 
+# Any other character of one of these Unicode categories moves among its like in its block of code points.
+_CATEGORIES, _BLOCK_POINTS = ("Ll", "Lu", "Lt", "Lm", "Lo", "M", "Nd", "Nl", "No"), 128
+
+
+def _alphabet(ranges: tuple[str, ...]) -> str:
+    """SQL for the characters among which ``_c`` moves, or null if it stays."""
+    listed = (
+        f"WHEN _c BETWEEN '{first}' AND '{last}' THEN '{''.join(map(chr, range(ord(first), ord(last) + 1)))}'"
+        for first, _, last in ranges
+    )
+    points = f"sequence(ascii(_c) & -{_BLOCK_POINTS}, ascii(_c) | {_BLOCK_POINTS - 1})"
+    block = f"decode(unhex(array_join(transform({points}, _point -> lpad(hex(_point), 8, '0')), '')), 'UTF-32')"
+    category = " ".join(rf"WHEN _c RLIKE r'\p{{{name}}}' THEN '{name}'" for name in _CATEGORIES)
+    alike = rf"regexp_replace({block}, concat(r'\P{{', CASE {category} END, '}}|[{''.join(ranges)}]'), '')"
+    return rf"CASE {' '.join(listed)} WHEN _c RLIKE r'[\p{{L}}\p{{M}}\p{{N}}]' THEN {alike} END"
+
 
 class Feistel(NamedTuple):
     """A family of permutations, or with ``is_inverse`` their inverses. Each ``tweak``, SQL text, picks one."""
@@ -50,18 +66,15 @@ class Feistel(NamedTuple):
         permuted = self.number("_d", high, low, f"concat({tweak}, '/', length(_d))")
         return let("_d", digits, f"lpad(string({permuted}), length(_d), '0')")
 
-    def characters(self, value: str, tweak: str, alphabets: tuple[str, ...] = LATIN) -> str:
-        """Permute strings of any length. Each stays within its alphabet, or as it is if it has none."""
+    def characters(self, value: str, tweak: str, alphabets: tuple[str, ...] = LETTERS) -> str:
+        """Permute strings of any length and script. Letters and digits move within their alphabet; the rest stays."""
 
         def moved(half: str, other: str) -> str:
             digest = f"_shifts[int(_at div {_SHIFTS_PER_DIGEST})]"
             shift = f"int(conv(substr({digest}, 4 * (_at % {_SHIFTS_PER_DIGEST}) + 1, 4), 16, 10))"
-            cases = " ".join(
-                f"WHEN _c BETWEEN '{first}' AND '{last}' THEN "
-                f"chr({ord(first)} + pmod(ascii(_c) - {ord(first)} {self._sign} {shift}, {ord(last) - ord(first) + 1}))"
-                for first, _, last in alphabets
-            )
-            each = f"array_join(transform(split({half}, ''), (_c, _at) -> CASE {cases} ELSE _c END), '')"
+            shifted = f"substr(_abc, pmod(instr(_abc, _c) - 1 {self._sign} {shift}, length(_abc)) + 1, 1)"
+            character = let("_abc", _alphabet(alphabets), f"coalesce({shifted}, _c)")
+            each = f"array_join(transform(split({half}, ''), (_c, _at) -> {character}), '')"
             return let("_shifts", self._digests(tweak, f"lower({other})", f"length({half})"), each)
 
         halves = f"array(left({value}, length({value}) div 2), substr({value}, length({value}) div 2 + 1))"

@@ -34,8 +34,20 @@ _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])(?<!\d\.)", r"(?![\p{L}\p{N}]|\.\d)"
 # Sixteen digits, the first of them one that the card networks use.
 _BANK_CARD = "^[2-6][0-9]{15}$"
 
+# Labels of secrets, in any case. They may end a longer name, as in DB_PASSWORD or accessToken.
+_PASSWORD = "(?i:pass(?:word|wd|phrase)|pwd)"
+_TOKEN = "(?i:token|secret|(?:api|access|auth|client|private|refresh|secret)[_-]?(?:key|token|secret))"
+
+# A label with its sign, and an assigned value: what stands in quotes, or else all up to the next white space.
+_SIGN = r"""["']?[ \t]*+(?::=|=>|=|:)(?![=:])[ \t]*+"""
+_QUOTED = r"""(?:"[^"\n]++"|'[^'\n]++')"""
+
+# Groups of four digits, too many for one card. The year of a date that follows is not one of them.
+_CARD_GROUPS = r"\d{4}(?:[ -]\d{4}){3}"
+_MANY_GROUPS = rf"{_CARD_GROUPS}(?:[ -]\d{{4}}{_CLOSES}(?!-\d\d-))++"
+
 # A quick test that most texts fail, and that every text with a candidate passes.
-_MAY_HOLD_ANY = "row.text RLIKE '[0-9@]' OR contains(row.text, 'AKIA')"
+_MAY_HOLD_ANY = "row.text RLIKE '[0-9@=:]' OR contains(row.text, 'AKIA')"
 
 
 class _Format(NamedTuple):
@@ -109,10 +121,35 @@ def _email(cipher: Feistel) -> str:
 
 
 def _credential(cipher: Feistel) -> str:
-    """The label or key prefix stays."""
-    value = r"regexp_extract(_m, r'^(?:AKIA|.*\W)(\w+)$')"
-    permuted = let("_value", value, cipher.characters("_value", "'credential'", HEX_SAFE))
-    return let("_new", permuted, "concat(left(_m, length(_m) - length(_new)), _new)")
+    """The label or key prefix stays, and so does punctuation, which at the value's ends does not change its pseudonym."""
+    head = text(rf"^(?:AKIA|[^=:]*+)[^\p{{L}}\p{{N}}]*+")
+    value = r"regexp_extract(substr(_m, length(_head) + 1), r'(?s)^.*[\p{L}\p{M}\p{N}]', 0)"
+    permuted = cipher.characters("_value", "'credential'", HEX_SAFE)
+    whole = f"concat(_head, {permuted}, substr(_m, length(_head) + length(_value) + 1))"
+    return let("_head", f"regexp_extract(_m, {head}, 0)", let("_value", value, whole))
+
+
+def _parts(also_mistyped: bool) -> str:
+    """SQL for the match cut into the cards that it holds and what lies between, if it is a row of too many groups.
+
+    After a failed validation the search goes on from the next group, so a number before a card does not hide it.
+    """
+
+    def is_card(first: str, is_valid: str) -> str:
+        digits = let("_s", "translate(_w, ' -', '')", is_valid)
+        return let("_w", f"substr(_m, {first} + 1, 19)", f"IF(_w RLIKE r'^{_CARD_GROUPS}', {digits}, false)")
+
+    passes_luhn = f"({_luhn_sum('left(_s, 15)')} + int(right(_s, 1))) % 10 = 0"
+    is_taken = is_card("_first", passes_luhn)
+    if also_mistyped:
+        overlaps_valid = f"exists(array(5, 10, 15), _gap -> {is_card('_first + _gap', passes_luhn)})"
+        is_taken += f" OR {is_card('_first', f'_s RLIKE {text(_BANK_CARD)}')} AND NOT {overlaps_valid}"
+    step = f"IF(_first >= element_at(_cuts, -1) AND ({is_taken}), concat(_cuts, array(_first, _first + 19)), _cuts)"
+    cuts = f"aggregate(sequence(0, length(_m), 5), array(0), (_cuts, _first) -> {step})"
+    part = "substr(_m, _cut + 1, coalesce(get(_all, _no + 1), length(_m)) - _cut)"
+    is_iban = let("_s", "replace(_m, ' ')", f"substr(_s, 3, 2) = {_iban_check('substr(_s, 5)')}")
+    is_cut = f"_m RLIKE {text(f'^{_MANY_GROUPS}$')} OR _m RLIKE '^[A-Z]{{2}}[0-9]{{2}} ' AND NOT {is_iban}"
+    return f"IF({is_cut}, {let('_all', cuts, f'transform(_all, (_cut, _no) -> {part})')}, array(_m))"
 
 
 def _date(order: str, layout: str, cipher: Feistel) -> str:
@@ -128,24 +165,37 @@ def _date(order: str, layout: str, cipher: Feistel) -> str:
 
 def _formats(day_first: bool, mistyped_cards: bool) -> list[_Format]:
     month = f"(?:{'|'.join(_MONTHS)})"
-    slashed = ("dmy", "dd/MM/yyyy") if day_first else ("mdy", "MM/dd/yyyy")
-    assignment = r'(?:password|PASSWORD|token|TOKEN) ?= ?"?(?=[A-Za-z]*+\d)[A-Za-z\d]{8,}+'
-    card = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+    order, slashed = ("dmy", "d/M/yyyy") if day_first else ("mdy", "M/d/yyyy")
+    padded = slashed.replace("d", "dd").replace("M", "MM")
+    # After "token:" or "token =", a plain word is more likely to be prose than a secret.
+    assignment = (
+        rf"(?:{_PASSWORD}|{_TOKEN}(?!(?::|[ \t]++[=:])[ \t]++\p{{L}}{{1,19}}+[.,;!?]?(?!\S)))"
+        rf"{_SIGN}(?:{_QUOTED}|\S++)"
+    )
+    # A name of any length is tried only from the start of its run of symbols, which keeps the search linear.
+    symbol = r"[\p{L}\p{M}\p{N}._%+-]"
+    mail_name = rf"(?:[\p{{L}}\p{{N}}]{symbol}{{0,63}}+|(?<!{symbol}){symbol}{{65,}}+)"
+    card = rf"\d{{13,19}}|{_CARD_GROUPS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}"
+    group = r"\p{XDigit}{1,4}+"
+    ipv6 = rf"(?=[A-Fa-f:]{{0,38}}+\d)\p{{XDigit}}{{4}}(?:(?::{group}){{7}}|(?::{group}){{0,5}}:(?::{group}){{1,6}})"
     north_american = (
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
         r"|(?:1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
     )
     return [
-        _Format("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,16}\p{L}{2,24}", _email),
+        _Format("email", mail_name + r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,16}\p{L}{2,24}", _email),
         _Format("credential", rf"(?:AKIA[A-Z\d]{{16}}|{assignment}){_CLOSES}", _credential),
         _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)" + _CLOSES, _iban),
+        _Format("card", _MANY_GROUPS, lambda _: "string(NULL)"),
         _Format("card", f"(?:{card}){_CLOSES}", partial(_card, mistyped_cards)),
         _Format("ssn", r"\d{3}-\d\d-\d{4}" + _CLOSES, _social_security_number),
         _Format("phone", f"(?:{north_american}){_CLOSES}", partial(_phone, "length(_s) - 10", "'phone1'")),
         _Format("phone", r"\+[2-9](?:[ -]?\d){8,13}" + _CLOSES, partial(_phone, "2", "'phone' || left(_s, 2)")),
         _Format("ipv4", r"(?:\d{1,3}\.){3}\d{1,3}" + _CLOSES, _ipv4),
+        _Format("ipv6", f"(?:{ipv6}){_CLOSES}", lambda cipher: cipher.characters("_m", "'ipv6'", HEX_SAFE)),
         _Format("date", rf"\d{{4}}-\d\d-\d\d(?:(?=T\d)|{_CLOSES})", partial(_date, "ymd", "yyyy-MM-dd")),
-        _Format("date", r"\d\d/\d\d/\d{4}" + _CLOSES, partial(_date, *slashed)),
+        _Format("date", r"\d\d/\d\d/\d{4}" + _CLOSES, partial(_date, order, padded)),
+        _Format("date", r"\d\d?/\d\d?/\d{4}" + _CLOSES, partial(_date, order, slashed)),
         _Format("date", r"\d\d\.\d\d\.\d{4}" + _CLOSES, partial(_date, "dmy", "dd.MM.yyyy")),
         _Format("date", month + r" [1-9]\d?, \d{4}" + _CLOSES, partial(_date, "mdy", "MMMM d, yyyy")),
         _Format("date", rf"[1-9]\d? {month} \d{{4}}{_CLOSES}", partial(_date, "dmy", "d MMMM yyyy")),
@@ -163,17 +213,22 @@ def pseudonymize(
     """All rows and columns, with pseudonyms in ``text``, and in ``kinds_column`` the kind of each replaced value.
 
     Replaced are payment cards that pass the Luhn test, IBANs with right check digits, possible US social security
-    numbers, phone numbers, IPv4 addresses, real days of 1900 to 2099, the names in e-mail addresses, access key ids,
-    and assigned passwords and tokens. Country codes and mail domains stay. ``day_first`` says how to read 03/04/2020.
-    The same secret gives the same pseudonyms in every run, and with ``restore`` gives back the originals. A key
-    derived from the secret stands in the query plan, so guard Spark's event logs as you do the secret.
+    numbers, phone numbers, IP addresses, the names in e-mail addresses, access key ids, and whole values that are
+    assigned to a password, token, secret or API key. Real days of 1900 to 2099 are too, if written like 1984-03-04,
+    3/4/1984, 04.03.1984, March 4, 1984 or 4 March 1984; ``day_first`` says how to read the second. Names and secrets
+    may have any length and script. Country codes and mail domains stay, as does one plain word after "token:".
+
+    The same secret gives the same pseudonyms in every run, and with ``restore`` gives back the originals. Only a date
+    may come back with leading zeros, and a card amid other groups of digits may not come back. A key derived from the
+    secret stands in the query plan, so guard Spark's event logs as you do the secret.
 
     A card number with one wrong digit still gives away the others. With ``mistyped_cards``, a number with a bank
     card's length and first digit is replaced even if it fails the Luhn test, by one that fails it equally.
 
-    Look-alikes that fail validation stay as they are. A null text stays null, with no kinds. Texts of any length
-    are searched whole. Rows are independent, so repeated rows and null ids pass through. An input column with the
-    name of ``kinds_column`` is replaced. An empty table gives no rows.
+    Look-alikes that fail validation stay as they are. A very short value can be its own pseudonym, and is then not
+    reported. A null text stays null, with no kinds. Texts of any length are searched whole. Rows are independent, so
+    repeated rows and null ids pass through. An input column with the name of ``kinds_column`` is replaced. An empty
+    table gives no rows.
     """
     cipher, formats = Feistel.from_secret(secret, restore), _formats(day_first, mistyped_cards)
     candidate = text(f"{_OPENS}(?:{'|'.join(form.pattern for form in formats)})")
@@ -182,11 +237,14 @@ def pseudonymize(
         f"'{form.kind}' AS kind)"
         for form in formats
     )
+    unknown = "struct(_m AS old, string(NULL) AS new, string(NULL) AS kind)"
     matches = f"IF({_MAY_HOLD_ANY}, regexp_extract_all(row.text, {candidate}, 0), array())"
-    found = derive_once(derive(nested(docs), matches=matches), found=f"transform(matches, _m -> CASE {cases} END)")
-    pieces = f"zip_with(split(row.text, {candidate}), found, (gap, hit) -> concat_ws('', gap, nvl(hit.new, hit.old)))"
+    judged = f"transform(matches, _m -> transform({_parts(mistyped_cards)}, _m -> CASE {cases} ELSE {unknown} END))"
+    found = derive_once(derive(nested(docs), matches=matches), found=judged)
+    filled = "concat_ws('', gap, transform(parts, part -> nvl(part.new, part.old)))"
+    pieces = f"zip_with(split(row.text, {candidate}), found, (gap, parts) -> {filled})"
     rewritten = derive(found, text=f"IF(size(found) > 0, array_join({pieces}, ''), row.text)")
-    kinds = {kinds_column: "filter(found, hit -> hit.new IS NOT NULL).kind"} if kinds_column else {}
+    kinds = {kinds_column: "filter(flatten(found), part -> part.new != part.old).kind"} if kinds_column else {}
     return unnested(rewritten.withColumn("row", rewritten["row"].withField("text", rewritten["text"])), **kinds)
 
 

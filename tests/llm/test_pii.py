@@ -1,5 +1,6 @@
 """All personal data and secrets here are made up for the tests."""
 
+import hashlib
 import ipaddress
 import random
 import re
@@ -28,7 +29,7 @@ def passes_mod_97(value):
 
 
 def shape(value):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in value)
+    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in value)
 
 
 def cards(count):
@@ -48,13 +49,14 @@ VALID = {
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "ssn": ["001-01-0001", "899-99-9999", *(f"{area}-45-6789" for area in range(600, 700) if area != 666)],
     "ipv4": ["0.0.0.0", "255.255.255.255", *(f"192.0.2.{host}" for host in range(60))],
-    "email": ["a@example.com", "Jo.Doe+7@mail.example.org", "jo.doe+7@mail.example.org", "ñandú.12@example.com"],
+    "email": ["a@example.com", "Jo.Doe+7@mail.example.org", "jo.doe+7@mail.example.org", "ñandú.12@example.com"]
+    + ["somebody@example.com"],
     "date": [*SAME_DAY, "1900-01-01", "2099-12-31", *(str(date(2020, 2, 1) + timedelta(day)) for day in range(60))],
 }
 LOOK_ALIKES = [
     *["4111111111111112", "GB83 WEST 1234 5698 7654 32", "666-45-6789", "123-00-6789", "256.1.1.1", "01.2.3.4"],
     *["1.2.3.4.5", "2021-02-29", "1899-12-31", "13/13/2020", "version 4.0", "x4111111111111111", "3.4111111111111111"],
-    *["name@host", "555-0143", "100 200 3000", "token = something"],
+    *["name@host", "555-0143", "100 200 3000", "token = something", "a token: the smallest unit", "abcd::ef"],
 ]
 
 
@@ -128,6 +130,89 @@ def test_only_the_right_secret_restores_the_texts(spark):
         assert {row[0] for row in bag(other) - bag(docs)} == {1, 2, 3}
 
 
+HIDDEN = {
+    "token=abc12345_SECRETTAIL99": ("credential", "abc12345", "SECRETTAIL99"),
+    "password=abc1234": ("credential", "abc1234"),
+    "password: hunter": ("credential", "hunter"),
+    "Password=p@ssw0rd!&more": ("credential", "ssw0rd", "more"),
+    '{"db_password": "correct horse battery"}': ("credential", "correct", "horse", "battery"),
+    "api_key=madeupkey": ("credential", "madeupkey"),
+    "accessToken: ghp_16C7e42F292c6912E7710c838347Ae178B4a": ("credential", "16C7e42F", "Ae178B4a"),
+    "пароль password=секретное": ("credential", "секретное"),
+    "a" * 65 + "@example.com": ("email", "aaaaa"),
+    "first." * 30 + "last@example.com": ("email", "first", "last"),
+    "иван@example.com": ("email", "иван"),
+    "δοκιμή.łucja@example.com": ("email", "δοκιμή", "łucja"),
+    "山田太郎@example.com": ("email", "山田", "太郎"),
+    "1999 4111 1111 1111 1111": ("card", "4111", "1111 1111"),
+    "2020 7777-4111-1111-1111-1111 0123": ("card", "4111", "1111-1111"),
+    "NO12 4111 1111 1111 1111": ("card", "4111", "1111 1111"),
+    "3/4/1984": ("date", "3/4/1984"),
+    "2001:db8::8a2e:370:7334": ("ipv6", "8a2e", "7334"),
+    "2001:0db8:85a3:0000:0000:8a2e:0370:7334": ("ipv6", "85a3", "7334"),
+}
+
+
+@pytest.mark.parametrize("mistyped_cards", [False, True])
+def test_no_part_of_a_reported_value_stays_readable(spark, replaced, mistyped_cards):
+    docs = documents(spark, [(at, f"see {value} here") for at, value in enumerate(HIDDEN)])
+    masked = pseudonymize(docs.selectExpr("*", "1 AS pii_kinds"), SECRET, mistyped_cards=mistyped_cards)
+    for row, (value, (kind, *parts)) in zip(masked.orderBy("doc_id").collect(), HIDDEN.items(), strict=True):
+        assert row.pii_kinds == [kind] and not any(part in row.text for part in parts), row.text
+        assert shape(row.text) == shape(f"see {value} here") or kind == "date"
+        assert kind != "card" or digits(replaced[SAME_CARD[0]][0]) in digits(row.text)
+    restored = pseudonymize(masked.drop("pii_kinds"), SECRET, restore=True, kinds_column=None)
+    assert {HIDDEN[row[1][4:-5]][0] for row in bag(docs) - bag(restored)} <= {"card", "date"}
+
+
+def test_two_cards_and_a_date_in_a_row_are_all_replaced(spark, replaced):
+    values = [SAME_CARD[1], SAME_CARD[2], SAME_DAY[0]]
+    row = pseudonymize(documents(spark, [(1, " ".join(values))]), SECRET).first()
+    assert (row.text, row.pii_kinds) == (" ".join(replaced[value][0] for value in values), ["card", "card", "date"])
+
+
+def test_a_value_that_is_its_own_pseudonym_is_not_reported(spark):
+    rows = [(at, f"7@host{at}.example.com") for at in range(80)]
+    masked = pseudonymize(documents(spark, rows), SECRET).collect()
+    assert {(row.text != rows[row.doc_id][1], len(row.pii_kinds)) for row in masked} == {(True, 1), (False, 0)}
+
+
+def plain_round_function(name, tweak, turn, half):
+    return hashlib.new(name, f"{hashlib.sha256(SECRET.encode()).hexdigest()}|{tweak}|{turn}|{half}".encode()).hexdigest()
+
+
+def plain_number(value, high, low, tweak):
+    halves, moduli = list(divmod(value, low)), (high, low)
+    for turn in range(10):
+        shift = int(plain_round_function("sha256", tweak, turn, halves[1 - turn % 2])[:15], 16)
+        halves[turn % 2] = (halves[turn % 2] + shift) % moduli[turn % 2]
+    return halves[0] * low + halves[1]
+
+
+def plain_letters(word, tweak):
+    halves = [word[: len(word) // 2], word[len(word) // 2 :]]
+    for turn in range(10):
+        digest = plain_round_function("sha512", tweak, turn, halves[1 - turn % 2])
+        shifts = (int(digest[at : at + 4], 16) for at in range(0, 128, 4))
+        halves[turn % 2] = "".join(chr(97 + (ord(c) - 97 + shift) % 26) for c, shift in zip(halves[turn % 2], shifts))
+    return "".join(halves)
+
+
+def test_a_plain_feistel_network_gives_the_same_pseudonyms(replaced):
+    wanted = {"a@example.com": plain_letters("a", "example.com") + "@example.com"}
+    wanted["somebody@example.com"] = plain_letters("somebody", "example.com") + "@example.com"
+    for address in VALID["ipv4"]:
+        wanted[address] = str(ipaddress.ip_address(plain_number(int(ipaddress.ip_address(address)), 2**16, 2**16, "ipv4")))
+    for day in VALID["date"][len(SAME_DAY) :]:
+        days = plain_number((date.fromisoformat(day) - date(1900, 1, 1)).days, 17, 4297, "date")
+        wanted[day] = str(date(1900, 1, 1) + timedelta(days))
+    for card in cards(60):
+        count = len(card) - 2
+        body = plain_number(int(card[1:-1]), 10 ** (count // 2), 10 ** (count - count // 2), f"card{card[0]}/{count}")
+        (wanted[card],) = filter(passes_luhn, (f"{card[0]}{body:0{count}d}{check}" for check in range(10)))
+    assert {value: replaced[value][0] for value in wanted} == wanted
+
+
 def test_the_network_permutes_its_whole_domain(spark):
     permuted = spark.range(7 * 143).selectExpr(Feistel.from_secret(SECRET).number("id", 7, 143, "'test'")).collect()
     assert sorted(row[0] for row in permuted) == list(range(1001)) != [row[0] for row in permuted]
