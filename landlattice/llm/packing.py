@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import derive, fan_out, measure, summarise
+from landlattice.execution import derive, fan_out, materialize, measure, summarise
 from landlattice.llm.batching import limit_batches
 from landlattice.llm.corpus import nested, read_table, unnested, with_tickets
 from landlattice.llm.tokens import tokenize_pieces, tokenizer_path
+from landlattice.sources.folders import Scratch
 
 _PACKINGS = "pool bigint, island int, lengths array<int>, bins array<int>, n_bins int, fitness double"
 _UNPLACED = -1
@@ -140,9 +141,19 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, evolution: Evolution = Evolu
     if stored.figures["misfits"]:
         raise ValueError(f"every length must be from 1 to {max_tokens}")
     slim = with_tickets(stored.df.select("number", "row.doc_id", "row.piece", "row.length"), ["doc_id", "piece"])
-    dealt = derive(slim, pool=f"pmod(ticket, {max(math.ceil(stored.rows / evolution.pool_pieces), 1)}L)")
-    pools = summarise(dealt, ["pool"], members="sort_array(collect_list(struct(ticket, row.number, row.length)))")
+    dealt = _dealt(slim, stored.rows, evolution).select("pool", "ticket", "row.number", "row.length")
+    offset = "sum(bigint(length)) OVER (PARTITION BY sequence_id ORDER BY ticket, number) - length AS offset"
+    places = _with_sequences(dealt, max_tokens, evolution).selectExpr("number", "sequence_id", offset)
+    return unnested(stored.df.join(places.hint("merge"), "number"), sequence_id="sequence_id", offset="offset")
+
+
+def _dealt(pieces: DataFrame, count: int, evolution: Evolution) -> DataFrame:
+    return derive(pieces, pool=f"pmod(ticket, {max(math.ceil(count / evolution.pool_pieces), 1)}L)")
 
+
+def _with_sequences(pieces: DataFrame, max_tokens: int, evolution: Evolution) -> DataFrame:
+    """Add the ``sequence_id`` to narrow rows that begin with their ``pool`` and ``ticket``, and have a ``length``."""
+    pools = summarise(pieces, ["pool"], members=f"sort_array(collect_list(struct({', '.join(pieces.columns[1:])})))")
     packings = pools.selectExpr(
         "pool",
         f"explode(sequence(0, {evolution.islands - 1})) AS island",
@@ -152,12 +163,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, evolution: Evolution = Evolu
     for epoch in range(evolution.epochs):
         packings = _on_islands(packings, partial(_run_epoch, max_tokens, evolution, epoch))
     best = summarise(packings, ["pool"], bins="min(struct(n_bins, -fitness, bins)).bins")
-
     placed = pools.join(best.hint("merge"), "pool").selectExpr("pool", "inline(arrays_zip(members, bins))")
-    numbered = placed.selectExpr("members.*", "shiftleft(pool, 32) + bins AS sequence_id")
-    offset = "sum(bigint(length)) OVER (PARTITION BY sequence_id ORDER BY ticket, number) - length AS offset"
-    joined = stored.df.join(numbered.selectExpr("number", "sequence_id", offset).hint("merge"), "number")
-    return unnested(joined, sequence_id="sequence_id", offset="offset")
+    return placed.selectExpr("pool", "members.*", "shiftleft(pool, 32) + bins AS sequence_id")
 
 
 def _on_islands(packings: DataFrame, run_epoch) -> DataFrame:
@@ -176,9 +183,17 @@ def pack_documents(
     A null or empty text is the end id alone. Repeated rows and rows with a null id are packed like any others. Ties
     are settled by the seed, so a rerun gives the same sequences. Other columns are ignored. An empty table gives none.
     """
-    packed = pack_pieces(tokenize_pieces(docs, tokenizer_file, max_tokens, end_id), max_tokens, evolution)
+    stored = Scratch(docs.sparkSession, "pieces").store(tokenize_pieces(docs, tokenizer_file, max_tokens, end_id))
+    pieces = _dealt(with_tickets(stored, ["doc_id", "piece"]), stored.count(), evolution)
+    places = _with_sequences(pieces.select("pool", "ticket", "row.length"), max_tokens, evolution).drop("length")
+
+    # A sequence lies within one pool. So the ids are shuffled once, to their pool, and meet their places there.
+    pooled = fan_out(pieces.unionByName(materialize(places), allowMissingColumns=True), "pool")
+    own_place = "lag(sequence_id) OVER (PARTITION BY pool, ticket ORDER BY sequence_id NULLS LAST)"
+    placed = derive(pooled, sequence_id=own_place).where("row IS NOT NULL").select("pool", "ticket", "sequence_id", "row.*")
+    packed = derive(placed, offset="sum(length) OVER (PARTITION BY pool, sequence_id ORDER BY ticket) - length")
     held = "sort_array(collect_list(struct(struct(offset, length, doc_id, piece) AS place, token_ids)))"
-    return summarise(packed, ["sequence_id"], held=held).selectExpr(
+    return summarise(packed, ["pool", "sequence_id"], held=held).selectExpr(
         "sequence_id", "aggregate(held.token_ids, X'', (a, b) -> concat(a, b)) AS token_ids", "held.place AS pieces"
     )
 
