@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from landlattice.llm.corpus import SCHEMAS
+from landlattice.llm.tokens import tokenizer_path
 from tests.llm.texts import documents, edited, odd_documents, prose
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*pseudonyms")
@@ -27,6 +30,18 @@ def write_tables(spark, folder, **tables):
     return str(folder)
 
 
+def assert_holds_the_texts(sequences, docs):
+    tokenizer, wanted, found = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), Counter(), Counter()
+    for row in docs.collect():
+        ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 1]
+        wanted.update((row.doc_id, at // 4096, *ids[at : at + 4096]) for at in range(0, len(ids), 4096))
+    for row in sequences.collect():
+        ids = np.frombuffer(row.token_ids, "<u4").tolist()
+        assert len(ids) == sum(piece.length for piece in row.pieces) <= 4096
+        found.update((doc_id, piece, *ids[offset : offset + length]) for offset, length, doc_id, piece in row.pieces)
+    assert found == wanted
+
+
 def test_each_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
     labels = [(at, int(at < 100), 0) for at, _ in CLEAN + JUNK]
     folder = write_tables(spark, tmp_path, labels=labels, benchmark=[(1, ITEM)])
@@ -48,12 +63,15 @@ def test_each_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
     assert set(CLEAN) < {(row.doc_id, row.text) for row in rows}
     assert not any(value in (row.text or "") for row in rows for value in (ADDRESS, MISTYPED_CARD))
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert Counter(row.doc_id for row in pieces.where("piece = 0").collect()) == ids
+    sequences = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert Counter(row.doc_id for row in sequences.selectExpr("inline(pieces)").where("piece = 0").collect()) == ids
+    assert_holds_the_texts(sequences, docs)
 
 
 @pytest.mark.parametrize("rows, kept", [([], []), (CLEAN[:2] + PLANTED, [0, 1, 204])])
 def test_the_whole_run(spark, tmp_path, rows, kept):
     docs = [(*row, None, None, None) for row in rows]
     folder = write_tables(spark, tmp_path, documents=docs, labels=[], benchmark=[(1, ITEM)])
-    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == kept
+    sequences = corpus_pipeline.run(spark, folder, output_dir=f"{folder}/out")
+    assert sorted(doc_id for row in sequences.collect() for doc_id in row.doc_ids) == kept
+    assert_holds_the_texts(*(spark.read.parquet(f"{folder}/out/{stage}") for stage in ("packing", "pii")))

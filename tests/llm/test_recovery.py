@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+import corpus_pipeline
 from landlattice.llm.__main__ import JOBS
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*pseudonyms")
@@ -26,9 +27,9 @@ def test_the_simulated_loss_makes_spark_compute_a_shuffle_again(spark):
     assert sorted(stamps.collect()) != before
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run])
 def test_a_result_outlives_the_executors(spark, job):
-    result = JOBS[job](spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    result = job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     before = sorted(result.collect())
     lose_executors(spark)
     assert before and sorted(result.collect()) == before
