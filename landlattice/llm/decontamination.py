@@ -1,13 +1,19 @@
 """Finding benchmark items in a corpus, in DataFrame operations only.
 
-The corpus's shingles are hashed and probed against an index of the items' shingles as they are made, so only hits
-are shuffled. A passage with the similarity t holds at least the share t of its item's weight, so a region whose hits
-weigh too little has no match. In all other regions, the passages are scored exactly.
+Each item is looked for with windows of nearly its own size: the longest that still fit inside a copy of it wherever
+that starts. The corpus's windows are SimHashed and probed against a multi-index of the items' windows as they are
+made, so none is shuffled, and none within the Hamming radius is missed. Around each hit, all passages are scored
+exactly, by a weighted Jaccard similarity of shingles.
+
+No radius can promise a similarity, so a heavily edited copy may have no hit. The exhaustive search probes an index of
+the items' shingles instead. A passage with the similarity t holds at least the share t of its item's weight, so it
+scores every region whose hits could weigh that much.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +30,23 @@ from landlattice.execution import (
 )
 from landlattice.functions.sql import double
 from landlattice.llm.corpus import read_table, unnested, with_tickets
+from landlattice.llm.simhash import (
+    BITS,
+    FEWEST_CELLS,
+    LONGEST_CELL,
+    MOST_CELLS,
+    window_fingerprints,
+    with_probes,
+    word_features,
+)
 
 _MATCHES = "array<struct<item_id bigint, first_word int, n_words int, similarity double>>"
+_REGION = ["ticket", "item", "size", "start"]
 _SMALLEST_SLICE_BYTES = 1 << 18
 
+# A shorter item has too few votes for a telling fingerprint, and is always searched exhaustively.
+_FEWEST_VOTING_WORDS = 14
+
 # Keeps the rounding of sums from ruling out a passage that is exactly at the threshold.
 _TOLERANCE = 1e-9
 
@@ -69,22 +88,54 @@ def _index(held: DataFrame, threshold: float) -> Measured:
     return measure(sought.selectExpr("xxhash64(split(shingle, ' ')) AS probe", "item", "size", "weight", needed))
 
 
-def _candidates(texts: DataFrame, index: Measured, shingle_words: int) -> DataFrame:
-    """``ticket``, ``item``, ``size`` and ``start`` of all regions whose hits weigh enough for a match.
+def _by_slices(index: Measured, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search with a broadcast index. One beyond the limit is used in slices below it, with one pass for each."""
+    slice_bytes = 0.8 * max(broadcast_limit(index.df.sparkSession), _SMALLEST_SLICE_BYTES)
+    slices = 1 if index.is_small else math.ceil(index.size_bytes / slice_bytes)
+    parts = (index.df.where(f"pmod(item, {slices}) = {number}").hint("broadcast") for number in range(slices))
+    return reduce(DataFrame.union, (materialize(search(part)) for part in parts))
+
+
+def _in_regions(hits: DataFrame) -> DataFrame:
+    """Repeat hits with the ``start`` of both regions that hold the word ``at``.
 
     A region starts every ``size`` words and is twice as long, so it holds all passages that start in its first half.
-    An index beyond the broadcast limit is used in slices below it, with one pass over the corpus for each.
     """
-    slice_bytes = 0.8 * max(broadcast_limit(texts.sparkSession), _SMALLEST_SLICE_BYTES)
-    slices = 1 if index.is_small else math.ceil(index.size_bytes / slice_bytes)
-    runs, found = _runs(texts, shingle_words).select("ticket", "at", "probe"), []
-    keys = ["ticket", "item", "size", "start"]
-    for number in range(slices):
-        hits = runs.join(index.df.where(f"pmod(item, {slices}) = {number}").hint("broadcast"), "probe")
-        placed = hits.selectExpr("*", "explode(array(at - at % size, at - at % size - size)) AS start")
-        regions = summarise(placed.where("start >= 0"), keys, is_enough="sum(weight) >= min(needed)")
-        found.append(materialize(regions.where("is_enough").select(*keys)))
-    return reduce(DataFrame.union, found)
+    return hits.selectExpr("*", "explode(array(at - at % size, at - at % size - size)) AS start").where("start >= 0")
+
+
+def _regions_by_shingles(texts: DataFrame, index: Measured, shingle_words: int) -> DataFrame:
+    """All regions whose hits weigh enough for a match."""
+    runs = _runs(texts, shingle_words).select("ticket", "at", "probe")
+
+    def search(part: DataFrame) -> DataFrame:
+        regions = summarise(_in_regions(runs.join(part, "probe")), _REGION, is_enough="sum(weight) >= min(needed)")
+        return regions.where("is_enough").select(*_REGION)
+
+    return _by_slices(index, search)
+
+
+def _regions_by_simhash(texts: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """All regions around a window within the radius of one of an item's.
+
+    An item has a window at every shift, so that in any copy one of them lines up with one of the corpus.
+    """
+    length = f"array_max(filter(array(1, 2, 4, 8, {LONGEST_CELL}), n -> n * {FEWEST_CELLS + 1} <= size))"
+    shaped = derive(derive(items, length=length), count=f"int(least(size div length - 1, {MOST_CELLS}))")
+    shapes = sorted(map(tuple, shaped.select("length", "count").distinct().collect()))
+    shifted = derive(shaped, features=word_features("words"), shift="explode(sequence(0, size - 1 - length * count))")
+    cut = derive(shifted, span="length * count", features="slice(features, shift + 1, length * count)")
+    own = window_fingerprints(cut, ["item", "size", "span"], shapes).where("window_words = span").distinct()
+    index = measure(with_probes(own, blocks, radius).selectExpr("probe", "item", "size", "fingerprint AS wanted"))
+
+    featured = derive(texts, features=word_features("words"))
+    windows = with_probes(window_fingerprints(featured, ["ticket"], shapes), blocks)
+
+    def search(part: DataFrame) -> DataFrame:
+        near = windows.join(part, "probe").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
+        return _in_regions(derive(near, at="int(first_word + window_words div 2)")).select(*_REGION).distinct()
+
+    return _by_slices(index, search)
 
 
 def _passages(shingle_words: int) -> str:
@@ -110,16 +161,22 @@ def _passages(shingle_words: int) -> str:
     return f"transform(filter(sequence(0, least(size, size(steps)) - 1), head -> {may_be_best}), head -> {scored})"
 
 
-def _similar_passages(rows: DataFrame, items: Measured, threshold: float, shingle_words: int) -> DataFrame:
+def _similar_passages(
+    rows: DataFrame, items: Measured, threshold: float, shingle_words: int, radius: int, blocks: int
+) -> DataFrame:
     """Passages whose weighted Jaccard ``similarity`` with an ``item`` reaches the threshold, among them the best."""
-    held = items.df.selectExpr("item", "size", "xxhash64(words) AS wording", "explode(shingles) AS shingle")
+    held = items.df.selectExpr("item", "size", "votes", "xxhash64(words) AS wording", "explode(shingles) AS shingle")
     weights = lookup_side(summarise(held, ["shingle"], weight="1 / sqrt(count(DISTINCT wording))"))
     held = held.join(weights, "shingle")
     totals = summarise(held, ["item"], item_weight="sum(weight)")
     known = lookup_side(items.df.select("item", "item_id", "shingles").join(totals, "item"))
 
     texts = rows.selectExpr("ticket", f"{_words('row.text')} AS words")
-    candidates = _candidates(texts, _index(held, threshold), shingle_words)
+    searches = {
+        True: lambda: _regions_by_simhash(texts, items.df.where("votes"), radius, blocks),
+        False: lambda: _regions_by_shingles(texts, _index(held.where("NOT votes"), threshold), shingle_words),
+    }
+    candidates = reduce(DataFrame.union, (searches[votes]() for votes in items.figures["searches"]))
     places = lookup_side(summarise(candidates, ["ticket"], places="collect_list(struct(item, size, start))"))
     suspects = derive_once(rows.select("ticket", "row.text").join(places, "ticket"), words=_words("text"))
     region = "struct(place.item, place.size, place.start, slice(words, place.start + 1, 2 * place.size))"
@@ -151,16 +208,28 @@ def _equal_passages(rows: DataFrame, items: Measured) -> DataFrame:
 
 
 def _with_matches(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, shingle_words: int = 3, min_words: int = 8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    threshold: float = 0.5,
+    shingle_words: int = 3,
+    radius: int = 11,
+    blocks: int = 6,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Each ``row`` with its ``matches``, or null."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
+    if radius < 0 or not 2 <= blocks <= BITS:
+        raise ValueError(f"radius must be at least 0, and blocks from 2 to {BITS}")
     rows, items = with_tickets(docs, ["doc_id"]), _items(benchmark)
-    is_long = f"size >= {max(min_words, shingle_words)}"
-    long = measure(derive(items.where(is_long), shingles=f"array_distinct({_shingles('words', shingle_words)})"))
-    short = measure(items.where(f"size > 0 AND NOT {is_long}"), sizes="collect_set(size)")
-    found = [_similar_passages(rows, long, threshold, shingle_words)] if long.rows else []
+    shingled = derive(
+        items.where(f"size >= {shingle_words}"),
+        shingles=f"array_distinct({_shingles('words', shingle_words)})",
+        votes=f"size >= {_FEWEST_VOTING_WORDS} AND NOT {exhaustive}",
+    )
+    long = measure(shingled, searches="collect_set(votes)")
+    short = measure(items.where(f"size > 0 AND size < {shingle_words}"), sizes="collect_set(size)")
+    found = [_similar_passages(rows, long, threshold, shingle_words, radius, blocks)] if long.rows else []
     found += [_equal_passages(rows, short)] if short.rows else []
     if not found:
         return derive(rows, matches=f"CAST(NULL AS {_MATCHES})")
@@ -180,12 +249,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
     - ``threshold`` (0.5): the least weighted Jaccard similarity over shingles of ``shingle_words`` (3) words. A
       shingle that n items have weighs 1 / sqrt(n), so that their shared instructions count for little.
-    - ``min_words`` (8): shorter items, and those shorter than a shingle, match only where all their words stand in
-      a row. So an item of one common word matches every text with that word. Null and wordless items match nothing.
-
-    An item is found if any passage of at most its length reaches the threshold, however it was edited. A verbatim
-    quote thus has to hold that share of the item's shingle weight, whatever surrounds it: by default, and with equal
-    weights, half of the words and one more, such as 31 of 59. Shorter quotes take a lower ``threshold``.
+    - ``radius`` (11) of 64 bits, and the ``blocks`` (6) of the index, which change only the cost. Every whole,
+      unedited copy is found at any radius, and by default over nine in ten of those with up to three changed words.
+    - ``exhaustive`` (false): find an item if any passage of at most its length reaches the threshold, however it was
+      edited. A verbatim quote then has to hold that share of the item's shingle weight, whatever surrounds it: with
+      equal weights, half of the words and one more, such as 31 of 59. Items under 14 words are always searched so.
+
+    An item shorter than a shingle matches where all its words stand in a row, so one common word matches every text
+    that has it. Null and wordless items match nothing.
 
     Null and empty texts have no matches, and long ones are searched whole. Of equally good passages the first counts.
     Repeated items count once; repeated documents and null ids are treated like any others. An input column named

@@ -64,7 +64,7 @@ def test_fingerprints_are_majority_votes_also_across_chunks(spark, capsys):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 6500
 
 
-@pytest.mark.parametrize("blocks, radius", [(4, 7), (4, 3), (3, 5)])
+@pytest.mark.parametrize("blocks, radius", [(6, 11), (4, 7), (4, 3), (3, 5)])
 def test_the_index_misses_nothing_within_the_radius(spark, blocks, radius):
     chance = random.Random(0)
     flips = [int((1 << np.array(chance.sample(range(64), radius))).sum()) for _ in range(1500)]
@@ -87,7 +87,7 @@ def test_copies_are_found_wherever_they_start(spark, either_join):
     planted |= {(9004, None, 0, 1, 1.0), (9005, None, 0, 1, 1.0), (9006, 3, 0, 2, 1.0), (-5, 3, 0, 2, 1.0)}
     texts = [(item_id, " ".join(words)) for item_id, words in items.items()]
     docs, odd_items = documents(spark, rows), [texts[0], (1, None), (2, ""), (3, "two words"), (None, "one")]
-    found = find_benchmark_items(docs, benchmark(spark, texts + odd_items))
+    found = find_benchmark_items(docs.selectExpr("*", "1 AS benchmark_matches"), benchmark(spark, texts + odd_items))
     assert_native(found)
     results = found.collect()
     assert Counter(row[:-1] for row in results) == bag(docs)
@@ -118,10 +118,12 @@ def test_edited_copies_are_found_exactly_as_by_brute_force(spark):
     copies = [edited(item, edits, at + 100 * edits) for at, item in enumerate(items) for edits in (1, 2, 3)]
     copies += [copy for item in items[::3] for copy in (item[:7] + item[8:], [*item[:7], "put", "in", *item[7:]])]
     texts = [prose(at % 37, -1000 - at) + copy + prose(at % 4, 2000 + at) for at, copy in enumerate(copies)]
-    found = {pair: similarity for pair, (_, _, similarity) in matches_of(spark, texts, items).items()}
+    found = {pair: similarity for pair, (_, _, similarity) in matches_of(spark, texts, items, exhaustive=True).items()}
     wanted = best_similarities(texts, items)
     assert len(found) == len(wanted) > 100
     assert found == pytest.approx(wanted)
+    by_simhash = {pair: similarity for pair, (_, _, similarity) in matches_of(spark, texts, items).items()}
+    assert by_simhash.items() <= found.items() and len(by_simhash) >= 0.9 * len(found)
 
 
 def test_a_quote_is_found_from_half_of_an_item_whatever_surrounds_it(spark):
@@ -132,21 +134,23 @@ def test_a_quote_is_found_from_half_of_an_item_whatever_surrounds_it(spark):
             if count >= least_words[len(item)]:
                 wanted[len(texts), item_id] = (lead, count, pytest.approx((count - 2) / (len(item) - 2)))
             texts.append(prose(lead, 1) + item[skipped : skipped + count] + prose(70, 2))
-    found = matches_of(spark, texts, items)
+    found = matches_of(spark, texts, items, exhaustive=True)
     assert len(found) == len(wanted)
     assert found == wanted
 
 
-def test_short_items_match_only_their_exact_words(spark, either_join):
+def test_short_items_are_scored_like_long_ones(spark, either_join):
     # The questions are made up for the test.
     short, unspaced = "Which river runs through the old town?".split(), ["小明有三个苹果，他吃了一个，还剩几个？"]
     items = [short, unspaced, prose(20, 3), ["?!"]]
-    texts = [short, ["so", *map(str.upper, short), *short], ["问题：", *unspaced, *items[2]], short[:-1], short[::-1]]
+    texts = [short, ["so", *map(str.upper, short), *short], ["问题：", *unspaced, *items[2]], [*short[:-1], "city"]]
+    texts.append(short[::-1])
     assert matches_of(spark, texts, items) == {
         (0, 0): (0, 7, 1.0),
         (1, 0): (1, 7, 1.0),
         (2, 1): (1, 3, 1.0),
         (2, 2): (4, 20, 1.0),
+        (3, 0): (0, 6, 0.8),
     }
 
 
