@@ -37,7 +37,7 @@ _LENGTH = re.compile(rb"\r\n(?i:content-length):[ \t]*(\d{1,15})[ \t]*(?=\r\n)")
 _HOLDS_HTTP = re.compile(rb"\r\n(?i:content-type:[ \t]*application/http)")
 _HTML = "text/html; charset=utf-8"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_GZIP_WINDOW, _READ_BYTES, _LONGEST_HEADER = 31, 1 << 14, 16 << 20
+_GZIP_WINDOW, _READ_BYTES = 31, 1 << 14
 
 _RECORDS = pa.schema(
     {"path": pa.string(), "offset": pa.int64(), "header": pa.string(), "payload": pa.binary(), "problem": pa.string()}
@@ -128,12 +128,18 @@ def _inflate(stream: BinaryIO, offset: int) -> tuple[bytes, int] | None:
 
 
 def _through_header(stream: BinaryIO, data: bytes, start: int) -> bytes:
-    """``data`` and as much more of the stream as it takes to end the header that begins at ``start``."""
-    while not _BLANK_LINE.search(data, start) and len(data) - start < _LONGEST_HEADER:
-        if not (more := stream.read(max(len(data) - start, 1024))):
-            break
-        data += more
-    return data
+    """``data`` and as much more of the stream as it takes to end the header that begins at ``start``.
+
+    A header may have any length. Its end is looked for first, so one that never ends is not held in memory.
+    """
+    resume, window = stream.tell(), data[start:]
+    while not _BLANK_LINE.search(window):
+        if not (more := stream.read(1024 if stream.tell() == resume else _READ_BYTES)):
+            return data
+        window = window[-3:] + more
+    count = stream.tell() - resume
+    stream.seek(resume)
+    return data + stream.read(count)
 
 
 def _read_plain(stream: BinaryIO, offset: int) -> tuple[bytes, int] | None:
@@ -230,7 +236,7 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     Returns ``path``, ``offset``, the raw ``header``, the ``payload`` (without any HTTP header), ``record_type``,
     ``record_id``, ``target_uri``, ``refers_to`` and ``problem``. Where a file is damaged or cut off, its records
     before that are returned, and one row that has only a problem. A file listed twice is read once. Empty and missing
-    files, and an empty table, give no rows. Other columns are ignored.
+    files, and an empty table, give no rows. Headers and payloads may have any length. Other columns are ignored.
     """
     listed = summarise(files.where("path IS NOT NULL AND length > 0"), ["path"], length="max(length)")
     archives = measure(derive(listed, file="monotonically_increasing_id()"), longest="coalesce(max(length), 0)")

@@ -78,3 +78,17 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_job_matches_its_sql(spark, corpus_dir, corpus_sql):
     assert bag(archived_pages(spark, corpus_dir)) == Counter(corpus_sql(ARCHIVED_PAGES_SQL))
+
+
+def test_a_sequential_reader_finds_the_same_records_also_after_a_huge_header(spark, tmp_path):
+    rows = [(at, "https://example.com/" + "x" * (40 << 20) * (at == 1), f"<p>{at % 3}</p>" * 20) for at in range(6)]
+    files, wanted = write_warc(pages(spark, rows).coalesce(1), str(tmp_path)), []
+    for path in tmp_path.glob("*.warc"):
+        rest = path.read_bytes()
+        while rest:
+            header, _, rest = rest.partition(b"\r\n\r\n")
+            length = int(header.rpartition(b"Content-Length: ")[2])
+            wanted.append((len(header), rest[:length].partition(b"\r\n\r\n")[2].decode(), None))
+            rest = rest[length + 4 :]
+    assert len(wanted) == len(rows)
+    assert bag(read_warc(files).selectExpr("length(header)", "string(payload)", "problem")) == Counter(wanted)
