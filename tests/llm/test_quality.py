@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from landlattice.llm.corpus import read_table
 from landlattice.llm.quality import drop_low_quality, fit_quality_rules, quality_scores, score_quality
 from landlattice.llm.rules import fit_rule_ensemble, lasso_logistic
 from landlattice.llm.text_statistics import text_statistics
@@ -35,6 +36,32 @@ def test_statistics_of_known_texts(spark):
     assert {name: text[name] for name in wanted} == pytest.approx(wanted)
 
 
+def test_the_other_statistics_of_a_known_text(spark):
+    words = [*"aa bb 12 é! (x) aa bb 12 é! (x)".split(), "w" * 21]
+    found = documents(spark, [(0, " ".join(words))]).select(text_statistics(F.col("text"))).first()[0]
+    shares = np.unique(list("".join(words).encode()), return_counts=True)[1] / 45
+    wanted = {
+        "short_word_share": 10 / 11,
+        "long_word_share": 1 / 11,
+        "repeated_fivegram_share": 1 / 7,
+        "byte_entropy": -(shares * np.log2(shares)).sum(),
+        "digit_share": 4 / 45,
+        "punctuation_share": 4 / 45,
+        "exclamation_share": 2 / 45,
+        "non_ascii_share": 4 / 45,
+    }
+    assert {name: found[name] for name in wanted} == pytest.approx(wanted)
+
+
+def test_scores_equal_the_rules_applied_row_by_row(spark, corpus_dir):
+    docs = read_table(spark, corpus_dir, "documents")
+    model = fit_quality_rules(docs, read_table(spark, corpus_dir, "labels"))
+    assert len(model.weights) > 1
+    for score, figures in score_quality(docs, model).select("score", text_statistics(F.col("text"))).collect():
+        met = (rule for rule in model.weights if all((figures[at] > bound) == is_above for at, is_above, bound in rule))
+        assert score == pytest.approx(1 / (1 + np.exp(-model.intercept - sum(map(model.weights.get, met)))))
+
+
 def test_the_lasso_solution_is_optimal_and_sparse():
     random = np.random.default_rng(0)
     design = np.column_stack([np.ones(3000), random.random((3000, 30)) < 0.4])
