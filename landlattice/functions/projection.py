@@ -3,24 +3,31 @@
 A conversion is a list of steps. A step is a formula over x and y, written once for any ``maths``: NumPy, or SQL
 text. As a pair of SQL templates over ``{x}`` and ``{y}`` it serves plain columns and the vertices of a geometry,
 and gives the same bits in both. A point on a polygon's vertex therefore stays exactly on it.
+
+A system is named by its EPSG number. Where it differs from row to row, as the UTM zone of satellite scenes does, it
+is named by SQL for that number.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
 
 from landlattice.functions.geometry import geometry, vertex
-from landlattice.functions.sql import Formula, SqlMaths
+from landlattice.functions.sql import Formula, SqlMaths, let
 
 LON_LAT = 4326
 WEB_MERCATOR = 3857
 STATE_GRID = 7899
 NATIONAL_GRID = 3577
 
+# The zones 1 to 60 of UTM on WGS84, north and south of the equator.
+UTM_NORTH, UTM_SOUTH = range(32601, 32661), range(32701, 32761)
+
 # The GRS80 ellipsoid. Web Mercator uses a sphere of the same radius.
 SEMI_MAJOR_AXIS_M = 6378137.0
 _FLATTENING = 1 / 298.257222101
@@ -42,6 +49,25 @@ _FROM_AUTHALIC = (
     6059 / 4725 * _N**4,
 )
 
+# The third flattening of WGS84, and UTM's scale on the central meridian, false easting and southern false northing.
+_UTM_N = 1 / (2 * 298.257223563 - 1)
+_UTM_SCALE, _UTM_EASTING, _UTM_NORTHING = 0.9996, 500_000, 10_000_000
+_UTM_RADIUS = _UTM_SCALE * SEMI_MAJOR_AXIS_M / (1 + _UTM_N) * (1 + _UTM_N**2 / 4 + _UTM_N**4 / 64)
+
+# Krüger's series (1912) between the transverse Mercator planes of the conformal sphere and of the ellipsoid.
+_ONTO_ELLIPSOID = (
+    _UTM_N / 2 - 2 / 3 * _UTM_N**2 + 5 / 16 * _UTM_N**3 + 41 / 180 * _UTM_N**4,
+    13 / 48 * _UTM_N**2 - 3 / 5 * _UTM_N**3 + 557 / 1440 * _UTM_N**4,
+    61 / 240 * _UTM_N**3 - 103 / 140 * _UTM_N**4,
+    49561 / 161280 * _UTM_N**4,
+)
+_ONTO_SPHERE = (
+    -_UTM_N / 2 + 2 / 3 * _UTM_N**2 - 37 / 96 * _UTM_N**3 + _UTM_N**4 / 360,
+    -(_UTM_N**2) / 48 - _UTM_N**3 / 15 + 437 / 1440 * _UTM_N**4,
+    -17 / 480 * _UTM_N**3 + 37 / 840 * _UTM_N**4,
+    -4397 / 161280 * _UTM_N**4,
+)
+
 Step = tuple[str, str]
 
 
@@ -62,6 +88,10 @@ def _parallel_radius(lat: float) -> float:
     return SEMI_MAJOR_AXIS_M * math.cos(lat) / math.sqrt(1 - (_E * math.sin(lat)) ** 2)
 
 
+def _isometric(maths, lat, eccentricity: float = _E):
+    return maths.asinh(maths.tan(lat)) - eccentricity * maths.atanh(eccentricity * maths.sin(lat))
+
+
 def _conic(cone: float, origin, offset, radius_at: Callable, latitude_at: Callable, series) -> _System:
     """A cone on which a latitude is a radius about the apex; ``origin`` (lon, lat) maps to ``offset``."""
     apex_x, apex_y = offset[0], offset[1] + radius_at(math, math.radians(origin[1]))
@@ -81,16 +111,13 @@ def _conic(cone: float, origin, offset, radius_at: Callable, latitude_at: Callab
 
 
 def _lambert_conic(parallels: tuple[float, float], origin: tuple[float, float], offset: tuple[float, float]) -> _System:
-    def isometric(maths, lat):
-        return maths.asinh(maths.tan(lat)) - _E * maths.atanh(_E * maths.sin(lat))
-
     first, second = map(math.radians, parallels)
     narrowing = math.log(_parallel_radius(first) / _parallel_radius(second))
-    cone = narrowing / (isometric(math, second) - isometric(math, first))
-    scale = _parallel_radius(first) * math.exp(cone * isometric(math, first)) / cone
+    cone = narrowing / (_isometric(math, second) - _isometric(math, first))
+    scale = _parallel_radius(first) * math.exp(cone * _isometric(math, first)) / cone
 
     def radius_at(maths, lat):
-        return scale * maths.exp(-cone * isometric(maths, lat))
+        return scale * maths.exp(-cone * _isometric(maths, lat))
 
     def conformal_at(maths, radius):
         return math.pi / 2 - 2 * maths.atan(maths.pow(radius * (1 / abs(scale)), 1 / cone))
@@ -125,6 +152,47 @@ def _to_mercator(maths, lon, lat):
     return SEMI_MAJOR_AXIS_M * maths.radians(lon), SEMI_MAJOR_AXIS_M * maths.asinh(maths.tan(maths.radians(lat)))
 
 
+def _kruger(coefficients: tuple[float, ...]) -> Callable:
+    def step(maths, east, north):
+        terms = list(enumerate(coefficients, 1))
+        return (
+            sum((c * maths.cos(2 * k * north) * maths.sinh(2 * k * east) for k, c in terms), east),
+            sum((c * maths.sin(2 * k * north) * maths.cosh(2 * k * east) for k, c in terms), north),
+        )
+
+    return step
+
+
+def _utm(zone: float | Formula, is_south: float | Formula) -> _System:
+    """A zone, which is exact to well below a millimetre even 2,000 km from its central meridian."""
+    meridian, northing = 6 * zone - 183, _UTM_NORTHING * is_south
+
+    def from_metres(maths, x, y):
+        return (x - _UTM_EASTING) / _UTM_RADIUS, (y - northing) / _UTM_RADIUS
+
+    def from_sphere(maths, east, north):
+        lon = meridian + maths.degrees(maths.atan2(maths.sinh(east), maths.cos(north)))
+        return lon, maths.atan2(maths.sin(north), maths.hypot(maths.sinh(east), maths.cos(north)))
+
+    def wrap(maths, lon, conformal):
+        return lon - 360 * maths.rint(lon / 360), conformal
+
+    def to_conformal(maths, lon, lat):
+        eccentricity = 2 * math.sqrt(_UTM_N) / (1 + _UTM_N)
+        return maths.radians(lon - meridian), maths.sinh(_isometric(maths, maths.radians(lat), eccentricity))
+
+    def to_sphere(maths, turn, slope):
+        return maths.asinh(maths.sin(turn) / maths.hypot(slope, maths.cos(turn))), maths.atan2(slope, maths.cos(turn))
+
+    def to_metres(maths, east, north):
+        return _UTM_EASTING + _UTM_RADIUS * east, northing + _UTM_RADIUS * north
+
+    return _System(
+        [from_metres, _kruger(_ONTO_SPHERE), from_sphere, wrap, _to_geodetic(_FROM_CONFORMAL)],
+        [to_conformal, to_sphere, _kruger(_ONTO_ELLIPSOID), to_metres],
+    )
+
+
 _SYSTEMS = {
     LON_LAT: _System([], []),
     WEB_MERCATOR: _System([_from_mercator], [_to_mercator]),
@@ -132,18 +200,51 @@ _SYSTEMS = {
     STATE_GRID: _lambert_conic(parallels=(-36, -38), origin=(145, -37), offset=(2_500_000, 2_500_000)),
     NATIONAL_GRID: _albers_conic(parallels=(-18, -36), origin=(132, 0), offset=(0, 0)),
 }
-KNOWN_SRIDS = tuple(_SYSTEMS)
+UNZONED_SRIDS = tuple(_SYSTEMS)
+KNOWN_SRIDS = (*UNZONED_SRIDS, *UTM_NORTH, *UTM_SOUTH)
+
+
+def utm_srid(lon: str, lat: str) -> str:
+    """SQL for the regular UTM zone that holds a position."""
+    return f"int(IF({lat} < 0, {UTM_SOUTH[0]}, {UTM_NORTH[0]}) + pmod(floor(({lon} + 180) / 6), 60) + 0 * {lat})"
+
+
+def _system(srid: int) -> _System:
+    if srid not in KNOWN_SRIDS:
+        raise ValueError(f"unknown coordinate system EPSG:{srid}; known ones are {sorted(_SYSTEMS)} and the UTM zones")
+    return _SYSTEMS.get(srid) or _utm(srid % 100, srid in UTM_SOUTH)
+
+
+def _systems_by_row(srid: str) -> dict[str, _System]:
+    """Every known system, by the SQL condition under which a row has it. One formula serves all UTM zones."""
+    is_utm = " OR ".join(f"{srid} BETWEEN {zones[0]} AND {zones[-1]}" for zones in (UTM_NORTH, UTM_SOUTH))
+    any_zone = _utm(Formula(f"({srid} % 100)"), Formula(f"int({srid} >= {UTM_SOUTH[0]})"))
+    return {f"{srid} = {known}": system for known, system in _SYSTEMS.items()} | {is_utm: any_zone}
 
 
 def _formulas(source: int, target: int) -> list[Callable]:
-    for srid in (source, target):
-        if srid not in _SYSTEMS:
-            raise ValueError(f"unknown coordinate system EPSG:{srid}; known ones are {sorted(_SYSTEMS)}")
-    return [] if source == target else _SYSTEMS[source].to_lon_lat + _SYSTEMS[target].from_lon_lat
+    formulas = _system(source).to_lon_lat + _system(target).from_lon_lat
+    return [] if source == target else formulas
+
+
+def _as_sql(formulas: list[Callable]) -> list[Step]:
+    return [tuple(map(str, step(SqlMaths(), Formula("{x}"), Formula("{y}")))) for step in formulas]
+
+
+def _steps_of(srid: int | str, way: str) -> list[Step]:
+    """The steps of one ``way`` of a system. Those of a system by row give null where it is unknown."""
+    if isinstance(srid, int):
+        return _as_sql(getattr(_system(srid), way))
+    choices = {condition: _as_sql(getattr(system, way)) for condition, system in _systems_by_row(srid).items()}
+    return [
+        tuple(f"(CASE {' '.join(map('WHEN {} THEN {}'.format, choices, axis))} END)" for axis in zip(*steps))
+        for steps in zip_longest(*choices.values(), fillvalue=("{x}", "{y}"))
+    ]
 
 
-def conversion_steps(source: int, target: int) -> list[Step]:
-    return [tuple(map(str, step(SqlMaths(), Formula("{x}"), Formula("{y}")))) for step in _formulas(source, target)]
+def conversion_steps(source: int | str, target: int | str) -> list[Step]:
+    steps = _steps_of(source, "to_lon_lat") + _steps_of(target, "from_lon_lat")
+    return [] if source == target else steps
 
 
 def convert_array(xy: np.ndarray, source: int, target: int) -> np.ndarray:
@@ -165,24 +266,34 @@ def convert_xy(x: str, y: str, source: int, target: int) -> tuple[str, str]:
     return apply_steps(x, y, conversion_steps(source, target))
 
 
-def convert_geometry(geom: str, target: int | str, sources: tuple[int, ...] = KNOWN_SRIDS) -> str:
-    """A geometry with every vertex moved to ``target``, a number or an expression. An unknown system is an error."""
+def _refusal(direction: str, srid: str) -> str:
+    return f"raise_error(format_string('cannot reproject {direction} srid %s', {srid}))"
 
-    def by_system(srid: str, choices: dict[int, str], direction: str) -> str:
-        cases = " ".join(f"WHEN {known} THEN {result}" for known, result in choices.items())
-        refusal = f"raise_error(format_string('cannot reproject {direction} srid %s', {srid}))"
-        return f"CASE {srid} {cases} ELSE {refusal} END"
 
-    def moved(source: int, destination: int) -> str:
+def convert_parts(parts: str, source: int | str, target: int | str) -> str:
+    """The parts of a geometry with every vertex moved. An unknown system is an error."""
+
+    def moved(nested: str, formulas: list[Callable]) -> str:
         ring = "_ring"
-        for step in conversion_steps(source, destination):
+        for step in _as_sql(formulas):
             ring = f"transform({ring}, _v -> {vertex(*apply_steps('_v.x', '_v.y', [step]))})"
-        return f"transform({geom}.parts, _part -> transform(_part, _ring -> {ring}))"
-
-    def moved_to(destination: int) -> str:
-        return by_system(f"{geom}.srid", {source: moved(source, destination) for source in sources}, "from")
-
-    parts = moved_to(target) if isinstance(target, int) else by_system(
-        target, {srid: moved_to(srid) for srid in KNOWN_SRIDS}, "to"
-    )
-    return geometry(f"{geom}.kind", target, parts, f"{geom} IS NOT NULL")
+        return f"transform({nested}, _part -> transform(_part, _ring -> {ring}))" if formulas else nested
+
+    def one_way(nested: str, srid: int | str, way: str, direction: str) -> str:
+        if isinstance(srid, int):
+            return moved(nested, getattr(_system(srid), way))
+        cases = (f"WHEN {test} THEN {moved(nested, getattr(system, way))}" for test, system in _systems_by_row(srid).items())
+        return f"CASE {' '.join(cases)} ELSE {_refusal(direction, srid)} END"
+
+    if isinstance(source, int) and isinstance(target, int):
+        return moved(parts, _formulas(source, target))
+    both_ways = let("_degrees", one_way(parts, source, "to_lon_lat", "from"), one_way("_degrees", target, "from_lon_lat", "to"))
+    return f"IF({source} = {target}, {parts}, {both_ways})"
+
+
+def convert_geometry(geom: str, target: int | str, source: int | None = None) -> str:
+    """A geometry moved from the system that it is labelled with, which has to be ``source`` if that is given."""
+    label = f"{geom}.srid"
+    parts = convert_parts(f"{geom}.parts", source or label, target)
+    checked = f"IF({label} = {source}, {parts}, {_refusal('from', label)})" if source else parts
+    return geometry(f"{geom}.kind", target, checked, f"{geom} IS NOT NULL")

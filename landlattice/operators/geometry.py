@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landlattice.execution import derive, derive_once, with_column_once
 from landlattice.functions import geometry as G
-from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT, convert_geometry, convert_xy
+from landlattice.functions.projection import LON_LAT, apply_steps, conversion_steps, convert_geometry, convert_xy
 from landlattice.functions.sql import double, is_finite, quoted
 from landlattice.functions.wkt import point_ordinates, to_wkt
 from landlattice.kernels import wkb, wkt
@@ -106,13 +106,29 @@ def assign_srid(df: DataFrame, srid: int, geom: str = "geom") -> DataFrame:
     return df.withColumn(geom, F.col(geom).withField("srid", F.lit(srid)))
 
 
-def reproject(df: DataFrame, to_srid: int, geom: str = "geom", from_srid: int | None = None) -> DataFrame:
-    """Move every vertex from the system that the geometry is labelled with to ``to_srid``.
+def reproject(df: DataFrame, to_srid: int | str, geom: str = "geom", from_srid: int | None = None) -> DataFrame:
+    """Move every vertex from the system that the geometry is labelled with to ``to_srid``, a number or a column.
 
     An unknown system is an error. Naming ``from_srid`` keeps the other systems' formulas out of the plan.
     """
-    sources = KNOWN_SRIDS if from_srid is None else (from_srid,)
-    return derive_once(df, **{geom: convert_geometry(geom, to_srid, sources)})
+    return derive_once(df, **{geom: convert_geometry(geom, to_srid, from_srid)})
+
+
+def reproject_positions(
+    df: DataFrame,
+    source: int | str,
+    target: int | str,
+    xy: tuple[str, str] = ("x", "y"),
+    names: tuple[str, str] = ("lon", "lat"),
+) -> DataFrame:
+    """Convert two coordinate columns in generated code. A system is a number, or a column with each row's own.
+
+    Rows whose system is unknown get nulls.
+    """
+    moved = derive(df, _x=f"double({xy[0]})", _y=f"double({xy[1]})")
+    for step in conversion_steps(source, target):
+        moved = derive(moved, **dict(zip(("_x", "_y"), apply_steps("_x", "_y", [step]))))
+    return derive_once(moved, **dict(zip(names, ("_x", "_y")))).drop("_x", "_y")
 
 
 def point_coordinates(df: DataFrame, geom: str = "geom", names: tuple[str, str] = ("lon", "lat")) -> DataFrame:

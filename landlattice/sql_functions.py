@@ -8,6 +8,8 @@
 
 These work row by row. For joins and for very large polygons, the operators scale better. Spark does not allow a
 function that is defined in SQL inside a generator, so all those in the statement above work on Arrow batches.
+``st_reproject(geom, from, to)`` and ``st_aswkt(geom)`` run in the JVM instead. Call them in a subquery, and the
+generator outside it.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from landlattice.functions import cells
 from landlattice.functions import geometry as G
 from landlattice.functions.planar import contains_point
-from landlattice.functions.projection import LON_LAT, convert_array
+from landlattice.functions.projection import LON_LAT, convert_array, convert_parts, utm_srid
 from landlattice.functions.sql import one_of
-from landlattice.functions.wkt import point_ordinates, to_geojson
+from landlattice.functions.wkt import point_ordinates, to_geojson, to_wkt
 from landlattice.kernels import wkt
 from landlattice.kernels.batches import FlatParts, offsets_of
 from landlattice.kernels.icosahedron import check_resolution
@@ -42,6 +44,11 @@ _CONTAINS = f"IF({one_of('geom.kind', G.POLYGONS)} AND point.kind = 'POINT', {_I
 _FORMULAS = {
     "st_point(x double, y double)": G.point("x", "y", None),
     "st_makeenvelope(west double, south double, east double, north double)": G.rectangle(*G.BOX, None),
+    f"st_reproject({_GEOM}, source int, target int)": G.geometry(
+        "geom.kind", "target", convert_parts("geom.parts", "source", "target"), "geom IS NOT NULL"
+    ),
+    "st_utmsrid(lon double, lat double)": utm_srid("lon", "lat"),
+    f"st_aswkt({_GEOM})": to_wkt("geom"),
     f"st_asgeojson({_GEOM})": to_geojson("geom"),
     f"st_x({_GEOM})": f"{G.first_vertex('geom')}.x",
     f"st_y({_GEOM})": f"{G.first_vertex('geom')}.y",

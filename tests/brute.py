@@ -84,6 +84,36 @@ def from_national_grid(xy: np.ndarray) -> np.ndarray:
     return np.column_stack([132 + np.degrees(np.arctan2(-east, -north) / n), np.degrees(lat)])
 
 
+def to_utm(lon_lat: np.ndarray, srid: int) -> np.ndarray:
+    """By the definition: northing + i * easting is the meridian arc, continued to complex isometric latitudes."""
+    e, (lon, lat) = 0.08181919084262149, np.radians(lon_lat - (6 * (srid % 100) - 183, 0)).T
+    isometric = np.arcsinh(np.tan(lat)) - e * np.arctanh(e * np.sin(lat)) + 1j * np.angle(np.exp(1j * lon))
+    for _ in range(12):
+        lat = np.arctan(np.sinh(isometric + e * np.arctanh(e * np.sin(lat))))
+    nodes, weights = np.polynomial.legendre.leggauss(20)
+    arc = 0.9996 * 6378137 * (1 - e * e) * lat / 2 * ((1 - (e * np.sin(np.outer(lat, nodes + 1) / 2)) ** 2) ** -1.5 @ weights)
+    return np.column_stack([arc.imag + 500_000, arc.real + 10_000_000 * (srid > 32700)])
+
+
+def from_utm(xy: np.ndarray, srid: int) -> np.ndarray:
+    lon_lat = np.column_stack([np.full(len(xy), 6 * (srid % 100) - 183), (xy[:, 1] - 10_000_000 * (srid > 32700)) / 111_000])
+    for _ in range(20):
+        metres = 111_000 * np.column_stack([np.cos(np.radians(lon_lat[:, 1])), np.ones(len(xy))])
+        lon_lat += (xy - to_utm(lon_lat, srid)) / metres
+    return lon_lat
+
+
+def place_boxes(data_dir: str) -> list[dict]:
+    """The gazetteer entries whose box is usable, with that ``box`` as west, south, east and north."""
+    found = []
+    for entry in table(data_dir, "gazetteer"):
+        if len(texts := entry["boundingbox"] or ()) == 4 and all(NUMBER.fullmatch((t or "").strip()) for t in texts):
+            south, north, west, east = map(float, texts)
+            if south <= north and west <= east and math.isfinite(south + north + west + east):
+                found.append(entry | {"box": (west, south, east, north)})
+    return found
+
+
 @cache
 def table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -37,6 +37,13 @@ def write_datasets(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def square(west, south, size) -> np.ndarray:
     """A counter-clockwise ring."""
     return np.array([(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)], float) * size + (west, south)
@@ -75,9 +82,11 @@ def ring_record(shape_type: int, rings) -> bytes:
     return head + np.concatenate(rings).astype("<f8").tobytes()
 
 
-def shapefile(stem: str, fields: list[tuple], records: list[tuple], encoding: str = "UTF-8") -> dict[str, bytes]:
+def shapefile(
+    stem: str, fields: list[tuple], records: list[tuple], encoding: str = "UTF-8", bounds=(0, 0, 0, 0)
+) -> dict[str, bytes]:
     """Fields are (name, type, width, decimals). Records are (is deleted, shape bytes, one text per field)."""
-    header = struct.pack(">i", 9994).ljust(100, b"\0")
+    header = struct.pack(">i32x", 9994) + struct.pack("<4d32x", *bounds)
     shp, shx = header, header
     dbf = struct.pack("<4xIHH20x", len(records), 33 + 32 * len(fields), 1 + sum(field[2] for field in fields))
     dbf += b"".join(

@@ -133,10 +133,10 @@ def test_reprojection_is_accurate_and_the_same_for_points_and_lines(spark):
 
 
 def test_unknown_systems_are_refused(spark):
-    with pytest.raises(ValueError, match="EPSG:32755"):
-        ops.reproject(shapes(spark, EVERY_KIND, srid=4326), 32755)
-    with pytest.raises(Exception, match="cannot reproject from srid 32755"):
-        ops.reproject(shapes(spark, EVERY_KIND, srid=32755), 4326).collect()
+    with pytest.raises(ValueError, match="EPSG:27700"):
+        ops.reproject(shapes(spark, EVERY_KIND, srid=4326), 27700)
+    with pytest.raises(Exception, match="cannot reproject from srid 27700"):
+        ops.reproject(shapes(spark, EVERY_KIND, srid=27700), 4326).collect()
     with pytest.raises(Exception, match="need lon/lat"):
         geojson_features(derive(shapes(spark, EVERY_KIND, srid=7899), tooltip="''")).collect()
 
