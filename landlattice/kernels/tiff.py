@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import struct
 import zlib
+from collections.abc import Collection
+from functools import cached_property
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -97,29 +99,44 @@ class Image:
             raise ValueError("impossible size or coordinate system")
         return Grid(srid and int(srid), width, height, x - col * dx, y + row * dy, dx, -dy)
 
-    def read_rows(self, first: int, stop: int) -> np.ndarray:
-        """Whole rows of cells as doubles, with NaN for no-data. Only the strips or tiles that hold them are read."""
-        width, height = self.grid.width, self.grid.height
+    @property
+    def block_shape(self) -> tuple[int, int]:
+        """The rows and the columns of a strip or tile."""
+        if _TILE_OFFSETS in self._tags:
+            return self._number(_TILE_HEIGHT), self._number(_TILE_WIDTH)
+        return min(self._number(_STRIP_ROWS, self.grid.height), self.grid.height), self.grid.width
+
+    @cached_property
+    def _blocks(self) -> np.ndarray:
+        """The offset and the size of each strip or tile, by its row and column."""
         if self._number(_SAMPLES, 1) != 1:
             raise ValueError("more than one band")
-        is_tiled = _TILE_OFFSETS in self._tags
-        block_width = self._number(_TILE_WIDTH) if is_tiled else width
-        block_height = self._number(_TILE_HEIGHT) if is_tiled else min(self._number(_STRIP_ROWS, height), height)
-        places = [
-            self._tags[tag] for tag in ((_TILE_OFFSETS, _TILE_BYTES) if is_tiled else (_STRIP_OFFSETS, _STRIP_BYTES))
-        ]
-        across, bands = -(-width // block_width), []
-        for band in range(first // block_height, -(-stop // block_height)):
-            top = band * block_height
-            rows = range(max(first - top, 0), min(stop - top, block_height))
-            numbers = range(band * across, (band + 1) * across)
-            bands.append(
-                np.hstack([self._read_block(*(int(p[n]) for p in places), rows, block_width) for n in numbers])
-            )
-        stored = np.vstack(bands)[:, :width]
+        tags = (_TILE_OFFSETS, _TILE_BYTES) if _TILE_OFFSETS in self._tags else (_STRIP_OFFSETS, _STRIP_BYTES)
+        down, across = (-(-cells // side) for cells, side in zip((self.grid.height, self.grid.width), self.block_shape))
+        return np.column_stack([self._tags[tag][: down * across] for tag in tags]).astype(int).reshape(down, across, 2)
+
+    def require_system(self, srids: Collection[int]) -> None:
+        if self.grid.srid not in srids:
+            raise ValueError(f"in EPSG:{self.grid.srid}, which is not among the wanted coordinate systems")
+
+    def require_all_blocks(self) -> None:
+        """Fail if the file is cut off, which its length shows without any cell being read."""
+        read_range(self._stream, int(self._blocks.sum(axis=2).max()), 0)
+
+    def read_window(self, rows: range, cols: range) -> np.ndarray:
+        """Some cells as doubles, with NaN for no-data. Only the strips or tiles that hold them are read."""
+        (height, width), bands = self.block_shape, []
+        for band in range(rows.start // height, -(-rows.stop // height)):
+            own = range(max(rows.start - band * height, 0), min(rows.stop - band * height, height))
+            places = self._blocks[band, cols.start // width : -(-cols.stop // width)].tolist()
+            bands.append(np.hstack([self._read_block(offset, size, own, width) for offset, size in places]))
+        stored = np.vstack(bands)[:, cols.start % width :][:, : len(cols)]
         with np.errstate(invalid="ignore", over="ignore"):
             return np.where(stored == self._no_data(), np.nan, stored.astype(float))
 
+    def read_rows(self, first: int, stop: int) -> np.ndarray:
+        return self.read_window(range(first, stop), range(self.grid.width))
+
     def _read_block(self, offset: int, size: int, rows: range, width: int) -> np.ndarray:
         sample_bytes = self._number(_BITS) // 8
         sample = np.dtype(f"{'uif'[self._number(_SAMPLE_FORMAT, 1) - 1]}{sample_bytes}")

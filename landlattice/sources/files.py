@@ -97,11 +97,28 @@ def safe_name(name: str) -> str:
     return "/".join([_ESCAPED, *(encoded[at : at + 200] for at in range(0, len(encoded), 200)), "content"])
 
 
+def original_name(stored: str) -> str:
+    """SQL for the name of which ``safe_name`` made a part of a longer path."""
+    encoded = f"regexp_extract({stored}, '^{_ESCAPED}/([0-9a-f/]*)content$')"
+    return f"IF(startswith({stored}, '{_ESCAPED}/'), string(unhex(replace({encoded}, '/'))), {stored})"
+
+
 def _original_name(stored: str) -> str:
     escaped = re.fullmatch(f"{_ESCAPED}/((?:[0-9a-f]{{2}}|/)*)content", stored)
     return bytes.fromhex(escaped[1].replace("/", "")).decode(errors="replace") if escaped else stored
 
 
+def walk(folder: str, subfolder: str | None = None, recursive: bool = True) -> Iterator[dict]:
+    """The rows of a folder's file table, from one process. Unless ``recursive``, folders are rows without a length."""
+    start = subfolder or folder
+    filesystem, inner = locate(start)
+    for child in filesystem.get_file_info(fs.FileSelector(inner, recursive=recursive)):
+        path = start + child.path.removeprefix(inner)
+        stored = path.removeprefix(f"{folder}/")
+        if (child.is_file or not recursive) and not re.search("(^|/)[._]", stored):
+            yield {"name": _original_name(stored), "path": path, "length": child.size if child.is_file else None}
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The file table of all files below ``folder`` whose name matches a glob pattern, except hidden ones.
 
@@ -113,13 +130,9 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         if entry["length"] is not None:
             yield entry
             return
-        filesystem, inner = locate(entry["path"])
-        for child in filesystem.get_file_info(fs.FileSelector(inner, recursive=recursive)):
-            path = entry["path"] + child.path.removeprefix(inner)
-            stored = path.removeprefix(f"{folder}/")
-            is_wanted = fnmatchcase(_original_name(stored), pattern) if child.is_file else not recursive
-            if is_wanted and not re.search("(^|/)[._]", stored):
-                yield {"name": _original_name(stored), "path": path, "length": child.size if child.is_file else None}
+        for child in walk(folder, entry["path"], recursive):
+            if child["length"] is None or fnmatchcase(child["name"], pattern):
+                yield child
 
     root = spark.sql(f"SELECT {text(folder)} AS path, bigint(NULL) AS length")
     return flat_map_rows(
@@ -128,11 +141,14 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 
 def files_at(df: DataFrame, column: str) -> DataFrame:
-    """Make a file table of rows that name their file's full path. A null or missing one has a null ``length``."""
+    """Make a file table of rows that name their file's full path. One that leads to no file has a null ``length``."""
 
     def length(path: str) -> int | None:
-        filesystem, inner = locate(path)
-        return filesystem.get_file_info(inner).size
+        try:
+            filesystem, inner = locate(path)
+            return filesystem.get_file_info(inner).size
+        except (ValueError, NotImplementedError, OSError):
+            return None
 
     def lengths(paths: pa.Array):
         yield range(len(paths)), [length(path) if path else None for path in paths.to_pylist()]

@@ -6,27 +6,37 @@ The readers take a file table, or a table of ``name`` and ``content``. Other col
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landlattice.execution import derive, summarise
 from landlattice.functions.projection import LON_LAT
 from landlattice.kernels import tiff
 from landlattice.kernels.batches import expand_batches, offsets_of
-from landlattice.operators.raster import TILE_FRAME, TILE_SIZE
-from landlattice.sources.files import files_at, open_row, qualified, safe_name, share_of, split_files, write_file
-from landlattice.sources.folders import Scratch
+from landlattice.operators.raster import TILE_FRAME, TILE_SIZE, select_bands
+from landlattice.sources.files import (
+    files_at,
+    list_files,
+    open_row,
+    original_name,
+    qualified,
+    safe_name,
+    share_of,
+    split_files,
+    write_file,
+)
+from landlattice.sources.folders import Folder, Scratch
 
-_GRID_SCHEMA = "srid int, width int, height int, x0 double, y0 double, dx double, dy double"
+GRID_SCHEMA = "srid int, width int, height int, x0 double, y0 double, dx double, dy double"
 _TILE_SCHEMA = (
-    f"tile_row int, tile_col int, {_GRID_SCHEMA}, file_width int, file_height int, problem string, cells array<double>"
+    f"tile_row int, tile_col int, {GRID_SCHEMA}, file_width int, file_height int, problem string, cells array<double>"
 )
 _SOURCE_COLUMNS = ("path", "content", "length", "split", "splits")
 
@@ -34,6 +44,8 @@ _SPLIT_BYTES = 16 << 20
 _CELLS_AT_ONCE = 1 << 22
 # An exported file holds up to this many tiles each way.
 _FILE_TILES = 16
+# The scene and the band in a file's name, and the first row and column of tiles if it holds only a part of the band.
+_BAND_FILE = r"^(.+?)/([^/]+)(?:/r(-?\d+)_c(-?\d+)_\w+)?\.(?i:tiff?)$"
 
 
 class Rasters(NamedTuple):
@@ -61,32 +73,40 @@ def read_headers(files: DataFrame) -> DataFrame:
     def expand(batch: pa.Array):
         yield range(len(batch)), *zip(*(describe(file.as_py()) for file in batch))
 
-    return _expand_files(files, expand, f"{_GRID_SCHEMA}, problem string")
+    return _expand_files(files, expand, f"{GRID_SCHEMA}, problem string")
 
 
 def decode_tiles(
-    files: DataFrame, tile_size: int = TILE_SIZE, split_bytes: int = _SPLIT_BYTES, srids: Collection[int] = ()
+    files: DataFrame,
+    tile_size: int = TILE_SIZE,
+    split_bytes: int = _SPLIT_BYTES,
+    srids: Collection[int] = (),
+    integers: bool = False,
 ) -> DataFrame:
     """Lazily cut files into tiles whose ``cells`` are null for no-data. Damage gives a row with a ``problem``.
 
-    So does, from its header alone, a file that is in none of the ``srids``, if any are named. A large stored file
-    is shared among tasks by rows of tiles.
+    So does, from its header alone, a file that is in none of the ``srids``, if any are named, and with
+    ``integers`` one that has other values than 32-bit integers. A large stored file is shared among tasks by rows.
     """
     if tile_size < 1:
         raise ValueError(f"tile size must be positive, not {tile_size}")
     work = split_files(files, split_bytes) if "path" in files.columns else files
-    return _expand_files(work, partial(_tile_batches, tile_size, srids), _TILE_SCHEMA)
+    return _expand_files(work, partial(_tile_batches, tile_size, srids, integers), _TILE_SCHEMA)
 
 
 def ingest_rasters(
-    files: DataFrame, tile_size: int = TILE_SIZE, split_bytes: int = _SPLIT_BYTES, srids: Collection[int] = ()
+    files: DataFrame,
+    tile_size: int = TILE_SIZE,
+    split_bytes: int = _SPLIT_BYTES,
+    srids: Collection[int] = (),
+    integers: bool = False,
 ) -> Rasters:
     """Decode files once, with each tile's ``low`` and ``high`` value. A file that is damaged anywhere gives no tiles.
 
     The tiles are staged as Parquet, so whatever needs only their frames or ranges reads no cells.
     """
     extremes = {"low": "array_min(cells)", "high": "array_max(cells)"}
-    decoded = derive(decode_tiles(files, tile_size, split_bytes, srids), **extremes)
+    decoded = derive(decode_tiles(files, tile_size, split_bytes, srids, integers), **extremes)
     seen, is_partly_read = Observation(), "max(problem IS NOT NULL AND tile_row IS NOT NULL) AS is_partly_read"
     stored = Scratch(files.sparkSession, "tiles").store(decoded.observe(seen, F.expr(is_partly_read)))
     kept = [name for name in files.columns if name not in _SOURCE_COLUMNS]
@@ -102,7 +122,8 @@ def ingest_bands(assets: DataFrame, manifest: DataFrame | None = None) -> Raster
     """Decode the band files of ``scene_id, band, href, sensed_at`` rows into ``band_tiles`` rows with their ``srid``.
 
     An href is the path of its band's one file, unless a ``manifest`` from ``export_rasters`` lists the files that
-    stand for it. Bands stay in the system of their file, so combine them only by ``srid`` too.
+    stand for it. Bands stay in the system of their file, so combine them only by ``srid`` too. Pixels are integers,
+    so a file with fractions is reported, not rounded; ``ingest_rasters`` keeps them.
     """
     wanted = assets.select("scene_id", "band", "href", "sensed_at").where("href IS NOT NULL").distinct()
     if manifest is None:
@@ -110,7 +131,30 @@ def ingest_bands(assets: DataFrame, manifest: DataFrame | None = None) -> Raster
     else:
         listed = manifest.select("scene_id", "band", "href", "path", "first_row", "first_col")
         places = wanted.join(listed.hint("merge"), ["scene_id", "band", "href"], "left")
-    tiles, unreadable = ingest_rasters(files_at(places, "path"))
+    return _band_tiles(files_at(places, "path"))
+
+
+def ingest_band_folder(spark: SparkSession, folder: str, bands: Sequence[str], srids: Collection[int] = ()) -> Rasters:
+    """``ingest_bands`` for the files of some bands in a folder, without a catalog. Other files are not opened.
+
+    A band is one file ``<scene>/<band>.tif``, or several in ``<scene>/<band>/`` as ``export_rasters`` names them. Files
+    in none of the ``srids``, if any are named, are reported.
+    """
+    scene, band, row, col = (f"regexp_extract(name, r'{_BAND_FILE}', {group})" for group in range(1, 5))
+    files = derive(
+        list_files(spark, folder),
+        scene_id=original_name(scene),
+        band=band,
+        href="name",
+        sensed_at="CAST(NULL AS TIMESTAMP_NTZ)",
+        first_row=f"coalesce(try_cast({row} AS INT), 0)",
+        first_col=f"coalesce(try_cast({col} AS INT), 0)",
+    )
+    return _band_tiles(select_bands(files, bands), srids)
+
+
+def _band_tiles(files: DataFrame, srids: Collection[int] = ()) -> Rasters:
+    tiles, unreadable = ingest_rasters(files, srids=srids, integers=True)
     placed = derive(tiles, tile_row="first_row + tile_row", tile_col="first_col + tile_col")
     described = ("scene_id", "band", "tile_row", "tile_col", "href", "sensed_at", *TILE_FRAME, "dx", "dy")
     pixels = "transform(cells, value -> int(coalesce(value, 0))) AS pixels"
@@ -123,7 +167,7 @@ def _problem_row(problem: str, may_repeat: bool) -> tuple:
     return 0 if may_repeat else None, *[None] * 10, problem, np.empty(0)
 
 
-def _tiles(file: dict, size: int, srids: Collection[int]) -> Iterator[tuple]:
+def _tiles(file: dict, size: int, srids: Collection[int], integers: bool) -> Iterator[tuple]:
     """The tiles of one split. After damage comes a row with the problem, and with a ``tile_row`` if tiles got out."""
     got_out = file.get("splits", 1) > 1
     if file.get("length", 0) is None:
@@ -133,11 +177,13 @@ def _tiles(file: dict, size: int, srids: Collection[int]) -> Iterator[tuple]:
         try:
             image = tiff.Image(stream)
             srid, width, height, x0, y0, dx, dy = image.grid
-            if srids and srid not in srids:
-                raise ValueError(f"not in EPSG:{' or '.join(map(str, srids))}")
+            if srids:
+                image.require_system(srids)
             rows, step = share_of(-(-height // size), file), max(_CELLS_AT_ONCE // (size * width), 1)
             for first in rows[::step]:
                 cells = image.read_rows(first * size, min(min(first + step, rows.stop) * size, height))
+                if integers and not np.array_equal(cells, np.rint(cells).clip(-(2**31), 2**31 - 1), equal_nan=True):
+                    raise ValueError("the cells are not all integers")
                 got_out = True
                 for row, col in np.ndindex(-(-len(cells) // size), -(-width // size)):
                     tile = cells[row * size : (row + 1) * size, col * size : (col + 1) * size]
@@ -147,20 +193,20 @@ def _tiles(file: dict, size: int, srids: Collection[int]) -> Iterator[tuple]:
             yield _problem_row(str(error), got_out)
 
 
-def _tile_batches(size: int, srids: Collection[int], files: pa.Array):
-    tiles = ((at, *tile) for at, file in enumerate(files) for tile in _tiles(file.as_py(), size, srids))
+def _tile_batches(size: int, srids: Collection[int], integers: bool, files: pa.Array):
+    tiles = ((at, *tile) for at, file in enumerate(files) for tile in _tiles(file.as_py(), size, srids, integers))
     while batch := list(islice(tiles, min(max(_CELLS_AT_ONCE // size**2, 1), 1024))):
         *columns, cells = zip(*batch)
         values = pa.array(np.concatenate(cells), from_pandas=True)
         yield *columns, pa.ListArray.from_arrays(offsets_of(list(map(len, cells))), values)
 
 
-def export_rasters(tiles: DataFrame, folder: str, srid: int) -> DataFrame:
+def export_rasters(tiles: DataFrame, folder: str, srid: int | str) -> DataFrame:
     """Write band tiles as unsigned 16-bit files with no-data 0, when the returned manifest is computed.
 
     Neighbouring tiles of one size on one grid share a file of bounded size, from which ``ingest_bands`` gets the
     same tiles back. A file's name follows from its place, and it appears whole or not at all, so retries and second
-    runs leave the same files.
+    runs leave the same files. ``srid`` is a number, or a column with each tile's own.
     """
     row, col = (
         f"tile_{axis} - IF({side} = {TILE_SIZE}, tile_{axis} % {_FILE_TILES}, 0)"
@@ -169,7 +215,7 @@ def export_rasters(tiles: DataFrame, folder: str, srid: int) -> DataFrame:
     keyed = derive(
         tiles,
         _block=f"""struct({row} AS row, {col} AS col, width, height, dx, dy, scene_id, band, href,
-            x0 - {TILE_SIZE} * tile_col * dx AS grid_x, y0 - {TILE_SIZE} * tile_row * dy AS grid_y)""",
+            x0 - {TILE_SIZE} * tile_col * dx AS grid_x, y0 - {TILE_SIZE} * tile_row * dy AS grid_y, {srid} AS srid)""",
     )
     blocks = summarise(
         keyed,
@@ -179,12 +225,11 @@ def export_rasters(tiles: DataFrame, folder: str, srid: int) -> DataFrame:
         _tiles="collect_set(struct(tile_row, tile_col, width, height, x0, y0, pixels))",
     )
     manifest = "name string, path string, length bigint, min_x double, min_y double, max_x double, max_y double"
-    return expand_batches(
-        blocks, ["_block", "_tiles"], partial(_write_blocks, qualified(tiles.sparkSession, folder), srid), manifest
-    )
+    target = Folder(tiles.sparkSession, qualified(tiles.sparkSession, folder)).make().path
+    return expand_batches(blocks, ["_block", "_tiles"], partial(_write_blocks, target), manifest)
 
 
-def _write_blocks(folder: str, srid: int, blocks: pa.Array, members: pa.Array):
+def _write_blocks(folder: str, blocks: pa.Array, members: pa.Array):
     def write(block: dict, tiles: pa.StructArray) -> tuple:
         *frame, pixels = tiles.flatten()
         row, col, width, height, x0, y0 = (field.to_numpy() for field in frame)
@@ -192,11 +237,11 @@ def _write_blocks(folder: str, srid: int, blocks: pa.Array, members: pa.Array):
         cells = np.zeros(((top + height).max(), (left + width).max()), np.uint16)
         for y, x, h, w, values in zip(top, left, height, width, pixels):
             cells[y : y + h, x : x + w] = values.values.to_numpy().reshape(h, w)
-        grid = tiff.Grid(srid, *cells.shape[::-1], x0.min(), y0.max(), block["dx"], block["dy"])
-        data = tiff.encode(cells, grid, no_data=0, is_geographic=srid == LON_LAT)
+        grid = tiff.Grid(block["srid"], *cells.shape[::-1], x0.min(), y0.max(), block["dx"], block["dy"])
+        data = tiff.encode(cells, grid, no_data=0, is_geographic=grid.srid == LON_LAT)
         which_grid = hashlib.sha256(repr(block).encode()).hexdigest()[:16]
         band_folder = f"{safe_name(block['scene_id'])}/{safe_name(block['band'])}"
-        name = f"{band_folder}/r{block['row']}_c{block['col']}_{which_grid}.tif"
+        name = f"{band_folder}/r{row.min()}_c{col.min()}_{which_grid}.tif"
         write_file(f"{folder}/{name}", [data])
         south, east = grid.y0 + grid.height * grid.dy, grid.x0 + grid.width * grid.dx
         return name, f"{folder}/{name}", len(data), grid.x0, south, east, grid.y0
