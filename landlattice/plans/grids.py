@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from types import MappingProxyType
 
@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.execution import concurrently, derive, fan_out, materialize, summarise
 from landlattice.functions.geometry import PLANE_BOX
-from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT, STATE_GRID, convert_xy
+from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT, STATE_GRID, UNZONED_SRIDS
 from landlattice.functions.sql import double, one_of, quoted, text
-from landlattice.operators.geometry import bounds_to_polygons, geometry_to_wkt
+from landlattice.operators.geometry import bounds_to_polygons, geometry_to_wkt, reproject_positions
 from landlattice.operators.hexgrid import index_points
+from landlattice.operators.places import place_boxes
 from landlattice.operators.raster import TILE_BOX, TILE_SIZE, raster_to_pixels
 from landlattice.operators.zonal import pixels_in_polygons
-from landlattice.plans.inputs import FINE_RESOLUTION, XY, locality_zones
+from landlattice.plans.inputs import FINE_RESOLUTION, locality_zones
 from landlattice.sources.datasets import read_dataset
 from landlattice.sources.files import list_files, save_as_files
 from landlattice.sources.folders import Scratch
 from landlattice.sources.geotiff import ingest_rasters, read_headers
+from landlattice.sources.raster_windows import crop_rasters
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
 EQUAL_WEIGHTS = MappingProxyType({"elevation": 1.0, "rainfall": 1.0, "soil_depth": 1.0})
@@ -72,20 +74,45 @@ def read_geotiff_tiles(
         return read_geotiff_folder(spark, folder, tile_size, namespace)
 
 
+def crop_raster_folder(
+    spark: SparkSession,
+    folder: str,
+    areas: DataFrame,
+    namespace: str = DEFAULT_NAMESPACE,
+    srids: Collection[int] = KNOWN_SRIDS,
+) -> DataFrame:
+    """Cut the window of every lon/lat box out of a folder of GeoTIFF files, reading only the blocks that it touches.
+
+    Files that are damaged or in none of the ``srids`` are listed in ``rasters_not_cropped``.
+    """
+    windows, _, left_out = crop_rasters(list_files(spark, folder), areas, srids)
+    Namespace(spark, namespace).overwrite_table("rasters_not_cropped", left_out.toDF("file_path", "problem"))
+    return windows.withColumnRenamed("name", "file_path")
+
+
+def crop_rasters_to_places(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """``crop_raster_folder`` for the files of ``raster_files`` and the boxes of the gazetteer."""
+    places = place_boxes(read_dataset(spark, data_dir, "gazetteer"))
+    with _raster_folder(spark, data_dir) as folder:
+        return crop_raster_folder(spark, folder, places, namespace, UNZONED_SRIDS)
+
+
 def raster_folder_to_hex_grid(
-    spark: SparkSession, folder: str, resolution: int = FINE_RESOLUTION, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession,
+    folder: str,
+    resolution: int = FINE_RESOLUTION,
+    namespace: str = DEFAULT_NAMESPACE,
+    srids: Collection[int] = KNOWN_SRIDS,
 ) -> DataFrame:
     """Summarise a folder of GeoTIFF files, with a subfolder per theme, by hexagonal cell in ``hex_grid_themes``.
 
     Each raster cell counts once, for the hexagon that holds its middle, whatever its file's coordinate system.
-    Files that are damaged or in no known system are listed in ``rasters_off_the_grid``.
+    Files that are damaged or in none of the ``srids`` are listed in ``rasters_off_the_grid``.
     """
     tables = Namespace(spark, namespace)
-    tiles, unreadable = ingest_rasters(list_files(spark, folder), srids=KNOWN_SRIDS)
-    positions = {srid: convert_xy(*XY, srid, LON_LAT) for srid in KNOWN_SRIDS}
-    lon, lat = (" ".join(f"WHEN {srid} THEN {sql[axis]}" for srid, sql in positions.items()) for axis in (0, 1))
+    tiles, unreadable = ingest_rasters(list_files(spark, folder), srids=srids)
     samples = raster_to_pixels(tiles, ["cells"]).where("cells IS NOT NULL")
-    located = samples.selectExpr("name", "cells AS value", f"CASE srid {lon} END AS lon", f"CASE srid {lat} END AS lat")
+    located = reproject_positions(samples, "srid", LON_LAT).selectExpr("name", "cells AS value", "lon", "lat")
     by_file = summarise(
         index_points(located, resolution, output="cellid").where("cellid IS NOT NULL"),
         ["cellid", "name"],
@@ -111,7 +138,7 @@ def data_pack_to_hex_grid(
 ) -> DataFrame:
     """``raster_folder_to_hex_grid`` for the files of ``raster_files``."""
     with _raster_folder(spark, data_dir, "concat(replace(theme, '/', '%2F'), '/', file_path)") as folder:
-        return raster_folder_to_hex_grid(spark, folder, resolution, namespace)
+        return raster_folder_to_hex_grid(spark, folder, resolution, namespace, UNZONED_SRIDS)
 
 
 def zonal_grid_stats(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
