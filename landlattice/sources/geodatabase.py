@@ -10,26 +10,27 @@ from __future__ import annotations
 
 import io
 import struct
-import uuid
-from collections import defaultdict
 from collections.abc import Iterator
-from datetime import datetime, timedelta
 from fnmatch import fnmatchcase
-from itertools import islice
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landlattice.execution import derive, fan_out, materialize
 from landlattice.functions.sql import quoted
-from landlattice.kernels.batches import expand_batches, flat_map_rows
+from landlattice.kernels.batches import expand_batches, expand_ranges, flat_map_rows, offsets_of
+from landlattice.kernels.columns import byte_strings, decoded, fitted, values_at
 from landlattice.sources.files import open_file, qualified, read_range
 from landlattice.sources.layers import Loaded
 
 _ROWS_PER_SPLIT = 100_000
-_BATCH_ROWS = 8192
+_BATCH_ROWS = 16_384
+
+# Rows that start within so many bytes of each other are fetched together.
+_LONGEST_GAP = 2048
 
 # What a damaged or incomplete geodatabase raises.
 _DAMAGE = (ValueError, LookupError, struct.error, FileNotFoundError)
@@ -45,7 +46,13 @@ _OTHERS = {
     _BINARY: "binary",
     _DATE_TIME: "timestamp_ntz",
 }
-_DAY_ZERO = datetime(1899, 12, 30)
+_DAY_ZERO = np.datetime64("1899-12-30")
+
+# A GUID's first three groups are stored lowest byte first.
+_GUID_ORDER = [3, 2, 1, 0, 5, 4, 7, 6, *range(8, 16)]
+
+# Attributes reach Spark in one of these types, and are cast there if another one is wanted.
+_HANDED_OVER = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
 
 
 class _Cursor(io.BytesIO):
@@ -123,37 +130,81 @@ class _Table:
         header.read(8 * (3 * further_axes + 5 + 2 * (has_z + has_m)) + 1)
         header.read(8 * header.number("<I"))
 
-    def _value(self, row: _Cursor, kind: int):
+    def _offsets(self, slots: range) -> tuple[np.ndarray, np.ndarray]:
+        """The object id and the offset of each row in a range of slots that is not deleted."""
+        first, size = slots.start // 1024, self._offset_bytes
+        padded = np.zeros((-(-slots.stop // 1024) - first, 1024, 8), np.uint8)
+        with open_file(f"{self._stem}.gdbtablx") as index:
+            for block in self._blocks.keys() & range(first, first + len(padded)):
+                stored = read_range(index, self._blocks[block], 1024 * size)
+                padded[block - first, :, :size] = np.frombuffer(stored, np.uint8).reshape(1024, size)
+        offsets = padded.view("<i8").ravel()[slots.start % 1024 :][: len(slots)]
+        return slots.start + 1 + np.flatnonzero(offsets), offsets[offsets != 0]
+
+    def _points(self, data: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        steps, is_set = np.zeros((3, len(at)), np.int64), sizes > 0
+        for numbers in steps:
+            numbers[is_set], at[is_set] = _varints(data, at[is_set])
+            is_set &= numbers > 0
+        axes = [(numbers - 1) / self._scale + origin for numbers, origin in zip(steps[1:], self._origin)]
+        return pa.StructArray.from_arrays(axes, ["x", "y"], mask=pa.array(~is_set))
+
+    def _values(self, data: np.ndarray, at: np.ndarray, kind: int) -> tuple[pa.Array, np.ndarray]:
+        """One field's values from where it starts in each row, and where it ends."""
         if kind in _NUMBERS:
-            return row.number(_NUMBERS[kind][0])
+            numbers = values_at(data, at, _NUMBERS[kind][0])
+            return pa.array(numbers), at + numbers.itemsize
         if kind == _DATE_TIME:
-            return _DAY_ZERO + timedelta(milliseconds=round(row.number("<d") * 86_400_000))
+            return pa.array(_DAY_ZERO + np.rint(values_at(data, at, "<d") * 86_400_000).astype("m8[ms]")), at + 8
         if kind in (_GUID, _GLOBAL_ID):
-            return str(uuid.UUID(bytes_le=row.read(16)))
-        data = row.read(row.varint())
-        if kind != _SHAPE:
-            return data if kind == _BINARY else data.decode(self._encoding if kind == _TEXT else "utf-8", "replace")
-        shape = _Cursor(data)
-        steps = (shape.varint(), shape.varint()) if data and shape.varint() else (0, 0)
-        return tuple(
-            (step - 1) / self._scale + origin for step, origin in zip(steps, self._origin)
-        ) if all(steps) else None
-
-    def rows(self, slots: range) -> Iterator[tuple]:
-        """The object id and the values of each row in a range of slots that is not deleted."""
-        flag_bytes, size = (sum(field.is_nullable for field in self.fields) + 7) // 8, self._offset_bytes
-        with open_file(f"{self._stem}.gdbtablx") as index, open_file(f"{self._stem}.gdbtable") as rows:
-            for slot in slots:
-                if slot // 1024 not in self._blocks:
-                    continue
-                index.seek(self._blocks[slot // 1024] + slot % 1024 * size)
-                if offset := int.from_bytes(index.read(size), "little"):
-                    row = _Cursor(_sized_record(rows, offset))
-                    nulls, values = int.from_bytes(row.read(flag_bytes), "little"), [slot + 1]
-                    for _, kind, is_nullable in self.fields:
-                        values.append(None if nulls & is_nullable else self._value(row, kind))
-                        nulls >>= is_nullable
-                    yield tuple(values)
+            digits = np.frombuffer(data[at[:, None] + _GUID_ORDER].tobytes().hex().encode(), np.uint8).reshape(-1, 32)
+            dashed = np.insert(digits, [8, 12, 16, 20], ord("-"), axis=1)
+            return decoded(dashed.ravel(), np.full(len(at), 36), "utf-8"), at + 16
+        sizes, at = _varints(data, at)
+        if (at + sizes > len(data)).any():
+            raise ValueError(f"{self._stem}: a row is cut off")
+        if kind == _SHAPE:
+            return self._points(data, at.copy(), sizes), at + sizes
+        content, encoding = data[expand_ranges(at, sizes)[1]], self._encoding if kind == _TEXT else "utf-8"
+        return byte_strings(content, sizes) if kind == _BINARY else decoded(content, sizes, encoding), at + sizes
+
+    def batches(self, slots: range) -> Iterator[list[pa.Array]]:
+        """The object ids and the fields of the rows in a range of slots. All rows of a batch advance a field at a time."""
+        flag_bytes = (sum(field.is_nullable for field in self.fields) + 7) // 8
+        for first in range(0, len(slots), _BATCH_ROWS):
+            ids, offsets = self._offsets(slots[first : first + _BATCH_ROWS])
+            if not len(ids):
+                continue
+            with open_file(f"{self._stem}.gdbtable") as stream:
+                data, starts = _fetch_rows(stream, offsets)
+            flags = iter(np.unpackbits(data[starts[:, None] + np.arange(flag_bytes)], axis=1, bitorder="little").T)
+            at, columns = starts + flag_bytes, [pa.array(ids)]
+            for field in self.fields:
+                is_set = next(flags) == 0 if field.is_nullable else np.ones(len(ids), bool)
+                values, at[is_set] = self._values(data, at[is_set], field.kind)
+                columns.append(values.take(pa.array(np.cumsum(is_set) - 1, mask=~is_set)))
+            yield columns
+
+
+def _varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of seven bits a byte that start at some offsets, and where each ends."""
+    values, ends, unfinished, shift = np.zeros(len(at), np.int64), at.copy(), np.arange(len(at)), 0
+    while len(unfinished):
+        byte = data[ends[unfinished]].astype(np.int64)
+        values[unfinished] |= (byte & 0x7F) << shift
+        ends[unfinished] += 1
+        unfinished, shift = unfinished[byte >= 0x80], shift + 7
+    return values, ends
+
+
+def _fetch_rows(stream: BinaryIO, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes around some rows, and where each row's content starts in them. Rows close together take one read."""
+    ordered = np.sort(offsets)
+    opens = np.diff(ordered, prepend=-_LONGEST_GAP) >= _LONGEST_GAP
+    firsts, lasts = ordered[opens], ordered[np.roll(opens, -1)]
+    runs = [read_range(stream, a, b + 4 - a) + _sized_record(stream, b) for a, b in zip(firsts.tolist(), lasts.tolist())]
+    run = np.searchsorted(firsts, offsets, side="right") - 1
+    return np.frombuffer(b"".join(runs), np.uint8), offsets_of(list(map(len, runs)))[run] + offsets - firsts[run] + 4
 
 
 def _sized_record(stream: BinaryIO, offset: int) -> bytes:
@@ -172,8 +223,8 @@ def feature_classes(spark: SparkSession, folder: str) -> dict[str, int]:
 def _catalog(folder: str) -> dict[str, int]:
     catalog = _Table(folder, 1)
     column = 1 + [field.name for field in catalog.fields].index("Name")
-    named = (row for row in catalog.rows(range(catalog.slots)) if row[column])
-    return {row[column]: row[0] for row in named if not row[column].startswith("GDB_")}
+    rows = (row for batch in catalog.batches(range(catalog.slots)) for row in zip(batch[column].tolist(), batch[0].tolist()))
+    return {name: number for name, number in rows if name and not name.startswith("GDB_")}
 
 
 def ingest_geodatabases(folders: DataFrame, layer: str, schema: str, rows_per_split: int = _ROWS_PER_SPLIT) -> Loaded:
@@ -183,7 +234,8 @@ def ingest_geodatabases(folders: DataFrame, layer: str, schema: str, rows_per_sp
     any case and order, and are null where absent or unfit for their type. A geodatabase without a whole layer of that
     name is a reject with its ``problem``. Headers are read in tasks, and large layers are split by row range.
     """
-    wanted = StructType.fromDDL(schema)
+    wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    handed = {name: kind if kind in _HANDED_OVER else "string" for name, kind in wanted.items()}
 
     def find_layer(folder: str) -> tuple:
         try:
@@ -200,29 +252,23 @@ def ingest_geodatabases(folders: DataFrame, layer: str, schema: str, rows_per_sp
         for at, (folder, number, first) in enumerate(zip(*(column.to_pylist() for column in splits))):
             table = _Table(folder, number)
             names = [None if field.kind == _SHAPE else field.name.lower() for field in table.fields]
-            rows = table.rows(range(table.slots)[first : first + rows_per_split])
-            while batch := list(islice(rows, _BATCH_ROWS)):
-                ids, *columns = zip(*batch)
-                found = defaultdict(lambda: [None] * len(ids), zip(names, columns))
-                yield [at] * len(ids), ids, *(list(map(_text, found[n.lower()])) for n in wanted.names), found[None]
+            for ids, *columns in table.batches(range(table.slots)[first : first + rows_per_split]):
+                found, absent = dict(zip(names, columns)), pa.nulls(len(ids))
+                attributes = (fitted(found.get(name.lower(), absent), _HANDED_OVER[kind]) for name, kind in handed.items())
+                yield np.full(len(ids), at), ids, *attributes, found.get(None, absent)
 
     described = "folder string, _table int, _slots int, problem string"
     layers = materialize(expand_batches(fan_out(folders), ["folder"], describe, described))
     kept = [quoted(name) for name in folders.columns if name != "folder"]
     firsts = f"explode(sequence(0, _slots - 1, {rows_per_split})) AS _first"
     work = fan_out(layers.where("_slots > 0").selectExpr(*kept, "folder", "_table", firsts), "folder", "_first")
-    texts = ", ".join(f"{quoted(name)} string" for name in wanted.names)
-    rows = expand_batches(work, work.columns[-3:], read, f"object_id bigint, {texts}, _at struct<x: double, y: double>")
-    typed = {field.name: f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()})" for field in wanted}
+    named = ", ".join(f"{quoted(name)} {kind}" for name, kind in handed.items())
+    rows = expand_batches(work, work.columns[-3:], read, f"object_id bigint, {named}, _at struct<x: double, y: double>")
+    typed = {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in wanted.items()}
     records = derive(rows, **typed).select("*", "_at.*").drop("_at")
     return Loaded(records, layers.where("problem IS NOT NULL").selectExpr(*kept, "problem"))
 
 
-def _text(value) -> str | None:
-    """Ids are often stored as floating-point numbers, so whole ones are written without a fraction."""
-    return None if value is None else str(int(value) if isinstance(value, float) and value.is_integer() else value)
-
-
 def read_feature_classes(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The rows of the point layers whose name matches a glob pattern: ``object_id``, the attributes, ``x`` and ``y``.
 
@@ -243,9 +289,8 @@ def read_feature_classes(spark: SparkSession, folder: str, pattern: str = "*") -
     def read(numbers: pa.Array, firsts: pa.Array):
         for at, (number, first) in enumerate(zip(numbers.to_pylist(), firsts.to_pylist())):
             table = _Table(folder, number)
-            rows = table.rows(range(table.slots)[first : first + _ROWS_PER_SPLIT])
-            while batch := list(islice(rows, _BATCH_ROWS)):
-                yield [at] * len(batch), *zip(*batch)
+            for batch in table.batches(range(table.slots)[first : first + _ROWS_PER_SPLIT]):
+                yield np.full(len(batch[0]), at), *batch
 
     layers = spark.sql(f"SELECT explode(array({', '.join(map(str, numbers))})) AS number")
     schema = ", ".join(["object_id bigint", *(f"{quoted(field.name)} {field.sql_type}" for field in fields)])

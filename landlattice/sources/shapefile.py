@@ -1,213 +1,191 @@
-"""Reading point, line and polygon shapefiles, split between tasks by record range."""
+"""Reading point, line and polygon shapefiles, split between tasks by record range and decoded a column at a time."""
 
 from __future__ import annotations
 
 import codecs
-import io
+import copy
 import struct
-from collections.abc import Iterator
-from datetime import date
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, fan_out, materialize, summarise
-from landlattice.functions.geometry import GEOMETRY_TYPE
+from landlattice.execution import derive, fan_out, materialize, measure, summarise
+from landlattice.functions.geometry import BOX, GEOMETRY_TYPE
 from landlattice.functions.sql import quoted, text
-from landlattice.kernels import wkb
-from landlattice.kernels.batches import Part, expand_batches, geometry_array
-from landlattice.kernels.rings import nest_rings
-from landlattice.sources.files import open_file, read_range, share_of, split_files
-
-_PARTS = ("shp", "shx", "dbf", "cpg")
-_SPLIT_BYTES = 64 << 20
-_BATCH_RECORDS = 4096
-
-# The format's file code, header length and shape types. Types with Z or M add 10 or 20.
-_FILE_CODE = struct.pack(">i", 9994)
-_HEADER_BYTES = 100
-_POINT, _POLYLINE, _POLYGON, _MULTIPOINT = 1, 3, 5, 8
-
-_PARSERS = {
-    "string": str,
-    "bigint": int,
-    "double": float,
-    "date": date.fromisoformat,
-    "boolean": lambda flag: {"T": True, "Y": True, "F": False, "N": False}.get(flag.upper()),
-}
-
-
-class _Field(NamedTuple):
-    name: str
-    type: str
-    span: slice
-
-
-class _Attributes(NamedTuple):
-    """The header of a .dbf file."""
-
-    records: int
-    header_bytes: int
-    record_bytes: int
-    fields: list[_Field]
-
-    @classmethod
-    def read(cls, dbf: BinaryIO) -> _Attributes:
-        records, header_bytes, record_bytes = struct.unpack("<IHH", read_range(dbf, 4, 8))
-        descriptors, fields, offset = read_range(dbf, 32, (header_bytes // 32 - 1) * 32), [], 1
-        for name, code, width, decimals in struct.iter_unpack("<11sc4xBB14x", descriptors):
-            if name.startswith(b"\r"):
-                break
-            number = "bigint" if not decimals and width <= 18 else "double"
-            kind = {b"N": number, b"F": "double", b"D": "date", b"L": "boolean"}.get(code, "string")
-            fields.append(
-                _Field(name.split(b"\0")[0].decode("latin-1").strip().upper(), kind, slice(offset, offset + width))
-            )
-            offset += width
-        return cls(records, header_bytes, record_bytes, fields)
+from landlattice.kernels import dbf, shp
+from landlattice.kernels.batches import expand_batches, offsets_of
+from landlattice.operators.georeference import with_lon_lat_box
+from landlattice.operators.grid import join_overlapping_boxes
+from landlattice.sources.files import open_file, share_of, split_files
+from landlattice.sources.prj import srid_of
+
+PARTS = ("shp", "shx", "dbf", "cpg", "prj")
+SPLIT_BYTES = 64 << 20
+
+# Records are read so many at a time. Those of small files are gathered, up to so many bytes, and decoded together.
+_BATCH_RECORDS, _BATCH_BYTES = 8192, 4 << 20
+
+
+class Described(NamedTuple):
+    """What the headers of one shapefile say, or the ``problem`` that it cannot be read."""
+
+    records: int | None = None
+    encoding: str | None = None
+    srid: int | None = None
+    bounds: tuple[float, ...] | None = None
+    fields: list[tuple[str, str]] | None = None
+    problem: str | None = None
+
+
+_DESCRIBED = (
+    "records int, encoding string, srid int, bounds array<double>, fields array<struct<name: string, type: string>>, "
+    "problem string"
+)
 
 
 class Shapefiles:
     """The shapefile layers in a file table. Files with the same name in different folders form one layer.
 
-    Creating it reads the headers, in tasks. ``keep`` names columns of the file table to repeat on features.
+    Creating it reads the headers, in tasks. ``keep`` names columns of the file table to repeat on features. ``srids``
+    are the coordinate systems that the .prj files name.
     """
 
     def __init__(self, files: DataFrame, keep: tuple[str, ...] = ()):
         self._keep = keep
         parts = derive(files, name="left(name, length(name) - 4)", _suffix="right(name, 4)")
-        paths = {part: f"max(IF(_suffix RLIKE '(?i)[.]{part}', path, NULL))" for part in _PARTS}
+        paths = {part: f"max(IF(_suffix RLIKE '(?i)[.]{part}', path, NULL))" for part in PARTS}
         grouped = summarise(fan_out(parts, "name"), [*keep, "name"], length="sum(length)", **paths)
-        layers = grouped.dropna("all", subset=_PARTS)
-        layers = derive(layers, layer="substring_index(name, '/', -1)", _paths=f"struct({', '.join(_PARTS)})")
-        described = "records int, encoding string, fields array<struct<name:string,type:string>>, problem string"
-        self._layers = materialize(expand_batches(layers, ["_paths"], _describe, described))
+        layers = grouped.dropna("all", subset=PARTS)
+        layers = derive(layers, layer="substring_index(name, '/', -1)", _paths=f"struct({', '.join(PARTS)})")
+        described = expand_batches(layers, ["_paths"], _describe_all, _DESCRIBED)
+        stored = measure(described, srids="collect_set(srid)")
+        self._layers, self.srids = stored.df, set(stored.figures["srids"])
 
     @property
     def incomplete(self) -> DataFrame:
-        """The ``name`` and ``problem`` of each shapefile that cannot be read."""
+        """The ``name`` and ``problem`` of each shapefile that cannot be read, or is in an unknown system."""
         return self._layers.where("problem IS NOT NULL").select("name", "problem")
 
     def attribute_types(self, layer: str) -> dict[str, str]:
         """The attributes that a layer's headers declare. Where files disagree, the type is one that fits all."""
-        types, headers = {}, self._layers.where(f"layer = {text(layer)}").selectExpr("collect_set(fields)").first()[0]
-        for name, kind in (field for header in sorted(headers) for field in header):
-            both = {kind, types.get(name, kind)}
-            types[name] = kind if len(both) == 1 else "double" if both == {"bigint", "double"} else "string"
-        return types
-
-    def read(self, layer: str, srid: int, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
-        """One row per record that is not deleted: ``record_no`` from 1, its attributes, and ``geom`` without Z or M."""
+        return common_types(self._layers.where(f"layer = {text(layer)}").selectExpr("collect_set(fields)").first()[0])
+
+    def meeting(self, boxes: DataFrame, srid: int) -> Shapefiles:
+        """Only the files whose stated bounds meet one of some lon/lat boxes, or that state none. See ``read``."""
+        edges = [f"get(bounds, {at})" for at in range(4)]
+        placed = with_lon_lat_box(self._layers.where("records > 0"), edges, f"coalesce(srid, {srid})")
+        near = join_overlapping_boxes(placed.select("shp", *BOX), boxes.select(*BOX)).distinct()
+        chosen = copy.copy(self)
+        chosen._layers = materialize(self._layers.join(near.hint("merge"), "shp", "left_semi"))
+        return chosen
+
+    def read(self, layer: str, srid: int, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+        """One row per record that is not deleted: ``record_no`` from 1, its attributes, and ``geom`` without Z or M.
+
+        A geometry is in the system that its file's .prj names, and without one in ``srid``.
+        """
         types = self.attribute_types(layer)
-        splits = split_files(
-            self._layers.where(f"layer = {text(layer)} AND problem IS NULL AND records > 0"), split_bytes
-        )
-        work = splits.selectExpr(*self._keep, "struct(shp, shx, dbf, encoding, records, split, splits) AS _split")
-        columns = [
-            "record_no int",
-            *(f"{quoted(name)} {kind}" for name, kind in types.items()),
-            f"geom {GEOMETRY_TYPE}",
-        ]
-        return expand_batches(work, ["_split"], partial(_features, types, srid), ", ".join(columns))
-
-
-def _describe(layers: pa.Array):
-    def describe(paths: dict) -> tuple:
-        if missing := [f".{part}" for part in ("shp", "shx", "dbf") if not paths[part]]:
-            return None, None, None, f"incomplete layer: no {', '.join(missing)}"
-        with open_file(paths["shp"]) as shp, open_file(paths["shx"]) as shx, open_file(paths["dbf"]) as dbf:
-            try:
-                table = _Attributes.read(dbf)
-                if not all(read_range(stream, 0, _HEADER_BYTES).startswith(_FILE_CODE) for stream in (shp, shx)):
-                    raise ValueError("not a shapefile")
-                read_range(dbf, table.header_bytes + table.records * table.record_bytes, 0)
-                if not all(_shape_records(shp, shx, range(table.records)[-1:])):
-                    raise ValueError("the shapes are cut off")
-            except (ValueError, struct.error) as error:
-                return None, None, None, f"damaged layer: {error}"
-        return table.records, _encoding(paths["cpg"]), [field[:2] for field in table.fields], None
+        splits = split_files(self._layers.where(f"layer = {text(layer)} AND records > 0"), split_bytes)
+        work = splits.selectExpr(*self._keep, "struct(shp, shx, dbf, encoding, srid, records, split, splits) AS _split")
+        features = partial(read_features, types, srid)
+        return expand_batches(work, ["_split"], lambda rows: features(rows.to_pylist()), feature_schema(types))
 
-    yield range(len(layers)), *zip(*map(describe, layers.to_pylist()))
 
+def common_types(headers: Iterable[list[tuple[str, str]]]) -> dict[str, str]:
+    types = {}
+    for name, kind in (field for header in sorted(headers) for field in header):
+        both = {kind, types.get(name, kind)}
+        types[name] = kind if len(both) == 1 else "double" if both == {"bigint", "double"} else "string"
+    return types
 
-def _encoding(code_page_path: str | None) -> str:
-    """What the .cpg file names, such as UTF-8 or 1252; without a known name, the format's default."""
-    if code_page_path:
-        with open_file(code_page_path) as stream:
-            name = stream.read(64).decode("ascii", "ignore").strip().removeprefix("ANSI ")
-        try:
-            return codecs.lookup(f"cp{name}" if name.isdigit() else name).name
-        except (LookupError, ValueError):
-            pass
-    return "latin-1"
 
+def feature_schema(types: dict[str, str]) -> str:
+    attributes = (f"{quoted(name)} {kind}" for name, kind in types.items())
+    return ", ".join(["record_no int", *attributes, f"geom {GEOMETRY_TYPE}"])
 
-def _shape_records(shp: BinaryIO, shx: BinaryIO, numbers: range) -> list[bytes]:
-    """The content of consecutive records, fetched in one read. One that does not lie within the file is empty."""
-    index = np.frombuffer(read_range(shx, _HEADER_BYTES + 8 * numbers.start, 8 * len(numbers)), ">u4").astype(np.int64)
-    starts = 2 * index[::2] + 8
-    ends = starts + 2 * index[1::2]
-    is_sound = ends <= shp.seek(0, io.SEEK_END)
-    if not is_sound.any():
-        return [b""] * len(numbers)
-    base = int(starts[is_sound].min())
-    data = read_range(shp, base, int(ends[is_sound].max()) - base)
-    return [data[start:end] for start, end in ((np.array([starts, ends]) - base) * is_sound).T.tolist()]
 
+def describe(paths: dict) -> Described:
+    """Read the headers of the files that ``paths`` names by suffix, but no record."""
+    if missing := [f".{part}" for part in ("shp", "shx", "dbf") if not paths.get(part)]:
+        return Described(problem=f"incomplete layer: no {', '.join(missing)}")
+    with open_file(paths["shp"]) as shapes, open_file(paths["shx"]) as index, open_file(paths["dbf"]) as attributes:
+        try:
+            table, bounds, _ = dbf.Header.read(attributes), *map(shp.stated_bounds, (shapes, index))
+            table.read_rows(attributes, range(table.records, table.records))
+            shp.require_records(shapes, index, table.records)
+        except (ValueError, struct.error) as error:
+            return Described(problem=f"damaged layer: {error}")
+    system = _small_text(paths.get("prj"))
+    if system and not srid_of(system):
+        return Described(problem=f"unknown coordinate system: {system[:80]}")
+    fields = [field[:2] for field in table.fields]
+    return Described(table.records, _encoding(_small_text(paths.get("cpg"))), srid_of(system), bounds, fields)
+
+
+def _describe_all(layers: pa.Array) -> Iterator[tuple]:
+    yield range(len(layers)), *zip(*map(describe, layers.to_pylist()))
 
-def _shape(record: bytes) -> tuple[str | None, list[Part]]:
-    """The kind and parts of a record. Null, unknown and damaged shapes have no kind."""
 
-    def positions(offset: int, count: int) -> np.ndarray:
-        return np.frombuffer(record, "<f8", 2 * count, offset).reshape(-1, 2)
+def _small_text(path: str | None) -> str:
+    if not path:
+        return ""
+    with open_file(path) as stream:
+        return stream.read().decode("ascii", "ignore").strip()
 
+
+def _encoding(code_page: str) -> str:
+    """What a .cpg file names, such as UTF-8 or 1252; without a known name, the format's default."""
+    name = code_page.removeprefix("ANSI ")
     try:
-        code = struct.unpack_from("<I", record)[0]
-        shape_type = code % 10 if code < 30 else None
-        if shape_type == _POINT:
-            return "POINT", [[positions(4, 1)]]
-        if shape_type == _MULTIPOINT:
-            return "MULTIPOINT", [[point[None]] for point in positions(40, struct.unpack_from("<I", record, 36)[0])]
-        if shape_type in (_POLYLINE, _POLYGON):
-            lines, count = struct.unpack_from("<II", record, 36)
-            xy, starts = positions(44 + 4 * lines, count), struct.unpack_from(f"<{lines}I", record, 44)
-            rings = [xy[start:end] for start, end in zip(starts, (*starts[1:], count)) if start < end]
-            parts = nest_rings(rings, shell_turn=-1) if shape_type == _POLYGON and rings else [[line] for line in rings]
-            return wkb.kind_for("POLYGON" if shape_type == _POLYGON else "LINESTRING", parts), parts
-    except (ValueError, struct.error):
-        pass
-    return None, []
-
-
-def _value(raw: bytes, encoding: str, kind: str):
-    try:
-        return _PARSERS[kind](raw.decode(encoding, "replace")) if raw else None
-    except ValueError:
-        return None
+        return codecs.lookup(f"cp{name}" if name.isdigit() else name).name
+    except (LookupError, ValueError):
+        return "latin-1"
+
+
+class _Fetched(NamedTuple):
+    """The bytes of some live records: the number of their split, their own numbers, attributes and shapes."""
+
+    splits: np.ndarray
+    numbers: np.ndarray
+    rows: np.ndarray
+    spans: np.ndarray
+    shapes: bytes
 
 
-def _records(split: dict, types: dict[str, str]) -> Iterator[tuple]:
-    """Record number, attribute values, kind and parts of each live record of a split."""
+def _fetch(at: int, split: dict) -> Iterator[tuple[dbf.Header, _Fetched]]:
     numbers = share_of(split["records"], split)
-    with open_file(split["shp"]) as shp, open_file(split["shx"]) as shx, open_file(split["dbf"]) as dbf:
-        table, shapes = _Attributes.read(dbf), _shape_records(shp, shx, numbers)
-        size = table.record_bytes
-        rows = read_range(dbf, table.header_bytes + numbers.start * size, len(numbers) * size)
-    spans = {field.name: field.span for field in table.fields}
-    wanted = [(spans.get(name, slice(0)), kind) for name, kind in types.items()]
-    for at, shape in enumerate(shapes):
-        row = rows[at * size : (at + 1) * size]
-        if not row.startswith(b"*"):
-            values = (_value(row[span].strip(b" \0"), split["encoding"], kind) for span, kind in wanted)
-            yield numbers[at] + 1, *values, *_shape(shape)
-
-
-def _features(types: dict[str, str], srid: int, splits: pa.Array):
-    records = ((at, *record) for at, split in enumerate(splits.to_pylist()) for record in _records(split, types))
-    while batch := list(islice(records, _BATCH_RECORDS)):
-        *columns, kinds, parts = zip(*batch)
-        yield *columns, geometry_array(kinds, parts, srid)
+    with open_file(split["shp"]) as shapes, open_file(split["shx"]) as index, open_file(split["dbf"]) as attributes:
+        table = dbf.Header.read(attributes)
+        for some in (numbers[first : first + _BATCH_RECORDS] for first in range(0, len(numbers), _BATCH_RECORDS)):
+            rows, (content, spans) = table.read_rows(attributes, some), shp.read_records(shapes, index, some)
+            live = np.flatnonzero(rows[:, 0] != ord("*"))
+            yield table, _Fetched(np.full(len(live), at), some.start + live + 1, rows[live], spans[live], content)
+
+
+def _decode(types: dict[str, str], layout: tuple, fetched: list[_Fetched]) -> tuple:
+    (_, fields, encoding, srid), (*arrays, shapes) = layout, zip(*fetched)
+    splits, numbers, rows, spans = map(np.concatenate, arrays)
+    spans += np.repeat(offsets_of(list(map(len, shapes)))[:-1], list(map(len, arrays[0])))[:, None]
+    cells = {field.name: rows[:, field.start : field.end] for field in fields}
+    attributes = (dbf.decode_column(cells.get(name, rows[:, :0]), encoding, kind) for name, kind in types.items())
+    kinds, parts = shp.decode(b"".join(shapes), spans)
+    geom = [kinds, pa.repeat(pa.scalar(srid, pa.int32()), len(kinds)), parts.to_arrow()]
+    return splits, numbers, *attributes, pa.StructArray.from_arrays(geom, ["kind", "srid", "parts"], mask=kinds.is_null())
+
+
+def read_features(types: dict[str, str], srid: int | None, splits: Iterable[dict]) -> Iterator[tuple]:
+    """Batches of the live records of some splits: the number of each one's split, and the ``feature_schema``."""
+    waiting, held = defaultdict(list), 0
+    for at, split in enumerate(splits):
+        for table, fetched in _fetch(at, split):
+            waiting[table.record_bytes, table.fields, split["encoding"], split["srid"] or srid].append(fetched)
+            held += fetched.rows.size + len(fetched.shapes)
+            if held >= _BATCH_BYTES:
+                yield from (_decode(types, *alike) for alike in waiting.items())
+                waiting, held = defaultdict(list), 0
+    yield from (_decode(types, *alike) for alike in waiting.items())
