@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from landlattice.functions.sql import double, let
+from landlattice.functions.geometry import POLYGONS, vertices
+from landlattice.functions.sql import double, let, one_of
 
 # Each size of grid cell is this many times the one before.
 SIZE_FACTOR = 8
@@ -72,13 +73,33 @@ def is_in_trapezoid(x: str, y: str, trapezoid: str) -> str:
     return f"({y} >= {trapezoid}.low AND {y} < {trapezoid}.high AND {sides})"
 
 
-def contains_point(polygon: str, x: str, y: str) -> str:
-    """Whether a point is strictly inside a whole polygon geometry: not on a ring and not in a hole."""
+def _edges_of(geom: str) -> str:
     ends = "named_struct('x1', _ring[_at - 1].x, 'y1', _ring[_at - 1].y, 'x2', _ring[_at].x, 'y2', _ring[_at].y)"
     of_ring = f"transform(sequence(1, size(_ring) - 1), _at -> {ends})"
-    edges = f"flatten(transform(filter(flatten({polygon}.parts), _ring -> size(_ring) > 1), _ring -> {of_ring}))"
+    return f"flatten(transform(filter(flatten({geom}.parts), _ring -> size(_ring) > 1), _ring -> {of_ring}))"
+
+
+def meets_box(geom: str, box: Sequence[str]) -> str:
+    """Whether a geometry and a box have a point in common, the borders of both included.
+
+    An edge meets the box if their bounds overlap and the box's corners are not all on one side of it.
+    """
+    west, south, east, north = box
+    has_vertex = f"exists({vertices(geom)}, _v -> _v.x >= {west} AND _v.x <= {east} AND _v.y >= {south} AND _v.y <= {north})"
+    sides = ", ".join(left_of_edge(x, y, "_e.") for x in (west, east) for y in (south, north))
+    overlaps = " AND ".join(
+        f"greatest(_e.{axis}1, _e.{axis}2) >= {low} AND least(_e.{axis}1, _e.{axis}2) <= {high}"
+        for axis, low, high in (("x", west, east), ("y", south, north))
+    )
+    is_crossed = f"exists({_edges_of(geom)}, _e -> {overlaps} AND least({sides}) <= 0 AND greatest({sides}) >= 0)"
+    is_around = f"{one_of(f'{geom}.kind', POLYGONS)} AND {contains_point(geom, west, south)}"
+    return f"({has_vertex} OR {is_crossed} OR {is_around})"
+
+
+def contains_point(polygon: str, x: str, y: str) -> str:
+    """Whether a point is strictly inside a whole polygon geometry: not on a ring and not in a hole."""
     is_crossed = f"(_e.y1 > _p.y) != (_e.y2 > _p.y) AND ({left_of_edge('_p.x', '_p.y', '_e.')} > 0) = (_e.y2 > _p.y)"
     is_inside = f"""array_size(filter(_p.edges, _e -> {is_crossed})) % 2 = 1
         AND NOT exists(_p.edges, _e -> {is_on_edge('_p.x', '_p.y', '_e.')})"""
-    problem = f"named_struct('x', {x}, 'y', {y}, 'edges', {edges})"
+    problem = f"named_struct('x', {x}, 'y', {y}, 'edges', {_edges_of(polygon)})"
     return let("_p", problem, f"IF(_p.x + _p.y IS NULL, NULL, {is_inside})")

@@ -10,23 +10,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlattice.execution import concurrently, derive, lookup_side
-from landlattice.functions.planar import contains_point, is_in_trapezoid, is_on_edge
+from landlattice.execution import concurrently, derive, lookup_side, materialize
+from landlattice.functions.geometry import BOX, bounds
+from landlattice.functions.planar import contains_point, is_in_trapezoid, is_on_edge, meets_box
 from landlattice.functions.projection import LON_LAT
 from landlattice.functions.sql import double, quoted
 from landlattice.kernels import wkb
 from landlattice.kernels.batches import FlatParts
 from landlattice.operators.geometry import explode_edges, geometry_from_wkt
-from landlattice.operators.grid import CELL_KEY, DEGREE_CELL, GridIndex, explode_edge_cells
+from landlattice.operators.grid import CELL_KEY, DEGREE_CELL, GridIndex, explode_edge_cells, join_overlapping_boxes
 from landlattice.operators.hexgrid import explode_neighbourhoods, is_well_inside, with_inner_sides
 from landlattice.operators.polygon_index import DEGREE_TRAPEZOIDS, index_polygons, trapezoids_by_degree
+from landlattice.operators.slots import CellSlots
 
 LON_LAT_COLUMNS = ("lon", "lat")
 
 
-def join_points_in_polygons(points: DataFrame, index: GridIndex, xy: tuple[str, str] = LON_LAT_COLUMNS) -> DataFrame:
-    """One row per point and polygon that has it strictly inside. ``points`` may be a stream."""
-    near = index.join_points(points, xy).selectExpr("*", "explode(trapezoids) AS _trapezoid")
+def join_points_in_polygons(
+    points: DataFrame, index: GridIndex, xy: tuple[str, str] = LON_LAT_COLUMNS, test: str = "true"
+) -> DataFrame:
+    """One row per point and polygon that has it strictly inside, where ``test`` holds. ``points`` may be a stream."""
+    near = index.join_points(points, xy, test).selectExpr("*", "explode(trapezoids) AS _trapezoid")
     return near.where(is_in_trapezoid(*xy, "_trapezoid")).drop("trapezoids", "_trapezoid")
 
 
@@ -60,9 +64,32 @@ def join_points_on_rings(
     return touching.select(*(name for name in points.columns + polygons.columns if name != geom))
 
 
-def join_points_along_lines(points: DataFrame, line_chips: DataFrame, cell: str = "h3") -> DataFrame:
+def join_shapes_in_boxes(shapes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """One row per lon/lat ``geom`` and box with a point in common, borders included, and whether it is ``contained``.
+
+    Only bounds take part in the join. A shape's edges are looked at only for the boxes that do not contain it.
+    """
+    numbered = derive(shapes.where("size(flatten(flatten(geom.parts))) > 0"), _shape="monotonically_increasing_id()")
+    numbered, edges = materialize(derive(numbered, **bounds("geom"))), f"struct({', '.join(BOX)})"
+    pairs = join_overlapping_boxes(numbered.select("_shape", *BOX), derive(boxes, _box=edges))
+    box = [f"_box.{edge}" for edge in BOX]
+    is_contained = " AND ".join(map("{} {} {}".format, BOX, (">=", ">=", "<=", "<="), box))
+    joined = derive(numbered.join(lookup_side(pairs), "_shape"), contained=is_contained)
+    return joined.where(f"contained OR {meets_box('geom', box)}").drop("_shape", "_box", *BOX)
+
+
+def _join_on_cell(points: DataFrame, cells: DataFrame, cell: str, slots: CellSlots | None) -> DataFrame:
+    """With the ``slots`` of points that are stored in buckets, the join is on their ``slot`` and does not move them."""
+    if slots is None:
+        return points.join(lookup_side(cells), F.expr(f"{cell} = cellid"))
+    return points.join(lookup_side(slots.spread(cells, "cellid", "_slot")), F.expr("slot = _slot")).drop("slot", "_slot")
+
+
+def join_points_along_lines(
+    points: DataFrame, line_chips: DataFrame, cell: str = "h3", slots: CellSlots | None = None
+) -> DataFrame:
     """Pair points with the line chips of their own cell. No distance is tested."""
-    return points.join(lookup_side(line_chips), F.expr(f"{cell} = cellid"))
+    return _join_on_cell(points, line_chips, cell, slots)
 
 
 def _with_trapezoids(chips: DataFrame) -> DataFrame:
@@ -81,17 +108,24 @@ def _inside_chip_unless(pairs: DataFrame, is_exempt: str) -> DataFrame:
     return each.where(f"{is_exempt} OR {is_inside}").drop("_trapezoids", "_t")
 
 
-def join_points_in_chips(points: DataFrame, chips: DataFrame, cell: str = "h3") -> DataFrame:
+def join_points_in_chips(
+    points: DataFrame, chips: DataFrame, cell: str = "h3", slots: CellSlots | None = None
+) -> DataFrame:
     """Pair lon/lat points with the polygon chips of the cell they name, if the chip is core or has them inside.
 
     ``cell`` may be the ancestor of a finer cell, which lets tables indexed at two resolutions meet. An ancestor does
     not always hold the point, so this can differ from the exact join, ``join_points_in_chipped_polygons``.
     """
-    return _inside_chip_unless(points.join(lookup_side(_with_trapezoids(chips)), F.expr(f"{cell} = cellid")), "core")
+    return _inside_chip_unless(_join_on_cell(points, _with_trapezoids(chips), cell, slots), "core")
 
 
 def join_points_in_chipped_polygons(
-    points: DataFrame, chips: DataFrame, key: str, outline: str = "geom_4326", cell: str = "h3"
+    points: DataFrame,
+    chips: DataFrame,
+    key: str,
+    outline: str = "geom_4326",
+    cell: str = "h3",
+    slots: CellSlots | None = None,
 ) -> DataFrame:
     """One row per indexed point and polygon that has it strictly inside, with ``core``, by an equi-join on the cell.
 
@@ -104,10 +138,13 @@ def join_points_in_chipped_polygons(
     cells = with_inner_sides(reached.join(tests, [key, "cellid"], "left").fillna(False, ["core"]), "cellid", "_sides")
     polygons = chips.where(f"{outline} IS NOT NULL").drop("cellid", "core", "chip", "chip_lon", "chip_lat")
     polygons = geometry_from_wkt(polygons, outline, LON_LAT, output="_whole").drop(outline)
-    cells, polygons = concurrently(points.sparkSession, lambda: lookup_side(cells), lambda: lookup_side(polygons))
-
-    pairs = points.join(cells.withColumnRenamed(key, "_key"), F.expr(f"{cell} = cellid"))
+    pairs, polygons = concurrently(
+        points.sparkSession,
+        lambda: _join_on_cell(points, cells.withColumnRenamed(key, "_key"), cell, slots),
+        lambda: lookup_side(polygons),
+    )
     pairs = derive(pairs, _is_at_side=f"NOT {is_well_inside('_sides', *LON_LAT_COLUMNS)}")
     is_confirmed = f"_key = {quoted(key)} AND (NOT _is_at_side OR {contains_point('_whole', *LON_LAT_COLUMNS)})"
     confirmed = _inside_chip_unless(pairs, "core OR _is_at_side").join(polygons, F.expr(is_confirmed))
-    return confirmed.select(*points.columns, *polygons.drop("_whole").columns, "core")
+    own = (name for name in points.columns if name in pairs.columns)
+    return confirmed.select(*own, *polygons.drop("_whole").columns, "core")

@@ -1,4 +1,4 @@
-"""Jobs that take zipped data deliveries to raw tables, and on to the flooded addresses."""
+"""Jobs that take zipped data deliveries to raw tables, and on to indexes and answers."""
 
 from __future__ import annotations
 
@@ -8,22 +8,24 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import concurrently, derive, summarise
+from landlattice.execution import concurrently, derive, materialize, summarise
 from landlattice.functions import geometry as G
 from landlattice.functions.projection import LON_LAT, STATE_GRID
 from landlattice.functions.sql import text
 from landlattice.functions.wkt import point_wkt, to_wkt
 from landlattice.operators.features import stack, stack_named
-from landlattice.operators.geometry import geometry_from_wkt, geometry_to_wkt
-from landlattice.operators.joins import join_points_in_polygons
-from landlattice.plans.indexing import store_indexed_points, store_polygon_chips, stored_outlines
-from landlattice.plans.inputs import COARSE_RESOLUTION, XY, index_of, with_shape
+from landlattice.operators.geometry import geometry_from_wkt, geometry_to_wkt, reproject
+from landlattice.operators.joins import join_points_in_polygons, join_shapes_in_boxes
+from landlattice.operators.places import place_boxes
+from landlattice.plans.indexing import index_all_layers, index_layer, stored_outlines
+from landlattice.plans.inputs import XY, index_of
+from landlattice.plans.stored import stored_pairs
 from landlattice.sources.archives import ingest_archives
 from landlattice.sources.datasets import read_dataset
 from landlattice.sources.files import list_files, save_as_files
 from landlattice.sources.folders import Scratch
 from landlattice.sources.geodatabase import ingest_geodatabases, read_feature_classes
-from landlattice.sources.layers import Reader, ingest_geojson_points, ingest_layers, read_geojson_points
+from landlattice.sources.layers import Loaded, Reader, ingest_geojson_points, ingest_layers, read_geojson_points
 from landlattice.sources.shapefile import Shapefiles
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
@@ -73,18 +75,28 @@ class Deliveries:
         self._problems.append(loaded.rejects.drop("archive_path"))
         return loaded.records.drop("name")
 
+    def features(self, layer: str) -> DataFrame:
+        """A shapefile layer's records in the state grid, which is also the system of files without a .prj."""
+        records = self.shapefiles.read(layer, STATE_GRID)
+        return reproject(records, STATE_GRID) if self.shapefiles.srids - {STATE_GRID} else records
+
     def raw_layer(self, layer: str) -> DataFrame:
         """A layer's records: where each came from, its attributes, and WKT in ``geometry``."""
         if layer == "addresses":
             return derive(self.addresses(), geometry=point_wkt(*XY)).drop(*XY)
-        return geometry_to_wkt(self.shapefiles.read(layer, STATE_GRID), "geometry").drop(
-            "geom", *BRONZE_TABLES[layer][1]
-        )
+        return geometry_to_wkt(self.features(layer), "geometry").drop("geom", *BRONZE_TABLES[layer][1])
 
-    def store(self, *layers: str) -> dict[str, DataFrame]:
-        """Replace the raw tables of some layers, and ``delivery_problems`` with all that could not be read so far."""
+    def store(self, *layers: str, registers: Loaded | None = None) -> dict[str, DataFrame]:
+        """Replace the raw tables of some layers, and ``delivery_problems`` with all that could not be read so far.
+
+        The records of address ``registers`` join the delivered addresses, and their rejects go to ``register_problems``.
+        """
         raw = {BRONZE_TABLES[layer][0]: self.raw_layer(layer) for layer in layers}
-        stored = self.tables.overwrite_tables({**raw, "delivery_problems": stack(self._problems)})
+        reports = {"delivery_problems": stack(self._problems)}
+        if registers:
+            raw["bronze_address"] = raw["bronze_address"].unionByName(registers.records, allowMissingColumns=True)
+            reports["register_problems"] = registers.rejects
+        stored = self.tables.overwrite_tables(raw | reports)
         return {table: stored[table] for table in raw}
 
 
@@ -119,22 +131,60 @@ def find_flooded_addresses(spark: SparkSession, archive_dir: str, namespace: str
     """
     tables = Namespace(spark, namespace)
     raw = Deliveries(tables, archive_dir).store("addresses", "flood_extents")
-    floods = raw["bronze_flooding"]
-    floods = derive(with_shape(floods, "flood_extents"), observed_on=_attribute(floods, "FLOOD_OBS_", "date"))
     addresses, _ = concurrently(
         spark,
-        lambda: store_indexed_points(tables, "silver_address", raw["bronze_address"]),
-        lambda: store_polygon_chips(tables, "silver_flooding", floods, COARSE_RESOLUTION),
+        lambda: index_layer(tables, "addresses", raw["bronze_address"]),
+        lambda: index_layer(tables, "flood_extents", raw["bronze_flooding"]),
     )
 
     outlines = geometry_from_wkt(stored_outlines(tables, "silver_flooding"), "geom_4326", LON_LAT, G.POLYGONS)
+    day = "try_cast(flood_obs_ AS DATE) AS observed_on"
     pairs = join_points_in_polygons(
-        addresses.selectExpr("archive_path AS address_archive", "line_no", "ufi", "ezi_address", "lon", "lat"),
-        index_of(outlines.selectExpr("archive_path AS flood_archive", "record_no", "observed_on", "geom")),
+        addresses.selectExpr("archive_path AS address_archive", "record_no AS line_no", "ufi", "ezi_address", "lon", "lat"),
+        index_of(outlines.selectExpr("archive_path AS flood_archive", "record_no", day, "geom")),
     )
     return tables.overwrite_table("delivered_address_in_flood_zone", pairs)
 
 
+def answer_deliveries(
+    spark: SparkSession, archive_dir: str, register_dir: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """The whole vector flow, from folders of zipped deliveries and address registers to the table ``delivery_answers``.
+
+    It replaces the five raw tables, indexes them, and pairs localities and roads with their infrastructure and floods
+    with their addresses. Each pair has its feature's whole outline. Nothing is deduplicated, and what cannot be read is
+    listed in ``delivery_problems`` and ``register_problems``. Any later process can ask the indexes again, through
+    ``stored_pairs``, ``answer_from_stored_indexes`` or SQL on the ``outlined_chips``.
+    """
+    tables = Namespace(spark, namespace)
+    with Scratch(spark, "registers") as scratch:
+        deliveries, registers = concurrently(
+            spark, lambda: Deliveries(tables, archive_dir), lambda: _unzip_registers(spark, register_dir, scratch.path)
+        )
+        raw = deliveries.store(*BRONZE_TABLES, registers=registers)
+    index_all_layers(tables, lambda layer: raw[BRONZE_TABLES[layer][0]])
+    return tables.overwrite_table("delivery_answers", stored_pairs(tables))
+
+
+def extract_by_area(spark: SparkSession, archive_dir: str, areas: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """One row per lon/lat box and delivered shape that have a point in common, straight from the shapefiles.
+
+    A row has the area's other columns, where the record is, its ``ufi``, whether the box has it ``contained``, and its
+    lon/lat WKT. No record is read of a file whose stated bounds miss all boxes. See ``delivery_problems`` for the rest.
+    """
+    deliveries, areas = Deliveries(Namespace(spark, namespace), archive_dir), materialize(areas)
+    near = deliveries.shapefiles.meeting(areas, STATE_GRID)
+
+    def shapes(layer: str) -> DataFrame:
+        records = near.read(layer, STATE_GRID)
+        return records.selectExpr("archive_path", "record_no", f"{_attribute(records, 'UFI', 'bigint')} AS ufi", "geom")
+
+    located = reproject(stack_named({layer: shapes(layer) for layer in _LABELS}), LON_LAT)
+    pairs, _ = concurrently(spark, lambda: join_shapes_in_boxes(located, areas), deliveries.store)
+    record = ("archive_path", "layer", "record_no", "ufi", "contained", "geometry")
+    return geometry_to_wkt(pairs, "geometry").select(*areas.drop(*G.BOX).columns, *record)
+
+
 def load_address_register(
     spark: SparkSession, geodatabase: str, layers: str = "*", namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
@@ -150,20 +200,23 @@ def load_zipped_registers(spark: SparkSession, archive_dir: str, namespace: str
     of that name, are listed in ``register_problems``.
     """
     with Scratch(spark, "registers") as scratch:
-        members, unreadable = ingest_archives(list_files(spark, archive_dir), scratch.path)
-        found = derive(members, folder=r"nullif(regexp_extract(path, r'^(.*[.]gdb)/[^/]+$'), '')")
-        folders = summarise(found, ["archive_path"], folders="collect_set(folder)").selectExpr(
-            "archive_path", "explode_outer(folders) AS folder"
-        )
-        records, rejects = ingest_geodatabases(folders.where("folder IS NOT NULL"), "ADDRESS", _ADDRESS_SCHEMA)
-        others = folders.where("folder IS NULL").selectExpr("archive_path", "'no geodatabase' AS problem")
-        tables = {
-            "bronze_address": derive(records, geometry=point_wkt(*XY)).drop(*XY),
-            "register_problems": stack([unreadable.toDF(*rejects.columns), rejects, others]),
-        }
+        records, rejects = _unzip_registers(spark, archive_dir, scratch.path)
+        tables = {"bronze_address": records, "register_problems": rejects}
         return Namespace(spark, namespace).overwrite_tables(tables)["bronze_address"]
 
 
+def _unzip_registers(spark: SparkSession, archive_dir: str, folder: str) -> Loaded:
+    members, unreadable = ingest_archives(list_files(spark, archive_dir), folder)
+    found = derive(members, folder=r"nullif(regexp_extract(path, r'^(.*[.]gdb)/[^/]+$'), '')")
+    folders = summarise(found, ["archive_path"], folders="collect_set(folder)").selectExpr(
+        "archive_path", "explode_outer(folders) AS folder"
+    )
+    records, rejects = ingest_geodatabases(folders.where("folder IS NOT NULL"), "ADDRESS", _ADDRESS_SCHEMA)
+    others = folders.where("folder IS NULL").selectExpr("archive_path", "'no geodatabase' AS problem")
+    problems = stack([unreadable.toDF(*rejects.columns), rejects, others])
+    return Loaded(derive(records, geometry=point_wkt(*XY)).drop(*XY), problems)
+
+
 def _attribute(features: DataFrame, name: str, sql_type: str) -> str:
     """An attribute that a delivery's header may not declare."""
     return f"try_cast({name if name in features.columns else 'NULL'} AS {sql_type})"
@@ -181,7 +234,7 @@ def read_shapefile_features(spark: SparkSession, data_dir: str, namespace: str =
     deliveries = Deliveries.from_table(spark, data_dir, namespace)
 
     def labelled(layer: str) -> DataFrame:
-        features = deliveries.shapefiles.read(layer, STATE_GRID)
+        features = deliveries.features(layer)
         return features.selectExpr(
             "archive_path",
             f"{text(layer)} AS layer",
@@ -229,3 +282,15 @@ def delivery_to_flood_exposure(spark: SparkSession, data_dir: str, namespace: st
     """``find_flooded_addresses`` for the deliveries in ``layer_archives``, by default in a new namespace."""
     with _archive_folder(spark, data_dir) as folder:
         return find_flooded_addresses(spark, folder, Namespace.named_or_new(spark, namespace).name)
+
+
+def deliveries_to_answers(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """``answer_deliveries`` for ``layer_archives`` and ``register_archives``, by default in a new namespace."""
+    with _archive_folder(spark, data_dir) as layers, _archive_folder(spark, data_dir, "register_archives") as registers:
+        return answer_deliveries(spark, layers, registers, Namespace.named_or_new(spark, namespace).name)
+
+
+def extract_deliveries_by_area(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """``extract_by_area`` for the deliveries in ``layer_archives`` and the boxes of the gazetteer."""
+    with _archive_folder(spark, data_dir) as folder:
+        return extract_by_area(spark, folder, place_boxes(read_dataset(spark, data_dir, "gazetteer")), namespace)

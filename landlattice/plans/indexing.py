@@ -7,8 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landlattice.execution import concurrently, derive
+from landlattice.functions.geometry import POINT
 from landlattice.functions.wkt import point_wkt
 from landlattice.operators.features import filter_name_like, stack_named
 from landlattice.operators.geometry import geometry_to_wkt
@@ -18,15 +20,29 @@ from landlattice.plans.inputs import (
     COARSE_RESOLUTION,
     DEFAULT_LOCALITY_PATTERN,
     FINE_RESOLUTION,
-    ROAD_COLUMNS,
     usable_shapes,
     with_position,
+    with_shape,
 )
-from landlattice.sources.datasets import read_dataset
+from landlattice.sources.datasets import DATASETS, read_dataset
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
 CHIP_COLUMNS = ("cellid", "core", "chip", "chip_lon", "chip_lat")
 
+# Where a row was delivered: its archive, and its record, line or object there. Both are null for rows of a table.
+SOURCE_COLUMNS = ("archive_path", "record_no")
+
+SILVER_TABLES = {
+    "road_infra": "silver_road_infra",
+    "roads": "silver_road",
+    "localities": "silver_locality",
+    "addresses": "silver_address",
+    "flood_extents": "silver_flooding",
+}
+
+# Attributes that are never filled.
+_UNUSED = ("rd_suf6", "rd_suf7", "rdnameuse7", "cons_mat", "urban")
+
 
 def store_indexed_points(tables: Namespace, table: str, raw_points: DataFrame) -> DataFrame:
     """Store a raw point layer with ``lon``, ``lat``, its fine cell ``h3`` and WKT in ``geom_4326``.
@@ -40,7 +56,7 @@ def store_indexed_points(tables: Namespace, table: str, raw_points: DataFrame) -
 def store_road_chips(tables: Namespace, table: str, roads: DataFrame) -> DataFrame:
     """Store lon/lat roads as one row per fine cell. Segments are short, so each row has the whole line too."""
     tessellate = partial(tessellate_lines, outline="geom_4326")
-    return _store_chips(tables, table, roads.select(*ROAD_COLUMNS, "geom"), FINE_RESOLUTION, tessellate)
+    return _store_chips(tables, table, roads.drop(*_UNUSED), FINE_RESOLUTION, tessellate)
 
 
 def store_polygon_chips(tables: Namespace, table: str, polygons: DataFrame, resolution: int) -> DataFrame:
@@ -53,6 +69,12 @@ def reject_table(table: str) -> str:
     return f"{table}_rejects"
 
 
+def polar_rejects(shapes: DataFrame, resolution: int) -> DataFrame:
+    """The lon/lat shapes that give no chips, with their WKT in ``geom_4326`` and the ``problem``."""
+    rejects = geometry_to_wkt(shapes.where(is_polar("geom", resolution)), "geom_4326").drop("geom")
+    return derive(rejects, problem="'too close to a pole'")
+
+
 def stored_outlines(tables: Namespace, table: str) -> DataFrame:
     """Each polygon that was given to ``store_polygon_chips`` once, with ``geom_4326``, whether indexed or rejected."""
     outlines = tables.scan_table(table).where("geom_4326 IS NOT NULL").drop(*CHIP_COLUMNS)
@@ -68,27 +90,65 @@ def _store_chips(
     watched = shapes.observe(seen, F.expr(f"count_if({is_rejected}) AS rejected"))
     chips = tables.overwrite_table(table, tessellate(watched, resolution))
     if chips.isEmpty() or seen.get["rejected"] or tables.has_table(reject_table(table)):
-        rejects = geometry_to_wkt(shapes.where(is_rejected), "geom_4326").drop("geom")
-        tables.overwrite_table(reject_table(table), derive(rejects, problem="'too close to a pole'"))
+        tables.overwrite_table(reject_table(table), polar_rejects(shapes, resolution))
     return chips
 
 
+def _conformed(raw: DataFrame, layer: str) -> DataFrame:
+    """Exactly the columns of a layer's input table and the ``SOURCE_COLUMNS``. Delivered floods get an id from those."""
+    given = {name.lower(): name for name in raw.columns}
+    given.setdefault("feature_id", f"shiftrightunsigned(xxhash64({', '.join(SOURCE_COLUMNS)}), 1)")
+    given["record_no"] = f"coalesce({', '.join(given.get(name, 'NULL') for name in ('record_no', 'line_no', 'object_id'))})"
+    fields = StructType.fromDDL(f"{DATASETS[layer].schema}, archive_path string, record_no int")
+    typed = (f"try_cast({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    return raw.selectExpr(*typed).drop(*_UNUSED)
+
+
+def index_layer(tables: Namespace, layer: str, raw: DataFrame) -> DataFrame:
+    """Replace a layer's silver table. Its columns are the same for raw rows from an input table and from deliveries."""
+    table, rows = SILVER_TABLES[layer], _conformed(raw, layer)
+    if DATASETS[layer].kinds == POINT:
+        return store_indexed_points(tables, table, rows)
+    shapes = with_shape(rows, layer).where("geom IS NOT NULL")
+    if layer == "roads":
+        return store_road_chips(tables, table, shapes)
+    return store_polygon_chips(tables, table, shapes, FINE_RESOLUTION if layer == "localities" else COARSE_RESOLUTION)
+
+
+def feature_key(chips: DataFrame) -> str:
+    """SQL that tells the features of a chip table apart. Deliveries may repeat an id, or leave it blank."""
+    identity = (name for name in chips.columns if name in (chips.columns[0], *SOURCE_COLUMNS))
+    return f"xxhash64({', '.join(identity)})"
+
+
+def outlined_chips(tables: Namespace, table: str) -> DataFrame:
+    """Make the view ``<table>_outlined``, in which every chip has its polygon's WKT, for hand-written joins."""
+    stored, view, key = tables.identifier(table), tables.identifier(f"{table}_outlined"), feature_key(tables.scan_table(table))
+    tables.spark.sql(
+        f"""CREATE OR REPLACE VIEW {view} AS
+        SELECT chips.* EXCEPT (geom_4326), _outline AS geom_4326 FROM {stored} chips
+        JOIN (SELECT {key} AS _feature, geom_4326 AS _outline FROM {stored} WHERE geom_4326 IS NOT NULL) ON {key} = _feature"""
+    )
+    return tables.spark.table(view)
+
+
+def _build(spark: SparkSession, data_dir: str, namespace: str, layer: str) -> DataFrame:
+    return index_layer(Namespace(spark, namespace), layer, read_dataset(spark, data_dir, layer))
+
+
 def build_silver_road_infra(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Store every road infrastructure row with its lon/lat position and hexagonal cell."""
-    raw = read_dataset(spark, data_dir, "road_infra").select("ufi", "pfi", "ftype_code", "geometry")
-    return store_indexed_points(Namespace(spark, namespace), "silver_road_infra", raw).drop("geom_4326")
+    return _build(spark, data_dir, namespace, "road_infra").drop("geom_4326", *SOURCE_COLUMNS)
 
 
 def build_silver_address(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Store every address row with its lon/lat position and hexagonal cell."""
-    raw = read_dataset(spark, data_dir, "addresses")
-    return store_indexed_points(Namespace(spark, namespace), "silver_address", raw).drop("geom_4326")
+    return _build(spark, data_dir, namespace, "addresses").drop("geom_4326", *SOURCE_COLUMNS)
 
 
 def build_silver_road(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Cut every usable road at the borders of hexagonal cells and store the pieces."""
-    chips = store_road_chips(Namespace(spark, namespace), "silver_road", usable_shapes(spark, data_dir, "roads"))
-    return chips.select("ufi", "ezi_rdname", *CHIP_COLUMNS)
+    return _build(spark, data_dir, namespace, "roads").select("ufi", "ezi_rdname", *CHIP_COLUMNS)
 
 
 def build_named_locality_chips(
@@ -106,38 +166,30 @@ def build_named_locality_chips(
 
 def build_silver_flooding(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Cut every usable flood outline into coarse hexagonal cells and store the pieces."""
-    floods = usable_shapes(spark, data_dir, "flood_extents")
-    chips = store_polygon_chips(Namespace(spark, namespace), "silver_flooding", floods, COARSE_RESOLUTION)
+    chips = _build(spark, data_dir, namespace, "flood_extents")
     return chips.select("feature_id", "incident_n", "flood_obs_", *CHIP_COLUMNS)
 
 
-def _build_silver_locality(spark: SparkSession, data_dir: str, namespace: str) -> DataFrame:
-    localities = usable_shapes(spark, data_dir, "localities")
-    return store_polygon_chips(Namespace(spark, namespace), "silver_locality", localities, FINE_RESOLUTION)
-
-
-_BUILDERS = {
-    "silver_road_infra": build_silver_road_infra,
-    "silver_road": build_silver_road,
-    "silver_locality": _build_silver_locality,
-    "silver_address": build_silver_address,
-    "silver_flooding": build_silver_flooding,
-}
-
-
 def build_missing_indexes(tables: Namespace, data_dir: str, *names: str) -> None:
     """Build those of the named silver tables that the namespace does not have yet."""
-    if missing := [_BUILDERS[name] for name in dict.fromkeys(names) if not tables.has_table(name)]:
-        concurrently(tables.spark, *(partial(build, tables.spark, data_dir, tables.name) for build in missing))
+    if missing := [layer for layer, table in SILVER_TABLES.items() if table in names and not tables.has_table(table)]:
+        concurrently(tables.spark, *(partial(_build, tables.spark, data_dir, tables.name, layer) for layer in missing))
+
+
+def index_all_layers(tables: Namespace, raw: Callable[[str], DataFrame]) -> list[DataFrame]:
+    """Replace the five silver tables from each layer's raw rows, and make the ``outlined_chips`` of the polygons."""
+    stored = concurrently(tables.spark, *(partial(index_layer, tables, layer, raw(layer)) for layer in SILVER_TABLES))
+    for layer in ("localities", "flood_extents"):
+        outlined_chips(tables, SILVER_TABLES[layer])
+    return stored
 
 
 def build_stored_indexes(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Index all five vector layers anew, and give the rows and the different cells of each stored table."""
-    tables = Namespace.named_or_new(spark, namespace)
-    stored = concurrently(spark, *(partial(build, spark, data_dir, tables.name) for build in _BUILDERS.values()))
+    stored = index_all_layers(Namespace.named_or_new(spark, namespace), partial(read_dataset, spark, data_dir))
 
     def summary(rows: DataFrame) -> DataFrame:
         cell = "h3" if "h3" in rows.columns else "cellid"
         return rows.selectExpr("count(1) AS row_count", f"count(DISTINCT {cell}) AS cells")
 
-    return stack_named(dict(zip(_BUILDERS, map(summary, stored))), "table_name")
+    return stack_named(dict(zip(SILVER_TABLES.values(), map(summary, stored))), "table_name")

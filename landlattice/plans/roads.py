@@ -21,7 +21,14 @@ from landlattice.operators.nearest import Search, nearest_line
 from landlattice.operators.overlay import stretches_inside
 from landlattice.operators.proximity import join_points_near_lines
 from landlattice.operators.zonal import rasterize
-from landlattice.plans.indexing import build_missing_indexes, build_named_locality_chips, store_road_chips
+from landlattice.plans.indexing import (
+    SOURCE_COLUMNS,
+    build_missing_indexes,
+    build_named_locality_chips,
+    polar_rejects,
+    reject_table,
+    store_road_chips,
+)
 from landlattice.plans.inputs import (
     DEFAULT_LOCALITY_PATTERN,
     DEFAULT_ROAD_NAME,
@@ -45,9 +52,11 @@ _IS_LINK = "from_ufi IS NOT NULL AND to_ufi IS NOT NULL"
 _IS_HIGHWAY = "ftype_code <=> 'highway'"
 
 ROAD_CHIPS_STATEMENT = f"""
-    SELECT ufi, ezi_rdname, ftype_code, inline(h3_tessellateaswkb(
-        st_astext(st_transform(st_setsrid(st_geomfromwkt(geometry), {STATE_GRID}), {LON_LAT})), {FINE_RESOLUTION}))
-    FROM IDENTIFIER(:roads) WHERE geometry ILIKE '%LINESTRING%'"""
+    SELECT ufi, ezi_rdname, ftype_code, inline(chips)
+    FROM (
+        SELECT *, h3_tessellateaswkb(
+            st_aswkt(st_reproject(st_geomfromwkt(geometry), {STATE_GRID}, {LON_LAT})), {FINE_RESOLUTION}) AS chips
+        FROM IDENTIFIER(:roads) WHERE geometry ILIKE '%LINESTRING%')"""
 
 ROAD_DENSITY_STATEMENT = """
     SELECT cellid, h3_h3tostring(cellid) AS label, ftype_code, roads, length_m
@@ -90,7 +99,7 @@ def infra_in_locality_chips(
         return "named_locality_chips"
 
     table, _ = concurrently(spark, locality_table, lambda: build_missing_indexes(tables, data_dir, "silver_road_infra"))
-    return stored_infra_in_localities(tables, pattern, table)
+    return stored_infra_in_localities(tables, pattern, table).drop("feature", *SOURCE_COLUMNS)
 
 
 def infra_along_named_road(
@@ -178,12 +187,18 @@ def distance_to_major_roads(spark: SparkSession, data_dir: str, cell_metres: flo
 def road_density_in_sql(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The metres of each kind of road per hexagonal cell, in two SQL statements that an analyst could write.
 
-    The first turns the view ``raw_roads`` into the table ``road_chips``, and the second sums that up.
+    The first turns the view ``raw_roads`` into the table ``road_chips``, and the second sums that up. Roads too close to
+    a pole to have chips are listed in ``road_chips_rejects``.
     """
     register_functions(spark)
     register_view(read_dataset(spark, data_dir, "roads"), "raw_roads")
     tables = Namespace(spark, namespace)
-    tables.materialize_query("road_chips", ROAD_CHIPS_STATEMENT, {"roads": "raw_roads"})
+    rejects = polar_rejects(usable_shapes(spark, data_dir, "roads").select("ufi", "geom"), FINE_RESOLUTION)
+    concurrently(
+        spark,
+        lambda: tables.materialize_query("road_chips", ROAD_CHIPS_STATEMENT, {"roads": "raw_roads"}),
+        lambda: tables.overwrite_table(reject_table("road_chips"), rejects),
+    )
     return spark.sql(ROAD_DENSITY_STATEMENT, {"chips": tables.identifier("road_chips")})
 
 

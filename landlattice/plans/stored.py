@@ -6,47 +6,93 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import concurrently, summarise
+from landlattice.execution import concurrently, derive, lookup_side, shuffle_width, summarise
+from landlattice.functions.cells import cell_parent
 from landlattice.operators.features import filter_equals, filter_name_like, stack_named
 from landlattice.operators.hexgrid import coarsen_cells
 from landlattice.operators.joins import join_points_along_lines, join_points_in_chipped_polygons, join_points_in_chips
-from landlattice.plans.indexing import build_missing_indexes
+from landlattice.operators.slots import CellSlots
+from landlattice.plans.indexing import SILVER_TABLES, SOURCE_COLUMNS, build_missing_indexes, feature_key
 from landlattice.plans.inputs import COARSE_RESOLUTION
-from landlattice.sources.tables import Namespace
+from landlattice.sources.tables import Buckets, Namespace
 
 _TABLES_BY_QUESTION = {
     "locality": ("silver_road_infra", "silver_locality"),
     "road": ("silver_road_infra", "silver_road"),
     "flood": ("silver_address", "silver_flooding"),
 }
+_LABELS = {"locality": "locality", "road": "ezi_rdname", "flood": "incident_n"}
 _POINT_FIGURES = {"pairs": "count(1)", "points": "count(DISTINCT ufi)", "first_ufi": "min(ufi)", "last_ufi": "max(ufi)"}
 
+# The cell on which each table of points is joined.
+_JOIN_CELLS = {"silver_road_infra": "h3", "silver_address": cell_parent("h3", COARSE_RESOLUTION)}
+
+
+def bucket_points(tables: Namespace, table: str, buckets: int) -> DataFrame:
+    """Store a silver table of points again, bucketed and sorted by its cell, with crowded cells spread over ``slot``.
+
+    The joins of this module then never shuffle it, in any later process too, until it is built anew.
+    """
+    points, cell = tables.scan_table(table).drop("slot"), _JOIN_CELLS[table]
+    slots = CellSlots.plan(points, cell, buckets)
+    return tables.overwrite_table(table, slots.assign(points, cell, "ufi"), (), Buckets("slot", buckets), slots._asdict())
+
+
+def _points(tables: Namespace, table: str) -> tuple[DataFrame, CellSlots | None]:
+    points = tables.scan_table(table).drop("geom_4326")
+    return points, CellSlots(**tables.properties(table)) if "slot" in points.columns else None
+
+
+def _chips(tables: Namespace, table: str) -> DataFrame:
+    """A chip table with each ``feature`` as one number."""
+    chips = tables.scan_table(table)
+    return derive(chips, feature=feature_key(chips))
+
 
 def stored_infra_in_localities(
     tables: Namespace, pattern: str | None = None, table: str = "silver_locality"
 ) -> DataFrame:
     """The infrastructure strictly inside each locality, or inside those whose name matches a LIKE pattern."""
-    chips = tables.scan_table(table).withColumnRenamed("ufi", "locality_ufi").drop("pfi")
+    chips = _chips(tables, table).withColumnRenamed("ufi", "locality_ufi").drop("pfi", *SOURCE_COLUMNS)
     chips = chips if pattern is None else filter_name_like(chips, "locality", pattern)
-    points = tables.scan_table("silver_road_infra").drop("geom_4326")
-    return join_points_in_chipped_polygons(points, chips, "locality_ufi")
+    points, slots = _points(tables, "silver_road_infra")
+    return join_points_in_chipped_polygons(points, chips, "feature", slots=slots)
 
 
 def stored_infra_along_roads(tables: Namespace, road_name: str | None = None) -> DataFrame:
     """The infrastructure that shares a cell with each road, or with each road of a name."""
-    points = tables.scan_table("silver_road_infra").drop("geom_4326")
-    return join_points_along_lines(points, _road_cells(tables, road_name)).drop("cellid")
+    points, slots = _points(tables, "silver_road_infra")
+    return join_points_along_lines(points, _road_cells(tables, road_name), slots=slots).drop("cellid")
 
 
 def stored_addresses_in_floods(tables: Namespace) -> DataFrame:
     """The addresses whose coarse ancestor cell a flood covers, or that are inside the flood's chip of that cell."""
-    addresses = coarsen_cells(tables.scan_table("silver_address").drop("geom_4326"), COARSE_RESOLUTION)
-    chips = tables.scan_table("silver_flooding").select("feature_id", "incident_n", "cellid", "core", "chip")
-    return join_points_in_chips(addresses, chips, cell="parent").drop("cellid")
+    addresses, slots = _points(tables, "silver_address")
+    chips = _chips(tables, "silver_flooding").select("feature", "feature_id", "incident_n", "cellid", "core", "chip")
+    return join_points_in_chips(coarsen_cells(addresses, COARSE_RESOLUTION), chips, "parent", slots).drop("cellid")
+
+
+def stored_pairs(tables: Namespace) -> DataFrame:
+    """The pairs of all three questions, each with where its feature and point were delivered, and the feature's outline."""
+    joins = {"locality": stored_infra_in_localities, "road": stored_infra_along_roads, "flood": stored_addresses_in_floods}
+
+    def outlined(question: str) -> DataFrame:
+        features = _chips(tables, _TABLES_BY_QUESTION[question][1]).where("geom_4326 IS NOT NULL").selectExpr(
+            "feature",
+            "archive_path AS feature_archive",
+            "record_no",
+            f"{_LABELS[question]} AS label",
+            "geom_4326 AS outline",
+            "length(geom_4326) - length(replace(geom_4326, ',')) + 1 AS vertices",
+        )
+        pairs = joins[question](tables).selectExpr("feature", "archive_path AS point_archive", "ufi AS point_ufi", "lon", "lat")
+        return pairs.join(lookup_side(features.distinct()), "feature").select(*features.columns[1:], *pairs.columns[1:])
+
+    return stack_named(dict(zip(joins, concurrently(tables.spark, *(partial(outlined, asked) for asked in joins)))), "question")
 
 
 def _road_cells(tables: Namespace, road_name: str | None) -> DataFrame:
-    cells = tables.scan_table("silver_road").selectExpr("ufi AS road_ufi", "ezi_rdname", "cellid")
+    cells = _chips(tables, "silver_road").selectExpr("feature", "ufi AS road_ufi", "ezi_rdname", "cellid")
     return cells if road_name is None else filter_equals(cells, "ezi_rdname", road_name)
 
 
@@ -56,10 +102,12 @@ def _answer(tables: Namespace, locality_pattern: str | None, road_name: str | No
         return summarise(pairs, ["locality_ufi", "locality"], **_POINT_FIGURES)
     if question == "flood":
         return summarise(stored_addresses_in_floods(tables), ["feature_id", "incident_n"], **_POINT_FIGURES)
-    # A point is in one cell, so figures per cell add up, and a crowded cell's pairs are never listed.
-    cells = summarise(tables.scan_table("silver_road_infra"), ["h3"], **_POINT_FIGURES)
+    # A point is in one cell and slot, so their figures add up, and a crowded cell's pairs are never listed.
+    points, slots = _points(tables, "silver_road_infra")
+    cells = summarise(points, ["h3" if slots is None else "slot"], **_POINT_FIGURES)
+    roads = summarise(_road_cells(tables, road_name), ["road_ufi", "ezi_rdname", "cellid"], deliveries="count(1)")
+    pairs = derive(join_points_along_lines(cells, roads, slots=slots), pairs="pairs * deliveries")
     totals = {name: f"{total}({name})" for name, total in zip(_POINT_FIGURES, ("sum", "sum", "min", "max"))}
-    pairs = join_points_along_lines(cells, _road_cells(tables, road_name))
     return summarise(pairs, ["road_ufi", "ezi_rdname"], **totals)
 
 
@@ -84,3 +132,17 @@ def answer_from_stored_indexes(
     answers = concurrently(spark, *(partial(answer, asked) for asked in questions))
     named = {asked: rows.toDF("feature_id", "label", *_POINT_FIGURES) for asked, rows in zip(questions, answers)}
     return stack_named(named, "question")
+
+
+def answer_from_bucketed_indexes(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, buckets: int = 0
+) -> DataFrame:
+    """Store the indexed points in ``buckets`` by cell, by default one per shuffle partition, and answer all questions.
+
+    Do this once where the chips are too many to broadcast. ``answer_from_stored_indexes`` on the same namespace then
+    shuffles only the chips, and reads each bucket of points where it lies. Missing indexes are built first.
+    """
+    tables = Namespace.named_or_new(spark, namespace)
+    build_missing_indexes(tables, data_dir, *SILVER_TABLES.values())
+    concurrently(spark, *(partial(bucket_points, tables, table, buckets or shuffle_width(spark)) for table in _JOIN_CELLS))
+    return answer_from_stored_indexes(spark, data_dir, tables.name)

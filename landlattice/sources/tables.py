@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +21,18 @@ DEFAULT_NAMESPACE = "landlattice"
 # Written into a table's folder after its data: the columns and format, as CREATE TABLE takes them.
 _DEFINITION = "_definition.sql"
 
+_PROPERTY_PREFIX = "landlattice."
+
 _catalog_lock = threading.RLock()
 
 
+class Buckets(NamedTuple):
+    """A layout in ``count`` files by the hash of a ``column``, each sorted by it. A join on it shuffles none of them."""
+
+    column: str
+    count: int
+
+
 class Namespace:
     """A catalog database, ``schema`` or ``catalog.schema``, that holds Parquet tables.
 
@@ -67,6 +78,14 @@ class Namespace:
             self.has_table(table)
             return self.spark.table(self.identifier(table))
 
+    def properties(self, table: str) -> dict[str, Any]:
+        """The values that were stored with a table's rows."""
+        with _catalog_lock:
+            self.has_table(table)
+            listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier(table)}").collect()
+        ours = ((name, value) for name, value in listed if name.startswith(_PROPERTY_PREFIX))
+        return {name.removeprefix(_PROPERTY_PREFIX): json.loads(value) for name, value in ours}
+
     def require_absent(self, table: str) -> None:
         if self.has_table(table):
             raise FileExistsError(f"table {self.name}.{table} already exists")
@@ -76,22 +95,36 @@ class Namespace:
         self.require_absent(table)
         return self.overwrite_table(table, df, partition_by)
 
-    def overwrite_table(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def overwrite_table(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        properties: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
         """Replace a table's rows and schema, and return it as read back. ``df`` may read the old table.
 
         The rows go to a new folder, and only then is the table pointed at it, so a failure leaves the old rows
-        readable. The superseded folder is removed if this process wrote it.
+        readable. The superseded folder is removed if this process wrote it. ``properties`` are small values that are
+        replaced together with the rows.
         """
         copies = self._copies(table)
         earlier = copies.names()
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 0
         copy = (copies / f"{number:06d}-{uuid.uuid4().hex[:8]}").make()
         try:
-            df.write.parquet(copy.path, "append", list(partition_by) or None)
+            self._write(df, copy.path, partition_by, buckets)
         except Exception:
             copy.remove_if_own()
             raise
         layout = f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+        if buckets:
+            column = quoted(buckets.column)
+            layout += f" CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets.count} BUCKETS"
+        if properties:
+            listed = (f"{text(_PROPERTY_PREFIX + name)} = {text(json.dumps(value))}" for name, value in properties.items())
+            layout += f" TBLPROPERTIES ({', '.join(listed)})"
         copy.write_note(_DEFINITION, f"({df.schema.toNullable().toDDL()}) USING parquet{layout}")
         self._point_at(table, copy)
         for name in earlier:
@@ -108,6 +141,16 @@ class Namespace:
         """CREATE OR REPLACE TABLE ... AS SELECT. The query may read the table that it replaces."""
         return self.overwrite_table(table, self.spark.sql(sql, args))
 
+    def _write(self, df: DataFrame, folder: str, partition_by: Sequence[str], buckets: Buckets | None) -> None:
+        if not buckets:
+            df.write.parquet(folder, "append", list(partition_by) or None)
+            return
+        # Spark writes buckets only for a table. Dropping one that was given its folder leaves the files.
+        draft, (column, count) = self.identifier(f"draft_{uuid.uuid4().hex}"), buckets
+        writer = df.repartition(count, column).write.bucketBy(count, column).sortBy(column)
+        writer.saveAsTable(draft, "parquet", partitionBy=list(partition_by) or None, path=folder)
+        self.spark.sql(f"DROP TABLE {draft}")
+
     def _copies(self, table: str) -> Folder:
         return Folder(self.spark, self.folder(f"{table.lower()}.table"))
 
@@ -116,7 +159,7 @@ class Namespace:
         with _catalog_lock:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
             self.spark.sql(f"CREATE TABLE {self.identifier(table)} {definition} LOCATION {text(copy.path)}")
-            if not definition.endswith("USING parquet"):
+            if "USING parquet PARTITIONED BY" in definition:
                 self.spark.catalog.recoverPartitions(self.identifier(table))
 
 
