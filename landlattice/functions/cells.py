@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from landlattice.kernels import icosahedron as ico
 
+_ALL_DIGITS = (1 << ico.BASE_CELL_SHIFT) - 1
+
+# An array of the cells of resolution 0.
+BASE_CELLS = (
+    f"transform(sequence(0L, {len(ico.IS_PENTAGON) - 1}L), "
+    f"_base -> shiftleft(_base, {ico.BASE_CELL_SHIFT}) | {ico.CELL_MODE | _ALL_DIGITS}L)"
+)
+
 
 def cell_resolution(cell: str) -> str:
     return f"int(shiftright({cell}, {ico.RESOLUTION_SHIFT}) & 15)"
@@ -18,6 +26,20 @@ def cell_parent(cell: str, resolution: int | str) -> str:
     return f"IF({is_wrong}, raise_error('a parent cannot be finer than its cell'), {relabelled} | {unused_digits})"
 
 
+def is_pentagon(cell: str) -> str:
+    """The twelve pentagons of a resolution are the central descendants of the twelve pentagonal base cells."""
+    bases = ", ".join(str(base) for base, is_one in enumerate(ico.IS_PENTAGON) if is_one)
+    digits = f"shiftright({cell} & {_ALL_DIGITS}L, 3 * ({ico.MAX_RESOLUTION} - {cell_resolution(cell)}))"
+    return f"((shiftright({cell}, {ico.BASE_CELL_SHIFT}) & 127) IN ({bases}) AND {digits} = 0)"
+
+
+def cell_children(cell: str) -> str:
+    """An array of a cell's seven children, or of a pentagon's six."""
+    finer, shift = f"{cell} + {1 << ico.RESOLUTION_SHIFT}L", f"3 * ({ico.MAX_RESOLUTION - 1} - {cell_resolution(cell)})"
+    digits = f"array_remove(sequence(0L, 6L), IF({is_pentagon(cell)}, {ico.DIGITS[ico.MISSING_DIRECTION]}, 7))"
+    return f"transform({digits}, _digit -> {finer} - shiftleft(7 - _digit, {shift}))"
+
+
 def cell_label(cell: str) -> str:
     """The id in lower-case hexadecimal."""
     return f"translate(hex({cell}), 'ABCDEF', 'abcdef')"

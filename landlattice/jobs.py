@@ -6,6 +6,7 @@ import inspect
 
 from landlattice.plans import (
     addresses,
+    covers,
     deliveries,
     edits,
     floods,
@@ -22,7 +23,7 @@ from landlattice.streaming import edits as edit_streams
 from landlattice.streaming import floods as flood_streams
 from landlattice.streaming import imagery as imagery_streams
 
-_BATCH = (deliveries, quality, indexing, stored, floods, addresses, roads, edits, maps, scenes, imagery, grids)
+_BATCH = (deliveries, quality, indexing, stored, covers, floods, addresses, roads, edits, maps, scenes, imagery, grids)
 
 JOBS = {
     name: function

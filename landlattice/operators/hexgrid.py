@@ -63,6 +63,17 @@ def cell_polygons(df: DataFrame, cell: str = "h3", output: str = "geom") -> Data
     return with_column_once(df, output, F.arrow_udf(outlines_of_cells, GEOMETRY_TYPE)(cell))
 
 
+def cell_centres(df: DataFrame, cell: str = "h3") -> DataFrame:
+    """Add the ``lon`` and ``lat`` of each cell's centre."""
+
+    @F.arrow_udf("lon double, lat double")
+    def centres(cells: pa.Array) -> pa.Array:
+        positions = hexagons.centres(cells.fill_null(_ANY_CELL).to_numpy())
+        return pa.StructArray.from_arrays(positions.T, ["lon", "lat"], mask=cells.is_null())
+
+    return with_column_once(df, "_centre", centres(cell)).select("*", "_centre.*").drop("_centre")
+
+
 def with_inner_sides(df: DataFrame, cell: str, output: str) -> DataFrame:
     """Add each cell's sides for ``is_well_inside``, moved inwards by many times what a true side can bulge."""
 

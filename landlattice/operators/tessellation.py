@@ -62,6 +62,14 @@ def tessellate_polygons(df: DataFrame, resolution: int, geom: str = "geom", outl
     return chips.withColumnRenamed("_outline", outline) if outline else chips.drop("_outline")
 
 
+def border_chips(df: DataFrame, resolution: int, geom: str = "geom") -> DataFrame:
+    """The chips of ``tessellate_polygons`` that are not core. Blocks within a polygon are dropped as soon as they arise."""
+    cut = partial(polygon_blocks, resolution, border_only=True)
+    blocks = expand_batches(_parts(df, geom, resolution), [geom], cut, f"_piece {PARTS_TYPE}, _block array<double>")
+    chips = expand_batches(fan_out(blocks), ["_piece", "_block"], partial(polygon_chips, resolution), CHIP_SCHEMA)
+    return chips.where("NOT core")
+
+
 def polar_latitude(resolution: int) -> float:
     return 90 - 2 * hexagons.side_range(resolution)[1]
 
@@ -243,7 +251,14 @@ def _cell_reach(low: np.ndarray, high: np.ndarray, resolution: int) -> np.ndarra
     return side * np.stack([1 / np.cos(np.radians(poleward)), np.ones_like(poleward)], axis=-1)
 
 
-def polygon_blocks(resolution: int, parts: pa.Array) -> Iterator[tuple]:
+def _is_clear_of(rings: list[np.ndarray], box: np.ndarray, resolution: int) -> bool:
+    """Whether no edge comes near the cells of a box, which then lie all inside or all outside."""
+    a, b = (np.concatenate([ring[ends] for ring in rings]) for ends in (slice(-1), slice(1, None)))
+    reach = _cell_reach(a.min(axis=0), a.max(axis=0), resolution) - _NOISE
+    return ((np.maximum(a, b) <= box[0] - reach) | (np.minimum(a, b) >= box[1] + reach)).any(axis=1).all()
+
+
+def polygon_blocks(resolution: int, parts: pa.Array, border_only: bool = False) -> Iterator[tuple]:
     """Halve polygons until they are small. Yield source row numbers, pieces, and the box of each.
 
     A piece answers for the cells whose centre lies in its box, and extends far enough beyond the
@@ -266,7 +281,8 @@ def polygon_blocks(resolution: int, parts: pa.Array) -> Iterator[tuple]:
             for bound, outward in ((1, 1), (0, -1)):
                 half = box.copy()
                 half[bound, axis] = middle[axis]
-                if kept := keep_left(rings, middle + outward * reach, outward * heading):
+                kept = keep_left(rings, middle + outward * reach, outward * heading)
+                if kept and not (border_only and _is_clear_of(kept, half, resolution)):
                     pending.append((row, kept, half))
         if len(done) == 1024 or (done and not pending):
             rows, pieces, boxes = zip(*done)
