@@ -11,6 +11,7 @@ from landlattice.functions.geometry import BOX
 from landlattice.functions.projection import STATE_GRID
 from landlattice.functions.sql import double
 from landlattice.operators.features import stack
+from landlattice.operators.geocoding import geocode
 from landlattice.operators.geometry import bounds_to_polygons, geometry_to_wkt
 from landlattice.operators.places import look_up_places, place_boxes
 from landlattice.operators.raster import (
@@ -23,10 +24,11 @@ from landlattice.operators.raster import (
     whole_tiles,
     with_ndvi,
 )
+from landlattice.operators.scene_cover import cover_with_scenes
 from landlattice.operators.scenes import SceneFilter, first_scenes, scene_band_assets, scenes_over_places
 from landlattice.sources.datasets import read_dataset
 from landlattice.sources.geotiff import export_rasters, ingest_bands
-from landlattice.sources.stac import current_scenes, parse_scene_items, rejected_items
+from landlattice.sources.stac import current_scenes, parse_scene_items, rejected_items, with_footprints
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
 LOW_CLOUD_PERCENT = 10.0
@@ -61,6 +63,19 @@ def place_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return look_up_places(cities, "ucl_name11", read_dataset(spark, data_dir, "gazetteer"))
 
 
+def geocode_free_text(spark: SparkSession, data_dir: str, min_score: float = 0.5, search: str | None = None) -> DataFrame:
+    """Each city, or one ``search`` text, with the box of the gazetteer entry whose name is most like it, or with nulls.
+
+    Case, accents, word order, small misspellings and a trailing ", State, Country" do not keep an entry from being found.
+    For a table of your own texts, call ``operators.geocoding.geocode``.
+    """
+    if search is None:
+        texts = read_dataset(spark, data_dir, "cities").select("ucl_code11", "ucl_name11")
+    else:
+        texts = spark.sql("SELECT :search AS search", {"search": search})
+    return geocode(texts, texts.columns[-1], read_dataset(spark, data_dir, "gazetteer"), min_score)
+
+
 def search_scenes(spark: SparkSession, data_dir: str, wanted: SceneFilter = DEFAULT_SEARCH) -> DataFrame:
     """All wanted scenes over every gazetteer entry."""
     scenes = _wanted_scenes(spark, data_dir, wanted).select("scene_id", "sensed_at", "cloud_cover", *BOX)
@@ -75,6 +90,12 @@ def first_scene_band_assets(spark: SparkSession, data_dir: str, wanted: SceneFil
     return assets.select("place_id", "band", "scene_id", "sensed_at", "href")
 
 
+def cover_places_with_scenes(spark: SparkSession, data_dir: str, wanted: SceneFilter = DEFAULT_SEARCH) -> DataFrame:
+    """For every gazetteer entry, the few wanted scenes that together cover its box, and the share that stays uncovered."""
+    items = with_footprints(parse_scene_items(read_dataset(spark, data_dir, "scene_items")))
+    return cover_with_scenes(_places(spark, data_dir), wanted.apply(current_scenes(items, "footprint")))
+
+
 def scene_coverage_by_month(spark: SparkSession, data_dir: str, wanted: SceneFilter = SceneFilter()) -> DataFrame:
     """Per place and month, how many scenes there are, how many have little cloud, and which has least."""
     age = "timestampdiff(MICROSECOND, sensed_at, TIMESTAMP_NTZ '1970-01-01')"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from landlattice.execution import derive, derive_once
-from landlattice.functions.geometry import BOX
+from landlattice.functions.geometry import BOX, polygons_from_parts, rectangle, vertex
 from landlattice.functions.json import from_json_object
+from landlattice.functions.projection import LON_LAT
 from landlattice.functions.sql import is_finite
 from landlattice.operators.features import first_per_group
 
@@ -49,9 +50,25 @@ def parse_scene_items(harvests: DataFrame, column: str = "item_json") -> DataFra
     return derive(typed, assets=f"transform_values(_json.value.assets, {asset})", problem=problem).drop("_json")
 
 
-def current_scenes(items: DataFrame) -> DataFrame:
-    """Of the usable parsed items with one id, the one harvested last."""
-    return first_per_group(items.where("problem IS NULL").select(*SCENE_COLUMNS), ["scene_id"], "harvest_id DESC")
+def with_footprints(items: DataFrame, column: str = "item_json") -> DataFrame:
+    """Add each parsed item's lon/lat ``footprint``: its geometry, or its box if that is no GeoJSON (multi)polygon.
+
+    A polygon needs at least one ring, and a ring four or more positions of finite numbers, the last like the first.
+    """
+    kind, listed = (f"get_json_object({column}, '$.geometry.{member}')" for member in ("type", "coordinates"))
+    polygons = f"CASE {kind} WHEN 'Polygon' THEN concat('[', {listed}, ']') WHEN 'MultiPolygon' THEN {listed} END"
+    is_position = f"array_size(_at) >= 2 AND forall(_at, _number -> {is_finite('_number')})"
+    is_ring = f"array_size(_ring) >= 4 AND get(_ring, 0) = try_element_at(_ring, -1) AND forall(_ring, _at -> {is_position})"
+    is_valid = f"size(footprint) > 0 AND forall(footprint, _part -> array_size(_part) > 0 AND forall(_part, _ring -> {is_ring}))"
+    parts = f"transform(footprint, _part -> transform(_part, _ring -> transform(_ring, _at -> {vertex('_at[0]', '_at[1]')})))"
+    nested = derive_once(items, footprint=f"from_json({polygons}, 'array<array<array<array<double>>>>')")
+    return derive_once(nested, footprint=f"IF({is_valid}, {polygons_from_parts(parts, LON_LAT)}, {rectangle(*BOX, LON_LAT)})")
+
+
+def current_scenes(items: DataFrame, *columns: str) -> DataFrame:
+    """Of the usable parsed items with one id, the one harvested last, with any further columns."""
+    usable = items.where("problem IS NULL").select(*SCENE_COLUMNS, *columns)
+    return first_per_group(usable, ["scene_id"], "harvest_id DESC")
 
 
 def rejected_items(items: DataFrame) -> DataFrame:
