@@ -32,6 +32,7 @@ from landlattice.operators.places import located_places
 from landlattice.operators.tessellation import tessellate_lines
 from landlattice.operators.vector_tiles import cut_into_tiles
 from landlattice.plans.grids import footprints_of
+from landlattice.plans.indexing import polar_rejects, reject_table
 from landlattice.plans.inputs import (
     DEFAULT_LOCALITY_PATTERN,
     DEFAULT_ROAD_NAME,
@@ -45,6 +46,7 @@ from landlattice.plans.inputs import (
     with_shape,
 )
 from landlattice.sources.datasets import DATASETS, read_dataset
+from landlattice.sources.folders import Folder
 from landlattice.sources.geojson import write_layers, write_tiles
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace, register_view
 
@@ -121,13 +123,18 @@ def flood_map(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def named_road_map(
     spark: SparkSession, data_dir: str, road_name: str = DEFAULT_ROAD_NAME, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the segments of a named road and the infrastructure that shares a hexagonal cell with them."""
+    """Save the segments of a named road and the infrastructure that shares a hexagonal cell with them.
+
+    Segments too close to a pole to have cells are listed in the Parquet folder ``named_road_map_rejects`` beside it.
+    """
     roads = filter_equals(usable_shapes(spark, data_dir, "roads"), "ezi_rdname", road_name)
     roads = roads.selectExpr("ufi AS source_id", "left_loc AS tooltip", "geom")
     chips = tessellate_lines(roads.drop("tooltip"), FINE_RESOLUTION).select("source_id", "cellid")
     pairs = materialize(join_points_along_lines(index_points(infra_points(spark, data_dir), FINE_RESOLUTION), chips))
     drawn = roads.join(pairs.select("source_id").distinct().hint("merge"), "source_id", "left_semi")
     layers = {"lines": geojson_features(drawn, LINE_STYLE), "points": _point_layer(pairs, "ftype_code")}
+    with Folder(spark, _map_folder(spark, reject_table("named_road_map"), output_dir)).replacement() as folder:
+        polar_rejects(roads, FINE_RESOLUTION).write.parquet(folder, "append")
     return _save_map(layers, "named_road_map", output_dir)
 
 

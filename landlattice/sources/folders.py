@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import atexit
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,29 @@ class Folder:
             _made_here.discard(self.path)
             self._system.delete(self._hadoop_path, True)
 
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """Give a new, empty folder that takes this one's place once the block has succeeded.
+
+        Until then the old content stays readable. It is then removed if this process wrote it, and otherwise kept
+        beside the folder under a hidden name.
+        """
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        draft, aside = (Folder(self.spark, f"{parent or '.'}/.{name}-{kind}-{uuid.uuid4().hex[:8]}") for kind in ("new", "old"))
+        try:
+            yield draft.make().path
+            self.remove_if_own()
+            if self._system.exists(self._hadoop_path):
+                self._move_to(aside)
+            draft._move_to(self)
+            _made_here.add(self.path)
+        finally:
+            draft.remove_if_own()
+
+    def _move_to(self, target: Folder) -> None:
+        if not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def write_note(self, name: str, text: str) -> None:
         """Write a small file that appears whole or not at all."""
         draft = self._hadoop_path.suffix(f"/.{uuid.uuid4().hex}")

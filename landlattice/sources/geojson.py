@@ -18,11 +18,13 @@ _BLOCK = ("zoom", "block_x", "block_y")
 def write_layers(features: DataFrame, folder: str) -> DataFrame:
     """Replace a folder with one subfolder of features per layer, and return the rows as read back.
 
-    ``source_id`` becomes the feature's id. It is written as text, because browsers round 64-bit numbers.
+    ``source_id`` becomes the feature's id. It is written as text, because browsers round 64-bit numbers. A failed
+    save leaves the earlier map as it was.
     """
     members = f"to_json(struct(string(source_id) AS id, layer, draw_order, array({', '.join(BOX)}) AS bbox))"
     line = f"concat(left(feature, length(feature) - 1), ',', substring({members}, 2)) AS feature"
-    features.selectExpr("layer", line).write.mode("overwrite").partitionBy("layer").text(folder)
+    with Folder(features.sparkSession, folder).replacement() as draft:
+        features.selectExpr("layer", line).write.mode("append").partitionBy("layer").text(draft)
     stored = features.sparkSession.read.text(folder, recursiveFileLookup=True).toDF("feature")
     return derive_once(stored, parsed=f"from_json(feature, '{_FEATURE_SCHEMA}')").selectExpr(
         "parsed.layer",
@@ -38,7 +40,8 @@ def write_tiles(features: DataFrame, folder: str) -> DataFrame:
     """Replace a Parquet folder with features by ``zoom``, ``tile_x`` and ``tile_y``, and return them as read back."""
     blocks = derive(features, **{f"block_{axis}": f"int(tile_{axis} div {_TILES_PER_BLOCK})" for axis in "xy"})
     ordered = blocks.hint("rebalance", *_BLOCK).sortWithinPartitions(*_BLOCK, "tile_x", "tile_y")
-    ordered.write.parquet(folder, "overwrite", list(_BLOCK))
+    with Folder(features.sparkSession, folder).replacement() as draft:
+        ordered.write.parquet(draft, "append", list(_BLOCK))
     return features.sparkSession.read.schema(blocks.schema).parquet(folder).select(*features.columns)
 
 

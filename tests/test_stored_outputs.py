@@ -3,9 +3,13 @@
 import pytest
 
 from landlattice.functions.geometry import vertex_count
+from landlattice.operators.geometry import points_from_lonlat
+from landlattice.operators.layers import geojson_features, overlay_layers
 from landlattice.plans import floods, imagery, maps, quality, roads, scenes
+from landlattice.sources.geojson import write_layers
 from tests import brute
 from tests.compare import assert_same_rows, rows_of
+from tests.samples import line_text, write_datasets, write_files
 
 
 def assert_inside_their_polygons(rows):
@@ -71,3 +75,27 @@ def test_trimmed_layers_keep_their_rows_and_other_columns(spark, data_dir, table
 def test_reprojection_refuses_unknown_systems(spark, data_dir):
     with pytest.raises(ValueError, match="EPSG:1234"):
         roads.reproject_road_vertices(spark, data_dir, source_srid=1234)
+
+
+def test_a_failed_save_leaves_the_earlier_map(spark, tmp_path):
+    def save(points: int, check: str = "true"):
+        rows = spark.range(points).where(f"assert_true({check}, 'made-up failure') IS NULL")
+        located = points_from_lonlat(rows.selectExpr("id AS source_id", "'x' AS tooltip"), "source_id", "0")
+        return write_layers(overlay_layers({"points": geojson_features(located, maps.POINT_STYLE)}), f"{tmp_path}/map")
+
+    write_files(tmp_path, {"map/notes.txt": b"left by someone else"})
+    save(3)
+    with pytest.raises(Exception, match="made-up failure"):
+        save(9, "id < 7")
+    assert spark.read.text(f"{tmp_path}/map").count() == 3 and save(5).count() == 5
+    (kept,) = (path for path in tmp_path.iterdir() if path.name != "map")
+    assert [path.name for path in kept.iterdir()] == ["notes.txt"]
+
+
+def test_polar_roads_are_listed_by_the_sql_job_and_the_map(spark, tables, tmp_path):
+    lines = [line_text([(2_500_000, north), (2_500_100, north)]) for north in (2_500_000, -5_960_000)]
+    folder = write_datasets(tmp_path, roads=[{"ufi": at, "ezi_rdname": "A", "geometry": text} for at, text in enumerate(lines)])
+    assert not roads.road_density_in_sql(spark.newSession(), folder, tables.name).isEmpty()
+    maps.named_road_map(spark, folder, "A", f"{folder}/maps")
+    for rejects in (tables.scan_table("road_chips_rejects"), spark.read.parquet(f"{folder}/maps/named_road_map_rejects")):
+        assert [(row[0], row.problem) for row in rejects.collect()] == [(1, "too close to a pole")]
