@@ -10,7 +10,7 @@ from landlattice.operators.grid import GridIndex
 from landlattice.operators.joins import join_points_in_polygons
 from landlattice.plans.inputs import flood_index, with_position
 from landlattice.sources.datasets import read_dataset
-from landlattice.sources.keyed_table import KeyedTable
+from landlattice.sources.partitioned import PartitionedTable
 from landlattice.sources.tables import Namespace
 
 _LATEST_EDIT_FIRST = "edited_at DESC NULLS LAST, edit_id DESC"
@@ -20,6 +20,7 @@ _ADDRESS_SCHEMA = (
     "lon double, lat double, edited_at timestamp_ntz, is_deleted boolean"
 )
 _VERSION = ["pfi", "edited_at", "edit_id"]
+_EXPOSURE_AT_START = "flood_exposure_at_start"
 _EXPOSURE_SCHEMA = "pfi bigint, edited_at timestamp_ntz, edit_id bigint, floods array<bigint>"
 
 
@@ -40,12 +41,12 @@ class AddressRegister:
     """The stored table ``current_address``. A deleted address leaves a marker, so that no older edit revives it."""
 
     def __init__(self, tables: Namespace):
-        self.table = KeyedTable(tables, "current_address", ["pfi"], _ADDRESS_SCHEMA, precedence=[_LATEST_EDIT_FIRST])
+        self.table = PartitionedTable(tables, "current_address", ["pfi"], _ADDRESS_SCHEMA, [_LATEST_EDIT_FIRST])
 
     def start_from(self, addresses: DataFrame) -> None:
-        """Store one raw address row per ``pfi``, unless the register has been started before."""
+        """Store one raw address row per ``pfi``. It undoes no edit that has been merged before."""
         unedited = with_position(_as_unedited(addresses))
-        self.table.upsert(unedited.selectExpr(*_ADDRESS, "edited_at", "false AS is_deleted"), version=0)
+        self.table.upsert(unedited.selectExpr(*_ADDRESS, "edited_at", "false AS is_deleted"))
 
     def merge(self, edits: DataFrame) -> None:
         """Store a batch of edits. The latest edit always decides, so any batches in any order give the same table."""
@@ -82,12 +83,15 @@ class FloodExposure:
     """The stored table ``flood_exposure``: for each address that is or was flooded, the floods that hold it."""
 
     def __init__(self, tables: Namespace, floods: GridIndex):
-        self.table = KeyedTable(tables, "flood_exposure", ["pfi"], _EXPOSURE_SCHEMA, precedence=[_LATEST_EDIT_FIRST])
-        self._floods = floods
+        self.table = PartitionedTable(tables, "flood_exposure", ["pfi"], _EXPOSURE_SCHEMA, [_LATEST_EDIT_FIRST])
+        self._tables, self._floods = tables, floods
 
     def start_from(self, addresses: DataFrame) -> None:
-        """Test one raw address row per ``pfi``, unless the table has been started before."""
-        self._store(self._tested(_as_unedited(addresses)), version=0)
+        """Test one raw address row per ``pfi`` and keep the pairs in ``flood_exposure_at_start``, unless that exists."""
+        if not self._tables.has_table(_EXPOSURE_AT_START):
+            pairs = materialize(self._tested(_as_unedited(addresses)))
+            self._store(pairs)
+            self._tables.create_table(_EXPOSURE_AT_START, pairs.select("pfi", "feature_id"))
 
     def apply(self, edits: DataFrame) -> None:
         """Test the edited addresses again, and only those. An edit older than one applied before changes nothing."""
@@ -98,14 +102,14 @@ class FloodExposure:
     def _tested(self, addresses: DataFrame) -> DataFrame:
         return join_points_in_polygons(with_position(addresses), self._floods).select(*_VERSION, "feature_id")
 
-    def _store(self, pairs: DataFrame, version: int | None = None) -> None:
-        self.table.upsert(summarise(pairs, _VERSION, floods="collect_list(feature_id)"), version)
+    def _store(self, pairs: DataFrame) -> None:
+        self.table.upsert(summarise(pairs, _VERSION, floods="collect_list(feature_id)"))
 
     def pairs(self) -> DataFrame:
         return self.table.read().selectExpr("pfi", "explode(floods) AS feature_id")
 
     def pairs_before_edits(self) -> DataFrame:
-        return self.table.read(before=1).selectExpr("pfi", "explode(floods) AS feature_id")
+        return self._tables.scan_table(_EXPOSURE_AT_START)
 
 
 def refresh_flood_exposure(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:

@@ -49,23 +49,26 @@ class Folder:
 
     @contextmanager
     def replacement(self) -> Iterator[str]:
-        """Give a new, empty folder that takes this one's place once the block has succeeded.
-
-        Until then the old content stays readable. It is then removed if this process wrote it, and otherwise kept
-        beside the folder under a hidden name.
-        """
-        parent, _, name = self.path.rstrip("/").rpartition("/")
-        draft, aside = (Folder(self.spark, f"{parent or '.'}/.{name}-{kind}-{uuid.uuid4().hex[:8]}") for kind in ("new", "old"))
+        """Give a new, empty folder that takes this one's place only once the block has succeeded."""
+        draft = self._hidden_sibling("new").make()
         try:
-            yield draft.make().path
-            self.remove_if_own()
-            if self._system.exists(self._hadoop_path):
-                self._move_to(aside)
-            draft._move_to(self)
+            yield draft.path
+            self.replace_with(draft)
             _made_here.add(self.path)
         finally:
             draft.remove_if_own()
 
+    def replace_with(self, other: Folder) -> None:
+        """Move another folder here. The old one is removed if this process made it, and else kept under a hidden name."""
+        self.remove_if_own()
+        if self._system.exists(self._hadoop_path):
+            self._move_to(self._hidden_sibling("old"))
+        other._move_to(self)
+
+    def _hidden_sibling(self, kind: str) -> Folder:
+        name = f".{kind}-{uuid.uuid4().hex[:8]}-{self._hadoop_path.getName()}"
+        return Folder(self.spark, f"{self._system.makeQualified(self._hadoop_path).getParent().toString()}/{name}")
+
     def _move_to(self, target: Folder) -> None:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")

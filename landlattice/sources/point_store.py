@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame
 
 from landlattice.execution import derive
+from landlattice.functions.geometry import BOX
+from landlattice.functions.planar import grid_range
 from landlattice.functions.sql import double
 from landlattice.sources.tables import Namespace
 
@@ -34,3 +36,16 @@ def read_window(store: DataFrame, west: float, south: float, east: float, north:
         store = store.where(f"{axis}_degree BETWEEN {math.floor(low)} AND {math.floor(high)}")
         store = store.where(f"{axis} BETWEEN {double(low)} AND {double(high)}")
     return store.drop(*_FOLDERS, "strip")
+
+
+def read_near(store: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The stored points in the degrees and strips that some boxes touch. Those are few enough to list, worldwide."""
+    west, south, east, north = (
+        f"least(greatest({edge}, -{limit}), {limit})" for edge, limit in zip(BOX, (180, 90, 180, 90))
+    )
+    strips = derive(boxes, strip=f"explode({grid_range(south, north, double(1 / _STRIPS_PER_DEGREE))})")
+    touched = derive(strips, lat_degree=f"floor(strip / {_STRIPS_PER_DEGREE})", lon_degree=f"explode({grid_range(west, east, '1')})")
+    keys = ("1000 * lat_degree + least(greatest(lon_degree, -180), 180)", "strip")
+    for key, values in zip(keys, touched.selectExpr(*(f"collect_set({key})" for key in keys)).first()):
+        store = store.where(f"{key} IN ({', '.join(map(str, values))})" if values else "false")
+    return store.drop(*_FOLDERS, "strip")

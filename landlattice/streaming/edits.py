@@ -8,14 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from landlattice.execution import derive, summarise
 from landlattice.operators.hexgrid import index_points
 from landlattice.plans.inputs import COARSE_RESOLUTION, with_position
-from landlattice.sources.keyed_table import KeyedTable
+from landlattice.sources.partitioned import PartitionedTable
 from landlattice.sources.tables import Namespace
 from landlattice.streaming.feeds import checkpointed, replay, run_until_drained
 
 
-def daily_edit_counts(tables: Namespace) -> KeyedTable:
+def daily_edit_counts(tables: Namespace) -> PartitionedTable:
+    """The counts, in a partition per month, so that a batch rewrites only the recent ones."""
     schema = "edit_day date, cellid bigint, edits bigint, inserts bigint, late_edits bigint"
-    return KeyedTable(tables, "daily_edit_counts", ["edit_day", "cellid"], schema)
+    month = "100 * year(edit_day) + month(edit_day)"
+    return PartitionedTable(tables, "daily_edit_counts", ["edit_day", "cellid"], schema, bucket=month)
 
 
 def daily_count_writer(edits: DataFrame, tables: Namespace) -> DataStreamWriter:
@@ -28,9 +30,8 @@ def daily_count_writer(edits: DataFrame, tables: Namespace) -> DataStreamWriter:
         inserts="count_if(edit_kind = 'insert')",
         late_edits="count_if(received_at > edited_at + INTERVAL 24 HOURS)",
     )
-    return checkpointed(counts, tables, "daily_edit_counts").outputMode("update").foreachBatch(
-        daily_edit_counts(tables).absorb
-    )
+    table, writer = daily_edit_counts(tables), checkpointed(counts, tables, "daily_edit_counts")
+    return writer.outputMode("update").foreachBatch(lambda totals, _: table.upsert(totals))
 
 
 def stream_daily_edits_by_cell(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:

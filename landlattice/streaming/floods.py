@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from landlattice.execution import concurrently, derive, lookup_side, measure, summarise
+from landlattice.execution import concurrently, derive, materialize, measure, summarise
 from landlattice.functions.geometry import POLYGONS, bounds
 from landlattice.functions.projection import LON_LAT, STATE_GRID
 from landlattice.functions.sql import strict_date
@@ -13,8 +13,8 @@ from landlattice.operators.geometry import assign_srid, reproject, validate_wkt
 from landlattice.operators.grid import GridIndex
 from landlattice.operators.joins import join_points_in_polygons
 from landlattice.plans.inputs import flood_index, index_of, usable_points, with_position
-from landlattice.sources.keyed_table import KeyedTable
-from landlattice.sources.point_store import read_window, write_point_store
+from landlattice.sources.partitioned import PartitionedTable
+from landlattice.sources.point_store import read_near, write_point_store
 from landlattice.sources.tables import Namespace
 from landlattice.streaming.feeds import (
     append_to_table,
@@ -49,36 +49,42 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str, namespace: str | Non
     return read_appended(tables, "flood_alerts")
 
 
-def flooded_addresses(tables: Namespace) -> KeyedTable:
-    return KeyedTable(tables, "flooded_addresses", ["ufi"], "ufi bigint, floods bigint, first_day date, last_day date")
+def flooded_addresses(tables: Namespace) -> PartitionedTable:
+    """The counts, each with the last ``batch`` that it includes, in a partition per quarter of a degree each way."""
+    schema = "ufi bigint, floods bigint, first_day date, last_day date, lon double, lat double, batch bigint"
+    return PartitionedTable(tables, "flooded_addresses", ["ufi"], schema, bucket="10000 * floor(4 * lat) + floor(4 * lon)")
 
 
 def observation_writer(outlines: DataFrame, addresses: DataFrame, tables: Namespace) -> DataStreamWriter:
     """Keep ``flooded_addresses`` current for a point store of distinct addresses while flood outlines arrive.
 
-    A batch reads only the part of the store within its bounds, and rewrites only the addresses that
-    it floods. Unusable outlines go to ``rejected_outlines``.
+    A batch reads only the parts of the store around each of its outlines, and rewrites only the partitions in which it
+    floods an address. Unusable outlines go to ``rejected_outlines``.
     """
-    table = flooded_addresses(tables)
-    extremes = ("min", "min", "max", "max")
-    overall_bounds = {edge: f"{extreme}({sql})" for (edge, sql), extreme in zip(bounds("geom").items(), extremes)}
+    table, address = flooded_addresses(tables), ["ufi", "lon", "lat"]
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         labelled = assign_srid(validate_wkt(batch, "geometry", POLYGONS), STATE_GRID)
-        checked = measure(reproject(labelled, LON_LAT, from_srid=STATE_GRID), **overall_bounds)
-        floods = derive(checked.df.where("status = 'ok'"), day=strict_date("flood_obs_"))
-        index, _ = concurrently(
+        checked = materialize(reproject(labelled, LON_LAT, from_srid=STATE_GRID))
+        floods = derive(checked.where("status = 'ok'"), day=strict_date("flood_obs_"), **bounds("geom"))
+        index, near, _ = concurrently(
             batch.sparkSession,
             lambda: index_of(floods.select("feature_id", "day", "geom")),
-            lambda: store_batch(checked.df.where("status != 'ok'").drop("geom"), tables, "rejected_outlines", batch_id),
+            lambda: read_near(addresses, floods),
+            lambda: store_batch(checked.where("status != 'ok'").drop("geom"), tables, "rejected_outlines", batch_id),
         )
-        if checked.figures["west"] is None:
-            return
-        pairs = join_points_in_polygons(read_window(addresses, **checked.figures), index)
-        added = lookup_side(summarise(pairs, ["ufi"], floods="count(1)", first_day="min(day)", last_day="max(day)"))
-        both = added.unionByName(table.read(before=batch_id, matching=added))
-        totals = summarise(both, ["ufi"], floods="sum(floods)", first_day="min(first_day)", last_day="max(last_day)")
-        table.upsert(totals, batch_id)
+        counts = summarise(join_points_in_polygons(near, index), address, floods="count(1)", first_day="min(day)", last_day="max(day)")
+        added = measure(counts, buckets=f"collect_set({table.bucket})")
+        stored = table.read(added.figures["buckets"]).join(added.for_join(), "ufi", "left_semi")
+        totals = summarise(
+            stored.unionByName(added.df, allowMissingColumns=True),
+            address,
+            floods="sum(floods)",
+            first_day="min(first_day)",
+            last_day="max(last_day)",
+            batch="coalesce(max(batch), -1)",
+        )
+        table.upsert(derive(totals.where(f"batch < {batch_id}"), batch=f"{batch_id}L"))
 
     return checkpointed(outlines.dropDuplicates(["feature_id"]), tables, "flooded_addresses").foreachBatch(absorb)
 
@@ -93,4 +99,4 @@ def stream_flood_observations(spark: SparkSession, data_dir: str, namespace: str
         lambda: write_point_store(tables, "address_store", addresses),
     )
     run_until_drained(spark, observation_writer(outlines, store, tables))
-    return flooded_addresses(tables).read()
+    return flooded_addresses(tables).read().drop("lon", "lat", "batch")

@@ -14,10 +14,11 @@ from landlattice.operators.raster import BAND_CODES, TILE_FRAME, TILE_POSITION,
 from landlattice.operators.scenes import SceneFilter, newest_with_counts
 from landlattice.plans.scenes import LOW_CLOUD_PERCENT
 from landlattice.sources.datasets import read_dataset
-from landlattice.sources.keyed_table import KeyedTable
+from landlattice.sources.folders import Folder
+from landlattice.sources.partitioned import PartitionedTable, hash_bucket, overwrite_partitions, read_partitions
 from landlattice.sources.stac import parse_scene_items, rejected_items
 from landlattice.sources.tables import Namespace
-from landlattice.streaming.feeds import batch_folder, checkpointed, read_batches, replay, run_until_drained, store_batch
+from landlattice.streaming.feeds import checkpointed, read_batches, replay, run_until_drained, store_batch
 
 _SCENE_SCHEMA = (
     "scene_id string, sensed_at timestamp_ntz, cloud_cover double, west double, south double, east double, north double"
@@ -28,8 +29,7 @@ _NDVI_SCHEMA = (
 )
 
 # Items are stored by a hash of their id, and wanted ones also by the cell of their south-west corner. Those larger
-# than a cell share one number. Both kinds of number are few enough for a batch to list the ones that it needs.
-_ID_BUCKETS = 1024
+# than a cell share one number.
 _CELL_DEGREES = 4
 _LARGE_SCENES = -1
 
@@ -38,30 +38,22 @@ def _cell_index(degrees: str) -> str:
     return f"int((least(greatest({degrees}, -180), 180) + 180) / {_CELL_DEGREES})"
 
 
-def _is_among(column: str, numbers: list[int]) -> str:
-    return f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false"
-
-
 class SceneCatalog:
     """The current version of every item, laid out so that a batch reads only the part that it touches."""
 
     def __init__(self, tables: Namespace):
-        item_schema = f"bucket int, harvest_id bigint, collection string, {_SCENE_SCHEMA}"
-        self.items = KeyedTable(tables, "current_items", ["bucket", "scene_id"], item_schema)
+        item_schema = f"harvest_id bigint, collection string, {_SCENE_SCHEMA}"
+        self.items = PartitionedTable(tables, "current_items", ["scene_id"], item_schema, ["harvest_id DESC"])
         wanted_schema = f"cell int, is_current boolean, {_SCENE_SCHEMA}"
-        self.wanted = KeyedTable(tables, "wanted_items", ["cell", "scene_id"], wanted_schema)
+        self.wanted = PartitionedTable(tables, "wanted_items", ["cell", "scene_id"], wanted_schema, bucket="cell")
 
-    def update(self, versions: DataFrame, wanted: SceneFilter, batch_id: int) -> None:
-        """Store the latest of some items' versions, and withdraw the others from their cells."""
+    def place(self, versions: DataFrame, wanted: SceneFilter) -> None:
+        """Put the latest of some items' versions into its cell, and withdraw the others from theirs."""
         ranked = derive(versions, is_current="harvest_id = max(harvest_id) OVER (PARTITION BY scene_id)")
         is_large = f"greatest(east - west, north - south) >= {_CELL_DEGREES}"
         cell = f"IF({is_large}, {_LARGE_SCENES}, {_cell_index('south')} * 1000 + {_cell_index('west')})"
         by_cell = first_per_group(derive(wanted.apply(ranked), cell=cell), ["scene_id", "cell"], "harvest_id DESC")
-        concurrently(
-            versions.sparkSession,
-            lambda: self.items.upsert(first_per_group(versions, ["scene_id"], "harvest_id DESC"), batch_id),
-            lambda: self.wanted.upsert(by_cell.drop("bucket", "harvest_id", "collection"), batch_id),
-        )
+        self.wanted.upsert(by_cell)
 
     def wanted_near(self, places: DataFrame) -> DataFrame:
         """The wanted items of the cells from which a scene could reach one of the places."""
@@ -71,12 +63,12 @@ class SceneCatalog:
         )
         reached = derive(derive(places, row=rows), column=columns)
         cells = reached.selectExpr("collect_set(row * 1000 + column)").first()[0]
-        return self.wanted.read(where=_is_among("cell", [_LARGE_SCENES, *cells])).where("is_current")
+        return self.wanted.read([_LARGE_SCENES, *cells]).where("is_current")
 
 
-def latest_scenes(tables: Namespace) -> KeyedTable:
+def latest_scenes(tables: Namespace) -> PartitionedTable:
     """The pick of each place. A place that has lost all its candidates stays, with a count of 0."""
-    return KeyedTable(tables, "latest_scenes", ["place_id"], _PICK_SCHEMA)
+    return PartitionedTable(tables, "latest_scenes", ["place_id"], _PICK_SCHEMA)
 
 
 def latest_scene_writer(
@@ -94,11 +86,11 @@ def latest_scene_writer(
         parsed = derive(
             parse_scene_items(batch).drop("assets"),
             item_json="IF(problem IS NULL, NULL, item_json)",
-            bucket=f"IF(problem IS NULL, pmod(hash(scene_id), {_ID_BUCKETS}), NULL)",
+            bucket=f"IF(problem IS NULL, {catalog.items.bucket}, NULL)",
         )
         items = measure(parsed, buckets="collect_set(bucket)")
         usable = items.for_join().where("problem IS NULL")
-        earlier = catalog.items.read(batch_id, usable, _is_among("bucket", items.figures["buckets"]))
+        earlier = catalog.items.read(items.figures["buckets"]).join(usable, "scene_id", "left_semi")
         latest = first_per_group(items.df.where("problem IS NULL"), ["scene_id"], "harvest_id DESC")
         versions = materialize(stack([earlier, latest.select(*earlier.columns)]))
 
@@ -109,13 +101,15 @@ def latest_scene_writer(
         affected, *_ = concurrently(
             batch.sparkSession,
             affected_places,
-            lambda: catalog.update(versions, wanted, batch_id),
+            lambda: catalog.place(versions, wanted),
             lambda: store_batch(rejected_items(items.df), tables, "rejected_items", batch_id),
         )
         if affected.rows:
             found = newest_with_counts(affected, catalog.wanted_near(affected.df))
             renewed = affected.df.select("place_id").join(found.hint("merge"), "place_id", "left")
-            picks.upsert(renewed.fillna(0, ["candidates"]), batch_id)
+            picks.upsert(renewed.fillna(0, ["candidates"]))
+        # This comes last, so that a batch that is run again still finds the versions that it has to withdraw.
+        catalog.items.upsert(latest)
 
     return checkpointed(harvests, tables, "latest_scenes").foreachBatch(absorb)
 
@@ -148,23 +142,27 @@ def pair_bands(tiles: DataFrame) -> DataFrame:
 def ndvi_tile_writer(tiles: DataFrame, tables: Namespace) -> DataStreamWriter:
     """Append each tile's ``ndvi`` array to ``ndvi_tiles`` as soon as its red and near-infrared bands are both there.
 
-    The stream's state holds only the keys of the tiles seen, to drop repeats. A tile without its partner waits in
-    ``waiting_tiles`` for as long as it takes, and leaves it when paired. All of it stays in the JVM.
+    The stream's state holds only the keys of the tiles seen, to drop repeats. A tile without its partner is written
+    once, to ``waiting_tiles``, in a partition by its band and scene. A batch reads only the partitions in which partners
+    of its own tiles could wait, so a band that is far ahead costs nothing. All of it stays in the JVM.
     """
     wanted = whole_tiles(select_bands(tiles, ["red", "nir"])).drop("href")
+    store = Folder(tables.spark, tables.folder("waiting_tiles"))
+    own, partners = (f"2 * {hash_bucket(store, 'scene_id')} + int(band {test} '{BAND_CODES['red']}')" for test in ("=", "!="))
 
-    def absorb(arrivals: DataFrame, batch_id: int) -> None:
-        before = [batch_folder(tables, "waiting_tiles", batch_id - 1).path] if batch_id else []
-        waiting = arrivals.sparkSession.read.schema(arrivals.schema).parquet(*before)
-        paired = materialize(pair_bands(stack([arrivals, waiting])))
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        arrivals = measure(batch, buckets=f"collect_set({partners})", scenes="array(min(scene_id), max(scene_id))")
+        earlier = read_partitions(store, f"{batch.schema.toDDL()}, batch bigint", arrivals.figures["buckets"])
+        earlier = earlier.where(f"batch < {batch_id}").where(earlier.scene_id.between(*arrivals.figures["scenes"]))
+        waiting = earlier.join(arrivals.for_join(), [*TILE_POSITION, *TILE_FRAME, "dx", "dy"], "left_semi")
+        paired = materialize(pair_bands(stack([waiting.select(*batch.columns), arrivals.df])))
         finished = paired.where("ndvi IS NOT NULL").select(*TILE_POSITION, *TILE_FRAME, "ndvi")
-        unpaired = paired.where("ndvi IS NULL").select(*arrivals.columns)
+        unpaired = derive(paired.where("ndvi IS NULL").select(*batch.columns), bucket=own, batch=str(batch_id))
         concurrently(
-            arrivals.sparkSession,
+            batch.sparkSession,
             lambda: store_batch(finished, tables, "ndvi_tiles", batch_id),
-            lambda: store_batch(unpaired, tables, "waiting_tiles", batch_id),
+            lambda: overwrite_partitions(unpaired, store, ["bucket", "batch"], TILE_POSITION),
         )
-        batch_folder(tables, "waiting_tiles", batch_id - 2).remove_if_own()
 
     fresh = wanted.dropDuplicates([*TILE_POSITION, *TILE_FRAME, "band"])
     return checkpointed(fresh, tables, "ndvi_tiles").foreachBatch(absorb)

@@ -1,10 +1,12 @@
 """File readers and table writers on small, odd inputs. All files, including the damaged ones, are made up."""
 
 import json
+import re
 import struct
 import zipfile
 from datetime import date, datetime
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,13 +20,13 @@ from landlattice.sources.datasets import DATASETS
 from landlattice.sources.files import list_files, locate, save_as_files
 from landlattice.sources.geodatabase import read_feature_classes
 from landlattice.sources.geotiff import ingest_bands, ingest_rasters, read_headers
-from landlattice.sources.keyed_table import KeyedTable
 from landlattice.sources.layers import BadRecord, ingest_geojson_points, ingest_layers, read_geojson_points
-from landlattice.sources.point_store import read_window, write_point_store
+from landlattice.sources.partitioned import PartitionedTable
+from landlattice.sources.point_store import read_near, read_window, write_point_store
 from landlattice.sources.shapefile import Shapefiles
 from landlattice.sources.stac import current_scenes, parse_scene_items
 from tests import brute, geodatabase_sample, samples
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.samples import frame, square
 
 
@@ -297,19 +299,41 @@ def test_only_columns_without_any_value_are_dropped(spark):
     assert without_empty_columns(rows).columns == ["blank", "a.b"]
 
 
-def test_keyed_table(spark, tables):
-    table, expected = KeyedTable(tables, "pairs", ["id"], "id bigint, value int", changes_per_snapshot=2), {}
+def pair_table(tables):
+    return PartitionedTable(tables, "pairs", ["id"], "id bigint, value int", ["value DESC"], bucket="id div 2")
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tables):
+    table, expected = pair_table(tables), {}
     assert table.read().isEmpty()
-    for version in range(6):
-        rows = spark.range(version, version + 3).selectExpr("id", f"{version} AS value")
+    for version in range(4):
+        rows, untouched = spark.range(version, version + 3).selectExpr("id", f"{version} AS value"), range(version // 2)
+        files = sorted(table.read(untouched).inputFiles())
         with pytest.raises(Exception, match="made-up failure"):
-            table.upsert(rows.selectExpr("id", "IF(id % 3 = 0, raise_error('made-up failure'), -1) AS value"), version)
+            table.upsert(rows.selectExpr("id", "IF(id % 3 = 0, raise_error('made-up failure'), 9) AS value"))
         assert_same_rows(table.read(), expected.items())
-        table.upsert(rows, version)
-        table.upsert(rows.selectExpr("id", "-1 AS value"), version)
-        assert_same_rows(table.read(before=version), expected.items())
+        table.upsert(rows)
+        table.upsert(rows.selectExpr("id", "-1 AS value"))
         expected |= dict.fromkeys(range(version, version + 3), version)
-    assert_same_rows(table.read(matching=spark.range(4, 7)), [(4, 4), (5, 5), (6, 5)])
+        assert sorted(table.read(untouched).inputFiles()) == files and len(files) == len(untouched)
+    assert_same_rows(spark.read.parquet(tables.folder("pairs")).drop("bucket"), expected.items())
+
+
+def test_a_stop_between_two_partitions_loses_no_rows(spark, tables):
+    pair_table(tables).upsert(rows := spark.range(6).selectExpr("id", "1 AS value"))
+    # Made up for the test: the state in which an old partition is gone and the new one is still staged.
+    folder = Path(locate(tables.folder("pairs"))[1])
+    samples.write_files(folder, {".spark-staging-0/_SUCCESS": b""})
+    (folder / "bucket=1").rename(folder / ".spark-staging-0/bucket=1")
+    assert_same_rows(pair_table(tables).read(), rows)
+
+
+def test_distant_boxes_do_not_read_the_land_between_them(spark, tables):
+    points = spark.range(4000).selectExpr("id", "141 + id / 500 AS lon", "-38 + id / 1000 AS lat")
+    boxes = [(141.1, -38, 141.2, -37.8), (148.5, -34.3, 148.6, -34.1)]
+    near = read_near(write_point_store(tables, "store", points), frame(spark, boxes, "west double, south double, east double, north double"))
+    assert {*range(50, 101), *range(3750, 3801)} <= {row.id for row in near.collect()} and near.count() < 500
+    assert re.search(r"PartitionFilters: \[[^]]*lat_degree.*PushedFilters: \[In\(strip", plan_of(near))
 
 
 def test_a_window_prunes_the_point_store(spark, tables, capsys):

@@ -14,7 +14,6 @@ from landlattice.plans import edits
 from landlattice.plans.inputs import flood_index
 from landlattice.sources.datasets import DATASETS, read_dataset
 from landlattice.sources.files import locate
-from landlattice.sources.folders import Folder
 from landlattice.streaming import edits as edit_streams
 from landlattice.streaming import feeds, floods, imagery, sql
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -80,18 +79,17 @@ def test_a_later_harvest_withdraws_a_scene(spark, tables, tmp_path):
     assert picks_after(6, "old", 10, 80) == [(0, None)]
 
 
-def test_one_item_reads_only_its_part_of_the_catalog(spark, tables, capsys):
+def test_one_item_reads_only_its_part_of_the_catalog(spark, tables):
     catalog, wanted = imagery.SceneCatalog(tables), SceneFilter(["optical"])
-    scenes = [(f"{x}/{y}", x, y, x + 1.0, y + 1.0) for x in range(-170, 170, 5) for y in range(-60, 60, 5)]
+    scenes = [(f"{x}/{y}", x, y, x + 1.0, y + 1.0) for x in range(120, 170, 5) for y in range(-60, -10, 5)]
     box = "west double, south double, east double, north double"
     versions = frame(spark, [*scenes, ("world", -180, -90, 180, 90)], f"scene_id string, {box}").selectExpr(
-        "*", "0 bucket", "1L harvest_id", "'optical' collection", "localtimestamp() sensed_at", "0D cloud_cover"
+        "*", "1L harvest_id", "'optical' collection", "localtimestamp() sensed_at", "0D cloud_cover"
     )
-    catalog.update(versions, wanted, 0)
+    catalog.place(versions, wanted)
     near = catalog.wanted_near(frame(spark, [(146, -34, 146.1, -33.9)], box))
     assert {"145/-35", "world"} <= {row.scene_id for row in near.collect()} and near.count() <= 5
-    near.explain("formatted")
-    assert "In(cell" in capsys.readouterr().out
+    assert len(near.inputFiles()) <= 5
 
 
 def test_a_tile_waits_for_its_partner_without_python(spark, tables, tmp_path, capsys):
@@ -108,7 +106,8 @@ def test_a_tile_waits_for_its_partner_without_python(spark, tables, tmp_path, ca
     assert finished_after(("B08", 0, 3), ("B04", 1, 1)) == []
     assert finished_after(("B08", 1, 1), ("B08", 0, 3)) == [(1, [0])]
     assert finished_after(("B04", 0, 1), ("B04", 1, 1), ("B08", 1, 1)) == [(0, [0.5]), (1, [0])]
-    assert Folder(spark, tables.folder("waiting_tiles")).names() == ["batch=1", "batch=2"]
+    written = spark.read.parquet(tables.folder("waiting_tiles")).select("band", "tile_col", "batch")
+    assert_same_rows(written, [("B08", 0, 0), ("B04", 1, 0)])
     imagery.pair_bands(spark.read.parquet(str(tmp_path))).explain()
     plans = capsys.readouterr().out
     assert "Deduplicate" in plans and not re.search("EvalPython|InPandas|InArrow", plans)
