@@ -11,7 +11,7 @@ is named by SQL for that number.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from itertools import zip_longest
 from typing import NamedTuple
 
@@ -215,11 +215,12 @@ def _system(srid: int) -> _System:
     return _SYSTEMS.get(srid) or _utm(srid % 100, srid in UTM_SOUTH)
 
 
-def _systems_by_row(srid: str) -> dict[str, _System]:
-    """Every known system, by the SQL condition under which a row has it. One formula serves all UTM zones."""
+def _systems_by_row(srid: str, among: Collection[int] = KNOWN_SRIDS) -> dict[str, _System]:
+    """Some known systems, by the SQL condition under which a row has each. One formula serves all UTM zones."""
     is_utm = " OR ".join(f"{srid} BETWEEN {zones[0]} AND {zones[-1]}" for zones in (UTM_NORTH, UTM_SOUTH))
     any_zone = _utm(Formula(f"({srid} % 100)"), Formula(f"int({srid} >= {UTM_SOUTH[0]})"))
-    return {f"{srid} = {known}": system for known, system in _SYSTEMS.items()} | {is_utm: any_zone}
+    unzoned = {f"{srid} = {known}": system for known, system in _SYSTEMS.items() if known in among}
+    return unzoned | {is_utm: any_zone} if set(among) - set(_SYSTEMS) else unzoned
 
 
 def _formulas(source: int, target: int) -> list[Callable]:
@@ -231,19 +232,19 @@ def _as_sql(formulas: list[Callable]) -> list[Step]:
     return [tuple(map(str, step(SqlMaths(), Formula("{x}"), Formula("{y}")))) for step in formulas]
 
 
-def _steps_of(srid: int | str, way: str) -> list[Step]:
+def _steps_of(srid: int | str, way: str, among: Collection[int]) -> list[Step]:
     """The steps of one ``way`` of a system. Those of a system by row give null where it is unknown."""
     if isinstance(srid, int):
         return _as_sql(getattr(_system(srid), way))
-    choices = {condition: _as_sql(getattr(system, way)) for condition, system in _systems_by_row(srid).items()}
+    choices = {condition: _as_sql(getattr(system, way)) for condition, system in _systems_by_row(srid, among).items()}
     return [
         tuple(f"(CASE {' '.join(map('WHEN {} THEN {}'.format, choices, axis))} END)" for axis in zip(*steps))
         for steps in zip_longest(*choices.values(), fillvalue=("{x}", "{y}"))
     ]
 
 
-def conversion_steps(source: int | str, target: int | str) -> list[Step]:
-    steps = _steps_of(source, "to_lon_lat") + _steps_of(target, "from_lon_lat")
+def conversion_steps(source: int | str, target: int | str, among: Collection[int] = KNOWN_SRIDS) -> list[Step]:
+    steps = _steps_of(source, "to_lon_lat", among) + _steps_of(target, "from_lon_lat", among)
     return [] if source == target else steps
 
 

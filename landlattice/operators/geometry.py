@@ -5,7 +5,7 @@ Each step adds columns and keeps all rows. Null or unusable input gives null out
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from landlattice.execution import derive, derive_once, with_column_once
 from landlattice.functions import geometry as G
-from landlattice.functions.projection import LON_LAT, apply_steps, conversion_steps, convert_geometry, convert_xy
+from landlattice.functions.projection import (
+    KNOWN_SRIDS,
+    LON_LAT,
+    apply_steps,
+    conversion_steps,
+    convert_geometry,
+    convert_xy,
+)
 from landlattice.functions.sql import double, is_finite, quoted
 from landlattice.functions.wkt import point_ordinates, to_wkt
 from landlattice.kernels import wkb, wkt
@@ -120,13 +127,15 @@ def reproject_positions(
     target: int | str,
     xy: tuple[str, str] = ("x", "y"),
     names: tuple[str, str] = ("lon", "lat"),
+    among: Collection[int] = KNOWN_SRIDS,
 ) -> DataFrame:
     """Convert two coordinate columns in generated code. A system is a number, or a column with each row's own.
 
-    Rows whose system is unknown get nulls.
+    Rows whose system is unknown get nulls. For many rows, say which systems theirs are ``among``: the formulas of all
+    systems together are too long for the JVM to compile, and take several times as long.
     """
     moved = derive(df, _x=f"double({xy[0]})", _y=f"double({xy[1]})")
-    for step in conversion_steps(source, target):
+    for step in conversion_steps(source, target, among):
         moved = derive(moved, **dict(zip(("_x", "_y"), apply_steps("_x", "_y", [step]))))
     return derive_once(moved, **dict(zip(names, ("_x", "_y")))).drop("_x", "_y")
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlattice.execution import derive, lookup_side, summarise, with_column_once
+from landlattice.execution import derive, lookup_side, measure, summarise, with_column_once
 from landlattice.functions.geometry import BOX
 from landlattice.functions.projection import LON_LAT
 from landlattice.kernels.extents import lon_lat_extents
@@ -38,25 +38,29 @@ def with_lon_lat_box(df: DataFrame, box: Sequence[str] = TILE_BOX, srid: str = "
     return boxed.select("*", "_extent.*").drop("_extent")
 
 
-def with_point_counts(tiles: DataFrame, points: DataFrame, output: str, frames: DataFrame | None = None) -> DataFrame:
-    """Add a map from the number of each pixel of a tile that holds lon/lat points to how many it holds.
-
-    A pixel owns its west and north edges. A point is converted only into the systems of tiles near it, and meets a
-    frame once, however many scenes have that frame. Points at one position are counted first, and no pixel is shuffled.
-    ``frames`` may name rows that have all the tiles' frames and are cheaper to scan.
-    """
-    frames = with_lon_lat_box((tiles if frames is None else frames).select(*_GRID).distinct())
-    near = join_points_in_boxes(summarise(points, ["lon", "lat"], points="count(1)"), frames)
-    moved = reproject_positions(near, LON_LAT, "srid", ("lon", "lat"), ("x", "y"))
-    placed = derive(moved, row="floor((y - y0) / dy)", col="floor((x - x0) / dx)")
-    held = placed.where("row >= 0 AND row < height AND col >= 0 AND col < width")
-    pixels = summarise(derive(held, pixel="int(row * width + col)"), [*_GRID, "pixel"], points="sum(points)")
-    counts = summarise(pixels, _GRID, **{output: "map_from_entries(collect_list(struct(pixel, points)))"})
-    return tiles.join(lookup_side(counts), _GRID, "left")
-
-
-def locate_pixels(tiles: DataFrame, arrays: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
-    """``raster_to_pixels`` with each centre's ``lon`` and ``lat``, and its number from maps of ``with_point_counts``."""
-    number = "int(floor((y - y0) / dy) * width + floor((x - x0) / dx))"
-    own = {name: f"coalesce(try_element_at({name}, {number}), 0)" for name in counts}
-    return reproject_positions(derive(raster_to_pixels(tiles, arrays), **own), "srid", LON_LAT)
+class Frames:
+    """The distinct frames of some tiles, stored once with their lon/lat boxes, and the ``srids`` that occur."""
+
+    def __init__(self, tiles: DataFrame):
+        stored = measure(with_lon_lat_box(tiles.select(*_GRID).distinct()), srids="collect_set(srid)")
+        self._frames, self.srids = stored.df, stored.figures["srids"]
+
+    def count_points(self, tiles: DataFrame, points: DataFrame, output: str) -> DataFrame:
+        """Add a map from the number of each pixel of a tile that holds lon/lat points to how many it holds.
+
+        A pixel owns its west and north edges. A point is converted only into the systems of frames near it, and meets a
+        frame once, however many scenes have it. No pixel is shuffled.
+        """
+        near = join_points_in_boxes(points.select("lon", "lat"), self._frames)
+        moved = reproject_positions(near, LON_LAT, "srid", ("lon", "lat"), ("x", "y"), self.srids)
+        placed = derive(moved, row="floor((y - y0) / dy)", col="floor((x - x0) / dx)")
+        held = placed.where("row >= 0 AND row < height AND col >= 0 AND col < width")
+        pixels = summarise(derive(held, pixel="int(row * width + col)"), [*_GRID, "pixel"], points="count(1)")
+        counts = summarise(pixels, _GRID, **{output: "map_from_entries(collect_list(struct(pixel, points)))"})
+        return tiles.join(lookup_side(counts), _GRID, "left")
+
+    def locate_pixels(self, tiles: DataFrame, arrays: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
+        """``raster_to_pixels`` with each centre's ``lon`` and ``lat``, and its number from each map of ``counts``."""
+        number = "int(floor((y - y0) / dy) * width + floor((x - x0) / dx))"
+        own = {name: f"coalesce(try_element_at({name}, {number}), 0)" for name in counts}
+        return reproject_positions(derive(raster_to_pixels(tiles, arrays), **own), "srid", LON_LAT, among=self.srids)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.execution import derive
 from landlattice.functions.projection import KNOWN_SRIDS
-from landlattice.operators.georeference import locate_pixels, with_point_counts
+from landlattice.operators.georeference import Frames
 from landlattice.operators.hexgrid import index_points
 from landlattice.operators.raster import distinct_tiles, join_bands, select_bands, whole_tiles, with_ndvi
 from landlattice.operators.resampling import resample_onto
@@ -32,8 +32,9 @@ def locate_band_folder(
     mix of UTM zones and other known systems. The rest are listed in ``unlocated_band_files``.
     """
     tiles, unreadable = ingest_band_folder(spark, folder, _BANDS, KNOWN_SRIDS)
-    counted = with_point_counts(join_bands(tiles, _BANDS), addresses, "addresses", frames=tiles)
-    pixels = locate_pixels(counted, _BANDS, ["addresses"]).where("red > 0 AND nir > 0")
+    frames = Frames(tiles)
+    counted = frames.count_points(join_bands(tiles, _BANDS), addresses, "addresses")
+    pixels = frames.locate_pixels(counted, _BANDS, ["addresses"]).where("red > 0 AND nir > 0")
     placed = with_ndvi(pixels).select(*_PIXEL, "srid", "x", "y", "lon", "lat", "ndvi", "addresses")
     located = index_points(placed, resolution).select(*placed.columns[:-2], "h3", "ndvi", "addresses")
     tables = {"located_pixels": located, "unlocated_band_files": unreadable.select("name", "problem")}

@@ -112,7 +112,8 @@ def raster_folder_to_hex_grid(
     tables = Namespace(spark, namespace)
     tiles, unreadable = ingest_rasters(list_files(spark, folder), srids=srids)
     samples = raster_to_pixels(tiles, ["cells"]).where("cells IS NOT NULL")
-    located = reproject_positions(samples, "srid", LON_LAT).selectExpr("name", "cells AS value", "lon", "lat")
+    moved = reproject_positions(samples, "srid", LON_LAT, among=tiles.selectExpr("collect_set(srid)").first()[0])
+    located = moved.selectExpr("name", "cells AS value", "lon", "lat")
     by_file = summarise(
         index_points(located, resolution, output="cellid").where("cellid IS NOT NULL"),
         ["cellid", "name"],
