@@ -3,12 +3,16 @@
 A corpus has about as many shingles as words, and a Spark row for each would take several times the space of the
 text. So a task sums its own keys first, and sends each range of the key space one row: a ``block`` of sorted,
 delta-coded keys with their values. A frequent key thus reaches its bucket once per sender, and never makes it hot.
+
+If every sender wrote to every receiver, the rows would grow with the square of the corpus. So a sender writes to a
+bounded number of addresses, and where there are more receivers, relays merge the blocks and split them further.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,6 +25,7 @@ from landlattice.kernels.batches import offsets_of, run_starts
 
 MESSAGES = "sender int, receiver int, rows bigint, block binary"
 GROUP_BYTES = 4 << 20
+FAN_OUT = 256
 
 Columns = Sequence[np.ndarray]
 
@@ -31,9 +36,17 @@ class KeyRanges(NamedTuple):
     count: int
     space: int = 1 << 64
 
+    @property
+    def _width(self) -> np.uint64:
+        return np.uint64(-(-self.space // max(self.count, 2)))
+
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The range of each key."""
+        return np.minimum(keys // self._width, self.count - 1).astype(np.int32)
+
     def cuts(self, sorted_keys: np.ndarray) -> np.ndarray:
         """Where each range starts among some keys, and where the last one ends."""
-        firsts = np.arange(self.count, dtype=np.uint64) * np.uint64(-(-self.space // max(self.count, 2)))
+        firsts = np.arange(self.count, dtype=np.uint64) * self._width
         return np.append(np.searchsorted(sorted_keys, firsts), len(sorted_keys))
 
 
@@ -79,15 +92,58 @@ def read_messages(inbox: pa.Table, *value_types: type) -> Columns:
     return columns
 
 
-def write_replies(inbox: pa.Table, is_answered: np.ndarray, columns: Columns) -> pa.Table:
-    """Send the chosen rows of ``columns``, which line up with ``read_messages(inbox)``, back to their senders."""
-    cuts = offsets_of(is_answered)[offsets_of(inbox["rows"].to_numpy())]
-    answers = [column[is_answered] for column in columns]
-    return write_messages(inbox["receiver"][0].as_py(), cuts, answers, inbox["sender"].to_numpy())
+class Post:
+    """Carries rows of a key and some values between ``count`` senders and as many receivers.
 
+    Each hop narrows an address from many receivers to fewer, so a hop has at most ``FAN_OUT`` messages per sender. Rows
+    that pass a relay carry their own receiver and sender.
+    """
 
-def by_receiver(messages: DataFrame, receivers: int) -> GroupedData:
-    return _dealt(messages, "receiver", receivers)
+    def __init__(self, count: int, *value_types: type):
+        hops = next(hops for hops in range(1, 32) if FAN_OUT**hops >= count)
+        self._count, self._base = count, next(base for base in range(1, FAN_OUT + 1) if base**hops >= count)
+        self._spans = [self._base**hop for hop in reversed(range(hops))]
+        self._types = (*value_types, np.int32, np.int32) if self._is_relayed else value_types
+
+    @property
+    def _is_relayed(self) -> bool:
+        return len(self._spans) > 1
+
+    def write(self, sender: int, receivers: np.ndarray, columns: Columns) -> pa.Table:
+        """A sender's messages, for rows in which those of one receiver stand together."""
+        if self._is_relayed:
+            return self._addressed(sender, self._spans[0], [*columns, receivers, np.full_like(receivers, sender)])
+        firsts = np.flatnonzero(run_starts(receivers))
+        return write_messages(sender, np.append(firsts, len(receivers)), columns, receivers[firsts])
+
+    def deliver(self, messages: DataFrame) -> GroupedData:
+        """Each receiver's inbox."""
+        for hop, span in enumerate(self._spans[1:], 1):
+            senders = -(-self._count // self._base**hop)
+            relays = messages.selectExpr("*", f"int(receiver * {senders} + sender div {self._base}) AS relay")
+            messages = _in_each_group(_dealt(relays, "relay", self._count), partial(self._relay, span), MESSAGES)
+        return _dealt(messages, "receiver", self._count)
+
+    def read(self, inbox: pa.Table) -> tuple[Columns, np.ndarray]:
+        """The keys and the values in an inbox, and the sender of each row."""
+        columns = read_messages(inbox, *self._types)
+        if self._is_relayed:
+            return columns[:-2], columns[-1]
+        return columns, np.repeat(inbox["sender"].to_numpy(), inbox["rows"].to_numpy())
+
+    def _relay(self, span: int, inbox: pa.Table) -> pa.Table:
+        return self._addressed(inbox["sender"][0].as_py() // self._base, span, read_messages(inbox, *self._types))
+
+    @staticmethod
+    def _addressed(sender: int, span: int, columns: Columns) -> pa.Table:
+        order = np.lexsort((columns[0], columns[-2]))
+        addresses = columns[-2][order] // span
+        firsts = np.flatnonzero(run_starts(addresses))
+        return write_messages(sender, np.append(firsts, len(order)), [column[order] for column in columns], addresses[firsts])
+
+
+def receiver_of(inbox: pa.Table) -> int:
+    return inbox["receiver"][0].as_py()
 
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +163,29 @@ def _dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
     return rows.repartitionById(max(shuffle_width(rows.sparkSession), count // 4), rows[number]).groupBy(number)
 
 
+def _in_each_group(groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return groups.applyInArrow(lambda rows: function(rows), schema)
+
+
+class Inquiry(NamedTuple):
+    """What groups ``ask`` about sorted keys, and how a range of keys gives the ``answer`` to those of all groups.
+
+    Questions are a column of keys and columns of the ``question_types``. ``answer`` returns which of them it answers,
+    and for all of them a column of 64-bit keys and columns of the ``answer_types``.
+    """
+
+    ask: Callable[..., Columns]
+    question_types: Sequence[type]
+    answer: Callable[..., Columns]
+    answer_types: Sequence[type]
+    key_space: int = 1 << 64
+
+
+class Answers(NamedTuple):
+    post: Post
+    inboxes: GroupedData
+
+
 class TextGroups:
     """Rows with a ``ticket`` and a ``text``, dealt into groups of bounded size that exchange messages.
 
@@ -119,29 +198,45 @@ class TextGroups:
         numbered = rows.selectExpr("*", f"int(pmod(ticket, {self.count})) AS group")
         self._groups = _dealt(numbered, "group", self.count)
 
-    def apply(self, function: Callable[..., pa.Table], schema: str, messages: DataFrame | None = None) -> DataFrame:
-        """Call ``function`` with each group's rows, always in the same order, and with its messages if given."""
-        if messages is None:
+    def apply(self, function: Callable[..., pa.Table], schema: str, answers: Answers | None = None) -> DataFrame:
+        """Call ``function`` with each group's rows, always in the same order, and with the columns of any answers."""
+        if answers is None:
             return self._groups.applyInArrow(lambda rows: function(rows.sort_by("ticket")), schema)
-        both = self._groups.cogroup(by_receiver(messages, self.count))
-        return both.applyInArrow(lambda rows, inbox: function(rows.sort_by("ticket"), inbox), schema)
+        post, both = answers.post, self._groups.cogroup(answers.inboxes)
+        return both.applyInArrow(lambda rows, inbox: function(rows.sort_by("ticket"), *post.read(inbox)[0]), schema)
+
+    def consult(self, inquiry: Inquiry, earlier: Answers | None = None) -> Answers:
+        """Send each group's questions to the ranges of their keys, and the answers back."""
+        ranges, ask, answer = KeyRanges(self.count, inquiry.key_space), inquiry.ask, inquiry.answer
+        there, back = Post(self.count, *inquiry.question_types), Post(self.count, *inquiry.answer_types)
+
+        def send(rows: pa.Table, *known: np.ndarray) -> pa.Table:
+            questions = ask(rows, *known)
+            return there.write(rows["group"][0].as_py(), ranges.numbers(questions[0]), questions)
+
+        def reply(inbox: pa.Table) -> pa.Table:
+            questions, senders = there.read(inbox)
+            is_answered, *columns = answer(*questions)
+            return back.write(receiver_of(inbox), senders[is_answered], [column[is_answered] for column in columns])
+
+        replies = _in_each_group(there.deliver(self.apply(send, MESSAGES, earlier)), reply, MESSAGES)
+        return Answers(back, back.deliver(replies))
 
-    def repeated_cells(self, cells_of: Callable[[pa.Table], np.ndarray], cells: int) -> DataFrame:
+    def repeated_cells(self, cells_of: Callable[[pa.Table], np.ndarray], cells: int, ceiling: int = 2**32 - 1) -> Answers:
         """Count hits in an array of ``cells`` counters, and tell each group which of its cells were hit repeatedly.
 
-        ``cells_of`` gives a group's hits. Its counters travel in sparse form and are summed range by range. The
-        result is messages of cells with their totals, which are 32-bit and stop at the largest value.
+        ``cells_of`` gives a group's hits. Its counters travel in sparse form and are summed range by range. The answers
+        are cells with their totals. Counters stop at the ``ceiling``, and take no more bytes than that needs.
         """
-        ranges = KeyRanges(self.count, cells)
+        counter = np.min_scalar_type(ceiling).type
 
-        def count(rows: pa.Table) -> pa.Table:
+        def count(rows: pa.Table) -> Columns:
             hit, hits = np.unique(cells_of(rows), return_counts=True)
-            return write_messages(rows["group"][0].as_py(), ranges.cuts(hit), [hit, hits.astype(np.uint32)])
+            return hit, np.minimum(hits, ceiling).astype(counter)
 
-        def merge(inbox):
-            hit, hits = read_messages(inbox, np.uint32)
+        def merge(hit: np.ndarray, hits: np.ndarray) -> Columns:
             _, cell = distinct_keys(hit)
-            totals = np.minimum(np.bincount(cell, hits), np.iinfo(np.uint32).max).astype(np.uint32)[cell]
-            return write_replies(inbox, totals > 1, [hit, totals])
+            totals = np.minimum(np.bincount(cell, hits), ceiling).astype(counter)[cell]
+            return totals > 1, hit, totals
 
-        return by_receiver(self.apply(count, MESSAGES), self.count).applyInArrow(merge, MESSAGES)
+        return self.consult(Inquiry(count, [counter], merge, [counter], cells))

@@ -26,7 +26,7 @@ from landlattice.execution import Measured, derive, lookup_side, materialize, me
 from landlattice.kernels.batches import offsets_of, rank_in_runs, run_starts
 from landlattice.llm.batching import limit_batches
 from landlattice.llm.corpus import read_table, short_lived_shuffles, with_tickets
-from landlattice.llm.exchange import GROUP_BYTES, TextGroups, read_messages
+from landlattice.llm.exchange import GROUP_BYTES, TextGroups
 from landlattice.llm.set_blocks import Similarity, link_blocks, list_links, merge_blocks
 from landlattice.llm.words import positions_in
 
@@ -37,7 +37,7 @@ _POSTING = ["list", "node", "size", "reach", "scans"]
 _POSTING_COST = 500
 
 
-def _prefixes(similarity: Similarity, cells: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
+def _prefixes(similarity: Similarity, cells: int, rows: pa.Table, repeated: np.ndarray, totals: np.ndarray) -> pa.Table:
     """Each set's rarest shingles. Those that no other set has come first, and are only counted, as ``skipped``.
 
     The entries are those that the set would scan as a large and as a small one. Shingles of about the same frequency
@@ -46,7 +46,6 @@ def _prefixes(similarity: Similarity, cells: int, rows: pa.Table, inbox: pa.Tabl
     shingles, offsets = similarity.shingles(rows["text"])
     sizes, (num, den) = np.diff(offsets), similarity.threshold.as_integer_ratio()
     lengths = np.minimum(sizes, sizes + (-sizes * num // den) + 2)
-    repeated, totals = read_messages(inbox, np.uint32)
     cell = positions_in(shingles % np.uint64(cells), repeated)
     skipped = np.diff(offsets_of(cell < 0)[offsets])
 

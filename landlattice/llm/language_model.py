@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +28,7 @@ from landlattice.execution import shuffle_width
 from landlattice.kernels.batches import expand_ranges, offsets_of
 from landlattice.llm.batching import BATCH_BYTES, bounded_batches, limit_batches
 from landlattice.llm.corpus import fold, ids_and_texts, read_table, short_lived_shuffles
-from landlattice.llm.exchange import MESSAGES, by_receiver, distinct_keys, read_messages, write_messages
+from landlattice.llm.exchange import MESSAGES, Post, distinct_keys, receiver_of
 from landlattice.llm.hash_arrays import HashArrays
 from landlattice.llm.words import Words, chain
 from landlattice.sources.files import open_file, qualified, write_file
@@ -177,21 +178,22 @@ def _neighbour_shares(tokens: _Tokens, order: int, above: _Level) -> Iterator[np
         yield (share * weight)[following]
 
 
-def _count_grams(order: int, above: _Level | None, table: HashArrays, batches):
+def _count_grams(order: int, above: _Level | None, table: HashArrays, post: Post, batches):
     for batch in bounded_batches(batches, "text", BATCH_BYTES):
         tokens = _Tokens.of(batch["text"])
         ends, keys, gram = tokens.grams(order, table)
         columns = [keys, np.bincount(gram, tokens.place[ends] > 0).astype(np.uint32)]
         for added in _neighbour_shares(tokens, order, above) if above else ():
             columns.append(np.bincount(gram, added[ends]).astype(np.float32))
-        yield from write_messages(0, table.ranges.cuts(keys), columns).to_batches()
+        # No answer comes back, so any number serves as the sender's, as long as a retry takes the same.
+        yield from post.write(zlib.crc32(keys) % table.ranges.count, table.ranges.numbers(keys), columns).to_batches()
 
 
-def _store_shard(table: HashArrays, inbox: pa.Table) -> pa.Table:
-    hashes, *columns = read_messages(inbox, np.uint32, *[np.float32] * (table.width - 1))
+def _store_shard(table: HashArrays, post: Post, inbox: pa.Table) -> pa.Table:
+    (hashes, *columns), _ = post.read(inbox)
     keys, gram = distinct_keys(hashes)
     figures = np.array([np.bincount(gram, column).round().astype(np.int64) for column in columns])
-    shard = inbox["receiver"][0].as_py()
+    shard = receiver_of(inbox)
     table.write(shard, keys, figures)
     adjusted = _adjusted(figures)
     rare = np.bincount(adjusted.clip(0, 5), minlength=5)[1:5]
@@ -202,9 +204,10 @@ def _store_shard(table: HashArrays, inbox: pa.Table) -> pa.Table:
 def _train_level(texts: DataFrame, order: int, above: _Level | None, folder: str, shard_bits: int) -> _Level:
     name = f"{order}-grams-{uuid.uuid4().hex[:12]}"
     table = HashArrays(f"{folder}/{name}", shard_bits, width=6 if above else 1, is_compact=order > 1)
-    counts = by_receiver(texts.mapInArrow(partial(_count_grams, order, above, table), MESSAGES), table.ranges.count)
+    post = Post(table.ranges.count, np.uint32, *[np.float32] * (table.width - 1))
+    counts = post.deliver(texts.mapInArrow(partial(_count_grams, order, above, table, post), MESSAGES))
     schema = ", ".join(f"{name} bigint" for name in ["shard", *_SHARD_SUMS])
-    shards = counts.applyInArrow(lambda inbox: _store_shard(table, inbox), schema)
+    shards = counts.applyInArrow(lambda inbox: _store_shard(table, post, inbox), schema)
     stored, *sums = shards.selectExpr("collect_list(shard)", *(f"nvl(sum({name}), 0)" for name in _SHARD_SUMS)).first()
     table.stored = frozenset(stored)
     table.distribute(texts.sparkSession)

@@ -1,7 +1,8 @@
 """Removing repeated passages, with a count-min sketch as a prefilter.
 
-1. Each group of documents counts its windows of words in a count-min sketch, and the sketches are summed. The width
-   follows the size of the corpus, so the sum stays spread over tasks and a group gets back only its own counters.
+1. Each group of documents counts its windows of words in a count-min sketch, and the sketches are summed. Counters
+   stop at two. The width follows the size of the corpus, so the sum stays spread over tasks and a group gets back only
+   its own counters.
 2. A sketch never underestimates, so a window estimated at one is unique. Only the others are grouped exactly, by a
    128-bit fingerprint, to find the first document that has them.
 3. Each group strikes out the windows that an earlier document has.
@@ -18,16 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.kernels.batches import expand_ranges, offsets_of, run_starts
 from landlattice.llm.corpus import ids_and_texts, read_table, with_tickets
-from landlattice.llm.exchange import (
-    GROUP_BYTES,
-    MESSAGES,
-    KeyRanges,
-    TextGroups,
-    by_receiver,
-    read_messages,
-    write_messages,
-    write_replies,
-)
+from landlattice.llm.exchange import GROUP_BYTES, Columns, Inquiry, TextGroups
 from landlattice.llm.words import Words, chain, mix, positions_in, run_hashes
 
 _RESULT = (
@@ -82,31 +74,29 @@ def _sketch_hits(width: int, sketch: _Sketch, rows: pa.Table) -> np.ndarray:
     return np.concatenate([sketch.cells(keys, row) for row in range(sketch.depth)])
 
 
-def _report_suspects(width: int, sketch: _Sketch, ranges: KeyRanges, rows: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Send each distinct window that is estimated repeated once, with a position and its documents' least id."""
-    windows, (repeated, _) = _Windows.of(rows, width), read_messages(inbox, np.uint32)
+def _suspects(width: int, sketch: _Sketch, rows: pa.Table, repeated: np.ndarray, _totals: np.ndarray) -> Columns:
+    """Each distinct window that is estimated repeated once, with a position and its documents' least id."""
+    windows = _Windows.of(rows, width)
     suspects = np.arange(len(windows.key))
     for row in range(sketch.depth):
         suspects = suspects[positions_in(sketch.cells(windows.key[suspects], row), repeated) >= 0]
     order, heads = _equal_windows(windows.key[suspects], windows.check[suspects])
     ids, at = _doc_ids(rows)[windows.text[suspects[order]]], suspects[order[heads]]
     first = np.minimum.reduceat(ids, heads)
-    columns = [windows.key[at], windows.check[at], first, np.maximum.reduceat(ids, heads) > first, at.astype(np.uint32)]
-    return write_messages(rows["group"][0].as_py(), ranges.cuts(columns[0]), columns)
+    return windows.key[at], windows.check[at], first, np.maximum.reduceat(ids, heads) > first, at.astype(np.uint32)
 
 
-def _name_first_documents(inbox):
+def _first_documents(*suspects: np.ndarray) -> Columns:
     """Group the reported windows exactly, and answer the groups that have one in a later document than its first."""
-    key, check, ids, has_later, at = read_messages(inbox, np.uint64, np.int64, np.bool_, np.uint32)
+    key, check, ids, has_later, at = suspects
     order, heads = _equal_windows(key, check)
     first = np.empty_like(ids)
     first[order] = np.repeat(np.minimum.reduceat(ids[order], heads), np.diff(heads, append=len(ids)))
-    return write_replies(inbox, has_later | (ids > first), [at.astype(np.uint64), first])
+    return has_later | (ids > first), at.astype(np.uint64), first
 
 
-def _strike_out(width: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
+def _strike_out(width: int, rows: pa.Table, at: np.ndarray, first: np.ndarray) -> pa.Table:
     words, text, start, key, check = _Windows.of(rows, width)
-    at, first = read_messages(inbox, np.int64)
     first_of = np.full(len(key), _LAST_ID)
     first_of[at] = first
     answered = np.flatnonzero(positions_in(key, key[at]) >= 0)
@@ -159,10 +149,10 @@ def remove_repeated_passages(
     groups = TextGroups(rows, size, group_bytes)
     sketch = _Sketch(sketch_depth, int(size * counters_per_byte) + 1)
 
-    repeated = groups.repeated_cells(partial(_sketch_hits, window_words, sketch), sketch.depth * sketch.width)
-    report = partial(_report_suspects, window_words, sketch, KeyRanges(groups.count))
-    suspects = by_receiver(groups.apply(report, MESSAGES, repeated), groups.count)
-    firsts = suspects.applyInArrow(_name_first_documents, MESSAGES)
+    hits, suspects = (partial(step, window_words, sketch) for step in (_sketch_hits, _suspects))
+    repeated = groups.repeated_cells(hits, sketch.depth * sketch.width, ceiling=2)
+    inquiry = Inquiry(suspects, [np.uint64, np.int64, np.bool_, np.uint32], _first_documents, [np.int64])
+    firsts = groups.consult(inquiry, repeated)
     return groups.apply(partial(_strike_out, window_words), _RESULT, firsts)
 
 
