@@ -1,39 +1,45 @@
 """Largest inner products with a vantage-point tree per shard, after Yianilos (1993).
 
-The inner product is no distance. So each shard's vectors are scaled into the unit ball and lifted onto a sphere by
-one more coordinate, where a larger product with a query is exactly a smaller Euclidean distance. A subtree is
-skipped when ``relaxation`` times its triangle-inequality bound exceeds the distance of the worst neighbour kept.
-With a relaxation of one the search is exact. What a larger one costs depends on the data: four loses next to nothing
-on vectors that fill 64 dimensions, and most neighbours in eight. So by default each task measures it.
+Top-level vantage points divide the vectors into regions, and each region is dealt into shards of bounded size. A query
+searches its own region first, and then only those that could hold something better than what it found there.
+
+A region or a subtree is skipped when ``relaxation`` times its triangle-inequality bound exceeds the distance of the
+worst neighbour kept. With a relaxation of one the search is exact. What a larger one costs depends on the data: four
+loses next to nothing on vectors that fill 64 dimensions, and most neighbours in eight. So by default it is measured.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landlattice.execution import Measured, derive, fan_out, materialize, measure, summarise
+from landlattice.execution import Measured, derive, fan_out, lookup_side, materialize, measure, summarise
 from landlattice.functions.sql import is_finite
-from landlattice.kernels.batches import expand_ranges, offsets_of, rank_in_runs, run_starts
+from landlattice.kernels.batches import expand_batches, expand_ranges, offsets_of, rank_in_runs, run_starts
 from landlattice.llm.corpus import read_table
+from landlattice.llm.regions import SLACK, Regions, chord, lifted
 from landlattice.llm.words import mix
+from landlattice.operators.features import first_per_group
 
 _RELAXATIONS = (1.1, 1.25, 1.5, 2, 3, 4, 5, 6, 8, 12, 16, 24)
 
 _TREES = (
-    "dims int, shard bigint, points array<double>, ids array<bigint>, id_offsets array<bigint>, "
+    "dims int, region bigint, shard bigint, points array<double>, ids array<bigint>, id_offsets array<bigint>, "
     "vantage array<bigint>, nearest array<double>, furthest array<double>"
 )
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
-# Covers the rounding of distances near zero, so that it never costs an exact search a neighbour.
-_SLACK = 1e-6
+# The sample has at least so many vectors for each region.
+_SAMPLED_PER_REGION = 16
 
 
 class Calibration(NamedTuple):
@@ -43,12 +49,8 @@ class Calibration(NamedTuple):
     queries: int = 128
 
 
-def _chord(cosine: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
 class _Tree(NamedTuple):
@@ -68,8 +70,7 @@ class _Tree(NamedTuple):
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> _Tree:
         points, point_of = np.unique(vectors, axis=0, return_inverse=True)
-        squares = np.einsum("ij,ij->i", points, points)
-        lifted = np.column_stack([points, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+        on_sphere = lifted(points, np.linalg.norm(points, axis=1).max())
         inner_nodes = (1 << ((len(points) - 1) // leaf_size).bit_length()) - 1
         order, runs = np.arange(len(points)), [(0, len(points))]
         vantage, (nearest, furthest) = np.empty(inner_nodes, np.int64), np.zeros((2, 2 * inner_nodes + 1))
@@ -77,7 +78,7 @@ class _Tree(NamedTuple):
             start, end = runs[node]
             held, half = order[start:end], (end - start) // 2
             tried = held[:: max(len(held) // 8, 1)]
-            distances = _chord(lifted[tried] @ lifted[held].T)
+            distances = chord(on_sphere[tried] @ on_sphere[held].T)
             widest = distances.var(axis=1).argmax()
             vantage[node], outwards = tried[widest], np.argsort(distances[widest], kind="stable")
             nearest[2 * node + 1 : 2 * node + 3] = distances[widest, outwards[[0, half]]]
@@ -88,14 +89,17 @@ class _Tree(NamedTuple):
         ids = ids[np.lexsort((ids, place[point_of]))]
         return cls(points[order], ids, offsets_of(np.bincount(place[point_of])), place[vantage], nearest, furthest)
 
-    def search(self, queries: np.ndarray, count: int, relaxation: float) -> np.ndarray:
-        """The ``count`` best points found for each query. Queries go down together, each to its nearer side first."""
+    def search(self, queries: np.ndarray, floors: np.ndarray, count: int, relaxation: float) -> np.ndarray:
+        """The ``count`` best points found for each query that score at least its floor, filled up with -1.
+
+        Queries go down together, each to its nearer side first.
+        """
         scale = np.linalg.norm(queries, axis=1) * np.linalg.norm(self.points, axis=1).max()
         best_scores, best = np.full((len(queries), count), -np.inf), np.zeros((len(queries), count), np.int64)
 
         def scan(start: int, end: int, active: np.ndarray) -> None:
             scores = queries[active] @ self.points[start:end].T
-            row, column = np.nonzero(scores >= best_scores[active, -1:])
+            row, column = np.nonzero(scores >= np.maximum(best_scores[active, -1], floors[active])[:, None])
             improved = active[row[run_starts(row)]]
             owner = np.append(np.repeat(improved, count), active[row])
             score = np.append(best_scores[improved], scores[row, column])
@@ -108,24 +112,27 @@ class _Tree(NamedTuple):
             if node >= len(self.vantage):
                 return scan(start, end, active)
             inner, outer, middle = 2 * node + 1, 2 * node + 2, (start + end) // 2
-            distance = _chord(queries[active] @ self.points[self.vantage[node]] / scale[active])
+            distance = chord(queries[active] @ self.points[self.vantage[node]] / scale[active])
             is_inside = 2 * distance <= self.furthest[inner] + self.nearest[outer]
             for child, has_turn in ((inner, is_inside), (outer, True), (inner, ~is_inside)):
-                bound = np.maximum(self.nearest[child] - distance, distance - self.furthest[child]) - _SLACK
-                goes = has_turn & (relaxation * bound <= _chord(best_scores[active, -1] / scale[active]))
+                bound = np.maximum(self.nearest[child] - distance, distance - self.furthest[child]) - SLACK
+                worst = np.maximum(best_scores[active, -1], floors[active])
+                goes = has_turn & (relaxation * bound <= chord(worst / scale[active]))
                 if goes.any():
                     visit(child, *((start, middle) if child == inner else (middle, end)), active[goes])
 
         visit(0, 0, len(self.points), np.arange(len(queries)))
-        return best
+        return np.where(np.isfinite(best_scores), best, -1)
 
-    def calibrate(self, sample: np.ndarray, count: int, target_recall: float) -> float:
+    def calibrate(self, sample: np.ndarray, floors: np.ndarray, count: int, target_recall: float) -> float:
         """The largest relaxation, or else one, at which some queries still reach a recall against brute force."""
         scores = sample @ self.points.T
-        is_neighbour = scores >= np.partition(scores, -count, axis=1)[:, -count, None]
+        is_neighbour = scores >= np.maximum(np.partition(scores, -count, axis=1)[:, -count], floors)[:, None]
+        needed = target_recall * np.minimum(is_neighbour.sum(axis=1), count).sum()
 
         def falls_short(relaxation: float) -> bool:
-            return np.take_along_axis(is_neighbour, self.search(sample, count, relaxation), 1).mean() < target_recall
+            found = self.search(sample, floors, count, relaxation)
+            return not needed or np.take_along_axis(is_neighbour, found, 1)[found >= 0].sum() < needed
 
         return (1, *_RELAXATIONS)[bisect_left(_RELAXATIONS, True, key=falls_short)]
 
@@ -133,7 +140,7 @@ class _Tree(NamedTuple):
 def _build_shard(leaf_size: int, rows: pa.Table) -> pa.Table:
     tree = _Tree.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), leaf_size)
     arrays = {name: pa.ListArray.from_arrays([0, array.size], array.ravel()) for name, array in tree._asdict().items()}
-    return pa.table({"dims": rows["dims"][:1], "shard": rows["shard"][:1]} | arrays)
+    return pa.table({name: rows[name][:1] for name in ("dims", "region", "shard")} | arrays)
 
 
 def _search_shard(k: int, relaxation: float | Calibration, trees: pa.Table, block: pa.Table) -> pa.Table:
@@ -143,13 +150,16 @@ def _search_shard(k: int, relaxation: float | Calibration, trees: pa.Table, bloc
     points, *others = (trees[name][0].values.to_numpy() for name in _Tree._fields)
     tree = _Tree(points.reshape(-1, queries.shape[1]), *others)
     count = min(k + 1, len(tree.points))
+    # A floor is lowered by what a matrix product may round differently, so that a tie with it is still found.
+    floors = block["floor"].to_numpy() - 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(tree.points, axis=1).max()
     if isinstance(relaxation, Calibration):
         sample = np.argsort(mix(query_ids.view(np.uint64)))[: relaxation.queries]
-        relaxation = tree.calibrate(queries[sample], count, relaxation.recall)
-    best = tree.search(queries, count, relaxation)
+        relaxation = tree.calibrate(queries[sample], floors[sample], count, relaxation.recall)
+    best = tree.search(queries, floors, count, relaxation)
     # Summing in index order gives equal vectors equal scores in every shard, which a matrix product does not.
     scores = np.column_stack([np.cumsum(queries * tree.points[column], axis=1)[:, -1].copy() for column in best.T])
-    hit, at = expand_ranges(tree.id_offsets[best.ravel()], np.minimum(np.diff(tree.id_offsets)[best.ravel()], k + 1))
+    copies = np.minimum(np.diff(tree.id_offsets)[best], k + 1) * (best >= 0)
+    hit, at = expand_ranges(tree.id_offsets[best].ravel(), copies.ravel())
     columns = query_ids[hit // best.shape[1]], tree.ids[at], scores.ravel()[hit]
     order = np.lexsort((columns[1], -columns[2], columns[0]))
     order = order[columns[0][order] != columns[1][order]]
@@ -157,60 +167,145 @@ def _search_shard(k: int, relaxation: float | Calibration, trees: pa.Table, bloc
     return pa.table([column[kept] for column in columns], schema=_FOUND)
 
 
+def _best_scores(queries: np.ndarray, k: int, shards: pa.Array) -> Iterator[tuple]:
+    """By brute force, the ``k`` largest products of each query in each shard."""
+    for row, points in enumerate(shards):
+        best = np.sort(queries @ points.values.to_numpy().reshape(-1, queries.shape[1]).T, axis=1)[:, -k:]
+        yield np.full(best.size, row), np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+
 def _usable(vectors: DataFrame) -> Measured:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     length = "aggregate(vector, 0D, (sum, x) -> sum + x * x, sum -> nullif(sum, 0D))"
     one_each = summarise(rows.where(f"vec_id IS NOT NULL AND {is_finite(length)}"), ["vec_id"], vector="max(vector)")
-    return measure(derive(one_each, dims="size(vector)"))
+    return measure(derive(one_each, dims="size(vector)"), longest=f"sqrt(max({length}))")
+
 
+def _fit_regions(vectors: Measured, shard_bytes: int, sample_size: int) -> dict[int, Regions]:
+    """Regions of about a shard each, for every length of vector that is frequent in a hashed sample."""
+    sample, regions = vectors.df.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow(), {}
+    for dims in sample["dims"].unique().to_pylist():
+        own = _matrix(sample.filter(pc.field("dims") == dims)["vector"])
+        shards = math.ceil(8 * own.size * vectors.rows / len(sample) / shard_bytes)
+        if (levels := min((shards - 1).bit_length(), (len(own) // _SAMPLED_PER_REGION).bit_length() - 1)) > 0:
+            regions[dims] = Regions.fit(own, vectors.figures["longest"], levels)
+    return regions
 
-def _dealt(vectors: Measured, name: str, size_bytes: int) -> tuple[DataFrame, int]:
-    count = max(math.ceil(vectors.size_bytes / size_bytes), 1)
-    return derive(vectors.df, **{name: f"pmod(xxhash64(vec_id), {count}L)"}), count
+
+def _routed(rows: DataFrame, regions: dict[int, Regions], route: Callable, home: bool = True) -> DataFrame:
+    """Repeat rows for each ``region`` that ``route`` gives them. Vectors of a rare length are at ``home`` in region 0."""
+
+    def expand(dims: pa.Array, vectors: pa.Array, floors: pa.Array) -> Iterator[tuple]:
+        for length in dims.unique().to_pylist():
+            alike = np.flatnonzero(dims.to_numpy() == length)
+            for own in np.array_split(alike, 1 + len(alike) // 256) if length in regions else ():
+                row, region = route(regions[length], _matrix(vectors.take(own)), floors.to_numpy()[own])
+                yield own[row], region
+            if home and length not in regions:
+                yield alike, np.zeros_like(alike)
+
+    copied = derive(rows, _dims="dims", _vector="vector", _floor="floor" if "floor" in rows.columns else "0D")
+    return expand_batches(copied, ["_dims", "_vector", "_floor"], expand, "region bigint")
+
+
+def _other_regions(relaxation: float, regions: Regions, queries: np.ndarray, floors: np.ndarray) -> tuple:
+    row, region, _ = regions.within(queries, regions.distance_of(queries, floors) / relaxation)
+    is_other = region != regions.of_queries(queries)[row]
+    return row[is_other], region[is_other]
+
+
+def _shares(rows: DataFrame, name: str, size_bytes: int) -> tuple[DataFrame, Measured]:
+    """Deal each region's rows by id into shares of bounded size. Also returns each region's number of them."""
+    counts = summarise(rows, ["dims", "region"], **{f"{name}s": f"ceil(8 * sum(dims) / {size_bytes})"})
+    counts = measure(counts, total=f"coalesce(sum({name}s), 0)")
+    dealt = derive(rows.join(counts.for_join(), ["dims", "region"]), **{name: f"pmod(xxhash64(vec_id), {name}s)"})
+    return dealt.drop(f"{name}s"), counts
 
 
 class VantageIndex(NamedTuple):
-    """One row per tree, for ``shards`` shards."""
+    """One row per tree, the ``regions`` by the length of their vectors, and the number of shards in each."""
 
     trees: DataFrame
-    shards: int
+    regions: dict[int, Regions]
+    shard_counts: Measured
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_bytes: int = 8 << 20, leaf_size: int = 128) -> VantageIndex:
-        """Index every usable ``embedding`` by ``vec_id``. Shards are dealt by id, so no cluster or copy skews them.
-
-        Rows take no part if the id is null, or the vector is null, empty, zero, or has a null or non-finite
-        component. Of rows with one id, the greatest vector counts. Other columns are ignored.
+    def build(
+        cls, vectors: DataFrame, shard_bytes: int = 8 << 20, leaf_size: int = 128, sample_size: int = 16_384
+    ) -> VantageIndex:
+        """Index every usable ``embedding`` by ``vec_id``. The regions are fitted to at most ``sample_size`` of them.
+
+        A region's shards are dealt by id, so no cluster or copy skews them. Rows take no part if the id is null, or the
+        vector is null, empty, zero, or has a null or non-finite component. Of rows with one id, the greatest vector
+        counts. Other columns are ignored.
         """
         if leaf_size < 2:
             raise ValueError("leaf_size must be at least 2")
-        dealt, shards = _dealt(_usable(vectors), "shard", shard_bytes)
-        groups = fan_out(dealt, "dims", "shard").groupBy("dims", "shard")
-        return cls(materialize(groups.applyInArrow(lambda rows: _build_shard(leaf_size, rows), _TREES)), shards)
+        usable = _usable(vectors)
+        regions = _fit_regions(usable, shard_bytes, sample_size)
+        placed = _routed(usable.df, regions, lambda own, matrix, _: (slice(None), own.of_vectors(matrix)))
+        dealt, counts = _shares(placed, "shard", shard_bytes)
+        groups = fan_out(dealt, "dims", "region", "shard").groupBy("dims", "region", "shard")
+        return cls(materialize(groups.applyInArrow(lambda rows: _build_shard(leaf_size, rows), _TREES)), regions, counts)
+
+    @property
+    def shards(self) -> int:
+        return self.shard_counts.figures["total"]
 
     def search(
-        self, queries: DataFrame, k: int, relaxation: float | Calibration = Calibration(), block_bytes: int = 8 << 20
+        self, queries: DataFrame, k: int, relaxation: float | Calibration = Calibration(), block_bytes: int = 64 << 20
     ) -> DataFrame:
         """Each query's ``k`` largest inner products found: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
-        Queries are rows like the indexed ones, and each block of them meets each shard in a task of its own. A query
-        never finds its own id or a vector of another length, and gets fewer rows if there are fewer candidates. Ties
-        go to the smaller id. Unusable queries, no queries or an empty index give no rows.
+        Queries are rows like the indexed ones. In each of the two passes a tree is shuffled once, and again only for every
+        further ``block_bytes`` of queries that visit it. A query never finds its own id or a vector of another length, and
+        gets fewer rows if there are fewer candidates. Ties go to the smaller id. Unusable queries, no queries or an empty
+        index give no rows.
         """
         if k < 1 or (not isinstance(relaxation, Calibration) and relaxation < 1):
             raise ValueError("k and relaxation must be at least 1")
-        dealt, blocks = _dealt(_usable(queries), "block", block_bytes)
+        asked, visit = _usable(queries).df, partial(self._visit, k, relaxation, block_bytes)
+        unbounded = derive(asked, floor="double('-inf')")
+        found = visit(_routed(unbounded, self.regions, lambda own, matrix, _: (slice(None), own.of_queries(matrix))))
+        if not self.regions:
+            return found
+
+        found = materialize(found)
+        floors = found.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+        bounded = derive(asked.join(lookup_side(floors), "vec_id", "left"), floor="coalesce(floor, double('-inf'))")
+        factor = self._calibrate(bounded, k, relaxation) if isinstance(relaxation, Calibration) else relaxation
+        return _ranked(found.unionByName(visit(_routed(bounded, self.regions, partial(_other_regions, factor), False))), k)
+
+    def _visit(self, k: int, relaxation: float | Calibration, block_bytes: int, visitors: DataFrame) -> DataFrame:
+        """Search all shards of each query's ``region``."""
+        dealt, blocks = _shares(materialize(visitors), "block", block_bytes)
+        keys, search = ["dims", "region", "shard", "block"], partial(_search_shard, k, relaxation)
         sides = (
-            self.trees.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block"),
-            dealt.selectExpr("*", f"explode(sequence(0L, {self.shards - 1}L)) AS shard"),
-        )
-        trees, asked = (fan_out(side, "dims", "shard", "block").groupBy("dims", "shard", "block") for side in sides)
-        search = partial(_search_shard, k, relaxation)
-        found = trees.cogroup(asked).applyInArrow(
-            lambda tree, block: search(tree, block), "query_id bigint, vec_id bigint, score double"
+            derive(self.trees.join(blocks.for_join(), keys[:2]), block="explode(sequence(0L, blocks - 1))"),
+            derive(dealt.join(self.shard_counts.for_join(), keys[:2]), shard="explode(sequence(0L, shards - 1))"),
         )
-        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-        return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+        trees, asked = (fan_out(side, *keys).groupBy(*keys) for side in sides)
+        schema = "query_id bigint, vec_id bigint, score double"
+        return _ranked(trees.cogroup(asked).applyInArrow(lambda tree, block: search(tree, block), schema), k)
+
+    def _calibrate(self, bounded: DataFrame, k: int, calibration: Calibration) -> float:
+        """The largest factor for skipping regions that costs a sample of queries half the loss that is allowed."""
+        sample, factors = bounded.orderBy(F.xxhash64("vec_id")).limit(calibration.queries).toArrow(), []
+        for dims in self.regions.keys() & sample["dims"].to_pylist():
+            own, regions = sample.filter(pc.field("dims") == dims), self.regions[dims]
+            queries = _matrix(own["vector"])
+            trees = self.trees.where(f"dims = {dims}").select("region", "points")
+            scored = expand_batches(trees, ["points"], partial(_best_scores, queries, k), "query bigint, score double")
+            query, region, bounds = regions.within(queries, np.full(len(queries), np.inf))
+            reach = regions.distance_of(queries, own["floor"].to_numpy())[query] / np.maximum(bounds, SLACK**2)
+            limits = dict(zip(zip(query, region), np.where(bounds > 0, reach, np.inf)))
+            factors += [limits[row.query, row.region] for row in first_per_group(scored, ["query"], "score DESC", k).collect()]
+        return float(np.quantile(factors or [1], (1 - calibration.recall) / 2, method="lower").clip(1, _RELAXATIONS[-1]))
 
     def recall(self, queries: DataFrame, k: int, relaxation: float | Calibration = Calibration()) -> float:
         """The share of the exact neighbours of some queries that a relaxed search finds, for tuning the factor."""

@@ -28,7 +28,7 @@ def test_factor_one_is_exact_with_ties_copies_and_any_norms(spark, dims):
     odd = [None, [], [0.0] * dims, [9.0] * (dims + 1)]
     odd += [[bad] + [1.0] * (dims - 1) for bad in (None, math.nan, math.inf)]
     rows = table(spark, [*vectors.items(), *zip(range(1000, 2000, 10), odd), (None, [50.0] * dims), (10, vectors[10])])
-    index = VantageIndex.build(rows, shard_bytes=40_000, leaf_size=4)
+    index = VantageIndex.build(rows, shard_bytes=1000 * dims, leaf_size=4)
     found = index.search(rows.where("vec_id % 10 = 0"), 7, relaxation=1, block_bytes=6000).collect()
     assert index.shards > 1 and sorted(found) == list(brute_force(vectors, range(0, 900, 10), 7))
 
@@ -39,6 +39,19 @@ def test_calibration_keeps_the_recall_that_a_large_factor_loses(spark):
     assert index.recall(queries, 10, relaxation=6) < 0.7 and 0.93 < index.recall(queries, 10) < 1
 
 
+def test_a_query_visits_few_regions_however_many_there_are(spark, monkeypatch):
+    visits, visit = [], VantageIndex._visit
+    monkeypatch.setattr(VantageIndex, "_visit", lambda *given: visits.append(given[-1].count()) or visit(*given))
+    for count in (2000, 10_000):
+        matrix = np.random.default_rng(0).normal(size=(count, 4))
+        vectors = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+        rows = table(spark, list(vectors.items()))
+        index = VantageIndex.build(rows, shard_bytes=8000, leaf_size=16)
+        found = {(row.query_id, row.vec_id) for row in index.search(rows.where("vec_id < 200"), 10).collect()}
+        assert len(found & {(query, at) for query, _, at, _ in brute_force(vectors, range(200), 10)}) > 0.9 * 2000
+    assert index.shards >= 40 and sum(visits[2:]) < 2 * sum(visits[:2]) < 4 * 200
+
+
 def test_few_candidates_and_none(spark):
     rows, nothing = table(spark, [(1, [1.0, 0.0]), (2, [-2.0, 0.0])]), table(spark, [])
     index = VantageIndex.build(rows)
