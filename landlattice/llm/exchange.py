@@ -139,7 +139,8 @@ class Post:
         order = np.lexsort((columns[0], columns[-2]))
         addresses = columns[-2][order] // span
         firsts = np.flatnonzero(run_starts(addresses))
-        return write_messages(sender, np.append(firsts, len(order)), [column[order] for column in columns], addresses[firsts])
+        ordered = [column[order] for column in columns]
+        return write_messages(sender, np.append(firsts, len(order)), ordered, addresses[firsts])
 
 
 def receiver_of(inbox: pa.Table) -> int:
@@ -222,7 +223,9 @@ class TextGroups:
         replies = _in_each_group(there.deliver(self.apply(send, MESSAGES, earlier)), reply, MESSAGES)
         return Answers(back, back.deliver(replies))
 
-    def repeated_cells(self, cells_of: Callable[[pa.Table], np.ndarray], cells: int, ceiling: int = 2**32 - 1) -> Answers:
+    def repeated_cells(
+        self, cells_of: Callable[[pa.Table], np.ndarray], cells: int, ceiling: int = 2**32 - 1
+    ) -> Answers:
         """Count hits in an array of ``cells`` counters, and tell each group which of its cells were hit repeatedly.
 
         ``cells_of`` gives a group's hits. Its counters travel in sparse form and are summed range by range. The answers

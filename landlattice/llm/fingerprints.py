@@ -61,7 +61,7 @@ def simhash(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of equal bits in two fingerprints: 1 for equal texts, and about a half for those without common words."""
+    """The share of equal bits in two fingerprints: 1 for equal texts, and about a half without common words."""
     return 1 - F.bit_count(a.bitwiseXOR(b)) / BITS
 
 

@@ -87,7 +87,7 @@ def folded_root(leaf: str, witness: str) -> str:
 
 
 def _blocks(nodes: DataFrame, shape: Shape) -> DataFrame:
-    """The ``members`` of each aligned block, for nodes with a ``tree``, its ``size``, a ``position`` and a ``digest``."""
+    """The ``members`` of each aligned block, for nodes with a ``tree``, its ``size``, ``position`` and ``digest``."""
     others = (quoted(name) for name in nodes.columns if name not in ("tree", "size", "position"))
     dealt = fan_out(derive(nodes, block=f"position div {shape.block_size}"), "tree", "block")
     members = f"sort_array(collect_list(struct(position, {', '.join(others)})))"
@@ -114,7 +114,7 @@ def _block_witnesses(shape: Shape, sizes: pa.Array, blocks: pa.Array) -> Iterato
 
 
 def _climb(nodes: DataFrame, largest: int, shape: Shape) -> list[DataFrame]:
-    """``nodes`` and the tiers of block roots above them, up to the one in which even the ``largest`` tree is one node."""
+    """``nodes`` and the tiers of block roots above them, until even the ``largest`` tree is one node."""
     tiers = [nodes]
     while len(tiers) == 1 or largest > 1:
         added = "size bigint, digest string"

@@ -151,7 +151,8 @@ def _search_shard(k: int, relaxation: float | Calibration, trees: pa.Table, bloc
     tree = _Tree(points.reshape(-1, queries.shape[1]), *others)
     count = min(k + 1, len(tree.points))
     # A floor is lowered by what a matrix product may round differently, so that a tie with it is still found.
-    floors = block["floor"].to_numpy() - 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(tree.points, axis=1).max()
+    rounding = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(tree.points, axis=1).max()
+    floors = block["floor"].to_numpy() - rounding
     if isinstance(relaxation, Calibration):
         sample = np.argsort(mix(query_ids.view(np.uint64)))[: relaxation.queries]
         relaxation = tree.calibrate(queries[sample], floors[sample], count, relaxation.recall)
@@ -198,7 +199,7 @@ def _fit_regions(vectors: Measured, shard_bytes: int, sample_size: int) -> dict[
 
 
 def _routed(rows: DataFrame, regions: dict[int, Regions], route: Callable, home: bool = True) -> DataFrame:
-    """Repeat rows for each ``region`` that ``route`` gives them. Vectors of a rare length are at ``home`` in region 0."""
+    """Repeat rows for each ``region`` that ``route`` gives them. Those of a rare length have their ``home`` in 0."""
 
     def expand(dims: pa.Array, vectors: pa.Array, floors: pa.Array) -> Iterator[tuple]:
         for length in dims.unique().to_pylist():
@@ -251,7 +252,8 @@ class VantageIndex(NamedTuple):
         placed = _routed(usable.df, regions, lambda own, matrix, _: (slice(None), own.of_vectors(matrix)))
         dealt, counts = _shares(placed, "shard", shard_bytes)
         groups = fan_out(dealt, "dims", "region", "shard").groupBy("dims", "region", "shard")
-        return cls(materialize(groups.applyInArrow(lambda rows: _build_shard(leaf_size, rows), _TREES)), regions, counts)
+        trees = groups.applyInArrow(lambda rows: _build_shard(leaf_size, rows), _TREES)
+        return cls(materialize(trees), regions, counts)
 
     @property
     def shards(self) -> int:
@@ -262,10 +264,10 @@ class VantageIndex(NamedTuple):
     ) -> DataFrame:
         """Each query's ``k`` largest inner products found: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
-        Queries are rows like the indexed ones. In each of the two passes a tree is shuffled once, and again only for every
-        further ``block_bytes`` of queries that visit it. A query never finds its own id or a vector of another length, and
-        gets fewer rows if there are fewer candidates. Ties go to the smaller id. Unusable queries, no queries or an empty
-        index give no rows.
+        Queries are rows like the indexed ones. In each of the two passes a tree is shuffled once, and again only for
+        every further ``block_bytes`` of queries that visit it. A query never finds its own id or a vector of another
+        length, and gets fewer rows if there are fewer candidates. Ties go to the smaller id. Unusable queries, no
+        queries or an empty index give no rows.
         """
         if k < 1 or (not isinstance(relaxation, Calibration) and relaxation < 1):
             raise ValueError("k and relaxation must be at least 1")
@@ -279,7 +281,8 @@ class VantageIndex(NamedTuple):
         floors = found.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
         bounded = derive(asked.join(lookup_side(floors), "vec_id", "left"), floor="coalesce(floor, double('-inf'))")
         factor = self._calibrate(bounded, k, relaxation) if isinstance(relaxation, Calibration) else relaxation
-        return _ranked(found.unionByName(visit(_routed(bounded, self.regions, partial(_other_regions, factor), False))), k)
+        further = visit(_routed(bounded, self.regions, partial(_other_regions, factor), home=False))
+        return _ranked(found.unionByName(further), k)
 
     def _visit(self, k: int, relaxation: float | Calibration, block_bytes: int, visitors: DataFrame) -> DataFrame:
         """Search all shards of each query's ``region``."""
@@ -304,8 +307,10 @@ class VantageIndex(NamedTuple):
             query, region, bounds = regions.within(queries, np.full(len(queries), np.inf))
             reach = regions.distance_of(queries, own["floor"].to_numpy())[query] / np.maximum(bounds, SLACK**2)
             limits = dict(zip(zip(query, region), np.where(bounds > 0, reach, np.inf)))
-            factors += [limits[row.query, row.region] for row in first_per_group(scored, ["query"], "score DESC", k).collect()]
-        return float(np.quantile(factors or [1], (1 - calibration.recall) / 2, method="lower").clip(1, _RELAXATIONS[-1]))
+            neighbours = first_per_group(scored, ["query"], "score DESC", k).collect()
+            factors += [limits[row.query, row.region] for row in neighbours]
+        factor = np.quantile(factors or [1], (1 - calibration.recall) / 2, method="lower")
+        return float(factor.clip(1, _RELAXATIONS[-1]))
 
     def recall(self, queries: DataFrame, k: int, relaxation: float | Calibration = Calibration()) -> float:
         """The share of the exact neighbours of some queries that a relaxed search finds, for tuning the factor."""

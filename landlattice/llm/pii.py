@@ -121,7 +121,7 @@ def _email(cipher: Feistel) -> str:
 
 
 def _credential(cipher: Feistel) -> str:
-    """The label or key prefix stays, and so does punctuation, which at the value's ends does not change its pseudonym."""
+    """The label or key prefix stays. So does punctuation, which at the value's ends does not change its pseudonym."""
     head = text(rf"^(?:AKIA|[^=:]*+)[^\p{{L}}\p{{N}}]*+")
     value = r"regexp_extract(substr(_m, length(_head) + 1), r'(?s)^.*[\p{L}\p{M}\p{N}]', 0)"
     permuted = cipher.characters("_value", "'credential'", HEX_SAFE)

@@ -36,7 +36,7 @@ class Regions(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, longest: float, levels: int) -> Regions:
-        """Halve a sample at the median distance from well-spread points. The bounds hold for any vectors all the same."""
+        """Halve a sample at the median distance from well-spread points. The bounds then hold for any vectors."""
         held, vantage, radius = [lifted(sample, longest)], [], []
         for node in range((1 << levels) - 1):
             tried, half = held[node][:: max(len(held[node]) // 8, 1)], len(held[node]) // 2

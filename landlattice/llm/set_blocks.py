@@ -128,7 +128,8 @@ def _overlapping_tiles(members: DataFrame, seed: int, is_hub: str = "false") ->
 def _tile_pairs(members: DataFrame) -> DataFrame:
     """Each ``node`` with the ``meetings`` in which the guests of its block meet all members. Hosts need not meet."""
     half = _TASK_WEIGHT // 2
-    tiled = derive(members, guests=f"ceil(guest_weight / {half})", hosts=f"ceil((block_weight - guest_weight) / {half})")
+    tiles = {"guests": f"ceil(guest_weight / {half})", "hosts": f"ceil((block_weight - guest_weight) / {half})"}
+    tiled = derive(members, **tiles)
     placed = derive(tiled, tile="IF(is_host, guests + pmod(xxhash64(node), hosts), pmod(xxhash64(node), guests))")
     others = "array_remove(sequence(0L, guests + IF(is_host, 0, hosts) - 1), tile)"
     meetings = f"transform({others}, other -> xxhash64(block, least(tile, other), greatest(tile, other)))"

@@ -26,7 +26,9 @@ def whole_tree(leaves, arity):
         for witness, at in zip(witnesses, places):
             first = at - at % arity
             witness.append(("".join(level[first:at]), "".join(level[at + 1 : first + arity])))
-        level, places = [sha(*level[at : at + arity]) for at in range(0, len(level), arity)], [at // arity for at in places]
+        level, places = [
+            sha(*level[at : at + arity]) for at in range(0, len(level), arity)
+        ], [at // arity for at in places]
     return level[0], witnesses
 
 
@@ -88,7 +90,9 @@ def test_entries_equal_brute_force_whatever_the_blocks(spark, shape):
 
 def test_verifying_tells_changed_missing_and_added_rows(spark, either_join):
     # The changes are made up for the test.
-    kept = [(at, "web", "en", 4, "Text") for at in range(5, 30)] + [(None, None, None, None, None), (1, "a", "en", 1, "x")]
+    kept = [(at, "web", "en", 4, "Text") for at in range(5, 30)] + [
+        (None, None, None, None, None), (1, "a", "en", 1, "x")
+    ]
     before = [(0, "web", "en", 4, "Text"), (1, "a", "en", 1, "y"), (2, "ab", "c", 0, ""), (3, "web", "en", 0, None)]
     after = [(0, "web", "en", 4, "text"), (1, "a", "en", 1, "z"), (2, "a", "bc", 0, ""), (3, "web", "en", 0, "")]
     removed, added = (4, "web", "en", 4, "gone"), (99, "web", "en", 3, "new")

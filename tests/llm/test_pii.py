@@ -178,7 +178,9 @@ def test_a_value_that_is_its_own_pseudonym_is_not_reported(spark):
 
 
 def plain_round_function(name, tweak, turn, half):
-    return hashlib.new(name, f"{hashlib.sha256(SECRET.encode()).hexdigest()}|{tweak}|{turn}|{half}".encode()).hexdigest()
+    return hashlib.new(
+        name, f"{hashlib.sha256(SECRET.encode()).hexdigest()}|{tweak}|{turn}|{half}".encode()
+    ).hexdigest()
 
 
 def plain_number(value, high, low, tweak):
@@ -202,7 +204,9 @@ def test_a_plain_feistel_network_gives_the_same_pseudonyms(replaced):
     wanted = {"a@example.com": plain_letters("a", "example.com") + "@example.com"}
     wanted["somebody@example.com"] = plain_letters("somebody", "example.com") + "@example.com"
     for address in VALID["ipv4"]:
-        wanted[address] = str(ipaddress.ip_address(plain_number(int(ipaddress.ip_address(address)), 2**16, 2**16, "ipv4")))
+        wanted[address] = str(
+            ipaddress.ip_address(plain_number(int(ipaddress.ip_address(address)), 2**16, 2**16, "ipv4"))
+        )
     for day in VALID["date"][len(SAME_DAY) :]:
         days = plain_number((date.fromisoformat(day) - date(1900, 1, 1)).days, 17, 4297, "date")
         wanted[day] = str(date(1900, 1, 1) + timedelta(days))

@@ -20,7 +20,9 @@ def test_relays_change_no_result(spark, monkeypatch):
     docs = documents(spark, corpus(40) + odd_documents())
 
     def results():
-        scores = train_kneser_ney(docs, order=2, shard_text_bytes=30_000).score(docs).selectExpr("doc_id", "round(score, 6)")
+        scores = train_kneser_ney(
+            docs, order=2, shard_text_bytes=30_000
+        ).score(docs).selectExpr("doc_id", "round(score, 6)")
         cleaned = remove_repeated_passages(docs, group_bytes=17_000).drop("removed_spans")
         return [bag(result) for result in (scores, cleaned, jaccard_components(docs, group_bytes=50_000))]
 
@@ -37,7 +39,9 @@ def test_no_sender_writes_more_than_the_fan_out(spark, monkeypatch, count, hops)
 
     def send(rows):
         own = rows["id"][0].as_py()
-        return post.write(own, np.arange(count, dtype=np.int32), [np.arange(count, dtype=np.uint64), np.full(count, own, "i2")])
+        return post.write(
+            own, np.arange(count, dtype=np.int32), [np.arange(count, dtype=np.uint64), np.full(count, own, "i2")]
+        )
 
     def receive(inbox):
         (keys, values), senders = post.read(inbox)
