@@ -85,7 +85,8 @@ def meets_box(geom: str, box: Sequence[str]) -> str:
     An edge meets the box if their bounds overlap and the box's corners are not all on one side of it.
     """
     west, south, east, north = box
-    has_vertex = f"exists({vertices(geom)}, _v -> _v.x >= {west} AND _v.x <= {east} AND _v.y >= {south} AND _v.y <= {north})"
+    is_in_box = f"_v.x >= {west} AND _v.x <= {east} AND _v.y >= {south} AND _v.y <= {north}"
+    has_vertex = f"exists({vertices(geom)}, _v -> {is_in_box})"
     sides = ", ".join(left_of_edge(x, y, "_e.") for x in (west, east) for y in (south, north))
     overlaps = " AND ".join(
         f"greatest(_e.{axis}1, _e.{axis}2) >= {low} AND least(_e.{axis}1, _e.{axis}2) <= {high}"

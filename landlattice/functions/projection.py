@@ -283,12 +283,14 @@ def convert_parts(parts: str, source: int | str, target: int | str) -> str:
     def one_way(nested: str, srid: int | str, way: str, direction: str) -> str:
         if isinstance(srid, int):
             return moved(nested, getattr(_system(srid), way))
-        cases = (f"WHEN {test} THEN {moved(nested, getattr(system, way))}" for test, system in _systems_by_row(srid).items())
+        systems = _systems_by_row(srid).items()
+        cases = (f"WHEN {test} THEN {moved(nested, getattr(system, way))}" for test, system in systems)
         return f"CASE {' '.join(cases)} ELSE {_refusal(direction, srid)} END"
 
     if isinstance(source, int) and isinstance(target, int):
         return moved(parts, _formulas(source, target))
-    both_ways = let("_degrees", one_way(parts, source, "to_lon_lat", "from"), one_way("_degrees", target, "from_lon_lat", "to"))
+    in_degrees = one_way(parts, source, "to_lon_lat", "from")
+    both_ways = let("_degrees", in_degrees, one_way("_degrees", target, "from_lon_lat", "to"))
     return f"IF({source} = {target}, {parts}, {both_ways})"
 
 

@@ -31,7 +31,9 @@ def _crossings(start: np.ndarray, step: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def shares_by_cover(box: np.ndarray, footprints: Sequence[list[Part]], covered: list[Part]) -> tuple[np.ndarray, np.ndarray]:
+def shares_by_cover(
+    box: np.ndarray, footprints: Sequence[list[Part]], covered: list[Part]
+) -> tuple[np.ndarray, np.ndarray]:
     """Shares of a box that no ``covered`` polygon holds, and a matrix of which footprints lie over each.
 
     The box is cut into upright slabs in which no edges end or cross. Going up the middle of a slab, each edge switches

@@ -58,7 +58,8 @@ def _dates(texts: pa.Array) -> pa.Array:
 def decode_column(cells: np.ndarray, encoding: str, kind: str) -> pa.Array:
     """One field of many records, a row of bytes each, as a Spark type. Blank and unfit values are null."""
     is_filled = (cells != ord(" ")) & (cells != 0)
-    is_kept = np.logical_or.accumulate(is_filled, axis=1) & np.logical_or.accumulate(is_filled[:, ::-1], axis=1)[:, ::-1]
+    from_first, from_last = (np.logical_or.accumulate(is_filled[:, ::step], axis=1) for step in (1, -1))
+    is_kept = from_first & from_last[:, ::-1]
     texts = only_where(is_filled.any(axis=1), decoded(cells[is_kept], is_kept.sum(axis=1), encoding))
     if kind == "date":
         return _dates(texts)

@@ -47,6 +47,6 @@ def hit_windows(
         is_open = meets & (first < last).any(axis=1) & ((first < least[pair]) | (last > greatest[pair])).any(axis=1)
         pair, first, last = pair[is_open], first[is_open], last[is_open]
         is_cut, middle = np.arange(2) == (last - first).argmax(axis=1, keepdims=True), first + (last - first) // 2
-        halves = np.vstack([first, np.where(is_cut, middle + 1, first)]), np.vstack([np.where(is_cut, middle, last), last])
-        pair, (first, last) = np.tile(pair, 2), halves
+        lower_last, upper_first = np.where(is_cut, middle, last), np.where(is_cut, middle + 1, first)
+        pair, first, last = np.tile(pair, 2), np.vstack([first, upper_first]), np.vstack([lower_last, last])
     return least, greatest

@@ -44,7 +44,7 @@ def require_records(shp: BinaryIO, shx: BinaryIO, count: int) -> None:
 
 
 def read_records(shp: BinaryIO, shx: BinaryIO, numbers: range) -> tuple[bytes, np.ndarray]:
-    """Consecutive records in one read, and the start and end of each in it. One that is not within the file is empty."""
+    """Consecutive records in one read, and the start and end of each in it. One beyond the file's end is empty."""
     spans = _spans(shx, numbers)
     is_sound = spans[:, 1] <= shp.seek(0, io.SEEK_END)
     if not is_sound.any():
@@ -56,7 +56,7 @@ def read_records(shp: BinaryIO, shx: BinaryIO, numbers: range) -> tuple[bytes, n
 def decode(content: bytes, spans: np.ndarray) -> tuple[pa.Array, FlatParts]:
     """The kind and the parts of each record, without Z or M. Null, unknown and damaged shapes have no kind."""
     data, (starts, ends) = np.frombuffer(content + bytes(_RINGS_AT + 4), np.uint8), spans.T
-    code, first, second = (values_at(data, starts + at, "<u4").astype(np.int64) for at in (0, _COUNTS_AT, _COUNTS_AT + 4))
+    code, first, second = values_at(data, starts[:, None] + [0, _COUNTS_AT, _COUNTS_AT + 4], "<u4").astype(np.int64).T
     shape = np.where(code < 30, code % 10, 0)
     layouts = [shape == _POINT, shape == _MULTIPOINT, has_rings := (shape == _POLYLINE) | (shape == _POLYGON)]
     vertices = np.select(layouts, [1, first, second])
@@ -74,7 +74,8 @@ def decode(content: bytes, spans: np.ndarray) -> tuple[pa.Array, FlatParts]:
     ring, number = expand_ranges(np.zeros_like(counts), counts[order])
     xy = values_at(data, (ring_at[order][ring] + 16 * number)[:, None] + [0, 8], "<f8")
     parts = np.bincount(record[opens_part], minlength=len(starts))
-    flat = FlatParts(xy, offsets_of(counts[order]), np.append(np.flatnonzero(opens_part), len(order)), offsets_of(parts))
+    part_offsets = np.append(np.flatnonzero(opens_part), len(order))
+    flat = FlatParts(xy, offsets_of(counts[order]), part_offsets, offsets_of(parts))
 
     kinds = pa.array(["POINT", "MULTIPOINT", "LINESTRING", "MULTILINESTRING", "POLYGON", "MULTIPOLYGON"])
     return kinds.take(pa.array(np.select(layouts, [0, 1, shape - (parts == 1)]), mask=~is_sound)), flat
@@ -89,6 +90,7 @@ def _nesting(
         own = range(firsts[record], firsts[record + 1])
         loose = [np.frombuffer(data, "<f8", 2 * counts[at], ring_at[at]).reshape(-1, 2) for at in own]
         numbers = dict(zip(map(id, loose), own))
-        nested = [(numbers[id(ring)], not at) for part in nest_rings(loose, shell_turn=-1) for at, ring in enumerate(part)]
+        polygons = nest_rings(loose, shell_turn=-1)
+        nested = [(numbers[id(ring)], ring is part[0]) for part in polygons for ring in part]
         order[own], opens_part[own] = zip(*nested)
     return order, opens_part

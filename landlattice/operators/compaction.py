@@ -48,7 +48,8 @@ def expand_cells(cells: DataFrame, resolution: int) -> DataFrame:
 def _untouched_siblings(touched: DataFrame, resolution: int) -> DataFrame:
     """The largest cells without a touched descendant, as far as they are small enough to lie inside the polygon."""
     levels = derive(touched, _level=f"explode(sequence(_polygon.coarsest, {resolution}))")
-    ancestors = derive(levels, _own=cell_parent("cellid", "_level"), _parent=cell_parent("cellid", "nullif(_level - 1, -1)"))
+    own, parent = (cell_parent("cellid", level) for level in ("_level", "nullif(_level - 1, -1)"))
+    ancestors = derive(levels, _own=own, _parent=parent)
     families = summarise(ancestors, ["_polygon", "_parent"], _touched="collect_set(_own)")
     children = f"IF(_parent IS NULL, {BASE_CELLS}, {cell_children('_parent')})"
     return families.selectExpr("_polygon", f"explode(array_except({children}, _touched)) AS cellid")
@@ -83,14 +84,20 @@ def cover_polygons(polygons: DataFrame, key: str, resolution: int) -> DataFrame:
     outlines = geometry_to_wkt(shapes, "geom_4326").select("_polygon.key", "geom_4326").hint("merge")
     firsts = summarise(cells, ["key"], cellid="min(cellid)").join(outlines, "key")
     return cells.join(firsts.hint("merge"), ["key", "cellid"], "left").selectExpr(
-        f"key AS {key}", "cellid", f"{cell_resolution('cellid')} AS resolution", "chip IS NULL AS core", "chip", "geom_4326"
+        f"key AS {key}",
+        "cellid",
+        f"{cell_resolution('cellid')} AS resolution",
+        "chip IS NULL AS core",
+        "chip",
+        "geom_4326",
     )
 
 
 def with_cover_cells(points: DataFrame, cover: DataFrame, cell: str = "h3", output: str = "cellid") -> DataFrame:
     """Repeat points with the ancestor of their cell at each resolution that a cover uses."""
     levels = cover.selectExpr("sort_array(collect_set(resolution))").first()[0]
-    return derive(points, **{output: f"explode(array({', '.join(cell_parent(cell, level) for level in levels or [0])}))"})
+    ancestors = ", ".join(cell_parent(cell, level) for level in levels or [0])
+    return derive(points, **{output: f"explode(array({ancestors}))"})
 
 
 def join_points_in_cover(points: DataFrame, cover: DataFrame, key: str, resolution: int, cell: str = "h3") -> DataFrame:

@@ -12,7 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlattice.execution import concurrently, derive, derive_once, fan_out, lookup_side, materialize, measure, summarise
+from landlattice.execution import (
+    concurrently,
+    derive,
+    derive_once,
+    fan_out,
+    lookup_side,
+    materialize,
+    measure,
+    summarise,
+)
 from landlattice.functions.geometry import BOX
 from landlattice.functions.sql import double, quoted
 from landlattice.operators.features import first_per_group, stack
@@ -60,17 +69,20 @@ def _candidates(asked: DataFrame, offered: DataFrame, score: float) -> DataFrame
     least = double(score - 1e-9)
     asked, offered = (postings.where(f"rest >= {least} * size") for postings in (asked, offered))
     pairs = fan_out(asked, "name").join(lookup_side(offered.toDF("entry", "_size", "trigram", "_rest")), "trigram")
-    return pairs.where(f"least(rest, _rest) * (1 + {least}) >= {least} * (size + _size)").select("name", "entry").distinct()
+    has_enough = f"least(rest, _rest) * (1 + {least}) >= {least} * (size + _size)"
+    return pairs.where(has_enough).select("name", "entry").distinct()
 
 
 def _best_matches(names: DataFrame, entries: DataFrame, min_score: float) -> DataFrame:
     """The best entry of each ``name`` that has one, where both sides are distinct sets of trigrams."""
-    matches = [derive(entries.join(names.hint("merge"), "name", "left_semi"), score="1D").select("name", *MATCH_COLUMNS)]
+    equal = entries.join(names.hint("merge"), "name", "left_semi")
+    matches = [derive(equal, score="1D").select("name", *MATCH_COLUMNS)]
     waiting = measure(names.join(entries.hint("merge"), "name", "left_anti"))
     if not waiting.rows or min_score == 1:
         return matches[0]
 
-    frequencies = lookup_side(summarise(entries.selectExpr("explode(trigrams) AS trigram"), ["trigram"], holders="count(1)"))
+    held = entries.selectExpr("explode(trigrams) AS trigram")
+    frequencies = lookup_side(summarise(held, ["trigram"], holders="count(1)"))
     asked, offered = (_rarest_first(side, frequencies) for side in (waiting.df, entries))
     described = lookup_side(entries.withColumnsRenamed({"name": "entry", "trigrams": "_trigrams"}))
     for score in sorted({max(_CLOSE_SCORE, min_score), min_score}, reverse=True):
@@ -88,7 +100,8 @@ def geocode(searches: DataFrame, column: str, gazetteer: DataFrame, min_score: f
 
     The ``score`` is the number of trigrams of ``with_trigrams`` in both names divided by those in either, so case,
     accents, word order and a trailing ", State, Country" do not matter. Of the entries with a usable box that reach
-    ``min_score``, the highest score wins, then the highest importance, then the lowest id. Wordless texts match nothing.
+    ``min_score``, the highest score wins, then the highest importance, then the lowest id. Wordless texts match
+    nothing.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1")

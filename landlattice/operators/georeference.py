@@ -32,7 +32,8 @@ def with_lon_lat_box(df: DataFrame, box: Sequence[str] = TILE_BOX, srid: str = "
     @F.arrow_udf(", ".join(f"{edge} double" for edge in BOX))
     def extents(rectangles: pa.Array, srids: pa.Array) -> pa.Array:
         edges = rectangles.flatten().to_numpy(zero_copy_only=False).reshape(-1, 4)
-        return pa.StructArray.from_arrays((lon_lat_extents(edges[:, :2], edges[:, 2:], srids.to_numpy()) + _SLACK).T, BOX)
+        boxes = lon_lat_extents(edges[:, :2], edges[:, 2:], srids.to_numpy()) + _SLACK
+        return pa.StructArray.from_arrays(boxes.T, BOX)
 
     boxed = with_column_once(df, "_extent", extents(F.expr(f"array({', '.join(box)})"), F.expr(srid)))
     return boxed.select("*", "_extent.*").drop("_extent")

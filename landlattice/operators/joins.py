@@ -82,7 +82,8 @@ def _join_on_cell(points: DataFrame, cells: DataFrame, cell: str, slots: CellSlo
     """With the ``slots`` of points that are stored in buckets, the join is on their ``slot`` and does not move them."""
     if slots is None:
         return points.join(lookup_side(cells), F.expr(f"{cell} = cellid"))
-    return points.join(lookup_side(slots.spread(cells, "cellid", "_slot")), F.expr("slot = _slot")).drop("slot", "_slot")
+    spread = lookup_side(slots.spread(cells, "cellid", "_slot"))
+    return points.join(spread, F.expr("slot = _slot")).drop("slot", "_slot")
 
 
 def join_points_along_lines(

@@ -23,9 +23,10 @@ _AXES = {"row": "height", "col": "width"}
 def _assembled(parts: DataFrame, keys: list[str], side: int, **aggregates: str) -> DataFrame:
     """One square array, ``_cells``, per group of rows with ``_runs`` of cells, each ``at`` its place. Gaps hold 0."""
     closing = f"struct({side * side} AS at, CAST(array() AS array<double>) AS cells)"
-    grouped = summarise(parts, keys, _runs=f"array_append(sort_array(flatten(collect_set(_runs))), {closing})", **aggregates)
+    runs = f"array_append(sort_array(flatten(collect_set(_runs))), {closing})"
     gap = "array_repeat(0D, run.at - IF(no = 0, 0, _runs[no - 1].at + size(_runs[no - 1].cells)))"
-    return derive_once(grouped, _cells=f"flatten(transform(_runs, (run, no) -> concat({gap}, run.cells)))").drop("_runs")
+    cells = f"flatten(transform(_runs, (run, no) -> concat({gap}, run.cells)))"
+    return derive_once(summarise(parts, keys, _runs=runs, **aggregates), _cells=cells).drop("_runs")
 
 
 def coarsen_bands(tiles: DataFrame, factor: int = 2) -> DataFrame:
@@ -33,8 +34,9 @@ def coarsen_bands(tiles: DataFrame, factor: int = 2) -> DataFrame:
     if factor < 1 or TILE_SIZE % factor:
         raise ValueError(f"the factor must divide {TILE_SIZE}")
     across = TILE_SIZE // factor
+    pixel = "IF({col} < width, nvl(get(pixels, ({row}) * width + {col}), 0), 0)"
     values = [
-        f"IF({factor} * j + {right} < width, nvl(get(pixels, ({factor} * i + {down}) * width + {factor} * j + {right}), 0), 0)"
+        pixel.format(row=f"{factor} * i + {down}", col=f"{factor} * j + {right}")
         for down, right in product(range(factor), repeat=2)
     ]
     mean = f"(0D + {' + '.join(values)}) / greatest({' + '.join(f'sign({value})' for value in values)}, 1)"
@@ -67,9 +69,14 @@ def _surroundings(coarse: DataFrame, keys: list[str], factor: float, side: int)
     parts = coarse
     for axis, size in _AXES.items():
         own, first = f"_own_{axis}", _first_needed(axis, factor)
-        ends = (f"int(floor(({cell}) * {double(factor / TILE_SIZE)}))" for cell in (f"{own} - {side}", f"{own} + {size} + 1"))
-        parts = derive(derive(parts, **{own: f"{TILE_SIZE} * tile_{axis}"}), **{f"tile_{axis}": f"explode(sequence({', '.join(ends)}))"})
-        shared = {f"_from_{axis}": f"greatest({first}, {own})", f"_to_{axis}": f"least({first} + {side}, {own} + {size})"}
+        reach = f"{own} - {side}", f"{own} + {size} + 1"
+        ends = ", ".join(f"int(floor(({cell}) * {double(factor / TILE_SIZE)}))" for cell in reach)
+        parts = derive(parts, **{own: f"{TILE_SIZE} * tile_{axis}"})
+        parts = derive(parts, **{f"tile_{axis}": f"explode(sequence({ends}))"})
+        shared = {
+            f"_from_{axis}": f"greatest({first}, {own})",
+            f"_to_{axis}": f"least({first} + {side}, {own} + {size})",
+        }
         parts = derive(parts, **shared).where(f"_from_{axis} < _to_{axis}")
     place = f"(i - {_first_needed('row', factor)}) * {side} + _from_col - {_first_needed('col', factor)}"
     cells = "slice(pixels, (i - _own_row) * width + _from_col - _own_col + 1, _to_col - _from_col)"
@@ -77,7 +84,9 @@ def _surroundings(coarse: DataFrame, keys: list[str], factor: float, side: int)
     return _assembled(derive(parts, _runs=f"transform(sequence(_from_row, _to_row - 1), i -> {line})"), keys, side)
 
 
-def resample_onto(fine: DataFrame, arrays: Sequence[str], coarse: DataFrame, output: str, factor: float = 2) -> DataFrame:
+def resample_onto(
+    fine: DataFrame, arrays: Sequence[str], coarse: DataFrame, output: str, factor: float = 2
+) -> DataFrame:
     """``raster_to_pixels`` of the ``fine`` tiles, with the bilinear value of one ``coarse`` band at each pixel.
 
     The value is the weighted mean of those of the four nearest cells of the scene that have data, whichever tile they
@@ -98,4 +107,5 @@ def resample_onto(fine: DataFrame, arrays: Sequence[str], coarse: DataFrame, out
         weights[f"_weight{number}"] = f"IF(_value{number} = 0, 0D, {share})"
     total = " + ".join(map(" * ".join, zip(weights, values)))
     weighed = derive(derive(derive(pixels, **places), **values), **weights)
-    return derive(weighed, **{output: f"try_divide({total}, {' + '.join(weights)})"}).drop("_cells", *places, *values, *weights)
+    mean = f"try_divide({total}, {' + '.join(weights)})"
+    return derive(weighed, **{output: mean}).drop("_cells", *places, *values, *weights)

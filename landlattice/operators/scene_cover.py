@@ -86,15 +86,17 @@ def _shortlists(scored: DataFrame, length: int) -> DataFrame:
 
 def _is_near(part: str, parts: str) -> str:
     sides = f"flatten({part})", f"flatten(flatten({parts}))"
-    return " AND ".join(f"array_min({a}.{axis}) < array_max({b}.{axis})" for a, b in (sides, sides[::-1]) for axis in "xy")
+    tests = (f"array_min({a}.{axis}) < array_max({b}.{axis})" for a, b in (sides, sides[::-1]) for axis in "xy")
+    return " AND ".join(tests)
 
 
 def cover_with_scenes(places: DataFrame, scenes: DataFrame, shortlist: int = 32) -> DataFrame:
     """For each ``place_id`` whose lon/lat box has an area, the scenes to take, by their ``footprint`` geometry.
 
-    A scene's ``gain`` is the share of the box, in the lon/lat plane, that it covers and no earlier pick does. The greatest
-    gain is picked, of tying ones the newest scene and then the lowest id, until none is above ``LEAST_GAIN``. Picks have a
-    ``pick_no`` from 1 and the ``uncovered_share`` after them. A place without any has one row, with the number 0.
+    A scene's ``gain`` is the share of the box, in the lon/lat plane, that it covers and no earlier pick does. The
+    greatest gain is picked, of tying ones the newest scene and then the lowest id, until none is above ``LEAST_GAIN``.
+    Picks have a ``pick_no`` from 1 and the ``uncovered_share`` after them. A place without any has one row, with the
+    number 0.
 
     The length of the ``shortlist`` changes the number of passes, and no result.
     """
@@ -102,7 +104,7 @@ def cover_with_scenes(places: DataFrame, scenes: DataFrame, shortlist: int = 32)
         raise ValueError(f"the shortlist must hold 1 to {MOST_FOOTPRINTS} scenes")
     areas = places.where("west < east AND south < north").select("place_id", *BOX)
     # A satellite takes the same footprint again and again, and only its newest scene can be picked.
-    outlined = derive(scenes, parts="footprint.parts", **bounds("footprint")).select("scene_id", "sensed_at", "parts", *BOX)
+    outlined = derive(scenes, **bounds("footprint")).select("scene_id", "sensed_at", "footprint.parts", *BOX)
     candidates = join_overlapping_boxes(
         derive(areas, state=f"struct(array({', '.join(BOX)}) AS box, 0 AS picked, 1D AS uncovered)"),
         first_per_group(outlined, ["parts"], NEWEST_FIRST),
@@ -115,7 +117,7 @@ def cover_with_scenes(places: DataFrame, scenes: DataFrame, shortlist: int = 32)
         passes.append(measure(picks, is_open="max(is_open)"))
         if not passes[-1].figures["is_open"]:
             break
-        progress = {"picked": "max(pick_no)", "uncovered": "min(uncovered)", "added": "flatten(collect_list(scene.parts))"}
+        progress = dict(picked="max(pick_no)", uncovered="min(uncovered)", added="flatten(collect_list(scene.parts))")
         unfinished = summarise(passes[-1].df.where("is_open"), ["place_id"], **progress)
         candidates = derive(
             scored.join(lookup_side(unfinished.where(f"uncovered > {double(LEAST_GAIN)}")), "place_id"),

@@ -63,7 +63,7 @@ def tessellate_polygons(df: DataFrame, resolution: int, geom: str = "geom", outl
 
 
 def border_chips(df: DataFrame, resolution: int, geom: str = "geom") -> DataFrame:
-    """The chips of ``tessellate_polygons`` that are not core. Blocks within a polygon are dropped as soon as they arise."""
+    """The chips of ``tessellate_polygons`` that are not core. Blocks within a polygon are dropped as they arise."""
     cut = partial(polygon_blocks, resolution, border_only=True)
     blocks = expand_batches(_parts(df, geom, resolution), [geom], cut, f"_piece {PARTS_TYPE}, _block array<double>")
     chips = expand_batches(fan_out(blocks), ["_piece", "_block"], partial(polygon_chips, resolution), CHIP_SCHEMA)

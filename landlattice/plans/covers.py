@@ -20,7 +20,7 @@ def cover_table(layer: str) -> str:
 
 
 def store_cover(tables: Namespace, layer: str, polygons: DataFrame, resolution: int = FINE_RESOLUTION) -> DataFrame:
-    """Replace a layer's table with the ``cover_polygons`` of lon/lat polygons by ``feature_id``, and list polar ones."""
+    """Replace a layer's table with the ``cover_polygons`` of lon/lat polygons by ``feature_id``. List polar ones."""
     table, polygons = cover_table(layer), materialize(polygons.select("feature_id", "geom"))
     tables.overwrite_table(reject_table(table), polar_rejects(polygons, resolution))
     cover = cover_polygons(polygons, "feature_id", resolution)
@@ -49,7 +49,8 @@ def compact_flood_cover(
     polygons = shapes.where(one_of("geom.kind", POLYGONS)).selectExpr(f"{DATASETS[layer].key} AS feature_id", "geom")
     cover = store_cover(tables, layer, polygons, resolution).select("feature_id", "cellid", "resolution", "core")
 
-    pairs = points_in_stored_cover(tables, layer, usable_points(spark, data_dir, "addresses").select("ufi", "lon", "lat"))
+    addresses = usable_points(spark, data_dir, "addresses").select("ufi", "lon", "lat")
+    pairs = points_in_stored_cover(tables, layer, addresses)
     by_fine_cell = summarise(pairs, ["feature_id", "h3"], addresses="count(DISTINCT ufi)")
     counts = summarise(with_cover_cells(by_fine_cell, cover), ["feature_id", "cellid"], addresses="sum(addresses)")
     return cover.join(counts.hint("merge"), ["feature_id", "cellid"], "left").fillna(0, ["addresses"])

@@ -89,7 +89,8 @@ class Deliveries:
     def store(self, *layers: str, registers: Loaded | None = None) -> dict[str, DataFrame]:
         """Replace the raw tables of some layers, and ``delivery_problems`` with all that could not be read so far.
 
-        The records of address ``registers`` join the delivered addresses, and their rejects go to ``register_problems``.
+        The records of address ``registers`` join the delivered addresses, and their rejects go to
+        ``register_problems``.
         """
         raw = {BRONZE_TABLES[layer][0]: self.raw_layer(layer) for layer in layers}
         reports = {"delivery_problems": stack(self._problems)}
@@ -140,7 +141,9 @@ def find_flooded_addresses(spark: SparkSession, archive_dir: str, namespace: str
     outlines = geometry_from_wkt(stored_outlines(tables, "silver_flooding"), "geom_4326", LON_LAT, G.POLYGONS)
     day = "try_cast(flood_obs_ AS DATE) AS observed_on"
     pairs = join_points_in_polygons(
-        addresses.selectExpr("archive_path AS address_archive", "record_no AS line_no", "ufi", "ezi_address", "lon", "lat"),
+        addresses.selectExpr(
+            "archive_path AS address_archive", "record_no AS line_no", "ufi", "ezi_address", "lon", "lat"
+        ),
         index_of(outlines.selectExpr("archive_path AS flood_archive", "record_no", day, "geom")),
     )
     return tables.overwrite_table("delivered_address_in_flood_zone", pairs)
@@ -166,7 +169,9 @@ def answer_deliveries(
     return tables.overwrite_table("delivery_answers", stored_pairs(tables))
 
 
-def extract_by_area(spark: SparkSession, archive_dir: str, areas: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def extract_by_area(
+    spark: SparkSession, archive_dir: str, areas: DataFrame, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
     """One row per lon/lat box and delivered shape that have a point in common, straight from the shapefiles.
 
     A row has the area's other columns, where the record is, its ``ufi``, whether the box has it ``contained``, and its

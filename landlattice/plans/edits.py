@@ -87,7 +87,7 @@ class FloodExposure:
         self._tables, self._floods = tables, floods
 
     def start_from(self, addresses: DataFrame) -> None:
-        """Test one raw address row per ``pfi`` and keep the pairs in ``flood_exposure_at_start``, unless that exists."""
+        """Test one raw address row per ``pfi`` and keep the pairs in ``flood_exposure_at_start``, unless it exists."""
         if not self._tables.has_table(_EXPOSURE_AT_START):
             pairs = materialize(self._tested(_as_unedited(addresses)))
             self._store(pairs)

@@ -95,13 +95,14 @@ def _store_chips(
 
 
 def _conformed(raw: DataFrame, layer: str) -> DataFrame:
-    """Exactly the columns of a layer's input table and the ``SOURCE_COLUMNS``. Delivered floods get an id from those."""
+    """Exactly the columns of a layer's input table and the ``SOURCE_COLUMNS``, which give delivered floods an id."""
     given = {name.lower(): name for name in raw.columns}
     given.setdefault("feature_id", f"shiftrightunsigned(xxhash64({', '.join(SOURCE_COLUMNS)}), 1)")
-    given["record_no"] = f"coalesce({', '.join(given.get(name, 'NULL') for name in ('record_no', 'line_no', 'object_id'))})"
+    numbers = (given.get(name, "NULL") for name in ("record_no", "line_no", "object_id"))
+    given["record_no"] = f"coalesce({', '.join(numbers)})"
     fields = StructType.fromDDL(f"{DATASETS[layer].schema}, archive_path string, record_no int")
-    typed = (f"try_cast({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
-    return raw.selectExpr(*typed).drop(*_UNUSED)
+    typed = (F.expr(given.get(field.name, "NULL")).try_cast(field.dataType).alias(field.name) for field in fields)
+    return raw.select(*typed).drop(*_UNUSED)
 
 
 def index_layer(tables: Namespace, layer: str, raw: DataFrame) -> DataFrame:
@@ -123,11 +124,13 @@ def feature_key(chips: DataFrame) -> str:
 
 def outlined_chips(tables: Namespace, table: str) -> DataFrame:
     """Make the view ``<table>_outlined``, in which every chip has its polygon's WKT, for hand-written joins."""
-    stored, view, key = tables.identifier(table), tables.identifier(f"{table}_outlined"), feature_key(tables.scan_table(table))
+    stored, view = tables.identifier(table), tables.identifier(f"{table}_outlined")
+    key = feature_key(tables.scan_table(table))
     tables.spark.sql(
         f"""CREATE OR REPLACE VIEW {view} AS
         SELECT chips.* EXCEPT (geom_4326), _outline AS geom_4326 FROM {stored} chips
-        JOIN (SELECT {key} AS _feature, geom_4326 AS _outline FROM {stored} WHERE geom_4326 IS NOT NULL) ON {key} = _feature"""
+        JOIN (SELECT {key} AS _feature, geom_4326 AS _outline FROM {stored} WHERE geom_4326 IS NOT NULL)
+        ON {key} = _feature"""
     )
     return tables.spark.table(view)
 

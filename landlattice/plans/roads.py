@@ -187,8 +187,8 @@ def distance_to_major_roads(spark: SparkSession, data_dir: str, cell_metres: flo
 def road_density_in_sql(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The metres of each kind of road per hexagonal cell, in two SQL statements that an analyst could write.
 
-    The first turns the view ``raw_roads`` into the table ``road_chips``, and the second sums that up. Roads too close to
-    a pole to have chips are listed in ``road_chips_rejects``.
+    The first turns the view ``raw_roads`` into the table ``road_chips``, and the second sums that up. Roads too close
+    to a pole to have chips are listed in ``road_chips_rejects``.
     """
     register_functions(spark)
     register_view(read_dataset(spark, data_dir, "roads"), "raw_roads")

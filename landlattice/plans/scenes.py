@@ -63,11 +63,13 @@ def place_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return look_up_places(cities, "ucl_name11", read_dataset(spark, data_dir, "gazetteer"))
 
 
-def geocode_free_text(spark: SparkSession, data_dir: str, min_score: float = 0.5, search: str | None = None) -> DataFrame:
+def geocode_free_text(
+    spark: SparkSession, data_dir: str, min_score: float = 0.5, search: str | None = None
+) -> DataFrame:
     """Each city, or one ``search`` text, with the box of the gazetteer entry whose name is most like it, or with nulls.
 
-    Case, accents, word order, small misspellings and a trailing ", State, Country" do not keep an entry from being found.
-    For a table of your own texts, call ``operators.geocoding.geocode``.
+    Case, accents, word order, small misspellings and a trailing ", State, Country" do not keep an entry from being
+    found. For a table of your own texts, call ``operators.geocoding.geocode``.
     """
     if search is None:
         texts = read_dataset(spark, data_dir, "cities").select("ucl_code11", "ucl_name11")
@@ -91,7 +93,7 @@ def first_scene_band_assets(spark: SparkSession, data_dir: str, wanted: SceneFil
 
 
 def cover_places_with_scenes(spark: SparkSession, data_dir: str, wanted: SceneFilter = DEFAULT_SEARCH) -> DataFrame:
-    """For every gazetteer entry, the few wanted scenes that together cover its box, and the share that stays uncovered."""
+    """For every gazetteer entry, the few wanted scenes that together cover its box, and the share left uncovered."""
     items = with_footprints(parse_scene_items(read_dataset(spark, data_dir, "scene_items")))
     return cover_with_scenes(_places(spark, data_dir), wanted.apply(current_scenes(items, "footprint")))
 

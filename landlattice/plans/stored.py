@@ -35,7 +35,8 @@ def bucket_points(tables: Namespace, table: str, buckets: int) -> DataFrame:
     """
     points, cell = tables.scan_table(table).drop("slot"), _JOIN_CELLS[table]
     slots = CellSlots.plan(points, cell, buckets)
-    return tables.overwrite_table(table, slots.assign(points, cell, "ufi"), (), Buckets("slot", buckets), slots._asdict())
+    slotted = slots.assign(points, cell, "ufi")
+    return tables.overwrite_table(table, slotted, buckets=Buckets("slot", buckets), properties=slots._asdict())
 
 
 def _points(tables: Namespace, table: str) -> tuple[DataFrame, CellSlots | None]:
@@ -73,8 +74,8 @@ def stored_addresses_in_floods(tables: Namespace) -> DataFrame:
 
 
 def stored_pairs(tables: Namespace) -> DataFrame:
-    """The pairs of all three questions, each with where its feature and point were delivered, and the feature's outline."""
-    joins = {"locality": stored_infra_in_localities, "road": stored_infra_along_roads, "flood": stored_addresses_in_floods}
+    """The pairs of all three questions, each with where its two sides were delivered, and its feature's outline."""
+    joins = dict(locality=stored_infra_in_localities, road=stored_infra_along_roads, flood=stored_addresses_in_floods)
 
     def outlined(question: str) -> DataFrame:
         features = _chips(tables, _TABLES_BY_QUESTION[question][1]).where("geom_4326 IS NOT NULL").selectExpr(
@@ -85,10 +86,12 @@ def stored_pairs(tables: Namespace) -> DataFrame:
             "geom_4326 AS outline",
             "length(geom_4326) - length(replace(geom_4326, ',')) + 1 AS vertices",
         )
-        pairs = joins[question](tables).selectExpr("feature", "archive_path AS point_archive", "ufi AS point_ufi", "lon", "lat")
+        point = ("archive_path AS point_archive", "ufi AS point_ufi", "lon", "lat")
+        pairs = joins[question](tables).selectExpr("feature", *point)
         return pairs.join(lookup_side(features.distinct()), "feature").select(*features.columns[1:], *pairs.columns[1:])
 
-    return stack_named(dict(zip(joins, concurrently(tables.spark, *(partial(outlined, asked) for asked in joins)))), "question")
+    answers = concurrently(tables.spark, *(partial(outlined, asked) for asked in joins))
+    return stack_named(dict(zip(joins, answers)), "question")
 
 
 def _road_cells(tables: Namespace, road_name: str | None) -> DataFrame:
@@ -144,5 +147,6 @@ def answer_from_bucketed_indexes(
     """
     tables = Namespace.named_or_new(spark, namespace)
     build_missing_indexes(tables, data_dir, *SILVER_TABLES.values())
-    concurrently(spark, *(partial(bucket_points, tables, table, buckets or shuffle_width(spark)) for table in _JOIN_CELLS))
+    count = buckets or shuffle_width(spark)
+    concurrently(spark, *(partial(bucket_points, tables, table, count) for table in _JOIN_CELLS))
     return answer_from_stored_indexes(spark, data_dir, tables.name)

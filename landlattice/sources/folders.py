@@ -59,7 +59,7 @@ class Folder:
             draft.remove_if_own()
 
     def replace_with(self, other: Folder) -> None:
-        """Move another folder here. The old one is removed if this process made it, and else kept under a hidden name."""
+        """Move another folder here. The old one is removed if this process made it, and else gets a hidden name."""
         self.remove_if_own()
         if self._system.exists(self._hadoop_path):
             self._move_to(self._hidden_sibling("old"))

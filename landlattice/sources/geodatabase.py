@@ -169,7 +169,7 @@ class _Table:
         return byte_strings(content, sizes) if kind == _BINARY else decoded(content, sizes, encoding), at + sizes
 
     def batches(self, slots: range) -> Iterator[list[pa.Array]]:
-        """The object ids and the fields of the rows in a range of slots. All rows of a batch advance a field at a time."""
+        """The object ids and the fields of the rows in a range of slots. A batch is decoded a field at a time."""
         flag_bytes = (sum(field.is_nullable for field in self.fields) + 7) // 8
         for first in range(0, len(slots), _BATCH_ROWS):
             ids, offsets = self._offsets(slots[first : first + _BATCH_ROWS])
@@ -202,7 +202,8 @@ def _fetch_rows(stream: BinaryIO, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ordered = np.sort(offsets)
     opens = np.diff(ordered, prepend=-_LONGEST_GAP) >= _LONGEST_GAP
     firsts, lasts = ordered[opens], ordered[np.roll(opens, -1)]
-    runs = [read_range(stream, a, b + 4 - a) + _sized_record(stream, b) for a, b in zip(firsts.tolist(), lasts.tolist())]
+    ends = zip(firsts.tolist(), lasts.tolist())
+    runs = [read_range(stream, first, last + 4 - first) + _sized_record(stream, last) for first, last in ends]
     run = np.searchsorted(firsts, offsets, side="right") - 1
     return np.frombuffer(b"".join(runs), np.uint8), offsets_of(list(map(len, runs)))[run] + offsets - firsts[run] + 4
 
@@ -223,7 +224,8 @@ def feature_classes(spark: SparkSession, folder: str) -> dict[str, int]:
 def _catalog(folder: str) -> dict[str, int]:
     catalog = _Table(folder, 1)
     column = 1 + [field.name for field in catalog.fields].index("Name")
-    rows = (row for batch in catalog.batches(range(catalog.slots)) for row in zip(batch[column].tolist(), batch[0].tolist()))
+    batches = catalog.batches(range(catalog.slots))
+    rows = (row for batch in batches for row in zip(batch[column].to_pylist(), batch[0].to_pylist()))
     return {name: number for name, number in rows if name and not name.startswith("GDB_")}
 
 
@@ -254,7 +256,7 @@ def ingest_geodatabases(folders: DataFrame, layer: str, schema: str, rows_per_sp
             names = [None if field.kind == _SHAPE else field.name.lower() for field in table.fields]
             for ids, *columns in table.batches(range(table.slots)[first : first + rows_per_split]):
                 found, absent = dict(zip(names, columns)), pa.nulls(len(ids))
-                attributes = (fitted(found.get(name.lower(), absent), _HANDED_OVER[kind]) for name, kind in handed.items())
+                attributes = (fitted(found.get(name.lower(), absent), _HANDED_OVER[handed[name]]) for name in handed)
                 yield np.full(len(ids), at), ids, *attributes, found.get(None, absent)
 
     described = "folder string, _table int, _slots int, problem string"

@@ -38,9 +38,9 @@ def overwrite_partitions(rows: DataFrame, folder: Folder, columns: Sequence[str]
 class PartitionedTable:
     """A Parquet folder with one row per key, which any tool can read as it is.
 
-    It is partitioned by ``bucket``, SQL for an integer that follows from the key; the default is a hash. Choose one under
-    which a batch touches few partitions. Of the rows with one key, the first in the SQL order ``precedence`` stays, and
-    else the one that arrives last.
+    It is partitioned by ``bucket``, SQL for an integer that follows from the key; the default is a hash. Choose one
+    under which a batch touches few partitions. Of the rows with one key, the first in the SQL order ``precedence``
+    stays, and else the one that arrives last.
     """
 
     def __init__(

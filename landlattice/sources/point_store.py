@@ -44,7 +44,8 @@ def read_near(store: DataFrame, boxes: DataFrame) -> DataFrame:
         f"least(greatest({edge}, -{limit}), {limit})" for edge, limit in zip(BOX, (180, 90, 180, 90))
     )
     strips = derive(boxes, strip=f"explode({grid_range(south, north, double(1 / _STRIPS_PER_DEGREE))})")
-    touched = derive(strips, lat_degree=f"floor(strip / {_STRIPS_PER_DEGREE})", lon_degree=f"explode({grid_range(west, east, '1')})")
+    degrees = f"floor(strip / {_STRIPS_PER_DEGREE})", f"explode({grid_range(west, east, '1')})"
+    touched = derive(strips, **dict(zip(_FOLDERS, degrees)))
     keys = ("1000 * lat_degree + least(greatest(lon_degree, -180), 180)", "strip")
     for key, values in zip(keys, touched.selectExpr(*(f"collect_set({key})" for key in keys)).first()):
         store = store.where(f"{key} IN ({', '.join(map(str, values))})" if values else "false")

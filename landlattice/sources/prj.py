@@ -30,8 +30,9 @@ _DEFINITIONS = {
     ("albers", 132, 0, 0, 0, 1, -36, -18): NATIONAL_GRID,
     ("auxiliary_sphere", 0, 0, 0, 0, 1, 0, 0): WEB_MERCATOR,
     **{
-        ("transverse_mercator", 6 * (srid % 100) - 183, 0, 500_000, 10_000_000 * (srid in UTM_SOUTH), 0.9996, 0, 0): srid
-        for srid in (*UTM_NORTH, *UTM_SOUTH)
+        ("transverse_mercator", 6 * zone - 183, 0, 500_000, northing, 0.9996, 0, 0): srid
+        for northing, zones in ((0, UTM_NORTH), (10_000_000, UTM_SOUTH))
+        for zone, srid in enumerate(zones, 1)
     },
 }
 
@@ -43,7 +44,7 @@ def _numbers(keyword: str, wkt: str) -> list[tuple[str, float]]:
 
 def srid_of(description: str) -> int | None:
     """The EPSG number of the known system that some well-known text describes, if it is one."""
-    wkt = description.strip("﻿\0 \t\r\n").lower()
+    wkt = description.strip("\0 \t\r\n").lower()
     named = re.search(r'(?:authority|id)\s*\[\s*"epsg"\s*,\s*"?(\d+)"?\s*\]\s*\]$', wkt)
     if named and int(named[1]) in KNOWN_SRIDS:
         return int(named[1])

@@ -8,7 +8,6 @@ large file or a much wanted block is shared among tasks.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from functools import partial
 from itertools import groupby, islice
 from typing import NamedTuple
 
@@ -48,7 +47,7 @@ class Crops(NamedTuple):
 
 
 def read_layouts(files: DataFrame, srids: Collection[int] = KNOWN_SRIDS) -> DataFrame:
-    """Each file's grid and the size of its strips or tiles, or a ``problem``, such as being cut off. No cell is read."""
+    """Each file's grid and the size of its blocks, or a ``problem``, such as being cut off. No cell is read."""
 
     def describe(path: str) -> tuple:
         with open_file(path) as stream:
@@ -128,12 +127,14 @@ def crop_rasters(files: DataFrame, areas: DataFrame, srids: Collection[int] = KN
     widened = derive(areas, **{edge: f"{edge} {sign} {double(_MARGIN)}" for edge, sign in zip(BOX, "--++")})
     placed = with_lon_lat_box(layouts.where("problem IS NULL").drop("problem"))
     pairs = fan_out(join_overlapping_boxes(derive(widened, _box=f"array({', '.join(BOX)})"), placed))
-    framed = expand_batches(pairs, ["_box", *tiff.Grid._fields], _windows, f"first_col int, first_row int, {GRID_SCHEMA}")
+    frame = f"first_col int, first_row int, {GRID_SCHEMA}"
+    framed = expand_batches(pairs, ["_box", *tiff.Grid._fields], _windows, frame)
     windows = materialize(derive(framed, _window="monotonically_increasing_id()"))
 
     blocks = _touched_blocks(windows).selectExpr("_window", "struct(path, block_row, block_col, rows, cols) AS _block")
     lines = expand_batches(blocks, ["_block"], _lines, "row int, col int, problem string, cells array<double>")
-    lines, left_out = measure(lines, damaged="count(problem)"), layouts.where("problem IS NOT NULL").select("name", "problem")
+    lines = measure(lines, damaged="count(problem)")
+    left_out = layouts.where("problem IS NOT NULL").select("name", "problem")
     if lines.figures["damaged"]:
         failures = windows.join(lines.df.where("problem IS NOT NULL").hint("merge"), "_window")
         damaged = measure(summarise(failures, ["name"], problem="min(problem)"))

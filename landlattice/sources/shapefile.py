@@ -174,8 +174,9 @@ def _decode(types: dict[str, str], layout: tuple, fetched: list[_Fetched]) -> tu
     cells = {field.name: rows[:, field.start : field.end] for field in fields}
     attributes = (dbf.decode_column(cells.get(name, rows[:, :0]), encoding, kind) for name, kind in types.items())
     kinds, parts = shp.decode(b"".join(shapes), spans)
-    geom = [kinds, pa.repeat(pa.scalar(srid, pa.int32()), len(kinds)), parts.to_arrow()]
-    return splits, numbers, *attributes, pa.StructArray.from_arrays(geom, ["kind", "srid", "parts"], mask=kinds.is_null())
+    members = [kinds, pa.repeat(pa.scalar(srid, pa.int32()), len(kinds)), parts.to_arrow()]
+    geom = pa.StructArray.from_arrays(members, ["kind", "srid", "parts"], mask=kinds.is_null())
+    return splits, numbers, *attributes, geom
 
 
 def read_features(types: dict[str, str], srid: int | None, splits: Iterable[dict]) -> Iterator[tuple]:

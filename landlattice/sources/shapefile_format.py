@@ -96,7 +96,7 @@ class ShapefileFormat(DataSource):
                 found[name] |= {"name": name, suffix.lower(): entry["path"]}
                 found[name]["length"] += entry["length"]
         with ThreadPoolExecutor() as pool:
-            return [file | headers._asdict() for file, headers in zip(found.values(), pool.map(describe, found.values()))]
+            return list(pool.map(lambda file: file | describe(file)._asdict(), found.values()))
 
 
 class _ProblemReader(DataSourceReader):
@@ -139,7 +139,8 @@ class _FeatureReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         counts = (min(math.ceil(file["length"] / self._split_bytes), file["records"]) for file in self._files)
-        splits = [file | {"split": at, "splits": count} for file, count in zip(self._files, counts) for at in range(count)]
+        shared = zip(self._files, counts)
+        splits = [file | {"split": at, "splits": count} for file, count in shared for at in range(count)]
         costs = np.array([split["length"] // split["splits"] + _OPENING_BYTES for split in splits])
         return [InputPartition(splits[some]) for some in slices_of(costs, self._split_bytes)] or [InputPartition([])]
 
@@ -152,7 +153,8 @@ class _FeatureReader(DataSourceReader):
             edges = (pa.array(edge, from_pandas=True) for edge in _bounds(flat.xy, flat.vertex_offsets()).T)
             columns = dict(zip(map(str.lower, self._types), attributes)) | dict(zip(PLANE_BOX, edges))
             columns |= {"file": names.take(splits), "record_no": pa.array(numbers), "geom": geom}
-            batch = pa.record_batch([columns[field.name.lower()].cast(field.type) for field in self._schema], self._schema)
+            wanted = [columns[field.name.lower()].cast(field.type) for field in self._schema]
+            batch = pa.record_batch(wanted, self._schema)
             if self._box is not None:
                 lon_lat = convert_array(flat.xy, geom.field("srid")[0].as_py(), LON_LAT)
                 batch = batch.filter(self._meet_box(_bounds(lon_lat, flat.vertex_offsets())))

@@ -58,11 +58,14 @@ def with_footprints(items: DataFrame, column: str = "item_json") -> DataFrame:
     kind, listed = (f"get_json_object({column}, '$.geometry.{member}')" for member in ("type", "coordinates"))
     polygons = f"CASE {kind} WHEN 'Polygon' THEN concat('[', {listed}, ']') WHEN 'MultiPolygon' THEN {listed} END"
     is_position = f"array_size(_at) >= 2 AND forall(_at, _number -> {is_finite('_number')})"
-    is_ring = f"array_size(_ring) >= 4 AND get(_ring, 0) = try_element_at(_ring, -1) AND forall(_ring, _at -> {is_position})"
-    is_valid = f"size(footprint) > 0 AND forall(footprint, _part -> array_size(_part) > 0 AND forall(_part, _ring -> {is_ring}))"
-    parts = f"transform(footprint, _part -> transform(_part, _ring -> transform(_ring, _at -> {vertex('_at[0]', '_at[1]')})))"
+    is_closed = "get(_ring, 0) = try_element_at(_ring, -1)"
+    is_ring = f"array_size(_ring) >= 4 AND {is_closed} AND forall(_ring, _at -> {is_position})"
+    is_polygon = f"array_size(_part) > 0 AND forall(_part, _ring -> {is_ring})"
+    is_valid = f"array_size(footprint) > 0 AND forall(footprint, _part -> {is_polygon})"
+    ring = f"transform(_ring, _at -> {vertex('_at[0]', '_at[1]')})"
+    own = polygons_from_parts(f"transform(footprint, _part -> transform(_part, _ring -> {ring}))", LON_LAT)
     nested = derive_once(items, footprint=f"from_json({polygons}, 'array<array<array<array<double>>>>')")
-    return derive_once(nested, footprint=f"IF({is_valid}, {polygons_from_parts(parts, LON_LAT)}, {rectangle(*BOX, LON_LAT)})")
+    return derive_once(nested, footprint=f"IF({is_valid}, {own}, {rectangle(*BOX, LON_LAT)})")
 
 
 def current_scenes(items: DataFrame, *columns: str) -> DataFrame:

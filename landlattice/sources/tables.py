@@ -27,7 +27,7 @@ _catalog_lock = threading.RLock()
 
 
 class Buckets(NamedTuple):
-    """A layout in ``count`` files by the hash of a ``column``, each sorted by it. A join on it shuffles none of them."""
+    """A layout in ``count`` files by the hash of a ``column``, each sorted by it. A join on it shuffles none."""
 
     column: str
     count: int
@@ -123,7 +123,8 @@ class Namespace:
             column = quoted(buckets.column)
             layout += f" CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets.count} BUCKETS"
         if properties:
-            listed = (f"{text(_PROPERTY_PREFIX + name)} = {text(json.dumps(value))}" for name, value in properties.items())
+            named = ((_PROPERTY_PREFIX + name, json.dumps(value)) for name, value in properties.items())
+            listed = (f"{text(name)} = {text(value)}" for name, value in named)
             layout += f" TBLPROPERTIES ({', '.join(listed)})"
         copy.write_note(_DEFINITION, f"({df.schema.toNullable().toDDL()}) USING parquet{layout}")
         self._point_at(table, copy)

@@ -52,7 +52,8 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str, namespace: str | Non
 def flooded_addresses(tables: Namespace) -> PartitionedTable:
     """The counts, each with the last ``batch`` that it includes, in a partition per quarter of a degree each way."""
     schema = "ufi bigint, floods bigint, first_day date, last_day date, lon double, lat double, batch bigint"
-    return PartitionedTable(tables, "flooded_addresses", ["ufi"], schema, bucket="10000 * floor(4 * lat) + floor(4 * lon)")
+    place = "10000 * floor(4 * lat) + floor(4 * lon)"
+    return PartitionedTable(tables, "flooded_addresses", ["ufi"], schema, bucket=place)
 
 
 def observation_writer(outlines: DataFrame, addresses: DataFrame, tables: Namespace) -> DataStreamWriter:
@@ -73,7 +74,8 @@ def observation_writer(outlines: DataFrame, addresses: DataFrame, tables: Namesp
             lambda: read_near(addresses, floods),
             lambda: store_batch(checked.where("status != 'ok'").drop("geom"), tables, "rejected_outlines", batch_id),
         )
-        counts = summarise(join_points_in_polygons(near, index), address, floods="count(1)", first_day="min(day)", last_day="max(day)")
+        pairs = join_points_in_polygons(near, index)
+        counts = summarise(pairs, address, floods="count(1)", first_day="min(day)", last_day="max(day)")
         added = measure(counts, buckets=f"collect_set({table.bucket})")
         stored = table.read(added.figures["buckets"]).join(added.for_join(), "ufi", "left_semi")
         totals = summarise(

@@ -143,12 +143,13 @@ def ndvi_tile_writer(tiles: DataFrame, tables: Namespace) -> DataStreamWriter:
     """Append each tile's ``ndvi`` array to ``ndvi_tiles`` as soon as its red and near-infrared bands are both there.
 
     The stream's state holds only the keys of the tiles seen, to drop repeats. A tile without its partner is written
-    once, to ``waiting_tiles``, in a partition by its band and scene. A batch reads only the partitions in which partners
-    of its own tiles could wait, so a band that is far ahead costs nothing. All of it stays in the JVM.
+    once, to ``waiting_tiles``, in a partition by its band and scene. A batch reads only the partitions in which
+    partners of its own tiles could wait, so a band that is far ahead costs nothing. All of it stays in the JVM.
     """
     wanted = whole_tiles(select_bands(tiles, ["red", "nir"])).drop("href")
     store = Folder(tables.spark, tables.folder("waiting_tiles"))
-    own, partners = (f"2 * {hash_bucket(store, 'scene_id')} + int(band {test} '{BAND_CODES['red']}')" for test in ("=", "!="))
+    by_scene, is_red = hash_bucket(store, "scene_id"), f"band = '{BAND_CODES['red']}'"
+    own, partners = f"2 * {by_scene} + int({is_red})", f"2 * {by_scene} + int(NOT {is_red})"
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         arrivals = measure(batch, buckets=f"collect_set({partners})", scenes="array(min(scene_id), max(scene_id))")

@@ -91,12 +91,16 @@ def to_utm(lon_lat: np.ndarray, srid: int) -> np.ndarray:
     for _ in range(12):
         lat = np.arctan(np.sinh(isometric + e * np.arctanh(e * np.sin(lat))))
     nodes, weights = np.polynomial.legendre.leggauss(20)
-    arc = 0.9996 * 6378137 * (1 - e * e) * lat / 2 * ((1 - (e * np.sin(np.outer(lat, nodes + 1) / 2)) ** 2) ** -1.5 @ weights)
+    arc = 0.9996 * 6378137 * (1 - e * e) * lat / 2 * (
+        (1 - (e * np.sin(np.outer(lat, nodes + 1) / 2)) ** 2) ** -1.5 @ weights
+    )
     return np.column_stack([arc.imag + 500_000, arc.real + 10_000_000 * (srid > 32700)])
 
 
 def from_utm(xy: np.ndarray, srid: int) -> np.ndarray:
-    lon_lat = np.column_stack([np.full(len(xy), 6 * (srid % 100) - 183), (xy[:, 1] - 10_000_000 * (srid > 32700)) / 111_000])
+    lon_lat = np.column_stack(
+        [np.full(len(xy), 6 * (srid % 100) - 183), (xy[:, 1] - 10_000_000 * (srid > 32700)) / 111_000]
+    )
     for _ in range(20):
         metres = 111_000 * np.column_stack([np.cos(np.radians(lon_lat[:, 1])), np.ones(len(xy))])
         lon_lat += (xy - to_utm(lon_lat, srid)) / metres

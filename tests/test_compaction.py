@@ -37,7 +37,9 @@ def awkward_polygons(resolution):
     around_pentagon = star(random, hexagons.centres(np.array([PENTAGON]))[0], min(40 * side, 15), 9)
     return [
         polygon_text([star(random, (145, -20), 60 * side, 40), star(random, (145, -20), 9 * side, 7)]),
-        polygon_text([square(0, 0, 70 * side), square(30 * side, 30 * side, side / 50)], [square(-9 * side, 0, side / 9)]),
+        polygon_text(
+            [square(0, 0, 70 * side), square(30 * side, 30 * side, side / 50)], [square(-9 * side, 0, side / 9)]
+        ),
         polygon_text([around_pentagon]),
         polygon_text([square(180 - 20 * side, -20, 40 * side)]),
         polygon_text([brute.cell_ring(cell)]),
@@ -65,10 +67,16 @@ def test_rows_grow_with_the_perimeter(spark):
 
 def test_points_on_cell_sides_and_on_vertices_are_judged_exactly(spark, tables, either_join):
     random = np.random.default_rng(0)
-    rings = [brute.cell_ring(cell) for cell in np.unique(hexagons.cells_at(random.normal((145, -37), 0.01, (300, 2)), 9))]
+    rings = [
+        brute.cell_ring(cell) for cell in np.unique(hexagons.cells_at(random.normal((145, -37), 0.01, (300, 2)), 9))
+    ]
     outlines = [star(random, (145, -37), 0.025, 11), *rings[:3]]
-    on_sides = np.vstack([outlines[0], *(ring[:-1] + part * np.diff(ring, axis=0) for ring in rings for part in (0, 0.5))])
-    positions = np.vstack([*(on_sides + nudge for nudge in (0, 2e-9, -2e-9)), random.normal((145, -37), 0.01, (999, 2))])
+    on_sides = np.vstack(
+        [outlines[0], *(ring[:-1] + part * np.diff(ring, axis=0) for ring in rings for part in (0, 0.5))]
+    )
+    positions = np.vstack(
+        [*(on_sides + nudge for nudge in (0, 2e-9, -2e-9)), random.normal((145, -37), 0.01, (999, 2))]
+    )
     points = frame(spark, [(at, *xy) for at, xy in enumerate(positions.tolist())] * 2, "n int, lon double, lat double")
     polygons = shapes(spark, [polygon_text([ring]) for ring in outlines], "feature_id", 4326)
     covers.store_cover(tables, "made_up", polygons)
@@ -78,8 +86,12 @@ def test_points_on_cell_sides_and_on_vertices_are_judged_exactly(spark, tables,
 
 @pytest.mark.parametrize("layer, key, resolution", [("flood_extents", "feature_id", 9), ("localities", "ufi", 10)])
 def test_the_job_counts_each_address_in_the_cell_above_it(spark, data_dir, tables, layer, key, resolution):
-    pairs = contained(indexed(data_dir, "addresses", resolution, distinct=True), brute.usable(data_dir, layer, lon_lat=True))
-    counts = Counter((zone[key], brute.parent(point["h3"], level)) for point, zone in pairs for level in range(resolution + 1))
+    pairs = contained(
+        indexed(data_dir, "addresses", resolution, distinct=True), brute.usable(data_dir, layer, lon_lat=True)
+    )
+    counts = Counter(
+        (zone[key], brute.parent(point["h3"], level)) for point, zone in pairs for level in range(resolution + 1)
+    )
     expected = [(*row, counts[row[:2]]) for row in plain_covers(usable_shapes(spark, data_dir, layer), key, resolution)]
     assert_same_rows(covers.compact_flood_cover(spark, data_dir, layer, resolution, tables.name), expected)
     assert sum(row[-1] for row in expected) == len(pairs) > 0

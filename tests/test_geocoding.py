@@ -31,7 +31,12 @@ def best_entries(names, data_dir, min_score=0.5):
 
 def gazetteer(folder, names):
     entries = [
-        {"place_id": at, "place_name": name, "importance": (None, 0.5, 0.7)[at % 3], "boundingbox": ["0", "1", "2", str(at + 2)]}
+        {
+            "place_id": at,
+            "place_name": name,
+            "importance": (None, 0.5, 0.7)[at % 3],
+            "boundingbox": ["0", "1", "2", str(at + 2)],
+        }
         for at, name in enumerate(names)
     ]
     return write_datasets(folder, gazetteer=[*entries, {"place_id": -1, "place_name": names[0], "importance": 1.0}])
@@ -56,7 +61,9 @@ def test_how_a_name_is_written_does_not_matter(spark, tmp_path):
     }
     texts = frame(spark, [(text, 1, 2) for text in searches] * 2, "name string, score int, trigrams int")
     found = geocode(texts, "name", read_dataset(spark, folder, "gazetteer"))
-    assert {row.name: (row.place_id, row.score) for row in found.collect()} == searches and found.count() == texts.count()
+    assert {
+        row.name: (row.place_id, row.score) for row in found.collect()
+    } == searches and found.count() == texts.count()
     assert rows_of(scenes.geocode_free_text(spark, folder, search="box hil").select("place_name")) == [("Box Hill",)]
 
 
@@ -65,9 +72,14 @@ def test_the_index_loses_no_best_match(spark, tmp_path, min_score):
     chance, syllables = random.Random(0), "ba bal wo won ga gar ri rin ta tam".split()
 
     def names(count):
-        return [" ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(chance.randint(1, 2))) for _ in range(count)]
+        return [
+            " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(chance.randint(1, 2)))
+            for _ in range(count)
+        ]
 
     folder, searches = gazetteer(tmp_path, names(600)), names(400)
-    found = geocode(frame(spark, zip(searches), "text string"), "text", read_dataset(spark, folder, "gazetteer"), min_score)
+    found = geocode(
+        frame(spark, zip(searches), "text string"), "text", read_dataset(spark, folder, "gazetteer"), min_score
+    )
     expected = [(text, *best) for text, best in zip(searches, best_entries(searches, folder, min_score))]
     assert_same_rows(found, expected, 0)

@@ -37,7 +37,10 @@ def whole_file_crops(name, file, boxes):
 def boxes_at(*cells):
     """For (row, column, reach in degrees), a numbered box around the middle of that cell of the made-up files."""
     middles = brute.from_utm(CORNER + (np.array(cells)[:, 1::-1] + 0.5) * (10, -10), 32755)
-    return [(at, *(middle - cell[2]).tolist(), *(middle + cell[2]).tolist()) for at, (middle, cell) in enumerate(zip(middles, cells))]
+    return [
+        (at, *(middle - cell[2]).tolist(), *(middle + cell[2]).tolist())
+        for at, (middle, cell) in enumerate(zip(middles, cells))
+    ]
 
 
 def crop(spark, tmp_path, files, boxes):
@@ -55,7 +58,9 @@ def test_the_job_equals_reading_whole_files(spark, data_dir, tables):
 
 
 def test_windows_across_blocks_of_every_layout(spark, tmp_path):
-    cells, options = np.random.default_rng(0).integers(0, 50, (90, 70), "i2"), {"srid": 32755, "corner": CORNER, "no_data": 7}
+    cells, options = np.random.default_rng(0).integers(0, 50, (90, 70), "i2"), {
+        "srid": 32755, "corner": CORNER, "no_data": 7
+    }
     files = {
         "strips": samples.geotiff(cells, **options),
         "one strip": samples.geotiff(cells, ">", (90, None), **options),
@@ -64,7 +69,10 @@ def test_windows_across_blocks_of_every_layout(spark, tmp_path):
     # The damage is made up for the test.
     others = {"cut": files["strips"][:-1], "garbled": files["tiles"][:4100] + bytes(50) + files["tiles"][4150:]}
     others |= {"elsewhere": samples.geotiff(cells, srid=27700), "empty": b""}
-    boxes = [*boxes_at((15, 31, 0), (15.5, 31.5, 1e-6), (16, 32, 0.001), (-3, 72, 0.002), (900, 0, 0.001)), (9, -180, -90, 180, 90)]
+    boxes = [
+        *boxes_at((15, 31, 0), (15.5, 31.5, 1e-6), (16, 32, 0.001), (-3, 72, 0.002), (900, 0, 0.001)),
+        (9, -180, -90, 180, 90),
+    ]
     windows, lines, left_out = crop(spark, tmp_path, files | others, boxes)
     expected = [row for name, content in files.items() for row in whole_file_crops(name, read_tiff(content), boxes)]
     assert_same_rows(windows, expected)

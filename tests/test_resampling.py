@@ -45,7 +45,9 @@ def test_tile_borders_leave_no_seam(spark, factor):
 
 def test_a_constant_band_stays_exactly_constant(spark):
     fine = tiles_of(spark, np.full((70, 67), 1237))
-    assert rows_of(resample_onto(fine, ["pixels"], coarsen_bands(fine), "value").select("value").distinct()) == [(1237,)]
+    assert rows_of(
+        resample_onto(fine, ["pixels"], coarsen_bands(fine), "value").select("value").distinct()
+    ) == [(1237,)]
 
 
 @pytest.mark.parametrize("factor", [2, 4])
@@ -56,7 +58,14 @@ def test_coarse_tiles_hold_the_means_and_know_their_place(spark, factor):
     blocks = np.pad(fine, ((0, 125), (0, 51))).reshape(256 // factor, factor, -1, factor)
     means = blocks.sum(axis=(1, 3)) / np.maximum((blocks > 0).sum(axis=(1, 3)), 1)
     expected = [
-        (row, col, 320.0 * factor * col, -320.0 * factor * row, 10.0 * factor, means[32 * row :, 32 * col :][:32, :32].ravel().tolist())
+        (
+            row,
+            col,
+            320.0 * factor * col,
+            -320.0 * factor * row,
+            10.0 * factor,
+            means[32 * row :, 32 * col :][:32, :32].ravel().tolist(),
+        )
         for row, col in np.ndindex(*(-(-side // (32 * factor)) for side in fine.shape))
     ]
     assert_same_rows(found.select("tile_row", "tile_col", "x0", "y0", "dx", "pixels"), expected)
@@ -66,7 +75,9 @@ def test_files_of_two_resolutions_combine_only_within_one_system(spark, tables,
     random = np.random.default_rng(0)
     red, nir = random.integers(0, 9, (70, 40), "u2"), random.integers(0, 9, (35, 20), "u2")
     files = {f"{scene}/B04.tif": samples.geotiff(red, srid=32755) for scene in ("same", "mixed")}
-    files |= {f"{scene}/B8A.tif": samples.geotiff(nir, srid=srid) for scene, srid in (("same", 32755), ("mixed", 32754))}
+    files |= {
+        f"{scene}/B8A.tif": samples.geotiff(nir, srid=srid) for scene, srid in (("same", 32755), ("mixed", 32754))
+    }
     found = ndvi_of_band_folder(spark, samples.write_files(tmp_path, files), namespace=tables.name)
     expected = [
         (row, col, float((value - red[row, col]) / (value + red[row, col])) if value and red[row, col] else None)

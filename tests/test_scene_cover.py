@@ -56,7 +56,9 @@ def test_picks_equal_plain_greedy_however_short_the_shortlist(spark, made_up_cas
     numbered = [(at, *box) for at, box in enumerate([*boxes, (1, 1, 1, 2)])]
     places = frame(spark, numbered, "place_id bigint, west double, south double, east double, north double")
     texts = [(scene, time, polygon_text(rings)) for scene, time, rings in candidates]
-    items = geometry_from_wkt(frame(spark, texts, "scene_id string, sensed_at timestamp_ntz, wkt string"), "wkt", output="footprint")
+    items = geometry_from_wkt(
+        frame(spark, texts, "scene_id string, sensed_at timestamp_ntz, wkt string"), "wkt", output="footprint"
+    )
     assert_same_rows(cover_with_scenes(places, items, shortlist), expected, 1e-10)
     assert max(row[1] for row in expected) > 6
 
@@ -67,16 +69,33 @@ def test_the_footprint_is_the_geometry_if_that_is_valid_and_else_the_box(spark):
         ({"type": "Polygon", "coordinates": [half]}, 0.5),
         ({"type": "MultiPolygon", "coordinates": [[[[*at, 9] for at in half[::-1]]]]}, 0.5),
         ({"type": "Polygon", "coordinates": [square(0, 0, 1).tolist(), square(0.25, 0.25, 0.5).tolist()]}, 0.75),
-        *(({"type": "Polygon", "coordinates": rings}, 1) for rings in ([], [half[1:]], [half[:3] + [[1, 1]]], [half, None])),
-        *(({"type": "Polygon", "coordinates": [[[0, 0], odd, [1, 0], [0, 0]]]}, 1) for odd in ([0], [0, None], [0, "1"])),
+        *(
+            ({"type": "Polygon", "coordinates": rings}, 1)
+            for rings in ([], [half[1:]], [half[:3] + [[1, 1]]], [half, None])
+        ),
+        *(
+            ({"type": "Polygon", "coordinates": [[[0, 0], odd, [1, 0], [0, 0]]]}, 1)
+            for odd in ([0], [0, None], [0, "1"])
+        ),
         *((geometry, 1) for geometry in (None, "text", {"type": "MultiLineString", "coordinates": [half]})),
     ]
     items = [
-        {"id": "made up", "collection": str(at), "bbox": [0, 0, 1, 1], "geometry": geometry, "properties": {"datetime": "2023-01-01T00:00:00Z"}}
+        {
+            "id": "made up",
+            "collection": str(at),
+            "bbox": [0, 0, 1, 1],
+            "geometry": geometry,
+            "properties": {"datetime": "2023-01-01T00:00:00Z"},
+        }
         for at, (geometry, _) in enumerate(shares)
     ]
-    parsed = scenes.with_footprints(scenes.parse_scene_items(frame(spark, zip(map(json.dumps, items)), "item_json string")))
-    areas = {int(row.collection): brute.area([list(map(np.array, part)) for part in row.footprint.parts]) for row in parsed.collect()}
+    parsed = scenes.with_footprints(
+        scenes.parse_scene_items(frame(spark, zip(map(json.dumps, items)), "item_json string"))
+    )
+    areas = {
+        int(row.collection): brute.area([list(map(np.array, part)) for part in row.footprint.parts])
+        for row in parsed.collect()
+    }
     assert areas == {at: share for at, (_, share) in enumerate(shares)}
 
 

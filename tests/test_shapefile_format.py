@@ -18,7 +18,10 @@ from tests.compare import assert_same_rows, rows_of
 from tests.test_file_jobs import LABELS, archives, live_records
 
 BOXES = "area int, west double, south double, east double, north double"
-DEGREES = 'GEOGCS["G",DATUM["D",SPHEROID["GRS_1980",6378137.0,298.257222101]],PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]]'
+DEGREES = (
+    'GEOGCS["G",DATUM["D",SPHEROID["GRS_1980",6378137.0,298.257222101]],'
+    'PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]]'
+)
 
 
 def projected(projection, unit=1.0, **parameters):
@@ -48,7 +51,12 @@ def load(spark):
         (DEGREES, 4326),
         (projected("Transverse_Mercator", **ZONE_55), 32755),
         (projected("Lambert_Conformal_Conic", Standard_Parallel_1=-36, Standard_Parallel_2=-38, **STATE), 7899),
-        (projected("Albers_Conic_Equal_Area", longitude_of_center=132, standard_parallel_1=-18, standard_parallel_2=-36), 3577),
+        (
+            projected(
+                "Albers_Conic_Equal_Area", longitude_of_center=132, standard_parallel_1=-18, standard_parallel_2=-36
+            ),
+            3577,
+        ),
         (projected("Mercator_Auxiliary_Sphere"), 3857),
         ('PROJCRS["Any name", BASEGEOGCRS["G", ID["EPSG",4326]], ID["EPSG",32601]]\r\n', 32601),
         (projected("Transverse_Mercator", unit=0.3048, **ZONE_55), None),
@@ -65,8 +73,15 @@ def test_systems_are_known_by_number_or_by_parameters(description, srid):
 @pytest.mark.parametrize("layer", LABELS)
 def test_the_format_reads_what_the_file_table_reader_does(spark, load, data_dir, tmp_path, layer):
     members = enumerate(archives(data_dir).values())
-    files = {f"{at}/{name}": content for at, own in members for name, content in own.items() if name.startswith(f"layers/{layer}.")}
-    folder = samples.write_files(tmp_path, files | {f"lone/{layer}.shp": b""} | points_file("other", [(0, 0)], (0,) * 4))
+    files = {
+        f"{at}/{name}": content
+        for at, own in members
+        for name, content in own.items()
+        if name.startswith(f"layers/{layer}.")
+    }
+    folder = samples.write_files(
+        tmp_path, files | {f"lone/{layer}.shp": b""} | points_file("other", [(0, 0)], (0,) * 4)
+    )
     found, wanted = load(folder, layer=layer, splitBytes=2000), Shapefiles(list_files(spark, folder))
     assert_same_rows(found.drop("file", "min_x", "min_y", "max_x", "max_y"), wanted.read(layer, 7899), 0)
     assert_same_rows(load(folder, problems=True), wanted.incomplete)
@@ -82,17 +97,26 @@ def test_files_whose_stated_bounds_miss_are_not_read(spark, load, tmp_path):
     wanted, in_box = [("near", 1), ("unstated", 1)], "max_x >= 2499000 AND min_x <= 2501000"
     assert_same_rows(load(folder, pushFilters=True).where(in_box).select("file", "record_no"), wanted)
     assert_same_rows(load(folder, bbox="144.99,-37.01,145.01,-36.99").select("file", "record_no"), wanted)
-    assert [load(folder, pushFilters=True).where(test).count() for test in ("file IN ('far', '')", "min_x > 1e9")] == [1, 0]
+    assert [
+        load(folder, pushFilters=True).where(test).count() for test in ("file IN ('far', '')", "min_x > 1e9")
+    ] == [1, 0]
     reused = load(folder)
     assert (reused.where(in_box).count(), reused.count()) == (3, 4)
 
-    near = Shapefiles(list_files(spark, folder)).meeting(samples.frame(spark, [(0, 144.99, -37.01, 145.01, -36.99)], BOXES), 7899)
+    near = Shapefiles(list_files(spark, folder)).meeting(
+        samples.frame(spark, [(0, 144.99, -37.01, 145.01, -36.99)], BOXES), 7899
+    )
     assert [near.read(layer, 7899).count() for layer in ("near", "unstated", "far")] == [2, 1, 0]
 
 
 def test_a_large_file_is_split_by_record_range(load, tmp_path):
-    found = load(samples.write_files(tmp_path, points_file("many", [(1, 2)] * 20_000, (1, 2, 1, 2))), splitBytes=500_000)
-    assert_same_rows(found.selectExpr("record_no - UFI", "geom.srid", "spark_partition_id()").distinct(), [(1, 7899, 0), (1, 7899, 1)])
+    found = load(
+        samples.write_files(tmp_path, points_file("many", [(1, 2)] * 20_000, (1, 2, 1, 2))), splitBytes=500_000
+    )
+    assert_same_rows(
+        found.selectExpr("record_no - UFI", "geom.srid", "spark_partition_id()").distinct(),
+        [(1, 7899, 0), (1, 7899, 1)],
+    )
     assert found.select("record_no").distinct().count() == 20_000
 
 
@@ -101,7 +125,10 @@ def meets(rings, is_polygon, box):
     for a, b in (edge for ring in rings for edge in pairwise([ring[0].tolist(), *ring.tolist()])):
         if brute.boxes_meet((*map(min, a, b), *map(max, a, b)), box):
             ends = [
-                sorted((Fraction(box[at]) - Fraction(a[axis])) / (Fraction(b[axis]) - Fraction(a[axis])) for at in (axis, axis + 2))
+                sorted(
+                    (Fraction(box[at]) - Fraction(a[axis])) / (Fraction(b[axis]) - Fraction(a[axis]))
+                    for at in (axis, axis + 2)
+                )
                 for axis in (0, 1)
                 if a[axis] != b[axis]
             ]
@@ -113,10 +140,14 @@ def meets(rings, is_polygon, box):
 def test_overlapping_bounds_are_not_enough(spark, either_join):
     ring_with_hole = samples.polygon_text([samples.square(0, 0, 10), samples.square(2, 2, 6)])
     shapes = samples.shapes(spark, [ring_with_hole, "LINESTRING (0 0, 10 10)", "POINT (3 5)", "POINT EMPTY"])
-    boxes = [(0.5, 4, 1, 5), (3, 5, 4, 6), (2, 5, 3, 6), (4, 3, 6, 4), (0, 0, 10, 10), (4.5, 4, 4.6, 6), (11, 11, 12, 12)]
+    boxes = [
+        (0.5, 4, 1, 5), (3, 5, 4, 6), (2, 5, 3, 6), (4, 3, 6, 4), (0, 0, 10, 10), (4.5, 4, 4.6, 6), (11, 11, 12, 12)
+    ]
     found = join_shapes_in_boxes(shapes, samples.frame(spark, [(at, *box) for at, box in enumerate(boxes)], BOXES))
     touching, contained = [(0, 0), (0, 2), (1, 3), (1, 5)], [(2, 1), (2, 2), (0, 4), (1, 4), (2, 4)]
-    assert_same_rows(found.select("id", "area", "contained"), [(*pair, pair in contained) for pair in touching + contained])
+    assert_same_rows(
+        found.select("id", "area", "contained"), [(*pair, pair in contained) for pair in touching + contained]
+    )
 
 
 def test_extracting_by_area_equals_brute_force(spark, data_dir, tables):

@@ -331,7 +331,10 @@ def test_a_stop_between_two_partitions_loses_no_rows(spark, tables):
 def test_distant_boxes_do_not_read_the_land_between_them(spark, tables):
     points = spark.range(4000).selectExpr("id", "141 + id / 500 AS lon", "-38 + id / 1000 AS lat")
     boxes = [(141.1, -38, 141.2, -37.8), (148.5, -34.3, 148.6, -34.1)]
-    near = read_near(write_point_store(tables, "store", points), frame(spark, boxes, "west double, south double, east double, north double"))
+    near = read_near(
+        write_point_store(tables, "store", points),
+        frame(spark, boxes, "west double, south double, east double, north double"),
+    )
     assert {*range(50, 101), *range(3750, 3801)} <= {row.id for row in near.collect()} and near.count() < 500
     assert re.search(r"PartitionFilters: \[[^]]*lat_degree.*PushedFilters: \[In\(strip", plan_of(near))
 

@@ -94,8 +94,12 @@ def test_a_failed_save_leaves_the_earlier_map(spark, tmp_path):
 
 def test_polar_roads_are_listed_by_the_sql_job_and_the_map(spark, tables, tmp_path):
     lines = [line_text([(2_500_000, north), (2_500_100, north)]) for north in (2_500_000, -5_960_000)]
-    folder = write_datasets(tmp_path, roads=[{"ufi": at, "ezi_rdname": "A", "geometry": text} for at, text in enumerate(lines)])
+    folder = write_datasets(
+        tmp_path, roads=[{"ufi": at, "ezi_rdname": "A", "geometry": text} for at, text in enumerate(lines)]
+    )
     assert not roads.road_density_in_sql(spark.newSession(), folder, tables.name).isEmpty()
     maps.named_road_map(spark, folder, "A", f"{folder}/maps")
-    for rejects in (tables.scan_table("road_chips_rejects"), spark.read.parquet(f"{folder}/maps/named_road_map_rejects")):
+    for rejects in (
+        tables.scan_table("road_chips_rejects"), spark.read.parquet(f"{folder}/maps/named_road_map_rejects")
+    ):
         assert [(row[0], row.problem) for row in rejects.collect()] == [(1, "too close to a pole")]

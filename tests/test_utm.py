@@ -48,7 +48,9 @@ def test_columns_take_each_rows_zone_in_generated_code(spark, positions):
 
 
 def test_rows_may_mix_zones_with_other_and_unknown_systems(spark):
-    systems = {srid: convert_array(np.array([[144.5, -37.5]]), 4326, srid)[0] for srid in (4326, 3857, 7899, 3577, 32754)}
+    systems = {
+        srid: convert_array(np.array([[144.5, -37.5]]), 4326, srid)[0] for srid in (4326, 3857, 7899, 3577, 32754)
+    }
     rows = [(srid, *xy) for srid, xy in systems.items()] + [(srid, 1, 2) for srid in (None, 27700, 32661)]
     moved = reproject_positions(samples.frame(spark, rows, "srid int, x double, y double"), "srid", 4326)
     assert_same_rows(moved.select("lon", "lat"), [(144.5, -37.5)] * 5 + [(None, None)] * 3, DEGREES)
@@ -68,10 +70,14 @@ def test_sql_text_reaches_utm_and_comes_back(spark, positions, call):
     both = there.selectExpr("*", call.format("there", "srid", 4326) + " AS back")
     assert_same_rows(both.selectExpr("n", "srid", "lon", "lat", "st_x(there)", "st_y(there)"), positions, METRES)
     assert_same_rows(both.selectExpr("n", "srid", "st_x(back)", "st_y(back)", "x", "y"), positions, DEGREES)
-    assert session.sql("SELECT st_utmsrid(144, -37), st_utmsrid(180, 0), st_utmsrid(0, NULL)").first() == (32755, 32601, None)
+    assert session.sql(
+        "SELECT st_utmsrid(144, -37), st_utmsrid(180, 0), st_utmsrid(0, NULL)"
+    ).first() == (32755, 32601, None)
 
 
-@pytest.mark.parametrize("srid, corner", [(32633, (0, 8e6)), (32760, (7e5, 5e6)), (7899, (2e6, 2e6)), (3577, (-3e5, -3e6))])
+@pytest.mark.parametrize(
+    "srid, corner", [(32633, (0, 8e6)), (32760, (7e5, 5e6)), (7899, (2e6, 2e6)), (3577, (-3e5, -3e6))]
+)
 def test_an_extent_holds_all_of_its_rectangle(srid, corner):
     (extent,) = lon_lat_extents(np.array([corner]), np.array([corner]) + 8e5, np.array([srid]))
     lon_lat = convert_array(corner + np.mgrid[0:8e5:101j, 0:8e5:101j].reshape(2, -1).T, srid, 4326)
@@ -86,15 +92,21 @@ def test_pixels_of_several_zones_meet_the_addresses(spark, tables, tmp_path, eit
         around = (site + random.uniform(-0.006, 0.006, (400, 2))).tolist()
         addresses += 2 * [((lon + 180) % 360 - 180, lat) for lon, lat in around]
     for srid, site in sites.items():
-        corner, (red, nir) = brute.to_utm(np.array([site]), srid)[0] // 10 * 10, random.integers(0, 9, (2, 40, 35), "u2")
-        files |= {f"{srid}/{b}.tif": samples.geotiff(v, srid=srid, corner=[*corner]) for b, v in (("B04", red), ("B08", nir))}
+        corner, (red, nir) = brute.to_utm(np.array([site]), srid)[0] // 10 * 10, random.integers(
+            0, 9, (2, 40, 35), "u2"
+        )
+        files |= {
+            f"{srid}/{b}.tif": samples.geotiff(v, srid=srid, corner=[*corner]) for b, v in (("B04", red), ("B08", nir))
+        }
         near = np.array([address for address in addresses if abs(address[1] - site[1]) < 1])
         held = ((brute.to_utm(near, srid) - corner) // (10, -10)).tolist()
         cells = np.argwhere(red * nir > 0)
         centres = corner + (cells[:, ::-1] + 0.5) * (10, -10)
         lon_lat = brute.from_utm(centres, srid)
         lon_lat[:, 0] = (lon_lat[:, 0] + 180) % 360 - 180
-        for (row, col), xy, at, cell in zip(*(v.tolist() for v in (cells, centres, lon_lat, hexagons.cells_at(lon_lat, 9)))):
+        for (row, col), xy, at, cell in zip(
+            *(v.tolist() for v in (cells, centres, lon_lat, hexagons.cells_at(lon_lat, 9)))
+        ):
             ndvi = (int(nir[row, col]) - int(red[row, col])) / int(nir[row, col] + red[row, col])
             expected.append((str(srid), row, col, srid, *xy, *at, cell, ndvi, held.count([col, row])))
     others = {"far/B04.tif": samples.geotiff(red, srid=27700), "cut/B08.tif": files["32754/B08.tif"][:-9]}
@@ -110,7 +122,9 @@ def test_fractions_and_bad_hrefs_are_reported(spark, tmp_path):
     cells = {"fractions": [[0.12, 0.5], [0.9, 0.33]], "whole": [[1, 2], [np.nan, 4]]}
     samples.write_files(tmp_path, {name: samples.geotiff(np.array(values, "f4")) for name, values in cells.items()})
     hrefs = [*(f"{tmp_path}/{name}" for name in cells), "unheard-of://host/band.tif", "/" + "x" * 5000]
-    assets = samples.frame(spark, [("s", href, href, None) for href in hrefs], "scene_id string, band string, href string, sensed_at date")
+    assets = samples.frame(
+        spark, [("s", href, href, None) for href in hrefs], "scene_id string, band string, href string, sensed_at date"
+    )
     tiles, unreadable = ingest_bands(assets)
     assert rows_of(tiles.select("href", "pixels")) == [(hrefs.pop(1), [1, 2, 0, 4])]
     assert_same_rows(unreadable.select("href"), zip(hrefs))
