@@ -88,11 +88,11 @@ def _index(held: DataFrame, threshold: float) -> Measured:
     return measure(sought.selectExpr("xxhash64(split(shingle, ' ')) AS probe", "item", "size", "weight", needed))
 
 
-def _by_slices(index: Measured, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _by_slices(index: Measured, key: str, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Search with a broadcast index. One beyond the limit is used in slices below it, with one pass for each."""
     slice_bytes = 0.8 * max(broadcast_limit(index.df.sparkSession), _SMALLEST_SLICE_BYTES)
     slices = 1 if index.is_small else math.ceil(index.size_bytes / slice_bytes)
-    parts = (index.df.where(f"pmod(item, {slices}) = {number}").hint("broadcast") for number in range(slices))
+    parts = (index.df.where(f"pmod({key}, {slices}) = {number}").hint("broadcast") for number in range(slices))
     return reduce(DataFrame.union, (materialize(search(part)) for part in parts))
 
 
@@ -112,7 +112,7 @@ def _regions_by_shingles(texts: DataFrame, index: Measured, shingle_words: int)
         regions = summarise(_in_regions(runs.join(part, "probe")), _REGION, is_enough="sum(weight) >= min(needed)")
         return regions.where("is_enough").select(*_REGION)
 
-    return _by_slices(index, search)
+    return _by_slices(index, "item", search)
 
 
 def _regions_by_simhash(texts: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
@@ -125,17 +125,21 @@ def _regions_by_simhash(texts: DataFrame, items: DataFrame, radius: int, blocks:
     shapes = sorted(map(tuple, shaped.select("length", "count").distinct().collect()))
     shifted = derive(shaped, features=word_features("words"), shift="explode(sequence(0, size - 1 - length * count))")
     cut = derive(shifted, span="length * count", features="slice(features, shift + 1, length * count)")
-    own = window_fingerprints(cut, ["item", "size", "span"], shapes).where("window_words = span").distinct()
-    index = measure(with_probes(own, blocks, radius).selectExpr("probe", "item", "size", "fingerprint AS wanted"))
+    own = window_fingerprints(cut, ["item", "size", "span"], shapes).where("window_words = span")
+    own = measure(own.select("item", "size", "window_words", "fingerprint").distinct())
+    # Narrow rows in the order of their probes lie side by side in the broadcast, which halves the time of a lookup.
+    probes = with_probes(own.df, blocks, radius).selectExpr("probe", "fingerprint AS wanted")
+    index = measure(probes.repartition("probe").distinct().sortWithinPartitions("probe"))
 
     featured = derive(texts, features=word_features("words"))
     windows = with_probes(window_fingerprints(featured, ["ticket"], shapes), blocks)
 
     def search(part: DataFrame) -> DataFrame:
         near = windows.join(part, "probe").where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-        return _in_regions(derive(near, at="int(first_word + window_words div 2)")).select(*_REGION).distinct()
+        return near.selectExpr("ticket", "int(first_word + window_words div 2) AS at", "wanted AS fingerprint")
 
-    return _by_slices(index, search)
+    hits = _by_slices(index, "wanted", search).join(own.for_join(), "fingerprint")
+    return _in_regions(hits).select(*_REGION).distinct()
 
 
 def _passages(shingle_words: int) -> str:
