@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import concurrently, derive, materialize, summarise
+from landlattice.execution import concurrently, derive, lookup_side, materialize, summarise
 from landlattice.functions import geometry as G
 from landlattice.functions.projection import LON_LAT, STATE_GRID
 from landlattice.functions.sql import text
@@ -22,11 +22,12 @@ from landlattice.plans.inputs import XY, index_of
 from landlattice.plans.stored import stored_pairs
 from landlattice.sources.archives import ingest_archives
 from landlattice.sources.datasets import read_dataset
-from landlattice.sources.files import list_files, save_as_files
+from landlattice.sources.files import list_files, original_name, save_as_files
 from landlattice.sources.folders import Scratch
 from landlattice.sources.geodatabase import ingest_geodatabases, read_feature_classes
 from landlattice.sources.layers import Loaded, Reader, ingest_geojson_points, ingest_layers, read_geojson_points
 from landlattice.sources.shapefile import Shapefiles
+from landlattice.sources.shapefile_format import register_shapefile_format
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
 # For each layer of a delivery: its raw table, and the attributes that are never filled and not stored.
@@ -261,6 +262,31 @@ def read_shapefile_features(spark: SparkSession, data_dir: str, namespace: str =
     ).drop("geom")
 
 
+def scan_delivered_shapefiles(
+    spark: SparkSession, data_dir: str, layer: str = "*", bbox: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Unpack the deliveries and read their shapes with the input format "shapefile", by default all of them.
+
+    Each record has its bounds and WKT in its file's ``srid``. With a lon/lat ``bbox``, "west,south,east,north", only
+    records whose bounds meet it are returned, and none is read of a file whose stated bounds miss it.
+    """
+    tables = Namespace.named_or_new(spark, namespace)
+    deliveries = Deliveries.from_table(spark, data_dir, tables.name)
+    register_shapefile_format(spark)
+
+    def load(**options) -> DataFrame:
+        return spark.read.load(tables.folder("unpacked"), "shapefile", layer=layer, **options)
+
+    deliveries.store()
+    tables.overwrite_table("unreadable_shapefiles", load(problems=True))
+    records = load(bbox=bbox) if bbox else load()
+    archive, name = (f"regexp_extract(file, '^(.+)/layers/([^/]+)$', {group})" for group in (1, 2))
+    located = derive(records, archive_path=original_name(archive), layer=name, geometry=to_wkt("geom"))
+    current = located.join(lookup_side(deliveries.unpacked.members.select("archive_path").distinct()), "archive_path")
+    ufi = f"{_attribute(records, 'UFI', 'bigint')} AS ufi"
+    return current.selectExpr("archive_path", "layer", "record_no", ufi, "geom.srid", *G.PLANE_BOX, "geometry")
+
+
 def read_address_layers(
     spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE, reader: Reader = read_geojson_points
 ) -> DataFrame:

@@ -89,6 +89,19 @@ def test_the_format_reads_what_the_file_table_reader_does(spark, load, data_dir,
     assert_same_rows(found.select("min_x", "min_y", "max_x", "max_y"), boxes, 0)
 
 
+def test_the_job_on_the_format_equals_the_job_on_the_file_table(spark, data_dir, tables):
+    session, box = spark.newSession(), brute.place_boxes(data_dir)[0]["box"]
+    found = deliveries.scan_delivered_shapefiles(session, data_dir).drop("srid")
+    assert_same_rows(found, deliveries.read_shapefile_features(spark, data_dir, tables.name).select(*found.columns), 0)
+    near = [
+        (path, number)
+        for path, number, _, rings in live_records(data_dir, "roads")
+        if rings and brute.boxes_meet(box, brute.bounds(list(map(brute.to_lon_lat, rings))))
+    ]
+    looked_up = deliveries.scan_delivered_shapefiles(session, data_dir, "roads", ",".join(map(str, box)))
+    assert_same_rows(looked_up.select("archive_path", "record_no"), near)
+
+
 def test_files_whose_stated_bounds_miss_are_not_read(spark, load, tmp_path):
     # The header of "far" is made up to contradict its record, which shows if it is read after all.
     here, beside = (2_500_000, 2_500_000), (2_509_000, 2_500_000)
