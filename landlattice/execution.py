@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, NamedTuple
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,8 +61,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
     Spark builds a broadcast in several copies and keeps a few at once, so the default also follows the heap it has.
     """
-    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(min(_DEFAULT_BROADCAST_LIMIT, heap_bytes // 32))))
+    default = min(_DEFAULT_BROADCAST_LIMIT, _heap_bytes(spark.sparkContext) // 32)
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
+
+@cache
+def _heap_bytes(context: SparkContext) -> int:
+    return context._jvm.java.lang.Runtime.getRuntime().maxMemory()
 
 
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
