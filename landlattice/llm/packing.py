@@ -36,6 +36,9 @@ class Evolution(NamedTuple):
     children_per_epoch: int = 40
     seed: int = 0
 
+    def pools(self, pieces: int) -> int:
+        return max(math.ceil(pieces / self.pool_pieces), 1)
+
 
 class Pool(NamedTuple):
     """Pieces to pack. A packing is an array of each piece's bin, with the bins numbered from 0 without gaps."""
@@ -148,7 +151,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, evolution: Evolution = Evolu
 
 
 def _dealt(pieces: DataFrame, count: int, evolution: Evolution) -> DataFrame:
-    return derive(pieces, pool=f"pmod(ticket, {max(math.ceil(count / evolution.pool_pieces), 1)}L)")
+    return derive(pieces, pool=f"pmod(ticket, {evolution.pools(count)}L)")
 
 
 def _with_sequences(pieces: DataFrame, max_tokens: int, evolution: Evolution) -> DataFrame:
@@ -184,13 +187,15 @@ def pack_documents(
     are settled by the seed, so a rerun gives the same sequences. Other columns are ignored. An empty table gives none.
     """
     stored = Scratch(docs.sparkSession, "pieces").store(tokenize_pieces(docs, tokenizer_file, max_tokens, end_id))
-    pieces = _dealt(with_tickets(stored, ["doc_id", "piece"]), stored.count(), evolution)
+    count = stored.count()
+    pieces = _dealt(with_tickets(stored, ["doc_id", "piece"]), count, evolution)
     places = _with_sequences(pieces.select("pool", "ticket", "row.length"), max_tokens, evolution).drop("length")
 
     # A sequence lies within one pool. So the ids are shuffled once, to their pool, and meet their places there.
-    pooled = fan_out(pieces.unionByName(materialize(places), allowMissingColumns=True), "pool")
+    both = derive(pieces.unionByName(materialize(places), allowMissingColumns=True), pool="int(pool)")
+    pooled = both.repartitionById(evolution.pools(count), both["pool"])
     own_place = "lag(sequence_id) OVER (PARTITION BY pool, ticket ORDER BY sequence_id NULLS LAST)"
-    placed = derive(pooled, sequence_id=own_place).where("row IS NOT NULL").select("pool", "ticket", "sequence_id", "row.*")
+    placed = derive(pooled, sequence_id=own_place).where("row IS NOT NULL").select("*", "row.*").drop("row")
     packed = derive(placed, offset="sum(length) OVER (PARTITION BY pool, sequence_id ORDER BY ticket) - length")
     held = "sort_array(collect_list(struct(struct(offset, length, doc_id, piece) AS place, token_ids)))"
     return summarise(packed, ["pool", "sequence_id"], held=held).selectExpr(
