@@ -44,7 +44,7 @@ _QUOTED = r"""(?:"[^"\n]++"|'[^'\n]++')"""
 
 # Groups of four digits, too many for one card. The year of a date that follows is not one of them.
 _CARD_GROUPS = r"\d{4}(?:[ -]\d{4}){3}"
-_MANY_GROUPS = rf"{_CARD_GROUPS}(?:[ -]\d{{4}}{_CLOSES}(?!-\d\d-))++"
+_MANY_GROUPS = rf"{_CARD_GROUPS}(?:[ -]\d{{4}}{_CLOSES}(?!-\d\d-))++[ -]?"
 
 # A quick test that most texts fail, and that every text with a candidate passes.
 _MAY_HOLD_ANY = "row.text RLIKE '[0-9@=:]' OR contains(row.text, 'AKIA')"
@@ -73,12 +73,17 @@ def _luhn_sum(body: str) -> str:
 
 
 def _card(also_mistyped: bool, cipher: Feistel) -> str:
-    """The first digit, which names the kind of issuer, stays, and so does the error of the check digit."""
+    """The first digit, which names the kind of issuer, stays, and so does the error of the check digit.
+
+    Groups of digits after the card are permuted too.
+    """
     body = f"concat(left(_s, 1), {cipher.digits('substr(_s, 2, length(_s) - 2)', text('card') + ' || left(_s, 1)')})"
     error = f"({_luhn_sum('left(_s, length(_s) - 1)')} + int(right(_s, 1))) % 10"
     is_valid = f"_error = 0 OR _s RLIKE '{_BANK_CARD}'" if also_mistyped else "_error = 0"
     checked = let("_body", body, f"concat(_body, string(pmod(_error - {_luhn_sum('_body')}, 10)))")
-    return _over_symbols(let("_error", error, f"IF({is_valid}, {checked}, NULL)"))
+    card = let("_m", "left(_m, 19)", _over_symbols(let("_error", error, f"IF({is_valid}, {checked}, NULL)")))
+    further = cipher.characters("substr(_m, 20)", text("card"), ("0-9",))
+    return f"concat({card}, IF(length(_m) > 19, {further}, ''))"
 
 
 def _iban_check(account: str) -> str:
@@ -133,6 +138,7 @@ def _parts(also_mistyped: bool) -> str:
     """SQL for the match cut into the cards that it holds and what lies between, if it is a row of too many groups.
 
     After a failed validation the search goes on from the next group, so a number before a card does not hide it.
+    Where two valid cards overlap, either could be the true one, so the groups after the first stay attached to it.
     """
 
     def is_card(first: str, is_valid: str) -> str:
@@ -148,6 +154,9 @@ def _parts(also_mistyped: bool) -> str:
     cuts = f"aggregate(sequence(0, length(_m), 5), array(0), (_cuts, _first) -> {step})"
     part = "substr(_m, _cut + 1, coalesce(get(_all, _no + 1), length(_m)) - _cut)"
     is_iban = let("_s", "replace(_m, ' ')", f"substr(_s, 3, 2) = {_iban_check('substr(_s, 5)')}")
+    is_overlapped = f"exists(array(4, 9, 14), _gap -> {is_card('_cut - _gap', passes_luhn)})"
+    ends_card = "_no > 0 AND _no % 2 = 0 AND NOT get(_every, _no + 1) <=> _cut + 1"
+    cuts = let("_every", cuts, f"filter(_every, (_cut, _no) -> NOT ({ends_card} AND {is_overlapped}))")
     is_cut = f"_m RLIKE {text(f'^{_MANY_GROUPS}$')} OR _m RLIKE '^[A-Z]{{2}}[0-9]{{2}} ' AND NOT {is_iban}"
     return f"IF({is_cut}, {let('_all', cuts, f'transform(_all, (_cut, _no) -> {part})')}, array(_m))"
 
@@ -186,8 +195,7 @@ def _formats(day_first: bool, mistyped_cards: bool) -> list[_Format]:
         _Format("email", mail_name + r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,16}\p{L}{2,24}", _email),
         _Format("credential", rf"(?:AKIA[A-Z\d]{{16}}|{assignment}){_CLOSES}", _credential),
         _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)" + _CLOSES, _iban),
-        _Format("card", _MANY_GROUPS, lambda _: "string(NULL)"),
-        _Format("card", f"(?:{card}){_CLOSES}", partial(_card, mistyped_cards)),
+        _Format("card", f"(?:{_MANY_GROUPS}|(?:{card}){_CLOSES})", partial(_card, mistyped_cards)),
         _Format("ssn", r"\d{3}-\d\d-\d{4}" + _CLOSES, _social_security_number),
         _Format("phone", f"(?:{north_american}){_CLOSES}", partial(_phone, "length(_s) - 10", "'phone1'")),
         _Format("phone", r"\+[2-9](?:[ -]?\d){8,13}" + _CLOSES, partial(_phone, "2", "'phone' || left(_s, 2)")),

@@ -130,6 +130,7 @@ def test_only_the_right_secret_restores_the_texts(spark):
         assert {row[0] for row in bag(other) - bag(docs)} == {1, 2, 3}
 
 
+TWO_VALID_READINGS = "2020 7777-4111-1111-1111-1111 0123"
 HIDDEN = {
     "token=abc12345_SECRETTAIL99": ("credential", "abc12345", "SECRETTAIL99"),
     "password=abc1234": ("credential", "abc1234"),
@@ -145,7 +146,8 @@ HIDDEN = {
     "δοκιμή.łucja@example.com": ("email", "δοκιμή", "łucja"),
     "山田太郎@example.com": ("email", "山田", "太郎"),
     "1999 4111 1111 1111 1111": ("card", "4111", "1111 1111"),
-    "2020 7777-4111-1111-1111-1111 0123": ("card", "4111", "1111-1111"),
+    "2020 7778-4111-1111-1111-1111 0123": ("card", "4111", "1111-1111"),
+    TWO_VALID_READINGS: ("card", "4111", "1111"),
     "NO12 4111 1111 1111 1111": ("card", "4111", "1111 1111"),
     "3/4/1984": ("date", "3/4/1984"),
     "2001:db8::8a2e:370:7334": ("ipv6", "8a2e", "7334"),
@@ -160,7 +162,8 @@ def test_no_part_of_a_reported_value_stays_readable(spark, replaced, mistyped_ca
     for row, (value, (kind, *parts)) in zip(masked.orderBy("doc_id").collect(), HIDDEN.items(), strict=True):
         assert row.pii_kinds == [kind] and not any(part in row.text for part in parts), row.text
         assert shape(row.text) == shape(f"see {value} here") or kind == "date"
-        assert kind != "card" or digits(replaced[SAME_CARD[0]][0]) in digits(row.text)
+        if kind == "card" and value != TWO_VALID_READINGS:
+            assert digits(replaced[SAME_CARD[0]][0]) in digits(row.text)
     restored = pseudonymize(masked.drop("pii_kinds"), SECRET, restore=True, kinds_column=None)
     assert {HIDDEN[row[1][4:-5]][0] for row in bag(docs) - bag(restored)} <= {"card", "date"}
 
