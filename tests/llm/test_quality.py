@@ -55,7 +55,9 @@ def test_the_other_statistics_of_a_known_text(spark):
 
 def test_scores_equal_the_rules_applied_row_by_row(spark, corpus_dir):
     docs = read_table(spark, corpus_dir, "documents")
-    model = fit_quality_rules(docs, read_table(spark, corpus_dir, "labels"))
+    # A tenth of the labels are flipped for the test, so that one rule is not enough.
+    labels = read_table(spark, corpus_dir, "labels").selectExpr("doc_id", "quality ^ int(doc_id % 10 = 0) AS quality")
+    model = fit_quality_rules(docs, labels)
     assert len(model.weights) > 1
     for score, figures in score_quality(docs, model).select("score", text_statistics(F.col("text"))).collect():
         met = (rule for rule in model.weights if all((figures[at] > bound) == is_above for at, is_above, bound in rule))
