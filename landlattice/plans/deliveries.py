@@ -23,7 +23,7 @@ from landlattice.plans.stored import stored_pairs
 from landlattice.sources.archives import ingest_archives
 from landlattice.sources.datasets import read_dataset
 from landlattice.sources.files import list_files, original_name, save_as_files
-from landlattice.sources.folders import Scratch
+from landlattice.sources.folders import Folder, Scratch
 from landlattice.sources.geodatabase import ingest_geodatabases, read_feature_classes
 from landlattice.sources.layers import Loaded, Reader, ingest_geojson_points, ingest_layers, read_geojson_points
 from landlattice.sources.shapefile import Shapefiles
@@ -272,10 +272,11 @@ def scan_delivered_shapefiles(
     """
     tables = Namespace.named_or_new(spark, namespace)
     deliveries = Deliveries.from_table(spark, data_dir, tables.name)
+    folder = Folder(spark, tables.folder("unpacked")).make().path
     register_shapefile_format(spark)
 
     def load(**options) -> DataFrame:
-        return spark.read.load(tables.folder("unpacked"), "shapefile", layer=layer, **options)
+        return spark.read.load(folder, "shapefile", layer=layer, **options)
 
     deliveries.store()
     tables.overwrite_table("unreadable_shapefiles", load(problems=True))

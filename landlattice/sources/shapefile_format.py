@@ -60,6 +60,8 @@ _OPENING_BYTES = 1 << 20
 def register_shapefile_format(spark: SparkSession) -> None:
     """Make the format "shapefile" available, and let this session hand filters to Python formats."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark checks the name against the thread's active session, which may be another one that has it already.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(ShapefileFormat)
 
 
