@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, in DataFrame operations only.
 
-Each item is looked for with windows of nearly its own size: the longest that still fit inside a copy of it wherever
-that starts. The corpus's windows are SimHashed and probed against a multi-index of the items' windows as they are
-made, so none is shuffled, and none within the Hamming radius is missed. Around each hit, all passages are scored
-exactly, by a weighted Jaccard similarity of shingles.
+Each item is looked for with windows that follow its own size: of a few shapes, the longest that fits inside a copy of
+it wherever that starts. The corpus's windows are SimHashed and probed against a multi-index of the items' windows as
+they are made, so none is shuffled, and none within the Hamming radius is missed. Around each hit, all passages are
+scored exactly, by a weighted Jaccard similarity of shingles.
 
 No radius can promise a similarity, so a heavily edited copy may have no hit. The exhaustive search probes an index of
 the items' shingles instead. A passage with the similarity t holds at least the share t of its item's weight, so it
@@ -34,7 +34,6 @@ from landlattice.llm.simhash import (
     BITS,
     FEWEST_CELLS,
     LONGEST_CELL,
-    MOST_CELLS,
     window_fingerprints,
     with_probes,
     word_features,
@@ -47,6 +46,9 @@ _SMALLEST_SLICE_BYTES = 1 << 18
 # A shorter item has too few votes for a telling fingerprint, and is always searched exhaustively.
 _FEWEST_VOTING_WORDS = 14
 
+# Every number of cells in a window costs another fingerprint at each place in the corpus, so two have to do.
+_CELL_COUNTS = (FEWEST_CELLS, 5)
+
 # Keeps the rounding of sums from ruling out a passage that is exactly at the threshold.
 _TOLERANCE = 1e-9
 
@@ -121,7 +123,8 @@ def _regions_by_simhash(texts: DataFrame, items: DataFrame, radius: int, blocks:
     An item has a window at every shift, so that in any copy one of them lines up with one of the corpus.
     """
     length = f"array_max(filter(array(1, 2, 4, 8, {LONGEST_CELL}), n -> n * {FEWEST_CELLS + 1} <= size))"
-    shaped = derive(derive(items, length=length), count=f"int(least(size div length - 1, {MOST_CELLS}))")
+    count = f"array_max(filter(array{_CELL_COUNTS}, n -> n < size div length))"
+    shaped = derive(derive(items, length=length), count=count)
     shapes = sorted(map(tuple, shaped.select("length", "count").distinct().collect()))
     shifted = derive(shaped, features=word_features("words"), shift="explode(sequence(0, size - 1 - length * count))")
     cut = derive(shifted, span="length * count", features="slice(features, shift + 1, length * count)")

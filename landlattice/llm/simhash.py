@@ -71,12 +71,12 @@ def _with_top_digit(rows: DataFrame, terms: list[list[str]], output: str) -> Dat
     return rows.withColumnRenamed(terms[-1][0], output)
 
 
-def _shape(length: int, cells: int) -> str:
+def _shape(length: int, cells: int, most_cells: int) -> str:
     """A struct of all that differs between shapes, so that one expression without branches serves them all."""
     bias = (1 << _MAJORITY_DIGIT) - 1 - length * cells // 2
     fields = {"length": length, "count": cells, "window_words": length * cells, "cells": f"cells{length}"}
     fields |= {f"bias{digit}": f"{-(bias >> digit & 1)}L" for digit in range(_MAJORITY_DIGIT)}
-    for part in range(FEWEST_CELLS, MOST_CELLS):
+    for part in range(FEWEST_CELLS, most_cells):
         fields |= {f"step{part}": min(part, cells - 1), f"mask{part}": f"{-(part < cells)}L"}
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
@@ -88,23 +88,24 @@ def window_fingerprints(texts: DataFrame, keys: list[str], shapes: Sequence[tupl
     """
     chunk = f"slice(features, start + 1, {_CHUNK_WORDS + MOST_CELLS * LONGEST_CELL})"
     chunks = f"transform(sequence(0, size(features), {_CHUNK_WORDS}), start -> {chunk})"
-    digits = max(shapes)[0].bit_length()
+    digits, most_cells = max(shapes)[0].bit_length(), max(cells for _, cells in shapes)
     rows = _with_cells(texts.selectExpr(*keys, f"posexplode({chunks}) AS (chunk, hashes)"), digits)
     rows = derive(rows, chunk_words="size(hashes)")
-    rows = rows.selectExpr(*keys, "chunk", "chunk_words", f"inline(array({', '.join(_shape(*s) for s in shapes)}))")
+    each_shape = ", ".join(_shape(*shape, most_cells) for shape in shapes)
+    rows = rows.selectExpr(*keys, "chunk", "chunk_words", f"inline(array({each_shape}))")
     last = f"int(least(chunk_words div length - count, {_CHUNK_WORDS} div length - 1))"
     rows = rows.selectExpr("*", f"explode(IF({last} >= 0, sequence(0, {last}), array())) AS at")
 
     # No cell is ever missing, but saying so spares the generated code a null test at every operation.
     no_votes = f"struct({', '.join(f'0L AS digit{digit}' for digit in range(digits))})"
     parts, votes = {}, {}
-    for part in range(MOST_CELLS):
+    for part in range(most_cells):
         step, mask = (part, "") if part < FEWEST_CELLS else (f"step{part}", f" & mask{part}")
         parts[f"part{part}"] = f"coalesce(cells[at + {step}], {no_votes})"
         votes |= {f"votes{digit}_{part}": f"part{part}.digit{digit}{mask}" for digit in range(digits)}
     terms = [[f"bias{digit}"] for digit in range(_MAJORITY_DIGIT)] + [[]]
     for digit in range(digits):
-        terms[digit] += [f"votes{digit}_{part}" for part in range(MOST_CELLS)]
+        terms[digit] += [f"votes{digit}_{part}" for part in range(most_cells)]
     rows = _with_top_digit(derive(derive(rows, **parts), **votes), terms, "fingerprint")
     return rows.selectExpr(*keys, "window_words", f"chunk * {_CHUNK_WORDS} + at * length AS first_word", "fingerprint")
 
@@ -113,12 +114,13 @@ def with_probes(windows: DataFrame, blocks: int, radius: int = 0) -> DataFrame:
     """Repeat windows with each ``probe``: a block of the fingerprint, with up to ``radius // blocks`` bits flipped.
 
     Fingerprints within ``radius`` differ in no more bits than that in some block. So joining these probes with the
-    unflipped ones of other windows of the same size misses none (Norouzi, Punjani and Fleet, 2012).
+    unflipped ones of other windows of the same size misses none (Norouzi, Punjani and Fleet, 2012). Probes are kept in
+    a narrow range, which Spark looks up in an array instead of a hash table.
     """
     probes, flips = [], []
     for block, (low, high) in enumerate(pairwise(BITS * cut // blocks for cut in range(blocks + 1))):
         value = f"shiftright(fingerprint, {low}) & {(1 << high - low) - 1}L"
-        probes.append(f"shiftleft(shiftleft(bigint(window_words), 6) | {block}, {-(-BITS // blocks)}) | ({value})")
+        probes.append(f"shiftleft(window_words div 2 * {blocks} + {block}, {-(-BITS // blocks)}) | ({value})")
         choices = (bits for count in range(radius // blocks + 1) for bits in combinations(range(high - low), count))
         flips.append(f"array({', '.join(f'{sum(1 << bit for bit in bits)}L' for bits in choices)})")
     if radius < blocks:
