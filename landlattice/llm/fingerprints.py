@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landlattice.execution import materialize, shuffled_side, summarise
+from landlattice.execution import lookup_side, materialize, shuffled_side, summarise
 from landlattice.kernels.batches import run_starts
 from landlattice.llm.batching import limit_batches, text_function
 from landlattice.llm.corpus import nested, read_table, unnested
@@ -86,7 +86,7 @@ def group_by_fingerprint(fingerprinted: DataFrame, tables: BlockTables = BlockTa
     rows = materialize(nested(fingerprinted).selectExpr("row", "bigint(row.fingerprint) AS fingerprint"))
     firsts = summarise(rows, ["fingerprint"], first="min(row.doc_id)").hint("merge")
     classes = materialize(hamming_classes(rows, tables).join(firsts, "fingerprint").where("n_links > 0"))
-    named = classes.join(shuffled_side(summarise(classes, ["component"], component_id="min(first)")), "component")
+    named = classes.join(lookup_side(summarise(classes, ["component"], component_id="min(first)")), "component")
     grouped = rows.join(shuffled_side(named), "fingerprint", "left")
     return unnested(grouped, component_id="coalesce(component_id, row.doc_id)", n_links="coalesce(n_links, 0)")
 

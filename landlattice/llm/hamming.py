@@ -60,7 +60,8 @@ def _long(mask: int) -> str:
 
 
 def _distinct(fingerprints: DataFrame) -> DataFrame:
-    return materialize(summarise(fingerprints.where("fingerprint IS NOT NULL"), ["fingerprint"], copies="count(1)"))
+    counted = summarise(fingerprints.where("fingerprint IS NOT NULL"), ["fingerprint"], copies="count(1)")
+    return materialize(fan_out(counted))
 
 
 def _buckets(distinct: DataFrame, tables: BlockTables) -> DataFrame:
