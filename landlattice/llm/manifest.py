@@ -18,7 +18,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import derive, fan_out, materialize, measure, summarise
+from landlattice.execution import derive, fan_out, materialize, measure, shuffled_side, summarise
 from landlattice.functions.sql import quoted
 from landlattice.kernels.batches import expand_batches
 from landlattice.llm.corpus import nested, read_table, with_tickets
@@ -197,7 +197,7 @@ class Manifest:
         any, the folded root is null. Rows that the copy has added are given by ``strangers``.
         """
         presented = materialize(self._hashed(rows).select("key", "digest").distinct())
-        by_key = summarise(presented, ["key"], other="min(digest)").hint("merge")
+        by_key = shuffled_side(summarise(presented, ["key"], other="min(digest)"))
         unchanged = derive(presented, same="digest").hint("merge")
         claims = self._leaves.join(by_key, "key", "left").join(unchanged, ["key", "digest"], "left")
         claims = derive(claims, presented="coalesce(same, other)").drop("same", "other")
