@@ -3,6 +3,9 @@
 Bit b of a fingerprint is the majority of bit b over the window's features (Charikar, 2002). The 64 vote counters are
 bit-sliced: a long holds the same binary digit of them all, so a few bitwise operations add them at once. Votes are
 summed once per cell of 2, 4, 8 and 16 words, and a window is three to six cells, so all windows cost about the same.
+
+The window's first feature breaks ties. If they gave 0, the fingerprints of repetitive texts would have few set bits,
+and would lie near those of unrelated windows.
 """
 
 from __future__ import annotations
@@ -90,20 +93,20 @@ def window_fingerprints(texts: DataFrame, keys: list[str], shapes: Sequence[tupl
     chunks = f"transform(sequence(0, size(features), {_CHUNK_WORDS}), start -> {chunk})"
     digits, most_cells = max(shapes)[0].bit_length(), max(cells for _, cells in shapes)
     rows = _with_cells(texts.selectExpr(*keys, f"posexplode({chunks}) AS (chunk, hashes)"), digits)
-    rows = derive(rows, chunk_words="size(hashes)")
     each_shape = ", ".join(_shape(*shape, most_cells) for shape in shapes)
-    rows = rows.selectExpr(*keys, "chunk", "chunk_words", f"inline(array({each_shape}))")
-    last = f"int(least(chunk_words div length - count, {_CHUNK_WORDS} div length - 1))"
+    rows = rows.selectExpr(*keys, "chunk", "hashes", f"inline(array({each_shape}))")
+    last = f"int(least(size(hashes) div length - count, {_CHUNK_WORDS} div length - 1))"
     rows = rows.selectExpr("*", f"explode(IF({last} >= 0, sequence(0, {last}), array())) AS at")
 
     # No cell is ever missing, but saying so spares the generated code a null test at every operation.
     no_votes = f"struct({', '.join(f'0L AS digit{digit}' for digit in range(digits))})"
-    parts, votes = {}, {}
+    parts, votes = {}, {"casting_vote": "coalesce(hashes[at * length], 0L)"}
     for part in range(most_cells):
         step, mask = (part, "") if part < FEWEST_CELLS else (f"step{part}", f" & mask{part}")
         parts[f"part{part}"] = f"coalesce(cells[at + {step}], {no_votes})"
         votes |= {f"votes{digit}_{part}": f"part{part}.digit{digit}{mask}" for digit in range(digits)}
     terms = [[f"bias{digit}"] for digit in range(_MAJORITY_DIGIT)] + [[]]
+    terms[0].append("casting_vote")
     for digit in range(digits):
         terms[digit] += [f"votes{digit}_{part}" for part in range(most_cells)]
     rows = _with_top_digit(derive(derive(rows, **parts), **votes), terms, "fingerprint")

@@ -54,7 +54,7 @@ def test_fingerprints_are_majority_votes_also_across_chunks(spark, capsys):
         bits = np.array(hashes, np.int64).reshape(-1, 1) >> np.arange(64) & 1
         for length, count in shapes:
             for start in range(0, len(hashes) - length * count + 1, length):
-                is_set = 2 * bits[start : start + length * count].sum(axis=0) > length * count
+                is_set = 2 * bits[start : start + length * count].sum(axis=0) + bits[start] > length * count
                 wanted[n, length * count, start, int(is_set @ (1 << np.arange(64)))] += 1
     windows = window_fingerprints(texts, ["n"], shapes)
     assert_native(windows)
