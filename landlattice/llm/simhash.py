@@ -78,6 +78,7 @@ def _shape(length: int, cells: int, most_cells: int) -> str:
     """A struct of all that differs between shapes, so that one expression without branches serves them all."""
     bias = (1 << _MAJORITY_DIGIT) - 1 - length * cells // 2
     fields = {"length": length, "count": cells, "window_words": length * cells, "cells": f"cells{length}"}
+    fields["can_tie"] = f"{length * cells % 2 - 1}L"
     fields |= {f"bias{digit}": f"{-(bias >> digit & 1)}L" for digit in range(_MAJORITY_DIGIT)}
     for part in range(FEWEST_CELLS, most_cells):
         fields |= {f"step{part}": min(part, cells - 1), f"mask{part}": f"{-(part < cells)}L"}
@@ -100,7 +101,7 @@ def window_fingerprints(texts: DataFrame, keys: list[str], shapes: Sequence[tupl
 
     # No cell is ever missing, but saying so spares the generated code a null test at every operation.
     no_votes = f"struct({', '.join(f'0L AS digit{digit}' for digit in range(digits))})"
-    parts, votes = {}, {"casting_vote": "coalesce(hashes[at * length], 0L)"}
+    parts, votes = {}, {"casting_vote": "coalesce(hashes[at * length], 0L) & can_tie"}
     for part in range(most_cells):
         step, mask = (part, "") if part < FEWEST_CELLS else (f"step{part}", f" & mask{part}")
         parts[f"part{part}"] = f"coalesce(cells[at + {step}], {no_votes})"
