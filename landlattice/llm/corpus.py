@@ -6,7 +6,6 @@ Ids are integers. They need not be unique or present: every row counts as a docu
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -71,15 +70,6 @@ def with_tickets(df: DataFrame, keys: Sequence[str], seed: int = 0) -> DataFrame
     return alone.unionByName(copies.selectExpr("row", f"xxhash64({seed}L, to_json(row), copy) AS ticket"))
 
 
-def release_finished_work(spark: SparkSession) -> None:
-    """Let Spark drop the broadcasts, shuffles and checkpoints that nothing refers to any more, between long steps.
-
-    It notices them only when their handles are collected, which by default it forces just every half hour.
-    """
-    gc.collect()
-    spark._jvm.java.lang.System.gc()
-
-
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each action's shuffle files when it ends, for passes that store all that they produce.
