@@ -11,6 +11,7 @@ from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
+from landlattice.kernels.decompression import decompress
 from landlattice.sources.files import read_range
 
 # TIFF and GeoTIFF tag numbers.
@@ -38,7 +39,10 @@ _FIELD_TYPES = {
     12: "f8",
     16: "u8",
 }
-_PLAIN, _DEFLATE, _OLD_DEFLATE = 1, 8, 32946
+_PLAIN, _DEFLATE = 1, 8
+
+# The raster type whose tie point is the middle of a cell and not its corner, as is usual in elevation models.
+_PIXEL_IS_POINT = 2
 
 # What reading a damaged or unsupported file raises.
 DAMAGE = (ValueError, LookupError, TypeError, ArithmeticError, struct.error, zlib.error)
@@ -97,6 +101,8 @@ class Image:
         width, height = self._number(_WIDTH), self._number(_HEIGHT)
         if min(width, height) < 1 or max(width, height, srid or 0) >= 1 << 31:
             raise ValueError("impossible size or coordinate system")
+        if keys.get(_RASTER_TYPE) == _PIXEL_IS_POINT:
+            col, row = col + 0.5, row + 0.5
         return Grid(srid and int(srid), width, height, x - col * dx, y + row * dy, dx, -dy)
 
     @property
@@ -145,10 +151,8 @@ class Image:
         if compression == _PLAIN:
             read_range(self._stream, offset + size, 0)
             data = read_range(self._stream, offset + start, min(end, size) - start)
-        elif compression in (_DEFLATE, _OLD_DEFLATE):
-            data = zlib.decompress(read_range(self._stream, offset, size))[start:end]
         else:
-            raise ValueError(f"compression {compression} is not supported")
+            data = decompress(compression, read_range(self._stream, offset, size), end)[start:]
         if predictor == 3:
             planes = np.frombuffer(data, "u1").reshape(len(rows), -1).cumsum(axis=1, dtype="u1")
             interleaved = planes.reshape(len(rows), sample_bytes, width).transpose(0, 2, 1).copy()
