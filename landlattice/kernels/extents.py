@@ -1,28 +1,40 @@
-"""Where rectangles of any known coordinate system lie in lon/lat, and which cells of a grid lie in a lon/lat box."""
+"""Where rectangles of any known coordinate system lie in another, and which cells of a grid lie in a lon/lat box."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from landlattice.functions.projection import LON_LAT, convert_array
+from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT, convert_array
 
 _WORLD = (-180, -90, 180, 90)
 _SAMPLES = np.stack(np.meshgrid([0, 0.5, 1], [0, 0.5, 1]), axis=-1)
 
 
-def lon_lat_extents(corners: np.ndarray, opposites: np.ndarray, srids: np.ndarray) -> np.ndarray:
+def converted_extents(
+    corners: np.ndarray, opposites: np.ndarray, srids: np.ndarray, target: int
+) -> tuple[np.ndarray, np.ndarray]:
     """West, south, east and north of boxes that hold some rectangles, each given by two corners in its own system.
 
-    A side that is straight in the rectangle's system bends in lon/lat. So nine points are converted, and their box is
-    widened by eight times the bulge that their bend suggests. What cannot be converted gets the whole world.
+    A side that is straight in the rectangle's system bends in the ``target``. So nine points are converted, and their
+    box is widened by eight times the bulge that their bend suggests. With the boxes comes a mask of the rectangles
+    that arrive in one piece: they can be converted, and no cut in the target system tears them apart.
     """
     samples = corners[:, None, None] + _SAMPLES * (opposites - corners)[:, None, None]
     with np.errstate(all="ignore"):
         for srid in np.unique(srids).tolist():
             own = srids == srid
-            samples[own] = convert_array(samples[own].reshape(-1, 2), srid, LON_LAT).reshape(-1, *_SAMPLES.shape)
+            if srid in KNOWN_SRIDS:
+                samples[own] = convert_array(samples[own].reshape(-1, 2), srid, target).reshape(-1, *_SAMPLES.shape)
+            else:
+                samples[own] = np.nan
         bend = sum(np.abs(np.diff(samples, 2, axis=axis)).max(axis=(1, 2)) for axis in (1, 2))
-        extents = np.hstack([samples.min(axis=(1, 2)) - bend, samples.max(axis=(1, 2)) + bend])
+        low, high = samples.min(axis=(1, 2)), samples.max(axis=(1, 2))
+        return np.hstack([low - bend, high + bend]), 2 * bend.max(axis=1) < (high - low).max(axis=1)
+
+
+def lon_lat_extents(corners: np.ndarray, opposites: np.ndarray, srids: np.ndarray) -> np.ndarray:
+    """The boxes of ``converted_extents`` in lon/lat. What cannot be converted gets the whole world."""
+    extents, _ = converted_extents(corners, opposites, srids, LON_LAT)
     return np.where(np.isfinite(extents).all(axis=1, keepdims=True), extents, _WORLD)
 
 
