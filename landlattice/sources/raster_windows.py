@@ -15,15 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, fan_out, materialize, measure, shuffle_width, summarise
-from landlattice.functions.geometry import BOX
-from landlattice.functions.projection import KNOWN_SRIDS
+from landlattice.execution import concurrently, derive, fan_out, materialize, measure, shuffle_width, summarise
+from landlattice.functions.geometry import BOX, bounds
+from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT
 from landlattice.functions.sql import double, quoted
 from landlattice.kernels import tiff
 from landlattice.kernels.batches import expand_batches, offsets_of, slices_of
 from landlattice.kernels.extents import hit_windows
+from landlattice.operators.geometry import reproject_positions
 from landlattice.operators.georeference import with_lon_lat_box
-from landlattice.operators.grid import join_overlapping_boxes
+from landlattice.operators.grid import DEGREE_CELL, join_overlapping_boxes
+from landlattice.operators.joins import join_points_in_polygons
+from landlattice.operators.polygon_index import index_polygons
 from landlattice.sources.files import open_file
 from landlattice.sources.geotiff import GRID_SCHEMA
 
@@ -46,6 +49,13 @@ class Crops(NamedTuple):
     left_out: DataFrame
 
 
+class Clips(NamedTuple):
+    """The ``cells`` inside some polygons, and the files that were ``left_out``."""
+
+    cells: DataFrame
+    left_out: DataFrame
+
+
 def read_layouts(files: DataFrame, srids: Collection[int] = KNOWN_SRIDS) -> DataFrame:
     """Each file's grid and the size of its blocks, or a ``problem``, such as being cut off. No cell is read."""
 
@@ -147,3 +157,31 @@ def crop_rasters(files: DataFrame, areas: DataFrame, srids: Collection[int] = KN
         windows.join(lines.df.hint("merge"), "_window").select(*columns, "row", "col"),
         left_out,
     )
+
+
+def clip_rasters(files: DataFrame, polygons: DataFrame, srids: Collection[int] = KNOWN_SRIDS) -> Clips:
+    """One row per lon/lat polygon, ``geom``, and cell with data whose middle is strictly inside it.
+
+    A row has the polygon's other columns, the file's ``name`` and ``srid``, the ``cell_row`` and ``cell_col`` in the
+    file, the middle's ``lon`` and ``lat``, and the ``value``. Only the blocks under the box of each part of a polygon
+    are read, so far-flung parts cost no more than near ones. Files are left out as by ``crop_rasters``.
+    """
+    labels = [quoted(name) for name in polygons.columns if name != "geom"]
+    parts = polygons.selectExpr(f"struct({', '.join(labels)}) AS _labels", "geom", "explode(geom.parts) AS _rings")
+    single = "struct(geom.kind, geom.srid, array(_rings) AS parts)"
+    parts = materialize(derive(parts, geom=single, _part="monotonically_increasing_id()").drop("_rings"))
+    boxes = derive(parts, **bounds("geom")).selectExpr("_part AS _read_for", *BOX)
+    (_, lines, left_out), index = concurrently(
+        files.sparkSession, lambda: crop_rasters(files, boxes, srids), lambda: index_polygons(parts, DEGREE_CELL)
+    )
+    cells = derive(
+        lines.selectExpr("*", "posexplode(cells) AS (_at, value)").where("value IS NOT NULL"),
+        cell_row="row",
+        cell_col="col + _at",
+        x="x0 + (col + _at - first_col + 0.5D) * dx",
+        y="y0 + (row - first_row + 0.5D) * dy",
+    )
+    columns = ("name", "srid", "cell_row", "cell_col", "lon", "lat", "value")
+    located = reproject_positions(cells, "srid", LON_LAT, among=srids).select("_read_for", *columns)
+    inside = join_points_in_polygons(located, index, test="_read_for = _part")
+    return Clips(inside.select("_labels.*", *columns), left_out)
