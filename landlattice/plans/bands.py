@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import derive
+from landlattice.execution import derive, summarise
 from landlattice.functions.projection import KNOWN_SRIDS
 from landlattice.operators.georeference import Frames
 from landlattice.operators.hexgrid import index_points
 from landlattice.operators.raster import distinct_tiles, join_bands, select_bands, whole_tiles, with_ndvi
+from landlattice.operators.regridding import CELL, TargetGrid, regrid
 from landlattice.operators.resampling import resample_onto
 from landlattice.plans.inputs import FINE_RESOLUTION
 from landlattice.sources.geotiff import ingest_band_folder
@@ -41,6 +42,28 @@ def locate_band_folder(
     return Namespace(spark, namespace).overwrite_tables(tables)["located_pixels"]
 
 
+def mosaic_band_folder(
+    spark: SparkSession, folder: str, grid: TargetGrid, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Replace ``greenest_mosaic`` with one image on ``grid`` from a folder of band files in any mix of UTM zones.
+
+    Each cell counts its ``views``, the pixels with red and near-infrared data under its middle, and takes the one with
+    the highest vegetation index, and then the least id. That passes over cloud, whose index is low. Values are not
+    interpolated. Unusable files are listed in ``band_files_not_in_mosaic``, and tiles in ``tiles_not_in_mosaic``.
+    """
+    tiles, unreadable = ingest_band_folder(spark, folder, _BANDS, KNOWN_SRIDS)
+    cells, unplaced = regrid(join_bands(tiles, _BANDS), ["scene_id"], _BANDS, grid, "nearest")
+    views = with_ndvi(cells.where("red > 0 AND nir > 0"))
+    greenest = "min(struct(-ndvi AS rank, scene_id, int(red) AS red, int(nir) AS nir, ndvi))"
+    chosen = grid.with_middles(summarise(views, CELL, views="count(1)", best=greenest))
+    tables = {
+        "greenest_mosaic": chosen.select(*CELL, "x", "y", "views", "best.*").drop("rank"),
+        "band_files_not_in_mosaic": unreadable.select("name", "problem"),
+        "tiles_not_in_mosaic": unplaced,
+    }
+    return Namespace(spark, namespace).overwrite_tables(tables)["greenest_mosaic"]
+
+
 def ndvi_across_resolutions(fine_red: DataFrame, coarse_nir: DataFrame, factor: float = 2) -> DataFrame:
     """Each pixel of the whole tiles of a red band, with the ``nir`` of a band whose cells are ``factor`` times as wide.
 

@@ -10,25 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landlattice.execution import concurrently, derive, fan_out, materialize, summarise
 from landlattice.functions.geometry import PLANE_BOX
-from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT, STATE_GRID, UNZONED_SRIDS
+from landlattice.functions.projection import KNOWN_SRIDS, LON_LAT, NATIONAL_GRID, STATE_GRID, UNZONED_SRIDS
 from landlattice.functions.sql import double, one_of, quoted, text
 from landlattice.operators.geometry import bounds_to_polygons, geometry_to_wkt, reproject_positions
 from landlattice.operators.hexgrid import index_points
 from landlattice.operators.places import place_boxes
 from landlattice.operators.raster import TILE_BOX, TILE_SIZE, raster_to_pixels
+from landlattice.operators.regridding import CELL, TargetGrid, regrid
 from landlattice.operators.zonal import pixels_in_polygons
-from landlattice.plans.inputs import FINE_RESOLUTION, locality_zones
+from landlattice.plans.inputs import FINE_RESOLUTION, locality_zones, usable_shapes
 from landlattice.sources.datasets import read_dataset
 from landlattice.sources.files import list_files, save_as_files
 from landlattice.sources.folders import Scratch
 from landlattice.sources.geotiff import ingest_rasters, read_headers
-from landlattice.sources.raster_windows import crop_rasters
+from landlattice.sources.raster_windows import clip_rasters, crop_rasters
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
 EQUAL_WEIGHTS = MappingProxyType({"elevation": 1.0, "rainfall": 1.0, "soil_depth": 1.0})
 
 _IS_FIRST_TILE = "tile_row = 0 AND tile_col = 0"
 
+# A pack of files has a subfolder per theme.
+_NAME_IN_PACK = "concat(replace(theme, '/', '%2F'), '/', file_path)"
+_THEME_OF_NAME = "replace(substring_index(name, '/', 1), '%2F', '/')"
+
 
 @contextmanager
 def _raster_folder(spark: SparkSession, data_dir: str, name: str = "file_path") -> Iterator[str]:
@@ -97,6 +102,62 @@ def crop_rasters_to_places(spark: SparkSession, data_dir: str, namespace: str =
         return crop_raster_folder(spark, folder, places, namespace, UNZONED_SRIDS)
 
 
+def clip_raster_folder(
+    spark: SparkSession,
+    folder: str,
+    polygons: DataFrame,
+    namespace: str = DEFAULT_NAMESPACE,
+    srids: Collection[int] = KNOWN_SRIDS,
+) -> DataFrame:
+    """The cells of a folder of GeoTIFF files inside each lon/lat polygon, reading only the blocks around it.
+
+    Files that are damaged or in none of the ``srids`` are listed in ``rasters_not_clipped``.
+    """
+    cells, left_out = clip_rasters(list_files(spark, folder), polygons, srids)
+    Namespace(spark, namespace).overwrite_table("rasters_not_clipped", left_out.toDF("file_path", "problem"))
+    return cells.withColumnRenamed("name", "file_path")
+
+
+def clip_rasters_to_floods(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The ground under each flood: ``clip_raster_folder`` for the files of ``raster_files`` and the flood outlines."""
+    floods = usable_shapes(spark, data_dir, "flood_extents").select("feature_id", "geom")
+    with _raster_folder(spark, data_dir) as folder:
+        return clip_raster_folder(spark, folder, floods, namespace, UNZONED_SRIDS)
+
+
+def regrid_raster_folder(
+    spark: SparkSession, folder: str, grid: TargetGrid, method: str = "bilinear", namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Resample a folder of GeoTIFF files, with a subfolder per theme, onto one grid as ``regridded_themes``.
+
+    Themes can then be compared cell by cell, whatever the systems and cell sizes of their files. Where several
+    ``files`` of a theme overlap, ``value`` is their mean. Files that are damaged, in an unknown system or wholly or
+    partly without a place on the grid are listed in ``rasters_not_regridded``.
+    """
+    tiles, unreadable = ingest_rasters(list_files(spark, folder), srids=KNOWN_SRIDS)
+    cells, unplaced = regrid(tiles, ["name"], ["cells"], grid, method)
+    merged = summarise(derive(cells, theme=_THEME_OF_NAME), ["theme", *CELL], files="count(1)", value="avg(cells)")
+    off_grid = summarise(unplaced, ["name"], problem="count(1) || ' tiles have no place on the grid'")
+    tables = {
+        "regridded_themes": grid.with_middles(merged).select("theme", *CELL, "x", "y", "files", "value"),
+        "rasters_not_regridded": unreadable.select("name", "problem").union(off_grid),
+    }
+    return Namespace(spark, namespace).overwrite_tables(tables)["regridded_themes"]
+
+
+def regrid_data_pack(
+    spark: SparkSession,
+    data_dir: str,
+    srid: int = NATIONAL_GRID,
+    cell_size: float = 100.0,
+    method: str = "bilinear",
+    namespace: str = DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """``regrid_raster_folder`` for the files of ``raster_files``, by default onto equal-area cells of one hectare."""
+    with _raster_folder(spark, data_dir, _NAME_IN_PACK) as folder:
+        return regrid_raster_folder(spark, folder, TargetGrid(srid, cell_size), method, namespace)
+
+
 def raster_folder_to_hex_grid(
     spark: SparkSession,
     folder: str,
@@ -123,7 +184,7 @@ def raster_folder_to_hex_grid(
         total="sum(value)",
     )
     cells = summarise(
-        derive(by_file, theme="replace(substring_index(name, '/', 1), '%2F', '/')"),
+        derive(by_file, theme=_THEME_OF_NAME),
         ["cellid", "theme"],
         files="count(1)",
         samples="sum(samples)",
@@ -138,7 +199,7 @@ def data_pack_to_hex_grid(
     spark: SparkSession, data_dir: str, resolution: int = FINE_RESOLUTION, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """``raster_folder_to_hex_grid`` for the files of ``raster_files``."""
-    with _raster_folder(spark, data_dir, "concat(replace(theme, '/', '%2F'), '/', file_path)") as folder:
+    with _raster_folder(spark, data_dir, _NAME_IN_PACK) as folder:
         return raster_folder_to_hex_grid(spark, folder, resolution, namespace, UNZONED_SRIDS)
 
 
