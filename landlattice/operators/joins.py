@@ -16,7 +16,7 @@ from landlattice.functions.planar import contains_point, is_in_trapezoid, is_on_
 from landlattice.functions.projection import LON_LAT
 from landlattice.functions.sql import double, quoted
 from landlattice.kernels import wkb
-from landlattice.kernels.batches import FlatParts
+from landlattice.kernels.batches import FlatParts, map_slices
 from landlattice.operators.geometry import explode_edges, geometry_from_wkt
 from landlattice.operators.grid import CELL_KEY, DEGREE_CELL, GridIndex, explode_edge_cells, join_overlapping_boxes
 from landlattice.operators.hexgrid import explode_neighbourhoods, is_well_inside, with_inner_sides
@@ -93,13 +93,18 @@ def join_points_along_lines(
     return _join_on_cell(points, line_chips, cell, slots)
 
 
-def _with_trapezoids(chips: DataFrame) -> DataFrame:
-    """Replace ``chip`` by its ``_trapezoids``, of which a core chip needs none."""
+def chip_trapezoids(chips: pa.Array) -> pa.Array:
+    """The trapezoids of chips in WKB. Making them takes many times their size, so a batch is done in slices."""
 
-    @F.arrow_udf(DEGREE_TRAPEZOIDS)
     def decompose(encoded: pa.Array) -> pa.Array:
         return trapezoids_by_degree(FlatParts.from_lists([wkb.decode(c)[1] if c else [] for c in encoded.to_pylist()]))
 
+    return map_slices(decompose, chips, at_once=1 << 16)
+
+
+def _with_trapezoids(chips: DataFrame) -> DataFrame:
+    """Replace ``chip`` by its ``_trapezoids``, of which a core chip needs none."""
+    decompose = F.arrow_udf(chip_trapezoids, DEGREE_TRAPEZOIDS)
     return chips.withColumn("_trapezoids", decompose(F.expr("IF(core, NULL, chip)"))).drop("chip")
 
 
