@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import concurrently, derive, lookup_side, shuffle_width, summarise
+from landlattice.execution import concurrently, derive, limit_shape_batches, lookup_side, shuffle_width, summarise
 from landlattice.functions.cells import cell_parent
 from landlattice.operators.features import filter_equals, filter_name_like, stack_named
 from landlattice.operators.hexgrid import coarsen_cells
@@ -46,6 +46,7 @@ def _points(tables: Namespace, table: str) -> tuple[DataFrame, CellSlots | None]
 
 def _chips(tables: Namespace, table: str) -> DataFrame:
     """A chip table with each ``feature`` as one number."""
+    limit_shape_batches(tables.spark)
     chips = tables.scan_table(table)
     return derive(chips, feature=feature_key(chips))
 

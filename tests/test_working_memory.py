@@ -4,9 +4,13 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from landlattice.execution import BATCH_BYTES_SETTING
 from landlattice.kernels import wkb
 from landlattice.operators import joins
+from landlattice.plans.inputs import with_shape
+from tests import samples
 
 
 def ring(vertices: int, radius: float = 0.004) -> np.ndarray:
@@ -30,3 +34,23 @@ def test_chips_are_decomposed_a_few_at_a_time():
     assert found == pa.concat_arrays([joins.chip_trapezoids(chips[:2])] * 1000)
     large = wkb.encode("POLYGON", [[ring(5000)]])
     assert joins.chip_trapezoids(pa.array([large, None, None]))[1:].to_pylist() == [[], []]
+
+
+def largest_batch(rows, column: str) -> int:
+    @F.arrow_udf("bigint")
+    def batch_bytes(values: pa.Array) -> pa.Array:
+        return pa.repeat(values.nbytes, len(values))
+
+    return rows.select(F.max(batch_bytes(column))).first()[0]
+
+
+def test_shapes_reach_python_in_small_batches_unless_the_session_chooses(spark):
+    def parsed(session):
+        vertices = ring(500)
+        rows = session.range(600, numPartitions=1).withColumn("geometry", F.lit(samples.polygon_text([vertices])))
+        return with_shape(rows, "cities")
+
+    assert 500_000 < largest_batch(parsed(spark.newSession()), "geom") < 1_200_000
+    chosen = spark.newSession()
+    chosen.conf.set(BATCH_BYTES_SETTING, 32 << 20)
+    assert largest_batch(parsed(chosen), "geom") > 4_000_000
