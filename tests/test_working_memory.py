@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from landlattice.execution import BATCH_BYTES_SETTING
 from landlattice.kernels import wkb
 from landlattice.operators import joins
+from landlattice.plans.floods import addresses_in_flood_zones_by_parent
+from landlattice.plans.indexing import index_layer
 from landlattice.plans.inputs import with_shape
 from tests import samples
+from tests.compare import assert_same_rows
 
 
 def ring(vertices: int, radius: float = 0.004) -> np.ndarray:
@@ -54,3 +57,13 @@ def test_shapes_reach_python_in_small_batches_unless_the_session_chooses(spark):
     chosen = spark.newSession()
     chosen.conf.set(BATCH_BYTES_SETTING, 32 << 20)
     assert largest_batch(parsed(chosen), "geom") > 4_000_000
+
+
+def test_a_session_that_only_reads_stored_chips_has_small_batches_too(spark, tables):
+    points = [(1, "POINT (2500000 2500000)"), (2, "POINT (2600000 2500000)")]
+    flood = samples.polygon_text([samples.square(2_495_000, 2_495_000, 10_000)])
+    index_layer(tables, "addresses", samples.frame(spark, points, "ufi bigint, geometry string"))
+    index_layer(tables, "flood_extents", samples.frame(spark, [(7, flood)], "feature_id bigint, geometry string"))
+    later = spark.newSession()
+    assert_same_rows(addresses_in_flood_zones_by_parent(later, "", tables.name).select("ufi", "feature_id"), [(1, 7)])
+    assert largest_batch(later.range(600, numPartitions=1).selectExpr("space(9000) || id AS chip"), "chip") < 1_200_000
