@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from landlattice.execution import BATCH_BYTES_SETTING
 from landlattice.kernels import wkb
 from landlattice.operators import joins
+from landlattice.operators.geometry import wkt_reader
 from landlattice.plans.floods import addresses_in_flood_zones_by_parent
 from landlattice.plans.indexing import index_layer
 from landlattice.plans.inputs import with_shape
@@ -67,3 +68,11 @@ def test_a_session_that_only_reads_stored_chips_has_small_batches_too(spark, tab
     later = spark.newSession()
     assert_same_rows(addresses_in_flood_zones_by_parent(later, "", tables.name).select("ufi", "feature_id"), [(1, 7)])
     assert largest_batch(later.range(600, numPartitions=1).selectExpr("space(9000) || id AS chip"), "chip") < 1_200_000
+
+
+def test_texts_are_parsed_a_few_at_a_time(spark):
+    read, texts = wkt_reader(4326).func, [samples.polygon_text([ring(200)]), None, "POLYGON ((1 1"]
+    batch = pa.array(texts * 2000)
+    found, peak = with_peak(lambda: read(batch))
+    assert peak < 3
+    assert found == pa.concat_arrays([read(pa.array(texts))] * 2000) and found.null_count == 4000
