@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from landlattice.execution import BATCH_BYTES_SETTING
-from landlattice.kernels import wkb
-from landlattice.operators import joins
+from landlattice.kernels import wkb, wkt
+from landlattice.kernels.batches import FlatParts
+from landlattice.operators import joins, tessellation
 from landlattice.operators.geometry import wkt_reader
 from landlattice.plans.floods import addresses_in_flood_zones_by_parent
 from landlattice.plans.indexing import index_layer
@@ -76,3 +77,17 @@ def test_texts_are_parsed_a_few_at_a_time(spark):
     found, peak = with_peak(lambda: read(batch))
     assert peak < 3
     assert found == pa.concat_arrays([read(pa.array(texts))] * 2000) and found.null_count == 4000
+
+
+def test_outlines_are_written_a_few_at_a_time(spark, monkeypatch):
+    calls, expand_batches = [], tessellation.expand_batches
+    monkeypatch.setattr(tessellation, "expand_batches", lambda *given: calls.append(given) or expand_batches(*given))
+    tessellation.tessellate_polygons(samples.shapes(spark, ["POLYGON EMPTY"]), 7, outline="outline")
+    cut = calls[0][2]
+
+    parts = FlatParts.from_lists([[[ring(500 + at)]] for at in range(400)]).to_arrow()
+    kinds = pa.array(["POLYGON"] * len(parts))
+    blocks = list(cut(parts, kinds))
+    assert max(outlines.nbytes for *_, outlines in blocks) < 1_000_000
+    found = sorted(pair for rows, *_, outlines in blocks for pair in zip(rows, outlines.to_pylist()))
+    assert found == list(enumerate(wkt.write_parts(kinds, parts).to_pylist()))
