@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landlattice.execution import BATCH_BYTES_SETTING
 from landlattice.kernels import wkb, wkt
 from landlattice.kernels.batches import FlatParts
-from landlattice.operators import joins, tessellation
+from landlattice.operators import joins, polygon_index, tessellation
 from landlattice.operators.geometry import wkt_reader
 from landlattice.plans.floods import addresses_in_flood_zones_by_parent
 from landlattice.plans.indexing import index_layer
@@ -91,3 +91,18 @@ def test_outlines_are_written_a_few_at_a_time(spark, monkeypatch):
     assert max(outlines.nbytes for *_, outlines in blocks) < 1_000_000
     found = sorted(pair for rows, *_, outlines in blocks for pair in zip(rows, outlines.to_pylist()))
     assert found == list(enumerate(wkt.write_parts(kinds, parts).to_pylist()))
+
+
+def test_a_detailed_polygon_is_indexed_a_band_at_a_time(monkeypatch):
+    def cells(batches):
+        listed = [np.column_stack([x, y, np.diff(held.offsets)]) for _, _, x, y, held in batches]
+        return np.concatenate(listed)
+
+    def indexed():
+        return cells(polygon_index._fitted_rows(1 / 512, parts))
+
+    parts = FlatParts.from_lists([[[ring(150_000, 0.05), ring(1000, 0.02)]]]).to_arrow()
+    found, peak = with_peak(indexed)
+    assert peak < 45
+    monkeypatch.setattr(polygon_index, "_EDGES_AT_ONCE", 10**9)
+    assert np.array_equal(found, indexed())
