@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlattice.execution import materialize, summarise
+from landlattice.execution import limit_shape_batches, materialize, summarise
 from landlattice.functions.geometry import POLYGONS
 from landlattice.functions.sql import one_of
 from landlattice.operators.compaction import cover_polygons, join_points_in_cover, with_cover_cells
@@ -29,6 +29,7 @@ def store_cover(tables: Namespace, layer: str, polygons: DataFrame, resolution:
 
 def points_in_stored_cover(tables: Namespace, layer: str, points: DataFrame) -> DataFrame:
     """One row per lon/lat point and polygon of a stored cover that has it inside, with ``h3`` and ``feature_id``."""
+    limit_shape_batches(tables.spark)
     resolution = tables.properties(cover_table(layer))["resolution"]
     cover = tables.scan_table(cover_table(layer))
     return join_points_in_cover(index_points(points, resolution), cover, "feature_id", resolution)

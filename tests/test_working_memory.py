@@ -106,3 +106,14 @@ def test_a_detailed_polygon_is_indexed_a_band_at_a_time(monkeypatch):
     assert peak < 45
     monkeypatch.setattr(polygon_index, "_EDGES_AT_ONCE", 10**9)
     assert np.array_equal(found, indexed())
+
+
+def test_a_long_outline_is_traced_a_stretch_at_a_time():
+    def length(line):
+        return np.hypot(*np.diff(line, axis=0).T).sum()
+
+    parts = FlatParts.from_lists([[[outline := ring(150_000, 0.3)]]]).to_arrow()
+    ((_, cells, _, chips, _, _),), peak = with_peak(lambda: list(tessellation.line_chips(9, parts)))
+    assert peak < 50 and len(set(cells)) == len(cells)
+    lines = (line for chip in chips.to_pylist() for (line,) in wkb.decode(chip)[1])
+    assert np.isclose(sum(map(length, lines)), length(outline), rtol=1e-9)
