@@ -22,12 +22,12 @@ from landlattice.plans.inputs import XY, index_of
 from landlattice.plans.stored import stored_pairs
 from landlattice.sources.archives import ingest_archives
 from landlattice.sources.datasets import read_dataset
-from landlattice.sources.files import list_files, original_name, save_as_files
+from landlattice.sources.files import list_files, original_name, qualified, save_as_files
 from landlattice.sources.folders import Folder, Scratch
 from landlattice.sources.geodatabase import ingest_geodatabases, read_feature_classes
 from landlattice.sources.layers import Loaded, Reader, ingest_geojson_points, ingest_layers, read_geojson_points
 from landlattice.sources.shapefile import Shapefiles
-from landlattice.sources.shapefile_format import register_shapefile_format
+from landlattice.sources.shapefile_format import register_shapefile_format, store_headers
 from landlattice.sources.tables import DEFAULT_NAMESPACE, Namespace
 
 # For each layer of a delivery: its raw table, and the attributes that are never filled and not stored.
@@ -273,10 +273,12 @@ def scan_delivered_shapefiles(
     tables = Namespace.named_or_new(spark, namespace)
     deliveries = Deliveries.from_table(spark, data_dir, tables.name)
     folder = Folder(spark, tables.folder("unpacked")).make().path
+    stored_name = f"substring(path, {len(qualified(spark, folder)) + 2})"
+    headers = store_headers(derive(deliveries.unpacked.members, name=stored_name), layer)
     register_shapefile_format(spark)
 
     def load(**options) -> DataFrame:
-        return spark.read.load(folder, "shapefile", layer=layer, **options)
+        return spark.read.load(folder, "shapefile", headers=headers, **options)
 
     deliveries.store()
     tables.overwrite_table("unreadable_shapefiles", load(problems=True))

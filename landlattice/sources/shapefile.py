@@ -66,6 +66,11 @@ class Shapefiles:
         stored = measure(described, srids="collect_set(srid)")
         self._layers, self.srids = stored.df, set(stored.figures["srids"])
 
+    @property
+    def headers(self) -> DataFrame:
+        """Each shapefile's ``name`` and ``length``, the paths of its ``PARTS``, and the fields of ``Described``."""
+        return self._layers.select("name", "length", *PARTS, *Described._fields)
+
     @property
     def incomplete(self) -> DataFrame:
         """The ``name`` and ``problem`` of each shapefile that cannot be read, or is in an unknown system."""

@@ -13,13 +13,15 @@ A row has the ``file`` that it comes from, its ``record_no``, its attributes, ``
   query only: Spark 4.1 remembers the files that were left for a filter, and would read only those the next time.
 - ``splitBytes``: how much a task reads. Large files are split by record range, and small ones share a task.
 - ``problems``: if true, the rows are instead the ``file`` and ``problem`` of the shapefiles that cannot be read.
+- ``headers``: a folder from ``store_headers``, which then names the files, and stands for ``layer`` and ``splitBytes``.
 
-No record is read of a file whose stated bounds miss the box. The headers are read while the query is planned. For
-millions of files, ``Shapefiles`` reads them in tasks.
+No record is read of a file whose stated bounds miss the box. Without ``headers``, one process lists the files and
+reads their headers while the query is planned, which suits some thousands of them.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,7 +31,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -46,16 +50,30 @@ from pyspark.sql.datasource import (
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landlattice.execution import parallelism
 from landlattice.functions.geometry import PLANE_BOX
 from landlattice.functions.projection import LON_LAT, STATE_GRID, convert_array
 from landlattice.kernels.batches import FlatParts, slices_of
 from landlattice.kernels.extents import lon_lat_extents
-from landlattice.sources.files import walk
-from landlattice.sources.shapefile import PARTS, SPLIT_BYTES, common_types, describe, feature_schema, read_features
+from landlattice.sources.files import open_file, qualified, split_files, walk
+from landlattice.sources.folders import Scratch
+from landlattice.sources.shapefile import (
+    PARTS,
+    SPLIT_BYTES,
+    Shapefiles,
+    common_types,
+    describe,
+    feature_schema,
+    read_features,
+)
 
 # Opening a shapefile costs as much as reading so many of its bytes.
 _OPENING_BYTES = 1 << 20
 
+# Stored headers are one Parquet file for each task, of about so many small shapefiles, and a note of their attributes.
+_HEADERS_PER_TASK = 1024
+_TYPES_NOTE = "_types.json"
+
 
 def register_shapefile_format(spark: SparkSession) -> None:
     """Make the format "shapefile" available, and let this session hand filters to Python formats."""
@@ -65,6 +83,38 @@ def register_shapefile_format(spark: SparkSession) -> None:
     spark.dataSource.register(ShapefileFormat)
 
 
+def store_headers(files: DataFrame, layer: str = "*", split_bytes: int = SPLIT_BYTES) -> str:
+    """Read the headers of a file table's shapefiles in tasks, and return a folder for the option ``headers``.
+
+    Planning then opens no shapefile, and each task reads only its own headers. The folder lasts as long as the process.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_wanted(names: pa.Array) -> pa.Array:
+        return pa.array([_is_of_layer(name, layer) for name in names.to_pylist()], pa.bool_())
+
+    spark, headers = files.sparkSession, Shapefiles(files.where(is_wanted("name"))).headers
+    layouts, count, length = headers.selectExpr("collect_set(fields)", "count(1)", "coalesce(sum(length), 0)").first()
+    tasks = max(parallelism(spark), math.ceil(count / _HEADERS_PER_TASK + length / split_bytes))
+    folder = Scratch(spark, "headers")
+    split_files(headers, split_bytes).repartition(tasks).write.parquet(folder.path, "append")
+    folder.write_note(_TYPES_NOTE, json.dumps(common_types(layouts)))
+    return qualified(spark, folder.path)
+
+
+def _is_of_layer(file_name: str, layer: str) -> bool:
+    name, _, suffix = file_name.rpartition(".")
+    return suffix.lower() in PARTS and fnmatchcase(name.rpartition("/")[2], layer)
+
+
+def _splits_of(partition: InputPartition) -> list[dict]:
+    """The splits that a partition holds, or those in the file of stored headers that it names."""
+    if not isinstance(partition.value, str):
+        return partition.value
+    with open_file(partition.value) as stream:
+        return pq.ParquetFile(pa.BufferReader(stream.read())).read(use_threads=False).to_pylist()
+
+
 class ShapefileFormat(DataSource):
     @classmethod
     def name(cls) -> str:
@@ -76,37 +126,60 @@ class ShapefileFormat(DataSource):
         return ", ".join(["file string", feature_schema(self._types), *(f"{edge} double" for edge in PLANE_BOX)])
 
     def reader(self, schema: StructType) -> DataSourceReader:
+        files, types = self._files, self._types
+        # Spark sends the source and its reader to every task, and a task needs only the files of its own partition.
+        del self._files
         if self._is_set("problems"):
-            return _ProblemReader([(file["name"], file["problem"]) for file in self._files if file["problem"]])
+            return _ProblemReader([file for file in files if file["problem"]], self.options)
         kind = _FilteringReader if self._is_set("pushFilters") else _FeatureReader
-        return kind([file for file in self._files if file["records"]], self._types, schema, self.options)
+        return kind(files, types, schema, self.options)
 
     def _is_set(self, option: str) -> bool:
         return self.options.get(option, "").lower() == "true"
 
     @property
     def _types(self) -> dict[str, str]:
+        if "headers" in self.options:
+            with open_file(f"{self.options['headers']}/{_TYPES_NOTE}") as note:
+                return json.load(note)
         return common_types(file["fields"] for file in self._files if not file["problem"])
 
     @cached_property
     def _files(self) -> list[dict]:
-        """The paths, length and headers of each shapefile of the wanted layers."""
+        """The paths, length and headers of each shapefile of the wanted layers, unless those are stored."""
+        if "headers" in self.options:
+            return []
         found = defaultdict(lambda: {"length": 0})
         for entry in walk(self.options["path"].rstrip("/")):
             name, _, suffix = entry["name"].rpartition(".")
-            if suffix.lower() in PARTS and fnmatchcase(name.rpartition("/")[2], self.options.get("layer", "*")):
+            if _is_of_layer(entry["name"], self.options.get("layer", "*")):
                 found[name] |= {"name": name, suffix.lower(): entry["path"]}
                 found[name]["length"] += entry["length"]
         with ThreadPoolExecutor() as pool:
             return list(pool.map(lambda file: file | describe(file)._asdict(), found.values()))
 
 
-class _ProblemReader(DataSourceReader):
-    def __init__(self, rows: list[tuple[str, str]]):
-        self._rows = rows
+class _Reader(DataSourceReader):
+    """Shares out listed files or stored headers. The list serves planning only, and is not sent to tasks."""
+
+    def __init__(self, files: list[dict], options: dict[str, str]):
+        self._files, self._headers = files, options.get("headers")
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_files": None}
+
+    def partitions(self) -> list[InputPartition]:
+        shares = [entry["path"] for entry in walk(self._headers)] if self._headers else self._shares()
+        return [InputPartition(share) for share in shares or [[]]]
 
+    def _shares(self) -> list[list[dict]]:
+        return [self._files]
+
+
+class _ProblemReader(_Reader):
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        return iter(self._rows)
+        files = (split for split in _splits_of(partition) if not split.get("split"))
+        return ((file["name"], file["problem"]) for file in files if file["problem"])
 
 
 def _may_pass(file: dict, condition: Filter) -> bool:
@@ -131,24 +204,31 @@ def _bounds(xy: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return bounds
 
 
-class _FeatureReader(DataSourceReader):
+class _FeatureReader(_Reader):
     def __init__(self, files: list[dict], types: dict[str, str], schema: StructType, options: dict[str, str]):
+        super().__init__(files, options)
         self._types = {name: kind for name, kind in types.items() if name in map(str.upper, schema.names)}
         self._schema, self._srid = to_arrow_schema(schema), int(options.get("srid", STATE_GRID))
         self._split_bytes = int(options.get("splitBytes", SPLIT_BYTES))
         self._box = np.array(options["bbox"].split(","), float).reshape(2, 2) if "bbox" in options else None
-        self._files = [file for file in files if self._may_meet_box(file)]
+        self._filters: list[Filter] = []
 
-    def partitions(self) -> list[InputPartition]:
-        counts = (min(math.ceil(file["length"] / self._split_bytes), file["records"]) for file in self._files)
-        shared = zip(self._files, counts)
+    def _is_wanted(self, file: dict) -> bool:
+        may_pass = (_may_pass(file, condition) for condition in self._filters)
+        return bool(file["records"]) and self._may_meet_box(file) and all(may_pass)
+
+    def _shares(self) -> list[list[dict]]:
+        files = list(filter(self._is_wanted, self._files))
+        counts = (min(math.ceil(file["length"] / self._split_bytes), file["records"]) for file in files)
+        shared = zip(files, counts)
         splits = [file | {"split": at, "splits": count} for file, count in shared for at in range(count)]
         costs = np.array([split["length"] // split["splits"] + _OPENING_BYTES for split in splits])
-        return [InputPartition(splits[some]) for some in slices_of(costs, self._split_bytes)] or [InputPartition([])]
+        return [splits[some] for some in slices_of(costs, self._split_bytes)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        names = pa.array([split["name"] for split in partition.value], pa.string())
-        for splits, numbers, *attributes, geom in read_features(self._types, self._srid, partition.value):
+        own = list(filter(self._is_wanted, _splits_of(partition)))
+        names = pa.array([split["name"] for split in own], pa.string())
+        for splits, numbers, *attributes, geom in read_features(self._types, self._srid, own):
             if not len(geom):
                 continue
             flat = FlatParts.from_arrow(geom.field("parts"))
@@ -175,5 +255,5 @@ class _FeatureReader(DataSourceReader):
 class _FilteringReader(_FeatureReader):
     def pushFilters(self, filters: list[Filter]) -> list[Filter]:
         """Skip whole files. Spark still applies every filter to the records of the others."""
-        self._files = [file for file in self._files if all(_may_pass(file, condition) for condition in filters)]
+        self._filters = filters
         return filters

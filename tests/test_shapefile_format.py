@@ -1,18 +1,20 @@
 """Shapefiles as an input format, their coordinate systems, and extracting their shapes by area."""
 
+import pickle
 import struct
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql.types import StructType
 
 from landlattice.operators.joins import join_shapes_in_boxes
 from landlattice.plans import deliveries
 from landlattice.sources.files import list_files
 from landlattice.sources.prj import srid_of
 from landlattice.sources.shapefile import Shapefiles
-from landlattice.sources.shapefile_format import register_shapefile_format
+from landlattice.sources.shapefile_format import ShapefileFormat, register_shapefile_format, store_headers
 from tests import brute, samples
 from tests.compare import assert_same_rows, rows_of
 from tests.test_file_jobs import LABELS, archives, live_records
@@ -133,6 +135,26 @@ def test_a_large_file_is_split_by_record_range(load, tmp_path):
     assert found.select("record_no").distinct().count() == 20_000
 
 
+def test_a_task_is_not_sent_the_files_of_other_tasks(tmp_path):
+    for at in range(300):
+        folder = samples.write_files(tmp_path, points_file(f"{at}/points", [(1, 2)], (1, 2, 1, 2)))
+    source = ShapefileFormat({"path": folder})
+    reader = source.reader(StructType())
+    assert len(pickle.dumps((source, reader))) < 5000
+    assert sum(len(partition.value) for partition in reader.partitions()) == 300
+
+
+def test_stored_headers_give_the_same_rows_without_a_listing(spark, load, tmp_path):
+    here, far = (2_500_000, 2_500_000), (2_600_000, 2_500_000)
+    files = points_file("a/points", [here] * 300, here * 2) | points_file("b/points", [far], far * 2)
+    folder = samples.write_files(tmp_path, files | points_file("other", [here], here * 2) | {"points.shp": bytes(9000)})
+    headers, nowhere = store_headers(list_files(spark, folder), "p*", split_bytes=4000), f"{folder}/missing"
+    for options, count in (({}, 301), ({"bbox": "144.99,-37.01,145.01,-36.99"}, 300), ({"problems": True}, 1)):
+        found = rows_of(load(nowhere, headers=headers, **options))
+        assert_same_rows(found, load(folder, layer="p*", **options), 0)
+        assert len(found) == count
+
+
 def meets(rings, is_polygon, box):
     """Clip every edge to the box in exact fractions (Liang and Barsky), or find the box within a polygon."""
     for a, b in (edge for ring in rings for edge in pairwise([ring[0].tolist(), *ring.tolist()])):
