@@ -2,8 +2,9 @@
 
 A tile is shuffled, as an array, to the blocks of the grid that it reaches, and cells are made only there. Each cell's
 middle is converted back into the tile's system, and the tile contributes the weights and values that it holds itself.
-Adding those up interpolates across tile borders without any exchange of borders, and without a second shuffle. Blocks
-are spread by raster too, so neither a huge raster nor a place that very many rasters show fills one task.
+Adding those up interpolates across tile borders without any exchange of borders, and without a second shuffle. A task
+gets a range of blocks and rasters with a bounded number of cells. So the rasters of one place can be merged before a
+later shuffle, and yet neither a huge raster nor a place that very many rasters show fills one task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlattice.execution import derive, fan_out, summarise, with_column_once
+from landlattice.execution import derive, summarise, width_for, with_column_once
 from landlattice.functions.geometry import BOX
 from landlattice.functions.projection import KNOWN_SRIDS
 from landlattice.functions.sql import double, quoted
@@ -80,7 +81,8 @@ def _sampled_cells(tiles: DataFrame, grid: TargetGrid, among: Collection[int]) -
         ends = {first: f"ceil(reach.{low} / {size} - 0.5D)", last: f"floor(reach.{high} / {size} - 0.5D)"}
         numbers = f"explode(sequence(floor({first} / {TILE_SIZE}), floor({last} / {TILE_SIZE}))) AS block_{axis}"
         blocks = derive(blocks, **ends).where(f"{first} <= {last}").selectExpr("*", numbers)
-    cells = fan_out(blocks.drop("reach"), "raster", *_BLOCK)
+    tasks = width_for(tiles.sparkSession, blocks.count() * TILE_SIZE**2)
+    cells = blocks.drop("reach").repartitionByRange(tasks, *_BLOCK, "raster")
     for axis in "yx":
         start = f"block_{axis} * {TILE_SIZE}"
         own = f"sequence(greatest(first_{axis}, {start}), least(last_{axis}, {start} + {TILE_SIZE - 1}))"
