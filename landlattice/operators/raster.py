@@ -13,7 +13,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, derive_once, lookup_side, summarise
+from landlattice.execution import derive, derive_once, lookup_side, measure, summarise, width_for
 from landlattice.functions.planar import grid_index, grid_range
 from landlattice.functions.sql import double, one_of, quoted, text
 
@@ -86,17 +86,19 @@ def raster_to_pixels(tiles: DataFrame, arrays: Sequence[str]) -> DataFrame:
 def pixels_by_spot(tiles: DataFrame, arrays: Sequence[str]) -> DataFrame:
     """``raster_to_pixels`` for comparing scenes: grouping the result by ``SPOT`` needs no further shuffle.
 
-    Whole rows of tiles are shuffled to the strip of ground that they lie on, and flattened there.
-    ``view_no`` orders the views of a spot by time, scene and position in the scene.
+    Whole rows of tiles are shuffled to the strip of ground that they lie on, and flattened there, by as many tasks
+    as their pixels need. ``view_no`` orders the views of a spot by time, scene and position in the scene.
     """
+    stored = measure(tiles, area="sum(width * height)")
+    tasks = width_for(tiles.sparkSession, stored.figures["area"])
     x, strip_width = "x0 + ({} + 0.5D) * dx".format, double(_STRIP_WIDTH)
-    rows = derive(tiles, _row="explode(sequence(0, height - 1, 1))")
+    rows = derive(stored.df, _row="explode(sequence(0, height - 1, 1))")
     own_values = {name: f"slice({quoted(name)}, _row * width + 1, width)" for name in arrays}
     lines = derive(rows, y="y0 + (_row + 0.5D) * dy", pixel_row=f"{TILE_SIZE} * tile_row + _row", **own_values)
     placed = derive(lines, _across=f"explode({grid_range(x(0), x('width - 1'), strip_width)})")
     in_order = "PARTITION BY strip ORDER BY sensed_at, scene_id, pixel_row, tile_col"
     moved = derive(
-        derive(placed, strip="xxhash64(y, _across)").repartition("strip"), view_no=f"rank() OVER ({in_order})"
+        derive(placed, strip="xxhash64(y, _across)").repartition(tasks, "strip"), view_no=f"rank() OVER ({in_order})"
     )
 
     cells = derive(derive(moved, _col="explode(sequence(0, width - 1, 1))"), x=x("_col"))

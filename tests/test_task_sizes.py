@@ -1,9 +1,13 @@
 """Steps that group or sort single pixels get more tasks for more pixels, and the same rows."""
 
+from datetime import datetime
+from itertools import product
+
 import numpy as np
 import pytest
 
 from landlattice.operators.regridding import TargetGrid, regrid
+from landlattice.plans import imagery
 from tests import samples
 from tests.compare import assert_same_rows
 from tests.test_regridding import TILE, frame_at, tiles_of
@@ -30,3 +34,21 @@ def test_overlapping_rasters_are_regridded_together_in_tasks_of_bounded_size(spa
     assert max(rows_by_task(found)) <= 2 * 4096
     assert found.selectExpr("cell_x", "cell_y", "spark_partition_id()").distinct().count() <= 2 * 140**2
     assert_same_rows(found, usual)
+
+
+def band_tiles(scenes: int, columns: range) -> list[dict]:
+    """Scenes of one place on successive days, each a row of tiles. They are made up for the tests."""
+    return [
+        {"scene_id": f"s{day}", "band": band, "href": f"s{day}/{band}", "sensed_at": datetime(2023, 1, 1 + day)}
+        | {"tile_row": 0, "tile_col": col, "width": 32, "height": 32, "dx": 10.0, "dy": -10.0}
+        | {"x0": 2_500_000.0 + 320 * col, "y0": 2_500_000.0, "pixels": [4 + day * (band == "B08")] * 1024}
+        for day, band, col in product(range(scenes), ("B02", "B03", "B04", "B08", "SCL"), columns)
+    ]
+
+
+def test_views_of_spots_are_compared_in_tasks_of_bounded_size(spark, small_tasks, tmp_path):
+    folder = samples.write_datasets(tmp_path, band_tiles=band_tiles(2, range(32)))
+    found = imagery.ndvi_change(small_tasks, folder)
+    counts = rows_by_task(found)
+    assert sum(counts) == 32 * 1024 and max(counts) <= 4096
+    assert_same_rows(found, imagery.ndvi_change(spark, folder))
