@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landlattice.execution import concurrently, derive, lookup_side, materialize, summarise
+from landlattice.execution import concurrently, derive, lookup_side, materialize, measure, summarise, width_for
 from landlattice.functions.geometry import BOX
 from landlattice.functions.projection import STATE_GRID
 from landlattice.functions.sql import double
@@ -36,6 +37,9 @@ DEFAULT_SEARCH = SceneFilter(first_day=date(2023, 1, 1), last_day=date(2023, 1,
 
 _FOUR_BANDS = (*COLOUR_BANDS, "nir")
 
+# A large scene is written in squares of so many tiles each way.
+_SQUARE_TILES = 16
+
 
 def _wanted_scenes(spark: SparkSession, data_dir: str, wanted: SceneFilter) -> DataFrame:
     return wanted.apply(current_scenes(parse_scene_items(read_dataset(spark, data_dir, "scene_items"))))
@@ -138,10 +142,13 @@ def place_to_pixel_table(
     file_key = ["scene_id", "band", "href"]
     files = scene_band_assets(picks, [BAND_CODES[band] for band in COLOUR_BANDS]).select(*file_key).distinct()
     # The pixels and the report both need the picked tiles, which are a small part of all that are scanned.
-    tiles = materialize(read_dataset(spark, data_dir, "band_tiles").join(lookup_side(files), file_key, "left_semi"))
+    picked = read_dataset(spark, data_dir, "band_tiles").join(lookup_side(files), file_key, "left_semi")
+    picked = measure(picked, area=f"sum(array_size(pixels)) / {len(COLOUR_BANDS)}")
+    tiles, tasks = picked.df, width_for(spark, picked.figures["area"])
 
-    # Without this, every task would write a small file for every scene. A large scene is still split.
-    by_scene = join_bands(whole_tiles(tiles), COLOUR_BANDS).hint("rebalance", "scene_id")
+    # Without this, every task would write a small file for every scene. A task sorts all pixels that it writes.
+    square = (F.expr(f"tile_{axis} div {_SQUARE_TILES}") for axis in ("row", "col"))
+    by_scene = join_bands(whole_tiles(tiles), COLOUR_BANDS).repartition(tasks, "scene_id", *square)
     pixels = raster_to_pixels(by_scene, COLOUR_BANDS).select(
         "scene_id", "pixel_row", "pixel_col", "x", "y", *COLOUR_BANDS
     )

@@ -1,5 +1,6 @@
 """Steps that group or sort single pixels get more tasks for more pixels, and the same rows."""
 
+import json
 from datetime import datetime
 from itertools import product
 
@@ -8,6 +9,7 @@ import pytest
 
 from landlattice.operators.regridding import TargetGrid, regrid
 from landlattice.plans import imagery
+from landlattice.plans.scenes import place_to_pixel_table
 from tests import samples
 from tests.compare import assert_same_rows
 from tests.test_regridding import TILE, frame_at, tiles_of
@@ -52,3 +54,19 @@ def test_views_of_spots_are_compared_in_tasks_of_bounded_size(spark, small_tasks
     counts = rows_by_task(found)
     assert sum(counts) == 32 * 1024 and max(counts) <= 4096
     assert_same_rows(found, imagery.ndvi_change(spark, folder))
+
+
+def test_a_large_scene_is_published_by_several_tasks(small_tasks, tmp_path):
+    item = {"id": "s0", "collection": "sentinel-2-l2a", "bbox": [144, -38, 146, -36]}
+    item["properties"] = {"datetime": "2023-01-01T00:00:00Z", "eo:cloud_cover": 0}
+    item["assets"] = {band: {"href": f"s0/{band}"} for band in ("B02", "B03", "B04")}
+    folder = samples.write_datasets(
+        tmp_path,
+        cities=[{"ucl_code11": 1, "ucl_name11": "Town"}],
+        gazetteer=[{"place_id": 1, "place_name": "Town", "boundingbox": ["-37.1", "-37", "145", "145.1"]}],
+        scene_items=[{"harvest_id": 1, "harvested_at": datetime(2023, 2, 1), "item_json": json.dumps(item)}],
+        band_tiles=band_tiles(1, range(0, 512, 8)),
+    )
+    published = place_to_pixel_table(small_tasks, folder)
+    assert published.count() == published.distinct().count() == 64 * 1024
+    assert len(published.inputFiles()) > 8
