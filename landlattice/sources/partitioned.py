@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landlattice.execution import derive, measure, shuffle_width
+from landlattice.execution import derive, lookup_side, measure, shuffle_width
 from landlattice.operators.features import first_per_group, stack
 from landlattice.sources.folders import Folder
 from landlattice.sources.tables import Namespace
 
+# While a table's files are smaller on average, an upsert gathers those that it touches, at the cost of shuffling them.
+_SMALL_FILE_BYTES = 1 << 20
+
 
 def hash_bucket(folder: Folder, *keys: str) -> str:
     """SQL for a row's bucket. A folder keeps the number of buckets that it started with: one per shuffle partition."""
@@ -28,9 +32,15 @@ def read_partitions(folder: Folder, schema: str, buckets: Iterable[int] | None =
     return reader.parquet(*(f"{folder.path}/{name}" for name in names))
 
 
-def overwrite_partitions(rows: DataFrame, folder: Folder, columns: Sequence[str], order: Sequence[str]) -> None:
-    """Replace the partitions in which there are ``rows``, and leave the others. A large one gets several files."""
-    ordered = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *order)
+def overwrite_partitions(
+    rows: DataFrame, folder: Folder, columns: Sequence[str], order: Sequence[str], kept: DataFrame | None = None
+) -> None:
+    """Replace the partitions in which there are ``rows``, and leave the others. A large one gets several files.
+
+    ``kept`` are further rows, read from those partitions. They are written back without a shuffle.
+    """
+    gathered = rows.hint("rebalance", *columns)
+    ordered = (gathered if kept is None else stack([gathered, kept])).sortWithinPartitions(*columns, *order)
     options = {"partitionOverwriteMode": "dynamic", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     ordered.write.options(**options).parquet(folder.make().path, "overwrite", list(columns))
 
@@ -65,10 +75,18 @@ class PartitionedTable:
         columns = StructType.fromDDL(self._schema).names
         arriving = measure(rows.selectExpr(*columns, f"{self.bucket} AS bucket"), buckets="collect_set(bucket)")
         if arriving.rows:
-            stored = read_partitions(self._folder, self._schema, arriving.figures["buckets"])
+            stored, kept = read_partitions(self._folder, self._schema, arriving.figures["buckets"]), None
+            if self._folder.mean_file_bytes() >= _SMALL_FILE_BYTES:
+                stored, kept = self._split_by_keys(stored, arriving.df)
             both = stack([derive(stored, _is_new="false"), derive(arriving.df, _is_new="true")])
             merged = first_per_group(both, self._keys, ", ".join([*self._precedence, "_is_new DESC"]))
-            overwrite_partitions(merged.drop("_is_new"), self._folder, ["bucket"], self._keys)
+            overwrite_partitions(merged.drop("_is_new"), self._folder, ["bucket"], self._keys, kept)
+
+    def _split_by_keys(self, stored: DataFrame, arriving: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows whose key arrives, and the others."""
+        keys = lookup_side(arriving.selectExpr(*(f"{key} AS _key{at}" for at, key in enumerate(self._keys))))
+        is_same = F.expr(" AND ".join(f"{key} <=> _key{at}" for at, key in enumerate(self._keys)))
+        return stored.join(keys, is_same, "left_semi"), stored.join(keys, is_same, "left_anti")
 
     def _finish_stopped_write(self) -> None:
         """Spark stages all new partitions and then swaps them in one by one. A stop there could leave one missing."""

@@ -319,6 +319,17 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tables):
     assert_same_rows(spark.read.parquet(tables.folder("pairs")).drop("bucket"), expected.items())
 
 
+def test_an_upsert_into_a_large_table_merges_only_the_rows_that_it_names(spark, tables, either_join):
+    table = PartitionedTable(tables, "notes", ["id"], "id bigint, value int, note string", ["value DESC"], bucket="0")
+    note = "array_join(transform(sequence(1, 100), n -> sha2(n || '/' || id, 512)), '') AS note"
+    table.upsert(spark.range(600).selectExpr("nullif(id, 0) AS id", "1 AS value", note))
+    edits = [(None, 2, "new"), (1, 1, "tied"), (2, 0, "older"), (600, 0, "added"), (600, 0, "added")]
+    table.upsert(frame(spark, edits, "id bigint, value int, note string"))
+    expected = [(None, 2, 3), (1, 1, 4), (600, 0, 5), *((key, 1, 12_800) for key in range(2, 600))]
+    assert_same_rows(table.read().selectExpr("id", "value", "length(note)"), expected)
+    assert min(spark.read.parquet(file).count() for file in table.read().inputFiles()) == 4
+
+
 def test_a_stop_between_two_partitions_loses_no_rows(spark, tables):
     pair_table(tables).upsert(rows := spark.range(6).selectExpr("id", "1 AS value"))
     # Made up for the test: the state in which an old partition is gone and the new one is still staged.
