@@ -6,7 +6,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
-from landlattice.execution import derive, derive_once, fan_out, summarise
+from landlattice.execution import derive, derive_once, measure, summarise, width_for
 from landlattice.functions import geometry as G
 from landlattice.functions.projection import LON_LAT, WEB_MERCATOR, apply_steps, conversion_steps
 from landlattice.functions.webmap import TILE_PIXELS, tile_position, tile_x, tile_y
@@ -19,8 +19,8 @@ _PIXEL_ZOOMS = TILE_PIXELS.bit_length() - 1
 def warp_to_map_tiles(tiles: DataFrame, srid: int, zoom: int) -> DataFrame:
     """Per scene, the ``value`` above 0 under the middle of each map pixel ``px, py`` of tile ``tile_x, tile_y``.
 
-    Source tiles are shuffled to the map tiles that they reach, and pixels are made only there. Where
-    source tiles overlap or repeat, the greatest value wins.
+    Source tiles are shuffled to the map tiles that they reach, and pixels are made only there, by as many tasks as
+    they need. Where source tiles overlap or repeat, the greatest value wins.
     """
     pixel_zoom = zoom + _PIXEL_ZOOMS
     frames = reproject(bounds_to_polygons(tiles, TILE_BOX, srid), LON_LAT, from_srid=srid)
@@ -32,6 +32,8 @@ def warp_to_map_tiles(tiles: DataFrame, srid: int, zoom: int) -> DataFrame:
         first_y=tile_y(box["north"], pixel_zoom),
         last_y=tile_y(box["south"], pixel_zoom),
     )
+    stored = measure(reach.drop("geom"), area="sum((last_x - first_x + 1D) * (last_y - first_y + 1D))")
+    reach, tasks = stored.df, width_for(tiles.sparkSession, stored.figures["area"])
     for axis in "xy":
         ends = (f"int(shiftright({end}_{axis}, {_PIXEL_ZOOMS}))" for end in ("first", "last"))
         reach = reach.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS tile_{axis}")
@@ -51,7 +53,7 @@ def warp_to_map_tiles(tiles: DataFrame, srid: int, zoom: int) -> DataFrame:
             "*", f"explode(sequence(greatest({first}, 0), least({last}, {TILE_PIXELS - 1}))) AS p{axis}"
         )
 
-    pixels = explode_pixels(derive_once(explode_pixels(fan_out(reach, *map_tile), "y"), of_row=of_row), "x")
+    pixels = explode_pixels(derive_once(explode_pixels(reach.repartition(tasks, *map_tile), "y"), of_row=of_row), "x")
     placed = derive_once(pixels, col=f"floor(({x} - x0) / dx)", row=f"floor(({y} - y0) / dy)")
     within = placed.where("col >= 0 AND col < width AND row >= 0 AND row < height")
     values = derive(within, value="get(pixels, int(row * width + col))").where("value > 0")

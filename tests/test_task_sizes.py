@@ -70,3 +70,10 @@ def test_a_large_scene_is_published_by_several_tasks(small_tasks, tmp_path):
     published = place_to_pixel_table(small_tasks, folder)
     assert published.count() == published.distinct().count() == 64 * 1024
     assert len(published.inputFiles()) > 8
+
+
+def test_map_pixels_are_made_by_as_many_tasks_as_they_need(spark, small_tasks, tmp_path):
+    folder = samples.write_datasets(tmp_path, band_tiles=band_tiles(4, range(0, 64, 8)))
+    found = imagery.warp_scenes_to_map_tiles(small_tasks, folder)
+    assert len(rows_by_task(found)) > 8
+    assert_same_rows(found, imagery.warp_scenes_to_map_tiles(spark, folder))
