@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from landlattice.execution import BATCH_BYTES_SETTING
 from landlattice.kernels import wkb, wkt
 from landlattice.kernels.batches import FlatParts
+from landlattice.kernels.rings import are_enclosed
 from landlattice.operators import joins, polygon_index, tessellation
 from landlattice.operators.geometry import wkt_reader
 from landlattice.plans.floods import addresses_in_flood_zones_by_parent
@@ -41,6 +42,40 @@ def test_chips_are_decomposed_a_few_at_a_time():
     assert joins.chip_trapezoids(pa.array([large, None, None]))[1:].to_pylist() == [[], []]
 
 
+def test_a_jagged_chip_is_decomposed_a_few_slabs_at_a_time(monkeypatch):
+    radii = np.random.default_rng(0).uniform(0.002, 0.004, (4000, 1))
+    jagged = ring(4000, np.vstack([radii, radii[:1]]))
+    chips = pa.array([wkb.encode("POLYGON", [[jagged, ring(50, 0.001)]]), None, wkb.encode("POLYGON", [[ring(9)]])])
+    found, peak = with_peak(lambda: joins.chip_trapezoids(chips))
+    assert peak < 30
+    for at_once in (1000, 10**9):
+        monkeypatch.setattr(polygon_index, "_CROSSINGS_AT_ONCE", at_once)
+        assert found == joins.chip_trapezoids(chips)
+
+
+def test_points_meet_a_detailed_outline_a_few_at_a_time():
+    points = np.vstack([ring(99, radius) for radius in (0.02, 0.1, 0.2)])
+    rings = [ring(100_000, 0.15), ring(100, 0.05)]
+    found, peak = with_peak(lambda: are_enclosed(points, rings))
+    assert peak < 10
+    assert found.tolist() == [False] * 100 + [True] * 100 + [False] * 100
+
+
+def test_no_room_for_an_outline_is_reserved_on_the_pieces_that_lack_it():
+    def with_allocated(batches) -> tuple:
+        before = pa.default_memory_pool().total_bytes_allocated()
+        return list(batches), pa.default_memory_pool().total_bytes_allocated() - before
+
+    parts = FlatParts.from_lists([[[ring(10_000, np.array([2, 0.0005]))]]]).to_arrow()
+    kinds = pa.array(["POLYGON"])
+    text = wkt.write_parts(kinds, parts)
+    ((_, pieces, boxes, outlines),), allocated = with_allocated(tessellation._blocks_with_outlines(9, parts, kinds))
+    assert len(outlines) > 60 and outlines.drop_null() == text and allocated < 50 * text.nbytes
+    first = pieces[:1], pa.array(boxes[:1]), text
+    ((*_, outlines),), allocated = with_allocated(tessellation._chips_with_outlines(9, *first))
+    assert len(outlines) > 5 and outlines.drop_null() == text and allocated < 4 * text.nbytes
+
+
 def largest_batch(rows, column: str) -> int:
     @F.arrow_udf("bigint")
     def batch_bytes(values: pa.Array) -> pa.Array:
